@@ -1,0 +1,94 @@
+"""A Parquet table by year that takes each delivery exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from kinrisk.sources import files
+
+
+class YearlyTable:
+    """Year partitions plus a numbered log of which partitions and deliveries are current.
+
+    A change writes new partitions beside the old ones and then publishes one log entry. A stop at
+    any point therefore leaves the previous table readable, and years that a delivery does not touch
+    are neither read nor rewritten. One job at a time may write.
+
+    Args:
+        spark: The session that reads the table.
+        folder: Where the table lies.
+        schema: The columns, as DDL.
+        year: A SQL expression for the year that a row is filed under. It must not be null.
+        then_by: Further partition columns inside each year.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, year: str, then_by: Sequence[str] = ()
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._year = F.expr(year).alias("filed_year")
+        self._partitions = ["filed_year", *then_by]
+        self.columns = StructType.fromDDL(schema).names
+
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries applied so far, in order."""
+        return self._current()["deliveries"]
+
+    def years(self) -> set[int]:
+        """The years that hold rows."""
+        return {_filed_year(partition) for partition in self._current()["partitions"]}
+
+    def years_of(self, rows: DataFrame) -> set[int]:
+        """The years that ``rows`` would be filed under."""
+        return {row.filed_year for row in rows.select(self._year).distinct().collect()}
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all years or only some. Later changes do not affect the result."""
+        paths = [
+            f"{self._folder}/data/{partition}"
+            for partition in self._current()["partitions"]
+            if years is None or _filed_year(partition) in years
+        ]
+        reader = self._spark.read.schema(f"{self._schema}, write_id string, filed_year int")
+        if not paths:
+            return reader.parquet().select(*self.columns).limit(0)
+        reader = reader.option("basePath", f"{self._folder}/data")
+        return reader.parquet(*paths).select(*self.columns)
+
+    def commit(
+        self, deliveries: Iterable[str], rows: DataFrame, replaces: Collection[int] = ()
+    ) -> None:
+        """In one step, retire the years in ``replaces``, add ``rows`` and record ``deliveries``."""
+        current = self._current()
+        write = f"write_id={files.unique_name()}"
+        path = f"{self._folder}/data/{write}"
+        filed = rows.select(*self.columns, self._year).hint("rebalance", *self._partitions)
+        filed.write.partitionBy(*self._partitions).parquet(path)
+
+        names = files.list_names(self._spark, path)
+        added = [f"{write}/{name}" for name in names if name.startswith("filed_year=")]
+        kept = [name for name in current["partitions"] if _filed_year(name) not in replaces]
+        entry = {
+            "version": current["version"] + 1,
+            "deliveries": [*current["deliveries"], *deliveries],
+            "partitions": kept + added,
+        }
+        files.publish_json(self._spark, f"{self._folder}/log/{entry['version']:010}.json", entry)
+
+    def _current(self) -> dict[str, Any]:
+        names = files.list_names(self._spark, f"{self._folder}/log")
+        entries = [name for name in names if name.endswith(".json")]
+        if not entries:
+            return {"version": 0, "deliveries": [], "partitions": []}
+        return files.read_json(self._spark, f"{self._folder}/log/{entries[-1]}")
+
+
+def _filed_year(partition: str) -> int:
+    return int(partition.rpartition("=")[2])
