@@ -1,4 +1,7 @@
-"""Month arithmetic that turns date-range conditions into integer ranges and bit masks."""
+"""Month arithmetic that turns date-range conditions into integer ranges and bit masks.
+
+Dates and day counts are given as column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -15,51 +18,35 @@ class MonthSpan(NamedTuple):
     last: Column
 
 
-def month_index(day: Column | str) -> Column:
-    """The month of ``day``, numbered ``12 * year + month - 1``."""
-    return F.year(day) * 12 + F.month(day) - 1
-
+def month_index(day: str, months_later: int = 0) -> Column:
+    """The month of ``day``, or a later one, numbered ``12 * year + month - 1``."""
+    return F.expr(f"12 * year({day}) + month({day}) + {months_later - 1}")
 
-def year_of(month: Column) -> Column:
-    """The year of a month index."""
-    return (month / 12).cast("int")
 
-
-def first_day(month: Column) -> Column:
+def first_day(month: str) -> Column:
     """The first day of a month index."""
-    return F.make_date(year_of(month), month % 12 + 1, F.lit(1))
+    return F.expr(f"make_date(int({month} div 12), {month} % 12 + 1, 1)")
 
 
-def months_covered(start: Column | str, end: Column | str) -> MonthSpan:
+def months_covered(start: str, end: str) -> MonthSpan:
     """The months that lie wholly inside the period from ``start`` through ``end``."""
-    return MonthSpan(month_index(F.date_sub(start, 1)) + 1, month_index(F.date_add(end, 1)) - 1)
+    return MonthSpan(month_index(f"date_sub({start}, 1)", 1), month_index(f"date_add({end}, 1)", -1))
 
 
-def months_following(day: Column | str, max_days: Column | int, min_days: int = 0) -> MonthSpan:
+def months_following(day: str, max_days: str | int, min_days: int = 0) -> MonthSpan:
     """The months whose first day is ``min_days`` to ``max_days`` after ``day``."""
     return MonthSpan(
-        month_index(F.date_add(day, min_days - 1)) + 1, month_index(F.date_add(day, max_days))
+        month_index(f"date_add({day}, {min_days - 1})", 1),
+        month_index(f"date_add({day}, {max_days})"),
     )
 
 
-def year_mask(span: MonthSpan, year: Column) -> Column:
-    """The months of ``year`` inside a span that reaches that year, January in the lowest bit."""
-    january = year * 12
-    first = F.greatest(span.first - january, F.lit(0))
-    last = F.least(span.last - january, F.lit(11))
-    return _bit(last + 1) - _bit(first)
-
-
-def month_bit(day: Column | str) -> Column:
-    """The mask that holds only the month of ``day``."""
-    return _bit(F.month(day) - 1)
+def month_bit(day: str) -> Column:
+    """The mask that holds only the month of ``day``, January being the lowest bit."""
+    return F.expr(f"shiftleft(1, month({day}) - 1)")
 
 
 def by_month(aggregate: str, value: str, mask: str) -> Column:
     """Twelve results of the SQL ``aggregate`` of ``value``: one per month that ``mask`` holds."""
     months = (f"{aggregate}(IF(({mask} & {1 << bit}) != 0, {value}, NULL))" for bit in range(12))
     return F.expr(f"array({', '.join(months)})")
-
-
-def _bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), position)

@@ -20,7 +20,12 @@ from kinrisk.operators.people import (
 )
 from kinrisk.operators.person_years import mask, person_months
 
-MONTH = ("year", "month", "first_date", "last_date")
+_MONTH = (
+    "year",
+    "month",
+    "make_date(year, month, 1) AS first_date",
+    "last_day(make_date(year, month, 1)) AS last_date",
+)
 STRATUM = ("year", "month", "fam_size", "sex", "age", "dependent", OWN, HOUSEHOLD)
 
 
@@ -37,7 +42,8 @@ def denominator_counts(years: DataFrame, config: StudyConfig) -> DataFrame:
     """The members ``n`` per month, household size, demographics and exposure."""
     stratum = ("fam_size", "dobyr", "sex", "dependent", OWN, HOUSEHOLD)
     panel = person_months(years).where(F.col("fam_size") >= config.min_household_size)
-    return panel.groupBy(*MONTH, *stratum).agg(F.count("*").alias("n"))
+    counts = panel.groupBy("year", "month", *stratum).count()
+    return counts.selectExpr(*_MONTH, *stratum, "count AS n")
 
 
 def case_years(
@@ -83,8 +89,8 @@ def case_panel(
         person_months(with_age(years.join(people, "enrolid")), within="at_risk")
         .where(F.col("fam_size") >= config.min_household_size)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), "second_case")))
-        .select(
-            *MONTH,
+        .selectExpr(
+            *_MONTH,
             *("enrolid", "efamid", "fam_size", OWN, HOUSEHOLD, "overdose_case"),
             *("dobyr", "sex", "age", "dependent"),
         )

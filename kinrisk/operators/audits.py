@@ -11,7 +11,7 @@ from kinrisk.operators.claims import SHARD
 from kinrisk.operators.codes import code_differences, common_codes, filter_by_codes, union_code_lists
 from kinrisk.operators.dose import with_product
 from kinrisk.operators.enrollment import outside_enrollment
-from kinrisk.operators.frames import broadcast_if_small, stack
+from kinrisk.operators.frames import lookup, stack
 from kinrisk.operators.intervals import merge_periods
 
 
@@ -83,7 +83,7 @@ def unlisted_equivalents(codes: DataFrame, claims: DataFrame, dictionary: DataFr
     products = stack([listed, unlisted.selectExpr("ndcnum", "ndcnum AS product")])
     has_listed_fill = F.bool_or(F.isnull("product")).over(Window.partitionBy("enrolid"))
     usage = (
-        claims.join(broadcast_if_small(products), "ndcnum")
+        lookup(claims, products, ["ndcnum"])
         .groupBy("enrolid", "product")
         .count()
         .withColumn("missed", F.when(~has_listed_fill, F.col("enrolid")))

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.operators.frames import broadcast_if_small, literal_table, stack
+from kinrisk.operators.frames import literal_table, lookup, stack
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,7 @@ def build_code_set(vocabulary: DataFrame, condition: Condition) -> DataFrame:
 
 def filter_by_codes(rows: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     """The rows whose ``column`` occurs in the one-column table ``codes``, each as often as given."""
-    listed = broadcast_if_small(codes.toDF("listed_code"))
-    return rows.join(listed, F.col(column) == F.col("listed_code"), "left_semi")
+    return lookup(rows, codes.toDF(column), [column], "left_semi")
 
 
 def subset_dictionary(dictionary: DataFrame, codes: DataFrame) -> DataFrame:

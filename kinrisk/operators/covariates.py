@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinrisk.config import Calendar
 from kinrisk.functions.months import months_following
 from kinrisk.operators.exposure import fill_masks
-from kinrisk.operators.frames import broadcast_if_small, fan_out
+from kinrisk.operators.frames import broadcast_if_small, fan_out, lookup
 from kinrisk.operators.people import remap_ids
 from kinrisk.operators.person_years import flag_masks, merge_masks
 
@@ -23,7 +23,7 @@ def diagnoses_in_groups(
     Visits do not say which ICD version they use, so a code in both versions counts for each.
     """
     codes = vocabulary.where(F.col("condition_group").isin(list(groups)))
-    return encounters.join(broadcast_if_small(codes.selectExpr("code AS dx", "condition_group")), "dx")
+    return lookup(encounters, codes.selectExpr("code AS dx", "condition_group"), ["dx"])
 
 
 def history_masks(
@@ -51,7 +51,7 @@ def comedication_masks(
     """Per therapeutic class, the months that start 0 to ``days`` days after such a claim."""
     drugs = dictionary.where(F.col("thercls").isin(list(classes))).select("ndcnum", "thercls")
     flags = {name: F.col("thercls") == name for name in classes}
-    return fill_masks(claims.join(broadcast_if_small(drugs), "ndcnum"), calendar, days, flags)
+    return fill_masks(lookup(claims, drugs, ["ndcnum"]), calendar, days, flags)
 
 
 def with_area(rows: DataFrame, areas: DataFrame) -> DataFrame:

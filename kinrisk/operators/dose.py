@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinrisk.config import Calendar
 from kinrisk.functions.months import by_month, months_following
 from kinrisk.functions.scalars import positive
-from kinrisk.operators.frames import broadcast_if_small
+from kinrisk.operators.frames import lookup
 from kinrisk.operators.households import (
     HOUSEHOLD_YEAR,
     household_records,
@@ -28,7 +28,7 @@ DEA_CLASSES = range(1, 9)
 
 def with_product(fills: DataFrame, dictionary: DataFrame, *facts: Column | str) -> DataFrame:
     """Add facts about each fill's drug. They are null if the dictionary lacks the code."""
-    return fills.join(broadcast_if_small(dictionary.select("ndcnum", *facts)), "ndcnum", "left")
+    return lookup(fills, dictionary.select("ndcnum", *facts), ["ndcnum"], "left")
 
 
 def with_opioid_type(fills: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinrisk.config import Calendar
 from kinrisk.functions.months import months_covered
 from kinrisk.operators.households import with_household_id
-from kinrisk.operators.intervals import merge_periods
+from kinrisk.operators.intervals import condense_whole_months, merge_condensed, merge_periods
 from kinrisk.operators.people import (
     attach_demographics,
     remap_ids,
@@ -26,7 +26,8 @@ def collapse_enrollment(
     detail: DataFrame, by: Sequence[str] = PLACE, gap_days: int = 0
 ) -> DataFrame:
     """Merge monthly enrollment records into spells. A change in ``by`` starts a new spell."""
-    return merge_periods(detail, ["new_enrolid", *by], gap_days)
+    keys = ["new_enrolid", *by]
+    return merge_condensed(condense_whole_months(detail, keys), keys, gap_days)
 
 
 def cohort_enrollment(

@@ -95,7 +95,7 @@ def outcome_masks(
     until ``exclusion_days`` after its discharge, if that is known.
     """
     admitted = month_index("admdate")
-    recovered = month_index(F.date_add("disdate", exclusion_days))
+    recovered = month_index(f"date_add(disdate, {exclusion_days})")
     years = split_by_year(events, MonthSpan(admitted, F.greatest(admitted, recovered)), calendar)
     case_month = F.when(
         F.col("is_case") & (F.year("admdate") == F.col("year")),

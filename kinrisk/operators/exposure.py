@@ -15,18 +15,17 @@ from kinrisk.operators.households import (
     HOUSEHOLD_YEAR,
     household_records,
     housemate_records,
-    of_housemates,
     own_records,
     with_household_id,
 )
-from kinrisk.operators.person_years import MASK, flag_masks, mask, merge_masks
+from kinrisk.operators.person_years import flag_masks, merge_masks
 
 OWN = "prior_opioid"
 HOUSEHOLD = "prior_opioid_fam_expose"
 
 
 def fill_masks(
-    fills: DataFrame, calendar: Calendar, days: Column | int, flags: Mapping[str, Column]
+    fills: DataFrame, calendar: Calendar, days: str | int, flags: Mapping[str, Column]
 ) -> DataFrame:
     """Per flag, the months that start 0 to ``days`` days after a fill that meets its condition."""
     return flag_masks(fills, months_following("svcdate", days), calendar, flags)
@@ -42,14 +41,6 @@ def own_exposure(
     return fill_masks(delivered, calendar, days, {OWN: F.col("delivery_year") == F.col("year")})
 
 
-def household_exposure(years: DataFrame, flags: Mapping[str, str]) -> DataFrame:
-    """Add each key of ``flags`` as the months in which a housemate has the flag that it maps to.
-
-    The housemate need not be enrolled, so ``years`` must still hold the rows of unenrolled people.
-    """
-    return years.withColumns({name + MASK: of_housemates(mask(own)) for name, own in flags.items()})
-
-
 def attach_exposure(
     years: DataFrame, fills: DataFrame, calendar: Calendar, days: int, by: str | None = None
 ) -> DataFrame:

@@ -26,6 +26,21 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many ``rows`` with a small ``table`` on equal values in the columns ``on``.
+
+    The join key is a 64-bit hash of those columns, and the values themselves are compared only
+    where hashes match. Probing a broadcast table by number is several times faster than by text
+    once the threads of an executor share it.
+    """
+    found = {name: f"found_{name}" for name in on}
+    same_hash = F.xxhash64(*found) == F.xxhash64(*found.values())
+    # Written as a range, because Spark would make an equality part of the join key again.
+    same_values = [F.expr(f"{name} >= {other} AND {name} <= {other}") for name, other in found.items()]
+    small = broadcast_if_small(table.withColumnsRenamed(found))
+    return rows.join(small, [same_hash, *same_values], how).drop(*found.values())
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few given rows as a table of known size that needs no Python worker."""
     columns = StructType.fromDDL(schema)

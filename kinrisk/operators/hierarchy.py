@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.operators.frames import broadcast_if_small, stack
+from kinrisk.operators.frames import lookup, stack
 from kinrisk.sources.scratch import materialize
 
 
@@ -41,11 +41,9 @@ def hierarchy_rollup(diagnoses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     out to their ancestors. The exact count of people thus needs no shuffle of the fanned-out rows.
     """
     links = ancestors(vocabulary).selectExpr("code AS dx", "ancestor AS code", "icd_version")
+    own_codes = diagnoses.groupBy("new_enrolid", "dx").count().repartition("new_enrolid")
     per_person = (
-        diagnoses.groupBy("new_enrolid", "dx")
-        .count()
-        .repartition("new_enrolid")
-        .join(broadcast_if_small(links), "dx")
+        lookup(own_codes, links, ["dx"])
         .groupBy("new_enrolid", "code", "icd_version")
         .agg(F.sum("count").alias("n_diagnoses"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kinrisk.config import Calendar
 from kinrisk.functions.scalars import positive
 from kinrisk.operators.exposure import attach_exposure
-from kinrisk.operators.intervals import merge_periods
+from kinrisk.operators.intervals import merge_condensed
 from kinrisk.operators.person_years import mask, person_months
 from kinrisk.sources.scratch import cached, materialize
 from kinrisk.sources.yearly_table import YearlyTable
@@ -26,29 +26,31 @@ def merge_summaries(
     """Fold ``rows`` into a table of summaries. ``combine`` merges the summaries of equal keys."""
     if delivery in table.deliveries():
         return
-    with cached(combine(rows)) as arrived:
-        years = table.years_of(arrived)
-        table.commit([delivery], combine(table.read(years).unionByName(arrived)), replaces=years)
+    if not table.years():
+        table.commit([delivery], combine(rows))
+        return
+    years = table.years_of(rows)
+    table.commit([delivery], combine(table.read(years).unionByName(rows)), replaces=years)
 
 
 def extend_periods(
     table: YearlyTable, delivery: str, periods: DataFrame, keys: Sequence[str], gap_days: int = 0
 ) -> None:
-    """Merge new ``periods`` into a :func:`period_table`. Periods that they unite disappear.
+    """Merge condensed ``periods`` into a :func:`period_table`. Periods that they unite disappear.
 
     A stored period can only change if it ends near or after the earliest new start, so the years
     before that are left alone.
     """
     if delivery in table.deliveries():
         return
-    stored_years, years = table.years(), set()
-    usable = periods.where(F.col("dtstart") <= F.col("dtend"))
-    if stored_years:
-        (first_year,) = usable.agg(F.year(F.date_sub(F.min("dtstart"), gap_days + 1))).first()
-        years = {year for year in stored_years if first_year is not None and year >= first_year}
-    arrived = usable.select(*keys, "dtstart", "dtend", F.lit(1).cast("long").alias("n_records"))
-    merged = merge_periods(table.read(years).unionByName(arrived), keys, gap_days, F.col("n_records"))
-    table.commit([delivery], merged, replaces=years)
+    if not table.years():
+        table.commit([delivery], merge_condensed(periods, keys, gap_days))
+        return
+    with cached(periods) as arrived:
+        (reach,) = arrived.agg(F.year(F.date_sub(F.min("dtstart"), gap_days + 1))).first()
+        years = {year for year in table.years() if reach is not None and year >= reach}
+        merged = merge_condensed(table.read(years).unionByName(arrived), keys, gap_days)
+        table.commit([delivery], merged, replaces=years)
 
 
 def upsert(table: YearlyTable, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -1,4 +1,9 @@
-"""Merging of date periods that include both ends."""
+"""Merging of periods from ``dtstart`` through ``dtend``.
+
+Merging needs each key's periods in order, in one task. Periods are therefore *condensed* first, by
+an aggregation that leaves a key at most two rows per start day however many records it has. Null is
+a key value like any other, and periods with a missing or reversed date are ignored.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrisk.functions.months import by_month, month_bit
+
+
+def merge_periods(periods: DataFrame, keys: Sequence[str], gap_days: int = 0) -> DataFrame:
+    """Merge each key's periods wherever at most ``gap_days`` uncovered days lie between them.
+
+    Returns the keys, ``dtstart``, ``dtend`` and ``n_records``, the number of merged rows.
+    """
+    return merge_condensed(condense_by_start(periods, keys), keys, gap_days)
+
+
+def condense_by_start(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the periods of a key that start on the same day."""
+    return (
+        periods.where("dtstart <= dtend")
+        .groupBy(*keys, "dtstart")
+        .agg(F.max("dtend").alias("dtend"), F.count("*").alias("n_records"))
+    )
+
+
+def condense_whole_months(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`condense_by_start` that also joins consecutive calendar months within a year.
+
+    Monthly records thereby shrink about tenfold before they are shuffled.
+    """
+    is_whole_month = F.expr("day(dtstart) = 1 AND dtend = last_day(dtstart)")
+    months = (
+        periods.where("dtstart <= dtend")
+        .withColumn("start_month", month_bit("dtstart"))
+        .groupBy(
+            *keys,
+            F.year("dtstart").alias("start_year"),
+            F.when(~is_whole_month, F.col("dtstart")).alias("irregular_start"),
+        )
+        .agg(F.max("dtend").alias("dtend"), by_month("count", "1", "start_month").alias("records"))
+    )
+    # A run begins at a month with records that follows one without, and lasts until the next
+    # without. Irregular periods have a group per start day, and so form runs of one month.
+    runs = (
+        months.selectExpr("*", "explode(sequence(1, 12)) AS month")
+        .where("records[month - 1] > 0 AND coalesce(get(records, month - 2), 0) = 0")
+        .selectExpr("*", "int(array_position(slice(records || array(0L), month, 13), 0L)) - 1 AS length")
+    )
+    last_month_end = "last_day(make_date(start_year, month + length - 1, 1))"
+    return runs.selectExpr(
+        *keys,
+        "coalesce(irregular_start, make_date(start_year, month, 1)) AS dtstart",
+        f"IF(irregular_start IS NULL, {last_month_end}, dtend) AS dtend",
+        "aggregate(slice(records, month, length), 0L, (total, n) -> total + n) AS n_records",
+    )
+
+
+def merge_condensed(periods: DataFrame, keys: Sequence[str], gap_days: int = 0) -> DataFrame:
+    """:func:`merge_periods` for condensed or already merged periods, adding up ``n_records``."""
+    order = Window.partitionBy(*keys).orderBy("dtstart")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "first_start": F.min("dtstart").over(so_far),
+        "covered_until": F.max("dtend").over(so_far),
+        "records_so_far": F.sum("n_records").over(so_far),
+        "next_start": F.lead("dtstart").over(order),
+    }
+    closes_run = f"next_start IS NULL OR datediff(next_start, covered_until) > {gap_days + 1}"
+    return (
+        periods.withColumns(running)
+        .where(closes_run)
+        .select(
+            *keys,
+            F.coalesce(F.lag("next_start").over(order), "first_start").alias("dtstart"),
+            F.col("covered_until").alias("dtend"),
+            (F.col("records_so_far") - F.lag("records_so_far", 1, 0).over(order)).alias("n_records"),
+        )
+    )
+
 
 def with_run_start(
     periods: DataFrame, keys: Sequence[str], start: str, end: Column, gap_days: int
@@ -23,26 +102,3 @@ def with_run_start(
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opened = periods.withColumn("run_start", F.when(end.isNotNull() & after_gap, F.col(start)))
     return opened.withColumn("run_start", F.max("run_start").over(so_far))
-
-
-def merge_periods(
-    periods: DataFrame, keys: Sequence[str], gap_days: int = 0, weight: Column | None = None
-) -> DataFrame:
-    """Merge each key's periods wherever at most ``gap_days`` uncovered days lie between them.
-
-    Returns the keys, ``dtstart``, ``dtend`` and ``n_records``, the number of merged rows or the sum
-    of their ``weight``. Null is a key value like any other. Periods with a missing or reversed date
-    are ignored. Periods that start on the same day are combined before the shuffle, so a hot key
-    reaches the window with at most one row per day.
-    """
-    records = F.count("*") if weight is None else F.sum(weight)
-    per_start = (
-        periods.where(F.col("dtstart") <= F.col("dtend"))
-        .groupBy(*keys, "dtstart")
-        .agg(F.max("dtend").alias("dtend"), records.alias("n_records"))
-    )
-    return (
-        with_run_start(per_start, keys, "dtstart", F.col("dtend"), gap_days)
-        .groupBy(*keys, F.col("run_start").alias("dtstart"))
-        .agg(F.max("dtend").alias("dtend"), F.sum("n_records").alias("n_records"))
-    )

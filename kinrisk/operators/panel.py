@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrisk.functions.months import by_month
-from kinrisk.operators.exposure import HOUSEHOLD, OWN, household_exposure
+from kinrisk.operators.exposure import HOUSEHOLD, OWN
 from kinrisk.operators.frames import fan_out, stack
 from kinrisk.operators.households import (
     household_size,
@@ -20,7 +20,7 @@ from kinrisk.operators.households import (
     with_household_id,
 )
 from kinrisk.operators.people import TRAITS, with_age
-from kinrisk.operators.person_years import SERIES, mask, mask_columns, merge_masks, person_months
+from kinrisk.operators.person_years import MASK, SERIES, mask, mask_columns, merge_masks, person_months
 
 # Values that change from month to month, each with the mask that says when a row's value applies.
 # The smallest applicable value wins.
@@ -64,14 +64,15 @@ def household_years(
     person = Window.partitionBy("efamid", "enrolid")
     settled = [name for name in TRAITS if name in years.columns and name not in split_by]
     years = years.withColumns({name: TRAITS[name](name).over(person) for name in settled})
-    if split_by:
-        personal = [name for name in mask_columns(years) if name != "enrolled_months"]
-        years = years.withColumns({name: of_same_person(F.col(name)) for name in personal})
 
     derived = {"has_housemate": "enrolled", **(housemate_flags or {})}
-    if f"{OWN}_months" in years.columns:
+    if OWN + MASK in years.columns:
         derived[HOUSEHOLD] = OWN
-    years = household_exposure(years, derived).withColumn("fam_size_by_month", household_size())
+    context = {name + MASK: of_housemates(mask(flag)) for name, flag in derived.items()}
+    if split_by:
+        personal = (name for name in mask_columns(years) if name != "enrolled_months")
+        context |= {name: of_same_person(F.col(name)) for name in personal}
+    years = years.withColumns({**context, "fam_size_by_month": household_size()})
     return with_age(years).where(mask("enrolled") != 0)
 
 

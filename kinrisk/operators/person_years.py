@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
-from kinrisk.functions.months import MonthSpan, year_mask, year_of
+from kinrisk.functions.months import MonthSpan
 
 MASK = "_months"
 SERIES = "_by_month"
@@ -39,21 +39,22 @@ def split_by_year(
     """Repeat each row for every ``year`` its span reaches, with that year's mask in ``months``.
 
     A row whose span holds no month of the calendar is dropped, or with ``keep_empty`` kept once
-    with a null year and mask.
+    with a null year and an empty mask.
     """
-    inside = MonthSpan(
-        F.greatest("span_first", F.lit(calendar.first_month)),
-        F.least("span_last", F.lit(calendar.last_month)),
-    )
+    first = f"greatest(span_first, {calendar.first_month})"
+    last = f"least(span_last, {calendar.last_month})"
     # greatest and least skip nulls and sequence counts downwards, so both tests are needed.
-    has_months = (F.col("span_first") <= F.col("span_last")) & (inside.first <= inside.last)
-    years = F.when(has_months, F.sequence(year_of(inside.first), year_of(inside.last)))
-    year = F.col("year")
+    has_months = f"span_first <= span_last AND {first} <= {last}"
+    years = F.expr(f"IF({has_months}, sequence(int({first} div 12), int({last} div 12)), NULL)")
+    through_last = f"shiftleft(2, least({last} - 12 * year, 11))"
+    before_first = f"shiftleft(1, greatest({first} - 12 * year, 0))"
     return (
         rows.withColumns({"span_first": span.first, "span_last": span.last})
         .withColumn("year", F.explode_outer(years) if keep_empty else F.explode(years))
-        .withColumn("months", F.when(year.isNotNull(), year_mask(inside, year)))
-        .drop("span_first", "span_last")
+        .selectExpr(
+            "* EXCEPT (span_first, span_last)",
+            f"IF(year IS NULL, 0, {through_last} - {before_first}) AS months",
+        )
     )
 
 
@@ -82,8 +83,8 @@ def merge_masks(
 def person_months(years: DataFrame, within: str = "enrolled") -> DataFrame:
     """One row for each month in which the flag ``within`` is set.
 
-    Adds ``month``, ``first_date`` and ``last_date``. Every mask becomes a 0/1 flag and every
-    monthly array its element, both under the name without the suffix.
+    Adds ``month`` and ``first_date``. Every mask becomes a 0/1 flag and every monthly array its
+    element, both under the name without the suffix.
     """
     return (
         years.where(mask(within) != 0)
@@ -93,7 +94,6 @@ def person_months(years: DataFrame, within: str = "enrolled") -> DataFrame:
             *map(_monthly_column, years.columns),
             "month",
             "make_date(year, month, 1) AS first_date",
-            "last_day(make_date(year, month, 1)) AS last_date",
         )
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinrisk.functions.categories import first_match
 from kinrisk.functions.scalars import stable_uniform
-from kinrisk.operators.frames import broadcast_if_small
+from kinrisk.operators.frames import lookup
 from kinrisk.operators.households import household_size
 from kinrisk.operators.person_years import mask, person_months
 from kinrisk.operators.quantiles import with_running_total
@@ -91,7 +91,7 @@ def risk_set_sample(
     tiers = materialize(_tiers_to_deal(controls, cases, risk_set))
 
     in_tier = Window.partitionBy(*risk_set, "tier").orderBy("chance", "enrolid")
-    deck = controls.join(broadcast_if_small(tiers), [*risk_set, "tier"]).select(
+    deck = lookup(controls, tiers, [*risk_set, "tier"]).select(
         *risk_set,
         (F.col("offset") + F.row_number().over(in_tier) - 1).alias("position"),
         F.col("enrolid").alias("control_enrolid"),

@@ -13,7 +13,7 @@ from kinrisk import conditions
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import covariates, dose, enrollment, events, exposure, panel, supply
 from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes
-from kinrisk.operators.frames import broadcast_if_small, union_sources
+from kinrisk.operators.frames import lookup, union_sources
 from kinrisk.operators.person_years import person_months
 from kinrisk.sources.tables import read_table
 
@@ -82,7 +82,7 @@ class Inputs:
         """The events of each ``definition``, with their gaps, from one scan of the visits."""
         code_sets = {name: build_code_set(self.vocabulary, rule) for name, rule in definitions.items()}
         codes = union_sources(code_sets, "definition").selectExpr("definition", "code AS dx")
-        matched = self.encounters.join(broadcast_if_small(codes), "dx")
+        matched = lookup(self.encounters, codes, ["dx"])
         stays = events.distinct_events(matched, self.table("crosswalk"), by=["definition"])
         return events.event_gaps(stays, by=["definition"])
 

@@ -78,7 +78,7 @@ def lookback_sensitivity(
     own = {f"own_{days}": lookback == days for days in lookbacks}
     housemates = {f"housemate_{days}": f"own_{days}" for days in lookbacks}
     years = inputs.analysis_years(
-        exposures=fill_masks(fills, config.calendar, lookback, own), housemate_flags=housemates
+        exposures=fill_masks(fills, config.calendar, "lookback_days", own), housemate_flags=housemates
     )
     groups = fan_out(
         {"lookback_days": F.lit(days), "exposure": exposure_group(f"own_{days}", f"housemate_{days}")}

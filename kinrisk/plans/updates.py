@@ -13,6 +13,7 @@ from kinrisk.operators import incremental
 from kinrisk.operators.codes import code_differences, code_list, filter_by_codes
 from kinrisk.operators.enrollment import PLACE
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
+from kinrisk.operators.intervals import condense_whole_months
 from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import mask
 from kinrisk.plans.inputs import Inputs
@@ -45,7 +46,7 @@ def extend_enrollment_spells(
     keys = ["new_enrolid", *PLACE]
     table = incremental.period_table(spark, f"{output_folder(spark, output)}/enrollment_spells", keys)
     for name, records in deliveries(Inputs(spark, folder).table("enrollment_detail"), delivery_years):
-        incremental.extend_periods(table, name, records, keys)
+        incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
     return table.read()
 
 

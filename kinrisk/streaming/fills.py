@@ -10,6 +10,7 @@ from kinrisk.functions.scalars import IDS_PER_HOUSEHOLD, household_id
 from kinrisk.operators import incremental, supply
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.dose import unit_potency
+from kinrisk.operators.intervals import condense_by_start
 from kinrisk.sources.yearly_table import YearlyTable
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery, resumable_writer
 
@@ -51,7 +52,7 @@ def stream_household_exposure(
         filter_by_codes(claims, "ndcnum", codes)
         .dropna(subset="enrolid")
         .withColumn("reached", F.explode(F.when(span.first <= span.last, F.sequence(*span))))
-        .withColumn("first_date", first_day(F.col("reached")))
+        .withColumn("first_date", first_day("reached"))
         .select(
             household_id().alias("efamid"),
             "first_date",
@@ -88,7 +89,8 @@ def stream_fill_episodes(
     table = incremental.period_table(claims.sparkSession, folder, ["enrolid"])
 
     def apply(delivery: str, periods: DataFrame) -> None:
-        incremental.extend_periods(table, delivery, periods, ["enrolid"], gap_days)
+        condensed = condense_by_start(periods, ["enrolid"])
+        incremental.extend_periods(table, delivery, condensed, ["enrolid"], gap_days)
 
     periods = supply.supply_periods(filter_by_codes(claims, "ndcnum", codes))
     query = for_each_delivery(periods, folder, every, apply)
