@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import StudyConfig
-from kinrisk.operators.enrollment import enrolled_masks
+from kinrisk.functions.categories import first_match
+from kinrisk.functions.months import month_index
+from kinrisk.operators.enrollment import enrolled_masks, enrolled_throughout
 from kinrisk.operators.events import is_incident, outcome_masks, with_monthly_cases
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
 from kinrisk.operators.frames import union_sources
@@ -104,6 +106,26 @@ def outcome_counts(panel: DataFrame) -> DataFrame:
     )
 
 
+def case_attrition(
+    cases: DataFrame, crosswalk: DataFrame, cohort: DataFrame, config: StudyConfig
+) -> DataFrame:
+    """Per year and ``fate``, the person-months of ``cases``: counted, or the first reason why not."""
+    month, calendar = F.col("first_date"), config.arm_calendar
+    covered = enrolled_throughout(cases, cohort, month, F.last_day(month))
+    checked = cases.join(covered.withColumn("covered", F.lit(1)), cases.columns, "left")
+    checked = flag_membership(checked, crosswalk.where("in_cohort"), "on_roster")
+    checked = flag_membership(checked, cohort, "has_spell")
+    in_calendar = month_index("first_date").between(calendar.first_month, calendar.last_month)
+    losses = {
+        "outside_calendar": ~in_calendar,
+        "not_on_roster": F.col("on_roster") == 0,
+        "no_cohort_spell": F.col("has_spell") == 0,
+        "month_not_covered": F.isnull("covered"),
+    }
+    fate = first_match(losses, "counted").alias("fate")
+    return checked.groupBy(F.year(month).alias("year"), fate).agg(F.count("*").alias("n_case_months"))
+
+
 def stack_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
     """The strata of both arms in one layout, told apart by ``arm``."""
     background = with_age(background_counts).select(

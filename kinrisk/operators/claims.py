@@ -25,6 +25,17 @@ def normalize_claims(claims: DataFrame, schema: str) -> DataFrame:
     return claims.select(*(typed(field).alias(field.name) for field in StructType.fromDDL(schema)))
 
 
+def with_shard_keys(claims: DataFrame, day: str = "svcdate") -> DataFrame:
+    """Add the year and month of ``day``, and the two digits that name that year's database."""
+    return claims.withColumns(
+        {
+            "service_year": F.year(day),
+            "service_month": F.month(day),
+            "service_shard": F.lpad(F.year(day) % 100, 2, "0"),
+        }
+    )
+
+
 def cohort_claims(fills: DataFrame, cohort: DataFrame) -> DataFrame:
     """The fills of the people in ``cohort``, without ``source`` and led by year and month."""
     others = [name for name in fills.columns if name not in ("year", "month", "source")]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
-from kinrisk.functions.months import months_following
+from kinrisk.functions.months import first_day, months_following
 from kinrisk.functions.scalars import flag, household_id
 from kinrisk.operators.frames import fan_out
 from kinrisk.operators.households import (
@@ -41,6 +41,14 @@ def own_exposure(
     return fill_masks(delivered, calendar, days, {OWN: F.col("delivery_year") == F.col("year")})
 
 
+def with_months_reached(fills: DataFrame, day: str, days: int) -> DataFrame:
+    """Repeat each row for every ``first_date`` of a month 0 to ``days`` days after its ``day``."""
+    span = months_following(day, days)
+    months = F.explode(F.when(span.first <= span.last, F.sequence(span.first, span.last)))
+    reached = fills.withColumn("reached", months)
+    return reached.withColumn("first_date", first_day("reached")).drop("reached")
+
+
 def attach_exposure(
     years: DataFrame, fills: DataFrame, calendar: Calendar, days: int, by: str | None = None
 ) -> DataFrame:
@@ -79,7 +87,7 @@ def fills_in_lookback(
     probes = with_household_id(anchors).withColumn(
         "block", F.explode(F.array(block(day), block(day) - 1))
     )
-    blocks = fills.withColumns(
+    blocks = fills.drop("efamid").withColumns(
         {"filler_efamid": household_id("filler_enrolid"), "fill_block": block("fill_date")}
     )
     days_before = F.datediff(day, "fill_date")
@@ -93,8 +101,9 @@ def fills_in_lookback(
 
 
 def household_fills(fills: DataFrame) -> DataFrame:
-    """Who filled on which day: distinct ``filler_enrolid`` and ``fill_date``."""
-    return fills.selectExpr("enrolid AS filler_enrolid", "svcdate AS fill_date").dropna().distinct()
+    """Who filled on which day: distinct ``filler_enrolid`` and ``fill_date``, with ``efamid``."""
+    days = fills.selectExpr("enrolid AS filler_enrolid", "svcdate AS fill_date").dropna().distinct()
+    return days.withColumn("efamid", household_id("filler_enrolid"))
 
 
 def event_anchored_exposure(events: DataFrame, fills: DataFrame, days: int = 30) -> DataFrame:

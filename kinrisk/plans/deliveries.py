@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import audits, claims
+from kinrisk.operators.calendar import count_by_month, month_calendar
+from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.frames import stack
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.people import validate_enrollees
+from kinrisk.operators.person_years import merge_masks, person_months
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.stages import Stages
+from kinrisk.sources.tables import read_claims, table_path
 
 
 def claims_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +26,25 @@ def claims_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.claims_quality_audit(*tables)
 
 
+def monthly_volume(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+    """Count enrollees, claims and diagnoses in every study month, to reveal gaps in deliveries."""
+    inputs = Inputs(spark, folder, config)
+    series = {
+        "n_enrolled": person_months(merge_masks(inputs.coverage())).select("first_date"),
+        "n_claims": inputs.table("rx_claims").select("svcdate"),
+        "n_inpatient": inputs.table("inpatient_visits").select("admdate"),
+        "n_outpatient": inputs.table("outpatient_visits").select("svcdate"),
+    }
+    return count_by_month(month_calendar(spark, config.calendar), series)
+
+
+def misfiled_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the opioid fills that a lookup in the database of their own year would miss."""
+    fills = claims.with_shard_keys(Inputs(spark, folder).opioid_fills).where("service_year != year")
+    keys = ("source", "year", "service_year", "service_month", "service_shard")
+    return fills.groupBy(*keys).agg(F.count("*").alias("n_fills"))
+
+
 def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Type the enrollee files, and quarantine the rows whose birth year or sex cannot be used."""
     checked = validate_enrollees(Inputs(spark, folder).table("enrollees"))
@@ -29,9 +55,17 @@ def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = N
     return stack([clean, quarantine]).select(*typed, "problem")
 
 
-def trial_extract(spark: SparkSession, folder: str, n_fills: int = 25) -> DataFrame:
+def trial_extract(
+    spark: SparkSession,
+    folder: str,
+    n_fills: int = 25,
+    years: Sequence[int] | None = None,
+    sources: Sequence[str] | None = None,
+) -> DataFrame:
     """Take a repeatable sample of opioid fills from every year and source, to try a job on."""
-    return claims.limit_per_shard(Inputs(spark, folder).opioid_fills, n_fills)
+    delivered = read_claims(spark, table_path(folder, "rx_claims"), years, sources)
+    fills = filter_by_codes(delivered, "ndcnum", Inputs(spark, folder).opioid_codes)
+    return claims.limit_per_shard(fills, n_fills)
 
 
 def nest_household_fills(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrisk.sources import files
+
 SCHEMAS = {
     "rx_claims": (
         "enrolid bigint, ndcnum string, svcdate date, month int, daysupp int, qty double, "
@@ -72,6 +74,11 @@ def read_claims(
     return claims.select(*(columns or schema.names))
 
 
+def present_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the input tables that ``folder`` has."""
+    return [name for name in SCHEMAS if files.exists(spark, table_path(folder, name))]
+
+
 def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Raise one :class:`InputError` that lists every absent table, absent column and wrong type.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.functions.months import first_day, months_following
 from kinrisk.functions.scalars import IDS_PER_HOUSEHOLD, household_id
 from kinrisk.operators import incremental, supply
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.dose import unit_potency
+from kinrisk.operators.exposure import with_months_reached
 from kinrisk.operators.intervals import condense_by_start
 from kinrisk.sources.yearly_table import YearlyTable
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery, resumable_writer
@@ -45,29 +45,10 @@ def stream_household_exposure(
     them for each of the household's 100 ids.
     """
     table = YearlyTable(claims.sparkSession, folder, _HOUSEHOLD_MONTHS, year="year(first_date)")
-    span = months_following("svcdate", days)
-    member = F.pmod("enrolid", IDS_PER_HOUSEHOLD).cast("int")
-    fill_day = F.datediff("first_date", "svcdate") * IDS_PER_HOUSEHOLD + member
-    reached = (
-        filter_by_codes(claims, "ndcnum", codes)
-        .dropna(subset="enrolid")
-        .withColumn("reached", F.explode(F.when(span.first <= span.last, F.sequence(*span))))
-        .withColumn("first_date", first_day("reached"))
-        .select(
-            household_id().alias("efamid"),
-            "first_date",
-            F.array(fill_day).alias("fill_days"),
-            F.array("enrolid").alias("fillers"),
-            F.col("svcdate").alias("last_svcdate"),
-        )
-    )
-
-    def combine(months: DataFrame) -> DataFrame:
-        sets = (F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("fill_days", "fillers"))
-        return months.groupBy("efamid", "first_date").agg(*sets, F.max("last_svcdate").alias("last_svcdate"))
+    fills = filter_by_codes(claims, "ndcnum", codes).select("enrolid", "svcdate").dropna()
 
     def apply(delivery: str, batch: DataFrame) -> None:
-        incremental.merge_summaries(table, delivery, batch, combine)
+        incremental.merge_summaries(table, delivery, _household_months(batch, days), _combine)
 
     def read() -> DataFrame:
         return table.read().select(
@@ -79,7 +60,7 @@ def stream_household_exposure(
             "last_svcdate",
         )
 
-    return LiveTable(for_each_delivery(reached, folder, every, apply), read)
+    return LiveTable(for_each_delivery(fills, folder, every, apply), read)
 
 
 def stream_fill_episodes(
@@ -95,3 +76,25 @@ def stream_fill_episodes(
     periods = supply.supply_periods(filter_by_codes(claims, "ndcnum", codes))
     query = for_each_delivery(periods, folder, every, apply)
     return LiveTable(query, lambda: supply.describe_episodes(table.read()).drop("n_days"))
+
+
+def _household_months(fills: DataFrame, days: int) -> DataFrame:
+    """One summary per fill and month reached. A fill day numbers a member and a day of lookback."""
+    member = F.pmod("enrolid", IDS_PER_HOUSEHOLD).cast("int")
+    fill_day = F.datediff("first_date", "svcdate") * IDS_PER_HOUSEHOLD + member
+    return with_months_reached(fills, "svcdate", days).select(
+        household_id().alias("efamid"),
+        "first_date",
+        F.array(fill_day).alias("fill_days"),
+        F.array("enrolid").alias("fillers"),
+        F.col("svcdate").alias("last_svcdate"),
+    )
+
+
+def _combine(months: DataFrame) -> DataFrame:
+    def union(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+
+    return months.groupBy("efamid", "first_date").agg(
+        union("fill_days"), union("fillers"), F.max("last_svcdate").alias("last_svcdate")
+    )
