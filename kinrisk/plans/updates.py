@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import mask
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.scratch import output_folder
+from kinrisk.sources.yearly_table import YearlyTable
 
 # The last year of each delivery. The first delivery holds all earlier years too.
 DELIVERY_YEARS = (2018, 2019, 2020)
@@ -31,7 +31,7 @@ def merge_late_claims(
 ) -> DataFrame:
     """Keep opioid fills per person-month current, merging late claims into months already stored."""
     table = incremental.fill_month_table(spark, f"{output_folder(spark, output)}/fill_months")
-    for name, fills in deliveries(Inputs(spark, folder).opioid_fills, delivery_years):
+    for name, fills in _pending(table, Inputs(spark, folder).opioid_fills, delivery_years):
         incremental.merge_fills(table, name, fills)
     return table.read()
 
@@ -45,7 +45,7 @@ def extend_enrollment_spells(
     """Extend stored enrollment spells with each delivery, including late records that bridge gaps."""
     keys = ["new_enrolid", *PLACE]
     table = incremental.period_table(spark, f"{output_folder(spark, output)}/enrollment_spells", keys)
-    for name, records in deliveries(Inputs(spark, folder).table("enrollment_detail"), delivery_years):
+    for name, records in _pending(table, Inputs(spark, folder).table("enrollment_detail"), delivery_years):
         incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
     return table.read()
 
@@ -69,8 +69,12 @@ def backfill_added_codes(
     return incremental.add_exposure(table, "list B", added, calendar, days)
 
 
-def deliveries(rows: DataFrame, last_years: Sequence[int]) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of each delivery of a table with a ``year`` column, given their last years."""
-    yield f"through {last_years[0]}", rows.where(F.col("year") <= last_years[0])
-    for previous, last in pairwise(last_years):
-        yield f"through {last}", rows.where(F.col("year").between(previous + 1, last))
+def _pending(
+    table: YearlyTable, rows: DataFrame, last_years: Sequence[int]
+) -> Iterator[tuple[str, DataFrame]]:
+    """Name and rows of the deliveries that ``table`` lacks. Each is named after its last ``year``."""
+    applied = max(map(int, table.deliveries()), default=0)
+    for last_year in sorted(last_years):
+        if last_year > applied:
+            yield str(last_year), rows.where(F.col("year").between(applied + 1, last_year))
+            applied = last_year

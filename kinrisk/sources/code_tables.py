@@ -26,5 +26,5 @@ def read_code_table(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def write_code_table(table: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header into the new folder ``path``."""
-    table.write.options(**_DIALECT).csv(path)
+    """Write a table as CSV with a header into the new folder ``path``; a small one as one file."""
+    table.hint("rebalance").write.options(**_DIALECT).csv(path)
