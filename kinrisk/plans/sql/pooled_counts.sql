@@ -1,8 +1,5 @@
--- Overdoses and person-months of both arms, per stratum.
--- uses: case_counts, background_counts
+-- Overdoses and person-months of both arms together, per stratum.
+-- uses: arm_strata
 SELECT year, month, fam_size, sex, age, dependent, prior_opioid, prior_opioid_fam_expose,
        sum(n_overdose)::BIGINT AS n_overdose, sum(n_enroll)::BIGINT AS n_enroll
-FROM (SELECT * FROM case_counts
-      UNION ALL BY NAME
-      SELECT *, year - dobyr AS age, 0 AS n_overdose, n AS n_enroll FROM background_counts)
-GROUP BY ALL
+FROM arm_strata GROUP BY ALL
