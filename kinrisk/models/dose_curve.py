@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from kinrisk.functions.scalars import flag
 from kinrisk.models.newton import Fit
 from kinrisk.models.regression import Terms, linear_predictor, poisson_cells, reported
-from kinrisk.operators.frames import literal_table
 from kinrisk.operators.rates import PER_PERSON_MONTHS, Z_95
+from kinrisk.sources.tables import literal_table
 
 # Percentiles at which 3, 4 or 5 knots are placed (Harrell, Regression Modeling Strategies, 2.4.6).
 KNOT_PERCENTILES = ((10, 50, 90), (5, 35, 65, 95), (5, 27.5, 50, 72.5, 95))
@@ -27,14 +27,14 @@ CURVE_SCHEMA = (
 
 
 def dose_response_curve(
-    cells: DataFrame, dose: str, covariates: Terms, n_points: int = 40
+    cells: DataFrame, dose: str, covariates: Terms, standard: Column, n_points: int = 40
 ) -> DataFrame:
     """Fit a Poisson model with a restricted cubic spline in log dose, and tabulate the curve.
 
     AIC chooses between a straight line and 3, 4 or 5 knots. The first row is dose zero. At each dose
-    ``rate_ratio`` compares with no dose, and ``rate`` is the cases per 100,000 person-months if all
-    person-time had that dose; both come with pointwise 95% bands. There are no rows if nobody with
-    a dose had an overdose. ``cells`` is read several times.
+    ``rate_ratio`` compares with no dose, and ``rate`` is the cases per 100,000 person-months if the
+    ``standard`` cells had that dose; both come with pointwise 95% bands. There are no rows if nobody
+    with a dose had an overdose. ``cells`` is read several times.
     """
     spark, schema = cells.sparkSession, CURVE_SCHEMA.format(dose=dose)
     percentiles = _log_dose_percentiles(cells, dose)
@@ -51,7 +51,7 @@ def dose_response_curve(
     basis = np.array(sorted(grid.select(dose, *splines[n_knots].values()).collect()))[:, 1:]
     log_ratio = basis @ fit.coefficients[len(covariates) :]
 
-    log_undosed_rate, rate_gradient = _undosed_rate(cells, covariates, fit)
+    log_undosed_rate, rate_gradient = _undosed_rate(cells.where(standard), covariates, fit)
     ratios = _with_band(log_ratio, np.zeros(len(covariates)), basis, fit)
     rates = _with_band(log_ratio + log_undosed_rate, rate_gradient, basis, fit)
     estimates = (map(reported, values) for values in (*ratios, *rates))
@@ -104,7 +104,7 @@ def _undosed_rate(cells: DataFrame, covariates: Terms, fit: Fit) -> tuple[float,
     sums = cells.withColumn("expected", F.col("n_enroll") * F.exp(log_rate)).agg(
         F.sum("n_enroll"), F.sum(expected), *(F.sum(expected * term) for term in covariates.values())
     )
-    months, cases, *weighted_terms = sums.first()
+    months, cases, *weighted_terms = np.array(sums.first(), dtype=float)
     return np.log(PER_PERSON_MONTHS * cases / months), np.array(weighted_terms) / cases
 
 

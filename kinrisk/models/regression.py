@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kinrisk.models.newton import Derivatives, Fit, maximize
 from kinrisk.models.sums import numeric_rows, total
-from kinrisk.operators.frames import literal_table
+from kinrisk.sources.tables import literal_table
 
 # The named, non-null columns of a design matrix. An intercept, if there is one, comes first.
 Terms = Mapping[str, Column]

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from kinrisk.models.newton import Fit, invert
 from kinrisk.models.regression import PoissonCells, Terms, poisson_cells, reported, standard_errors
-from kinrisk.operators.frames import literal_table
 from kinrisk.operators.rates import Z_95
+from kinrisk.sources.tables import literal_table
 
 BASE = "base"
 

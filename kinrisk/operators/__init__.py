@@ -1 +1 @@
-"""DataFrame transformations. They take tables and parameters and know nothing about paths."""
+"""Transformations that take DataFrames and parameters, for building jobs of one's own."""

@@ -21,6 +21,7 @@ from kinrisk.operators.people import (
     with_dependent,
 )
 from kinrisk.operators.person_years import mask, person_months
+from kinrisk.operators.rates import count_person_time, pool_person_time
 
 _MONTH = (
     "year",
@@ -31,19 +32,19 @@ _MONTH = (
 STRATUM = ("year", "month", "fam_size", "sex", "age", "dependent", OWN, HOUSEHOLD)
 
 
-def background_years(spells: DataFrame, fills: DataFrame, config: StudyConfig) -> DataFrame:
-    """The person-years of the ``spells`` outside the cohort. Anybody's fills can expose them."""
-    enrolled = enrolled_masks(with_dependent(spells), config.arm_calendar)
+def background_panel(spells: DataFrame, fills: DataFrame, config: StudyConfig) -> DataFrame:
+    """The person-months of the ``spells`` outside the cohort. Anybody's fills can expose them."""
+    enrolled = enrolled_masks(with_dependent(spells).drop("msa"), config.arm_calendar)
     exposed = own_exposure(
         fills, config.arm_calendar, config.lookback_days, config.background_crosses_year
     )
-    return household_years([enrolled.drop("msa"), exposed], split_by=_member_traits(config))
+    years = household_years([enrolled, exposed], split_by=_member_traits(config))
+    return _counted_months(years, "enrolled", config).withColumn("overdose_case", F.lit(0))
 
 
-def denominator_counts(years: DataFrame, config: StudyConfig) -> DataFrame:
+def denominator_counts(panel: DataFrame) -> DataFrame:
     """The members ``n`` per month, household size, demographics and exposure."""
     stratum = ("fam_size", "dobyr", "sex", "dependent", OWN, HOUSEHOLD)
-    panel = person_months(years).where(F.col("fam_size") >= config.min_household_size)
     counts = panel.groupBy("year", "month", *stratum).count()
     return counts.selectExpr(*_MONTH, *stratum, "count AS n")
 
@@ -87,9 +88,10 @@ def case_panel(
     """Add demographics to :func:`case_years` and expand them to one row per month at risk."""
     dependents = spells.where(F.col("emprel") == DEPENDENT_CHILD)
     people = flag_membership(resolve_demographics(cohort), dependents, "dependent")
+    # Saved person-years compress so well that Spark would otherwise take them for the small side.
+    described = with_age(years.join(people.hint("shuffle_hash"), "enrolid"))
     return (
-        person_months(with_age(years.join(people, "enrolid")), within="at_risk")
-        .where(F.col("fam_size") >= config.min_household_size)
+        _counted_months(described, "at_risk", config)
         .withColumn("copy", F.explode(F.sequence(F.lit(0), "second_case")))
         .selectExpr(
             *_MONTH,
@@ -99,11 +101,9 @@ def case_panel(
     )
 
 
-def outcome_counts(panel: DataFrame) -> DataFrame:
-    """Overdoses and person-months, those of cases included, per stratum."""
-    return panel.groupBy(*STRATUM).agg(
-        F.sum("overdose_case").alias("n_overdose"), F.count("*").alias("n_enroll")
-    )
+def outcome_counts(panel: DataFrame, *by: str) -> DataFrame:
+    """Overdoses and person-months, those of cases included, per stratum and value of ``by``."""
+    return count_person_time(panel, *by, *STRATUM).select(*by, *STRATUM, "n_overdose", "n_enroll")
 
 
 def case_attrition(
@@ -126,19 +126,24 @@ def case_attrition(
     return checked.groupBy(F.year(month).alias("year"), fate).agg(F.count("*").alias("n_case_months"))
 
 
-def stack_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
-    """The strata of both arms in one layout, told apart by ``arm``."""
-    background = with_age(background_counts).select(
-        *STRATUM, F.lit(0).cast("long").alias("n_overdose"), F.col("n").alias("n_enroll")
-    )
-    return union_sources({"background": background, "case": case_counts}, tag="arm")
+def stack_panels(background: DataFrame, case: DataFrame) -> DataFrame:
+    """The person-months of both arms, told apart by ``arm``."""
+    both = union_sources({"background": background, "case": case}, tag="arm")
+    return both.select("arm", "enrolid", *STRATUM, "overdose_case")
 
 
-def pool_arms(strata: DataFrame) -> DataFrame:
-    """Add up the arms of :func:`stack_arms`, stratum by stratum."""
-    return strata.groupBy(*STRATUM).agg(
-        F.sum("n_overdose").alias("n_overdose"), F.sum("n_enroll").alias("n_enroll")
-    )
+def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
+    """Add up the counts of both arms, stratum by stratum."""
+    background = with_age(background_counts).selectExpr(*STRATUM, "0 AS n_overdose", "n AS n_enroll")
+    pooled = pool_person_time(background.unionByName(case_counts), *STRATUM)
+    return pooled.select(*case_counts.columns)
+
+
+def _counted_months(years: DataFrame, within: str, config: StudyConfig) -> DataFrame:
+    months = person_months(years, within)
+    if config.min_household_size <= 1:
+        return months
+    return months.where(F.col("fam_size") >= config.min_household_size)
 
 
 def _member_traits(config: StudyConfig) -> tuple[str, ...]:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from kinrisk.functions.categories import first_match
 from kinrisk.functions.scalars import positive
 from kinrisk.operators.claims import SHARD
-from kinrisk.operators.codes import code_differences, common_codes, filter_by_codes, union_code_lists
+from kinrisk.operators.codes import (
+    code_differences,
+    common_codes,
+    filter_by_codes,
+    union_code_lists,
+)
 from kinrisk.operators.dose import with_product
 from kinrisk.operators.enrollment import outside_enrollment
 from kinrisk.operators.frames import lookup, stack

@@ -1,28 +1,20 @@
-"""Typing, selecting and packing pharmacy claims."""
+"""Selecting and packing pharmacy claims."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
+from kinrisk.operators.frames import broadcast_if_small
 from kinrisk.operators.people import restrict_to_cohort
+from kinrisk.sources.scratch import materialize
 
 SHARD = ("year", "source")
 
-
-def normalize_claims(claims: DataFrame, schema: str) -> DataFrame:
-    """Select and cast the columns of ``schema``. Numbers become dates as days since 1970-01-01."""
-
-    def typed(field: StructField) -> Column:
-        delivered = claims.schema[field.name].dataType
-        if isinstance(field.dataType, DateType) and isinstance(delivered, NumericType):
-            return F.date_from_unix_date(F.col(field.name).cast("int"))
-        return F.col(field.name).cast(field.dataType)
-
-    return claims.select(*(typed(field).alias(field.name) for field in StructType.fromDDL(schema)))
+# Such a record takes about half a gigabyte, and Spark cannot hold a row of more than two.
+MAX_NESTED_FILLS = 5_000_000
 
 
 def with_shard_keys(claims: DataFrame, day: str = "svcdate") -> DataFrame:
@@ -53,15 +45,23 @@ def limit_per_shard(claims: DataFrame, n: int, shard: Sequence[str] = SHARD) ->
     return numbered.where(F.col("position") <= n).drop("position")
 
 
-def nest_by_period(fills: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, with ``n_fills`` and the other columns as the sorted array ``fills``.
+def nest_by_period(
+    fills: DataFrame, keys: Sequence[str], max_fills: int = MAX_NESTED_FILLS
+) -> DataFrame:
+    """One record per key, with ``n_fills`` and the other columns as the sorted array ``fills``.
 
-    A record must fit into one row, so the keys should name a household or person and a period.
+    A key with more than ``max_fills`` fills, such as a catch-all id, gets several records of about
+    that size, built by different tasks. No fill is lost.
     """
-    fields = [name for name in fills.columns if name not in keys]
-    return fills.groupBy(*keys).agg(
-        F.count("*").alias("n_fills"),
-        F.sort_array(F.collect_list(F.struct(*fields))).alias("fills"),
+    fields, key = [name for name in fills.columns if name not in keys], F.struct(*keys)
+    sizes = fills.groupBy(*keys).agg(F.ceil(F.count("*") / max_fills).alias("n_parts"))
+    oversized = materialize(sizes.where("n_parts > 1").select(key.alias("hot_key"), "n_parts"))
+    return (
+        fills.join(broadcast_if_small(oversized), key == F.col("hot_key"), "left")
+        .withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_parts"))
+        .groupBy(*keys, "part")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("fills"))
+        .select(*keys, F.size("fills").cast("long").alias("n_fills"), "fills")
     )
 
 

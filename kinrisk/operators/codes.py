@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.operators.frames import literal_table, lookup, stack
+from kinrisk.operators.frames import lookup, stack
+from kinrisk.sources.tables import literal_table
 
 
 @dataclass(frozen=True)

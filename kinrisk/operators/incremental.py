@@ -7,6 +7,7 @@ delivery together with the new rows, so applying a delivery again changes nothin
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,13 @@ def upsert(table: YearlyTable, delivery: str, rows: DataFrame, keys: Sequence[st
     table.commit([delivery], kept.unionByName(rows.select(*table.columns)), replaces=years)
 
 
-def period_table(spark: SparkSession, folder: str, keys: Sequence[str]) -> YearlyTable:
+def period_table(
+    spark: SparkSession, folder: str, keys: Sequence[str], gap_days: int = 0
+) -> YearlyTable:
     """A table of merged periods per 64-bit key, filed by the year in which they end."""
     columns = [*(f"{key} bigint" for key in keys), "dtstart date", "dtend date", "n_records bigint"]
-    return YearlyTable(spark, folder, ", ".join(columns), year="year(dtend)")
+    settings = {"gap_days": gap_days}
+    return YearlyTable(spark, folder, ", ".join(columns), year="year(dtend)", settings=settings)
 
 
 def fill_month_table(spark: SparkSession, folder: str) -> YearlyTable:
@@ -98,10 +102,10 @@ def merge_fills(table: YearlyTable, delivery: str, fills: DataFrame) -> None:
     merge_summaries(table, delivery, single_fills, combine)
 
 
-def exposure_table(spark: SparkSession, folder: str) -> YearlyTable:
+def exposure_table(spark: SparkSession, folder: str, calendar: Calendar, days: int) -> YearlyTable:
     """A table of every person-month's ``own`` and ``fam`` exposure flag, held as person-years."""
     schema = "enrolid bigint, year int, enrolled_months int, own_months int, fam_months int"
-    return YearlyTable(spark, folder, schema, year="year")
+    return YearlyTable(spark, folder, schema, "year", settings={"days": days, **asdict(calendar)})
 
 
 def add_exposure(

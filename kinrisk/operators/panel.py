@@ -20,7 +20,14 @@ from kinrisk.operators.households import (
     with_household_id,
 )
 from kinrisk.operators.people import TRAITS, with_age
-from kinrisk.operators.person_years import MASK, SERIES, mask, mask_columns, merge_masks, person_months
+from kinrisk.operators.person_years import (
+    MASK,
+    SERIES,
+    mask,
+    mask_columns,
+    merge_masks,
+    person_months,
+)
 
 # Values that change from month to month, each with the mask that says when a row's value applies.
 # The smallest applicable value wins.

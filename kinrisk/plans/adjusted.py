@@ -18,9 +18,9 @@ from kinrisk.operators.events import first_event_masks
 from kinrisk.operators.exposure import HOUSEHOLD, OWN
 from kinrisk.operators.people import FEMALE
 from kinrisk.operators.person_years import mask
-from kinrisk.operators.rates import count_person_time, pool_person_time
+from kinrisk.operators.rates import count_person_time
 from kinrisk.plans.inputs import Inputs, with_known_demographics
-from kinrisk.plans.study import arm_strata
+from kinrisk.plans.study import arm_panels
 from kinrisk.sources.scratch import materialize
 
 DEMOGRAPHICS = ("age", "sex", "year")
@@ -52,8 +52,8 @@ def adjusted_rate_ratios(spark: SparkSession, folder: str, config: StudyConfig =
         **demographic_terms(),
         **{f"month_{month}": flag(F.col("month") == month) for month in range(2, 13)},
     }
-    strata = with_known_demographics(arm_strata(spark, folder, config))
-    return _poisson_table(pool_person_time(strata, OWN, HOUSEHOLD, *DEMOGRAPHICS, "month"), terms)
+    panel = with_known_demographics(arm_panels(spark, folder, config))
+    return _poisson_table(count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS, "month"), terms)
 
 
 def age_interaction_model(
@@ -88,14 +88,23 @@ def potency_quantity_model(
 
 
 def dose_response_curve(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """Trace the adjusted overdose rate against the MME dispensed to housemates, with 95% bands."""
+    """Trace the adjusted overdose rate against the MME dispensed to housemates, with 95% bands.
+
+    The curve holds age, sex, year, household size and own use fixed. Housemates' opioids matter less
+    to people with their own, so the model allows for that and the curve is that of non-users.
+    """
     panel = _dosed_panel(Inputs(spark, folder, config))
-    cells = materialize(count_person_time(panel, OWN, HOUSEHOLD, "fam_mme", *DEMOGRAPHICS))
+    cells = materialize(count_person_time(panel, OWN, HOUSEHOLD, "fam_mme", "fam_size", *DEMOGRAPHICS))
     covariates = {"intercept": F.lit(1), "own": F.col(OWN), **demographic_terms()}
-    covariates["age_squared"] = covariates["age"] * covariates["age"]
+    covariates |= {"age_squared": F.pow(covariates["age"], 2), "log_fam_size": F.log("fam_size")}
     # Months with a housemate's fill of unknown dose must not dilute the unexposed baseline.
-    covariates["unknown_dose"] = F.col(HOUSEHOLD) * flag(F.col("fam_mme") == 0)
-    return dose_curve.dose_response_curve(cells, "fam_mme", covariates)
+    set_aside = {
+        "unknown_dose": F.col(HOUSEHOLD) * flag(F.col("fam_mme") == 0),
+        "own_x_household": F.col(OWN) * F.col(HOUSEHOLD),
+    }
+    return dose_curve.dose_response_curve(
+        cells, "fam_mme", covariates | set_aside, standard=(F.col(OWN) + F.col(HOUSEHOLD) == 0)
+    )
 
 
 def risk_factor_model(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:

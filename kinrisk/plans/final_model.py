@@ -24,7 +24,7 @@ def final_study_model(spark: SparkSession, folder: str, config: StudyConfig = PR
 
     Own and household exposure, age, sex and year are always in the model. The terms of dose,
     duration, indication and class describe housemates' fills, so each multiplies the household
-    ratio. An interaction with age can enter only after its main effect.
+    ratio. An interaction can enter only after its main effect.
     """
     cells = materialize(_cells(Inputs(spark, folder, config)))
     base = main_terms()
@@ -41,6 +41,7 @@ def final_study_model(spark: SparkSession, folder: str, config: StudyConfig = PR
     }
     candidates = {
         "age_squared": Candidate({"age_squared": age * age}),
+        "household_size": Candidate({"log_fam_size": F.log("fam_size")}),
         "own_x_household": Candidate({"own_x_household": base["own"] * base["household"]}),
         "own_x_age": Candidate({"own_x_age": base["own"] * age}),
         "household_x_age": Candidate({"household_x_age": base["household"] * age}),
@@ -48,6 +49,9 @@ def final_study_model(spark: SparkSession, folder: str, config: StudyConfig = PR
     for group, terms in features.items():
         by_age = {f"{name}_x_age": term * age for name, term in terms.items()}
         candidates |= {group: Candidate(terms), f"{group}_x_age": Candidate(by_age, requires=group)}
+    # Besides having its own rate, a region may change the effect of household exposure.
+    by_region = {f"household_x_{name}": base["household"] * term for name, term in features["region"].items()}
+    candidates["household_x_region"] = Candidate(by_region, requires="region")
     return select_model(cells, base, candidates)
 
 
@@ -74,7 +78,7 @@ def _cells(inputs: Inputs) -> DataFrame:
     dosed = dose.household_dose(with_known_demographics(years), fills, calendar, lookback)
     return count_person_time(
         with_area(inputs.analysis_panel(dosed), inputs.table("areas")),
-        *(OWN, HOUSEHOLD, *DEMOGRAPHICS, *housemate_flags),
+        *(OWN, HOUSEHOLD, *DEMOGRAPHICS, "fam_size", *housemate_flags),
         dose_band("fam_mme", HOUSEHOLD_DOSE_CUTS).alias("dose_band"),
         F.coalesce("region_name", F.lit(dose.UNKNOWN)).alias("region"),
     )

@@ -19,12 +19,12 @@ from kinrisk.operators.panel import analysis_months, household_years
 from kinrisk.operators.person_years import mask, person_months
 from kinrisk.operators.rates import count_person_time, pool_person_time, with_rate_ratios
 from kinrisk.plans.inputs import Inputs, with_known_demographics
-from kinrisk.plans.study import arm_strata
+from kinrisk.plans.study import arm_panels
 
 
 def rate_table(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Pool both study arms into rates and rate ratios by exposure, with 95% intervals."""
-    counts = pool_person_time(arm_strata(spark, folder, config), _exposure())
+    counts = count_person_time(arm_panels(spark, folder, config), _exposure())
     return rates.with_wald_interval(with_rate_ratios(counts, _unexposed()), _unexposed())
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import arms, claims, codes, enrollment, people
 from kinrisk.plans.inputs import Inputs
+from kinrisk.session import concurrently
 from kinrisk.sources.stages import CLAIMS_BY_YEAR, CSV, PARQUET, Layout, Stages
 from kinrisk.sources.tables import check_tables
 
@@ -86,12 +87,15 @@ class Study:
 
         return self._stage("cohort_claims", build, (*_FILL_TABLES, *_COHORT_TABLES), {})
 
+    def background_panel(self) -> DataFrame:
+        """The person-months outside the case cohort. They are too many to be worth saving."""
+        return arms.background_panel(self._background_spells(), self.fills(), self._config)
+
     def background_counts(self) -> DataFrame:
         """Monthly members outside the case cohort, per stratum."""
 
         def build() -> DataFrame:
-            years = arms.background_years(self._background_spells(), self.fills(), self._config)
-            return arms.denominator_counts(years, self._config)
+            return arms.denominator_counts(self.background_panel())
 
         return self._stage("background_counts", build, _BACKGROUND_TABLES, asdict(self._config))
 
@@ -126,14 +130,10 @@ class Study:
 
         def build() -> DataFrame:
             self.verify_disjoint_arms()
-            return arms.pool_arms(self.arm_strata())
+            return arms.pool_arms(self.background_counts(), self.case_counts())
 
         return self._stage("pooled_counts", build, _CASE_TABLES, asdict(self._config))
 
-    def arm_strata(self) -> DataFrame:
-        """The strata of both arms, told apart by ``arm``."""
-        return arms.stack_arms(self.background_counts(), self.case_counts())
-
     def verify_disjoint_arms(self) -> None:
         """Raise :class:`ArmsOverlapError` if somebody in the case panel has background time too."""
         shared = people.restrict_to_cohort(self._background_spells(), self.case_years())
@@ -166,7 +166,8 @@ def study_run(
     """Check the inputs, run or resume every stage, and pool both arms into one table of strata."""
     check_tables(spark, folder, (*_CASE_TABLES, "drug_dictionary"))
     study = Study(spark, folder, output, config)
-    study.fill_dictionary()
+    concurrently(spark, study.outcome_code_set, study.fill_dictionary, study.fills, study.cohort_enrollment)
+    concurrently(spark, study.background_counts, study.case_counts)
     return study.pooled_counts()
 
 
@@ -178,8 +179,8 @@ def outcome_code_set(spark: SparkSession, folder: str, output: str | None = None
 def extract_fills(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every claim of a listed opioid by year, beside the dictionary rows of those drugs."""
     study = Study(spark, folder, output)
-    study.fill_dictionary()
-    return study.fills()
+    fills, _ = concurrently(spark, study.fills, study.fill_dictionary)
+    return fills
 
 
 def cohort_enrollment(
@@ -217,9 +218,15 @@ def case_counts(
     return Study(spark, folder, output, config, ["cohort_enrollment", "case_counts"]).case_counts()
 
 
+def arm_panels(spark: SparkSession, folder: str, config: StudyConfig) -> DataFrame:
+    """The person-months of both arms, for counting by any grouping without the full strata."""
+    study = Study(spark, folder, config=config, save=["cohort_enrollment"])
+    return arms.stack_panels(study.background_panel(), study.case_panel())
+
+
 def arm_strata(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Count overdoses and person-months per study arm and stratum."""
-    return Study(spark, folder, config=config, save=["cohort_enrollment"]).arm_strata()
+    return arms.outcome_counts(arm_panels(spark, folder, config), "arm")
 
 
 def corrected_study_counts(

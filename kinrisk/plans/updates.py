@@ -56,7 +56,8 @@ def backfill_added_codes(
     """Store exposure flags under opioid list A, add list B's codes, and report what changed."""
     inputs, calendar, days = Inputs(spark, folder, config), config.calendar, config.lookback_days
     claims, lists = inputs.table("rx_claims"), inputs.table("opioid_code_lists")
-    table = incremental.exposure_table(spark, f"{output_folder(spark, output)}/exposure_flags")
+    store = f"{output_folder(spark, output)}/exposure_flags"
+    table = incremental.exposure_table(spark, store, calendar, days)
     original = code_list(lists, "A")
     if not table.deliveries():
         exposed = own_exposure(filter_by_codes(claims, "ndcnum", original), calendar, days)

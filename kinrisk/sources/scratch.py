@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """Where a job writes: ``output`` if the caller chose one, else a new shared folder."""
-    return output.rstrip("/") if output else f"{shared_folder(spark)}/output-{files.unique_name()}"
+    return str(output or f"{shared_folder(spark)}/output-{files.unique_name()}").rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,9 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kinrisk.operators.claims import normalize_claims
-from kinrisk.operators.frames import literal_table
-from kinrisk.sources.tables import SCHEMAS, InputError
+from kinrisk.sources.tables import SCHEMAS, InputError, literal_table, normalize_claims
 from kinrisk.sources.yearly_table import YearlyTable
 
 DATABASE_SUFFIXES = (".db", ".sqlite")
@@ -78,7 +76,8 @@ def ingest_shards(
     ]
     for start in range(0, len(pending), files_per_commit):
         paths = pending[start : start + files_per_commit]
-        claims.commit([path.name for path in paths], read_shards(spark, paths, rows_per_task))
+        rows = read_shards(spark, paths, rows_per_task)
+        claims.commit([path.name for path in paths], rows, rebalance=False)
     return claims.read()
 
 

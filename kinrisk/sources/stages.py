@@ -6,6 +6,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Collection, Mapping
+from functools import cache
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ class Stages:
 
     def __init__(self, spark: SparkSession, folder: str, output: str | None = None) -> None:
         self._spark = spark
-        self._folder = folder
         self._output = output_folder(spark, output)
+        self._signature = cache(lambda table: files.signature(spark, table_path(folder, table)))
 
     def checkpoint(
         self,
@@ -71,7 +72,7 @@ class Stages:
     ) -> DataFrame:
         """The stage's saved rows. They are built if the input ``tables`` or ``settings`` are new."""
         spark, folder = self._spark, f"{self._output}/{name}"
-        inputs = {table: files.signature(spark, table_path(self._folder, table)) for table in tables}
+        inputs = {table: self._signature(table) for table in tables}
         parameters = {"inputs": inputs, "settings": settings or {}}
         version = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()[:16]
         marker = f"{folder}/{version}.json"

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
+from kinrisk.session import concurrently
 from kinrisk.sources import files
 
 SCHEMAS = {
@@ -46,7 +51,7 @@ class InputError(ValueError):
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, which may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +79,25 @@ def read_claims(
     return claims.select(*(columns or schema.names))
 
 
+def normalize_claims(claims: DataFrame, schema: str) -> DataFrame:
+    """Select and cast the columns of ``schema``. Numbers become dates as days since 1970-01-01."""
+
+    def typed(field: StructField) -> Column:
+        delivered = claims.schema[field.name].dataType
+        if isinstance(field.dataType, DateType) and isinstance(delivered, NumericType):
+            return F.date_from_unix_date(F.col(field.name).cast("int"))
+        return F.col(field.name).cast(field.dataType)
+
+    return claims.select(*(typed(field).alias(field.name) for field in StructType.fromDDL(schema)))
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few given rows as a table of known size that needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def present_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names of the input tables that ``folder`` has."""
     return [name for name in SCHEMAS if files.exists(spark, table_path(folder, name))]
@@ -84,20 +108,22 @@ def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None
 
     Reading under a declared schema would fill an absent column with nulls without complaint.
     """
-    problems = [problem for name in names for problem in _problems(spark, folder, name)]
+    findings = concurrently(spark, *(partial(_problems, spark, folder, name) for name in names))
+    problems = [problem for found in findings for problem in found]
     if problems:
         raise InputError(f"unusable input in {folder}: " + "; ".join(problems))
 
 
-def _problems(spark: SparkSession, folder: str, name: str) -> Iterable[str]:
+def _problems(spark: SparkSession, folder: str, name: str) -> list[str]:
     try:
         found = dict(spark.read.parquet(table_path(folder, name)).dtypes)
     except AnalysisException as error:
-        yield f"{name} cannot be read ({error.getCondition()})"
-        return
+        return [f"{name} cannot be read ({error.getCondition()})"]
+    problems = []
     for field in StructType.fromDDL(SCHEMAS[name]):
         expected = field.dataType.simpleString()
         if field.name not in found:
-            yield f"{name} lacks column {field.name}"
+            problems.append(f"{name} lacks column {field.name}")
         elif found[field.name] != expected:
-            yield f"{name}.{field.name} is {found[field.name]}, expected {expected}"
+            problems.append(f"{name}.{field.name} is {found[field.name]}, expected {expected}")
+    return problems

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinrisk.sources import files
+from kinrisk.sources.tables import literal_table
 
 
 class YearlyTable:
@@ -25,10 +26,17 @@ class YearlyTable:
         schema: The columns, as DDL.
         year: A SQL expression for the year that a row is filed under. It must not be null.
         then_by: Further partition columns inside each year.
+        settings: The parameters that the rows depend on. A table stored under others is refused.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, year: str, then_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        year: str,
+        then_by: Sequence[str] = (),
+        settings: Mapping[str, Any] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
@@ -37,6 +45,14 @@ class YearlyTable:
         self._partitions = ["filed_year", *then_by]
         self.columns = StructType.fromDDL(schema).names
 
+        wanted = dict(settings or {})
+        self._entry = {"version": 0, "deliveries": [], "partitions": [], "settings": wanted}
+        log = [name for name in files.list_names(spark, f"{folder}/log") if name.endswith(".json")]
+        if log:
+            self._entry = files.read_json(spark, f"{folder}/log/{log[-1]}")
+        if self._entry["settings"] != wanted:
+            raise ValueError(f"{folder} was built with {self._entry['settings']}, not {wanted}")
+
     def deliveries(self) -> list[str]:
         """The names of the deliveries applied so far, in order."""
         return self._current()["deliveries"]
@@ -56,38 +72,57 @@ class YearlyTable:
             for partition in self._current()["partitions"]
             if years is None or _filed_year(partition) in years
         ]
-        reader = self._spark.read.schema(f"{self._schema}, write_id string, filed_year int")
         if not paths:
-            return reader.parquet().select(*self.columns).limit(0)
+            return literal_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, write_id string, filed_year int")
         reader = reader.option("basePath", f"{self._folder}/data")
         return reader.parquet(*paths).select(*self.columns)
 
     def commit(
-        self, deliveries: Iterable[str], rows: DataFrame, replaces: Collection[int] = ()
+        self,
+        deliveries: Iterable[str],
+        rows: DataFrame,
+        replaces: Collection[int] = (),
+        rebalance: bool = True,
     ) -> None:
-        """In one step, retire the years in ``replaces``, add ``rows`` and record ``deliveries``."""
+        """In one step, retire the years in ``replaces``, add ``rows`` and record ``deliveries``.
+
+        ``rebalance`` shuffles the rows into files of even size. Rows that are already grouped by
+        year do not need it.
+        """
         current = self._current()
         write = f"write_id={files.unique_name()}"
-        path = f"{self._folder}/data/{write}"
-        filed = rows.select(*self.columns, self._year).hint("rebalance", *self._partitions)
-        filed.write.partitionBy(*self._partitions).parquet(path)
+        filed = rows.select(*self.columns, self._year)
+        if rebalance:
+            filed = filed.hint("rebalance", *self._partitions)
+        filed.write.partitionBy(*self._partitions).parquet(f"{self._folder}/data/{write}")
 
-        names = files.list_names(self._spark, path)
-        added = [f"{write}/{name}" for name in names if name.startswith("filed_year=")]
         kept = [name for name in current["partitions"] if _filed_year(name) not in replaces]
-        entry = {
+        entry = current | {
             "version": current["version"] + 1,
             "deliveries": [*current["deliveries"], *deliveries],
-            "partitions": kept + added,
+            "partitions": kept + self._partitions_of(write),
         }
-        files.publish_json(self._spark, f"{self._folder}/log/{entry['version']:010}.json", entry)
+        files.publish_json(self._spark, self._log_path(entry["version"]), entry)
+
+    def unused_folders(self) -> list[str]:
+        """Retired and half-written partitions, which may be removed while no job uses the table."""
+        current, data = set(self._current()["partitions"]), f"{self._folder}/data"
+        writes = map(self._partitions_of, files.list_names(self._spark, data))
+        return [f"{data}/{name}" for names in writes for name in names if name not in current]
+
+    def _partitions_of(self, write: str) -> list[str]:
+        names = files.list_names(self._spark, f"{self._folder}/data/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith("filed_year=")]
+
+    def _log_path(self, version: int) -> str:
+        return f"{self._folder}/log/{version:010}.json"
 
     def _current(self) -> dict[str, Any]:
-        names = files.list_names(self._spark, f"{self._folder}/log")
-        entries = [name for name in names if name.endswith(".json")]
-        if not entries:
-            return {"version": 0, "deliveries": [], "partitions": []}
-        return files.read_json(self._spark, f"{self._folder}/log/{entries[-1]}")
+        entry = self._entry
+        while files.exists(self._spark, following := self._log_path(entry["version"] + 1)):
+            entry = self._entry = files.read_json(self._spark, following)
+        return entry
 
 
 def _filed_year(partition: str) -> int:

@@ -44,7 +44,9 @@ def stream_household_exposure(
     distinct fill days, so repeated and late claims merge exactly. There are at most ``days + 1`` of
     them for each of the household's 100 ids.
     """
-    table = YearlyTable(claims.sparkSession, folder, _HOUSEHOLD_MONTHS, year="year(first_date)")
+    table = YearlyTable(
+        claims.sparkSession, folder, _HOUSEHOLD_MONTHS, "year(first_date)", settings={"days": days}
+    )
     fills = filter_by_codes(claims, "ndcnum", codes).select("enrolid", "svcdate").dropna()
 
     def apply(delivery: str, batch: DataFrame) -> None:
@@ -67,7 +69,7 @@ def stream_fill_episodes(
     claims: DataFrame, codes: DataFrame, folder: str, gap_days: int = 30, every: str | None = None
 ) -> LiveTable:
     """Keep episodes of continuous prescription current. A late fill can unite stored episodes."""
-    table = incremental.period_table(claims.sparkSession, folder, ["enrolid"])
+    table = incremental.period_table(claims.sparkSession, folder, ["enrolid"], gap_days)
 
     def apply(delivery: str, periods: DataFrame) -> None:
         condensed = condense_by_start(periods, ["enrolid"])

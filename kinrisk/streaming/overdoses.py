@@ -32,10 +32,11 @@ def stream_incident_events(
     every event with its ``incident`` flag. Each batch judges the histories of its own people again
     and upserts the events that are new or changed.
     """
-    table = YearlyTable(encounters.sparkSession, folder, _EVENTS, year="year(admdate)")
+    rule = {"washout_days": config.washout_days, "zero_gap_is_incident": config.zero_gap_is_incident}
+    table = YearlyTable(encounters.sparkSession, folder, _EVENTS, "year(admdate)", settings=rule)
     key = ["enrolid", *events.STAY]
     verdict = F.struct("days_since", "incident")
-    incident = events.is_incident(config.washout_days, config.zero_gap_is_incident)
+    incident = events.is_incident(**rule)
 
     def apply(delivery: str, batch: DataFrame) -> None:
         if delivery in table.deliveries():

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kinrisk.conditions import OPIOID_OVERDOSE
 from kinrisk.operators import codes
-from kinrisk.operators.frames import literal_table, lookup, union_sources
+from kinrisk.operators.frames import lookup, union_sources
 from kinrisk.operators.hierarchy import ancestors
+from kinrisk.sources.tables import literal_table
 
 VOCABULARY = "code string, icd_version int, parent_code string, condition_group string"
 

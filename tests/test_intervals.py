@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kinrisk.operators.frames import literal_table
 from kinrisk.operators.intervals import condense_whole_months, merge_condensed, merge_periods
+from kinrisk.sources.tables import literal_table
 
 SCHEMA = "key bigint, dtstart date, dtend date"
 

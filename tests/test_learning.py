@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from kinrisk.models.clusters import usage_pattern_clusters
 from kinrisk.models.dose_curve import dose_response_curve
 from kinrisk.models.selection import Candidate, select_model
-from kinrisk.operators.frames import literal_table
 from kinrisk.plans import adjusted, prescriptions
 from kinrisk.plans.final_model import final_study_model
 from kinrisk.plans.sql import definition
+from kinrisk.sources.tables import literal_table
 from tests.comparison import assert_matches_sql
 
 
@@ -63,7 +63,7 @@ def test_the_curve_recovers_a_planted_shape_despite_confounding(spark, log_ratio
     cells["n_overdose"] = np.random.default_rng(0).poisson(expected)
 
     covariates = {"intercept": F.lit(1), "frail": F.col("frail")}
-    curve = dose_response_curve(spark.createDataFrame(cells), "dose", covariates).toPandas()
+    curve = dose_response_curve(spark.createDataFrame(cells), "dose", covariates, F.lit(True)).toPandas()
     undosed, dosed = curve.iloc[0], curve.iloc[1:]
     np.testing.assert_allclose(dosed.rate_ratio, np.exp(log_ratio(np.log2(dosed.dose))), rtol=0.04)
     assert ((dosed.rate_ratio_low < dosed.rate_ratio) & (dosed.rate < dosed.rate_high)).all()

@@ -8,9 +8,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from kinrisk.models.regression import fit_poisson, standard_errors
-from kinrisk.operators.frames import literal_table
 from kinrisk.plans import adjusted
 from kinrisk.plans.sql import definition
+from kinrisk.sources.tables import literal_table
 from tests.comparison import run_sql
 
 CELLS = "x int, z double, n_enroll bigint, n_overdose bigint"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrisk import Calendar
 from kinrisk.functions.months import months_covered, months_following
-from kinrisk.operators.frames import literal_table
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import flag_masks, merge_masks, person_months
+from kinrisk.sources.tables import literal_table
 
 # March 2011 through November 2012, which takes in a new year and a leap day.
 CALENDAR = Calendar(2011 * 12 + 2, 2012 * 12 + 10)

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from kinrisk.operators import sampling, sketches
-from kinrisk.operators.frames import literal_table
 from kinrisk.operators.quantiles import exact_quantiles
 from kinrisk.plans import deliveries, prescriptions, rates
 from kinrisk.plans.sql import definition
+from kinrisk.sources.tables import literal_table
 from tests.comparison import run_sql
 
 YEARS = (

@@ -9,8 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kinrisk.operators.claims import flatten_periods
-from kinrisk.operators.frames import literal_table
+from kinrisk.operators.claims import flatten_periods, nest_by_period
 from kinrisk.plans import deliveries
 from kinrisk.plans.code_sets import load_opioid_dictionary
 from kinrisk.plans.inputs import Inputs
@@ -19,7 +18,7 @@ from kinrisk.sources.code_tables import read_code_table, write_code_table
 from kinrisk.sources.scratch import materialize, shared_folder
 from kinrisk.sources.sqlite_shards import DELIVERED, ingest_shards
 from kinrisk.sources.stages import write_claims
-from kinrisk.sources.tables import InputError, read_claims, read_table
+from kinrisk.sources.tables import InputError, literal_table, read_claims, read_table
 from tests.faults import Stop, stop_before_publishing
 from tests.made_up import OPIOID
 
@@ -117,6 +116,14 @@ def test_nested_fills_unpack_without_loss(spark, awkward):
     assert Counter(unpacked.select(fills.columns).collect()) == Counter(fills.collect())
 
 
+def test_a_key_with_too_many_fills_is_spread_over_several_records(spark):
+    rows = [(1, None, 30)] * 1000 + [(1, 2, days) for days in range(100)]
+    fills = literal_table(spark, rows, "efamid bigint, month int, daysupp int")
+    nested = nest_by_period(fills, ["efamid", "month"], max_fills=100)
+    assert Counter(row.month for row in nested.collect()) == {None: 10, 2: 1}
+    assert Counter(flatten_periods(nested).collect()) == Counter(rows)
+
+
 def test_quarantined_enrollees_keep_their_raw_text(spark, awkward, tmp_path):
     deliveries.normalize_enrollees(spark, awkward, str(tmp_path))
     quarantine = spark.read.parquet(*map(str, tmp_path.glob("enrollee_quarantine/*/*.parquet")))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import incremental
 from kinrisk.operators.person_years import person_months
 from kinrisk.plans import updates
@@ -38,7 +39,9 @@ def test_a_late_claim_rewrites_only_its_own_year(spark, tmp_path):
     before = updates.merge_late_claims(spark, folder, output, delivery_years=[2018])
     after = updates.merge_late_claims(spark, folder, output)
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
-    assert "year=2005" in untouched
+    (unused,) = incremental.fill_month_table(spark, f"{output}/fill_months").unused_folders()
+    assert "year=2005" in untouched and unused.endswith("year=2018")
+    assert not any(unused in path for path in after.inputFiles())
     assert max(after.collect()) == (101, day("2018-12-01"), 2, 20, day("2018-12-20"), 2018, 2019)
 
 
@@ -58,7 +61,7 @@ def test_a_late_record_unites_spells_that_ended_in_different_years(spark, tmp_pa
 
 def test_the_backfilled_store_equals_a_fresh_build_and_stays_as_it_is(spark, awkward, tmp_path):
     assert not updates.backfill_added_codes(spark, awkward, str(tmp_path)).isEmpty()
-    table = incremental.exposure_table(spark, f"{tmp_path}/exposure_flags")
+    table = incremental.exposure_table(spark, f"{tmp_path}/exposure_flags", PROTOCOL.calendar, 30)
     stored = table.read()
     flags = "enrolid, first_date, prior_opioid AS own, prior_opioid_fam_expose AS fam"
     fresh = f"SELECT {flags} FROM ({definition('exposure_panel')})"
@@ -66,3 +69,9 @@ def test_the_backfilled_store_equals_a_fresh_build_and_stays_as_it_is(spark, awk
 
     assert updates.backfill_added_codes(spark, awkward, str(tmp_path)).isEmpty()
     assert set(table.read().inputFiles()) == set(stored.inputFiles())
+
+
+def test_a_store_is_not_updated_under_other_settings(spark, empty, tmp_path):
+    updates.backfill_added_codes(spark, empty, str(tmp_path))
+    with pytest.raises(ValueError, match="was built with"):
+        updates.backfill_added_codes(spark, empty, str(tmp_path), StudyConfig(lookback_days=60))
