@@ -43,7 +43,7 @@ def reaches(dose: Column, cut: float) -> Column:
 
 
 def dose_band(dose: str, cuts: Sequence[float]) -> Column:
-    """0 without a dose, 1 below the first of the ascending ``cuts``, and one more per cut reached."""
+    """0 without a dose, 1 below the first of the ascending ``cuts``, then one more per cut."""
     highest_first = reversed(list(enumerate([10**-DOSE_DECIMALS, *cuts], start=1)))
     return first_match({band: reaches(F.col(dose), cut) for band, cut in highest_first}, 0)
 

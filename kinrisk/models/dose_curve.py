@@ -31,10 +31,10 @@ def dose_response_curve(
 ) -> DataFrame:
     """Fit a Poisson model with a restricted cubic spline in log dose, and tabulate the curve.
 
-    AIC chooses between a straight line and 3, 4 or 5 knots. The first row is dose zero. At each dose
-    ``rate_ratio`` compares with no dose, and ``rate`` is the cases per 100,000 person-months if the
-    ``standard`` cells had that dose; both come with pointwise 95% bands. There are no rows if nobody
-    with a dose had an overdose. ``cells`` is read several times.
+    AIC chooses between a straight line and 3, 4 or 5 knots. The first row is dose zero. At each
+    dose ``rate_ratio`` compares with no dose, and ``rate`` is the cases per 100,000 person-months
+    if the ``standard`` cells had that dose; both come with pointwise 95% bands. There are no rows
+    if nobody with a dose had an overdose. ``cells`` is read several times.
     """
     spark, schema = cells.sparkSession, CURVE_SCHEMA.format(dose=dose)
     percentiles = _log_dose_percentiles(cells, dose)
@@ -73,7 +73,7 @@ def _log_dose_percentiles(cells: DataFrame, dose: str) -> dict[float, float]:
 
 
 def _spline(dose: str, knots: Sequence[float]) -> dict[str, Column]:
-    """Terms that are zero without a dose, cubic in log dose between knots and linear beyond them."""
+    """Terms that are zero without a dose, cubic in log dose between knots and linear outside."""
     dosed, x = F.col(dose) > 0, F.log2(dose)
 
     def cube(knot: float) -> Column:
@@ -89,7 +89,9 @@ def _spline(dose: str, knots: Sequence[float]) -> dict[str, Column]:
 
 
 def _fit_best(cells: DataFrame, covariates: Terms, splines: dict[int, Terms]) -> tuple[int, Fit]:
-    all_terms = {name: term for terms in (covariates, *splines.values()) for name, term in terms.items()}
+    all_terms = {
+        name: term for terms in (covariates, *splines.values()) for name, term in terms.items()
+    }
     with poisson_cells(cells, all_terms) as model:
         fits = {0: model.fit([*covariates, *splines[0]])}
         for n_knots in sorted(splines.keys() - {0}):
@@ -102,7 +104,9 @@ def _undosed_rate(cells: DataFrame, covariates: Terms, fit: Fit) -> tuple[float,
     log_rate = linear_predictor(covariates, fit.coefficients[: len(covariates)])
     expected = F.col("expected")
     sums = cells.withColumn("expected", F.col("n_enroll") * F.exp(log_rate)).agg(
-        F.sum("n_enroll"), F.sum(expected), *(F.sum(expected * term) for term in covariates.values())
+        F.sum("n_enroll"), F.sum(expected), *(
+            F.sum(expected * term) for term in covariates.values()
+        )
     )
     months, cases, *weighted_terms = np.array(sums.first(), dtype=float)
     return np.log(PER_PERSON_MONTHS * cases / months), np.array(weighted_terms) / cases

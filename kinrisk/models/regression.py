@@ -43,7 +43,9 @@ class PoissonCells:
         if self.n_cases == 0:
             return Fit.undefined(len(names))
         known = start if len(start) else [np.log(self.n_cases / self.n_months)]
-        return maximize(partial(self.derivatives, names), np.pad(known, (0, len(names) - len(known))))
+        return maximize(
+            partial(self.derivatives, names), np.pad(known, (0, len(names) - len(known)))
+        )
 
 
 @contextmanager
@@ -70,7 +72,9 @@ def fit_logistic(cells: DataFrame, outcome: str, terms: Terms) -> Fit:
         log_odds = np.log((events + 0.5) / (trials - events + 0.5))
 
         def evaluate(coefficients: np.ndarray) -> Derivatives:
-            return Derivatives.unpack(total(rows, partial(_logistic_sums, coefficients)), len(terms))
+            return Derivatives.unpack(
+                total(rows, partial(_logistic_sums, coefficients)), len(terms)
+            )
 
         return maximize(evaluate, np.pad([log_odds], (0, len(terms) - 1)))
 
@@ -108,7 +112,9 @@ def fit_hazards(cells: DataFrame, risk_set: Column, n_risk_sets: int, terms: Ter
 
 def linear_predictor(terms: Terms, coefficients: Sequence[float]) -> Column:
     """The sum of the terms times their coefficients."""
-    products = (term * float(value) for term, value in zip(terms.values(), coefficients, strict=True))
+    products = (
+        term * float(value) for term, value in zip(terms.values(), coefficients, strict=True)
+    )
     return sum(products, F.lit(0.0))
 
 
@@ -141,7 +147,9 @@ def coefficient_table(
     spark: SparkSession, terms: Terms, fit: Fit, ratio: str = "rate_ratio", **more: np.ndarray
 ) -> DataFrame:
     """One row per term with exp(coefficient), the coefficient's ``std_error`` and ``more``."""
-    columns = {ratio: np.exp(fit.coefficients), "std_error": standard_errors(fit.covariance), **more}
+    columns = {
+        ratio: np.exp(fit.coefficients), "std_error": standard_errors(fit.covariance), **more
+    }
     rows = zip(terms, *(map(reported, values) for values in columns.values()), strict=True)
     return literal_table(spark, rows, ", ".join(["term string", *(f"{c} double" for c in columns)]))
 
@@ -184,5 +192,7 @@ def _risk_set_moments(n_risk_sets: int, coefficients: np.ndarray, cells: np.ndar
     """Per risk set, the hazard-weighted sums of all products of the constant 1 and the terms."""
     months, risk_set, design = cells[:, 1], cells[:, 2].astype(int), cells[:, 3:].T
     weighted = design * (months * np.exp(coefficients @ design[1:]))
-    sums = [np.bincount(risk_set, left * right, n_risk_sets) for left in weighted for right in design]
+    sums = [
+        np.bincount(risk_set, left * right, n_risk_sets) for left in weighted for right in design
+    ]
     return np.column_stack(sums).ravel()

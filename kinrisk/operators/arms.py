@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kinrisk.config import StudyConfig
 from kinrisk.functions.categories import first_match
-from kinrisk.functions.months import month_index
-from kinrisk.operators.enrollment import enrolled_masks, enrolled_throughout
+from kinrisk.functions.months import month_bit, month_index
+from kinrisk.operators.enrollment import enrolled_masks
 from kinrisk.operators.events import is_incident, outcome_masks, with_monthly_cases
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
 from kinrisk.operators.frames import union_sources
@@ -20,7 +20,7 @@ from kinrisk.operators.people import (
     with_age,
     with_dependent,
 )
-from kinrisk.operators.person_years import mask, person_months
+from kinrisk.operators.person_years import mask, merge_masks, person_months
 from kinrisk.operators.rates import count_person_time, pool_person_time
 
 _MONTH = (
@@ -109,21 +109,23 @@ def outcome_counts(panel: DataFrame, *by: str) -> DataFrame:
 def case_attrition(
     cases: DataFrame, crosswalk: DataFrame, cohort: DataFrame, config: StudyConfig
 ) -> DataFrame:
-    """Per year and ``fate``, the person-months of ``cases``: counted, or the first reason why not."""
-    month, calendar = F.col("first_date"), config.arm_calendar
-    covered = enrolled_throughout(cases, cohort, month, F.last_day(month))
-    checked = cases.join(covered.withColumn("covered", F.lit(1)), cases.columns, "left")
+    """Count the person-months of ``cases`` per year and ``fate``: 'counted', or why not."""
+    calendar = config.arm_calendar
+    enrolled = merge_masks(enrolled_masks(cohort, calendar))
+    checked = cases.withColumn("year", F.year("first_date")).join(
+        enrolled, ["enrolid", "year"], "left"
+    )
     checked = flag_membership(checked, crosswalk.where("in_cohort"), "on_roster")
     checked = flag_membership(checked, cohort, "has_spell")
     in_calendar = month_index("first_date").between(calendar.first_month, calendar.last_month)
-    losses = {
+    fates = {
+        "counted": mask("enrolled").bitwiseAND(month_bit("first_date")) != 0,
         "outside_calendar": ~in_calendar,
         "not_on_roster": F.col("on_roster") == 0,
         "no_cohort_spell": F.col("has_spell") == 0,
-        "month_not_covered": F.isnull("covered"),
     }
-    fate = first_match(losses, "counted").alias("fate")
-    return checked.groupBy(F.year(month).alias("year"), fate).agg(F.count("*").alias("n_case_months"))
+    fate = first_match(fates, "month_not_covered").alias("fate")
+    return checked.groupBy("year", fate).agg(F.count("*").alias("n_case_months"))
 
 
 def stack_panels(background: DataFrame, case: DataFrame) -> DataFrame:
@@ -134,7 +136,9 @@ def stack_panels(background: DataFrame, case: DataFrame) -> DataFrame:
 
 def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
     """Add up the counts of both arms, stratum by stratum."""
-    background = with_age(background_counts).selectExpr(*STRATUM, "0 AS n_overdose", "n AS n_enroll")
+    background = with_age(background_counts).selectExpr(
+        *STRATUM, "0 AS n_overdose", "n AS n_enroll"
+    )
     pooled = pool_person_time(background.unionByName(case_counts), *STRATUM)
     return pooled.select(*case_counts.columns)
 

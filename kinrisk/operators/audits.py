@@ -38,7 +38,10 @@ def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataF
         .agg(
             F.sum(copies).alias("n_claims"),
             F.sum(copies - 1).alias("n_repeats"),
-            *(F.sum(F.when(test, copies).otherwise(0)).alias(name) for name, test in defects.items()),
+            *(
+                F.sum(F.when(test, copies).otherwise(0)).alias(name)
+                for name, test in defects.items()
+            ),
         )
     )
     unenrolled = _count_unenrolled(claims, spells)
@@ -47,7 +50,9 @@ def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataF
 
 def _count_unenrolled(claims: DataFrame, spells: DataFrame) -> DataFrame:
     """Both sides of the join are reduced to days first, so a hot person stays small on either."""
-    days = claims.dropna(subset=["enrolid", "svcdate"]).groupBy(*SHARD, "enrolid", "svcdate").count()
+    days = claims.dropna(subset=["enrolid", "svcdate"]).groupBy(
+        *SHARD, "enrolid", "svcdate"
+    ).count()
     uncovered = outside_enrollment(days, merge_periods(spells, ["enrolid"]), F.col("svcdate"))
     return uncovered.groupBy(*SHARD).agg(F.sum("count").alias("n_unenrolled"))
 

@@ -64,7 +64,7 @@ def build_code_set(vocabulary: DataFrame, condition: Condition) -> DataFrame:
 
 
 def filter_by_codes(rows: DataFrame, column: str, codes: DataFrame) -> DataFrame:
-    """The rows whose ``column`` occurs in the one-column table ``codes``, each as often as given."""
+    """The rows, repeats kept, whose ``column`` occurs in the one-column table ``codes``."""
     return lookup(rows, codes.toDF(column), [column], "left_semi")
 
 

@@ -46,7 +46,9 @@ def weighted_index(weights: Mapping[str, int]) -> Column:
 
 
 def comedication_masks(
-    claims: DataFrame, dictionary: DataFrame, calendar: Calendar, classes: Collection[str], days: int
+    claims: DataFrame, dictionary: DataFrame, calendar: Calendar, classes: Collection[
+        str
+    ], days: int
 ) -> DataFrame:
     """Per therapeutic class, the months that start 0 to ``days`` days after such a claim."""
     drugs = dictionary.where(F.col("thercls").isin(list(classes))).select("ndcnum", "thercls")
@@ -116,7 +118,9 @@ def balance_table(
     groups = panel.groupBy(exposure).agg(*(summary(name).alias(name) for name in names))
     side_by_side = groups.agg(
         *(
-            F.first(F.when(F.col(exposure) == value, F.struct(*names)), ignorenulls=True).alias(side)
+            F.first(
+                F.when(F.col(exposure) == value, F.struct(*names)), ignorenulls=True
+            ).alias(side)
             for side, value in (("exposed", 1), ("unexposed", 0))
         )
     )

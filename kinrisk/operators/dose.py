@@ -44,7 +44,7 @@ def with_dea_class(fills: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def daily_dose(fills: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add the prescribed ``daily_dose`` and ``mme_per_day``; null unless all inputs are positive."""
+    """Add ``daily_dose`` and ``mme_per_day``; each is null unless all its inputs are positive."""
     factors = (positive(name).cast("double").alias(name) for name in ("strength", "mme_factor"))
     dose = F.col("strength") * positive("metqty") / positive("daysupp")
     return (

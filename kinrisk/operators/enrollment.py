@@ -33,7 +33,7 @@ def collapse_enrollment(
 def cohort_enrollment(
     detail: DataFrame, enrollees: DataFrame, crosswalk: DataFrame, gap_days: int = 0
 ) -> DataFrame:
-    """The spells of the people on the cohort's roster, with demographics, both ids and household."""
+    """The spells of the people on the roster, with demographics, both ids and household."""
     roster = crosswalk.where("in_cohort")
     records = restrict_to_cohort(detail, roster, "new_enrolid")
     spells = attach_demographics(collapse_enrollment(records, gap_days=gap_days), enrollees)
@@ -52,7 +52,9 @@ def continuous_enrollment(spells: DataFrame, gap_days: int = 0) -> DataFrame:
     )
 
 
-def enrolled_throughout(rows: DataFrame, spells: DataFrame, start: Column, end: Column) -> DataFrame:
+def enrolled_throughout(
+    rows: DataFrame, spells: DataFrame, start: Column, end: Column
+) -> DataFrame:
     """The rows whose person has one spell that covers every day from ``start`` through ``end``."""
     return _match_coverage(rows, spells, start, end, "left_semi")
 

@@ -28,7 +28,9 @@ def unify_encounters(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     return stays.unionByName(visits).where(F.col("admdate").isNotNull())
 
 
-def distinct_events(encounters: DataFrame, crosswalk: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def distinct_events(
+    encounters: DataFrame, crosswalk: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """One row per person, stay and value of ``by``, under the insurer's id.
 
     Repeats go before the ids are joined, so a hot person is reduced to their distinct stays first.
@@ -90,9 +92,9 @@ def outcome_masks(
 ) -> DataFrame:
     """The months in which the events of :func:`with_monthly_cases` affect their person.
 
-    ``overdose_case`` is the month of a case, whose day is ``overdose_date``, and ``second_case`` the
-    same month if the case was seen in both settings. ``excluded`` runs from any event's admission
-    until ``exclusion_days`` after its discharge, if that is known.
+    ``overdose_case`` is the month of a case, whose day is ``overdose_date``, and ``second_case``
+    the same month if the case was seen in both settings. ``excluded`` runs from any event's
+    admission until ``exclusion_days`` after its discharge, if that is known.
     """
     admitted = month_index("admdate")
     recovered = month_index(f"date_add(disdate, {exclusion_days})")

@@ -34,7 +34,7 @@ def fill_masks(
 def own_exposure(
     fills: DataFrame, calendar: Calendar, days: int, crosses_year: bool = True
 ) -> DataFrame:
-    """The ``prior_opioid`` mask. Without ``crosses_year``, a fill acts only in its delivery's year."""
+    """The ``prior_opioid`` mask. Unless it ``crosses_year``, a fill acts in its ``year`` only."""
     if crosses_year:
         return fill_masks(fills, calendar, days, {OWN: F.lit(True)})
     delivered = fills.withColumnRenamed("year", "delivery_year")
@@ -128,10 +128,14 @@ def case_crossover(cases: DataFrame, fills: DataFrame, days: int, shift_days: in
 
     Returns the two-by-two table and the matched odds ratio, for own and for household fills.
     """
-    pairs = fills_in_lookback(cases, "index_date", household_fills(fills), days + shift_days, "left")
+    pairs = fills_in_lookback(
+        cases, "index_date", household_fills(fills), days + shift_days, "left"
+    )
     own = F.col("filler_enrolid") == F.col("enrolid")
     scopes = {"own": own, "household": ~own}
-    periods = {"hazard": F.col("days_before") <= days, "control": F.col("days_before") >= shift_days}
+    periods = {
+        "hazard": F.col("days_before") <= days, "control": F.col("days_before") >= shift_days
+    }
     per_case = pairs.groupBy("enrolid").agg(
         *(
             (F.count_if(in_scope & in_period) > 0).alias(f"{scope}_{period}")

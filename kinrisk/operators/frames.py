@@ -8,18 +8,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Compared with Spark's estimate, which for Parquet is the compressed size.
+# Bytes are those of Spark's estimate, which for Parquet is the compressed size.
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ROWS = 5_000_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, count_rows: bool = False) -> DataFrame:
     """Mark ``table`` for broadcast if the size of its files shows that it is small.
 
-    Otherwise it is returned as it is: the join then shuffles, and adaptive execution splits the
-    partitions of hot keys.
+    A table that grows with the data could hide many rows in small files; ``count_rows`` checks
+    their number too. A table that is not small is returned as it is. The join then shuffles, and
+    adaptive execution splits the partitions of hot keys.
     """
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    if size > MAX_BROADCAST_BYTES or (count_rows and table.count() > MAX_BROADCAST_ROWS):
+        return table
+    return F.broadcast(table)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,7 +36,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     found = {name: f"found_{name}" for name in on}
     same_hash = F.xxhash64(*found) == F.xxhash64(*found.values())
     # Written as a range, because Spark would make an equality part of the join key again.
-    same_values = [F.expr(f"{name} >= {other} AND {name} <= {other}") for name, other in found.items()]
+    same_values = [
+        F.expr(f"{name} >= {other} AND {name} <= {other}") for name, other in found.items()
+    ]
     small = broadcast_if_small(table.withColumnsRenamed(found))
     return rows.join(small, [same_hash, *same_values], how).drop(*found.values())
 

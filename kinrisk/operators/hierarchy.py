@@ -16,7 +16,9 @@ def ancestors(vocabulary: DataFrame) -> DataFrame:
     hierarchy of any depth takes a logarithmic number of passes. A path ends at a missing parent or
     where it returns to one of its own nodes.
     """
-    paths = vocabulary.selectExpr("code", "icd_version", "array(code) AS path", "parent_code AS next")
+    paths = vocabulary.selectExpr(
+        "code", "icd_version", "array(code) AS path", "parent_code AS next"
+    )
     while True:
         paths = materialize(_double(_double(_double(paths))))
         if paths.where(F.col("next").isNotNull()).isEmpty():

@@ -53,7 +53,9 @@ def condense_whole_months(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     runs = (
         months.selectExpr("*", "explode(sequence(1, 12)) AS month")
         .where("records[month - 1] > 0 AND coalesce(get(records, month - 2), 0) = 0")
-        .selectExpr("*", "int(array_position(slice(records || array(0L), month, 13), 0L)) - 1 AS length")
+        .selectExpr(
+            "*", "int(array_position(slice(records || array(0L), month, 13), 0L)) - 1 AS length"
+        )
     )
     last_month_end = "last_day(make_date(start_year, month + length - 1, 1))"
     return runs.selectExpr(
@@ -82,7 +84,9 @@ def merge_condensed(periods: DataFrame, keys: Sequence[str], gap_days: int = 0)
             *keys,
             F.coalesce(F.lag("next_start").over(order), "first_start").alias("dtstart"),
             F.col("covered_until").alias("dtend"),
-            (F.col("records_so_far") - F.lag("records_so_far", 1, 0).over(order)).alias("n_records"),
+            (
+                F.col("records_so_far") - F.lag("records_so_far", 1, 0).over(order)
+            ).alias("n_records"),
         )
     )
 

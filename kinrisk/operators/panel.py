@@ -101,7 +101,9 @@ def count_people_and_households(years: DataFrame, flags: Sequence[str]) -> DataF
     """
     choices = product(*((mask(name), F.bitwise_not(mask(name))) for name in flags))
     combinations = [reduce(Column.bitwiseAND, choice, mask("enrolled")) for choice in choices]
-    firsts = (months.bitwiseAND(F.bitwise_not(of_earlier_members(months))) for months in combinations)
+    firsts = (
+        months.bitwiseAND(F.bitwise_not(of_earlier_members(months))) for months in combinations
+    )
     marked = years.withColumn("first_member_months", reduce(Column.bitwiseOR, firsts))
     return (
         person_months(marked)

@@ -40,7 +40,7 @@ def exclude_cohort(rows: DataFrame, cohort: DataFrame, person: str = "enrolid")
 def _match_cohort(rows: DataFrame, cohort: DataFrame, person: str, how: str) -> DataFrame:
     # The cohort is left with its repeats: adaptive execution splits a hot person's rows only if no
     # aggregation stands between either shuffle and the join.
-    return rows.join(broadcast_if_small(cohort.select(person)), person, how)
+    return rows.join(broadcast_if_small(cohort.select(person), count_rows=True), person, how)
 
 
 def flag_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
@@ -74,7 +74,9 @@ def resolve_demographics(records: DataFrame, count_conflicts: bool = False) -> D
 def validate_enrollees(enrollees: DataFrame) -> DataFrame:
     """Type ``sex`` and ``dobyr``, keep their text as ``raw_*`` and name the first ``problem``."""
     sex, dobyr = F.col("sex"), F.col("dobyr")
-    no_sex, no_dobyr = (F.coalesce(F.trim(raw), F.lit("")) == "" for raw in ("raw_sex", "raw_dobyr"))
+    no_sex, no_dobyr = (
+        F.coalesce(F.trim(raw), F.lit("")) == "" for raw in ("raw_sex", "raw_dobyr")
+    )
     problems = {
         "missing": no_sex | no_dobyr,
         "unreadable": sex.isNull() | dobyr.isNull(),

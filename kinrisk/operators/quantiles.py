@@ -45,7 +45,9 @@ def exact_quantiles(
     blocked = counts.withColumn("block", F.floor(F.log2(F.col("value") + 1) * _BLOCKS_PER_DOUBLING))
     ranked = with_running_total(blocked, keys, "block", ["value"], "n")
     reached = (F.col("before") + F.col("n")) * denominator
-    cuts = (F.min(F.when(reached >= F.col("total") * share, F.col("value"))) for share in numerators)
+    cuts = (
+        F.min(F.when(reached >= F.col("total") * share, F.col("value"))) for share in numerators
+    )
     return ranked.groupBy(*keys).agg(F.array(*cuts).alias("cuts"))
 
 

@@ -26,7 +26,9 @@ def fill_days(fills: DataFrame) -> DataFrame:
     return (
         fills.dropna(subset=["enrolid", "svcdate"])
         .groupBy("enrolid", "svcdate")
-        .agg(F.sum(positive("daysupp")).alias("supply"), F.max(positive("daysupp")).alias("longest"))
+        .agg(
+            F.sum(positive("daysupp")).alias("supply"), F.max(positive("daysupp")).alias("longest")
+        )
     )
 
 
@@ -64,7 +66,7 @@ def with_run_days(days: DataFrame, gap_days: int = 30) -> DataFrame:
 
 
 def with_leftover(days: DataFrame) -> DataFrame:
-    """Add ``leftover`` to :func:`fill_days`: what remained of the previous supply at this refill."""
+    """Add ``leftover`` to :func:`fill_days`: the previous supply that remains at this refill."""
     runs_out = F.unix_date("svcdate") + F.col("supply")
     earlier = _history().rowsBetween(Window.unboundedPreceding, -1)
     remaining = F.last(runs_out, ignorenulls=True).over(earlier) - F.unix_date("svcdate")
@@ -145,7 +147,9 @@ def classify_indication(
     found = {
         "diagnosis_date": F.when(recent, F.col("diagnosis_date")),
         "condition_group": F.when(recent, F.element_at(groups, F.col("precedence"))),
-        "indication": F.when(recent, F.element_at(labels, F.col("precedence"))).otherwise("unknown"),
+        "indication": F.when(
+            recent, F.element_at(labels, F.col("precedence"))
+        ).otherwise("unknown"),
     }
     history = stack([days.withColumn("is_fill", F.lit(True)), diagnosed]).withColumns(latest)
     return history.where("is_fill").withColumns(found).drop("is_fill", "precedence")

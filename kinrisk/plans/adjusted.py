@@ -41,7 +41,9 @@ def main_terms() -> dict[str, Column]:
     return {"intercept": F.lit(1), **exposures, **demographic_terms()}
 
 
-def adjusted_rate_ratios(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def adjusted_rate_ratios(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Fit own, household and joint exposure to both arms, adjusted for age, sex, year and month."""
     own, household = F.col(OWN), F.col(HOUSEHOLD)
     terms = {
@@ -70,7 +72,7 @@ def age_interaction_model(
 def potency_quantity_model(
     spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Estimate the effects of doubling the potency and the number of units that housemates receive."""
+    """Estimate the effects of doubling the potency and the number of housemates' units."""
     mme, units = F.col("fam_mme"), F.col("fam_units")
     potency = F.when(mme > 0, F.log2(mme / units / 5)).otherwise(0.0)
     quantity = F.when(mme > 0, F.log2(units / 30)).otherwise(0.0)
@@ -87,14 +89,18 @@ def potency_quantity_model(
     return _poisson_table(count_person_time(panel, OWN, mme, units, *DEMOGRAPHICS), terms)
 
 
-def dose_response_curve(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def dose_response_curve(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Trace the adjusted overdose rate against the MME dispensed to housemates, with 95% bands.
 
-    The curve holds age, sex, year, household size and own use fixed. Housemates' opioids matter less
-    to people with their own, so the model allows for that and the curve is that of non-users.
+    The curve holds age, sex, year, household size and own use fixed. Housemates' opioids matter
+    less to people with their own, so the model allows for that and the curve is that of non-users.
     """
     panel = _dosed_panel(Inputs(spark, folder, config))
-    cells = materialize(count_person_time(panel, OWN, HOUSEHOLD, "fam_mme", "fam_size", *DEMOGRAPHICS))
+    cells = materialize(
+        count_person_time(panel, OWN, HOUSEHOLD, "fam_mme", "fam_size", *DEMOGRAPHICS)
+    )
     covariates = {"intercept": F.lit(1), "own": F.col(OWN), **demographic_terms()}
     covariates |= {"age_squared": F.pow(covariates["age"], 2), "log_fam_size": F.log("fam_size")}
     # Months with a housemate's fill of unknown dose must not dilute the unexposed baseline.
@@ -107,8 +113,10 @@ def dose_response_curve(spark: SparkSession, folder: str, config: StudyConfig =
     )
 
 
-def risk_factor_model(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """Adjust the exposure ratios for comorbidity, mental health, substance use, other drugs and area."""
+def risk_factor_model(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Adjust the ratios for comorbidity, mental health, substance use, other drugs and area."""
     inputs = Inputs(spark, folder, config)
     years = inputs.analysis_years(inputs.history(), inputs.comedication(), with_area=True)
     derived = {
@@ -145,7 +153,7 @@ def household_clustered_model(
 def index_overdose_hazard_model(
     spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Estimate hazard ratios of a first overdose on calendar time, with exposure varying by month."""
+    """Estimate hazard ratios of a first overdose on calendar time, with monthly exposure."""
     inputs, calendar = Inputs(spark, folder, config), config.calendar
     outcomes = first_event_masks(inputs.first_overdoses(), calendar)
     panel = with_known_demographics(inputs.analysis_panel(inputs.analysis_years(outcomes=outcomes)))
@@ -157,16 +165,22 @@ def index_overdose_hazard_model(
     return coefficient_table(spark, terms, fit, ratio="hazard_ratio")
 
 
-def exposure_propensity(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def exposure_propensity(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give each person-month its probability of household exposure and its balancing weight."""
     inputs = Inputs(spark, folder, config)
     panel = inputs.analysis_panel(materialize(_propensity_years(inputs)))
     model, _ = _fit_propensity(panel)
-    weighted = model.weigh(panel.withColumn("comorbidity_index", weighted_index(RISK_FACTOR_WEIGHTS)))
+    weighted = model.weigh(
+        panel.withColumn("comorbidity_index", weighted_index(RISK_FACTOR_WEIGHTS))
+    )
     return weighted.select("enrolid", "first_date", HOUSEHOLD, "propensity", "weight")
 
 
-def weighted_rate_ratio(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def weighted_rate_ratio(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Estimate the household exposure ratio after weighting person-months by inverse propensity."""
     inputs = Inputs(spark, folder, config)
     model, cells = _fit_propensity(inputs.analysis_panel(_propensity_years(inputs)))
@@ -178,7 +192,9 @@ def _poisson_table(cells: DataFrame, terms: Terms) -> DataFrame:
 
 
 def _dosed_panel(inputs: Inputs) -> DataFrame:
-    return inputs.analysis_panel(inputs.with_doses(with_known_demographics(inputs.analysis_years())))
+    return inputs.analysis_panel(
+        inputs.with_doses(with_known_demographics(inputs.analysis_years()))
+    )
 
 
 def _propensity_years(inputs: Inputs) -> DataFrame:

@@ -21,7 +21,7 @@ from kinrisk.sources.tables import read_claims, table_path
 
 
 def claims_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count repeats, missing keys, bad codes and amounts, and late or uninsured claims per delivery."""
+    """Count each delivery's repeated, incomplete, malformed, late and uninsured claims."""
     tables = map(Inputs(spark, folder).table, ("rx_claims", "spells", "drug_dictionary"))
     return audits.claims_quality_audit(*tables)
 
@@ -50,8 +50,12 @@ def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = N
     checked = validate_enrollees(Inputs(spark, folder).table("enrollees"))
     typed = ("new_enrolid", "year", "source", "sex", "dobyr")
     usable, stages = F.isnull("problem"), Stages(spark, folder, output)
-    clean = stages.checkpoint("enrollees", lambda: checked.where(usable).select(*typed), ["enrollees"])
-    quarantine = stages.checkpoint("enrollee_quarantine", lambda: checked.where(~usable), ["enrollees"])
+    clean = stages.checkpoint(
+        "enrollees", lambda: checked.where(usable).select(*typed), ["enrollees"]
+    )
+    quarantine = stages.checkpoint(
+        "enrollee_quarantine", lambda: checked.where(~usable), ["enrollees"]
+    )
     return stack([clean, quarantine]).select(*typed, "problem")
 
 

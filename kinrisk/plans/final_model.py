@@ -19,8 +19,10 @@ from kinrisk.plans.inputs import Inputs, with_known_demographics
 from kinrisk.sources.scratch import materialize
 
 
-def final_study_model(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """Choose by BIC among dose, duration, indication, drug class, region and their age interactions.
+def final_study_model(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Choose by BIC among dose, duration, indication, drug class, region and age interactions.
 
     Own and household exposure, age, sex and year are always in the model. The terms of dose,
     duration, indication and class describe housemates' fills, so each multiplies the household
@@ -50,7 +52,9 @@ def final_study_model(spark: SparkSession, folder: str, config: StudyConfig = PR
         by_age = {f"{name}_x_age": term * age for name, term in terms.items()}
         candidates |= {group: Candidate(terms), f"{group}_x_age": Candidate(by_age, requires=group)}
     # Besides having its own rate, a region may change the effect of household exposure.
-    by_region = {f"household_x_{name}": base["household"] * term for name, term in features["region"].items()}
+    by_region = {
+        f"household_x_{name}": base["household"] * term for name, term in features["region"].items()
+    }
     candidates["household_x_region"] = Candidate(by_region, requires="region")
     return select_model(cells, base, candidates)
 
@@ -92,4 +96,6 @@ def _region_terms(cells: DataFrame) -> dict[str, Column]:
     """An indicator for every region but the one with the most person-time."""
     sizes = cells.groupBy("region").agg(F.sum("n_enroll").alias("n_enroll")).collect()
     largest_first = sorted(sizes, key=lambda row: (-row.n_enroll, row.region))
-    return {f"region_{row.region}": flag(F.col("region") == row.region) for row in largest_first[1:]}
+    return {
+        f"region_{row.region}": flag(F.col("region") == row.region) for row in largest_first[1:]
+    }

@@ -20,7 +20,7 @@ from kinrisk.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views of the tables in ``folder`` under the settings in ``config``. Nothing is cached."""
+    """Lazy views of the tables in ``folder`` under the settings in ``config``."""
 
     spark: SparkSession
     folder: str
@@ -58,7 +58,9 @@ class Inputs:
     @cached_property
     def encounters(self) -> DataFrame:
         """The dated diagnoses of both care settings."""
-        return events.unify_encounters(self.table("inpatient_visits"), self.table("outpatient_visits"))
+        return events.unify_encounters(
+            self.table("inpatient_visits"), self.table("outpatient_visits")
+        )
 
     def overdose_codes(self) -> DataFrame:
         """The code set of opioid overdose."""
@@ -80,7 +82,9 @@ class Inputs:
 
     def events_by_definition(self, definitions: Mapping[str, Condition]) -> DataFrame:
         """The events of each ``definition``, with their gaps, from one scan of the visits."""
-        code_sets = {name: build_code_set(self.vocabulary, rule) for name, rule in definitions.items()}
+        code_sets = {
+            name: build_code_set(self.vocabulary, rule) for name, rule in definitions.items()
+        }
         codes = union_sources(code_sets, "definition").selectExpr("definition", "code AS dx")
         matched = lookup(self.encounters, codes, ["dx"])
         stays = events.distinct_events(matched, self.table("crosswalk"), by=["definition"])
@@ -100,11 +104,15 @@ class Inputs:
     def coverage(self, with_area: bool = False) -> DataFrame:
         """The whole population's enrollment masks, on request with the area of residence."""
         spells = self.table("spells")
-        return enrollment.coverage_masks(spells if with_area else spells.drop("msa"), self.config.calendar)
+        return enrollment.coverage_masks(
+            spells if with_area else spells.drop("msa"), self.config.calendar
+        )
 
     def own_exposure(self) -> DataFrame:
         """The masks of the months that follow a person's own opioid fills."""
-        return exposure.own_exposure(self.opioid_fills, self.config.calendar, self.config.lookback_days)
+        return exposure.own_exposure(
+            self.opioid_fills, self.config.calendar, self.config.lookback_days
+        )
 
     def new_event_masks(
         self, gaps: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()
@@ -112,7 +120,9 @@ class Inputs:
         """Outcome masks in which only a first event or one after the washout is a case."""
         is_new = events.is_incident(self.config.washout_days, zero_gap_is_incident=False)
         cases = events.with_monthly_cases(gaps.withColumn("incident", is_new), by)
-        return events.outcome_masks(cases, self.config.calendar, self.config.exclusion_days, by + keep)
+        return events.outcome_masks(
+            cases, self.config.calendar, self.config.exclusion_days, by + keep
+        )
 
     def history(
         self, weights: Mapping[str, int] = conditions.RISK_FACTOR_WEIGHTS, days: int = 365
@@ -135,7 +145,9 @@ class Inputs:
 
     def with_doses(self, years: DataFrame) -> DataFrame:
         """Person-years with the monthly doses of the person and of their housemates."""
-        return dose.household_dose(years, self.dosed_fills(), self.config.calendar, self.config.lookback_days)
+        return dose.household_dose(
+            years, self.dosed_fills(), self.config.calendar, self.config.lookback_days
+        )
 
     def analysis_years(
         self,

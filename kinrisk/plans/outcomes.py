@@ -32,7 +32,7 @@ def outcomes_by_definition(
     config: StudyConfig = PROTOCOL,
     definitions: Mapping[str, Condition] = OUTCOME_DEFINITIONS,
 ) -> DataFrame:
-    """Derive events and washouts for any overdose, pharmaceutical overdose and dependence at once."""
+    """Derive events and washouts for any overdose, pharmaceutical overdose and dependence."""
     inputs = Inputs(spark, folder, config)
     outcomes = inputs.with_incident(inputs.events_by_definition(definitions))
     return outcomes.select("definition", "enrolid", *_EVENT)
@@ -69,7 +69,7 @@ def event_anchored_exposure(
 def case_crossover(
     spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL, shift_days: int = 90
 ) -> DataFrame:
-    """Compare exposure just before each index overdose with the same person's three months earlier."""
+    """Compare each patient's exposure before the index overdose and three months earlier."""
     inputs, index_date = Inputs(spark, folder, config), F.col("index_date")
     insured = merge_periods(inputs.table("spells"), ["enrolid"])
     observed_from = F.date_sub(index_date, shift_days + config.lookback_days)

@@ -25,7 +25,9 @@ _PANEL = (*PERSON_MONTH, "year", "efamid", "fam_size", "age", "sex", "dependent"
 def exposure_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List every fully enrolled month with household size, demographics and opioid exposure."""
     inputs = Inputs(spark, folder, config)
-    return person_months(household_years([inputs.coverage(), inputs.own_exposure()])).select(*_PANEL)
+    return person_months(
+        household_years([inputs.coverage(), inputs.own_exposure()])
+    ).select(*_PANEL)
 
 
 def analysis_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
@@ -50,7 +52,9 @@ def exposure_by_opioid_type(
     inputs = Inputs(spark, folder, config)
     fills = with_opioid_type(inputs.opioid_fills, inputs.table("drug_dictionary"))
     years = attach_exposure(
-        person_years([inputs.coverage()]), fills, config.calendar, config.lookback_days, "opioid_type"
+        person_years(
+            [inputs.coverage()]
+        ), fills, config.calendar, config.lookback_days, "opioid_type"
     )
     exposed = mask("own_fill").bitwiseOR(mask("housemate_fill")).bitwiseAND(mask("enrolled"))
     return person_months(years.withColumn("exposed_months", exposed), within="exposed").select(
@@ -68,7 +72,7 @@ def history_covariates(
     weights: Mapping[str, int] = RISK_FACTOR_WEIGHTS,
     history_days: int = 365,
 ) -> DataFrame:
-    """Flag risk factors diagnosed in the year before each person-month, and weigh them in an index."""
+    """Flag the risk factors diagnosed in the year before each person-month, and index them."""
     inputs = Inputs(spark, folder, config)
     months = person_months(person_years([inputs.coverage(), inputs.history(weights, history_days)]))
     index = covariates.weighted_index(weights).alias("comorbidity_index")
@@ -92,7 +96,9 @@ def area_covariates(spark: SparkSession, folder: str, config: StudyConfig = PROT
     return located.select(*PERSON_MONTH, "msa", "region_name", "urban", "median_income")
 
 
-def regional_prevalence(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def regional_prevalence(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Measure each region's share of person-months with a recent opioid fill, and class it."""
     inputs = Inputs(spark, folder, config)
     months = person_months(person_years([inputs.coverage(with_area=True), inputs.own_exposure()]))

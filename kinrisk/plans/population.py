@@ -36,5 +36,5 @@ def household_cohort(spark: SparkSession, folder: str, min_size: int = 2) -> Dat
 def study_attrition(
     spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL, last_study_year: int = 2017
 ) -> DataFrame:
-    """Report the people, households and person-months left after each rule of the study population."""
+    """Report the people, households and person-months left after each inclusion rule."""
     return panel.attrition(Inputs(spark, folder, config).coverage(), last_study_year)

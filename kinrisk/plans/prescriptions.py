@@ -36,7 +36,7 @@ def unit_potency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def household_dose(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """Sum the MME and units dispensed to each person, and to their housemates, before each month."""
+    """Sum the MME and units dispensed to each person and their housemates before each month."""
     inputs = Inputs(spark, folder, config)
     months = person_months(inputs.with_doses(person_years([inputs.coverage()])))
     return months.select("enrolid", "first_date", "own_mme", "own_units", "fam_mme", "fam_units")
@@ -80,7 +80,7 @@ def approx_dose_quantiles(
 def approx_exposed_population(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the people and households with an opioid fill, per year and so far, from sketches."""
+    """Estimate people and households with an opioid fill, per year and so far, from sketches."""
     summaries = Stages(spark, folder, output).checkpoint(
         "population_summaries",
         lambda: sketches.summarize_population(Inputs(spark, folder).opioid_fills),
@@ -92,7 +92,7 @@ def approx_exposed_population(
 def fill_episodes(
     spark: SparkSession, folder: str, gap_days: int = 30, chronic_after_days: int = 30
 ) -> DataFrame:
-    """Join each person's opioid fills into episodes of continuous prescription, acute or chronic."""
+    """Join each person's opioid fills into acute or chronic episodes of continuous supply."""
     return supply.fill_episodes(Inputs(spark, folder).opioid_fills, gap_days, chronic_after_days)
 
 
@@ -103,7 +103,7 @@ def usage_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_indication(spark: SparkSession, folder: str) -> DataFrame:
-    """Class each day with an opioid fill by the latest surgery, kidney stone or cancer before it."""
+    """Class each opioid fill day by the latest surgery, kidney stone or cancer before it."""
     inputs = Inputs(spark, folder)
     days = inputs.with_indication(supply.fill_days(inputs.opioid_fills))
     return days.select("enrolid", "svcdate", "diagnosis_date", "condition_group", "indication")

@@ -28,15 +28,21 @@ def rate_table(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL)
     return rates.with_wald_interval(with_rate_ratios(counts, _unexposed()), _unexposed())
 
 
-def age_specific_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def age_specific_rates(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give rates, rate ratios and rate differences by exposure within each age band."""
     cells = count_person_time(Inputs(spark, folder, config).analysis_panel(), "age", OWN, HOUSEHOLD)
     counts = pool_person_time(cells, age_band().alias("age_band"), _exposure())
     difference = F.col("rate") - rates.at_baseline("rate", _unexposed(), ["age_band"])
-    return with_rate_ratios(counts, _unexposed(), ["age_band"]).withColumn("rate_difference", difference)
+    return with_rate_ratios(counts, _unexposed(), ["age_band"]).withColumn(
+        "rate_difference", difference
+    )
 
 
-def standardized_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def standardized_rates(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Follow yearly rates with and without household exposure, standardized for age and sex."""
     inputs = Inputs(spark, folder, config)
     panel = inputs.analysis_panel(inputs.analysis_years().withColumn("age_band", age_band()))
@@ -51,7 +57,9 @@ def stratified_rate_ratio(
     return rates.mantel_haenszel(panel, HOUSEHOLD, strata=["year", "sex", "age", OWN])
 
 
-def regional_rate_ratios(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def regional_rate_ratios(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Compare the household exposure ratio between regions, and between high and low prevalence."""
     inputs = Inputs(spark, folder, config)
     enrolled = person_months(inputs.analysis_years(with_area=True))
@@ -78,10 +86,15 @@ def lookback_sensitivity(
     own = {f"own_{days}": lookback == days for days in lookbacks}
     housemates = {f"housemate_{days}": f"own_{days}" for days in lookbacks}
     years = inputs.analysis_years(
-        exposures=fill_masks(fills, config.calendar, "lookback_days", own), housemate_flags=housemates
+        exposures=fill_masks(
+            fills, config.calendar, "lookback_days", own
+        ), housemate_flags=housemates
     )
     groups = fan_out(
-        {"lookback_days": F.lit(days), "exposure": exposure_group(f"own_{days}", f"housemate_{days}")}
+        {
+            "lookback_days": F.lit(days),
+            "exposure": exposure_group(f"own_{days}", f"housemate_{days}"),
+        }
         for days in set(lookbacks)
     )
     cells = count_person_time(inputs.analysis_panel(years), *own, *housemates).select("*", groups)
@@ -96,7 +109,9 @@ def fatality_rates(
     inputs = Inputs(spark, folder, config)
     overdoses = inputs.overdoses().join(inputs.overdose_deaths(), "enrolid", "left")
     outcomes = (
-        inputs.new_event_masks(overdoses.withColumn("died", is_fatal(fatal_within_days)), keep=("died",))
+        inputs.new_event_masks(
+            overdoses.withColumn("died", is_fatal(fatal_within_days)), keep=("died",)
+        )
         .withColumn("fatal_months", F.when(F.col("died"), mask("overdose_case")))
     )
     panel = inputs.analysis_panel(inputs.analysis_years(outcomes=outcomes))
@@ -105,7 +120,9 @@ def fatality_rates(
         for outcome, share in {"fatal": F.col("fatal"), "nonfatal": 1 - F.col("fatal")}.items()
     )
     cells = count_person_time(panel, OWN, HOUSEHOLD, "fatal").select(_exposure(), "n_enroll", kinds)
-    return with_rate_ratios(pool_person_time(cells, "outcome", "exposure"), _unexposed(), ["outcome"])
+    return with_rate_ratios(
+        pool_person_time(cells, "outcome", "exposure"), _unexposed(), ["outcome"]
+    )
 
 
 def outcome_definition_rates(
@@ -122,7 +139,9 @@ def outcome_definition_rates(
         for name in definitions
         for kind, flag in (("case", "overdose_case"), ("excluded", "excluded"))
     )
-    parts = [inputs.coverage(), inputs.own_exposure(), outcomes.select("enrolid", "year", *side_by_side)]
+    parts = [
+        inputs.coverage(), inputs.own_exposure(), outcomes.select("enrolid", "year", *side_by_side)
+    ]
     at_risk = {
         f"{name}_at_risk_months": analysis_months(f"{name}_case", f"{name}_excluded")
         for name in definitions
@@ -166,7 +185,7 @@ def risk_set_sample(
     n_controls: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Draw controls for each overdose from people at risk that month, matched on sex and age decade."""
+    """Draw controls for each overdose from people at risk that month, matched on sex and age."""
     years = with_known_demographics(Inputs(spark, folder, config).analysis_years())
     matched = years.withColumn("decade", F.floor(F.col("age") / 10))
     return sampling.risk_set_sample(matched, ["sex", "decade"], HOUSEHOLD, n_controls, seed)

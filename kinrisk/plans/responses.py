@@ -1,4 +1,4 @@
-"""Jobs that compare overdose rates by what was dispensed: how much, how long, why and which class."""
+"""Jobs that compare overdose rates by the dose, duration, reason and class of prescriptions."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ from kinrisk.plans.inputs import Inputs
 NONE = "none"
 
 
-def dose_response_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def dose_response_rates(
+    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give rates by bands of the MME dispensed to the person and to the rest of their household."""
     inputs = Inputs(spark, folder, config)
     counts = count_person_time(
@@ -31,7 +33,7 @@ def dose_response_rates(spark: SparkSession, folder: str, config: StudyConfig =
 def potency_quantity_rates(
     spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Give rates by the potency per pill, patch or ml of housemates' opioids and by their number."""
+    """Give rates by the potency and the number of housemates' pills, patches or ml."""
     inputs, units = Inputs(spark, folder, config), F.col("fam_units")
     years = dose.household_dose_by_unit(
         inputs.analysis_years(), inputs.dosed_fills(), config.calendar, config.lookback_days
@@ -42,7 +44,9 @@ def potency_quantity_rates(
         inputs.analysis_panel(years).where(unexposed | (units > 0)),
         F.coalesce("dose_unit", F.lit(NONE)).alias("dose_unit"),
         first_match({NONE: unexposed, "high": is_potent}, "low").alias("potency"),
-        first_match({NONE: unexposed, "few": units < 30, "some": units < 90}, "many").alias("quantity"),
+        first_match(
+            {NONE: unexposed, "few": units < 30, "some": units < 90}, "many"
+        ).alias("quantity"),
     )
     return with_rate_ratios(counts, F.col("potency") == NONE)
 
@@ -71,7 +75,7 @@ def oversupply_rates(spark: SparkSession, folder: str, config: StudyConfig = PRO
 
 
 def dea_class_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
-    """Give rates by the controlled substance class of own and housemates' opioids; 0 is no opioid."""
+    """Give rates by the controlled substance class of own and housemates' opioids; 0 is none."""
     inputs = Inputs(spark, folder, config)
     fills = dose.with_dea_class(inputs.opioid_fills, inputs.table("drug_dictionary"))
     own = {f"own_{number}": F.col("dea_class") == number for number in dose.DEA_CLASSES}
@@ -96,7 +100,7 @@ def dea_class_rates(spark: SparkSession, folder: str, config: StudyConfig = PROT
 def _rates_by_housemate_level(
     inputs: Inputs, fills: DataFrame, name: str, levels: dict[str, Column]
 ) -> DataFrame:
-    """Rates by the first of ``levels`` that a housemate's recent fill meets, against no such fill."""
+    """Rates by the first of ``levels`` that a housemate's recent fill meets, against no fill."""
     config = inputs.config
     years = inputs.analysis_years(
         exposures=fill_masks(fills, config.calendar, config.lookback_days, levels),

@@ -54,11 +54,15 @@ class Study:
 
     def outcome_code_set(self) -> DataFrame:
         """The overdose diagnosis codes, published as CSV."""
-        return self._stage("outcome_code_set", self._inputs.overdose_codes, ["dx_vocabulary"], {}, CSV)
+        return self._stage(
+            "outcome_code_set", self._inputs.overdose_codes, ["dx_vocabulary"], {}, CSV
+        )
 
     def fills(self) -> DataFrame:
         """Every opioid fill, stored by year."""
-        return self._stage("fills", lambda: self._inputs.opioid_fills, _FILL_TABLES, {}, CLAIMS_BY_YEAR)
+        return self._stage(
+            "fills", lambda: self._inputs.opioid_fills, _FILL_TABLES, {}, CLAIMS_BY_YEAR
+        )
 
     def fill_dictionary(self) -> DataFrame:
         """The dictionary rows of the listed opioids."""
@@ -104,7 +108,9 @@ class Study:
 
         def build() -> DataFrame:
             events = self._inputs.overdoses(self.outcome_code_set())
-            return arms.case_years(self.cohort_enrollment(), self.cohort_claims(), events, self._config)
+            return arms.case_years(
+                self.cohort_enrollment(), self.cohort_claims(), events, self._config
+            )
 
         return self._stage("case_years", build, _CASE_TABLES, asdict(self._config))
 
@@ -113,7 +119,9 @@ class Study:
 
         def build() -> DataFrame:
             spells = self._inputs.table("spells")
-            return arms.case_panel(self.case_years(), self.cohort_enrollment(), spells, self._config)
+            return arms.case_panel(
+                self.case_years(), self.cohort_enrollment(), spells, self._config
+            )
 
         return self._stage("case_panel", build, _CASE_TABLES, asdict(self._config))
 
@@ -166,7 +174,9 @@ def study_run(
     """Check the inputs, run or resume every stage, and pool both arms into one table of strata."""
     check_tables(spark, folder, (*_CASE_TABLES, "drug_dictionary"))
     study = Study(spark, folder, output, config)
-    concurrently(spark, study.outcome_code_set, study.fill_dictionary, study.fills, study.cohort_enrollment)
+    concurrently(
+        spark, study.outcome_code_set, study.fill_dictionary, study.fills, study.cohort_enrollment
+    )
     concurrently(spark, study.background_counts, study.case_counts)
     return study.pooled_counts()
 
@@ -198,7 +208,7 @@ def cohort_claims(spark: SparkSession, folder: str, output: str | None = None) -
 def background_counts(
     spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Count monthly enrollees outside the case cohort by household size, demographics and exposure."""
+    """Count monthly enrollees outside the cohort by household size, demographics and exposure."""
     save = ["cohort_enrollment", "background_counts"]
     return Study(spark, folder, output, config, save).background_counts()
 

@@ -29,7 +29,7 @@ def merge_late_claims(
     output: str | None = None,
     delivery_years: Sequence[int] = DELIVERY_YEARS,
 ) -> DataFrame:
-    """Keep opioid fills per person-month current, merging late claims into months already stored."""
+    """Keep opioid fills per person-month current, merging late claims into stored months."""
     table = incremental.fill_month_table(spark, f"{output_folder(spark, output)}/fill_months")
     for name, fills in _pending(table, Inputs(spark, folder).opioid_fills, delivery_years):
         incremental.merge_fills(table, name, fills)
@@ -42,10 +42,14 @@ def extend_enrollment_spells(
     output: str | None = None,
     delivery_years: Sequence[int] = DELIVERY_YEARS,
 ) -> DataFrame:
-    """Extend stored enrollment spells with each delivery, including late records that bridge gaps."""
+    """Extend stored enrollment spells with each delivery, whose late records may bridge gaps."""
     keys = ["new_enrolid", *PLACE]
-    table = incremental.period_table(spark, f"{output_folder(spark, output)}/enrollment_spells", keys)
-    for name, records in _pending(table, Inputs(spark, folder).table("enrollment_detail"), delivery_years):
+    table = incremental.period_table(
+        spark, f"{output_folder(spark, output)}/enrollment_spells", keys
+    )
+    for name, records in _pending(
+        table, Inputs(spark, folder).table("enrollment_detail"), delivery_years
+    ):
         incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
     return table.read()
 
@@ -73,7 +77,7 @@ def backfill_added_codes(
 def _pending(
     table: YearlyTable, rows: DataFrame, last_years: Sequence[int]
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of the deliveries that ``table`` lacks. Each is named after its last ``year``."""
+    """Name and rows of the deliveries that ``table`` lacks, each named after its last year."""
     applied = max(map(int, table.deliveries()), default=0)
     for last_year in sorted(last_years):
         if last_year > applied:

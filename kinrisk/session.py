@@ -15,6 +15,9 @@ SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the hot keys of row-preserving joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Person-years stand for twelve times as many rows, so even small inputs are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
     # One study compiles more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -33,7 +36,7 @@ def build_session(
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps side by side, so that each uses the cores that the others leave idle."""
+    """Run independent steps side by side, so that each uses the cores the others leave idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

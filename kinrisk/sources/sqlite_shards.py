@@ -1,4 +1,8 @@
-"""Parallel loading of the yearly SQLite databases in which pharmacy claims are delivered."""
+"""Parallel loading of the yearly SQLite databases in which claims and enrollment are delivered.
+
+A database holds one table per source and year, named like ``rx_core_ccae_09``. Source and year are
+not columns there, and dates are whole days since 1970-01-01.
+"""
 
 from __future__ import annotations
 
@@ -13,35 +17,26 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kinrisk.sources.tables import SCHEMAS, InputError, literal_table, normalize_claims
 from kinrisk.sources.yearly_table import YearlyTable
 
 DATABASE_SUFFIXES = (".db", ".sqlite")
 
-# A claims table is named after its source and the last two digits of its year.
-TABLE_NAME = re.compile(r"rx_core_(?P<source>[a-z]+)_(?P<year>[0-9]{2})")
-
-# The columns of a delivered table. Dates are whole days since 1970-01-01.
-DELIVERED = pa.schema(
-    {
-        "enrolid": pa.int64(),
-        "ndcnum": pa.string(),
-        "svcdate": pa.int32(),
-        "month": pa.int32(),
-        "daysupp": pa.int32(),
-        "qty": pa.float64(),
-        "metqty": pa.float64(),
-        "refill": pa.int32(),
-        "pddate": pa.int32(),
-    }
-)
-_TAGGED = pa.schema([*DELIVERED, ("source", pa.string()), ("year", pa.int32())])
+# The input tables that can be loaded, with the start of their tables' names in a database.
+PREFIXES = {
+    "rx_claims": "rx_core",
+    "enrollees": "enrollees",
+    "enrollment_detail": "enrollment_detail",
+}
+
+_SHARD_COLUMNS = pa.schema({"source": pa.string(), "year": pa.int32()})
 _ROWS_PER_BATCH = 20_000
 
 
-class Slice(NamedTuple):
+class _Slice(NamedTuple):
     """A range of row ids in one table of one file."""
 
     path: str
@@ -59,16 +54,18 @@ def ingest_shards(
     spark: SparkSession,
     deliveries: str,
     output: str,
+    table: str = "rx_claims",
     rows_per_task: int = 2_000_000,
     files_per_commit: int = 256,
 ) -> DataFrame:
-    """Load the database files in ``deliveries`` into one claims table by year and source.
+    """Load ``table`` from the database files in ``deliveries`` into one table by year and source.
 
     Files are recorded by name together with their rows. A restart, or a later run with more files,
     loads only those that are not recorded yet. Returns the whole stored table.
     """
-    claims = YearlyTable(spark, output, SCHEMAS["rx_claims"], year="year", then_by=["source"])
-    loaded = set(claims.deliveries())
+    then_by = [name for name in StructType.fromDDL(SCHEMAS[table]).names if name == "source"]
+    stored = YearlyTable(spark, output, SCHEMAS[table], "year", then_by, settings={"table": table})
+    loaded = set(stored.deliveries())
     pending = [
         path
         for path in sorted(mounted_path(deliveries).iterdir())
@@ -76,19 +73,34 @@ def ingest_shards(
     ]
     for start in range(0, len(pending), files_per_commit):
         paths = pending[start : start + files_per_commit]
-        rows = read_shards(spark, paths, rows_per_task)
-        claims.commit([path.name for path in paths], rows, rebalance=False)
-    return claims.read()
+        rows = read_shards(spark, paths, table, rows_per_task)
+        stored.commit([path.name for path in paths], rows, rebalance=False)
+    return stored.read()
 
 
-def read_shards(spark: SparkSession, paths: Sequence[Path], rows_per_task: int) -> DataFrame:
-    """The claims in the given files. A large table is read by many tasks, in ranges of row ids."""
-    slices = [part for path in paths for part in _slices(path, rows_per_task)]
+def read_shards(
+    spark: SparkSession, paths: Sequence[Path], table: str, rows_per_task: int
+) -> DataFrame:
+    """The rows of ``table`` in the given files. Large shards are split into ranges of row ids."""
+    columns = delivered_columns(table)
+    slices = [
+        part for path in paths for part in _slices(path, PREFIXES[table], columns, rows_per_task)
+    ]
     n_rows = sum(part.last_row - part.first_row + 1 for part in slices)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // rows_per_task)
     work = literal_table(spark, slices, _SLICE_SCHEMA).repartition(n_tasks)
-    delivered = work.mapInArrow(_read_slices, from_arrow_schema(_TAGGED))
-    return normalize_claims(delivered, SCHEMAS["rx_claims"])
+    tagged = from_arrow_schema(pa.schema([*columns, *_SHARD_COLUMNS]))
+    delivered = work.mapInArrow(partial(_read_slices, columns), tagged)
+    return normalize_claims(delivered.selectExpr("*", "enrolid AS new_enrolid"), SCHEMAS[table])
+
+
+def delivered_columns(table: str) -> pa.Schema:
+    """The columns of an input table in a database, which calls both kinds of id ``enrolid``."""
+    return pa.schema(
+        (field.name.removeprefix("new_"), pa.int32() if field.type == pa.date32() else field.type)
+        for field in to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+        if field.name not in _SHARD_COLUMNS.names
+    )
 
 
 def mounted_path(folder: str) -> Path:
@@ -103,20 +115,20 @@ def _open(path: Path) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"{path.as_uri()}?mode=ro", uri=True))
 
 
-def _slices(path: Path, rows_per_task: int) -> Iterator[Slice]:
-    """Check a file's claims tables and divide them, using only its catalog and row id index."""
+def _slices(path: Path, prefix: str, columns: pa.Schema, rows_per_task: int) -> Iterator[_Slice]:
+    """Check a file's tables and divide them, using only its catalog and its index of row ids."""
     with _open(path) as database:
         tables = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
         for (table,) in tables:
-            name = TABLE_NAME.fullmatch(table)
-            if not name:
+            shard = re.fullmatch(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})", table)
+            if not shard:
                 continue
-            columns = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
-            missing = [column for column in DELIVERED.names if column not in columns]
+            found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
+            missing = [name for name in columns.names if name not in found]
             if missing:
                 raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
             for rows in _row_ranges(database, table, rows_per_task):
-                yield Slice(str(path), table, name["source"], 2000 + int(name["year"]), *rows)
+                yield _Slice(str(path), table, shard["source"], 2000 + int(shard["year"]), *rows)
 
 
 def _row_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterator[tuple[int, int]]:
@@ -129,17 +141,17 @@ def _row_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterator
         (first,) = following.fetchone()
 
 
-def _read_slices(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_slices(columns: pa.Schema, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in work:
         for row in batch.to_pylist():
-            yield from _read_slice(Slice(**row))
+            yield from _read_slice(columns, _Slice(**row))
 
 
-def _read_slice(part: Slice) -> Iterator[pa.RecordBatch]:
-    query = f"SELECT {', '.join(DELIVERED.names)} FROM {part.table} WHERE rowid BETWEEN ? AND ?"
+def _read_slice(columns: pa.Schema, part: _Slice) -> Iterator[pa.RecordBatch]:
+    query = f"SELECT {', '.join(columns.names)} FROM {part.table} WHERE rowid BETWEEN ? AND ?"
     with _open(Path(part.path)) as database:
         cursor = database.execute(query, (part.first_row, part.last_row))
-        for rows in iter(partial(cursor.fetchmany, _ROWS_PER_BATCH), []):
-            columns = pa.array(rows, pa.struct(DELIVERED)).flatten()
-            tags = [pa.repeat(tag, len(rows)) for tag in (part.source, part.year)]
-            yield pa.record_batch([*columns, *tags], schema=_TAGGED)
+        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+            values = pa.array(rows, pa.struct(columns)).flatten()
+            shard = [pa.repeat(tag, len(rows)) for tag in (part.source, part.year)]
+            yield pa.record_batch([*values, *shard], schema=pa.schema([*columns, *_SHARD_COLUMNS]))

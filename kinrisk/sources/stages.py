@@ -70,7 +70,7 @@ class Stages:
         settings: Mapping[str, Any] | None = None,
         layout: Layout = PARQUET,
     ) -> DataFrame:
-        """The stage's saved rows. They are built if the input ``tables`` or ``settings`` are new."""
+        """The stage's saved rows, built first if the input ``tables`` or ``settings`` are new."""
         spark, folder = self._spark, f"{self._output}/{name}"
         inputs = {table: self._signature(table) for table in tables}
         parameters = {"inputs": inputs, "settings": settings or {}}

@@ -27,7 +27,9 @@ def stream_extract_fills(
         *claims.columns, "total_mme", F.datediff("pddate", "svcdate").alias("lag_days")
     )
     store = f"{folder}/data"
-    query = resumable_writer(fills, folder, every).partitionBy("year").format("parquet").start(store)
+    query = resumable_writer(fills, folder, every).partitionBy("year").format("parquet").start(
+        store
+    )
 
     def read() -> DataFrame:
         return claims.sparkSession.read.schema(fills.schema).parquet(store).select(*fills.columns)

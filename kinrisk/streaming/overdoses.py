@@ -32,7 +32,9 @@ def stream_incident_events(
     every event with its ``incident`` flag. Each batch judges the histories of its own people again
     and upserts the events that are new or changed.
     """
-    rule = {"washout_days": config.washout_days, "zero_gap_is_incident": config.zero_gap_is_incident}
+    rule = {
+        "washout_days": config.washout_days, "zero_gap_is_incident": config.zero_gap_is_incident
+    }
     table = YearlyTable(encounters.sparkSession, folder, _EVENTS, "year(admdate)", settings=rule)
     key = ["enrolid", *events.STAY]
     verdict = F.struct("days_since", "incident")
@@ -63,7 +65,7 @@ def stream_exposed_overdoses(
     days: int = 30,
     every: str | None = None,
 ) -> LiveTable:
-    """Append each pair of an overdose and a housemate's fill up to ``days`` before it, exactly once.
+    """Append, exactly once, each pair of an overdose and a housemate's fill up to ``days`` before.
 
     The days of fills and of overdoses are first appended to a history, tagged with their batch. A
     pair is reported by the first batch that completes it, whichever half came first.

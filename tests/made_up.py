@@ -154,7 +154,9 @@ class _Generator:
             filled = self.pick(self.edge(year), self.after(filled), filled + timedelta(5))
             yield {
                 "enrolid": enrolid,
-                "ndcnum": self.pick(*self.drugs, *self.drugs[:12], "1", OPIOID + " ", OPIOID + "\n"),
+                "ndcnum": self.pick(
+                    *self.drugs, *self.drugs[:12], "1", OPIOID + " ", OPIOID + "\n"
+                ),
                 "svcdate": filled,
                 "month": filled.month,
                 "daysupp": self.pick(-30, 0, 1, 5, 12, 13, 30, 30, 31, 60, 999),
@@ -178,7 +180,9 @@ class _Generator:
                     yield "inpatient_visits", {**visit, "admdate": admitted, "disdate": discharged}
                 else:
                     discharged, emergency = admitted, self.pick(True, False)
-                    yield "outpatient_visits", {**visit, "svcdate": admitted, "emergency": emergency}
+                    yield "outpatient_visits", {
+                        **visit, "svcdate": admitted, "emergency": emergency
+                    }
             if self.random.random() < 0.15:
                 yield "deaths", self.death(enrolid, admitted)
 
@@ -200,7 +204,9 @@ class _Generator:
                 "prodnme": self.pick('Plain, "coated"', "two\nlines", "back\\slash ", None),
                 "thercls": "opioid" if number < 14 else classes[number % 4],
                 "dea_class": self.pick(None, 0, 2, 2, 3, 5, 9),
-                "strength": self.pick(None, Decimal(0), *map(Decimal, ["5", "7.5", "10", "20"] * 2)),
+                "strength": self.pick(
+                    None, Decimal(0), *map(Decimal, ["5", "7.5", "10", "20"] * 2)
+                ),
                 "mme_factor": self.pick(None, *map(Decimal, ["0.15", "1", "1.5"] * 3)),
                 "dose_unit": self.pick("pill", "pill", "patch", "ml", None),
             }
@@ -218,7 +224,11 @@ class _Generator:
             *((group, 10, above, group) for above, group in zip([None, *self.groups], self.groups)),
             *[("9650", 9, "ABSENT", None), ("E8500", 9, None, None), ("E85009", 9, "E8500", None)],
             *[("T40", 10, None, None), ("T402X1A", 9, None, None), ("SELF", 9, "SELF", None)],
-            *[("LOOP1", 9, "LOOP2", None), ("LOOP2", 9, "LOOP3", None), ("LOOP3", 9, "LOOP1", None)],
+            *[
+                ("LOOP1", 9, "LOOP2", None),
+                ("LOOP2", 9, "LOOP3", None),
+                ("LOOP3", 9, "LOOP1", None),
+            ],
             *[("BOTH", 9, "LOOP1", "cancer"), ("BOTH", 10, "T40", "surgery")],
         ]
         columns = ("code", "icd_version", "parent_code", "condition_group")

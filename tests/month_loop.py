@@ -76,7 +76,9 @@ def _smallest_demographics(periods: Sequence[Record]) -> dict[int, tuple]:
     return {person: (smallest(person, "dobyr"), smallest(person, "sex")) for person in people}
 
 
-def _rows_of_month(config: StudyConfig, history: list[Record], first: date, last: date) -> list[int]:
+def _rows_of_month(
+    config: StudyConfig, history: list[Record], first: date, last: date
+) -> list[int]:
     incident = [
         event
         for event in history

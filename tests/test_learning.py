@@ -36,7 +36,9 @@ def test_learned_classes_are_stable_and_beat_every_cutoff(spark, sample):
     nearer = squared_distances(points, chronic) < squared_distances(points, ~chronic)
     assert (nearer == chronic).all()
     assert points[chronic].mean() > points[~chronic].mean()
-    assert spread(points, chronic) <= min(spread(points, days > cut) for cut in np.unique(days)[:-1])
+    assert spread(points, chronic) <= min(
+        spread(points, days > cut) for cut in np.unique(days)[:-1]
+    )
 
 
 @pytest.mark.parametrize(
@@ -63,7 +65,9 @@ def test_the_curve_recovers_a_planted_shape_despite_confounding(spark, log_ratio
     cells["n_overdose"] = np.random.default_rng(0).poisson(expected)
 
     covariates = {"intercept": F.lit(1), "frail": F.col("frail")}
-    curve = dose_response_curve(spark.createDataFrame(cells), "dose", covariates, F.lit(True)).toPandas()
+    curve = dose_response_curve(
+        spark.createDataFrame(cells), "dose", covariates, F.lit(True)
+    ).toPandas()
     undosed, dosed = curve.iloc[0], curve.iloc[1:]
     np.testing.assert_allclose(dosed.rate_ratio, np.exp(log_ratio(np.log2(dosed.dose))), rtol=0.04)
     assert ((dosed.rate_ratio_low < dosed.rate_ratio) & (dosed.rate < dosed.rate_high)).all()
@@ -85,13 +89,17 @@ def test_selection_keeps_planted_effects_and_predicts_held_out_cases(spark):
         candidates[name] = Candidate({name: F.col(name)})
         candidates[f"{name}_x_age"] = Candidate({f"{name}_x_age": F.col(name) * F.col("age")}, name)
     base = {"intercept": F.lit(1), "age": F.col("age")}
-    table = select_model(spark.createDataFrame(cells), base, candidates).toPandas().set_index("term")
+    table = select_model(
+        spark.createDataFrame(cells), base, candidates
+    ).toPandas().set_index("term")
 
     chosen = table[table.selected]
     assert set(chosen.index) == {*base, *truth}
     assert table.step["strong"] == 1 and table.bic_change["noise"] > 0
     assert np.isnan(table.bic_change["noise_x_age"])
-    np.testing.assert_allclose(np.log(table.rate_ratio[list(truth)]), list(truth.values()), atol=0.03)
+    np.testing.assert_allclose(
+        np.log(table.rate_ratio[list(truth)]), list(truth.values()), atol=0.03
+    )
     predicted = cells.n_enroll * np.exp(design[chosen.index] @ np.log(chosen.rate_ratio))
     assert ((held_out - predicted) ** 2 / predicted).mean() < 1.5
 

@@ -76,7 +76,9 @@ def test_age_interaction_model(spark, larger_sample, panel):
     design = main_design(panel)
     for left, right in [("own", "household"), ("own", "age"), ("household", "age")]:
         design[f"{left}_x_{right}"] = design[left] * design[right]
-    assert_poisson(adjusted.age_interaction_model(spark, larger_sample), design, panel.overdose_case)
+    assert_poisson(
+        adjusted.age_interaction_model(spark, larger_sample), design, panel.overdose_case
+    )
 
 
 def test_potency_quantity_model(spark, larger_sample, panel):
@@ -85,7 +87,9 @@ def test_potency_quantity_model(spark, larger_sample, panel):
     design["potency"] = np.log2(dosed.fam_mme / dosed.fam_units / 5)
     design["quantity"] = np.log2(dosed.fam_units / 30)
     design = design.fillna(0).eval("potency_x_quantity = potency * quantity")
-    assert_poisson(adjusted.potency_quantity_model(spark, larger_sample), design, panel.overdose_case)
+    assert_poisson(
+        adjusted.potency_quantity_model(spark, larger_sample), design, panel.overdose_case
+    )
 
 
 def test_risk_factor_model(spark, larger_sample, panel):
@@ -126,7 +130,9 @@ def test_propensities_weights_and_weighted_rates(spark, larger_sample, panel):
     *_, propensity = reweighted_least_squares(design, exposed, logistic=True)
     weight = np.where(exposed, exposed.mean() / propensity, (1 - exposed.mean()) / (1 - propensity))
 
-    found = adjusted.exposure_propensity(spark, larger_sample).sort("enrolid", "first_date").toArrow()
+    found = adjusted.exposure_propensity(spark, larger_sample).sort(
+        "enrolid", "first_date"
+    ).toArrow()
     np.testing.assert_array_equal(found["prior_opioid_fam_expose"], exposed)
     np.testing.assert_allclose(found["propensity"], propensity, rtol=1e-8)
     np.testing.assert_allclose(found["weight"], weight, rtol=1e-8)

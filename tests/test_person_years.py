@@ -14,7 +14,9 @@ from kinrisk.sources.tables import literal_table
 
 # March 2011 through November 2012, which takes in a new year and a leap day.
 CALENDAR = Calendar(2011 * 12 + 2, 2012 * 12 + 10)
-STARTS = [date(m // 12, m % 12 + 1, 1) for m in range(CALENDAR.first_month, CALENDAR.last_month + 2)]
+STARTS = [
+    date(m // 12, m % 12 + 1, 1) for m in range(CALENDAR.first_month, CALENDAR.last_month + 2)
+]
 MONTHS = [(first, following - timedelta(1)) for first, following in zip(STARTS, STARTS[1:])]
 DAYS = [date(2010, 1, 1) + timedelta(n) for n in range(1150)]
 

@@ -12,6 +12,7 @@ from kinrisk.operators.exposure import own_exposure
 from kinrisk.operators.people import exclude_cohort, restrict_to_cohort
 from kinrisk.operators.person_years import merge_masks
 from kinrisk.plans.study import Study
+from kinrisk.sources.scratch import materialize
 
 PANEL_JOBS = [
     "exposure_panel",
@@ -51,7 +52,9 @@ def session_settings(spark, settings):
 
 @pytest.fixture(autouse=True)
 def as_if_tables_were_large(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999
+    }
     with session_settings(spark, settings):
         yield
 
@@ -90,6 +93,11 @@ def test_only_a_table_of_small_known_size_is_broadcast(spark):
     assert "BroadcastHashJoin" not in plan_with(10**9)
 
 
+def test_a_cohort_of_many_rows_in_small_files_is_not_broadcast(spark):
+    repeats = materialize(spark.range(frames.MAX_BROADCAST_ROWS + 1).selectExpr("7L AS enrolid"))
+    assert "Broadcast" not in plan_of(restrict_to_cohort(spark.range(9).toDF("enrolid"), repeats))
+
+
 def test_a_hot_person_shrinks_before_the_first_shuffle(spark):
     day = "date_add(DATE '2001-01-01', int(id % 7000)) AS svcdate"
     fills = spark.range(0, 1_000_000, numPartitions=4).selectExpr("101L AS enrolid", day)
@@ -105,7 +113,9 @@ def test_a_hot_person_shrinks_before_the_first_shuffle(spark):
 @pytest.mark.parametrize("match", [restrict_to_cohort, exclude_cohort])
 def test_a_hot_person_is_split_when_the_cohort_is_too_large_to_broadcast(spark, monkeypatch, match):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
-    claims = spark.range(300_000).selectExpr("IF(id % 3 = 0, 7, id) AS enrolid", "xxhash64(id) AS x")
+    claims = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS enrolid", "xxhash64(id) AS x"
+    )
     cohort = spark.range(1000).toDF("enrolid")
     scaled_down = {
         "spark.sql.shuffle.partitions": 64,

@@ -67,7 +67,9 @@ def test_controls_are_equally_likely_and_independent_of_row_order(spark):
         for year in range(1900, 2000)
         for person in people
     ]
-    orders = literal_table(spark, rows, YEARS), literal_table(spark, rows[::-1], YEARS).repartition(5)
+    orders = literal_table(spark, rows, YEARS), literal_table(
+        spark, rows[::-1], YEARS
+    ).repartition(5)
     first, second = (sampling.risk_set_sample(y, ["sex"], "filled").collect() for y in orders)
     assert sorted(first) == sorted(second)
 
@@ -107,14 +109,18 @@ def test_exact_quantiles_with_ties_and_values_of_any_size(spark):
     assert exact_quantiles(frequencies, ["scope"], range(1, 9), 8).first().cuts == expected.tolist()
 
 
-def test_approximate_quantiles_are_real_doses_of_nearly_the_right_rank(spark, larger_sample):
-    fills = table(larger_sample, "opioid_fills").query("metqty > 0")
+@pytest.mark.parametrize("tables", ["awkward", "larger_sample"])
+def test_approximate_quantiles_are_real_doses_of_nearly_the_right_rank(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    fills = table(folder, "opioid_fills").query("metqty > 0")
     drugs = "SELECT ndcnum, (strength * mme_factor)::DOUBLE AS potency FROM drug_dictionary"
-    fills = fills.merge(run_sql(larger_sample, drugs).to_pandas().query("potency > 0"))
-    rows = prescriptions.approx_dose_quantiles(spark, larger_sample).collect()
+    fills = fills.merge(run_sql(folder, drugs).to_pandas().query("potency > 0"))
+    rows = prescriptions.approx_dose_quantiles(spark, folder).collect()
     assert len(rows) == 6 * (fills.year.nunique() + 1)
     for row in rows:
-        doses = (fills if row.year is None else fills[fills.year == row.year]).eval("metqty * potency")
+        doses = (
+            fills if row.year is None else fills[fills.year == row.year]
+        ).eval("metqty * potency")
         assert row.n_fills == len(doses) and (doses == row.mme).any()
         assert 100 * (doses < row.mme).mean() <= row.percent + 0.5
         assert 100 * (doses <= row.mme).mean() >= row.percent - 0.5

@@ -16,7 +16,7 @@ from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
 from kinrisk.sources.code_tables import read_code_table, write_code_table
 from kinrisk.sources.scratch import materialize, shared_folder
-from kinrisk.sources.sqlite_shards import DELIVERED, ingest_shards
+from kinrisk.sources.sqlite_shards import ingest_shards
 from kinrisk.sources.stages import write_claims
 from kinrisk.sources.tables import InputError, literal_table, read_claims, read_table
 from tests.faults import Stop, stop_before_publishing
@@ -25,13 +25,16 @@ from tests.made_up import OPIOID
 # Made-up claims as they lie in a delivered database.
 FULL_CLAIM = (2**62 + 1, "00012 ", 11354, 2, 30, 1.5, -60.0, 0, -1)
 NULL_CLAIM = (None,) * 9
+CLAIM_COLUMNS = "enrolid ndcnum svcdate month daysupp qty metqty refill pddate".split()
 
 
-def write_database(path, tables, columns=DELIVERED.names):
+def write_database(path, tables, columns=CLAIM_COLUMNS):
     with closing(sqlite3.connect(path)) as database, database:
         for table, rows in tables.items():
             database.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
-            database.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", rows)
+            database.executemany(
+                f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", rows
+            )
 
 
 def numbered_claims(count):
@@ -66,13 +69,31 @@ def test_the_vendor_dictionary_is_reduced_to_listed_drugs(spark, awkward, tmp_pa
 
 def test_databases_load_with_types_repeats_and_nulls(spark, tmp_path):
     claims = [FULL_CLAIM, FULL_CLAIM, NULL_CLAIM]
-    write_database(tmp_path / "a.db", {"rx_core_ccae_01": claims, "rx_core_mdcr_01": [], "x": claims})
+    write_database(
+        tmp_path / "a.db", {"rx_core_ccae_01": claims, "rx_core_mdcr_01": [], "x": claims}
+    )
     typed = (2**62 + 1, "00012 ", date(2001, 2, 1), 2, 30, 1.5, -60.0, 0, date(1969, 12, 31))
     loaded = ingest_shards(spark, str(tmp_path), str(tmp_path / "claims")).collect()
     assert Counter(loaded) == {(*typed, "ccae", 2001): 2, (*NULL_CLAIM, "ccae", 2001): 1}
     assert list(tmp_path.glob("claims/data/*/*year=2001/source=ccae/*.parquet"))
 
 
+def test_enrollment_tables_load_under_the_study_id(spark, tmp_path):
+    columns = ["ENROLID", "DTSTART", "DTEND", "EGEOLOC", "MSA", "PLANTYP"]
+    write_database(
+        tmp_path / "a.db", {"enrollment_detail_ccae_01": [(7, 11354, 11381, 4, None, 1)]}, columns
+    )
+    write_database(
+        tmp_path / "a.db", {"enrollees_mdcr_02": [(7, " 2", "1930")]}, ["enrolid", "sex", "dobyr"]
+    )
+    detail, enrollees = (
+        ingest_shards(spark, str(tmp_path), str(tmp_path / table), table).collect()
+        for table in ("enrollment_detail", "enrollees")
+    )
+    assert detail == [(7, date(2001, 2, 1), date(2001, 2, 28), 4, None, 2001)]
+    assert enrollees == [(7, 2002, "mdcr", " 2", "1930")] and enrollees[0].new_enrolid == 7
+
+
 def test_a_table_with_gaps_in_its_row_ids_is_read_in_many_slices(spark, tmp_path):
     write_database(tmp_path / "a.db", {"rx_core_mdcr_20": numbered_claims(100)})
     with closing(sqlite3.connect(tmp_path / "a.db")) as database, database:
@@ -96,7 +117,7 @@ def test_each_file_is_stored_once_across_stops_and_later_deliveries(spark, tmp_p
 
 
 def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
-    write_database(tmp_path / "a.db", {"rx_core_ccae_01": []}, columns=DELIVERED.names[:-1])
+    write_database(tmp_path / "a.db", {"rx_core_ccae_01": []}, columns=CLAIM_COLUMNS[:-1])
     with pytest.raises(InputError, match="rx_core_ccae_01 in .*a.db lacks pddate"):
         ingest_shards(spark, str(tmp_path), str(tmp_path / "claims"))
 

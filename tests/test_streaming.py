@@ -61,7 +61,9 @@ class Feed:
     def exposed_overdoses(self):
         opioids = filter_by_codes(self.stream("rx_claims"), "ndcnum", self.inputs.opioid_codes)
         crosswalk = self.inputs.table("crosswalk")
-        return overdoses.stream_exposed_overdoses(opioids, self.encounters(), crosswalk, self.output)
+        return overdoses.stream_exposed_overdoses(
+            opioids, self.encounters(), crosswalk, self.output
+        )
 
     def replay_awkward_tables(self, start, stop_at=None):
         """Deliver all rows in three random parts, with a restart and a batch that runs twice."""
@@ -76,7 +78,9 @@ class Feed:
         self.deliver(**parts[1])
         self.deliver(**parts[2])
         if stop_at:
-            with stop_before_publishing(stop_at), pytest.raises(StreamingQueryException, match="Stop"):
+            with stop_before_publishing(stop_at), pytest.raises(
+                StreamingQueryException, match="Stop"
+            ):
                 start().result()
         return start().result()
 

@@ -26,7 +26,9 @@ PEOPLE = [
     (401, "2010-01-01", "2011-12-31", 1975, 2, True),
     (501, "2010-01-01", "2010-06-20", 1985, 1, True),
 ]
-FILLS = {101: ["2010-01-30", "2010-06-01"], 201: ["2010-12-15"], 202: ["2010-08-01"], 401: ["2010-12-15"]}
+FILLS = {
+    101: ["2010-01-30", "2010-06-01"], 201: ["2010-12-15"], 202: ["2010-08-01"], 401: ["2010-12-15"]
+}
 
 # Made-up overdoses: id, admission, discharge, inpatient, expected gap, expected to be incident.
 EVENTS = [
@@ -57,7 +59,9 @@ def folder(tmp_path_factory):
         "spells": periods,
         "enrollment_detail": periods,
         "crosswalk": list({row["enrolid"]: row for row in periods}.values()),
-        "enrollees": [row | {"dobyr": str(row["dobyr"]), "sex": str(row["sex"])} for row in periods],
+        "enrollees": [
+            row | {"dobyr": str(row["dobyr"]), "sex": str(row["sex"])} for row in periods
+        ],
         "rx_claims": [fill(person, when) for person, days in FILLS.items() for when in days],
         "opioid_code_lists": [{"ndcnum": OPIOID, "list_name": "A"}],
         "inpatient_visits": [visit for visit in visits if visit["inpatient"]],

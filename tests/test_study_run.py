@@ -18,7 +18,9 @@ from tests.made_up import OPIOID, fill, write_records, write_tables
 
 
 def attempts(output):
-    return {stage.name: sum(path.is_dir() for path in stage.iterdir()) for stage in output.iterdir()}
+    return {
+        stage.name: sum(path.is_dir() for path in stage.iterdir()) for stage in output.iterdir()
+    }
 
 
 def saved_data(stage):
@@ -52,7 +54,9 @@ def test_a_rerun_stores_no_fill_twice_and_notices_new_claims(spark, tmp_path):
     assert [study.extract_fills(spark, folder, str(output)).count() for _ in range(2)] == [3, 3]
     assert attempts(output) == {"fills": 1, "fill_dictionary": 1}
 
-    write_records(tmp_path / "in/rx_claims.parquet", "rx_claims", [*claims, fill(102, "2012-01-01")])
+    write_records(
+        tmp_path / "in/rx_claims.parquet", "rx_claims", [*claims, fill(102, "2012-01-01")]
+    )
     assert study.extract_fills(spark, folder, str(output)).count() == 4
 
 
@@ -79,7 +83,9 @@ def test_the_code_set_is_published_as_csv_with_a_header(spark, empty, tmp_path):
 def test_unusable_inputs_are_reported_together_before_any_work(spark, tmp_path):
     folder = write_tables(tmp_path / "in", {})
     spells = pq.read_table(f"{folder}/spells.parquet")
-    broken = spells.drop_columns(["dtend", "sex"]).append_column("sex", spells["sex"].cast("string"))
+    broken = spells.drop_columns(["dtend", "sex"]).append_column(
+        "sex", spells["sex"].cast("string")
+    )
     pq.write_table(broken, f"{folder}/spells.parquet")
     with pytest.raises(InputError, match="spells lacks column dtend; spells.sex is string"):
         study.study_run(spark, folder, str(tmp_path / "out"))

@@ -18,7 +18,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("table", JOBS)
-def test_a_stopped_merge_leaves_the_old_table_and_finishes_on_restart(spark, awkward, tmp_path, table):
+def test_a_stopped_merge_leaves_the_old_table_and_finishes_on_restart(
+    spark, awkward, tmp_path, table
+):
     def run(*years):
         return JOBS[table](spark, awkward, str(tmp_path), delivery_years=years)
 
@@ -47,15 +49,21 @@ def test_a_late_claim_rewrites_only_its_own_year(spark, tmp_path):
 
 def test_regrouping_the_years_of_applied_deliveries_counts_nothing_twice(spark, awkward, tmp_path):
     updates.merge_late_claims(spark, awkward, str(tmp_path), delivery_years=[2010, 2017])
-    regrouped = updates.merge_late_claims(spark, awkward, str(tmp_path), delivery_years=[2012, 2020])
+    regrouped = updates.merge_late_claims(
+        spark, awkward, str(tmp_path), delivery_years=[2012, 2020]
+    )
     assert_matches_sql(regrouped, awkward, definition("fill_months"))
 
 
 def test_a_late_record_unites_spells_that_ended_in_different_years(spark, tmp_path):
     periods = [("2009-01-01", "2009-12-31", 2009), ("2010-02-01", "2012-05-31", 2010)]
     periods.append(("2010-01-01", "2010-01-31", 2020))
-    detail = [{"new_enrolid": 1, "dtstart": day(a), "dtend": day(b), "year": y} for a, b, y in periods]
-    spells = updates.extend_enrollment_spells(spark, write_tables(tmp_path, {"enrollment_detail": detail}))
+    detail = [
+        {"new_enrolid": 1, "dtstart": day(a), "dtend": day(b), "year": y} for a, b, y in periods
+    ]
+    spells = updates.extend_enrollment_spells(
+        spark, write_tables(tmp_path, {"enrollment_detail": detail})
+    )
     assert spells.collect() == [(1, None, None, day("2009-01-01"), day("2012-05-31"), 3)]
 
 
@@ -65,7 +73,9 @@ def test_the_backfilled_store_equals_a_fresh_build_and_stays_as_it_is(spark, awk
     stored = table.read()
     flags = "enrolid, first_date, prior_opioid AS own, prior_opioid_fam_expose AS fam"
     fresh = f"SELECT {flags} FROM ({definition('exposure_panel')})"
-    assert_matches_sql(person_months(stored).select("enrolid", "first_date", "own", "fam"), awkward, fresh)
+    assert_matches_sql(
+        person_months(stored).select("enrolid", "first_date", "own", "fam"), awkward, fresh
+    )
 
     assert updates.backfill_added_codes(spark, awkward, str(tmp_path)).isEmpty()
     assert set(table.read().inputFiles()) == set(stored.inputFiles())
