@@ -63,3 +63,9 @@ COMEDICATIONS = ("benzodiazepine", "stimulant", "antidepressant")
 # Monthly morphine milligram equivalents at which the second and third dose band begin.
 OWN_DOSE_CUTS = (120, 225)
 HOUSEHOLD_DOSE_CUTS = (200, 600)
+
+# The MME per pill, patch or ml from which an opioid is of high potency.
+HIGH_POTENCY = 10
+
+# Monthly units at which 'some' and 'many' begin.
+QUANTITY_CUTS = (30, 90)

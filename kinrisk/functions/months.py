@@ -30,9 +30,8 @@ def first_day(month: str) -> Column:
 
 def months_covered(start: str, end: str) -> MonthSpan:
     """The months that lie wholly inside the period from ``start`` through ``end``."""
-    return MonthSpan(
-        month_index(f"date_sub({start}, 1)", 1), month_index(f"date_add({end}, 1)", -1)
-    )
+    day_before, day_after = f"date_sub({start}, 1)", f"date_add({end}, 1)"
+    return MonthSpan(month_index(day_before, 1), month_index(day_after, -1))
 
 
 def months_following(day: str, max_days: str | int, min_days: int = 0) -> MonthSpan:

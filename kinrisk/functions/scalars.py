@@ -24,6 +24,11 @@ def positive(amount: str) -> Column:
     return F.when(F.col(amount) > 0, F.col(amount))
 
 
+def is_blank(text: str) -> Column:
+    """Whether text is null, empty or only spaces."""
+    return F.coalesce(F.trim(text), F.lit("")) == ""
+
+
 def small_integer(text: str) -> Column:
     """One to four ASCII digits, with outer spaces allowed, as an integer. Other text gives null."""
     digits = F.trim(text)

@@ -104,9 +104,9 @@ def _undosed_rate(cells: DataFrame, covariates: Terms, fit: Fit) -> tuple[float,
     log_rate = linear_predictor(covariates, fit.coefficients[: len(covariates)])
     expected = F.col("expected")
     sums = cells.withColumn("expected", F.col("n_enroll") * F.exp(log_rate)).agg(
-        F.sum("n_enroll"), F.sum(expected), *(
-            F.sum(expected * term) for term in covariates.values()
-        )
+        F.sum("n_enroll"),
+        F.sum(expected),
+        *(F.sum(expected * term) for term in covariates.values()),
     )
     months, cases, *weighted_terms = np.array(sums.first(), dtype=float)
     return np.log(PER_PERSON_MONTHS * cases / months), np.array(weighted_terms) / cases

@@ -43,9 +43,8 @@ class PoissonCells:
         if self.n_cases == 0:
             return Fit.undefined(len(names))
         known = start if len(start) else [np.log(self.n_cases / self.n_months)]
-        return maximize(
-            partial(self.derivatives, names), np.pad(known, (0, len(names) - len(known)))
-        )
+        coefficients = np.pad(known, (0, len(names) - len(known)))
+        return maximize(partial(self.derivatives, names), coefficients)
 
 
 @contextmanager
@@ -72,9 +71,8 @@ def fit_logistic(cells: DataFrame, outcome: str, terms: Terms) -> Fit:
         log_odds = np.log((events + 0.5) / (trials - events + 0.5))
 
         def evaluate(coefficients: np.ndarray) -> Derivatives:
-            return Derivatives.unpack(
-                total(rows, partial(_logistic_sums, coefficients)), len(terms)
-            )
+            sums = total(rows, partial(_logistic_sums, coefficients))
+            return Derivatives.unpack(sums, len(terms))
 
         return maximize(evaluate, np.pad([log_odds], (0, len(terms) - 1)))
 
@@ -112,10 +110,8 @@ def fit_hazards(cells: DataFrame, risk_set: Column, n_risk_sets: int, terms: Ter
 
 def linear_predictor(terms: Terms, coefficients: Sequence[float]) -> Column:
     """The sum of the terms times their coefficients."""
-    products = (
-        term * float(value) for term, value in zip(terms.values(), coefficients, strict=True)
-    )
-    return sum(products, F.lit(0.0))
+    pairs = zip(terms.values(), coefficients, strict=True)
+    return sum((term * float(value) for term, value in pairs), F.lit(0.0))
 
 
 def clustered_covariance(cells: DataFrame, cluster: str, terms: Terms, fit: Fit) -> np.ndarray:

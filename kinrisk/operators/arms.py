@@ -112,9 +112,8 @@ def case_attrition(
     """Count the person-months of ``cases`` per year and ``fate``: 'counted', or why not."""
     calendar = config.arm_calendar
     enrolled = merge_masks(enrolled_masks(cohort, calendar))
-    checked = cases.withColumn("year", F.year("first_date")).join(
-        enrolled, ["enrolid", "year"], "left"
-    )
+    dated = cases.withColumn("year", F.year("first_date"))
+    checked = dated.join(enrolled, ["enrolid", "year"], "left")
     checked = flag_membership(checked, crosswalk.where("in_cohort"), "on_roster")
     checked = flag_membership(checked, cohort, "has_spell")
     in_calendar = month_index("first_date").between(calendar.first_month, calendar.last_month)
@@ -136,9 +135,8 @@ def stack_panels(background: DataFrame, case: DataFrame) -> DataFrame:
 
 def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
     """Add up the counts of both arms, stratum by stratum."""
-    background = with_age(background_counts).selectExpr(
-        *STRATUM, "0 AS n_overdose", "n AS n_enroll"
-    )
+    no_cases = ("0 AS n_overdose", "n AS n_enroll")
+    background = with_age(background_counts).selectExpr(*STRATUM, *no_cases)
     pooled = pool_person_time(background.unionByName(case_counts), *STRATUM)
     return pooled.select(*case_counts.columns)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrisk.functions.categories import first_match
-from kinrisk.functions.scalars import positive
+from kinrisk.functions.scalars import flag, positive
 from kinrisk.operators.claims import SHARD
 from kinrisk.operators.codes import (
     code_differences,
@@ -31,18 +31,12 @@ def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataF
         "n_other_year": F.year("svcdate") != F.col("year"),
         "n_paid_late": F.datediff("pddate", "svcdate") > 90,
     }
+    counts = (F.sum(flag(test) * copies).alias(name) for name, test in defects.items())
     distinct_claims = claims.groupBy(*claims.columns).count()
     findings = (
         with_product(distinct_claims, dictionary, F.lit(True).alias("in_dictionary"))
         .groupBy(*SHARD)
-        .agg(
-            F.sum(copies).alias("n_claims"),
-            F.sum(copies - 1).alias("n_repeats"),
-            *(
-                F.sum(F.when(test, copies).otherwise(0)).alias(name)
-                for name, test in defects.items()
-            ),
-        )
+        .agg(F.sum(copies).alias("n_claims"), F.sum(copies - 1).alias("n_repeats"), *counts)
     )
     unenrolled = _count_unenrolled(claims, spells)
     return findings.join(unenrolled, list(SHARD), "left").fillna(0, ["n_unenrolled"])
@@ -50,9 +44,7 @@ def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataF
 
 def _count_unenrolled(claims: DataFrame, spells: DataFrame) -> DataFrame:
     """Both sides of the join are reduced to days first, so a hot person stays small on either."""
-    days = claims.dropna(subset=["enrolid", "svcdate"]).groupBy(
-        *SHARD, "enrolid", "svcdate"
-    ).count()
+    days = claims.groupBy(*SHARD, "enrolid", "svcdate").count().dropna()
     uncovered = outside_enrollment(days, merge_periods(spells, ["enrolid"]), F.col("svcdate"))
     return uncovered.groupBy(*SHARD).agg(F.sum("count").alias("n_unenrolled"))
 

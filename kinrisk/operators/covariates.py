@@ -45,15 +45,16 @@ def weighted_index(weights: Mapping[str, int]) -> Column:
     return sum((F.col(name) * weight for name, weight in weights.items() if weight), F.lit(0))
 
 
-def comedication_masks(
-    claims: DataFrame, dictionary: DataFrame, calendar: Calendar, classes: Collection[
-        str
-    ], days: int
+def drug_class_masks(
+    claims: DataFrame, drugs: DataFrame, calendar: Calendar, classes: Collection[str], days: int
 ) -> DataFrame:
-    """Per therapeutic class, the months that start 0 to ``days`` days after such a claim."""
-    drugs = dictionary.where(F.col("thercls").isin(list(classes))).select("ndcnum", "thercls")
+    """Per class, the months that start 0 to ``days`` days after a claim of one of its drugs.
+
+    ``drugs`` gives the class ``thercls`` of each ``ndcnum``. A drug may be in several classes.
+    """
+    wanted = drugs.where(F.col("thercls").isin(list(classes))).select("ndcnum", "thercls")
     flags = {name: F.col("thercls") == name for name in classes}
-    return fill_masks(lookup(claims, drugs, ["ndcnum"]), calendar, days, flags)
+    return fill_masks(lookup(claims, wanted, ["ndcnum"]), calendar, days, flags)
 
 
 def with_area(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -114,14 +115,10 @@ def balance_table(
             "std_difference": F.try_divide(exposed["mean"] - unexposed["mean"], spread),
         }
 
+    def group(value: int) -> Column:
+        return F.first(F.when(F.col(exposure) == value, F.struct(*names)), ignorenulls=True)
+
     names = [*measures, *flags]
     groups = panel.groupBy(exposure).agg(*(summary(name).alias(name) for name in names))
-    side_by_side = groups.agg(
-        *(
-            F.first(
-                F.when(F.col(exposure) == value, F.struct(*names)), ignorenulls=True
-            ).alias(side)
-            for side, value in (("exposed", 1), ("unexposed", 0))
-        )
-    )
+    side_by_side = groups.agg(group(1).alias("exposed"), group(0).alias("unexposed"))
     return side_by_side.select(fan_out(map(comparison, names)))

@@ -8,17 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
-from kinrisk.functions.months import by_month, months_following
 from kinrisk.functions.scalars import positive
+from kinrisk.operators.exposure import attach_exposure, fill_years
 from kinrisk.operators.frames import lookup
-from kinrisk.operators.households import (
-    HOUSEHOLD_YEAR,
-    household_records,
-    housemate_records,
-    own_records,
-    with_household_id,
-)
-from kinrisk.operators.person_years import split_by_year
+from kinrisk.operators.households import housemate_records, own_records
 
 UNKNOWN = "unknown"
 
@@ -66,7 +59,7 @@ def unit_potency(fills: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def household_dose(years: DataFrame, fills: DataFrame, calendar: Calendar, days: int) -> DataFrame:
-    """Add the monthly values ``own_mme``, ``own_units``, ``fam_mme`` and ``fam_units``.
+    """Add both exposure masks and monthly ``own_mme``, ``own_units``, ``fam_mme``, ``fam_units``.
 
     ``fills`` comes from :func:`unit_potency`. Housemates' doses are added up directly. Taking the
     person's own dose from a household total would leave rounding residue where the answer is zero.
@@ -103,16 +96,9 @@ def household_dose_by_unit(
 def _with_dose_records(
     years: DataFrame, fills: DataFrame, calendar: Calendar, days: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    dosed = fills.dropna(subset=["enrolid", "total_mme"])
-    per_person = (
-        split_by_year(dosed, months_following("svcdate", days), calendar)
-        .groupBy("enrolid", "year", *by)
-        .agg(
-            by_month("sum", "total_mme", "months").alias("mme"),
-            by_month("sum", "units", "months").alias("units"),
-        )
-    )
-    return with_household_id(years).join(household_records(per_person), HOUSEHOLD_YEAR, "left")
+    mme = F.col("total_mme")
+    dosed = fills.withColumns({"mme": mme, "units": F.when(mme.isNotNull(), F.col("units"))})
+    return attach_exposure(years, fill_years(dosed, calendar, days, by, amounts=["mme", "units"]))
 
 
 def _monthly_total(records: Column, measure: str) -> Column:

@@ -19,13 +19,10 @@ STAY = ("admdate", "disdate", "inpatient")
 
 def unify_encounters(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     """The dated diagnoses of both care settings. An outpatient visit is a stay of one day."""
-    stays = inpatient.selectExpr(
-        "new_enrolid", "dx", "admdate", "disdate", "1 AS inpatient", "false AS emergency"
-    )
-    visits = outpatient.selectExpr(
-        "new_enrolid", "dx", "svcdate AS admdate", "svcdate AS disdate", "0 AS inpatient", "emergency"
-    )
-    return stays.unionByName(visits).where(F.col("admdate").isNotNull())
+    shared, one_day = ("new_enrolid", "dx"), ("svcdate AS admdate", "svcdate AS disdate")
+    stays = inpatient.selectExpr(*shared, "admdate", "disdate", "1 AS inpatient")
+    visits = outpatient.selectExpr(*shared, *one_day, "0 AS inpatient", "emergency")
+    return stays.unionByName(visits, allowMissingColumns=True).where(F.col("admdate").isNotNull())
 
 
 def distinct_events(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
-from kinrisk.functions.months import first_day, months_following
+from kinrisk.functions.months import by_month, first_day, months_following
 from kinrisk.functions.scalars import flag, household_id
 from kinrisk.operators.frames import fan_out
 from kinrisk.operators.households import (
@@ -18,7 +18,7 @@ from kinrisk.operators.households import (
     own_records,
     with_household_id,
 )
-from kinrisk.operators.person_years import flag_masks, merge_masks
+from kinrisk.operators.person_years import MASK, flag_masks, split_by_year
 
 OWN = "prior_opioid"
 HOUSEHOLD = "prior_opioid_fam_expose"
@@ -49,26 +49,39 @@ def with_months_reached(fills: DataFrame, day: str, days: int) -> DataFrame:
     return reached.withColumn("first_date", first_day("reached")).drop("reached")
 
 
+def fill_years(
+    fills: DataFrame,
+    calendar: Calendar,
+    days: int,
+    by: Sequence[str] = (),
+    amounts: Sequence[str] = (),
+) -> DataFrame:
+    """Per person, year and value of ``by``: the ``months`` exposed and monthly sums of amounts."""
+    sums = (by_month("sum", amount, "months").alias(amount) for amount in amounts)
+    return (
+        split_by_year(fills.dropna(subset="enrolid"), months_following("svcdate", days), calendar)
+        .groupBy("enrolid", "year", *by)
+        .agg(F.bit_or("months").alias("months"), *sums)
+    )
+
+
 def attach_exposure(
-    years: DataFrame, fills: DataFrame, calendar: Calendar, days: int, by: str | None = None
+    years: DataFrame, filled: DataFrame, by: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
-    """Add ``own_fill`` and ``housemate_fill`` masks to the person-years of households with fills.
+    """Add both exposure masks to person-years, and their household's ``records`` of ``filled``.
 
-    With ``by``, a column of ``fills``, a person-year repeats for each value in its household.
+    ``filled`` comes from :func:`fill_years`. With ``by``, a person-year repeats for each value in
+    its household. An inner join keeps only the households that have fills.
     """
-    attributes = [by] if by else []
-    span = months_following("svcdate", days)
-    reached = flag_masks(fills, span, calendar, {"filled": F.lit(True)}, keep=attributes)
-    households = household_records(merge_masks(reached, ["enrolid", *attributes]), attributes)
 
     def union(records: Column) -> Column:
-        return F.aggregate(records, F.lit(0), lambda seen, row: seen.bitwiseOR(row.filled_months))
+        months = F.aggregate(records, F.lit(0), lambda seen, record: seen.bitwiseOR(record.months))
+        return F.coalesce(months, F.lit(0))
 
-    masks = {
-        "own_fill_months": union(own_records()),
-        "housemate_fill_months": union(housemate_records()),
-    }
-    return with_household_id(years).join(households, HOUSEHOLD_YEAR).withColumns(masks)
+    joined = with_household_id(years).join(household_records(filled, by), HOUSEHOLD_YEAR, how)
+    return joined.withColumns(
+        {OWN + MASK: union(own_records()), HOUSEHOLD + MASK: union(housemate_records())}
+    )
 
 
 def fills_in_lookback(
@@ -128,14 +141,11 @@ def case_crossover(cases: DataFrame, fills: DataFrame, days: int, shift_days: in
 
     Returns the two-by-two table and the matched odds ratio, for own and for household fills.
     """
-    pairs = fills_in_lookback(
-        cases, "index_date", household_fills(fills), days + shift_days, "left"
-    )
+    reach, days_before = days + shift_days, F.col("days_before")
+    pairs = fills_in_lookback(cases, "index_date", household_fills(fills), reach, "left")
     own = F.col("filler_enrolid") == F.col("enrolid")
     scopes = {"own": own, "household": ~own}
-    periods = {
-        "hazard": F.col("days_before") <= days, "control": F.col("days_before") >= shift_days
-    }
+    periods = {"hazard": days_before <= days, "control": days_before >= shift_days}
     per_case = pairs.groupBy("enrolid").agg(
         *(
             (F.count_if(in_scope & in_period) > 0).alias(f"{scope}_{period}")

@@ -36,9 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     found = {name: f"found_{name}" for name in on}
     same_hash = F.xxhash64(*found) == F.xxhash64(*found.values())
     # Written as a range, because Spark would make an equality part of the join key again.
-    same_values = [
-        F.expr(f"{name} >= {other} AND {name} <= {other}") for name, other in found.items()
-    ]
+    same_values = [F.expr(f"{name} >= {found[name]} AND {name} <= {found[name]}") for name in on]
     small = broadcast_if_small(table.withColumnsRenamed(found))
     return rows.join(small, [same_hash, *same_values], how).drop(*found.values())
 

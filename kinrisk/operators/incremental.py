@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
 from kinrisk.functions.scalars import positive
-from kinrisk.operators.exposure import attach_exposure
+from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_years
 from kinrisk.operators.intervals import merge_condensed
 from kinrisk.operators.person_years import mask, person_months
 from kinrisk.sources.scratch import cached, materialize
@@ -122,10 +122,10 @@ def add_exposure(
     stored = table.read().withColumnsRenamed(
         {"own_months": "old_own_months", "fam_months": "old_fam_months"}
     )
-    own, fam = raised("old_own", by="own_fill"), raised("old_fam", by="housemate_fill")
+    own, fam = raised("old_own", by=OWN), raised("old_fam", by=HOUSEHOLD)
     changed = own.bitwiseXOR(mask("old_own")).bitwiseOR(fam.bitwiseXOR(mask("old_fam")))
     changes = materialize(
-        attach_exposure(stored, fills, calendar, days)
+        attach_exposure(stored, fill_years(fills, calendar, days), how="inner")
         .withColumns({"own_months": own, "fam_months": fam, "changed_months": changed})
         .select(*table.columns, *map(mask, ("old_own", "old_fam", "changed")))
         .where(mask("changed") != 0)

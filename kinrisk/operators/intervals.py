@@ -50,12 +50,11 @@ def condense_whole_months(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # A run begins at a month with records that follows one without, and lasts until the next
     # without. Irregular periods have a group per start day, and so form runs of one month.
+    until_empty_month = "int(array_position(slice(records || array(0L), month, 13), 0L)) - 1"
     runs = (
         months.selectExpr("*", "explode(sequence(1, 12)) AS month")
         .where("records[month - 1] > 0 AND coalesce(get(records, month - 2), 0) = 0")
-        .selectExpr(
-            "*", "int(array_position(slice(records || array(0L), month, 13), 0L)) - 1 AS length"
-        )
+        .withColumn("length", F.expr(until_empty_month))
     )
     last_month_end = "last_day(make_date(start_year, month + length - 1, 1))"
     return runs.selectExpr(
@@ -77,6 +76,8 @@ def merge_condensed(periods: DataFrame, keys: Sequence[str], gap_days: int = 0)
         "next_start": F.lead("dtstart").over(order),
     }
     closes_run = f"next_start IS NULL OR datediff(next_start, covered_until) > {gap_days + 1}"
+    in_earlier_runs = F.lag("records_so_far", default=0).over(order)
+    # Only the last period of each run is kept. It knows where the run ends and the next begins.
     return (
         periods.withColumns(running)
         .where(closes_run)
@@ -84,9 +85,7 @@ def merge_condensed(periods: DataFrame, keys: Sequence[str], gap_days: int = 0)
             *keys,
             F.coalesce(F.lag("next_start").over(order), "first_start").alias("dtstart"),
             F.col("covered_until").alias("dtend"),
-            (
-                F.col("records_so_far") - F.lag("records_so_far", 1, 0).over(order)
-            ).alias("n_records"),
+            (F.col("records_so_far") - in_earlier_runs).alias("n_records"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.functions.categories import first_match
-from kinrisk.functions.scalars import flag, small_integer
+from kinrisk.functions.scalars import flag, is_blank, small_integer
 from kinrisk.operators.frames import broadcast_if_small
 
 # Codes used by the enrollment tables, for ``sex`` and for ``emprel``.
@@ -74,11 +74,8 @@ def resolve_demographics(records: DataFrame, count_conflicts: bool = False) -> D
 def validate_enrollees(enrollees: DataFrame) -> DataFrame:
     """Type ``sex`` and ``dobyr``, keep their text as ``raw_*`` and name the first ``problem``."""
     sex, dobyr = F.col("sex"), F.col("dobyr")
-    no_sex, no_dobyr = (
-        F.coalesce(F.trim(raw), F.lit("")) == "" for raw in ("raw_sex", "raw_dobyr")
-    )
     problems = {
-        "missing": no_sex | no_dobyr,
+        "missing": is_blank("raw_sex") | is_blank("raw_dobyr"),
         "unreadable": sex.isNull() | dobyr.isNull(),
         "out_of_range": ~sex.isin(MALE, FEMALE) | (dobyr > F.col("year")),
     }

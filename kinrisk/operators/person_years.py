@@ -64,12 +64,11 @@ def flag_masks(
     calendar: Calendar,
     flags: Mapping[str, Column],
     person: str = "enrolid",
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Person, year and one mask per flag: the row's span if it meets the flag's condition."""
     masks = (F.when(test, F.col("months")).alias(name + MASK) for name, test in flags.items())
     known = rows.where(F.col(person).isNotNull())
-    return split_by_year(known, span, calendar).select(person, "year", *keep, *masks)
+    return split_by_year(known, span, calendar).select(person, "year", *masks)
 
 
 def merge_masks(
@@ -87,8 +86,7 @@ def person_months(years: DataFrame, within: str = "enrolled") -> DataFrame:
     element, both under the name without the suffix.
     """
     return (
-        years.where(mask(within) != 0)
-        .selectExpr("*", "explode(sequence(1, 12)) AS month")
+        years.selectExpr("*", "explode(sequence(1, 12)) AS month")
         .where(f"{_month_flag(within + MASK)} = 1")
         .selectExpr(
             *map(_monthly_column, years.columns),

@@ -137,19 +137,17 @@ def classify_indication(
     diagnosed = remap_ids(per_day, crosswalk).selectExpr(
         "enrolid", "admdate AS svcdate", "admdate AS diagnosis_date", "precedence"
     )
-    # The default frame ends after the rows of the same day, so a diagnosis on the fill's day counts.
+    # The default frame takes in the whole day, so a diagnosis on the day of the fill counts.
     latest = {
         name: F.last(name, ignorenulls=True).over(_history())
         for name in ("diagnosis_date", "precedence")
     }
     recent = F.datediff("svcdate", "diagnosis_date") <= within_days
-    labels = F.lit(list(indications.values()))
+    labels, position = F.lit(list(indications.values())), F.col("precedence")
     found = {
         "diagnosis_date": F.when(recent, F.col("diagnosis_date")),
-        "condition_group": F.when(recent, F.element_at(groups, F.col("precedence"))),
-        "indication": F.when(
-            recent, F.element_at(labels, F.col("precedence"))
-        ).otherwise("unknown"),
+        "condition_group": F.when(recent, F.element_at(groups, position)),
+        "indication": F.when(recent, F.element_at(labels, position)).otherwise("unknown"),
     }
     history = stack([days.withColumn("is_fill", F.lit(True)), diagnosed]).withColumns(latest)
     return history.where("is_fill").withColumns(found).drop("is_fill", "precedence")

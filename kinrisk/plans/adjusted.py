@@ -118,7 +118,8 @@ def risk_factor_model(
 ) -> DataFrame:
     """Adjust the ratios for comorbidity, mental health, substance use, other drugs and area."""
     inputs = Inputs(spark, folder, config)
-    years = inputs.analysis_years(inputs.history(), inputs.comedication(), with_area=True)
+    drugs = inputs.comedication(with_opioids=True)
+    years = inputs.analysis_years(drugs, inputs.history(), with_area=True)
     derived = {
         "mental": F.greatest("depression", "anxiety", "mood"),
         "comorbidity_index": weighted_index(RISK_FACTOR_WEIGHTS),
@@ -142,8 +143,9 @@ def household_clustered_model(
     """Fit the adjusted exposure ratios with errors that allow for dependence within households."""
     inputs, terms = Inputs(spark, folder, config), main_terms()
     masks = map(mask, ("analysis", "overdose_case", OWN, HOUSEHOLD))
-    years = with_known_demographics(inputs.analysis_years()).select("efamid", *DEMOGRAPHICS, *masks)
-    panel = inputs.analysis_panel(materialize(years.where(mask("analysis") != 0)))
+    years = with_known_demographics(inputs.analysis_years(inputs.own_exposure()))
+    at_risk = years.where(mask("analysis") != 0).select("efamid", *DEMOGRAPHICS, *masks)
+    panel = inputs.analysis_panel(materialize(at_risk))
     fit = fit_poisson(count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS), terms)
     months = panel.withColumns({"n_enroll": F.lit(1), "n_overdose": F.col("overdose_case")})
     robust = regression.clustered_covariance(months, "efamid", terms, fit)
@@ -156,7 +158,8 @@ def index_overdose_hazard_model(
     """Estimate hazard ratios of a first overdose on calendar time, with monthly exposure."""
     inputs, calendar = Inputs(spark, folder, config), config.calendar
     outcomes = first_event_masks(inputs.first_overdoses(), calendar)
-    panel = with_known_demographics(inputs.analysis_panel(inputs.analysis_years(outcomes=outcomes)))
+    years = inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes)
+    panel = with_known_demographics(inputs.analysis_panel(years))
     cells = count_person_time(panel, "first_date", OWN, HOUSEHOLD, "age", "sex")
     terms = {name: term for name, term in main_terms().items() if name not in ("intercept", "year")}
     risk_set = month_index("first_date") - calendar.first_month
@@ -172,9 +175,8 @@ def exposure_propensity(
     inputs = Inputs(spark, folder, config)
     panel = inputs.analysis_panel(materialize(_propensity_years(inputs)))
     model, _ = _fit_propensity(panel)
-    weighted = model.weigh(
-        panel.withColumn("comorbidity_index", weighted_index(RISK_FACTOR_WEIGHTS))
-    )
+    index = weighted_index(RISK_FACTOR_WEIGHTS)
+    weighted = model.weigh(panel.withColumn("comorbidity_index", index))
     return weighted.select("enrolid", "first_date", HOUSEHOLD, "propensity", "weight")
 
 
@@ -192,16 +194,16 @@ def _poisson_table(cells: DataFrame, terms: Terms) -> DataFrame:
 
 
 def _dosed_panel(inputs: Inputs) -> DataFrame:
-    return inputs.analysis_panel(
-        inputs.with_doses(with_known_demographics(inputs.analysis_years()))
-    )
+    years = with_known_demographics(inputs.analysis_years())
+    return inputs.analysis_panel(inputs.with_doses(years))
 
 
 def _propensity_years(inputs: Inputs) -> DataFrame:
     weights = {name: weight for name, weight in RISK_FACTOR_WEIGHTS.items() if weight}
     masks = map(mask, ("analysis", "overdose_case", OWN, HOUSEHOLD, *weights))
+    years = inputs.analysis_years(inputs.own_exposure(), inputs.history(weights))
     return (
-        with_known_demographics(inputs.analysis_years(inputs.history(weights)))
+        with_known_demographics(years)
         .where(mask("analysis") != 0)
         .select("enrolid", *DEMOGRAPHICS, "dependent", "fam_size_by_month", *masks)
     )

@@ -50,13 +50,11 @@ def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = N
     checked = validate_enrollees(Inputs(spark, folder).table("enrollees"))
     typed = ("new_enrolid", "year", "source", "sex", "dobyr")
     usable, stages = F.isnull("problem"), Stages(spark, folder, output)
-    clean = stages.checkpoint(
-        "enrollees", lambda: checked.where(usable).select(*typed), ["enrollees"]
-    )
-    quarantine = stages.checkpoint(
-        "enrollee_quarantine", lambda: checked.where(~usable), ["enrollees"]
-    )
-    return stack([clean, quarantine]).select(*typed, "problem")
+    saved = [
+        stages.checkpoint("enrollees", lambda: checked.where(usable).select(*typed), ["enrollees"]),
+        stages.checkpoint("enrollee_quarantine", lambda: checked.where(~usable), ["enrollees"]),
+    ]
+    return stack(saved).select(*typed, "problem")
 
 
 def trial_extract(

@@ -75,7 +75,7 @@ def _cells(inputs: Inputs) -> DataFrame:
     housemate_flags = {f"housemate_{name}": name for name in (*of_fill, *of_day)}
     years = inputs.analysis_years(
         fill_masks(days, calendar, lookback, of_day),
-        exposures=fill_masks(fills, calendar, lookback, {OWN: F.lit(True), **of_fill}),
+        fill_masks(fills, calendar, lookback, of_fill),
         housemate_flags=housemate_flags,
         with_area=True,
     )
@@ -95,7 +95,5 @@ def _housemate_terms(*names: str) -> dict[str, Column]:
 def _region_terms(cells: DataFrame) -> dict[str, Column]:
     """An indicator for every region but the one with the most person-time."""
     sizes = cells.groupBy("region").agg(F.sum("n_enroll").alias("n_enroll")).collect()
-    largest_first = sorted(sizes, key=lambda row: (-row.n_enroll, row.region))
-    return {
-        f"region_{row.region}": flag(F.col("region") == row.region) for row in largest_first[1:]
-    }
+    others = sorted(sizes, key=lambda row: (-row.n_enroll, row.region))[1:]
+    return {f"region_{row.region}": flag(F.col("region") == row.region) for row in others}

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from kinrisk import conditions
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import covariates, dose, enrollment, events, exposure, panel, supply
-from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes
-from kinrisk.operators.frames import lookup, union_sources
+from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes, union_code_lists
+from kinrisk.operators.frames import lookup, stack, union_sources
 from kinrisk.operators.person_years import person_months
 from kinrisk.sources.tables import read_table
 
@@ -58,9 +58,7 @@ class Inputs:
     @cached_property
     def encounters(self) -> DataFrame:
         """The dated diagnoses of both care settings."""
-        return events.unify_encounters(
-            self.table("inpatient_visits"), self.table("outpatient_visits")
-        )
+        return events.unify_encounters(*map(self.table, ("inpatient_visits", "outpatient_visits")))
 
     def overdose_codes(self) -> DataFrame:
         """The code set of opioid overdose."""
@@ -103,10 +101,8 @@ class Inputs:
 
     def coverage(self, with_area: bool = False) -> DataFrame:
         """The whole population's enrollment masks, on request with the area of residence."""
-        spells = self.table("spells")
-        return enrollment.coverage_masks(
-            spells if with_area else spells.drop("msa"), self.config.calendar
-        )
+        masks = enrollment.coverage_masks(self.table("spells"), self.config.calendar)
+        return masks if with_area else masks.drop("msa")
 
     def own_exposure(self) -> DataFrame:
         """The masks of the months that follow a person's own opioid fills."""
@@ -133,26 +129,23 @@ class Inputs:
             diagnoses, self.table("crosswalk"), self.config.calendar, weights, days
         )
 
-    def comedication(self) -> DataFrame:
-        """The masks of recent prescriptions of the other drug classes that are covariates."""
-        return covariates.comedication_masks(
-            self.table("rx_claims"),
-            self.table("drug_dictionary"),
-            self.config.calendar,
-            conditions.COMEDICATIONS,
-            self.config.lookback_days,
-        )
+    def comedication(self, with_opioids: bool = False) -> DataFrame:
+        """The masks of the covariate drug classes; on request of own opioids too, in one scan."""
+        drugs, classes = self.table("drug_dictionary"), conditions.COMEDICATIONS
+        if with_opioids:
+            opioids = union_code_lists(self.opioid_codes).withColumn("thercls", F.lit(exposure.OWN))
+            drugs, classes = stack([drugs, opioids]), (*classes, exposure.OWN)
+        calendar, days = self.config.calendar, self.config.lookback_days
+        return covariates.drug_class_masks(self.table("rx_claims"), drugs, calendar, classes, days)
 
     def with_doses(self, years: DataFrame) -> DataFrame:
-        """Person-years with the monthly doses of the person and of their housemates."""
-        return dose.household_dose(
-            years, self.dosed_fills(), self.config.calendar, self.config.lookback_days
-        )
+        """Person-years with the exposure and monthly doses of the person and their housemates."""
+        calendar, days = self.config.calendar, self.config.lookback_days
+        return dose.household_dose(years, self.dosed_fills(), calendar, days)
 
     def analysis_years(
         self,
-        *covariate_masks: DataFrame,
-        exposures: DataFrame | None = None,
+        *masks: DataFrame,
         outcomes: DataFrame | None = None,
         housemate_flags: Mapping[str, str] | None = None,
         with_area: bool = False,
@@ -160,24 +153,21 @@ class Inputs:
         """The person-years behind the analysis panel, whose months are in ``analysis_months``.
 
         Args:
-            covariate_masks: Further mask tables to merge in.
-            exposures: Masks to use in place of :meth:`own_exposure`.
+            masks: The mask tables of the exposures and covariates that the analysis needs.
             outcomes: Masks to use in place of those of new overdoses.
             housemate_flags: Further flags to derive from those of housemates.
             with_area: Include the monthly ``msa``.
         """
-        parts = [
-            self.coverage(with_area),
-            self.own_exposure() if exposures is None else exposures,
-            self.new_event_masks(self.overdoses()) if outcomes is None else outcomes,
-            *covariate_masks,
-        ]
-        years = panel.household_years(parts, housemate_flags)
+        if outcomes is None:
+            outcomes = self.new_event_masks(self.overdoses())
+        years = panel.household_years([self.coverage(with_area), *masks, outcomes], housemate_flags)
         return years.withColumn("analysis_months", panel.analysis_months())
 
     def analysis_panel(self, years: DataFrame | None = None) -> DataFrame:
-        """The months at risk, in households of two or more, of :meth:`analysis_years`."""
-        return person_months(self.analysis_years() if years is None else years, within="analysis")
+        """The months at risk in households of two or more; by default with opioid exposure."""
+        if years is None:
+            years = self.analysis_years(self.own_exposure())
+        return person_months(years, within="analysis")
 
 
 def with_known_demographics(rows: DataFrame) -> DataFrame:

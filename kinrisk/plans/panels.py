@@ -12,10 +12,10 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.scalars import flag
 from kinrisk.operators import covariates
 from kinrisk.operators.dose import with_opioid_type
-from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure
+from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_years
 from kinrisk.operators.panel import count_people_and_households, household_years, person_years
 from kinrisk.operators.people import FEMALE
-from kinrisk.operators.person_years import mask, person_months
+from kinrisk.operators.person_years import person_months
 from kinrisk.plans.inputs import Inputs
 
 PERSON_MONTH = ("enrolid", "first_date")
@@ -25,9 +25,8 @@ _PANEL = (*PERSON_MONTH, "year", "efamid", "fam_size", "age", "sex", "dependent"
 def exposure_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List every fully enrolled month with household size, demographics and opioid exposure."""
     inputs = Inputs(spark, folder, config)
-    return person_months(
-        household_years([inputs.coverage(), inputs.own_exposure()])
-    ).select(*_PANEL)
+    years = household_years([inputs.coverage(), inputs.own_exposure()])
+    return person_months(years).select(*_PANEL)
 
 
 def analysis_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
@@ -51,18 +50,10 @@ def exposure_by_opioid_type(
     """Flag own and household exposure per person-month for each type of opioid in the household."""
     inputs = Inputs(spark, folder, config)
     fills = with_opioid_type(inputs.opioid_fills, inputs.table("drug_dictionary"))
-    years = attach_exposure(
-        person_years(
-            [inputs.coverage()]
-        ), fills, config.calendar, config.lookback_days, "opioid_type"
-    )
-    exposed = mask("own_fill").bitwiseOR(mask("housemate_fill")).bitwiseAND(mask("enrolled"))
-    return person_months(years.withColumn("exposed_months", exposed), within="exposed").select(
-        *PERSON_MONTH,
-        "opioid_type",
-        F.col("own_fill").alias(OWN),
-        F.col("housemate_fill").alias(HOUSEHOLD),
-    )
+    filled = fill_years(fills, config.calendar, config.lookback_days, by=["opioid_type"])
+    years = attach_exposure(person_years([inputs.coverage()]), filled, ["opioid_type"], "inner")
+    exposed = person_months(years).where(F.col(OWN) + F.col(HOUSEHOLD) > 0)
+    return exposed.select(*PERSON_MONTH, "opioid_type", OWN, HOUSEHOLD)
 
 
 def history_covariates(
@@ -110,7 +101,8 @@ def baseline_characteristics(
 ) -> DataFrame:
     """Compare household-exposed and unexposed person-time on every covariate."""
     inputs = Inputs(spark, folder, config)
-    panel = inputs.analysis_panel(inputs.analysis_years(inputs.history(), with_area=True))
+    years = inputs.analysis_years(inputs.own_exposure(), inputs.history(), with_area=True)
+    panel = inputs.analysis_panel(years)
     described = covariates.with_area(panel, inputs.table("areas")).withColumns(
         {
             "female": F.when(F.col("sex").isNotNull(), flag(F.col("sex") == FEMALE)),

@@ -35,9 +35,8 @@ def age_specific_rates(
     cells = count_person_time(Inputs(spark, folder, config).analysis_panel(), "age", OWN, HOUSEHOLD)
     counts = pool_person_time(cells, age_band().alias("age_band"), _exposure())
     difference = F.col("rate") - rates.at_baseline("rate", _unexposed(), ["age_band"])
-    return with_rate_ratios(counts, _unexposed(), ["age_band"]).withColumn(
-        "rate_difference", difference
-    )
+    table = with_rate_ratios(counts, _unexposed(), ["age_band"])
+    return table.withColumn("rate_difference", difference)
 
 
 def standardized_rates(
@@ -45,7 +44,8 @@ def standardized_rates(
 ) -> DataFrame:
     """Follow yearly rates with and without household exposure, standardized for age and sex."""
     inputs = Inputs(spark, folder, config)
-    panel = inputs.analysis_panel(inputs.analysis_years().withColumn("age_band", age_band()))
+    years = inputs.analysis_years(inputs.own_exposure()).withColumn("age_band", age_band())
+    panel = inputs.analysis_panel(years)
     return rates.standardized_rates(panel, ["year", HOUSEHOLD], strata=["age_band", "sex"])
 
 
@@ -62,7 +62,7 @@ def regional_rate_ratios(
 ) -> DataFrame:
     """Compare the household exposure ratio between regions, and between high and low prevalence."""
     inputs = Inputs(spark, folder, config)
-    enrolled = person_months(inputs.analysis_years(with_area=True))
+    enrolled = person_months(inputs.analysis_years(inputs.own_exposure(), with_area=True))
     at_risk = F.col("analysis") == 1
     counts = {name: at_risk & test for name, test in rates.two_by_two(HOUSEHOLD).items()}
     level, region = "prevalence_level", "region_name"
@@ -85,11 +85,8 @@ def lookback_sensitivity(
     fills = inputs.opioid_fills.withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
     own = {f"own_{days}": lookback == days for days in lookbacks}
     housemates = {f"housemate_{days}": f"own_{days}" for days in lookbacks}
-    years = inputs.analysis_years(
-        exposures=fill_masks(
-            fills, config.calendar, "lookback_days", own
-        ), housemate_flags=housemates
-    )
+    exposures = fill_masks(fills, config.calendar, "lookback_days", own)
+    years = inputs.analysis_years(exposures, housemate_flags=housemates)
     groups = fan_out(
         {
             "lookback_days": F.lit(days),
@@ -108,21 +105,17 @@ def fatality_rates(
     """Give rates and rate ratios by exposure separately for fatal and nonfatal overdoses."""
     inputs = Inputs(spark, folder, config)
     overdoses = inputs.overdoses().join(inputs.overdose_deaths(), "enrolid", "left")
-    outcomes = (
-        inputs.new_event_masks(
-            overdoses.withColumn("died", is_fatal(fatal_within_days)), keep=("died",)
-        )
-        .withColumn("fatal_months", F.when(F.col("died"), mask("overdose_case")))
-    )
-    panel = inputs.analysis_panel(inputs.analysis_years(outcomes=outcomes))
+    classed = overdoses.withColumn("died", is_fatal(fatal_within_days))
+    cases = inputs.new_event_masks(classed, keep=("died",))
+    outcomes = cases.withColumn("fatal_months", F.when(F.col("died"), mask("overdose_case")))
+    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes))
     kinds = fan_out(
         {"outcome": F.lit(outcome), "n_overdose": F.col("n_overdose") * share}
         for outcome, share in {"fatal": F.col("fatal"), "nonfatal": 1 - F.col("fatal")}.items()
     )
     cells = count_person_time(panel, OWN, HOUSEHOLD, "fatal").select(_exposure(), "n_enroll", kinds)
-    return with_rate_ratios(
-        pool_person_time(cells, "outcome", "exposure"), _unexposed(), ["outcome"]
-    )
+    counts = pool_person_time(cells, "outcome", "exposure")
+    return with_rate_ratios(counts, _unexposed(), ["outcome"])
 
 
 def outcome_definition_rates(
@@ -139,9 +132,8 @@ def outcome_definition_rates(
         for name in definitions
         for kind, flag in (("case", "overdose_case"), ("excluded", "excluded"))
     )
-    parts = [
-        inputs.coverage(), inputs.own_exposure(), outcomes.select("enrolid", "year", *side_by_side)
-    ]
+    outcome_masks = outcomes.select("enrolid", "year", *side_by_side)
+    years = household_years([inputs.coverage(), inputs.own_exposure(), outcome_masks])
     at_risk = {
         f"{name}_at_risk_months": analysis_months(f"{name}_case", f"{name}_excluded")
         for name in definitions
@@ -154,9 +146,9 @@ def outcome_definition_rates(
         }
         for name in definitions
     )
-    months = person_months(household_years(parts).withColumns(at_risk))
     counts = (
-        months.where(F.col("has_housemate") == 1)
+        person_months(years.withColumns(at_risk))
+        .where(F.col("has_housemate") == 1)
         .groupBy(OWN, HOUSEHOLD)
         .agg(totals)
         .where(F.col("n_enroll") > 0)
@@ -186,7 +178,8 @@ def risk_set_sample(
     seed: int = 0,
 ) -> DataFrame:
     """Draw controls for each overdose from people at risk that month, matched on sex and age."""
-    years = with_known_demographics(Inputs(spark, folder, config).analysis_years())
+    inputs = Inputs(spark, folder, config)
+    years = with_known_demographics(inputs.analysis_years(inputs.own_exposure()))
     matched = years.withColumn("decade", F.floor(F.col("age") / 10))
     return sampling.risk_set_sample(matched, ["sex", "decade"], HOUSEHOLD, n_controls, seed)
 

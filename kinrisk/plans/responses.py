@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrisk.conditions import HOUSEHOLD_DOSE_CUTS, OWN_DOSE_CUTS
+from kinrisk.conditions import HIGH_POTENCY, HOUSEHOLD_DOSE_CUTS, OWN_DOSE_CUTS, QUANTITY_CUTS
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.categories import dose_band, first_match, reaches
 from kinrisk.operators import dose, supply
@@ -39,14 +39,15 @@ def potency_quantity_rates(
         inputs.analysis_years(), inputs.dosed_fills(), config.calendar, config.lookback_days
     )
     unexposed = F.isnull("dose_unit") & (F.col(HOUSEHOLD) == 0)
-    is_potent = reaches(F.try_divide("fam_mme", units), 10)
+    is_potent = reaches(F.try_divide("fam_mme", units), HIGH_POTENCY)
+    potency = first_match({NONE: unexposed, "high": is_potent}, "low")
+    some, many = QUANTITY_CUTS
+    quantity = first_match({NONE: unexposed, "many": units >= many, "some": units >= some}, "few")
     counts = count_person_time(
         inputs.analysis_panel(years).where(unexposed | (units > 0)),
         F.coalesce("dose_unit", F.lit(NONE)).alias("dose_unit"),
-        first_match({NONE: unexposed, "high": is_potent}, "low").alias("potency"),
-        first_match(
-            {NONE: unexposed, "few": units < 30, "some": units < 90}, "many"
-        ).alias("quantity"),
+        potency.alias("potency"),
+        quantity.alias("quantity"),
     )
     return with_rate_ratios(counts, F.col("potency") == NONE)
 
@@ -81,7 +82,7 @@ def dea_class_rates(spark: SparkSession, folder: str, config: StudyConfig = PROT
     own = {f"own_{number}": F.col("dea_class") == number for number in dose.DEA_CLASSES}
     household = {f"household_{number}": f"own_{number}" for number in dose.DEA_CLASSES}
     exposures = fill_masks(fills, config.calendar, config.lookback_days, own)
-    years = inputs.analysis_years(exposures=exposures, housemate_flags=household)
+    years = inputs.analysis_years(exposures, housemate_flags=household)
 
     def classes(scope: str) -> dict[str, Column]:
         filled = (F.when(F.col(f"{scope}_{number}") == 1, number) for number in dose.DEA_CLASSES)
@@ -103,7 +104,7 @@ def _rates_by_housemate_level(
     """Rates by the first of ``levels`` that a housemate's recent fill meets, against no fill."""
     config = inputs.config
     years = inputs.analysis_years(
-        exposures=fill_masks(fills, config.calendar, config.lookback_days, levels),
+        fill_masks(fills, config.calendar, config.lookback_days, levels),
         housemate_flags={f"housemate_{level}": level for level in levels},
     )
     highest = first_match({level: F.col(f"housemate_{level}") == 1 for level in levels}, NONE)

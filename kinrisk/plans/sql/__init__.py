@@ -24,6 +24,5 @@ def _text(name: str) -> str:
 
 def _with_dependencies(name: str) -> list[str]:
     used = [part for line in _USES.findall(_text(name)) for part in line.split(", ")]
-    return list(
-        dict.fromkeys([*(deep for part in used for deep in _with_dependencies(part)), name])
-    )
+    needed = [deep for part in used for deep in _with_dependencies(part)]
+    return list(dict.fromkeys([*needed, name]))

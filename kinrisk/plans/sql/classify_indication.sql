@@ -12,4 +12,5 @@ SELECT f.enrolid, svcdate, admdate AS diagnosis_date, condition_group,
             WHEN condition_group = 'cancer' THEN 'chronic' ELSE 'acute' END AS indication
 FROM days f
 LEFT JOIN diagnoses d ON d.enrolid = f.enrolid AND admdate BETWEEN svcdate - 30 AND svcdate
-QUALIFY row_number() OVER (PARTITION BY f.enrolid, svcdate ORDER BY admdate DESC, condition_group) = 1
+QUALIFY row_number() OVER (PARTITION BY f.enrolid, svcdate
+                           ORDER BY admdate DESC, condition_group) = 1

@@ -5,7 +5,8 @@ WITH nearest AS (
            min(first_date - svcdate) FILTER (f.enrolid = p.enrolid) AS own_days,
            min(first_date - svcdate) FILTER (f.enrolid <> p.enrolid) AS housemate_days
     FROM analysis_panel p LEFT JOIN opioid_fills f
-      ON floor(f.enrolid / 100)::BIGINT = p.efamid AND svcdate BETWEEN first_date - 90 AND first_date
+      ON floor(f.enrolid / 100)::BIGINT = p.efamid
+     AND svcdate BETWEEN first_date - 90 AND first_date
     GROUP BY ALL
 ), rates AS (
     SELECT lookback_days,

@@ -10,7 +10,8 @@ WITH months AS (
                    AND last_day(admdate) = last_day(first_date)) AS is_case,
            EXISTS (FROM outcomes_by_definition e
                    WHERE e.definition = p.definition AND e.enrolid = p.enrolid
-                   AND admdate <= last_day(first_date) AND disdate >= first_date - 30) AS is_excluded
+                   AND admdate <= last_day(first_date)
+                   AND disdate >= first_date - 30) AS is_excluded
     FROM (SELECT *, unnest(['overdose', 'pharmaceutical', 'dependence']) AS definition
           FROM exposure_panel WHERE fam_size >= 2) p
 ), rates AS (

@@ -1,7 +1,8 @@
 -- Each person's stock, stepping from one fill day to the next.
 -- uses: oversupply
 WITH RECURSIVE stock AS (
-    (SELECT enrolid, svcdate, next_svcdate, supply, 0::BIGINT AS carried, 0::BIGINT AS uncovered_days
+    (SELECT enrolid, svcdate, next_svcdate, supply, 0::BIGINT AS carried,
+            0::BIGINT AS uncovered_days
      FROM oversupply QUALIFY row_number() OVER (PARTITION BY enrolid ORDER BY svcdate) = 1)
     UNION ALL
     SELECT d.enrolid, d.svcdate, d.next_svcdate, d.supply,

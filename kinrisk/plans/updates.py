@@ -44,12 +44,9 @@ def extend_enrollment_spells(
 ) -> DataFrame:
     """Extend stored enrollment spells with each delivery, whose late records may bridge gaps."""
     keys = ["new_enrolid", *PLACE]
-    table = incremental.period_table(
-        spark, f"{output_folder(spark, output)}/enrollment_spells", keys
-    )
-    for name, records in _pending(
-        table, Inputs(spark, folder).table("enrollment_detail"), delivery_years
-    ):
+    table = incremental.period_table(spark, f"{output_folder(spark, output)}/spells", keys)
+    detail = Inputs(spark, folder).table("enrollment_detail")
+    for name, records in _pending(table, detail, delivery_years):
         incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
     return table.read()
 

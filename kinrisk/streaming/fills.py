@@ -20,16 +20,18 @@ _HOUSEHOLD_MONTHS = (
 
 
 def stream_extract_fills(
-    claims: DataFrame, codes: DataFrame, dictionary: DataFrame, folder: str, every: str | None = None
+    claims: DataFrame,
+    codes: DataFrame,
+    dictionary: DataFrame,
+    folder: str,
+    every: str | None = None,
 ) -> LiveTable:
     """Append the fills of listed drugs to a store by year, with total MME and payment lag."""
     fills = unit_potency(filter_by_codes(claims, "ndcnum", codes), dictionary).select(
         *claims.columns, "total_mme", F.datediff("pddate", "svcdate").alias("lag_days")
     )
     store = f"{folder}/data"
-    query = resumable_writer(fills, folder, every).partitionBy("year").format("parquet").start(
-        store
-    )
+    query = resumable_writer(fills, folder, every).partitionBy("year").start(store, "parquet")
 
     def read() -> DataFrame:
         return claims.sparkSession.read.schema(fills.schema).parquet(store).select(*fills.columns)

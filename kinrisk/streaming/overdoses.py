@@ -14,9 +14,13 @@ from kinrisk.sources.scratch import cached
 from kinrisk.sources.yearly_table import YearlyTable
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery
 
-_EVENTS = "enrolid bigint, admdate date, disdate date, inpatient int, days_since int, incident boolean"
+_EVENTS = (
+    "enrolid bigint, admdate date, disdate date, inpatient int, days_since int, incident boolean"
+)
 _DAYS = "enrolid bigint, day date, is_fill boolean, delivery string"
-_PAIRS = "enrolid bigint, overdose_date date, filler_enrolid bigint, fill_date date, days_before int"
+_PAIRS = (
+    "enrolid bigint, overdose_date date, filler_enrolid bigint, fill_date date, days_before int"
+)
 
 
 def stream_incident_events(
@@ -33,7 +37,8 @@ def stream_incident_events(
     and upserts the events that are new or changed.
     """
     rule = {
-        "washout_days": config.washout_days, "zero_gap_is_incident": config.zero_gap_is_incident
+        "washout_days": config.washout_days,
+        "zero_gap_is_incident": config.zero_gap_is_incident,
     }
     table = YearlyTable(encounters.sparkSession, folder, _EVENTS, "year(admdate)", settings=rule)
     key = ["enrolid", *events.STAY]

@@ -179,10 +179,8 @@ class _Generator:
                     discharged = admitted + timedelta(self.pick(0, 0, 1, 3, 45, -40, -400))
                     yield "inpatient_visits", {**visit, "admdate": admitted, "disdate": discharged}
                 else:
-                    discharged, emergency = admitted, self.pick(True, False)
-                    yield "outpatient_visits", {
-                        **visit, "svcdate": admitted, "emergency": emergency
-                    }
+                    discharged, visit["emergency"] = admitted, self.pick(True, False)
+                    yield "outpatient_visits", {**visit, "svcdate": admitted}
             if self.random.random() < 0.15:
                 yield "deaths", self.death(enrolid, admitted)
 
@@ -222,14 +220,17 @@ class _Generator:
             *((code, 9, "9650", None) for code in ("96500", "96501")),
             *((code, 10, "T40", None) for code in ("T401X1A", "T402X1A", "T402X5A", "T409")),
             *((group, 10, above, group) for above, group in zip([None, *self.groups], self.groups)),
-            *[("9650", 9, "ABSENT", None), ("E8500", 9, None, None), ("E85009", 9, "E8500", None)],
-            *[("T40", 10, None, None), ("T402X1A", 9, None, None), ("SELF", 9, "SELF", None)],
-            *[
-                ("LOOP1", 9, "LOOP2", None),
-                ("LOOP2", 9, "LOOP3", None),
-                ("LOOP3", 9, "LOOP1", None),
-            ],
-            *[("BOTH", 9, "LOOP1", "cancer"), ("BOTH", 10, "T40", "surgery")],
+            ("9650", 9, "ABSENT", None),
+            ("E8500", 9, None, None),
+            ("E85009", 9, "E8500", None),
+            ("T40", 10, None, None),
+            ("T402X1A", 9, None, None),
+            ("SELF", 9, "SELF", None),
+            ("LOOP1", 9, "LOOP2", None),
+            ("LOOP2", 9, "LOOP3", None),
+            ("LOOP3", 9, "LOOP1", None),
+            ("BOTH", 9, "LOOP1", "cancer"),
+            ("BOTH", 10, "T40", "surgery"),
         ]
         columns = ("code", "icd_version", "parent_code", "condition_group")
         areas = [

@@ -37,9 +37,8 @@ def test_the_official_poisoning_codes_give_130_overdose_codes(spark):
 
 
 def test_list_comparisons_keep_the_repeats_of_the_first_list(spark):
-    first, second = code_list(
-        spark, "01", "01", "02", "02", None
-    ), code_list(spark, "01", "2", None)
+    first = code_list(spark, "01", "01", "02", "02", None)
+    second = code_list(spark, "01", "2", None)
     assert entries(codes.common_codes(first, second)) == ["01", "01"]
     assert entries(codes.code_differences(first, second)) == ["02", "02", None]
 

@@ -65,9 +65,8 @@ def test_the_curve_recovers_a_planted_shape_despite_confounding(spark, log_ratio
     cells["n_overdose"] = np.random.default_rng(0).poisson(expected)
 
     covariates = {"intercept": F.lit(1), "frail": F.col("frail")}
-    curve = dose_response_curve(
-        spark.createDataFrame(cells), "dose", covariates, F.lit(True)
-    ).toPandas()
+    counted, everyone = spark.createDataFrame(cells), F.lit(True)
+    curve = dose_response_curve(counted, "dose", covariates, standard=everyone).toPandas()
     undosed, dosed = curve.iloc[0], curve.iloc[1:]
     np.testing.assert_allclose(dosed.rate_ratio, np.exp(log_ratio(np.log2(dosed.dose))), rtol=0.04)
     assert ((dosed.rate_ratio_low < dosed.rate_ratio) & (dosed.rate < dosed.rate_high)).all()
@@ -89,9 +88,8 @@ def test_selection_keeps_planted_effects_and_predicts_held_out_cases(spark):
         candidates[name] = Candidate({name: F.col(name)})
         candidates[f"{name}_x_age"] = Candidate({f"{name}_x_age": F.col(name) * F.col("age")}, name)
     base = {"intercept": F.lit(1), "age": F.col("age")}
-    table = select_model(
-        spark.createDataFrame(cells), base, candidates
-    ).toPandas().set_index("term")
+    selection = select_model(spark.createDataFrame(cells), base, candidates)
+    table = selection.toPandas().set_index("term")
 
     chosen = table[table.selected]
     assert set(chosen.index) == {*base, *truth}

@@ -130,9 +130,8 @@ def test_propensities_weights_and_weighted_rates(spark, larger_sample, panel):
     *_, propensity = reweighted_least_squares(design, exposed, logistic=True)
     weight = np.where(exposed, exposed.mean() / propensity, (1 - exposed.mean()) / (1 - propensity))
 
-    found = adjusted.exposure_propensity(spark, larger_sample).sort(
-        "enrolid", "first_date"
-    ).toArrow()
+    weighted = adjusted.exposure_propensity(spark, larger_sample)
+    found = weighted.sort("enrolid", "first_date").toArrow()
     np.testing.assert_array_equal(found["prior_opioid_fam_expose"], exposed)
     np.testing.assert_allclose(found["propensity"], propensity, rtol=1e-8)
     np.testing.assert_allclose(found["weight"], weight, rtol=1e-8)

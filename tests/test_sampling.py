@@ -67,9 +67,8 @@ def test_controls_are_equally_likely_and_independent_of_row_order(spark):
         for year in range(1900, 2000)
         for person in people
     ]
-    orders = literal_table(spark, rows, YEARS), literal_table(
-        spark, rows[::-1], YEARS
-    ).repartition(5)
+    reordered = literal_table(spark, rows[::-1], YEARS).repartition(5)
+    orders = literal_table(spark, rows, YEARS), reordered
     first, second = (sampling.risk_set_sample(y, ["sex"], "filled").collect() for y in orders)
     assert sorted(first) == sorted(second)
 
@@ -118,9 +117,8 @@ def test_approximate_quantiles_are_real_doses_of_nearly_the_right_rank(spark, re
     rows = prescriptions.approx_dose_quantiles(spark, folder).collect()
     assert len(rows) == 6 * (fills.year.nunique() + 1)
     for row in rows:
-        doses = (
-            fills if row.year is None else fills[fills.year == row.year]
-        ).eval("metqty * potency")
+        group = fills if row.year is None else fills[fills.year == row.year]
+        doses = group.metqty * group.potency
         assert row.n_fills == len(doses) and (doses == row.mme).any()
         assert 100 * (doses < row.mme).mean() <= row.percent + 0.5
         assert 100 * (doses <= row.mme).mean() >= row.percent - 0.5

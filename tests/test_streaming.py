@@ -78,9 +78,8 @@ class Feed:
         self.deliver(**parts[1])
         self.deliver(**parts[2])
         if stop_at:
-            with stop_before_publishing(stop_at), pytest.raises(
-                StreamingQueryException, match="Stop"
-            ):
+            fails = pytest.raises(StreamingQueryException, match="Stop")
+            with stop_before_publishing(stop_at), fails:
                 start().result()
         return start().result()
 
