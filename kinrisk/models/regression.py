@@ -28,14 +28,15 @@ class PoissonCells:
 
     def __init__(self, rows: DataFrame, names: Sequence[str]) -> None:
         self._rows = rows
-        self._positions = {name: position for position, name in enumerate(names, start=2)}
-        totals = total(rows, _count_events)
+        self._counts = rows.columns[:2]
+        self._terms = dict(zip(names, rows.columns[2:], strict=True))
+        totals = total(rows.select(self._counts), _count_events)
         self.n_cases, self.n_months = (0.0, 0.0) if totals is None else totals
 
     def derivatives(self, names: Sequence[str], coefficients: np.ndarray) -> Derivatives:
         """The likelihood and its derivatives for the named terms."""
-        positions = [self._positions[name] for name in names]
-        sums = total(self._rows, partial(_poisson_sums, positions, coefficients))
+        needed = self._rows.select(*self._counts, *(self._terms[name] for name in names))
+        sums = total(needed, partial(_poisson_sums, coefficients))
         return Derivatives.unpack(sums, len(names))
 
     def fit(self, names: Sequence[str], start: Sequence[float] = ()) -> Fit:
@@ -143,9 +144,9 @@ def coefficient_table(
     spark: SparkSession, terms: Terms, fit: Fit, ratio: str = "rate_ratio", **more: np.ndarray
 ) -> DataFrame:
     """One row per term with exp(coefficient), the coefficient's ``std_error`` and ``more``."""
-    columns = {
-        ratio: np.exp(fit.coefficients), "std_error": standard_errors(fit.covariance), **more
-    }
+    with np.errstate(over="ignore"):
+        ratios = np.exp(fit.coefficients)
+    columns = {ratio: ratios, "std_error": standard_errors(fit.covariance), **more}
     rows = zip(terms, *(map(reported, values) for values in columns.values()), strict=True)
     return literal_table(spark, rows, ", ".join(["term string", *(f"{c} double" for c in columns)]))
 
@@ -154,8 +155,8 @@ def _count_events(cells: np.ndarray) -> np.ndarray:
     return cells[:, :2].sum(axis=0)
 
 
-def _poisson_sums(positions: list[int], coefficients: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    cases, months, design = cells[:, 0], cells[:, 1], cells[:, positions]
+def _poisson_sums(coefficients: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    cases, months, design = cells[:, 0], cells[:, 1], cells[:, 2:]
     log_rate = design @ coefficients
     with np.errstate(over="ignore", invalid="ignore"):
         expected = months * np.exp(log_rate)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
 from kinrisk.functions.months import months_following
 from kinrisk.operators.exposure import fill_masks
-from kinrisk.operators.frames import broadcast_if_small, fan_out, lookup
+from kinrisk.operators.frames import broadcast_if_small, fan_out, lookup, with_summary
 from kinrisk.operators.people import remap_ids
 from kinrisk.operators.person_years import flag_masks, merge_masks
 
@@ -81,12 +81,9 @@ def regional_prevalence(
         .agg(*(F.sum(name).alias(name) for name in conditions))
         .withColumn("prevalence", F.col("n_exposed") / F.col("n_months"))
     )
-    # A region is above the median exactly if at least half of the regions are below it. Counting
-    # avoids the rounding of an interpolated median. The window holds one row per region.
-    ascending = Window.orderBy("prevalence")
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    high = (F.rank().over(ascending) - 1) * 2 >= F.count("*").over(everything)
-    return regions.withColumn("prevalence_level", F.when(high, "high").otherwise("low"))
+    level = F.when(F.col("prevalence") > F.col("median"), "high").otherwise("low")
+    compared = with_summary(regions, {"median": F.median("prevalence")})
+    return compared.withColumn("prevalence_level", level).drop("median")
 
 
 def balance_table(

@@ -27,7 +27,7 @@ def broadcast_if_small(table: DataFrame, count_rows: bool = False) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` with a small ``table`` on equal values in the columns ``on``.
+    """Join many ``rows`` with a small ``table`` on the columns ``on``, of equal types.
 
     The join key is a 64-bit hash of those columns, and the values themselves are compared only
     where hashes match. Probing a broadcast table by number is several times faster than by text
@@ -51,6 +51,18 @@ def union_sources(frames: Mapping[str, DataFrame], tag: str = "source") -> DataF
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def with_summary(
+    report: DataFrame, summaries: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add aggregates of a ``report`` to each of its rows, which come out sorted.
+
+    This is for finished reports only, with one row per category such as a region or a dose band.
+    """
+    rows = F.sort_array(F.collect_list(F.struct(*report.columns))).alias("rows")
+    totals = (summary.alias(name) for name, summary in summaries.items())
+    return report.groupBy(*within).agg(rows, *totals).select(F.inline("rows"), *summaries)
+
+
 def fan_out(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns every input row into one output row per record."""
     structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in records)

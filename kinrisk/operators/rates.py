@@ -1,7 +1,4 @@
-"""Rates and rate ratios.
-
-The windows here run on counts that are already reduced to one row per reported category.
-"""
+"""Rates and rate ratios."""
 
 from __future__ import annotations
 
@@ -10,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrisk.operators.frames import with_summary
+
 PER_PERSON_MONTHS = 100_000.0
 
 # The normal quantile of a two-sided 95% interval.
@@ -35,15 +34,22 @@ def rate(cases: str = "n_overdose", months: str = "n_enroll") -> Column:
     return F.try_divide(F.col(cases) * PER_PERSON_MONTHS, F.col(months))
 
 
-def at_baseline(value: str, baseline: Column, within: Sequence[str] = ()) -> Column:
-    """``value`` on the row that meets ``baseline`` among those equal in ``within``, else null."""
-    return F.max(F.when(baseline, F.col(value))).over(Window.partitionBy(*within))
+def with_baseline(
+    report: DataFrame, value: str, baseline: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``baseline``: the ``value`` on the baseline row among those equal in ``within``."""
+    return with_summary(report, {"baseline": F.max(F.when(baseline, F.col(value)))}, within)
 
 
-def with_rate_ratios(counts: DataFrame, baseline: Column, within: Sequence[str] = ()) -> DataFrame:
+def with_rate_ratios(
+    counts: DataFrame, baseline: Column, within: Sequence[str] = (), differences: bool = False
+) -> DataFrame:
     """Add ``rate`` and ``irr``, its ratio to the baseline's; null if that is zero or absent."""
-    irr = F.try_divide(F.col("rate"), at_baseline("rate", baseline, within))
-    return counts.withColumn("rate", rate()).withColumn("irr", irr)
+    rates = with_baseline(counts.withColumn("rate", rate()), "rate", baseline, within)
+    comparisons = {"irr": F.try_divide("rate", "baseline")}
+    if differences:
+        comparisons["rate_difference"] = F.col("rate") - F.col("baseline")
+    return rates.withColumns(comparisons).drop("baseline")
 
 
 def with_interval(table: DataFrame, log_error: Column) -> DataFrame:
@@ -54,10 +60,9 @@ def with_interval(table: DataFrame, log_error: Column) -> DataFrame:
 
 def with_wald_interval(rates: DataFrame, baseline: Column) -> DataFrame:
     """Add the interval that holds for independent Poisson counts; null on the baseline row."""
-    one = F.lit(1.0)
-    baseline_cases = at_baseline("n_overdose", baseline)
-    variance = F.try_divide(one, F.col("n_overdose")) + F.try_divide(one, baseline_cases)
-    return with_interval(rates, F.when(~baseline, F.sqrt(variance)))
+    variance = F.try_divide(F.lit(1.0), "n_overdose") + F.try_divide(F.lit(1.0), "baseline")
+    compared = with_baseline(rates, "n_overdose", baseline)
+    return with_interval(compared, F.when(~baseline, F.sqrt(variance))).drop("baseline")
 
 
 def two_by_two(exposure: str) -> dict[str, Column]:
@@ -136,5 +141,5 @@ def weighted_rates(counts: DataFrame, exposure: str) -> DataFrame:
         rate("weighted_cases", "weighted_months").alias("weighted_rate"),
         F.try_divide(F.pow("weighted_months", 2), "squared_weights").alias("effective_months"),
     )
-    unexposed = at_baseline("weighted_rate", F.col(exposure) == 0)
-    return rates.withColumn("irr", F.try_divide("weighted_rate", unexposed))
+    compared = with_baseline(rates, "weighted_rate", F.col(exposure) == 0)
+    return compared.withColumn("irr", F.try_divide("weighted_rate", "baseline")).drop("baseline")

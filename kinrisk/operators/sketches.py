@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.functions.scalars import household_id
@@ -10,8 +10,6 @@ from kinrisk.functions.scalars import household_id
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
-SUMMARY_SCHEMA = "year int, n_fills bigint, people binary, households binary"
-
 
 def summarize_population(fills: DataFrame) -> DataFrame:
     """Per delivery year, the number of fills and sketches of their people and households."""
@@ -28,18 +26,20 @@ def summarize_population(fills: DataFrame) -> DataFrame:
 
 def estimate_population(summaries: DataFrame) -> DataFrame:
     """Yearly and cumulative estimates. Later deliveries just add summaries, also to known years."""
-    sketches = ("people", "households")
-    yearly = summaries.groupBy("year").agg(
-        F.sum("n_fills").alias("n_fills"), *(F.hll_union_agg(name).alias(name) for name in sketches)
-    )
-    # The window holds one row per year.
-    so_far = Window.orderBy("year")
-    return yearly.select(
-        "year",
-        "n_fills",
-        *(F.hll_sketch_estimate(name).alias(f"n_{name}") for name in sketches),
-        *(
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"cum_{name}")
-            for name in sketches
-        ),
+    last_year = F.lit(summaries.agg(F.max("year")).first()[0]).cast("int")
+    in_year, sketches = F.col("delivered") == F.col("year"), ("people", "households")
+
+    def distinct(sketch: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+    return (
+        summaries.withColumnRenamed("year", "delivered")
+        .withColumn("year", F.explode(F.sequence("delivered", last_year)))
+        .groupBy("year")
+        .agg(
+            F.sum(F.when(in_year, F.col("n_fills"))).alias("n_fills"),
+            *(distinct(F.when(in_year, F.col(name))).alias(f"n_{name}") for name in sketches),
+            *(distinct(F.col(name)).alias(f"cum_{name}") for name in sketches),
+        )
+        .where(F.col("n_fills") > 0)
     )

@@ -34,9 +34,7 @@ def age_specific_rates(
     """Give rates, rate ratios and rate differences by exposure within each age band."""
     cells = count_person_time(Inputs(spark, folder, config).analysis_panel(), "age", OWN, HOUSEHOLD)
     counts = pool_person_time(cells, age_band().alias("age_band"), _exposure())
-    difference = F.col("rate") - rates.at_baseline("rate", _unexposed(), ["age_band"])
-    table = with_rate_ratios(counts, _unexposed(), ["age_band"])
-    return table.withColumn("rate_difference", difference)
+    return with_rate_ratios(counts, _unexposed(), ["age_band"], differences=True)
 
 
 def standardized_rates(
@@ -68,6 +66,7 @@ def regional_rate_ratios(
     level, region = "prevalence_level", "region_name"
     return (
         covariates.regional_prevalence(enrolled, inputs.table("areas"), OWN, counts)
+        .where("months_exposed + months_unexposed > 0")
         .groupingSets([[level, region], [level]], level, region)
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("irr", rates.crude_ratio())

@@ -10,6 +10,7 @@ from kinrisk.operators import events, incremental
 from kinrisk.operators.exposure import fills_in_lookback
 from kinrisk.operators.frames import stack
 from kinrisk.operators.people import remap_ids, restrict_to_cohort
+from kinrisk.session import concurrently
 from kinrisk.sources.scratch import cached
 from kinrisk.sources.yearly_table import YearlyTable
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery
@@ -17,7 +18,7 @@ from kinrisk.streaming.arrivals import LiveTable, for_each_delivery
 _EVENTS = (
     "enrolid bigint, admdate date, disdate date, inpatient int, days_since int, incident boolean"
 )
-_DAYS = "enrolid bigint, day date, is_fill boolean, delivery string"
+_DAYS = "enrolid bigint, day date, delivery string"
 _PAIRS = (
     "enrolid bigint, overdose_date date, filler_enrolid bigint, fill_date date, days_before int"
 )
@@ -72,43 +73,51 @@ def stream_exposed_overdoses(
 ) -> LiveTable:
     """Append, exactly once, each pair of an overdose and a housemate's fill up to ``days`` before.
 
-    The days of fills and of overdoses are first appended to a history, tagged with their batch. A
-    pair is reported by the first batch that completes it, whichever half came first.
+    The days of fills and of overdoses are first appended to two histories, tagged with their batch.
+    A pair is reported by the first batch that completes it, whichever half came first.
     """
     spark = fills.sparkSession
-    history = YearlyTable(spark, f"{folder}/history", _DAYS, year="year(day)")
-    pairs = YearlyTable(spark, f"{folder}/pairs", _PAIRS, year="year(overdose_date)")
+    fill_days = YearlyTable(spark, f"{folder}/fill_days", _DAYS, "year(day)")
+    overdose_days = YearlyTable(spark, f"{folder}/overdose_days", _DAYS, "year(day)")
+    pairs = YearlyTable(
+        spark, f"{folder}/pairs", _PAIRS, "year(fill_date)", settings={"days": days}
+    )
 
     def apply(delivery: str, batch: DataFrame) -> None:
-        if delivery not in history.deliveries():
-            filled = batch.where("is_fill").select("enrolid", "day", "is_fill").distinct()
-            visited = batch.where("NOT is_fill").select("new_enrolid", "day", "is_fill").distinct()
-            arrived = stack([filled, remap_ids(visited, crosswalk)])
-            history.commit([delivery], arrived.withColumn("delivery", F.lit(delivery)))
-        if delivery not in pairs.deliveries():
-            reach = range(-(days // 365) - 1, days // 365 + 2)
-            years = {year + shift for year in history.years_of(batch) for shift in reach}
-            pairs.commit([delivery], _completed_pairs(history.read(years), delivery, days))
-
-    both = stack(
-        [
-            fills.selectExpr("enrolid", "svcdate AS day", "true AS is_fill").dropna(),
-            encounters.selectExpr("new_enrolid", "admdate AS day", "false AS is_fill"),
-        ]
-    )
+        if delivery in pairs.deliveries():
+            return
+        visited = batch.select("new_enrolid", "day").dropna().distinct()
+        filled = batch.select("enrolid", "day").dropna().distinct()
+        touched, *_ = concurrently(
+            batch.sparkSession,
+            lambda: fill_days.years_of(batch),
+            lambda: _remember(fill_days, delivery, filled),
+            lambda: _remember(overdose_days, delivery, remap_ids(visited, crosswalk)),
+        )
+        reach = days // 365 + 1
+        years = {year + shift for year in touched for shift in range(-reach, reach + 1)}
+        histories = overdose_days.read(years), fill_days.read(years)
+        pairs.commit([delivery], _completed_pairs(*histories, delivery, days))
+
+    claims = fills.selectExpr("enrolid", "svcdate AS day").dropna()
+    both = stack([claims, encounters.selectExpr("new_enrolid", "admdate AS day")])
     return LiveTable(for_each_delivery(both, folder, every, apply), pairs.read)
 
 
-def _completed_pairs(history: DataFrame, delivery: str, days: int) -> DataFrame:
+def _remember(history: YearlyTable, delivery: str, days: DataFrame) -> None:
+    if delivery not in history.deliveries():
+        history.commit([delivery], days.withColumn("delivery", F.lit(delivery)))
+
+
+def _completed_pairs(overdoses: DataFrame, fills: DataFrame, delivery: str, days: int) -> DataFrame:
     """The pairs that cannot be formed without the rows of ``delivery``, the latest one."""
-    distinct_days = history.groupBy("enrolid", "day", "is_fill").agg(
-        F.bool_and(F.col("delivery") == delivery).alias("is_new")
-    )
-    overdoses = distinct_days.where("NOT is_fill").selectExpr(
-        "enrolid", "day AS overdose_date", "is_new AS new_overdose"
-    )
-    fills = distinct_days.where("is_fill").selectExpr(
-        "enrolid AS filler_enrolid", "day AS fill_date", "is_new AS new_fill"
+    anchors = overdoses.toDF("enrolid", "overdose_date", "overdose_delivery")
+    filled = fills.toDF("filler_enrolid", "fill_date", "fill_delivery")
+    is_new = (F.col("overdose_delivery") == delivery) | (F.col("fill_delivery") == delivery)
+    return (
+        fills_in_lookback(anchors, "overdose_date", filled, days)
+        .where("enrolid != filler_enrolid")
+        .groupBy("enrolid", "overdose_date", "filler_enrolid", "fill_date", "days_before")
+        .agg(F.bool_and(is_new).alias("is_new"))
+        .where("is_new")
     )
-    pairs = fills_in_lookback(overdoses, "overdose_date", fills, days)
-    return pairs.where("enrolid != filler_enrolid AND (new_overdose OR new_fill)")

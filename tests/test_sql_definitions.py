@@ -7,6 +7,7 @@ import pytest
 from kinrisk.cli import jobs
 from kinrisk.plans import sql
 from tests.comparison import assert_matches_sql
+from tests.made_up import awkward_tables, day, write_tables
 
 # Jobs whose definition is named after its result rather than after the job.
 RESULTS = {
@@ -52,3 +53,11 @@ def test_on_awkward_tables(spark, awkward, name):
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
+
+
+def test_a_region_where_everybody_lives_alone_has_no_rate_ratio(spark, tmp_path):
+    tables = awkward_tables(n_households=10)
+    tables["areas"].append({"msa": 77, "egeoloc": 1, "region_name": "Remote", "urban": False})
+    period = {"dtstart": day("2010-01-01"), "dtend": day("2010-12-31")}
+    tables["spells"].append({"enrolid": 777_701, "msa": 77, **period})
+    check(spark, "regional_rate_ratios", write_tables(tmp_path, tables))
