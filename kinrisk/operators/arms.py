@@ -20,7 +20,7 @@ from kinrisk.operators.people import (
     with_age,
     with_dependent,
 )
-from kinrisk.operators.person_years import mask, merge_masks, person_months
+from kinrisk.operators.person_years import mask, person_months, person_years
 from kinrisk.operators.rates import count_person_time, pool_person_time
 
 _MONTH = (
@@ -73,7 +73,8 @@ def case_years(
         "enrolid",
         "efamid",
         "year",
-        "fam_size_by_month",
+        "first_bit",
+        "fam_size_counts",
         mask(OWN),
         mask(HOUSEHOLD),
         mask("overdose_case"),
@@ -111,7 +112,7 @@ def case_attrition(
 ) -> DataFrame:
     """Count the person-months of ``cases`` per year and ``fate``: 'counted', or why not."""
     calendar = config.arm_calendar
-    enrolled = merge_masks(enrolled_masks(cohort, calendar))
+    enrolled = person_years([enrolled_masks(cohort, calendar)])
     dated = cases.withColumn("year", F.year("first_date"))
     checked = dated.join(enrolled, ["enrolid", "year"], "left")
     checked = flag_membership(checked, crosswalk.where("in_cohort"), "on_roster")

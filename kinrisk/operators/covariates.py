@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from kinrisk.config import Calendar
 from kinrisk.functions.months import months_following
 from kinrisk.operators.exposure import fill_masks
-from kinrisk.operators.frames import broadcast_if_small, fan_out, lookup, with_summary
+from kinrisk.operators.frames import broadcast_if_small, lookup, stack, with_summary
 from kinrisk.operators.people import remap_ids
 from kinrisk.operators.person_years import flag_masks, merge_masks
+from kinrisk.sources.tables import literal_table
 
 
 def diagnoses_in_groups(
@@ -95,27 +96,26 @@ def balance_table(
     the 0/1 ``flags``. A row is skipped only for the covariates that it lacks.
     """
 
-    def summary(name: str) -> Column:
-        mean = F.avg(name)
-        variance = F.var_pop(name) if name in measures else mean * (1 - mean)
-        return F.struct(F.count(name).alias("n"), mean.alias("mean"), variance.alias("variance"))
-
-    def comparison(name: str) -> dict[str, Column]:
-        exposed, unexposed = F.col("exposed")[name], F.col("unexposed")[name]
-        spread = F.sqrt((exposed["variance"] + unexposed["variance"]) / 2)
-        return {
-            "covariate": F.lit(name),
-            "n_exposed": F.coalesce(exposed["n"], F.lit(0)),
-            "n_unexposed": F.coalesce(unexposed["n"], F.lit(0)),
-            "mean_exposed": exposed["mean"],
-            "mean_unexposed": unexposed["mean"],
-            "std_difference": F.try_divide(exposed["mean"] - unexposed["mean"], spread),
-        }
-
-    def group(value: int) -> Column:
-        return F.first(F.when(F.col(exposure) == value, F.struct(*names)), ignorenulls=True)
+    def summary(name: str) -> str:
+        variance = f"var_pop({name})" if name in measures else f"avg({name}) * (1 - avg({name}))"
+        moments = f"count({name}) AS n, avg({name}) AS mean, {variance} AS variance"
+        return f"struct('{name}' AS covariate, {moments})"
+
+    def side_by_side(moment: str) -> list[Column]:
+        return [F.max(F.when(F.col(exposure) == value, F.col(moment))) for value in (1, 0)]
 
     names = [*measures, *flags]
-    groups = panel.groupBy(exposure).agg(*(summary(name).alias(name) for name in names))
-    side_by_side = groups.agg(group(1).alias("exposed"), group(0).alias("unexposed"))
-    return side_by_side.select(fan_out(map(comparison, names)))
+    groups = panel.groupBy(exposure).agg(F.expr(f"inline(array({', '.join(map(summary, names))}))"))
+    covariates = literal_table(panel.sparkSession, zip(names), "covariate string")
+    counts, means, variances = map(side_by_side, ("n", "mean", "variance"))
+    return (
+        stack([covariates, groups])
+        .groupBy("covariate")
+        .agg(
+            F.coalesce(counts[0], F.lit(0)).alias("n_exposed"),
+            F.coalesce(counts[1], F.lit(0)).alias("n_unexposed"),
+            means[0].alias("mean_exposed"),
+            means[1].alias("mean_unexposed"),
+            F.try_divide(means[0] - means[1], F.sqrt(sum(variances) / 2)).alias("std_difference"),
+        )
+    )

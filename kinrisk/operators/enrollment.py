@@ -17,7 +17,7 @@ from kinrisk.operators.people import (
     restrict_to_cohort,
     with_dependent,
 )
-from kinrisk.operators.person_years import mask, split_by_year
+from kinrisk.operators.person_years import mask, month_masks
 
 PLACE = ("egeoloc", "msa")
 
@@ -73,15 +73,15 @@ def _match_coverage(
 
 
 def enrolled_masks(spells: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each spell once per year, with the months it covers wholly in ``enrolled_months``.
+    """Spells as packed rows, with the months that they cover wholly in ``enrolled_months``.
 
     A spell that covers no month stays, with a null year, because it still describes its person.
     """
-    years = split_by_year(spells, months_covered("dtstart", "dtend"), calendar, keep_empty=True)
-    return years.withColumnRenamed("months", "enrolled_months").drop("dtstart", "dtend")
+    packed = month_masks(spells, months_covered("dtstart", "dtend"), calendar, keep_empty=True)
+    return packed.withColumnRenamed("months", "enrolled_months").drop("dtstart", "dtend")
 
 
 def coverage_masks(spells: DataFrame, calendar: Calendar) -> DataFrame:
     """:func:`enrolled_masks` of plan periods, with ``dependent`` and ``drug_benefit_months``."""
-    years = enrolled_masks(with_dependent(spells), calendar)
-    return years.withColumn("drug_benefit_months", F.when(F.col("rx") == 1, mask("enrolled")))
+    packed = enrolled_masks(with_dependent(spells), calendar)
+    return packed.withColumn("drug_benefit_months", F.when(F.col("rx") == 1, mask("enrolled")))

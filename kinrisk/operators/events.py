@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
-from kinrisk.functions.months import MonthSpan, month_bit, month_index
+from kinrisk.functions.months import MonthSpan, month_index
 from kinrisk.operators.codes import starts_with_any
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.people import remap_ids
-from kinrisk.operators.person_years import split_by_year
+from kinrisk.operators.person_years import MASK, mask, month_masks, month_of
 
 STAY = ("admdate", "disdate", "inpatient")
 
+# The binary digits of a day of the month, as flags.
+_DAY_DIGITS = {f"case_day_{value}": value for value in (1, 2, 4, 8, 16)}
+
 
 def unify_encounters(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     """The dated diagnoses of both care settings. An outpatient visit is a stay of one day."""
@@ -89,28 +92,43 @@ def outcome_masks(
 ) -> DataFrame:
     """The months in which the events of :func:`with_monthly_cases` affect their person.
 
-    ``overdose_case`` is the month of a case, whose day is ``overdose_date``, and ``second_case``
-    the same month if the case was seen in both settings. ``excluded`` runs from any event's
-    admission until ``exclusion_days`` after its discharge, if that is known.
+    ``overdose_case`` is the month of a case, and ``second_case`` the same month if the case was
+    seen in both settings. ``excluded`` runs from any event's admission until ``exclusion_days``
+    after its discharge, if that is known.
     """
     admitted = month_index("admdate")
     recovered = month_index(f"date_add(disdate, {exclusion_days})")
-    years = split_by_year(events, MonthSpan(admitted, F.greatest(admitted, recovered)), calendar)
-    case_month = F.when(
-        F.col("is_case") & (F.year("admdate") == F.col("year")),
-        month_bit("admdate").bitwiseAND(F.col("months")),
-    )
-    return years.select(
+    packed = month_masks(events, MonthSpan(admitted, F.greatest(admitted, recovered)), calendar)
+    case_month = F.when(F.col("is_case"), month_of("admdate").bitwiseAND(F.col("months")))
+    return packed.select(
         "enrolid",
         "year",
         *keep,
-        F.col("admdate").alias("overdose_date"),
         case_month.alias("overdose_case_months"),
         F.when(F.col("in_both_settings"), case_month).alias("second_case_months"),
         F.when(recovered >= admitted, F.col("months")).alias("excluded_months"),
     )
 
 
+def with_case_days(outcomes: DataFrame) -> DataFrame:
+    """Add the day of each case's ``admdate`` to :func:`outcome_masks`, for :func:`case_date`.
+
+    The day is spelled out in five flags, so that it reaches the panel without a join.
+    """
+    day = F.dayofmonth("admdate")
+    digits = {
+        name + MASK: F.when(day.bitwiseAND(value) != 0, mask("overdose_case"))
+        for name, value in _DAY_DIGITS.items()
+    }
+    return outcomes.withColumns(digits)
+
+
+def case_date() -> Column:
+    """The day of a person-month's case, from the flags of :func:`with_case_days`; else null."""
+    day = sum(F.col(name) * value for name, value in _DAY_DIGITS.items())
+    return F.when(F.col("overdose_case") == 1, F.date_add("first_date", day - 1))
+
+
 def first_events(encounters: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The ``index_date`` of each person's first encounter, in any care setting."""
     firsts = encounters.groupBy("new_enrolid").agg(F.min("admdate").alias("index_date"))
@@ -120,11 +138,10 @@ def first_events(encounters: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def first_event_masks(firsts: DataFrame, calendar: Calendar) -> DataFrame:
     """Outcome masks in which each of :func:`first_events` is a case and ends the time at risk."""
     from_then_on = MonthSpan(month_index("index_date"), F.lit(calendar.last_month))
-    case_month = F.when(F.year("index_date") == F.col("year"), month_bit("index_date"))
-    return split_by_year(firsts, from_then_on, calendar).select(
+    return month_masks(firsts, from_then_on, calendar).select(
         "enrolid",
         "year",
-        case_month.alias("overdose_case_months"),
+        month_of("index_date").alias("overdose_case_months"),
         F.col("months").alias("excluded_months"),
     )
 

@@ -18,7 +18,7 @@ from kinrisk.operators.households import (
     own_records,
     with_household_id,
 )
-from kinrisk.operators.person_years import MASK, flag_masks, split_by_year
+from kinrisk.operators.person_years import MASK, flag_masks, month_masks, months_of
 
 OWN = "prior_opioid"
 HOUSEHOLD = "prior_opioid_fam_expose"
@@ -37,8 +37,10 @@ def own_exposure(
     """The ``prior_opioid`` mask. Unless it ``crosses_year``, a fill acts in its ``year`` only."""
     if crosses_year:
         return fill_masks(fills, calendar, days, {OWN: F.lit(True)})
-    delivered = fills.withColumnRenamed("year", "delivery_year")
-    return fill_masks(delivered, calendar, days, {OWN: F.col("delivery_year") == F.col("year")})
+    delivered = fills.dropna(subset="enrolid").withColumnRenamed("year", "delivery_year")
+    in_year = F.col("months").bitwiseAND(months_of("delivery_year"))
+    packed = month_masks(delivered, months_following("svcdate", days), calendar)
+    return packed.select("enrolid", "year", in_year.alias(OWN + MASK))
 
 
 def with_months_reached(fills: DataFrame, day: str, days: int) -> DataFrame:
@@ -58,10 +60,11 @@ def fill_years(
 ) -> DataFrame:
     """Per person, year and value of ``by``: the ``months`` exposed and monthly sums of amounts."""
     sums = (by_month("sum", amount, "months").alias(amount) for amount in amounts)
+    span = months_following("svcdate", days)
     return (
-        split_by_year(fills.dropna(subset="enrolid"), months_following("svcdate", days), calendar)
+        month_masks(fills.dropna(subset="enrolid"), span, calendar, n_years=1)
         .groupBy("enrolid", "year", *by)
-        .agg(F.bit_or("months").alias("months"), *sums)
+        .agg(F.bit_or("months").cast("int").alias("months"), *sums)
     )
 
 

@@ -1,7 +1,7 @@
-"""What the other members of a household do, computed on person-years.
+"""What the other members of a household do, computed on masks.
 
-A household has at most 100 person ids. Its year is therefore a small group however many claims or
-enrollment records lie behind it, and no member is ever joined with another member's rows.
+A household has at most 100 person ids. Its masks are therefore a small group however many claims or
+enrollment records lie behind them, and no member is ever joined with another member's rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinrisk.functions.scalars import household_id
-from kinrisk.operators.person_years import MASK
+from kinrisk.operators.person_years import count_months
 
 HOUSEHOLD_YEAR = ["efamid", "year"]
 
@@ -33,19 +33,11 @@ def of_housemates(months: Column) -> Column:
     return of_earlier_members(months).bitwiseOR(later)
 
 
-def of_same_person(months: Column) -> Column:
-    """The union of a mask over the rows that share this row's person id and year."""
-    return _union(months, _members().rangeBetween(Window.currentRow, Window.currentRow))
-
-
 def household_size(flag: str = "enrolled", alike: Sequence[str] = ()) -> Column:
-    """Per month, the household's rows that have ``flag`` set and equal this row in ``alike``."""
-    household = (
-        f"PARTITION BY {', '.join([*HOUSEHOLD_YEAR, *alike])} ORDER BY enrolid "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    )
-    counts = (f"int(sum(getbit({flag}{MASK}, {bit})) OVER ({household}))" for bit in range(12))
-    return F.expr(f"array({', '.join(counts)})")
+    """Monthly counts of the household's rows that have ``flag`` and equal this row in ``alike``."""
+    # With the ordering of the other household windows, Spark computes them all in one pass.
+    members = f"PARTITION BY {', '.join([*HOUSEHOLD_YEAR, *alike])} ORDER BY enrolid"
+    return count_months(flag, f"{members} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
 
 
 def household_records(per_person: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,46 +9,25 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrisk.functions.months import by_month
 from kinrisk.operators.exposure import HOUSEHOLD, OWN
 from kinrisk.operators.frames import fan_out, stack
 from kinrisk.operators.households import (
     household_size,
     of_earlier_members,
     of_housemates,
-    of_same_person,
     with_household_id,
 )
 from kinrisk.operators.people import TRAITS, with_age
 from kinrisk.operators.person_years import (
     MASK,
-    SERIES,
     mask,
     mask_columns,
     merge_masks,
     person_months,
+    unpack_years,
+    without,
 )
 
-# Values that change from month to month, each with the mask that says when a row's value applies.
-# The smallest applicable value wins.
-MONTHLY_VALUES = {"msa": "enrolled_months", "overdose_date": "overdose_case_months"}
-
-
-def person_years(parts: Iterable[DataFrame], split_by: Sequence[str] = ()) -> DataFrame:
-    """Merge mask tables into one row per person and year, in a single aggregation."""
-    rows = stack(parts)
-    traits = [
-        rule(name).alias(name)
-        for name, rule in TRAITS.items()
-        if name in rows.columns and name not in split_by
-    ]
-    values = [
-        by_month("min", name, applies).alias(name + SERIES)
-        for name, applies in MONTHLY_VALUES.items()
-        if name in rows.columns
-    ]
-    return merge_masks(rows, ["enrolid", *split_by], [*traits, *values])
-
 
 def household_years(
     parts: Iterable[DataFrame],
@@ -58,34 +37,60 @@ def household_years(
     """The enrolled person-years of ``parts``, with demographics and household context.
 
     Args:
-        parts: Enrollment masks and any other mask tables.
+        parts: Tables of packed rows: enrollment, and any other masks.
         housemate_flags: Flags to derive, each from the housemates' flag that it maps to.
             ``has_housemate`` is always derived, and household exposure if own exposure is given.
         split_by: Traits whose conflicting values make a person count as several members. The other
             traits are settled over all of the person's records.
 
-    This takes two shuffles of person-years however many parts there are. Everything after the
-    second one, including any grouping that names ``efamid``, stays within its partitions.
+    If enrollment comes with ``msa``, a person-year has one row per area, each with the months in
+    which that area is the smallest that covers the person.
+
+    This takes two shuffles of packed rows however many parts there are. Everything after the second
+    one, including any grouping that names ``efamid``, stays within its partitions.
     """
-    years = with_household_id(person_years(parts, split_by)).repartition("efamid")
+    rows = stack(parts)
+    splits = [*split_by, *(["msa"] if "msa" in rows.columns else [])]
+    traits = {
+        name: rule for name, rule in TRAITS.items() if name in set(rows.columns) - set(splits)
+    }
+    merged = merge_masks(
+        rows, ["enrolid", *splits], (rule(name).alias(name) for name, rule in traits.items())
+    )
+    packed = with_household_id(merged).repartition("efamid")
+    if splits:
+        packed = _reconcile_split_rows(packed)
     person = Window.partitionBy("efamid", "enrolid")
-    settled = [name for name in TRAITS if name in years.columns and name not in split_by]
-    years = years.withColumns({name: TRAITS[name](name).over(person) for name in settled})
+    packed = packed.withColumns({name: rule(name).over(person) for name, rule in traits.items()})
+    if splits:
+        packed = packed.where("enrolled_months != 0 OR NOT is_enrolled")
 
     derived = {"has_housemate": "enrolled", **(housemate_flags or {})}
-    if OWN + MASK in years.columns:
+    if OWN + MASK in rows.columns:
         derived[HOUSEHOLD] = OWN
     context = {name + MASK: of_housemates(mask(flag)) for name, flag in derived.items()}
-    if split_by:
-        personal = (name for name in mask_columns(years) if name != "enrolled_months")
-        context |= {name: of_same_person(F.col(name)) for name in personal}
-    years = years.withColumns({**context, "fam_size_by_month": household_size()})
-    return with_age(years).where(mask("enrolled") != 0)
+    context["fam_size_counts"] = household_size()
+    return with_age(unpack_years(packed.withColumns(context)))
+
+
+def _reconcile_split_rows(packed: DataFrame) -> DataFrame:
+    """Give each row of a person all of their flags, and each month to only one of their areas."""
+    rows = Window.partitionBy("efamid", "enrolid", "year")
+    changes = {}
+    if "msa" in packed.columns:
+        rows = rows.orderBy(F.asc_nulls_last("msa"))
+        taken = F.bit_or(mask("enrolled")).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+        changes["enrolled_months"] = without(mask("enrolled"), F.coalesce(taken, F.lit(0)))
+    every_row = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    flags = (name for name in mask_columns(packed) if name != "enrolled_months")
+    changes |= {name: F.bit_or(name).over(every_row) for name in flags}
+    changes["is_enrolled"] = F.bit_or(mask("enrolled")).over(every_row) != 0
+    return packed.withColumns(changes)
 
 
 def months_at_risk(case: Column, excluded: Column) -> Column:
     """The enrolled months that count: those of a case, and those that no event excludes."""
-    return mask("enrolled").bitwiseAND(case.bitwiseOR(F.bitwise_not(excluded)))
+    return without(mask("enrolled"), without(excluded, case))
 
 
 def analysis_months(case: str = "overdose_case", excluded: str = "excluded") -> Column:
@@ -101,9 +106,7 @@ def count_people_and_households(years: DataFrame, flags: Sequence[str]) -> DataF
     """
     choices = product(*((mask(name), F.bitwise_not(mask(name))) for name in flags))
     combinations = [reduce(Column.bitwiseAND, choice, mask("enrolled")) for choice in choices]
-    firsts = (
-        months.bitwiseAND(F.bitwise_not(of_earlier_members(months))) for months in combinations
-    )
+    firsts = (without(months, of_earlier_members(months)) for months in combinations)
     marked = years.withColumn("first_member_months", reduce(Column.bitwiseOR, firsts))
     return (
         person_months(marked)
@@ -114,8 +117,7 @@ def count_people_and_households(years: DataFrame, flags: Sequence[str]) -> DataF
 
 def attrition(coverage: DataFrame, last_study_year: int) -> DataFrame:
     """People, households and person-months left after each rule of the study population."""
-    years = with_household_id(merge_masks(coverage)).repartition("efamid")
-    years = years.withColumn("has_housemate_months", of_housemates(mask("enrolled")))
+    years = household_years([coverage])
     rules = {
         "enrolled": mask("enrolled"),
         "study_years": F.when(F.col("year") <= last_study_year, mask("enrolled")).otherwise(0),

@@ -1,12 +1,19 @@
-"""The compact form of a person-month panel: one row per person and calendar year.
-
-A monthly yes or no is a 12-bit mask in a column named ``<flag>_months``, January in the lowest bit.
-Any other monthly value is a 12-element array in a column named ``<value>_by_month``.
-
-Enrollment, fills, diagnoses and outcomes all reduce to such masks, which merge with ``bit_or``.
-That replaces every join of dates with months by one aggregation. It removes repeats for free, and
-it shrinks a person with millions of rows to one row per year before anything is shuffled. Only
-:func:`person_months` makes monthly rows, after the last shuffle.
+"""The compact form of a person-month panel, in which months are bits.
+
+A monthly yes or no is a mask in a column named ``<flag>_months``. Its lowest bit is January of the
+row's ``year``. Enrollment, fills, diagnoses and outcomes all reduce to such masks, which merge with
+``bit_or``. That replaces every join of dates with months by one aggregation. It removes repeats for
+free, and it shrinks a person with millions of rows to a handful before anything is shuffled.
+
+A panel passes through three forms, and only grows once its shuffles are done:
+
+*Packed* rows
+    hold five years in a 60-bit mask. :func:`month_masks` makes them.
+*Person-years*
+    hold one year in a 12-bit mask, and so can have an age. Any monthly value other than a flag is a
+    12-element array named ``<value>_by_month``. :func:`unpack_years` makes them.
+*Person-months*
+    are ordinary rows with 0/1 flags. :func:`person_months` makes them.
 """
 
 from __future__ import annotations
@@ -18,9 +25,17 @@ from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
 from kinrisk.functions.months import MonthSpan
+from kinrisk.operators.frames import stack
 
 MASK = "_months"
 SERIES = "_by_month"
+COUNTS = "_counts"
+
+# As many years as a 64-bit integer has room for.
+PACKED_YEARS = 5
+
+_WHOLE_YEAR = f"{(1 << 12) - 1}L"
+_COUNT_BITS = 20
 
 
 def mask(flag: str) -> Column:
@@ -28,29 +43,51 @@ def mask(flag: str) -> Column:
     return F.col(flag + MASK)
 
 
-def mask_columns(years: DataFrame) -> list[str]:
+def mask_columns(rows: DataFrame) -> list[str]:
     """The names of all mask columns."""
-    return [column for column in years.columns if column.endswith(MASK)]
+    return [column for column in rows.columns if column.endswith(MASK)]
+
+
+def without(months: Column, others: Column) -> Column:
+    """The months of a mask that are not in another."""
+    return months.bitwiseAND(F.bitwise_not(others))
+
 
+def month_of(day: str) -> Column:
+    """The month of ``day`` as a mask of a packed row; null if the row does not hold that year."""
+    return _in_packed_year(f"year({day})", f"shiftleft(1L, month({day}) - 1)")
 
-def split_by_year(
-    rows: DataFrame, span: MonthSpan, calendar: Calendar, keep_empty: bool = False
+
+def months_of(year: str) -> Column:
+    """All months of ``year`` as a mask of a packed row; null if the row does not hold that year."""
+    return _in_packed_year(year, _WHOLE_YEAR)
+
+
+def month_masks(
+    rows: DataFrame,
+    span: MonthSpan,
+    calendar: Calendar,
+    keep_empty: bool = False,
+    n_years: int = PACKED_YEARS,
 ) -> DataFrame:
-    """Repeat each row for every ``year`` its span reaches, with that year's mask in ``months``.
+    """Repeat each row for every block of ``n_years`` that its span reaches within the calendar.
 
-    A row whose span holds no month of the calendar is dropped, or with ``keep_empty`` kept once
-    with a null year and an empty mask.
+    ``year`` is the block's first year and ``months`` the span's mask. A row whose span holds no
+    month of the calendar is dropped, or with ``keep_empty`` kept once with a null year.
     """
     first = f"greatest(span_first, {calendar.first_month})"
     last = f"least(span_last, {calendar.last_month})"
-    # greatest and least skip nulls and sequence counts downwards, so both tests are needed.
+    # greatest and least skip nulls, so the span itself must be tested too.
     has_months = f"span_first <= span_last AND {first} <= {last}"
-    years = F.expr(f"IF({has_months}, sequence(int({first} div 12), int({last} div 12)), NULL)")
-    through_last = f"shiftleft(2, least({last} - 12 * year, 11))"
-    before_first = f"shiftleft(1, greatest({first} - 12 * year, 0))"
+    first_block = f"int({first} div {12 * n_years}) * {n_years}"
+    blocks = F.expr(
+        f"IF({has_months}, sequence({first_block}, int({last} div 12), {n_years}), NULL)"
+    )
+    through_last = f"shiftleft(2L, least({last} - 12 * year, {12 * n_years - 1}))"
+    before_first = f"shiftleft(1L, greatest({first} - 12 * year, 0))"
     return (
         rows.withColumns({"span_first": span.first, "span_last": span.last})
-        .withColumn("year", F.explode_outer(years) if keep_empty else F.explode(years))
+        .withColumn("year", F.explode_outer(blocks) if keep_empty else F.explode(blocks))
         .selectExpr(
             "* EXCEPT (span_first, span_last)",
             f"IF(year IS NULL, 0, {through_last} - {before_first}) AS months",
@@ -65,44 +102,84 @@ def flag_masks(
     flags: Mapping[str, Column],
     person: str = "enrolid",
 ) -> DataFrame:
-    """Person, year and one mask per flag: the row's span if it meets the flag's condition."""
+    """Packed rows with one mask per flag: the row's span if it meets the flag's condition."""
     masks = (F.when(test, F.col("months")).alias(name + MASK) for name, test in flags.items())
     known = rows.where(F.col(person).isNotNull())
-    return split_by_year(known, span, calendar).select(person, "year", *masks)
+    return month_masks(known, span, calendar).select(person, "year", *masks)
 
 
 def merge_masks(
     rows: DataFrame, keys: Sequence[str] = ("enrolid",), aggregates: Iterable[Column] = ()
 ) -> DataFrame:
-    """One row per key and year, with the union of every mask and any further ``aggregates``."""
+    """One row per key and ``year``, with the union of every mask and any further ``aggregates``."""
     merged = (F.expr(f"coalesce(bit_or(`{name}`), 0) AS `{name}`") for name in mask_columns(rows))
     return rows.groupBy(*keys, "year").agg(*merged, *aggregates)
 
 
+def count_months(flag: str, window: str) -> Column:
+    """For every month, how many rows of the SQL ``window`` have ``flag``.
+
+    Bits that lie far apart in a mask can be summed together without carrying into each other, so 20
+    sums count all 60 months. Name the column ``<value>_counts`` and keep ``first_bit`` beside it,
+    and :func:`person_months` reads each month's count.
+    """
+    spaced = sum(1 << bit for bit in range(0, 12 * PACKED_YEARS, _COUNT_BITS))
+    sums = (
+        f"sum(shiftright({flag}{MASK}, {shift}) & {spaced}L) OVER ({window})"
+        for shift in range(_COUNT_BITS)
+    )
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def unpack_years(packed: DataFrame, within: str = "enrolled") -> DataFrame:
+    """One row for each year in which the flag ``within`` is set; ``first_bit`` tells which."""
+
+    def of_year(column: str) -> str:
+        if column.endswith(MASK):
+            return f"int(shiftright(`{column}`, first_bit) & {_WHOLE_YEAR}) AS `{column}`"
+        return "year + years_in AS year" if column == "year" else f"`{column}`"
+
+    januaries = f"posexplode(sequence(0, {12 * PACKED_YEARS - 1}, 12)) AS (years_in, first_bit)"
+    years = packed.selectExpr("*", januaries).selectExpr(*map(of_year, packed.columns), "first_bit")
+    return years.where(f"`{within}{MASK}` != 0")
+
+
+def person_years(parts: Iterable[DataFrame], within: str = "enrolled") -> DataFrame:
+    """Merge tables of packed rows into person-years, in a single shuffle."""
+    return unpack_years(merge_masks(stack(parts)), within)
+
+
 def person_months(years: DataFrame, within: str = "enrolled") -> DataFrame:
-    """One row for each month in which the flag ``within`` is set.
+    """One row for each month of the person-years in which the flag ``within`` is set.
 
     Adds ``month`` and ``first_date``. Every mask becomes a 0/1 flag and every monthly array its
     element, both under the name without the suffix.
     """
     return (
-        years.selectExpr("*", "explode(sequence(1, 12)) AS month")
+        years.selectExpr("*", "posexplode(sequence(1, 12)) AS (bit, month)")
         .where(f"{_month_flag(within + MASK)} = 1")
         .selectExpr(
-            *map(_monthly_column, years.columns),
-            "month",
-            "make_date(year, month, 1) AS first_date",
+            *map(_monthly_column, years.columns), "month", "make_date(year, month, 1) AS first_date"
         )
     )
 
 
+def _in_packed_year(year: str, months: str) -> Column:
+    is_held = f"{year} >= year AND {year} < year + {PACKED_YEARS}"
+    return F.expr(f"IF({is_held}, shiftleft({months}, 12 * ({year} - year)), NULL)")
+
+
 def _month_flag(column: str) -> str:
-    return f"(shiftright(`{column}`, month - 1) & 1)"
+    return f"(shiftright(`{column}`, bit) & 1)"
 
 
 def _monthly_column(column: str) -> str:
     if column.endswith(MASK):
         return f"{_month_flag(column)} AS `{column.removesuffix(MASK)}`"
     if column.endswith(SERIES):
-        return f"`{column}`[month - 1] AS `{column.removesuffix(SERIES)}`"
+        return f"`{column}`[bit] AS `{column.removesuffix(SERIES)}`"
+    if column.endswith(COUNTS):
+        shift = f"(first_bit + bit) % {_COUNT_BITS}"
+        field = f"shiftright(`{column}`[{shift}], first_bit + bit - {shift})"
+        return f"int({field} & {(1 << _COUNT_BITS) - 1}) AS `{column.removesuffix(COUNTS)}`"
     return f"`{column}`"

@@ -128,7 +128,8 @@ def _cases_and_controls(years: DataFrame, matched_on: Sequence[str], exposure: s
     return years.withColumns(roles).select(
         *("enrolid", "efamid", "year", *matched_on, *roles),
         mask(exposure).alias("exposed_months"),
-        housemates.alias("housemates_by_month"),
+        housemates.alias("housemates_counts"),
+        F.lit(0).alias("first_bit"),
     )
 
 

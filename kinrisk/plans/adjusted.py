@@ -205,7 +205,7 @@ def _propensity_years(inputs: Inputs) -> DataFrame:
     return (
         with_known_demographics(years)
         .where(mask("analysis") != 0)
-        .select("enrolid", *DEMOGRAPHICS, "dependent", "fam_size_by_month", *masks)
+        .select("enrolid", *DEMOGRAPHICS, "dependent", "first_bit", "fam_size_counts", *masks)
     )
 
 

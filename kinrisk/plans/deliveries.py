@@ -14,7 +14,7 @@ from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.frames import stack
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.people import validate_enrollees
-from kinrisk.operators.person_years import merge_masks, person_months
+from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.stages import Stages
 from kinrisk.sources.tables import read_claims, table_path
@@ -30,7 +30,7 @@ def monthly_volume(spark: SparkSession, folder: str, config: StudyConfig = PROTO
     """Count enrollees, claims and diagnoses in every study month, to reveal gaps in deliveries."""
     inputs = Inputs(spark, folder, config)
     series = {
-        "n_enrolled": person_months(merge_masks(inputs.coverage())).select("first_date"),
+        "n_enrolled": person_months(person_years([inputs.coverage()])).select("first_date"),
         "n_claims": inputs.table("rx_claims").select("svcdate"),
         "n_inpatient": inputs.table("inpatient_visits").select("admdate"),
         "n_outpatient": inputs.table("outpatient_visits").select("svcdate"),

@@ -81,7 +81,7 @@ def _cells(inputs: Inputs) -> DataFrame:
     )
     dosed = dose.household_dose(with_known_demographics(years), fills, calendar, lookback)
     return count_person_time(
-        with_area(inputs.analysis_panel(dosed), inputs.table("areas")),
+        inputs.analysis_panel(with_area(dosed, inputs.table("areas"))),
         *(OWN, HOUSEHOLD, *DEMOGRAPHICS, "fam_size", *housemate_flags),
         dose_band("fam_mme", HOUSEHOLD_DOSE_CUTS).alias("dose_band"),
         F.coalesce("region_name", F.lit(dose.UNKNOWN)).alias("region"),

@@ -12,10 +12,11 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.scalars import flag
 from kinrisk.operators import covariates
 from kinrisk.operators.dose import with_opioid_type
+from kinrisk.operators.events import case_date, with_case_days
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_years
-from kinrisk.operators.panel import count_people_and_households, household_years, person_years
+from kinrisk.operators.panel import count_people_and_households, household_years
 from kinrisk.operators.people import FEMALE
-from kinrisk.operators.person_years import person_months
+from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.plans.inputs import Inputs
 
 PERSON_MONTH = ("enrolid", "first_date")
@@ -31,8 +32,10 @@ def exposure_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTO
 
 def analysis_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List the months at risk in households of two or more, each with at most one new overdose."""
-    panel = Inputs(spark, folder, config).analysis_panel()
-    return panel.select(*_PANEL, "overdose_case", "overdose_date")
+    inputs = Inputs(spark, folder, config)
+    outcomes = with_case_days(inputs.new_event_masks(inputs.overdoses(), keep=("admdate",)))
+    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes))
+    return panel.select(*_PANEL, "overdose_case", case_date().alias("overdose_date"))
 
 
 def monthly_exposure_counts(
@@ -82,8 +85,8 @@ def comedication_covariates(
 def area_covariates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Attach the area of residence, its region, urbanity and median income to each person-month."""
     inputs = Inputs(spark, folder, config)
-    months = person_months(person_years([inputs.coverage(with_area=True)]))
-    located = covariates.with_area(months, inputs.table("areas"))
+    years = household_years([inputs.coverage(with_area=True)])
+    located = person_months(covariates.with_area(years, inputs.table("areas")))
     return located.select(*PERSON_MONTH, "msa", "region_name", "urban", "median_income")
 
 
@@ -92,8 +95,8 @@ def regional_prevalence(
 ) -> DataFrame:
     """Measure each region's share of person-months with a recent opioid fill, and class it."""
     inputs = Inputs(spark, folder, config)
-    months = person_months(person_years([inputs.coverage(with_area=True), inputs.own_exposure()]))
-    return covariates.regional_prevalence(months, inputs.table("areas"), OWN)
+    years = household_years([inputs.coverage(with_area=True), inputs.own_exposure()])
+    return covariates.regional_prevalence(person_months(years), inputs.table("areas"), OWN)
 
 
 def baseline_characteristics(
@@ -102,8 +105,8 @@ def baseline_characteristics(
     """Compare household-exposed and unexposed person-time on every covariate."""
     inputs = Inputs(spark, folder, config)
     years = inputs.analysis_years(inputs.own_exposure(), inputs.history(), with_area=True)
-    panel = inputs.analysis_panel(years)
-    described = covariates.with_area(panel, inputs.table("areas")).withColumns(
+    panel = inputs.analysis_panel(covariates.with_area(years, inputs.table("areas")))
+    described = panel.withColumns(
         {
             "female": F.when(F.col("sex").isNotNull(), flag(F.col("sex") == FEMALE)),
             "urban": F.col("urban").cast("int"),

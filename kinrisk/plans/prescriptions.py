@@ -12,8 +12,7 @@ from kinrisk.functions.categories import DOSE_DECIMALS
 from kinrisk.models import clusters
 from kinrisk.operators import dose, sketches, supply
 from kinrisk.operators.frames import fan_out
-from kinrisk.operators.panel import person_years
-from kinrisk.operators.person_years import person_months
+from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.operators.quantiles import approximate_quantiles, quantile_bands
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.scratch import materialize

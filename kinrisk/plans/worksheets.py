@@ -9,7 +9,7 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import arms, enrollment, events, exposure
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.panel import household_years
-from kinrisk.operators.person_years import merge_masks, person_months
+from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.plans.inputs import Inputs
 from kinrisk.plans.study import Study
 
@@ -30,7 +30,7 @@ def household_sizes(spark: SparkSession, folder: str, config: StudyConfig = PROT
 
 def own_exposure(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List the months that follow each person's own opioid fills, whether enrolled or not."""
-    exposed = merge_masks(Inputs(spark, folder, config).own_exposure())
+    exposed = person_years([Inputs(spark, folder, config).own_exposure()], within=exposure.OWN)
     return person_months(exposed, within=exposure.OWN).select("enrolid", "first_date")
 
 
@@ -53,7 +53,7 @@ def monthly_cases(spark: SparkSession, folder: str, config: StudyConfig = PROTOC
 def exclusion_months(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List the person-months during and just after an overdose, which count only as cases."""
     inputs = Inputs(spark, folder, config)
-    excluded = merge_masks(inputs.new_event_masks(inputs.overdoses()))
+    excluded = person_years([inputs.new_event_masks(inputs.overdoses())], within="excluded")
     return person_months(excluded, within="excluded").select("enrolid", "first_date")
 
 

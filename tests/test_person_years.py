@@ -1,5 +1,6 @@
 """Month masks against date comparisons made one day and one month at a time."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -9,21 +10,22 @@ from kinrisk import Calendar
 from kinrisk.functions.months import months_covered, months_following
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.panel import household_years
-from kinrisk.operators.person_years import flag_masks, merge_masks, person_months
+from kinrisk.operators.person_years import flag_masks, person_months, person_years
 from kinrisk.sources.tables import literal_table
 
-# March 2011 through November 2012, which takes in a new year and a leap day.
-CALENDAR = Calendar(2011 * 12 + 2, 2012 * 12 + 10)
+# March 2014 through November 2016, which takes in a leap day and two blocks of packed years.
+CALENDAR = Calendar(2014 * 12 + 2, 2016 * 12 + 10)
 STARTS = [
     date(m // 12, m % 12 + 1, 1) for m in range(CALENDAR.first_month, CALENDAR.last_month + 2)
 ]
 MONTHS = [(first, following - timedelta(1)) for first, following in zip(STARTS, STARTS[1:])]
-DAYS = [date(2010, 1, 1) + timedelta(n) for n in range(1150)]
+DAYS = [date(2013, 1, 1) + timedelta(n) for n in range(1520)]
 
 
 def reached(rows, span):
-    masks = merge_masks(flag_masks(rows, span, CALENDAR, {"reached": F.lit(True)}))
-    return sorted(person_months(masks, within="reached").select("enrolid", "first_date").collect())
+    masks = flag_masks(rows, span, CALENDAR, {"reached": F.lit(True)})
+    years = person_years([masks], within="reached")
+    return sorted(person_months(years, within="reached").select("enrolid", "first_date").collect())
 
 
 @pytest.mark.parametrize(("min_days", "max_days"), [(0, 0), (0, 7), (0, 30), (1, 365)])
@@ -63,3 +65,15 @@ def test_a_full_household_with_one_filler(spark):
     exposed = {(row.enrolid, row.month) for row in panel if row.prior_opioid_fam_expose}
     assert exposed == {(enrolid, 2) for enrolid in range(700, 800) if enrolid != 750}
     assert {(row.efamid, row.fam_size) for row in panel} == {(6, 1), (7, 100), (8, 1)}
+
+
+def test_household_sizes_of_all_sixty_months_stay_apart(spark):
+    generator = random.Random(0)
+    masks = [2**60 - 1] + [generator.getrandbits(60) for _ in range(99)]
+    members = [(700 + number, 2010, 1980, months) for number, months in enumerate(masks)]
+    packed = literal_table(
+        spark, members, "enrolid long, year int, dobyr int, enrolled_months long"
+    )
+    sizes = person_months(household_years([packed])).select("first_date", "fam_size").distinct()
+    expected = [sum(months >> bit & 1 for months in masks) for bit in range(60)]
+    assert [size for _, size in sorted(sizes.collect())] == expected

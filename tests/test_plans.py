@@ -102,12 +102,12 @@ def test_a_hot_person_shrinks_before_the_first_shuffle(spark):
     day = "date_add(DATE '2001-01-01', int(id % 7000)) AS svcdate"
     fills = spark.range(0, 1_000_000, numPartitions=4).selectExpr("101L AS enrolid", day)
     with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
-        years = merge_masks(own_exposure(fills, PROTOCOL.calendar, days=30))
-        assert len(years.collect()) == 20
-    node = years._jdf.queryExecution().executedPlan()
+        packed = merge_masks(own_exposure(fills, PROTOCOL.calendar, days=30))
+        assert sorted(row.year for row in packed.collect()) == [2000, 2005, 2010, 2015, 2020]
+    node = packed._jdf.queryExecution().executedPlan()
     while node.nodeName() != "Exchange":
         node = node.children().head()
-    assert node.metrics().apply("shuffleRecordsWritten").value() == 4 * 20
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 4 * 5
 
 
 @pytest.mark.parametrize("match", [restrict_to_cohort, exclude_cohort])
