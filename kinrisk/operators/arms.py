@@ -34,7 +34,7 @@ STRATUM = ("year", "month", "fam_size", "sex", "age", "dependent", OWN, HOUSEHOL
 
 def background_panel(spells: DataFrame, fills: DataFrame, config: StudyConfig) -> DataFrame:
     """The person-months of the ``spells`` outside the cohort. Anybody's fills can expose them."""
-    enrolled = enrolled_masks(with_dependent(spells).drop("msa"), config.arm_calendar)
+    enrolled = enrolled_masks(with_dependent(spells), config.arm_calendar)
     exposed = own_exposure(
         fills, config.arm_calendar, config.lookback_days, config.background_crosses_year
     )
@@ -64,9 +64,9 @@ def case_years(
     incident = is_incident(config.washout_days, config.zero_gap_is_incident)
     cases = with_monthly_cases(events.withColumn("incident", incident))
     parts = [
-        enrolled_masks(cohort, calendar).drop("msa", "efamid"),
+        enrolled_masks(cohort, calendar),
         own_exposure(fills, calendar, config.lookback_days),
-        outcome_masks(cases, calendar, config.exclusion_days).drop("overdose_date"),
+        outcome_masks(cases, calendar, config.exclusion_days),
     ]
     second_case = F.lit(0) if config.one_case_per_month else mask("second_case")
     return household_years(parts, split_by=_member_traits(config)).select(

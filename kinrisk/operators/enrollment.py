@@ -11,12 +11,7 @@ from kinrisk.config import Calendar
 from kinrisk.functions.months import months_covered
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.intervals import condense_whole_months, merge_condensed, merge_periods
-from kinrisk.operators.people import (
-    attach_demographics,
-    remap_ids,
-    restrict_to_cohort,
-    with_dependent,
-)
+from kinrisk.operators.people import attach_demographics, remap_ids, with_dependent
 from kinrisk.operators.person_years import mask, month_masks
 
 PLACE = ("egeoloc", "msa")
@@ -34,10 +29,11 @@ def cohort_enrollment(
     detail: DataFrame, enrollees: DataFrame, crosswalk: DataFrame, gap_days: int = 0
 ) -> DataFrame:
     """The spells of the people on the roster, with demographics, both ids and household."""
-    roster = crosswalk.where("in_cohort")
-    records = restrict_to_cohort(detail, roster, "new_enrolid")
-    spells = attach_demographics(collapse_enrollment(records, gap_days=gap_days), enrollees)
-    return with_household_id(remap_ids(spells, roster)).select(
+    # Condensing comes before the join with the roster, so that raw records are never shuffled.
+    condensed = condense_whole_months(detail, ["new_enrolid", *PLACE])
+    on_roster = remap_ids(condensed, crosswalk.where("in_cohort"))
+    spells = merge_condensed(on_roster, ["new_enrolid", "enrolid", *PLACE], gap_days)
+    return with_household_id(attach_demographics(spells, enrollees)).select(
         "enrolid", "new_enrolid", "dtstart", "dtend", *PLACE, "dobyr", "sex", "efamid"
     )
 

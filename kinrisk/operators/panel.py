@@ -33,6 +33,7 @@ def household_years(
     parts: Iterable[DataFrame],
     housemate_flags: Mapping[str, str] | None = None,
     split_by: Sequence[str] = (),
+    with_area: bool = False,
 ) -> DataFrame:
     """The enrolled person-years of ``parts``, with demographics and household context.
 
@@ -42,26 +43,24 @@ def household_years(
             ``has_housemate`` is always derived, and household exposure if own exposure is given.
         split_by: Traits whose conflicting values make a person count as several members. The other
             traits are settled over all of the person's records.
-
-    If enrollment comes with ``msa``, a person-year has one row per area, each with the months in
-    which that area is the smallest that covers the person.
+        with_area: Give a person-year one row per ``msa``, each with the months in which that area
+            is the smallest one that covers the person. Not possible together with ``split_by``.
 
     This takes two shuffles of packed rows however many parts there are. Everything after the second
     one, including any grouping that names ``efamid``, stays within its partitions.
     """
-    rows = stack(parts)
-    splits = [*split_by, *(["msa"] if "msa" in rows.columns else [])]
-    traits = {
-        name: rule for name, rule in TRAITS.items() if name in set(rows.columns) - set(splits)
-    }
-    merged = merge_masks(
-        rows, ["enrolid", *splits], (rule(name).alias(name) for name, rule in traits.items())
-    )
+    if split_by and with_area:
+        raise ValueError("a person can be split by traits or by area, but not by both")
+    rows, splits = stack(parts), ["msa"] if with_area else split_by
+    traits = [name for name in TRAITS if name in rows.columns and name not in splits]
+    settled = {name: TRAITS[name](name) for name in traits}
+    merged = merge_masks(rows, ["enrolid", *splits], (settled[name].alias(name) for name in traits))
+
     packed = with_household_id(merged).repartition("efamid")
     if splits:
-        packed = _reconcile_split_rows(packed)
+        packed = _reconcile_split_rows(packed, with_area)
     person = Window.partitionBy("efamid", "enrolid")
-    packed = packed.withColumns({name: rule(name).over(person) for name, rule in traits.items()})
+    packed = packed.withColumns({name: settled[name].over(person) for name in traits})
     if splits:
         packed = packed.where("enrolled_months != 0 OR NOT is_enrolled")
 
@@ -73,11 +72,14 @@ def household_years(
     return with_age(unpack_years(packed.withColumns(context)))
 
 
-def _reconcile_split_rows(packed: DataFrame) -> DataFrame:
-    """Give each row of a person all of their flags, and each month to only one of their areas."""
+def _reconcile_split_rows(packed: DataFrame, by_area: bool) -> DataFrame:
+    """Give each row of a person all of their flags, and each month to only one of their areas.
+
+    ``is_enrolled`` tells whether any of the rows has months. If so, those without are now spare.
+    """
     rows = Window.partitionBy("efamid", "enrolid", "year")
     changes = {}
-    if "msa" in packed.columns:
+    if by_area:
         rows = rows.orderBy(F.asc_nulls_last("msa"))
         taken = F.bit_or(mask("enrolled")).over(rows.rowsBetween(Window.unboundedPreceding, -1))
         changes["enrolled_months"] = without(mask("enrolled"), F.coalesce(taken, F.lit(0)))

@@ -10,10 +10,13 @@ A panel passes through three forms, and only grows once its shuffles are done:
 *Packed* rows
     hold five years in a 60-bit mask. :func:`month_masks` makes them.
 *Person-years*
-    hold one year in a 12-bit mask, and so can have an age. Any monthly value other than a flag is a
-    12-element array named ``<value>_by_month``. :func:`unpack_years` makes them.
+    hold one year in a 12-bit mask, and so can have an age. A monthly amount is a 12-element array
+    named ``<value>_by_month``. :func:`unpack_years` makes them.
 *Person-months*
     are ordinary rows with 0/1 flags. :func:`person_months` makes them.
+
+For example, a spell from 15 January through 30 April 2010 covers February to April wholly. It
+becomes the row ``year = 2010, enrolled_months = 0b1110``.
 """
 
 from __future__ import annotations
@@ -80,9 +83,8 @@ def month_masks(
     # greatest and least skip nulls, so the span itself must be tested too.
     has_months = f"span_first <= span_last AND {first} <= {last}"
     first_block = f"int({first} div {12 * n_years}) * {n_years}"
-    blocks = F.expr(
-        f"IF({has_months}, sequence({first_block}, int({last} div 12), {n_years}), NULL)"
-    )
+    reached = f"sequence({first_block}, int({last} div 12), {n_years})"
+    blocks = F.expr(f"IF({has_months}, {reached}, NULL)")
     through_last = f"shiftleft(2L, least({last} - 12 * year, {12 * n_years - 1}))"
     before_first = f"shiftleft(1L, greatest({first} - 12 * year, 0))"
     return (

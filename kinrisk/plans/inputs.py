@@ -99,10 +99,9 @@ class Inputs:
             self.table("deaths"), conditions.POISONING_CAUSES, conditions.OPIOID_CAUSES
         )
 
-    def coverage(self, with_area: bool = False) -> DataFrame:
-        """The whole population's enrollment masks, on request with the area of residence."""
-        masks = enrollment.coverage_masks(self.table("spells"), self.config.calendar)
-        return masks if with_area else masks.drop("msa")
+    def coverage(self) -> DataFrame:
+        """The whole population's enrollment masks."""
+        return enrollment.coverage_masks(self.table("spells"), self.config.calendar)
 
     def own_exposure(self) -> DataFrame:
         """The masks of the months that follow a person's own opioid fills."""
@@ -160,7 +159,8 @@ class Inputs:
         """
         if outcomes is None:
             outcomes = self.new_event_masks(self.overdoses())
-        years = panel.household_years([self.coverage(with_area), *masks, outcomes], housemate_flags)
+        parts = [self.coverage(), *masks, outcomes]
+        years = panel.household_years(parts, housemate_flags, with_area=with_area)
         return years.withColumn("analysis_months", panel.analysis_months())
 
     def analysis_panel(self, years: DataFrame | None = None) -> DataFrame:

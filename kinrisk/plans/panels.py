@@ -85,7 +85,7 @@ def comedication_covariates(
 def area_covariates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Attach the area of residence, its region, urbanity and median income to each person-month."""
     inputs = Inputs(spark, folder, config)
-    years = household_years([inputs.coverage(with_area=True)])
+    years = household_years([inputs.coverage()], with_area=True)
     located = person_months(covariates.with_area(years, inputs.table("areas")))
     return located.select(*PERSON_MONTH, "msa", "region_name", "urban", "median_income")
 
@@ -95,7 +95,7 @@ def regional_prevalence(
 ) -> DataFrame:
     """Measure each region's share of person-months with a recent opioid fill, and class it."""
     inputs = Inputs(spark, folder, config)
-    years = household_years([inputs.coverage(with_area=True), inputs.own_exposure()])
+    years = household_years([inputs.coverage(), inputs.own_exposure()], with_area=True)
     return covariates.regional_prevalence(person_months(years), inputs.table("areas"), OWN)
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import asdict
+from dataclasses import fields
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,30 @@ _FILL_TABLES = ("rx_claims", "opioid_code_lists")
 _COHORT_TABLES = ("crosswalk", "enrollment_detail", "enrollees")
 _BACKGROUND_TABLES = (*_FILL_TABLES, *_COHORT_TABLES, "spells")
 _CASE_TABLES = (*_BACKGROUND_TABLES, "inpatient_visits", "outpatient_visits", "dx_vocabulary")
+_ALL_SETTINGS = tuple(field.name for field in fields(StudyConfig))
+
+Build = Callable[["Study"], DataFrame]
 
 
 class ArmsOverlapError(RuntimeError):
     """Somebody is counted in both study arms."""
 
 
+def _stage(
+    tables: Collection[str], settings: Collection[str] = (), layout: Layout = PARQUET
+) -> Callable[[Build], Build]:
+    """Make a method of :class:`Study` a stage that depends on these input tables and settings."""
+
+    def decorate(build: Build) -> Build:
+        @wraps(build)
+        def stage(study: Study) -> DataFrame:
+            return study._result(build, tables, settings, layout)
+
+        return stage
+
+    return decorate
+
+
 class Study:
     """The stages of the study. Each is built on first use, from what the earlier ones saved.
 
@@ -52,95 +71,64 @@ class Study:
         self._save = save
         self._built: dict[str, DataFrame] = {}
 
+    @_stage(["dx_vocabulary"], layout=CSV)
     def outcome_code_set(self) -> DataFrame:
         """The overdose diagnosis codes, published as CSV."""
-        return self._stage(
-            "outcome_code_set", self._inputs.overdose_codes, ["dx_vocabulary"], {}, CSV
-        )
+        return self._inputs.overdose_codes()
 
+    @_stage(_FILL_TABLES, layout=CLAIMS_BY_YEAR)
     def fills(self) -> DataFrame:
         """Every opioid fill, stored by year."""
-        return self._stage(
-            "fills", lambda: self._inputs.opioid_fills, _FILL_TABLES, {}, CLAIMS_BY_YEAR
-        )
+        return self._inputs.opioid_fills
 
+    @_stage(["drug_dictionary", "opioid_code_lists"])
     def fill_dictionary(self) -> DataFrame:
         """The dictionary rows of the listed opioids."""
+        dictionary = self._inputs.table("drug_dictionary")
+        return codes.subset_dictionary(dictionary, self._inputs.opioid_codes)
 
-        def build() -> DataFrame:
-            dictionary = self._inputs.table("drug_dictionary")
-            return codes.subset_dictionary(dictionary, self._inputs.opioid_codes)
-
-        return self._stage("fill_dictionary", build, ["drug_dictionary", "opioid_code_lists"], {})
-
+    @_stage(_COHORT_TABLES, ["spell_gap_days"])
     def cohort_enrollment(self) -> DataFrame:
         """The enrollment spells of the case cohort."""
+        tables = map(self._inputs.table, ("enrollment_detail", "enrollees", "crosswalk"))
+        return enrollment.cohort_enrollment(*tables, gap_days=self._config.spell_gap_days)
 
-        def build() -> DataFrame:
-            tables = map(self._inputs.table, ("enrollment_detail", "enrollees", "crosswalk"))
-            return enrollment.cohort_enrollment(*tables, gap_days=self._config.spell_gap_days)
-
-        settings = {"spell_gap_days": self._config.spell_gap_days}
-        return self._stage("cohort_enrollment", build, _COHORT_TABLES, settings)
-
+    @_stage([*_FILL_TABLES, *_COHORT_TABLES])
     def cohort_claims(self) -> DataFrame:
         """The opioid fills of the case cohort."""
-
-        def build() -> DataFrame:
-            return claims.cohort_claims(self.fills(), self.cohort_enrollment())
-
-        return self._stage("cohort_claims", build, (*_FILL_TABLES, *_COHORT_TABLES), {})
+        return claims.cohort_claims(self.fills(), self.cohort_enrollment())
 
     def background_panel(self) -> DataFrame:
         """The person-months outside the case cohort. They are too many to be worth saving."""
         return arms.background_panel(self._background_spells(), self.fills(), self._config)
 
+    @_stage(_BACKGROUND_TABLES, _ALL_SETTINGS)
     def background_counts(self) -> DataFrame:
         """Monthly members outside the case cohort, per stratum."""
+        return arms.denominator_counts(self.background_panel())
 
-        def build() -> DataFrame:
-            return arms.denominator_counts(self.background_panel())
-
-        return self._stage("background_counts", build, _BACKGROUND_TABLES, asdict(self._config))
-
+    @_stage(_CASE_TABLES, _ALL_SETTINGS)
     def case_years(self) -> DataFrame:
         """The case arm's panel before demographics, in its compact form."""
+        events = self._inputs.overdoses(self.outcome_code_set())
+        return arms.case_years(self.cohort_enrollment(), self.cohort_claims(), events, self._config)
 
-        def build() -> DataFrame:
-            events = self._inputs.overdoses(self.outcome_code_set())
-            return arms.case_years(
-                self.cohort_enrollment(), self.cohort_claims(), events, self._config
-            )
-
-        return self._stage("case_years", build, _CASE_TABLES, asdict(self._config))
-
+    @_stage(_CASE_TABLES, _ALL_SETTINGS)
     def case_panel(self) -> DataFrame:
         """The case arm's person-months at risk."""
+        spells = self._inputs.table("spells")
+        return arms.case_panel(self.case_years(), self.cohort_enrollment(), spells, self._config)
 
-        def build() -> DataFrame:
-            spells = self._inputs.table("spells")
-            return arms.case_panel(
-                self.case_years(), self.cohort_enrollment(), spells, self._config
-            )
-
-        return self._stage("case_panel", build, _CASE_TABLES, asdict(self._config))
-
+    @_stage(_CASE_TABLES, _ALL_SETTINGS)
     def case_counts(self) -> DataFrame:
         """The case arm's overdoses and person-months, per stratum."""
+        return arms.outcome_counts(self.case_panel())
 
-        def build() -> DataFrame:
-            return arms.outcome_counts(self.case_panel())
-
-        return self._stage("case_counts", build, _CASE_TABLES, asdict(self._config))
-
+    @_stage(_CASE_TABLES, _ALL_SETTINGS)
     def pooled_counts(self) -> DataFrame:
         """Overdoses and person-months of both arms together, once they are known to be disjoint."""
-
-        def build() -> DataFrame:
-            self.verify_disjoint_arms()
-            return arms.pool_arms(self.background_counts(), self.case_counts())
-
-        return self._stage("pooled_counts", build, _CASE_TABLES, asdict(self._config))
+        self.verify_disjoint_arms()
+        return arms.pool_arms(self.background_counts(), self.case_counts())
 
     def verify_disjoint_arms(self) -> None:
         """Raise :class:`ArmsOverlapError` if somebody in the case panel has background time too."""
@@ -152,20 +140,19 @@ class Study:
     def _background_spells(self) -> DataFrame:
         return people.exclude_cohort(self._inputs.table("spells"), self.cohort_enrollment())
 
-    def _stage(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        tables: Collection[str],
-        settings: dict[str, int | bool],
-        layout: Layout = PARQUET,
+    def _result(
+        self, build: Build, tables: Collection[str], settings: Collection[str], layout: Layout
     ) -> DataFrame:
-        if name not in self._built:
-            if self._save is None or name in self._save:
-                self._built[name] = self._stages.checkpoint(name, build, tables, settings, layout)
-            else:
-                self._built[name] = build()
-        return self._built[name]
+        name = build.__name__
+        if name in self._built:
+            return self._built[name]
+        if self._save is None or name in self._save:
+            values = {setting: getattr(self._config, setting) for setting in settings}
+            rows = self._stages.checkpoint(name, lambda: build(self), tables, values, layout)
+        else:
+            rows = build(self)
+        self._built[name] = rows
+        return rows
 
 
 def study_run(

@@ -43,7 +43,6 @@ def stream_incident_events(
     }
     table = YearlyTable(encounters.sparkSession, folder, _EVENTS, "year(admdate)", settings=rule)
     key = ["enrolid", *events.STAY]
-    verdict = F.struct("days_since", "incident")
     incident = events.is_incident(**rule)
 
     def apply(delivery: str, batch: DataFrame) -> None:
@@ -53,10 +52,11 @@ def stream_incident_events(
         histories = (
             stack([restrict_to_cohort(table.read(), arrived), arrived])
             .groupBy(*key)
-            .agg(F.struct(F.max("days_since"), F.max("incident")).alias("stored"))
+            .agg(F.max("days_since").alias("stored_gap"), F.max("incident").alias("was_incident"))
         )
         judged = events.event_gaps(histories).withColumn("incident", incident)
-        with cached(judged.where(verdict != F.col("stored")).select(*table.columns)) as changes:
+        revised = judged.where("NOT (days_since <=> stored_gap AND incident <=> was_incident)")
+        with cached(revised.select(*table.columns)) as changes:
             incremental.upsert(table, delivery, changes, key)
 
     query = for_each_delivery(encounters, folder, every, apply)
