@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.models.sums import numeric_rows, total
+from kinrisk.sources.scratch import materialize
 
 MAX_PASSES = 200
 
@@ -21,17 +22,17 @@ def usage_pattern_clusters(episodes: DataFrame) -> DataFrame:
     with the longer, larger episodes is 'chronic'. ``episodes`` is read twice.
     """
     log_days, log_fills = F.log("n_days"), F.log("n_fills")
-    distinct = episodes.groupBy("n_days", "n_fills").count()
-    with numeric_rows(distinct, [F.col("count"), log_days, log_fills]) as points:
-        means = _best_cutoff(points, axis=0)
-        if means is None:
-            means = _best_cutoff(points, axis=1)
-        if means is None:
-            return episodes.withColumn("learned_class", F.lit("acute"))
-        for _ in range(MAX_PASSES):
-            previous, means = means, _means(total(points, partial(_cluster_sums, means)))
-            if np.allclose(means, previous, rtol=0, atol=1e-12):
-                break
+    distinct = materialize(episodes.groupBy("n_days", "n_fills").count())
+    points = numeric_rows(distinct, [F.col("count"), log_days, log_fills])
+    means = _best_cutoff(points, axis=0)
+    if means is None:
+        means = _best_cutoff(points, axis=1)
+    if means is None:
+        return episodes.withColumn("learned_class", F.lit("acute"))
+    for _ in range(MAX_PASSES):
+        previous, means = means, _means(total(points, partial(_cluster_sums, means)))
+        if np.allclose(means, previous, rtol=0, atol=1e-12):
+            break
 
     normal, threshold = _boundary(means[np.argsort(means.sum(axis=1))])
     is_chronic = log_days * float(normal[0]) + log_fills * float(normal[1]) > float(threshold)

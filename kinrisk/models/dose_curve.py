@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinrisk.functions.scalars import flag
 from kinrisk.models.newton import Fit
-from kinrisk.models.regression import Terms, linear_predictor, poisson_cells, reported
+from kinrisk.models.regression import PoissonModels, Terms, linear_predictor, reported
 from kinrisk.operators.rates import PER_PERSON_MONTHS, Z_95
 from kinrisk.sources.tables import literal_table
 
@@ -92,10 +92,10 @@ def _fit_best(cells: DataFrame, covariates: Terms, splines: dict[int, Terms]) ->
     all_terms = {
         name: term for terms in (covariates, *splines.values()) for name, term in terms.items()
     }
-    with poisson_cells(cells, all_terms) as model:
-        fits = {0: model.fit([*covariates, *splines[0]])}
-        for n_knots in sorted(splines.keys() - {0}):
-            fits[n_knots] = model.fit([*covariates, *splines[n_knots]], fits[0].coefficients)
+    model = PoissonModels(cells, all_terms)
+    fits = {0: model.fit([*covariates, *splines[0]])}
+    for n_knots in sorted(splines.keys() - {0}):
+        fits[n_knots] = model.fit([*covariates, *splines[n_knots]], fits[0].coefficients)
     return min(fits.items(), key=lambda item: len(item[1].coefficients) - item[1].log_likelihood)
 
 

@@ -32,7 +32,7 @@ class PropensityModel:
 
 
 def fit_propensity(cells: DataFrame, exposure: str, terms: Terms) -> PropensityModel:
-    """Fit the model on cells that are grouped by ``exposure`` too. ``cells`` is read twice."""
+    """Fit the model on cells that are grouped by ``exposure`` too."""
     fit = fit_logistic(cells, exposure, terms)
     months = F.col("n_enroll")
     (prevalence,) = cells.agg(F.sum(F.col(exposure) * months) / F.sum(months)).first()

@@ -2,13 +2,13 @@
 
 Person-months with equal covariates contribute equally to these likelihoods, so the models take
 *cells*: rows with ``n_enroll`` person-months and ``n_overdose`` cases. The estimates are exactly
-those of the full panel. Cells stay on the executors; each Newton step is one pass over them.
+those of the full panel. Each Newton step is one distributed pass over the cells, which
+:func:`count_cells` therefore saves first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,20 +17,27 @@ from pyspark.sql import functions as F
 
 from kinrisk.models.newton import Derivatives, Fit, maximize
 from kinrisk.models.sums import numeric_rows, total
+from kinrisk.operators.rates import count_person_time
+from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import literal_table
 
 # The named, non-null columns of a design matrix. An intercept, if there is one, comes first.
 Terms = Mapping[str, Column]
 
 
-class PoissonCells:
-    """Cached cells on which log-linear rate models with any subset of the terms can be fitted."""
+def count_cells(panel: DataFrame, *covariates: Column | str) -> DataFrame:
+    """Count a panel by ``covariates`` and save it, so that no pass ever goes back to the claims."""
+    return materialize(count_person_time(panel, *covariates))
 
-    def __init__(self, rows: DataFrame, names: Sequence[str]) -> None:
-        self._rows = rows
-        self._counts = rows.columns[:2]
-        self._terms = dict(zip(names, rows.columns[2:], strict=True))
-        totals = total(rows.select(self._counts), _count_events)
+
+class PoissonModels:
+    """The log-linear rate models that can be fitted to ``cells`` with a subset of ``terms``."""
+
+    def __init__(self, cells: DataFrame, terms: Terms) -> None:
+        self._rows = numeric_rows(cells, [F.col("n_overdose"), F.col("n_enroll"), *terms.values()])
+        self._counts = self._rows.columns[:2]
+        self._terms = dict(zip(terms, self._rows.columns[2:], strict=True))
+        totals = total(self._rows.select(self._counts), _count_events)
         self.n_cases, self.n_months = (0.0, 0.0) if totals is None else totals
 
     def derivatives(self, names: Sequence[str], coefficients: np.ndarray) -> Derivatives:
@@ -48,34 +55,26 @@ class PoissonCells:
         return maximize(partial(self.derivatives, names), coefficients)
 
 
-@contextmanager
-def poisson_cells(cells: DataFrame, terms: Terms) -> Iterator[PoissonCells]:
-    """Evaluate ``terms`` on ``cells`` once, for any number of fits."""
-    with numeric_rows(cells, [F.col("n_overdose"), F.col("n_enroll"), *terms.values()]) as rows:
-        yield PoissonCells(rows, list(terms))
-
-
 def fit_poisson(cells: DataFrame, terms: Terms) -> Fit:
     """A Poisson model of ``n_overdose`` with log link and offset ``log(n_enroll)``."""
-    with poisson_cells(cells, terms) as model:
-        return model.fit(list(terms))
+    return PoissonModels(cells, terms).fit(list(terms))
 
 
 def fit_logistic(cells: DataFrame, outcome: str, terms: Terms) -> Fit:
     """A logistic model of the 0/1 column ``outcome``, each cell counting ``n_enroll`` times."""
     months = F.col("n_enroll")
-    with numeric_rows(cells, [F.col(outcome) * months, months, *terms.values()]) as rows:
-        totals = total(rows, _count_events)
-        if totals is None:
-            return Fit.undefined(len(terms))
-        events, trials = totals
-        log_odds = np.log((events + 0.5) / (trials - events + 0.5))
+    rows = numeric_rows(cells, [F.col(outcome) * months, months, *terms.values()])
+    totals = total(rows, _count_events)
+    if totals is None:
+        return Fit.undefined(len(terms))
+    events, trials = totals
+    log_odds = np.log((events + 0.5) / (trials - events + 0.5))
 
-        def evaluate(coefficients: np.ndarray) -> Derivatives:
-            sums = total(rows, partial(_logistic_sums, coefficients))
-            return Derivatives.unpack(sums, len(terms))
+    def evaluate(coefficients: np.ndarray) -> Derivatives:
+        sums = total(rows, partial(_logistic_sums, coefficients))
+        return Derivatives.unpack(sums, len(terms))
 
-        return maximize(evaluate, np.pad([log_odds], (0, len(terms) - 1)))
+    return maximize(evaluate, np.pad([log_odds], (0, len(terms) - 1)))
 
 
 def fit_hazards(cells: DataFrame, risk_set: Column, n_risk_sets: int, terms: Terms) -> Fit:
@@ -85,28 +84,28 @@ def fit_hazards(cells: DataFrame, risk_set: Column, n_risk_sets: int, terms: Ter
     """
     columns = [F.col("n_overdose"), F.col("n_enroll"), risk_set, F.lit(1), *terms.values()]
     size = len(terms) + 1
-    with numeric_rows(cells, columns) as rows:
-        observed = total(rows, partial(_case_sums, n_risk_sets))
-        if observed is None or not observed.any():
-            return Fit.undefined(len(terms))
-        cases, case_terms = observed[:n_risk_sets], observed[n_risk_sets:]
-        has_cases = cases > 0
-        ties = cases[has_cases]
-
-        def evaluate(coefficients: np.ndarray) -> Derivatives:
-            sums = total(rows, partial(_risk_set_moments, n_risk_sets, coefficients))
-            moments = sums.reshape(n_risk_sets, size, size)[has_cases]
-            hazard = moments[:, 0, 0]
-            moments = moments / hazard[:, None, None]
-            mean = moments[:, 0, 1:]
-            covariance = moments[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]
-            return Derivatives(
-                case_terms @ coefficients - ties @ np.log(hazard),
-                case_terms - ties @ mean,
-                np.tensordot(ties, covariance, axes=1),
-            )
-
-        return maximize(evaluate, np.zeros(len(terms)))
+    rows = numeric_rows(cells, columns)
+    observed = total(rows, partial(_case_sums, n_risk_sets))
+    if observed is None or not observed.any():
+        return Fit.undefined(len(terms))
+    cases, case_terms = observed[:n_risk_sets], observed[n_risk_sets:]
+    has_cases = cases > 0
+    ties = cases[has_cases]
+
+    def evaluate(coefficients: np.ndarray) -> Derivatives:
+        sums = total(rows, partial(_risk_set_moments, n_risk_sets, coefficients))
+        moments = sums.reshape(n_risk_sets, size, size)[has_cases]
+        hazard = moments[:, 0, 0]
+        moments = moments / hazard[:, None, None]
+        mean = moments[:, 0, 1:]
+        covariance = moments[:, 1:, 1:] - mean[:, :, None] * mean[:, None, :]
+        return Derivatives(
+            case_terms @ coefficients - ties @ np.log(hazard),
+            case_terms - ties @ mean,
+            np.tensordot(ties, covariance, axes=1),
+        )
+
+    return maximize(evaluate, np.zeros(len(terms)))
 
 
 def linear_predictor(terms: Terms, coefficients: Sequence[float]) -> Column:

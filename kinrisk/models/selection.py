@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kinrisk.models.newton import Fit, invert
-from kinrisk.models.regression import PoissonCells, Terms, poisson_cells, reported, standard_errors
+from kinrisk.models.regression import PoissonModels, Terms, reported, standard_errors
 from kinrisk.operators.rates import Z_95
 from kinrisk.sources.tables import literal_table
 
@@ -38,8 +38,7 @@ def select_model(cells: DataFrame, base: Terms, candidates: Mapping[str, Candida
     """
     groups = {BASE: base, **{name: candidate.terms for name, candidate in candidates.items()}}
     all_terms = {name: term for terms in groups.values() for name, term in terms.items()}
-    with poisson_cells(cells, all_terms) as model:
-        entered, changes, fit = _search(model, list(base), candidates)
+    entered, changes, fit = _search(PoissonModels(cells, all_terms), list(base), candidates)
 
     names = [name for group in entered for name in groups[group]]
     errors = standard_errors(fit.covariance)
@@ -57,7 +56,7 @@ def select_model(cells: DataFrame, base: Terms, candidates: Mapping[str, Candida
 
 
 def _search(
-    model: PoissonCells, names: list[str], candidates: Mapping[str, Candidate]
+    model: PoissonModels, names: list[str], candidates: Mapping[str, Candidate]
 ) -> tuple[list[str], dict[str, float], Fit]:
     """The groups in order of entry, the BIC change of every group tried, and the final fit."""
     entered, changes, fit = [BASE], {}, model.fit(names)
@@ -84,7 +83,7 @@ def _search(
 
 
 def _score_tests(
-    model: PoissonCells, names: Sequence[str], fit: Fit, groups: Mapping[str, Sequence[str]]
+    model: PoissonModels, names: Sequence[str], fit: Fit, groups: Mapping[str, Sequence[str]]
 ) -> dict[str, float]:
     """Rao's score statistic for adding each group: one pass in all, instead of a fit for each."""
     extended = [*names, *(name for terms in groups.values() for name in terms)]

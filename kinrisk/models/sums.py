@@ -3,20 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from kinrisk.sources.scratch import cached
 
-
-def numeric_rows(table: DataFrame, columns: Sequence[Column]) -> AbstractContextManager[DataFrame]:
-    """Cache non-null ``columns`` as doubles on the executors, for many passes of :func:`total`."""
-    doubles = (column.cast("double").alias(f"x{number}") for number, column in enumerate(columns))
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return cached(table.select(*doubles).coalesce(cores))
+def numeric_rows(table: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Non-null ``columns`` as doubles, for :func:`total`."""
+    return table.select(*(column.cast("double").alias(f"x{n}") for n, column in enumerate(columns)))
 
 
 def total(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:

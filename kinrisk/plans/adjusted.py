@@ -11,14 +11,13 @@ from kinrisk.functions.months import month_index
 from kinrisk.functions.scalars import flag
 from kinrisk.models import dose_curve, regression
 from kinrisk.models.propensity import PropensityModel, fit_propensity
-from kinrisk.models.regression import Terms, coefficient_table, fit_poisson
+from kinrisk.models.regression import Terms, coefficient_table, count_cells, fit_poisson
 from kinrisk.operators import rates
 from kinrisk.operators.covariates import weighted_index, with_area
 from kinrisk.operators.events import first_event_masks
 from kinrisk.operators.exposure import HOUSEHOLD, OWN
 from kinrisk.operators.people import FEMALE
 from kinrisk.operators.person_years import mask
-from kinrisk.operators.rates import count_person_time
 from kinrisk.plans.inputs import Inputs, with_known_demographics
 from kinrisk.plans.study import arm_panels
 from kinrisk.sources.scratch import materialize
@@ -55,7 +54,7 @@ def adjusted_rate_ratios(
         **{f"month_{month}": flag(F.col("month") == month) for month in range(2, 13)},
     }
     panel = with_known_demographics(arm_panels(spark, folder, config))
-    return _poisson_table(count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS, "month"), terms)
+    return _poisson_table(count_cells(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS, "month"), terms)
 
 
 def age_interaction_model(
@@ -66,7 +65,7 @@ def age_interaction_model(
     for left, right in (("own", "household"), ("own", "age"), ("household", "age")):
         terms[f"{left}_x_{right}"] = terms[left] * terms[right]
     panel = with_known_demographics(Inputs(spark, folder, config).analysis_panel())
-    return _poisson_table(count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS), terms)
+    return _poisson_table(count_cells(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS), terms)
 
 
 def potency_quantity_model(
@@ -86,7 +85,7 @@ def potency_quantity_model(
         **demographic_terms(),
     }
     panel = _dosed_panel(Inputs(spark, folder, config))
-    return _poisson_table(count_person_time(panel, OWN, mme, units, *DEMOGRAPHICS), terms)
+    return _poisson_table(count_cells(panel, OWN, mme, units, *DEMOGRAPHICS), terms)
 
 
 def dose_response_curve(
@@ -98,9 +97,7 @@ def dose_response_curve(
     less to people with their own, so the model allows for that and the curve is that of non-users.
     """
     panel = _dosed_panel(Inputs(spark, folder, config))
-    cells = materialize(
-        count_person_time(panel, OWN, HOUSEHOLD, "fam_mme", "fam_size", *DEMOGRAPHICS)
-    )
+    cells = count_cells(panel, OWN, HOUSEHOLD, "fam_mme", "fam_size", *DEMOGRAPHICS)
     covariates = {"intercept": F.lit(1), "own": F.col(OWN), **demographic_terms()}
     covariates |= {"age_squared": F.pow(covariates["age"], 2), "log_fam_size": F.log("fam_size")}
     # Months with a housemate's fill of unknown dose must not dilute the unexposed baseline.
@@ -124,17 +121,18 @@ def risk_factor_model(
         "mental": F.greatest("depression", "anxiety", "mood"),
         "comorbidity_index": weighted_index(RISK_FACTOR_WEIGHTS),
     }
-    panel = with_known_demographics(inputs.analysis_panel(years)).withColumns(derived)
+    located = with_area(years, inputs.table("areas")).dropna(subset="median_income")
+    panel = with_known_demographics(inputs.analysis_panel(located)).withColumns(derived)
     as_they_are = (*derived, "fam_size", "tobacco", "drug_use", "alcohol", *COMEDICATIONS)
-    cells = count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS, "msa", *as_they_are)
+    area = ("urban", "median_income")
+    cells = count_cells(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS, *area, *as_they_are)
     terms = {
         **main_terms(),
         "urban": flag(F.col("urban")),
         "income": (F.col("median_income") - 50_000) / 10_000,
         **{name: F.col(name) for name in as_they_are},
     }
-    located = with_area(cells, inputs.table("areas")).dropna(subset="median_income")
-    return _poisson_table(located, terms)
+    return _poisson_table(cells, terms)
 
 
 def household_clustered_model(
@@ -146,7 +144,7 @@ def household_clustered_model(
     years = with_known_demographics(inputs.analysis_years(inputs.own_exposure()))
     at_risk = years.where(mask("analysis") != 0).select("efamid", *DEMOGRAPHICS, *masks)
     panel = inputs.analysis_panel(materialize(at_risk))
-    fit = fit_poisson(count_person_time(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS), terms)
+    fit = fit_poisson(count_cells(panel, OWN, HOUSEHOLD, *DEMOGRAPHICS), terms)
     months = panel.withColumns({"n_enroll": F.lit(1), "n_overdose": F.col("overdose_case")})
     robust = regression.clustered_covariance(months, "efamid", terms, fit)
     return coefficient_table(spark, terms, fit, robust_error=regression.standard_errors(robust))
@@ -160,7 +158,7 @@ def index_overdose_hazard_model(
     outcomes = first_event_masks(inputs.first_overdoses(), calendar)
     years = inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes)
     panel = with_known_demographics(inputs.analysis_panel(years))
-    cells = count_person_time(panel, "first_date", OWN, HOUSEHOLD, "age", "sex")
+    cells = count_cells(panel, "first_date", OWN, HOUSEHOLD, "age", "sex")
     terms = {name: term for name, term in main_terms().items() if name not in ("intercept", "year")}
     risk_set = month_index("first_date") - calendar.first_month
     n_months = calendar.last_month - calendar.first_month + 1
@@ -212,9 +210,7 @@ def _propensity_years(inputs: Inputs) -> DataFrame:
 def _fit_propensity(panel: DataFrame) -> tuple[PropensityModel, DataFrame]:
     """The model of household exposure, and the cells that it was fitted on."""
     index = weighted_index(RISK_FACTOR_WEIGHTS).alias("comorbidity_index")
-    cells = materialize(
-        count_person_time(panel, HOUSEHOLD, OWN, *DEMOGRAPHICS, "fam_size", "dependent", index)
-    )
+    cells = count_cells(panel, HOUSEHOLD, OWN, *DEMOGRAPHICS, "fam_size", "dependent", index)
     terms = {
         "intercept": F.lit(1),
         **demographic_terms(),

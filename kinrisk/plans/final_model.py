@@ -9,11 +9,11 @@ from kinrisk.conditions import HOUSEHOLD_DOSE_CUTS
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.categories import dose_band
 from kinrisk.functions.scalars import flag
+from kinrisk.models.regression import count_cells
 from kinrisk.models.selection import Candidate, select_model
 from kinrisk.operators import dose, supply
 from kinrisk.operators.covariates import with_area
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, fill_masks
-from kinrisk.operators.rates import count_person_time
 from kinrisk.plans.adjusted import DEMOGRAPHICS, main_terms
 from kinrisk.plans.inputs import Inputs, with_known_demographics
 from kinrisk.sources.scratch import materialize
@@ -28,7 +28,7 @@ def final_study_model(
     duration, indication and class describe housemates' fills, so each multiplies the household
     ratio. An interaction can enter only after its main effect.
     """
-    cells = materialize(_cells(Inputs(spark, folder, config)))
+    cells = _cells(Inputs(spark, folder, config))
     base = main_terms()
     age, band = base["age"], F.col("dose_band")
     features = {
@@ -80,7 +80,7 @@ def _cells(inputs: Inputs) -> DataFrame:
         with_area=True,
     )
     dosed = dose.household_dose(with_known_demographics(years), fills, calendar, lookback)
-    return count_person_time(
+    return count_cells(
         inputs.analysis_panel(with_area(dosed, inputs.table("areas"))),
         *(OWN, HOUSEHOLD, *DEMOGRAPHICS, "fam_size", *housemate_flags),
         dose_band("fam_mme", HOUSEHOLD_DOSE_CUTS).alias("dose_band"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    local_temp = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(files.make_temporary_folder(spark, local_temp))
+    context.setCheckpointDir(files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
