@@ -13,17 +13,22 @@ MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 5_000_000
 
 
-def broadcast_if_small(table: DataFrame, count_rows: bool = False) -> DataFrame:
-    """Mark ``table`` for broadcast if the size of its files shows that it is small.
+def is_small(table: DataFrame, count_rows: bool = False) -> bool:
+    """Whether ``table`` can be broadcast, going by the size of the files that it is read from.
 
     A table that grows with the data could hide many rows in small files; ``count_rows`` checks
-    their number too. A table that is not small is returned as it is. The join then shuffles, and
-    adaptive execution splits the partitions of hot keys.
+    their number too.
     """
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > MAX_BROADCAST_BYTES or (count_rows and table.count() > MAX_BROADCAST_ROWS):
-        return table
-    return F.broadcast(table)
+    return size <= MAX_BROADCAST_BYTES and (not count_rows or table.count() <= MAX_BROADCAST_ROWS)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a code table for broadcast if it :func:`is_small`.
+
+    Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
+    """
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kinrisk.functions.categories import first_match
 from kinrisk.functions.scalars import flag, is_blank, small_integer
-from kinrisk.operators.frames import broadcast_if_small
+from kinrisk.operators.frames import is_small
+from kinrisk.sources.scratch import materialize
 
 # Codes used by the enrollment tables, for ``sex`` and for ``emprel``.
 MALE, FEMALE = 1, 2
@@ -27,20 +28,23 @@ def cohort_members(cohort: DataFrame) -> DataFrame:
     return cohort.select("enrolid").distinct()
 
 
-def restrict_to_cohort(rows: DataFrame, cohort: DataFrame, person: str = "enrolid") -> DataFrame:
+def restrict_to_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows of people who occur in ``cohort``. Repeats in the cohort multiply nothing."""
-    return _match_cohort(rows, cohort, person, "left_semi")
+    return _match_cohort(rows, cohort, "left_semi")
 
 
-def exclude_cohort(rows: DataFrame, cohort: DataFrame, person: str = "enrolid") -> DataFrame:
+def exclude_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows of people who do not occur in ``cohort``."""
-    return _match_cohort(rows, cohort, person, "left_anti")
+    return _match_cohort(rows, cohort, "left_anti")
 
 
-def _match_cohort(rows: DataFrame, cohort: DataFrame, person: str, how: str) -> DataFrame:
-    # The cohort is left with its repeats: adaptive execution splits a hot person's rows only if no
-    # aggregation stands between either shuffle and the join.
-    return rows.join(broadcast_if_small(cohort.select(person), count_rows=True), person, how)
+def _match_cohort(rows: DataFrame, cohort: DataFrame, how: str) -> DataFrame:
+    ids = cohort.select("enrolid")
+    if is_small(ids, count_rows=True):
+        return rows.join(F.broadcast(ids), "enrolid", how)
+    # Adaptive execution splits a hot person's rows only if no aggregation stands between a shuffle
+    # and the join. The distinct members are therefore saved first.
+    return rows.join(materialize(cohort_members(cohort)), "enrolid", how)
 
 
 def flag_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:

@@ -100,7 +100,8 @@ class Study:
 
     def background_panel(self) -> DataFrame:
         """The person-months outside the case cohort. They are too many to be worth saving."""
-        return arms.background_panel(self._background_spells(), self.fills(), self._config)
+        spells = self._outside_cohort(self._inputs.table("spells"))
+        return arms.background_panel(spells, self.fills(), self._config)
 
     @_stage(_BACKGROUND_TABLES, _ALL_SETTINGS)
     def background_counts(self) -> DataFrame:
@@ -132,13 +133,13 @@ class Study:
 
     def verify_disjoint_arms(self) -> None:
         """Raise :class:`ArmsOverlapError` if somebody in the case panel has background time too."""
-        shared = people.restrict_to_cohort(self._background_spells(), self.case_years())
-        n_shared = people.cohort_members(shared).count()
+        background = self._outside_cohort(people.cohort_members(self._inputs.table("spells")))
+        n_shared = background.join(people.cohort_members(self.case_years()), "enrolid").count()
         if n_shared:
             raise ArmsOverlapError(f"{n_shared} people are in both study arms")
 
-    def _background_spells(self) -> DataFrame:
-        return people.exclude_cohort(self._inputs.table("spells"), self.cohort_enrollment())
+    def _outside_cohort(self, rows: DataFrame) -> DataFrame:
+        return people.exclude_cohort(rows, self.cohort_enrollment())
 
     def _result(
         self, build: Build, tables: Collection[str], settings: Collection[str], layout: Layout

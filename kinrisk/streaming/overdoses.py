@@ -9,7 +9,7 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import events, incremental
 from kinrisk.operators.exposure import fills_in_lookback
 from kinrisk.operators.frames import stack
-from kinrisk.operators.people import remap_ids, restrict_to_cohort
+from kinrisk.operators.people import remap_ids
 from kinrisk.session import concurrently
 from kinrisk.sources.scratch import cached
 from kinrisk.sources.yearly_table import YearlyTable
@@ -50,7 +50,7 @@ def stream_incident_events(
             return
         arrived = events.distinct_events(batch, crosswalk)
         histories = (
-            stack([restrict_to_cohort(table.read(), arrived), arrived])
+            stack([table.read().join(arrived, "enrolid", "left_semi"), arrived])
             .groupBy(*key)
             .agg(F.max("days_since").alias("stored_gap"), F.max("incident").alias("was_incident"))
         )
