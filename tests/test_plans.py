@@ -74,7 +74,7 @@ def test_claims_are_scanned_once_narrowly_and_never_shuffled_by_code(spark, samp
 @pytest.mark.parametrize("name", PANEL_JOBS)
 def test_person_months_appear_only_after_the_last_shuffle(spark, sample, name):
     plan = plan_of(jobs()[name](spark, sample))
-    months = re.search(r"Generate explode.*\[month#", plan)
+    months = re.search(r"Generate posexplode.*\[bit#\d+, month#", plan)
     assert "Exchange" not in plan[: months.start()]
 
 

@@ -1,5 +1,6 @@
 """Every job that has a SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -34,25 +35,30 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "merge_late_claims",
     "backfill_added_codes",
 ]
+CASES = [(name, tables) for name in DEFINED for tables in ("sample", "awkward")]
+CASES += [(name, "empty") for name in SENSITIVE_TO_EMPTY_INPUT]
 
 
 def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder), folder, sql.definition(RESULTS.get(name, name)))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample, name):
-    check(spark, name, sample)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running a few at a time: each is too small to keep the cores busy."""
+    selected = (item for item in request.session.items if item.function is test_job_matches_its_sql)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward, name):
-    check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()
 
 
 def test_a_region_where_everybody_lives_alone_has_no_rate_ratio(spark, tmp_path):
