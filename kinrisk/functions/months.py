@@ -48,6 +48,7 @@ def month_bit(day: str) -> Column:
 
 
 def by_month(aggregate: str, value: str, mask: str) -> Column:
-    """Twelve results of the SQL ``aggregate`` of ``value``: one per month that ``mask`` holds."""
-    months = (f"{aggregate}(IF(({mask} & {1 << bit}) != 0, {value}, NULL))" for bit in range(12))
-    return F.expr(f"array({', '.join(months)})")
+    """Per month, the SQL ``aggregate`` of ``value`` over the rows whose ``mask`` has it, or 0."""
+    values = (f"IF(({mask} & {1 << bit}) != 0, {value}, NULL)" for bit in range(12))
+    months = ", ".join(f"coalesce({aggregate}({in_month}), 0)" for in_month in values)
+    return F.expr(f"array({months})")

@@ -55,7 +55,7 @@ class Fit:
 def invert(information: np.ndarray) -> np.ndarray:
     """The inverse of an information matrix, leaving out directions that the data cannot identify.
 
-    Scaling to a unit diagonal first makes that judgement independent of the units of the terms.
+    Scaling to a unit diagonal first makes that choice independent of the units of the terms.
     """
     spread = np.sqrt(np.clip(np.diag(information), 0, None))
     scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)

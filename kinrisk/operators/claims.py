@@ -35,14 +35,17 @@ def cohort_claims(fills: DataFrame, cohort: DataFrame) -> DataFrame:
 
 
 def limit_per_shard(claims: DataFrame, n: int, shard: Sequence[str] = SHARD) -> DataFrame:
-    """A repeatable pseudo-random choice of at most ``n`` claims from every shard.
+    """A repeatable pseudo-random choice of at most ``n`` claims from every shard."""
 
-    Spark applies the limit inside each input partition before the shuffle, provided that ``n`` is
-    within ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 unless raised).
-    """
-    shuffled = Window.partitionBy(*shard).orderBy(F.xxhash64(*claims.columns))
-    numbered = claims.withColumn("position", F.row_number().over(shuffled))
-    return numbered.where(F.col("position") <= n).drop("position")
+    def first_n(rows: DataFrame, *group: Column | str) -> DataFrame:
+        shuffled = Window.partitionBy(*group).orderBy(F.xxhash64(*claims.columns))
+        numbered = rows.withColumn("position", F.row_number().over(shuffled))
+        return numbered.where(F.col("position") <= n).drop("position")
+
+    # Up to this limit Spark itself thins out each input partition before a shard meets in one task.
+    if n > int(claims.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        claims = first_n(claims, *shard, F.spark_partition_id())
+    return first_n(claims, *shard)
 
 
 def nest_by_period(

@@ -102,10 +102,11 @@ def _with_dose_records(
 
 
 def _monthly_total(records: Column, measure: str) -> Column:
-    zero = F.lit(0.0)
-    nothing = F.array_repeat(zero, 12)
+    """Most households have one record or none, and then no element is added one by one."""
 
     def add(total: Column, record: Column) -> Column:
-        return F.zip_with(total, record[measure], lambda so_far, more: so_far + F.nvl(more, zero))
+        amounts = record[measure]
+        return F.coalesce(F.zip_with(total, amounts, lambda so_far, more: so_far + more), amounts)
 
-    return F.coalesce(F.aggregate(records, nothing, add), nothing)
+    total = F.aggregate(records, F.lit(None).cast("array<double>"), add)
+    return F.coalesce(total, F.array_repeat(F.lit(0.0), 12))

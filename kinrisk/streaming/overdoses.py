@@ -34,7 +34,7 @@ def stream_incident_events(
     """Keep the incident events of a stream of outcome ``encounters`` current.
 
     A late visit can break the washout of a stored case or change its gap. The table therefore holds
-    every event with its ``incident`` flag. Each batch judges the histories of its own people again
+    every event with its ``incident`` flag. Each batch recomputes the histories of its own people
     and upserts the events that are new or changed.
     """
     rule = {
@@ -54,8 +54,8 @@ def stream_incident_events(
             .groupBy(*key)
             .agg(F.max("days_since").alias("stored_gap"), F.max("incident").alias("was_incident"))
         )
-        judged = events.event_gaps(histories).withColumn("incident", incident)
-        revised = judged.where("NOT (days_since <=> stored_gap AND incident <=> was_incident)")
+        current = events.event_gaps(histories).withColumn("incident", incident)
+        revised = current.where("NOT (days_since <=> stored_gap AND incident <=> was_incident)")
         with cached(revised.select(*table.columns)) as changes:
             incremental.upsert(table, delivery, changes, key)
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from kinrisk.operators import sampling, sketches
+from kinrisk.operators.claims import limit_per_shard
 from kinrisk.operators.quantiles import exact_quantiles
 from kinrisk.plans import deliveries, prescriptions, rates
 from kinrisk.plans.sql import definition
@@ -32,6 +33,15 @@ def test_a_trial_extract_holds_25_real_fills_per_delivery(spark, awkward):
     assert Counter(taken) <= Counter(tuple(row.values()) for row in everything)
 
 
+def test_a_large_limit_takes_the_same_claims_however_they_are_partitioned(spark):
+    def taken(partitions):
+        claims = spark.range(0, 9000, numPartitions=partitions).selectExpr("id", "id < 9 AS rare")
+        return sorted(limit_per_shard(claims, 1500, shard=["rare"]).collect())
+
+    assert taken(1) == taken(4)
+    assert Counter(row.rare for row in taken(4)) == {False: 1500, True: 9}
+
+
 @pytest.mark.parametrize("tables", ["awkward", "larger_sample"])
 def test_every_case_gets_as_many_eligible_controls_as_it_can(spark, request, tables):
     folder = request.getfixturevalue(tables)
