@@ -5,10 +5,13 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(job).parameters
     if config != PROTOCOL and "config" not in accepted:
         parser.error(f"{options.job} does not depend on the study settings")
+    own = accepted.keys() - {"spark", "folder", "output", "config"}
+    if dict(options.set).keys() - own:
+        parser.error(f"the parameters of {options.job} are: {', '.join(sorted(own)) or 'none'}")
+    job = partial(job, **dict(options.set))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kinrisk").setLevel(logging.INFO)
@@ -76,6 +83,14 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=available, metavar="job", help="one of the jobs below")
     parser.add_argument("folder", help="the folder of the input tables")
     parser.add_argument("--output", help="the folder to write to; else the first rows are shown")
+    parser.add_argument(
+        "--set",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="NAME=JSON",
+        help="a parameter of the job itself, such as gap_days=45",
+    )
     settings = parser.add_argument_group("study settings", "See kinrisk.StudyConfig.")
     settings.add_argument("--corrected", action="store_true", help="start from the corrected rules")
     for field in fields(StudyConfig):
@@ -87,6 +102,11 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _config(options: argparse.Namespace) -> StudyConfig:
     given = {field.name: getattr(options, field.name) for field in fields(StudyConfig)}
     base = PROTOCOL.corrected() if options.corrected else PROTOCOL

@@ -30,6 +30,15 @@ def test_a_job_with_stages_saves_them_in_the_output_folder(sample, tmp_path):
     assert list(tmp_path.glob("outcome_code_set/*/*.csv"))
 
 
+def test_a_job_takes_its_own_parameters_and_names_them_on_a_typo(spark, sample, tmp_path, capsys):
+    main(["washout_sensitivity", sample, "--output", str(tmp_path), "--set", "washouts=[10, 20]"])
+    written = spark.read.parquet(str(tmp_path / "washout_sensitivity")).collect()
+    assert {row.washout_days for row in written} == {10, 20}
+    with pytest.raises(SystemExit):
+        main(["washout_sensitivity", sample, "--set", "washout=10"])
+    assert "are: washouts" in capsys.readouterr().err
+
+
 def test_settings_that_a_job_would_ignore_are_refused(sample, capsys):
     with pytest.raises(SystemExit):
         main(["daily_dose", sample, "--corrected"])
