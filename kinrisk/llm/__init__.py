@@ -2,5 +2,5 @@
 
 Each operator takes a DataFrame and returns its rows with result columns added. An input column
 that has the name of a result column is replaced; all others pass through, whatever their names.
-``queries`` applies each operator to its whole table. Nothing else in the library needs this package.
+``queries`` applies each operator to its whole table. The rest of the library imports nothing here.
 """

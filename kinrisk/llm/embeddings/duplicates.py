@@ -76,8 +76,8 @@ def _count_links(members: DataFrame, search: Search) -> DataFrame:
         if not (len(probes) and len(targets)):
             return pa.table({"key": np.empty(0, np.int64), "reached": np.empty(0, np.int64)})
         keys, other_keys = probes["key"].to_numpy(), targets["key"].to_numpy()
-        close = cosines(matrix(probes["embedding"]), matrix(targets["embedding"])) >= search.min_cosine
-        core = targets["core"].to_numpy()
+        similarity = cosines(matrix(probes["embedding"]), matrix(targets["embedding"]))
+        close, core = similarity >= search.min_cosine, targets["core"].to_numpy()
         reached = close @ targets["copies"].to_numpy(), probes["copies"].to_numpy() @ close[:, core]
         return pa.table({"key": np.append(keys, other_keys[core]), "reached": np.append(*reached)})
 
@@ -85,7 +85,9 @@ def _count_links(members: DataFrame, search: Search) -> DataFrame:
     core = marked.where("core")
     core_sizes = lookup_table(core.groupBy("group").agg(F.sum("copies").alias("reached")))
     load = F.lit(1 / (WINDOWS_PER_BLOCK * search.window))
-    compared = tiles(marked, "key", ~F.col("core"), load).applyInArrow(count, "key long, reached long")
+    compared = tiles(marked, "key", ~F.col("core"), load).applyInArrow(
+        count, "key long, reached long"
+    )
     parts = core.join(core_sizes, "group").select("key", "reached").unionByName(compared)
     return parts.groupBy("key").agg(F.sum("reached").alias("reached"))
 

@@ -1,4 +1,4 @@
-"""Sorted projection passes: similar vectors share a long hash prefix, so they sort close together."""
+"""Sorted projection passes: similar vectors share a long hash prefix, so they sort together."""
 
 from __future__ import annotations
 
@@ -55,7 +55,9 @@ class Search:
 def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The cosine, in double precision, of each of some finite non-zero vectors with each other."""
     rows, columns = _rescaled(rows), _rescaled(columns)
-    return rows @ columns.T / np.outer(np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1))
+    return rows @ columns.T / np.outer(
+        np.linalg.norm(rows, axis=1), np.linalg.norm(columns, axis=1)
+    )
 
 
 def window_links(vectors: DataFrame, search: Search) -> DataFrame:
@@ -100,7 +102,8 @@ def _hashes(n_passes: int, seed: int) -> Column:
         hashes = np.empty((len(embeddings), n_passes), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            values, generator = _rescaled(matrix(embeddings.take(rows))), np.random.default_rng(seed)
+            values = _rescaled(matrix(embeddings.take(rows)))
+            generator = np.random.default_rng(seed)
             for number in range(n_passes):
                 above = values @ generator.standard_normal((length, HASH_BITS)) > 0
                 hashes[rows, number] = np.packbits(above, axis=1).view(">i8")[:, 0]

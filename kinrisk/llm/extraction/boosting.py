@@ -1,4 +1,4 @@
-"""Gradient-boosted trees that are plain arrays, so that a task can apply them while it holds a page.
+"""Gradient-boosted trees as plain arrays, so that a task can apply them while it holds a page.
 
 MLlib's trees score rows of a table, which would mean shuffling every node of every page twice.
 """

@@ -76,7 +76,7 @@ class _Reader:
         self._add(ROLE["box"], 0)
 
     def read(self, html: str) -> None:
-        parts = _MARKUP.split(html.lstrip("﻿"))
+        parts = _MARKUP.split(html.lstrip("\ufeff"))
         self._pieces.append(parts[0])
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
             if tag and (tag := tag.lower()) in INLINE:
@@ -120,7 +120,9 @@ class _Reader:
         while self._open[-1][0] == "p" or self._open[-1][0] in CLOSES.get(tag, ()):
             self._pop()
         if tag != "hr":
-            self._add(ROLE_OF_TAG.get(tag, ROLE["box"]), attribute_hints(attributes) if attributes else 0)
+            self._add(
+                ROLE_OF_TAG.get(tag, ROLE["box"]), attribute_hints(attributes) if attributes else 0
+            )
             self._open.append((tag, len(self._nodes) - 1))
             self._n_open[tag] += 1
 
@@ -133,7 +135,9 @@ class _Reader:
         return tag
 
     def _add(self, role: int, hints: int, content: tuple[int, ...] = (0, 0, 0, 0)) -> None:
-        self._nodes.append([self._page, self._open[-1][1], len(self._nodes) + 1, role, hints, *content])
+        self._nodes.append(
+            [self._page, self._open[-1][1], len(self._nodes) + 1, role, hints, *content]
+        )
 
     def _start_text(self) -> None:
         self._pieces: list[str] = []
@@ -155,4 +159,4 @@ def _decoded(text: str) -> str:
         return unescape(text)
     except ValueError:
         # Python refuses to read a number of thousands of digits. It names no character anyway.
-        return unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return unescape(re.sub(r"&#[0-9]{100,};?", "\ufffd", text))

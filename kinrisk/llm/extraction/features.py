@@ -79,7 +79,9 @@ def _siblings(forest: Forest, size: np.ndarray) -> Iterator[np.ndarray]:
     own = size * (forest.parent != np.arange(len(forest)))
     count = np.bincount(forest.parent)[forest.parent]
     kinds = forest.parent * len(ROLE) + forest.role
-    shapes = np.unique(kinds * 64 + np.minimum(forest.end - np.arange(len(forest)), 63), return_inverse=True)[1]
+    # Siblings with the same role and as many nodes, such as comments, are taken to be alike.
+    n_nodes = np.minimum(forest.end - np.arange(len(forest)), 63)
+    _, shapes = np.unique(kinds * 64 + n_nodes, return_inverse=True)
     for values in (
         count,
         np.bincount(shapes)[shapes] / count,
@@ -105,7 +107,9 @@ def _place(forest: Forest, plain: np.ndarray) -> Iterator[np.ndarray]:
     holders &= forest.above(_has_role(forest, "header") | _has_hint(forest, "header")) == 0
     story = _per_group(forest.page, nodes * (holders | (forest.parent == nodes)))
     for anchor, known in ((body, True), (title, has_title), (story, has_title)):
-        side = np.select([forest.end <= anchor, nodes < anchor, nodes < forest.end[anchor]], [1, 4, 3], 2)
+        side = np.select(
+            [forest.end <= anchor, nodes < anchor, nodes < forest.end[anchor]], [1, 4, 3], 2
+        )
         yield side * known
     depth = forest.above(np.ones(len(forest)))
     yield from (depth - depth[body], np.where(has_title, depth - depth[title], -99))

@@ -59,7 +59,9 @@ class _Page:
         middle = self._maybe_part("wrapper", "".join(columns))
         if self._happens(0.05):
             middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
-        top = self._some(0.65, self._masthead, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.65, self._masthead, self._menu) + self._some(
+            0.3, self._notice, self._advert
+        )
         bottom = self._some(0.15, self._related, self._comments, self._advert, self._notice)
         page = self._maybe_part("wrapper", top + middle + bottom + self._some(0.85, self._footer))
         return f"<form>{page}</form>" if self._happens(0.02) else page
@@ -97,13 +99,17 @@ class _Page:
         ]
         paragraph = self._content(self._paragraph_tag, self._typical_words)
         special = self._some(0.15, self._chance.choice(specials))
-        return paragraph + special + self._some(0.015, self._advert, self._related, self._hidden, self._notice, self._form)
+        return paragraph + special + self._some(
+            0.015, self._advert, self._related, self._hidden, self._notice, self._form
+        )
 
     def _content(self, tag: str, typical_words: int) -> str:
         words = self._text(typical_words).split()
         self.main_text.append(" ".join(words))
         if len(words) > 3 and self._happens(0.3):
-            inline, at = self._chance.choice(["a", "a", "b", "em"]), self._chance.randrange(len(words) - 2)
+            inline, at = self._chance.choice(["a", "a", "b", "em"]), self._chance.randrange(
+                len(words) - 2
+            )
             words[at : at + 2] = [f"<{inline}>{words[at]}", f"{words[at + 1]}</{inline}>"]
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
@@ -111,14 +117,19 @@ class _Page:
         return self._part("menu", self._links(1))
 
     def _masthead(self) -> str:
-        name = self._chance.choice(["<a>{}</a>", "<h1><a>{}</a></h1>", "<h2>{}</h2>", "<div>{}</div>"])
+        name = self._chance.choice(
+            ["<a>{}</a>", "<h1><a>{}</a></h1>", "<h2>{}</h2>", "<div>{}</div>"]
+        )
         if self._habit != "anonymous" and self._happens(0.2):
             name = "<h1>{}</h1>"
         extras = self._some(0.35, lambda: self._blurb(8), self._menu, self._form)
         return self._part("masthead", name.format(self._text(2)) + extras)
 
     def _footer(self) -> str:
-        return self._part("footer", self._blurb(12) + self._some(0.4, lambda: self._links(2), lambda: self._blurb(25)))
+        return self._part(
+            "footer",
+            self._blurb(12) + self._some(0.4, lambda: self._links(2), lambda: self._blurb(25)),
+        )
 
     def _sidebar(self) -> str:
         widgets = self._some(0.4, self._related, self._advert, self._form, lambda: self._blurb(30))
@@ -138,32 +149,44 @@ class _Page:
         return self._part("notice", self._blurb(20) + button.format(self._text(1)))
 
     def _advert(self) -> str:
-        return self._part("advert", f"<a>{self._text(8)}</a>" if self._happens(0.4) else self._blurb(10))
+        return self._part(
+            "advert", f"<a>{self._text(8)}</a>" if self._happens(0.4) else self._blurb(10)
+        )
 
     def _form(self) -> str:
         fields = f"<label>{self._text(2)}</label><input><button>{self._text(1)}</button>"
         return self._part("form", self._some(0.4, self._label, lambda: self._blurb(12)) + fields)
 
     def _comments(self) -> str:
-        author = self._chance.choice(["<b>{}</b>", "<a>{}</a>", "<div><a>{}</a></div>", "<h4>{}</h4>", ""])
+        author = self._chance.choice(
+            ["<b>{}</b>", "<a>{}</a>", "<div><a>{}</a></div>", "<h4>{}</h4>", ""]
+        )
 
         def comment() -> str:
             said = f"<p>{self._text(30)}</p>"
             return self._part("comment", author.format(self._text(2)) + said) if boxed else said
 
         boxed = self._habit == "anonymous" or self._happens(0.8)
-        thread = self._some(0.7, self._label) + self._repeat(3, comment) + self._some(0.3, self._form)
+        thread = self._some(0.7, self._label) + self._repeat(3, comment) + self._some(
+            0.3, self._form
+        )
         return self._part("comments", thread)
 
     def _byline(self) -> str:
-        return self._part("byline", f"{self._text(1)} <a>{self._text(2)}</a> <time>{self._text(2)}</time>")
+        return self._part(
+            "byline", f"{self._text(1)} <a>{self._text(2)}</a> <time>{self._text(2)}</time>"
+        )
 
     def _hidden(self) -> str:
         return f"<div hidden>{self._blurb(15)}</div>"
 
     def _links(self, typical_words: int) -> str:
-        item, whole = self._chance.choice([("<li>{}</li>", "<ul>{}</ul>")] * 3 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])
-        return whole.format(self._repeat(4, lambda: item.format(f"<a>{self._text(typical_words)}</a>")))
+        item, whole = self._chance.choice(
+            [("<li>{}</li>", "<ul>{}</ul>")] * 3 + [("{} | ", "{}"), ("<p>{}</p>", "{}")]
+        )
+        return whole.format(
+            self._repeat(4, lambda: item.format(f"<a>{self._text(typical_words)}</a>"))
+        )
 
     def _label(self) -> str:
         return f"<h3>{self._text(2)}</h3>"
@@ -175,7 +198,8 @@ class _Page:
         tags, names = (options.split() for options in PARTS[part])
         if self._habit == "anonymous":
             return f"<div>{inner}</div>"
-        tag = self._chance.choice(tags) if tags and self._habit == "semantic" and self._happens(0.8) else "div"
+        is_semantic = tags and self._habit == "semantic" and self._happens(0.8)
+        tag = self._chance.choice(tags) if is_semantic else "div"
         name = self._chance.choice(names) if self._happens(0.95 if tag == "div" else 0.3) else ""
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -189,7 +213,9 @@ class _Page:
         return "".join(make() for _ in range(self._count(typical, 10)))
 
     def _text(self, typical_words: int) -> str:
-        return " ".join(self._chance.choices(self._words, k=self._count(typical_words, 8 * typical_words)))
+        return " ".join(
+            self._chance.choices(self._words, k=self._count(typical_words, 8 * typical_words))
+        )
 
     def _count(self, typical: int, most: int) -> int:
         return min(most, max(1, round(typical * self._chance.lognormvariate(0, 0.9))))

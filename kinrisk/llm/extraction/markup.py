@@ -45,7 +45,7 @@ CLOSES = {
 # Tokens of class names, ids and ARIA roles, by what they suggest.
 HINTS = {
     "content": "article body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination topbar",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination topbar",
     "frame": "banner bottom contentinfo copyright foot footer legal masthead",
     "header": "head header hero top",
     "side": "aside complementary more popular rail recommended related side sidebar teaser widget",

@@ -71,7 +71,9 @@ def keep_languages(
     return rows.where(F.col(verdict)["kept"]).drop(verdict)
 
 
-def _with_verdict(docs: DataFrame, model: LanguageModel, evidence: Evidence) -> tuple[DataFrame, str]:
+def _with_verdict(
+    docs: DataFrame, model: LanguageModel, evidence: Evidence
+) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the result columns, and that column's name."""
     scores, origin, verdict = (spare_name(docs, name) for name in ("scores", "origin", "verdict"))
     scored = docs.withColumn(scores, model.log_likelihoods(F.col("text")))
@@ -84,7 +86,9 @@ def _with_verdict(docs: DataFrame, model: LanguageModel, evidence: Evidence) ->
 
     def posterior(own: Column) -> Column:
         def log_joint(prior: Column, at: Column) -> Column:
-            claim = F.when(declared == at, trust).otherwise((1 - trust) / max(len(model.languages), 1))
+            claim = F.when(declared == at, trust).otherwise(
+                (1 - trust) / max(len(model.languages), 1)
+            )
             return own[at] + F.log(prior * claim)
 
         host = F.col(origin)
@@ -107,7 +111,9 @@ def _count_hosts(
 ) -> DataFrame:
     """Per host, the expected documents in each class and the true declarations, by text alone."""
     rows = scored.select(
-        F.col(evidence.host).alias("host"), _softmax(scores).alias("counts"), declared.alias("claim")
+        F.col(evidence.host).alias("host"), _softmax(scores).alias("counts"), declared.alias(
+            "claim"
+        )
     )
     truth = F.get("counts", F.col("claim"))
     sums = _summed(n_classes), F.count(truth).alias("claims"), F.sum(truth).alias("true_claims")
@@ -125,7 +131,9 @@ def _host_priors(hosts: DataFrame, model: LanguageModel, smoothing: float) -> Da
     countries = _country_priors(hosts.agg(summed).first()[0], model.classes)
     country = F.coalesce(countries[F.col("suffix")], countries[""])
     suffix = _smoothed(F.col("in_suffix"), F.col("in_domain"), country, smoothing)
-    return rows.withColumn("base", _smoothed(F.col("in_domain"), F.col("counts"), suffix, smoothing))
+    return rows.withColumn(
+        "base", _smoothed(F.col("in_domain"), F.col("counts"), suffix, smoothing)
+    )
 
 
 def _country_priors(counts: list[float], classes: tuple[str, ...]) -> Column:
@@ -144,7 +152,9 @@ def _country_priors(counts: list[float], classes: tuple[str, ...]) -> Column:
 
 def _decide(posterior: Column, model: LanguageModel, evidence: Evidence) -> Column:
     confidence = F.array_max(posterior)
-    best = F.get(F.lit(list(model.classes)), F.array_position(posterior, confidence).cast("int") - 1)
+    best = F.get(
+        F.lit(list(model.classes)), F.array_position(posterior, confidence).cast("int") - 1
+    )
     wanted = evidence.languages or model.languages or [UNKNOWN]
     kept = best.isin(*wanted) & (confidence >= evidence.min_confidence)
     return F.struct(

@@ -83,7 +83,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
                 np.add.at(seen[name], trigram_buckets(text), 1)
         for name, tally in seen.items():
             buckets = np.flatnonzero(tally)
-            yield pa.record_batch({"cell": names.index(name) * len(tally) + buckets, "n": tally[buckets]})
+            yield pa.record_batch(
+                {"cell": names.index(name) * len(tally) + buckets, "n": tally[buckets]}
+            )
 
     cells = rows.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
     counts = np.zeros((len(names), 1 << BUCKET_BITS))

@@ -47,12 +47,16 @@ def declared_language(html: Column) -> Column:
 
 def url_host(url: Column) -> Column:
     """The host of an address in lower case, or null."""
-    return _first_group(F.lower(url), r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/@]*@)?([^/:?#\s]*[^/:?#\s.])")
+    return _first_group(
+        F.lower(url), r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/@]*@)?([^/:?#\s]*[^/:?#\s.])"
+    )
 
 
 def domain_of(host: Column) -> Column:
     """The name that was registered: ``example.co.uk`` for ``blog.example.co.uk``."""
-    return _first_group(host, r"(?:^|\.)([^.]+(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?)$")
+    return _first_group(
+        host, r"(?:^|\.)([^.]+(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?)$"
+    )
 
 
 def suffix_of(host: Column) -> Column:

@@ -74,12 +74,16 @@ def train_license_model(
     labels = np.array([classes.index(family) for _, family in sample])
 
     held_out = np.arange(len(sample)) % HELD_OUT_EVERY == 0
-    weights = _fit(features[~held_out], np.eye(len(classes), dtype=np.float32)[labels[~held_out]], sparsity)
+    weights = _fit(
+        features[~held_out], np.eye(len(classes), dtype=np.float32)[labels[~held_out]], sparsity
+    )
     scale, shift = _calibrate(features[held_out] @ weights, labels[held_out])
     weights = scale * weights.astype(float)
     weights[0, 0] += shift
     rows = weights.round(3).tolist()
-    return LicenseModel(classes, rows[0], {gram: rows[at] for gram, at in column.items() if any(rows[at])})
+    return LicenseModel(
+        classes, rows[0], {gram: rows[at] for gram, at in column.items() if any(rows[at])}
+    )
 
 
 def varied_notices(seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -93,10 +97,15 @@ def varied_notices(seed: int = 0) -> Iterator[tuple[str, str]]:
         return " and ".join(chance.choices(words, k=n))
 
     def grant(name: str) -> str:
-        subject = chance.choice(["", "", "This work is", "This file is", "The software is", "Text is"])
+        subject = chance.choice(
+            ["", "", "This work is", "This file is", "The software is", "Text is"]
+        )
         reserved = chance.choice([""] * 7 + ["Copyright. All rights reserved."])
-        tail = chance.choice(["", "", "license", "version 2", "or any later version", "4.0 International"])
-        return f"{reserved} {subject} {chance.choice(GRANTS)} {chance.choice(['the', 'a', ''])} {name} {tail}"
+        tail = chance.choice(
+            ["", "", "license", "version 2", "or any later version", "4.0 International"]
+        )
+        verb, article = chance.choice(GRANTS), chance.choice(["the", "a", ""])
+        return f"{reserved} {subject} {verb} {article} {name} {tail}"
 
     def damaged(text: str) -> str:
         words = text.split()
@@ -104,7 +113,9 @@ def varied_notices(seed: int = 0) -> Iterator[tuple[str, str]]:
 
     negatives = [
         lambda: damaged(chance.choice(LOOKALIKES)),
-        lambda: grant(f"x{chance.getrandbits(30)} {chance.choice(['', 'License', 'Public License'])}"),
+        lambda: grant(
+            f"x{chance.getrandbits(30)} {chance.choice(['', 'License', 'Public License'])}"
+        ),
         lambda: scattered(sorted(names), chance.randint(0, 2)),
         lambda: scattered(prose, chance.randint(1, 40)),
     ]

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from kinrisk.llm.common.columns import bind, constant, find_all, or_empty
 from kinrisk.llm.common.tables import with_fields
-from kinrisk.llm.licenses.classifier import TOKEN, UNKNOWN, LicenseModel, ngrams, tokens, train_license_model
+from kinrisk.llm.licenses.classifier import (
+    TOKEN,
+    UNKNOWN,
+    LicenseModel,
+    ngrams,
+    tokens,
+    train_license_model,
+)
 from kinrisk.llm.licenses.templates import FAMILIES, GRANTS
 
 # A line break ends a paragraph, unless it only wraps a sentence.
@@ -106,7 +113,9 @@ def _predict(grams: Column, model: LicenseModel) -> Column:
 
 def _similarity(words: Column, grams: Column, family: Column) -> Column:
     """The largest share of one of the family's notices that is here; 1 for a grant of its name."""
-    notices = {name: [ngrams(tokens(text)) for text in own.notices] for name, own in FAMILIES.items()}
+    notices = {
+        name: [ngrams(tokens(text)) for text in own.notices] for name, own in FAMILIES.items()
+    }
     shares = F.transform(
         constant(notices, "map<string, array<array<string>>>")[family],
         lambda template: F.size(F.array_intersect(template, grams)) / F.size(template),
@@ -126,7 +135,9 @@ def _any_of(phrases: tuple[str, ...]) -> str:
 
 def _summary(findings: Column) -> Column:
     confirmed = F.filter(findings, lambda finding: finding["confirmed"])
-    ranked = F.transform(confirmed, lambda one: F.struct(-one["probability"], one["family"].alias("family")))
+    ranked = F.transform(
+        confirmed, lambda one: F.struct(-one["probability"], one["family"].alias("family"))
+    )
     best = F.array_min(ranked)["family"]
     terms = constant({name: own.terms for name, own in FAMILIES.items()}, "map<string, string>")
     return F.struct(

@@ -59,15 +59,30 @@ FAMILIES = {
     ),
     "CC-BY-ND": Family(
         "no derivatives",
-        ("CC BY-ND", "Creative Commons Attribution-NoDerivatives", "Creative Commons Attribution-NoDerivs"),
+        (
+            "CC BY-ND",
+            "Creative Commons Attribution-NoDerivatives",
+            "Creative Commons Attribution-NoDerivs",
+        ),
     ),
     "CC-BY-SA": Family(
         "copyleft",
-        ("CC BY-SA", "Creative Commons Attribution-ShareAlike", "Creative Commons Attribution Share Alike"),
+        (
+            "CC BY-SA",
+            "Creative Commons Attribution-ShareAlike",
+            "Creative Commons Attribution Share Alike",
+        ),
     ),
     "GPL": Family(
         "copyleft",
-        ("GNU General Public License", "General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"),
+        (
+            "GNU General Public License",
+            "General Public License",
+            "GNU GPL",
+            "GPL",
+            "GPLv2",
+            "GPLv3",
+        ),
         (_FREE_SOFTWARE.format("GNU General Public License"),),
     ),
     "ISC": Family(
@@ -80,7 +95,13 @@ FAMILIES = {
     ),
     "LGPL": Family(
         "copyleft",
-        ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL", "LGPLv3"),
+        (
+            "GNU Lesser General Public License",
+            "GNU Library General Public License",
+            "GNU LGPL",
+            "LGPL",
+            "LGPLv3",
+        ),
         (_FREE_SOFTWARE.format("GNU Lesser General Public License"),),
     ),
     "MIT": Family(

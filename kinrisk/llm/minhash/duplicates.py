@@ -46,11 +46,15 @@ def find_near_duplicates(
 
     first = F.min(F.struct("doc_id", "key", "size", "signature")).alias("first")
     by_set = sketches.where("doc_id IS NOT NULL AND size > 0").groupBy("digest")
-    distinct = materialize(by_set.agg(first, F.count("*").alias("n")).select("digest", "n", "first.*"))
+    distinct = materialize(
+        by_set.agg(first, F.count("*").alias("n")).select("digest", "n", "first.*")
+    )
     originals = broadcast_if_few(distinct.where("n > 1").selectExpr("digest", "doc_id AS root"))
     copies = sketches.join(originals, "digest").select("doc_id", "root")
 
-    links = confirmed_links(_candidates(rows, distinct, similarity, block_rows), similarity, block_rows)
+    links = confirmed_links(
+        _candidates(rows, distinct, similarity, block_rows), similarity, block_rows
+    )
     classes = connected_components(links.unionByName(copies)).toDF("doc_id", "component_id")
     return sketches.join(classes, "doc_id", "left").select(
         "doc_id",
@@ -69,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     special = lookup_table(verdicts.where("NOT kept OR count > 1"))
     repeated = docs.join(special.where("kept"), "doc_id", "left_semi")
     turn = spare_name(docs, "turn")
-    numbered = repeated.withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+    numbered = repeated.withColumn(
+        turn, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    )
     single = docs.join(special, docs["doc_id"] == special["doc_id"], "left_anti")
     return single.unionByName(numbered.where(F.col(turn) == 1).drop(turn))
 
@@ -86,7 +92,9 @@ def _candidates(
     small = lookup_table(groups.join(crowded, "group", "left_anti"))
     retained = colliding(distinct.select("key", "signature").join(small, "key"), similarity)
     members = materialize(retained.distinct())
-    crowd = groups.join(crowded, "group").groupBy("key", "size").agg(F.min("smallest").alias("smallest"))
+    crowd = groups.join(crowded, "group").groupBy("key", "size").agg(
+        F.min("smallest").alias("smallest")
+    )
     wanted = lookup_table(members.select("key").union(crowd.select("key")))
     texts = materialize(rows.join(wanted, "key", "left_semi").distinct())
     if not crowded.isEmpty():

@@ -39,7 +39,9 @@ def neighbourhoods(rows: DataFrame, tokens: Column, needed: Column) -> DataFrame
         )
     )
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)))
-    posted = materialize(ranked.select("key", "size", "centrality", F.explode(prefix).alias("token")))
+    posted = materialize(
+        ranked.select("key", "size", "centrality", F.explode(prefix).alias("token"))
+    )
     leader = F.max(F.struct("centrality", "key"))["key"].alias("group")
     lists = posted.groupBy("token").agg(leader, F.count("*").alias("length")).where("length > 1")
     merged = posted.join(lookup_table(lists), "token").select("group", "key", "size")

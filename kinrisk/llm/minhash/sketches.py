@@ -74,7 +74,7 @@ def shingles(text: Column, similarity: Similarity) -> Column:
 
 
 def sketch(text: Column, similarity: Similarity) -> Column:
-    """A struct of the ``size`` of a text's set, a 128-bit ``digest`` of it, and its ``signature``."""
+    """A struct of the ``size`` of a text's set, its 128-bit ``digest`` and its ``signature``."""
     generator = np.random.default_rng(similarity.seed)
     # Multiplying by an odd number permutes the 64-bit values.
     multipliers = generator.integers(1 << 63, size=(similarity.coordinates, 1)) * 2 + 1
@@ -89,7 +89,9 @@ def sketch(text: Column, similarity: Similarity) -> Column:
     @F.arrow_udf("struct<size: bigint, digest: binary, signature: array<bigint>>")
     def sketches(texts: pa.Array) -> pa.Array:
         sets = (shingle_set(one, similarity.shingle_words) for one in each_text(texts))
-        sizes, digests, signatures = zip(*((len(s), xxh3_128_digest(s), signature(s)) for s in sets))
+        sizes, digests, signatures = zip(
+            *((len(s), xxh3_128_digest(s), signature(s)) for s in sets)
+        )
         columns = pa.array(sizes), pa.array(digests), list_array(signatures, np.int64)
         return pa.StructArray.from_arrays(columns, ["size", "digest", "signature"])
 

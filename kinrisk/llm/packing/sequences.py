@@ -15,7 +15,9 @@ from kinrisk.llm.common.batches import each_text
 from kinrisk.llm.packing.bins import BestFitBins
 from kinrisk.llm.packing.tokens import build_encoder, read_definition
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+PIECES = (
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+)
 _SEQUENCES_PER_PARTITION = 1 << 36
 
 

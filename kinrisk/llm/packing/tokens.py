@@ -43,7 +43,9 @@ def build_encoder(definition: str) -> Callable[[str], np.ndarray]:
     ranks = _byte_ranks(json.loads(definition))
     if ranks is None:
         return encode
-    fast = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(
+        "own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def encode_fast(text: str) -> np.ndarray:
         try:

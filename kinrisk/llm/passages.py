@@ -67,7 +67,11 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     @F.arrow_udf(_CUT)
     def cut_out(texts: pa.Array, places: pa.Array) -> pa.Array:
         results = (_cut(text, spans.as_py() or []) for text, spans in zip(each_text(texts), places))
-        return pa.array(results, pa.struct({"clean_text": pa.string(), "removed_spans": places.type}), size=len(texts))
+        return pa.array(
+            results,
+            pa.struct({"clean_text": pa.string(), "removed_spans": places.type}),
+            size=len(texts),
+        )
 
     hashed = materialize(docs.select(*named(identity), spans_of("text").alias("spans")))
     later = _later_occurrences(hashed.select(*identity, F.inline("spans")))
@@ -79,7 +83,9 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
 
 
 def _later_occurrences(spans: DataFrame) -> DataFrame:
-    counted = spans.groupBy("hash", "check").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    counted = spans.groupBy("hash", "check").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")
+    )
     repeated = spans.join(lookup_table(counted.where("n > 1").drop("n")), ["hash", "check"])
     return repeated.where(F.col("echo") | ~F.col("doc_id").eqNullSafe(F.col("first")))
 
@@ -116,8 +122,12 @@ def _runs(words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndar
 
     n = len(words_before)
     at = np.arange(n)
-    stop = np.minimum(np.maximum(at + rule.sentences, ahead(rule.min_words)), ahead(rule.enough_words))
-    first = np.maximum(np.minimum(at - rule.sentences, back(rule.min_words)), back(rule.enough_words))
+    stop = np.minimum(
+        np.maximum(at + rule.sentences, ahead(rule.min_words)), ahead(rule.enough_words)
+    )
+    first = np.maximum(
+        np.minimum(at - rule.sentences, back(rule.min_words)), back(rule.enough_words)
+    )
     codes = np.sort(np.concatenate([(at * n + stop)[stop < n], (first * n + at)[first >= 0]]))
     return np.divmod(codes[np.diff(codes, prepend=-1) > 0], n)
 

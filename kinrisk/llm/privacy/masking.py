@@ -31,8 +31,8 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
     - ``spans``: ``kind``, ``start`` and ``end`` of everything masked, by start and then in the
       order of :data:`KINDS`. Identifiers of different kinds may overlap.
-    - ``clean_text``: the text with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for identifiers,
-      ``[NAME]``, ``[NUMBER]`` or ``[WORD]`` for generalized terms, and ``[REMOVED]``.
+    - ``clean_text``: the text with ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]`` for
+      identifiers, ``[NAME]``, ``[NUMBER]`` or ``[WORD]`` for generalized terms, and ``[REMOVED]``.
 
     A null text is an empty one and has no spans. Texts of any length are searched whole. Ids are
     not used, so they may be null; repeated rows count as documents and get equal results. A
@@ -60,7 +60,7 @@ def _digest(text: Column) -> Column:
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """The documents that hold identifiers: the first mention of each entity, and all other terms."""
+    """The documents with identifiers: the first mention of each entity, and all other terms."""
     text, found = F.col("text"), F.col("found")
 
     def one_per_entity(ordered: Column) -> Column:

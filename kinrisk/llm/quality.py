@@ -162,7 +162,9 @@ def _n_repeat_words(words: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         # A window adds three words, less those that it shares with the window before it.
-        return total(F.transform(starts, lambda x, at: F.least(F.lit(3), x - F.get(starts, at - 1))))
+        return total(
+            F.transform(starts, lambda x, at: F.least(F.lit(3), x - F.get(starts, at - 1)))
+        )
 
     windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
     return bind(bind(windows, repeated_starts), covered)

@@ -79,7 +79,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the passages that occurred before."""
     cut = remove_repeated_passages(read_corpus(spark, folder))
-    return cut.select("doc_id", F.col("clean_text").alias("text"), "n_removed_chars", "removed_spans")
+    return cut.select(
+        "doc_id", F.col("clean_text").alias("text"), "n_removed_chars", "removed_spans"
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,4 +112,6 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     texts = stack([docs.selectExpr("doc_id", "text", "source AS host"), materialize(pages)])
     evidence = language.Evidence(host="host", declared="declared")
     identified = language.identify_languages(texts, language.train_language_model(docs), evidence)
-    return identified.select("doc_id", "page_id", "host", "declared", "language", "confidence", "kept")
+    return identified.select(
+        "doc_id", "page_id", "host", "declared", "language", "confidence", "kept"
+    )
