@@ -20,7 +20,7 @@ from kinrisk.sources.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not surely in a language that those of ``sf_dir`` are labelled with."""
+    """Drop documents that are not surely in one of the languages labelled in ``sf_dir``."""
     return keep_languages(docs, train_language_model(read_corpus(spark, sf_dir)))
 
 
@@ -34,7 +34,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     rows = sanitize(docs.select(F.struct("*").alias("row"), "text"))
     row, text = F.col("row"), F.col("clean_text")
     masked = row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
-    return rows.select(F.when(F.size("spans") > 0, masked).otherwise(row).alias("row")).select("row.*")
+    chosen = F.when(F.size("spans") > 0, masked).otherwise(row)
+    return rows.select(chosen.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``. Each is saved as Parquet in the shared folder."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
