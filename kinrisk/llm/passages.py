@@ -86,7 +86,8 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     counted = spans.groupBy("hash", "check").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("n")
     )
-    repeated = spans.join(lookup_table(counted.where("n > 1").drop("n")), ["hash", "check"])
+    # Joining with a saved table lets adaptive execution split the partition of a hot span.
+    repeated = spans.join(materialize(counted.where("n > 1").drop("n")), ["hash", "check"])
     return repeated.where(F.col("echo") | ~F.col("doc_id").eqNullSafe(F.col("first")))
 
 
