@@ -89,7 +89,7 @@ def _with_verdict(
             claim = F.when(declared == at, trust).otherwise(
                 (1 - trust) / max(len(model.languages), 1)
             )
-            return own[at] + F.log(prior * claim)
+            return F.get(own, at) + F.log(prior * claim)
 
         host = F.col(origin)
         prior = _smoothed(host["counts"], _softmax(own), host["base"], evidence.smoothing)
