@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.llm.common.columns import constant
+from kinrisk.llm.common.columns import constant, named
 from kinrisk.operators.frames import is_small
 from kinrisk.sources.scratch import materialize
 
@@ -48,11 +48,13 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> DataF
 
     ``on`` maps the key columns of ``table`` to their values in ``rows``. Null matches null.
     """
-    key, found = spare_name(rows, "key"), spare_name(rows, "found")
+    own, key, found = (spare_name(rows, name) for name in ("own", "key", "found"))
     values = [name for name in table.columns if name not in on]
     packed = table.select(F.struct(*on).alias(key), F.struct(*values).alias(found))
-    same_key = [value.eqNullSafe(F.col(key)[name]) for name, value in on.items()]
-    return _unpack(rows.join(packed, same_key, "left").drop(key), found)
+    # The key is computed before the join, so that a text it is hashed from need not be shuffled.
+    keyed = rows.withColumn(own, F.struct(*named(on)))
+    same_key = [F.col(own)[name].eqNullSafe(F.col(key)[name]) for name in on]
+    return _unpack(keyed.join(packed, same_key, "left").drop(own, key), found)
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
