@@ -17,8 +17,9 @@ from kinrisk.llm.common.columns import named, or_empty
 from kinrisk.llm.common.tables import attach, lookup_table, with_fields
 from kinrisk.sources.scratch import materialize
 
-# A sentence ends at a line break, or at a closing mark before white space, which it takes along.
-SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+)""")
+# A sentence ends at a line break, or at a closing mark before white space. A few quotes, brackets
+# or symbols may stand between them. It takes the white space along.
+SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s,;]{0,4}\s+)")
 
 _SPANS = "array<struct<hash: bigint, check: int, start: int, end: int, echo: boolean>>"
 _SPAN = np.dtype([("hash", "i8"), ("check", "i4"), ("start", "i4"), ("end", "i4"), ("echo", "?")])
