@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from kinrisk.models.sums import numeric_rows, total
 from kinrisk.sources.scratch import materialize
 
-MAX_PASSES = 200
-
 
 def usage_pattern_clusters(episodes: DataFrame) -> DataFrame:
     """Add ``learned_class`` by clustering episodes on log ``n_days`` and log ``n_fills``.
@@ -29,7 +27,8 @@ def usage_pattern_clusters(episodes: DataFrame) -> DataFrame:
         means = _best_cutoff(points, axis=1)
     if means is None:
         return episodes.withColumn("learned_class", F.lit("acute"))
-    for _ in range(MAX_PASSES):
+    # Every change of clusters lowers their spread, so the loop ends.
+    while True:
         previous, means = means, _means(total(points, partial(_cluster_sums, means)))
         if np.allclose(means, previous, rtol=0, atol=1e-12):
             break

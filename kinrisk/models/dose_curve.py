@@ -17,9 +17,6 @@ from kinrisk.sources.tables import literal_table
 # Percentiles at which 3, 4 or 5 knots are placed (Harrell, Regression Modeling Strategies, 2.4.6).
 KNOT_PERCENTILES = ((10, 50, 90), (5, 35, 65, 95), (5, 27.5, 50, 72.5, 95))
 
-# The curve is reported between these percentiles of dosed person-time.
-REPORTED_RANGE = (1, 99)
-
 CURVE_SCHEMA = (
     "{dose} double, rate_ratio double, rate_ratio_low double, rate_ratio_high double, "
     "rate double, rate_low double, rate_high double, n_knots int"
@@ -31,10 +28,11 @@ def dose_response_curve(
 ) -> DataFrame:
     """Fit a Poisson model with a restricted cubic spline in log dose, and tabulate the curve.
 
-    AIC chooses between a straight line and 3, 4 or 5 knots. The first row is dose zero. At each
-    dose ``rate_ratio`` compares with no dose, and ``rate`` is the cases per 100,000 person-months
-    if the ``standard`` cells had that dose; both come with pointwise 95% bands. There are no rows
-    if nobody with a dose had an overdose. ``cells`` is read several times.
+    AIC chooses between a straight line and 3, 4 or 5 knots. The first row is dose zero, and the
+    others span all observed doses. At each dose ``rate_ratio`` compares with no dose, and ``rate``
+    is the cases per 100,000 person-months if the ``standard`` cells had that dose; both come with
+    pointwise 95% bands. There are no rows if nobody with a dose had an overdose or the model cannot
+    be fitted. ``cells`` is read several times.
     """
     spark, schema = cells.sparkSession, CURVE_SCHEMA.format(dose=dose)
     percentiles = _log_dose_percentiles(cells, dose)
@@ -44,9 +42,11 @@ def dose_response_curve(
     splines = {len(knots): _spline(dose, knots) for knots in placements if len(knots) >= 3}
     splines[0] = _spline(dose, [])
     n_knots, fit = _fit_best(cells, covariates, splines)
+    if not fit.is_defined:
+        return literal_table(spark, [], schema)
 
-    ends = [percentiles[p] for p in REPORTED_RANGE]
-    doses = [0.0, *np.unique(np.logspace(*ends, n_points, base=2)).tolist()]
+    ends = cells.where(F.col(dose) > 0).agg(F.min(dose), F.max(dose)).first()
+    doses = [0.0, *np.unique(np.geomspace(*ends, n_points).clip(*ends)).tolist()]
     grid = literal_table(spark, zip(doses), f"{dose} double")
     basis = np.array(sorted(grid.select(dose, *splines[n_knots].values()).collect()))[:, 1:]
     log_ratio = basis @ fit.coefficients[len(covariates) :]
@@ -63,7 +63,7 @@ def _log_dose_percentiles(cells: DataFrame, dose: str) -> dict[float, float]:
 
     Doses are binned to 1/64 of a doubling first, which bounds the state of the exact percentile.
     """
-    wanted = sorted({*REPORTED_RANGE, *(p for spread in KNOT_PERCENTILES for p in spread)})
+    wanted = sorted({p for spread in KNOT_PERCENTILES for p in spread})
     binned = F.rint(F.log2(dose) * 64) / 64
     summary = cells.where(F.col(dose) > 0).agg(
         F.sum("n_overdose"), F.percentile(binned, [p / 100 for p in wanted], F.col("n_enroll"))
@@ -94,8 +94,10 @@ def _fit_best(cells: DataFrame, covariates: Terms, splines: dict[int, Terms]) ->
     }
     model = PoissonModels(cells, all_terms)
     fits = {0: model.fit([*covariates, *splines[0]])}
-    for n_knots in sorted(splines.keys() - {0}):
-        fits[n_knots] = model.fit([*covariates, *splines[n_knots]], fits[0].coefficients)
+    for n_knots in sorted(splines.keys() - {0}) if fits[0].is_defined else ():
+        bent = model.fit([*covariates, *splines[n_knots]], fits[0].coefficients)
+        if bent.is_defined:
+            fits[n_knots] = bent
     return min(fits.items(), key=lambda item: len(item[1].coefficients) - item[1].log_likelihood)
 
 

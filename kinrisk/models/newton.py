@@ -35,16 +35,26 @@ class Derivatives(NamedTuple):
 
 @dataclass(frozen=True)
 class Fit:
-    """Maximum-likelihood estimates. They are NaN if the data held nothing to estimate from."""
+    """A maximum of the likelihood. All is NaN if there were no events or no maximum was reached.
+
+    The ``coefficients`` together always give the fitted values. A single one means something only
+    if it is ``identified``: not if its term has no data, repeats others, or runs off to infinity.
+    """
 
     coefficients: np.ndarray
     covariance: np.ndarray
     log_likelihood: float
+    identified: np.ndarray
 
     @classmethod
     def undefined(cls, n_terms: int) -> Fit:
-        """The fit of a model without any events."""
-        return cls(np.full(n_terms, np.nan), np.full((n_terms, n_terms), np.nan), np.nan)
+        """A fit without any estimates."""
+        unknown = np.full((n_terms, n_terms), np.nan)
+        return cls(unknown.diagonal(), unknown, np.nan, np.zeros(n_terms, bool))
+
+    def where_identified(self, values: np.ndarray) -> np.ndarray:
+        """One value per term, with NaN for the terms that the data say nothing definite about."""
+        return np.where(self.identified, values, np.nan)
 
     @property
     def is_defined(self) -> bool:
@@ -64,14 +74,20 @@ def invert(information: np.ndarray) -> np.ndarray:
 
 
 def maximize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray) -> Fit:
-    """Climb from ``start``, halving any step that lowers the likelihood."""
+    """Climb from ``start``, halving any step that lowers the likelihood.
+
+    A climb that does not end gives a warning and no estimates.
+    """
     point, current = start, evaluate(start)
     shrink = 1.0
     for _ in range(MAX_PASSES):
         covariance = invert(current.information)
         step = covariance @ current.score
         if step @ current.score < TOLERANCE:
-            return Fit(point + step, covariance, current.log_likelihood)
+            # Where the likelihood only levels out, steps stay long though they gain nothing.
+            determined = np.isclose(np.diag(covariance @ current.information), 1, atol=1e-4)
+            identified = determined & (np.abs(step) < 0.01)
+            return Fit(point + step, covariance, current.log_likelihood, identified)
         trial = evaluate(point + shrink * step)
         rounding = 1e-11 * (1 + abs(current.log_likelihood))
         improves = trial.log_likelihood >= current.log_likelihood - rounding
@@ -80,4 +96,4 @@ def maximize(evaluate: Callable[[np.ndarray], Derivatives], start: np.ndarray) -
         else:
             shrink /= 2
     warnings.warn(f"the fit did not converge in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return Fit(point, invert(current.information), current.log_likelihood)
+    return Fit.undefined(len(start))

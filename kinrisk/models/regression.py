@@ -108,10 +108,39 @@ def fit_hazards(cells: DataFrame, risk_set: Column, n_risk_sets: int, terms: Ter
     return maximize(evaluate, np.zeros(len(terms)))
 
 
+def fit_conditional_poisson(cells: DataFrame, stratum: str, terms: Terms) -> Fit:
+    """A Poisson model given the number of cases in each ``stratum``, whose own rates drop out.
+
+    Strata may be as many as people, so each pass sums their moments by an aggregation.
+    """
+    design = {f"x{number}": term for number, term in enumerate(terms.values())}
+    rows, x = cells.withColumns(design), [F.col(name) for name in design]
+    cases, weight = F.col("n_overdose"), F.col("n_enroll") * F.exp("predictor")
+    if rows.where(cases > 0).isEmpty():
+        return Fit.undefined(len(terms))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+    parts = [
+        F.sum(cases * F.col("predictor")) - F.sum(cases) * F.log(F.sum(weight)),
+        *(F.sum(cases * term) - F.sum(cases) * mean(term) for term in x),
+        *(F.sum(cases) * (mean(a * b) - mean(a) * mean(b)) for a in x for b in x),
+    ]
+    sums = [F.sum(F.coalesce(F.col("parts")[at], F.lit(np.nan))) for at in range(len(parts))]
+
+    def evaluate(coefficients: np.ndarray) -> Derivatives:
+        predicted = rows.withColumn("predictor", linear_predictor(terms, coefficients))
+        strata = predicted.groupBy(stratum).agg(F.array(*parts).alias("parts"))
+        return Derivatives.unpack(np.array(strata.agg(*sums).first()), len(terms))
+
+    return maximize(evaluate, np.zeros(len(terms)))
+
+
 def linear_predictor(terms: Terms, coefficients: Sequence[float]) -> Column:
     """The sum of the terms times their coefficients."""
     pairs = zip(terms.values(), coefficients, strict=True)
-    return sum((term * float(value) for term, value in pairs), F.lit(0.0))
+    return sum((term * F.lit(reported(value)) for term, value in pairs), F.lit(0.0))
 
 
 def clustered_covariance(cells: DataFrame, cluster: str, terms: Terms, fit: Fit) -> np.ndarray:
@@ -146,7 +175,8 @@ def coefficient_table(
     with np.errstate(over="ignore"):
         ratios = np.exp(fit.coefficients)
     columns = {ratio: ratios, "std_error": standard_errors(fit.covariance), **more}
-    rows = zip(terms, *(map(reported, values) for values in columns.values()), strict=True)
+    known = map(fit.where_identified, columns.values())
+    rows = zip(terms, *(map(reported, values) for values in known), strict=True)
     return literal_table(spark, rows, ", ".join(["term string", *(f"{c} double" for c in columns)]))
 
 

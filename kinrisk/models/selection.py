@@ -44,10 +44,10 @@ def select_model(cells: DataFrame, base: Terms, candidates: Mapping[str, Candida
     errors = standard_errors(fit.covariance)
     with np.errstate(over="ignore"):
         ratios = np.exp(fit.coefficients + np.outer([0, -Z_95, Z_95], errors))
-    estimates = dict(zip(names, np.vstack([ratios, errors]).T, strict=True))
+    estimates = dict(zip(names, fit.where_identified(np.vstack([ratios, errors])).T, strict=True))
     steps = {group: step for step, group in enumerate(entered)}
     rows = (
-        (name, group, group in steps, steps.get(group), changes.get(group))
+        (name, group, group in steps, steps.get(group), reported(changes.get(group, np.nan)))
         + tuple(map(reported, estimates.get(name, [np.nan] * 4)))
         for group, terms in groups.items()
         for name in terms

@@ -17,7 +17,8 @@ def numeric_rows(table: DataFrame, columns: Sequence[Column]) -> DataFrame:
 def total(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
     """Add up ``statistic`` of every batch of rows; ``None`` if there are no rows.
 
-    The statistic takes a matrix and returns a vector of fixed length. Each task returns one vector.
+    The statistic takes a matrix and returns a vector of fixed length. Spark adds up the
+    vectors of the tasks, so only one is collected however many tasks there are.
     """
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,7 +27,7 @@ def total(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.
             value = statistic(np.column_stack([column.to_numpy() for column in batch.columns]))
             result = value if result is None else result + value
         if result is not None:
-            yield pa.record_batch({"sums": [result.tobytes()]})
+            yield pa.record_batch({"at": np.arange(len(result)), "value": result})
 
-    partials = rows.mapInArrow(partial_sum, "sums binary").collect()
-    return sum(np.frombuffer(row.sums) for row in partials) if partials else None
+    sums = rows.mapInArrow(partial_sum, "at long, value double").groupBy("at").sum("value")
+    return np.array(sorted(found))[:, 1] if (found := sums.collect()) else None
