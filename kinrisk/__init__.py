@@ -10,8 +10,9 @@ import sys
 from pyspark import cloudpickle
 
 from kinrisk.config import Calendar, StudyConfig
+from kinrisk.sources.catalog import Catalog
 
-__all__ = ["Calendar", "StudyConfig"]
+__all__ = ["Calendar", "Catalog", "StudyConfig"]
 
 # The few functions that run inside Python tasks travel with the task, so executors need no
 # installed copy of this package.

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from kinrisk import plans
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.session import build_session
-from kinrisk.sources.tables import InputError, check_tables, present_tables
+from kinrisk.sources.catalog import Catalog
+from kinrisk.sources.tables import InputError
 
 Job = Callable[..., DataFrame]
 
@@ -51,15 +52,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kinrisk").setLevel(logging.INFO)
     spark = build_session()
+    catalog = Catalog(options.folder, options.store or options.output, dict(options.loaded))
     try:
-        check_tables(spark, options.folder, present_tables(spark, options.folder))
         offered = {"config": config, "output": options.output}
-        result = job(spark, options.folder, **{k: v for k, v in offered.items() if k in accepted})
+        result = job(spark, catalog, **{k: v for k, v in offered.items() if k in accepted})
     except InputError as error:
         parser.exit(1, f"{error}\n")
-    if options.output is None:
+    # A job that takes an output folder has saved its result there itself.
+    if options.output is None or "output" in accepted:
         result.show(truncate=False)
-    elif "output" not in accepted:
+    else:
         result.write.parquet(f"{options.output}/{options.job}")
 
 
@@ -83,13 +85,22 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("job", choices=available, metavar="job", help="one of the jobs below")
     parser.add_argument("folder", help="the folder of the input tables")
     parser.add_argument("--output", help="the folder to write to; else the first rows are shown")
+    parser.add_argument("--store", help="the output of earlier jobs to build on; default: --output")
+    parser.add_argument(
+        "--loaded",
+        type=_parameter,
+        action="append",
+        default=[],
+        metavar="TABLE=FOLDER",
+        help="read an input table from where its databases were loaded",
+    )
     parser.add_argument(
         "--set",
         type=_parameter,
         action="append",
         default=[],
-        metavar="NAME=JSON",
-        help="a parameter of the job itself, such as gap_days=45",
+        metavar="NAME=VALUE",
+        help="a parameter of the job itself, as JSON or plain text, such as gap_days=45",
     )
     settings = parser.add_argument_group("study settings", "See kinrisk.StudyConfig.")
     settings.add_argument("--corrected", action="store_true", help="start from the corrected rules")
@@ -98,13 +109,16 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
         if isinstance(field.default, bool):
             settings.add_argument(option, action=argparse.BooleanOptionalAction, help=default)
         else:
-            settings.add_argument(option, type=int, metavar="N", help=default)
+            settings.add_argument(option, type=type(field.default), metavar="VALUE", help=default)
     return parser
 
 
 def _parameter(text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
 
 
 def _config(options: argparse.Namespace) -> StudyConfig:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+# Where an overdose must have been treated to count, from the widest choice to the narrowest.
+CARE_SETTINGS = ("any", "emergency_or_inpatient", "inpatient")
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -22,9 +25,9 @@ class Calendar:
 class StudyConfig:
     """Calendar, window lengths and counting rules.
 
-    The calendar and the lengths apply to every job. The remaining settings apply to the two study
-    arms only. Their defaults are the protocol's rules; :meth:`corrected` turns off the five rules
-    that bias the counts.
+    The calendar, the lengths and the care settings apply to every job. The remaining settings apply
+    to the two study arms only. Their defaults are the protocol's rules; :meth:`corrected` turns off
+    the five rules that bias the counts.
 
     Attributes:
         first_year: First year of the study calendar.
@@ -32,6 +35,7 @@ class StudyConfig:
         lookback_days: A fill exposes the months that start 0 to this many days after it.
         washout_days: An overdose is incident if more days than this follow the previous discharge.
         exclusion_days: A person is not at risk from admission until this long after discharge.
+        care_settings: One of :data:`CARE_SETTINGS`. Visits elsewhere are no outcome events.
         spell_gap_days: Uncovered days tolerated inside one cohort enrollment spell.
         min_household_size: Months with fewer enrolled household members are not counted.
         background_crosses_year: Let a background fill expose months outside its delivery's year.
@@ -48,6 +52,7 @@ class StudyConfig:
     lookback_days: int = 30
     washout_days: int = 365
     exclusion_days: int = 30
+    care_settings: str = "any"
     spell_gap_days: int = 0
     min_household_size: int = 1
     background_crosses_year: bool = False
@@ -59,6 +64,8 @@ class StudyConfig:
     def __post_init__(self) -> None:
         if self.first_year > self.last_year:
             raise ValueError(f"first_year {self.first_year} is after last_year {self.last_year}")
+        if self.care_settings not in CARE_SETTINGS:
+            raise ValueError(f"care_settings must be one of {', '.join(CARE_SETTINGS)}")
         for name in ("lookback_days", "washout_days", "exclusion_days", "spell_gap_days"):
             if getattr(self, name) < 0:
                 raise ValueError(f"{name} must not be negative, got {getattr(self, name)}")

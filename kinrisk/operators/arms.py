@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinrisk.config import StudyConfig
 from kinrisk.functions.categories import first_match
-from kinrisk.functions.months import month_bit, month_index
+from kinrisk.functions.months import month_index
 from kinrisk.operators.enrollment import enrolled_masks
 from kinrisk.operators.events import is_incident, outcome_masks, with_monthly_cases
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
@@ -17,10 +17,11 @@ from kinrisk.operators.people import (
     DEPENDENT_CHILD,
     flag_membership,
     resolve_demographics,
+    restrict_to_cohort,
     with_age,
     with_dependent,
 )
-from kinrisk.operators.person_years import mask, person_months, person_years
+from kinrisk.operators.person_years import mask, merge_masks, person_months
 from kinrisk.operators.rates import count_person_time, pool_person_time
 
 _MONTH = (
@@ -56,16 +57,17 @@ def case_years(
 
     Args:
         cohort: The cohort's enrollment spells.
-        fills: The cohort's fills.
+        fills: The fills of the cohort or of everybody; only the cohort's count.
         events: Outcome events with their gaps.
         config: The study's settings.
     """
     calendar = config.arm_calendar
     incident = is_incident(config.washout_days, config.zero_gap_is_incident)
     cases = with_monthly_cases(events.withColumn("incident", incident))
+    exposed = own_exposure(fills, calendar, config.lookback_days)
     parts = [
         enrolled_masks(cohort, calendar),
-        own_exposure(fills, calendar, config.lookback_days),
+        restrict_to_cohort(exposed, cohort, shrink=merge_masks),
         outcome_masks(cases, calendar, config.exclusion_days),
     ]
     second_case = F.lit(0) if config.one_case_per_month else mask("second_case")
@@ -112,14 +114,17 @@ def case_attrition(
 ) -> DataFrame:
     """Count the person-months of ``cases`` per year and ``fate``: 'counted', or why not."""
     calendar = config.arm_calendar
-    enrolled = person_years([enrolled_masks(cohort, calendar)])
     dated = cases.withColumn("year", F.year("first_date"))
-    checked = dated.join(enrolled, ["enrolid", "year"], "left")
+    years = household_years([enrolled_masks(cohort, calendar)], split_by=_member_traits(config))
+    enrolled = person_months(years.join(dated, ["enrolid", "year"], "left_semi"))
+    sizes = enrolled.select("enrolid", "first_date", "fam_size").distinct()
+    checked = dated.join(sizes, ["enrolid", "first_date"], "left")
     checked = flag_membership(checked, crosswalk.where("in_cohort"), "on_roster")
     checked = flag_membership(checked, cohort, "has_spell")
     in_calendar = month_index("first_date").between(calendar.first_month, calendar.last_month)
     fates = {
-        "counted": mask("enrolled").bitwiseAND(month_bit("first_date")) != 0,
+        "counted": F.col("fam_size") >= config.min_household_size,
+        "household_too_small": F.isnotnull("fam_size"),
         "outside_calendar": ~in_calendar,
         "not_on_roster": F.col("on_roster") == 0,
         "no_cohort_spell": F.col("has_spell") == 0,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
@@ -26,8 +26,16 @@ def month_calendar(spark: SparkSession, calendar: Calendar) -> DataFrame:
 def count_by_month(months: DataFrame, series: Mapping[str, DataFrame]) -> DataFrame:
     """Add to :func:`month_calendar` how many dates of each one-column series fall in the month."""
     days = union_sources({name: dates.toDF("day") for name, dates in series.items()}, tag="series")
-    counts = days.groupBy(F.trunc("day", "month").alias("first_date")).agg(
-        *(F.count_if(F.col("series") == name).alias(name) for name in series)
+    tests = {name: F.col("series") == name for name in series}
+    return with_monthly_counts(months, days, "day", tests)
+
+
+def with_monthly_counts(
+    months: DataFrame, rows: DataFrame, day: str, tests: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each month how many of the ``rows`` whose ``day`` falls in it pass each test."""
+    counts = rows.groupBy(F.trunc(day, "month").alias("first_date")).agg(
+        *(F.count_if(test).alias(name) for name, test in tests.items())
     )
-    complete = months.join(counts, "first_date", "left").fillna(0, list(series))
-    return complete.select(*months.columns, *series)
+    complete = months.join(counts, "first_date", "left").fillna(0, list(tests))
+    return complete.select(*months.columns, *tests)

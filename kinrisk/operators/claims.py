@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrisk.operators.frames import broadcast_if_small
 from kinrisk.operators.people import restrict_to_cohort
-from kinrisk.sources.scratch import materialize
 
 SHARD = ("year", "source")
 
-# Such a record takes about half a gigabyte, and Spark cannot hold a row of more than two.
-MAX_NESTED_FILLS = 5_000_000
-
 
 def with_shard_keys(claims: DataFrame, day: str = "svcdate") -> DataFrame:
     """Add the year and month of ``day``, and the two digits that name that year's database."""
@@ -48,24 +43,20 @@ def limit_per_shard(claims: DataFrame, n: int, shard: Sequence[str] = SHARD) ->
     return first_n(claims, *shard)
 
 
-def nest_by_period(
-    fills: DataFrame, keys: Sequence[str], max_fills: int = MAX_NESTED_FILLS
-) -> DataFrame:
+def nest_by_period(fills: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One record per key, with ``n_fills`` and the other columns as the sorted array ``fills``.
 
-    A key with more than ``max_fills`` fills, such as a catch-all id, gets several records of about
-    that size, built by different tasks. No fill is lost.
+    A record is one row, which Spark refuses beyond 2 GB, or about 20 million fills. For an id that
+    has more in one month, add :func:`with_record_part` to the keys.
     """
-    fields, key = [name for name in fills.columns if name not in keys], F.struct(*keys)
-    sizes = fills.groupBy(*keys).agg(F.ceil(F.count("*") / max_fills).alias("n_parts"))
-    oversized = materialize(sizes.where("n_parts > 1").select(key.alias("hot_key"), "n_parts"))
-    return (
-        fills.join(broadcast_if_small(oversized), key == F.col("hot_key"), "left")
-        .withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_parts"))
-        .groupBy(*keys, "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("fills"))
-        .select(*keys, F.size("fills").cast("long").alias("n_fills"), "fills")
-    )
+    fields = [name for name in fills.columns if name not in keys]
+    packed = F.sort_array(F.collect_list(F.struct(*fields)))
+    return fills.groupBy(*keys).agg(F.count("*").alias("n_fills"), packed.alias("fills"))
+
+
+def with_record_part(fills: DataFrame, n_parts: int) -> DataFrame:
+    """Add ``part``, from 0, which depends only on a fill's own values."""
+    return fills.withColumn("part", F.pmod(F.hash(*fills.columns), F.lit(n_parts)))
 
 
 def flatten_periods(nested: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def union_code_lists(*lists: DataFrame) -> DataFrame:
     return stack(codes.toDF("ndcnum") for codes in lists).dropna().distinct()
 
 
+def code_digest(codes: DataFrame) -> int:
+    """A number that stands for a set of codes, whatever their order and repeats."""
+    return union_code_lists(codes).agg(F.bit_xor(F.xxhash64("ndcnum"))).first()[0] or 0
+
+
 def common_codes(codes: DataFrame, others: DataFrame) -> DataFrame:
     """The entries of ``codes``, repeats kept, that ``others`` has too."""
     return codes.join(others, "ndcnum", "left_semi")

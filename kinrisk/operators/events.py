@@ -28,6 +28,13 @@ def unify_encounters(inpatient: DataFrame, outpatient: DataFrame) -> DataFrame:
     return stays.unionByName(visits, allowMissingColumns=True).where(F.col("admdate").isNotNull())
 
 
+def in_care_settings(encounters: DataFrame, settings: str) -> DataFrame:
+    """The encounters treated in one of the ``CARE_SETTINGS``. An unknown ``emergency`` is none."""
+    inpatient = F.col("inpatient") == 1
+    tests = {"emergency_or_inpatient": inpatient | F.col("emergency"), "inpatient": inpatient}
+    return encounters if settings == "any" else encounters.where(tests[settings])
+
+
 def distinct_events(
     encounters: DataFrame, crosswalk: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -148,7 +155,7 @@ def first_event_masks(firsts: DataFrame, calendar: Calendar) -> DataFrame:
 
 def index_events(encounters: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each person's first encounter as an inpatient or in an emergency room."""
-    urgent = encounters.where((F.col("inpatient") == 1) | F.col("emergency"))
+    urgent = in_care_settings(encounters, "emergency_or_inpatient")
     firsts = urgent.groupBy("new_enrolid").agg(
         F.min("admdate").alias("index_date"),
         F.min(F.when(F.col("inpatient") == 1, F.col("admdate"))).alias("first_admission"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from kinrisk.operators.households import (
     household_records,
     housemate_records,
     own_records,
+    restrict_to_households,
     with_household_id,
 )
 from kinrisk.operators.person_years import MASK, flag_masks, month_masks, months_of
+from kinrisk.sources.scratch import materialize
 
 OWN = "prior_opioid"
 HOUSEHOLD = "prior_opioid_fam_expose"
@@ -126,7 +128,7 @@ def event_anchored_exposure(events: DataFrame, fills: DataFrame, days: int = 30)
     """Exposure in the ``days`` before each overdose day, and before the start of its month."""
     overdoses = events.selectExpr("enrolid", "admdate AS overdose_date").distinct()
     # A month starts at most 30 days before any of its days.
-    pairs = fills_in_lookback(overdoses, "overdose_date", household_fills(fills), days + 30, "left")
+    pairs = _with_recent_fills(overdoses, "overdose_date", fills, days + 30)
     own = F.col("filler_enrolid") == F.col("enrolid")
     before_event = F.col("days_before") <= days
     before_month = F.datediff(F.trunc("overdose_date", "month"), "fill_date").between(0, days)
@@ -145,7 +147,7 @@ def case_crossover(cases: DataFrame, fills: DataFrame, days: int, shift_days: in
     Returns the two-by-two table and the matched odds ratio, for own and for household fills.
     """
     reach, days_before = days + shift_days, F.col("days_before")
-    pairs = fills_in_lookback(cases, "index_date", household_fills(fills), reach, "left")
+    pairs = _with_recent_fills(cases, "index_date", fills, reach)
     own = F.col("filler_enrolid") == F.col("enrolid")
     scopes = {"own": own, "household": ~own}
     periods = {"hazard": days_before <= days, "control": days_before >= shift_days}
@@ -169,3 +171,10 @@ def case_crossover(cases: DataFrame, fills: DataFrame, days: int, shift_days: in
 
     tables = per_case.agg(fan_out(map(table, scopes)))
     return tables.withColumn("odds_ratio", F.try_divide("n_hazard_only", "n_control_only"))
+
+
+def _with_recent_fills(cases: DataFrame, day: str, fills: DataFrame, days: int) -> DataFrame:
+    """Few households have a case, so the fills of all others are dropped before any shuffle."""
+    saved = materialize(cases)
+    relevant = household_fills(restrict_to_households(fills, saved))
+    return fills_in_lookback(saved, day, relevant, days, "left")

@@ -23,12 +23,12 @@ def is_small(table: DataFrame, count_rows: bool = False) -> bool:
     return size <= MAX_BROADCAST_BYTES and (not count_rows or table.count() <= MAX_BROADCAST_ROWS)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a code table for broadcast if it :func:`is_small`.
+def broadcast_if_small(table: DataFrame, count_rows: bool = False) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small`.
 
     Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(table) if is_small(table) else table
+    return F.broadcast(table) if is_small(table, count_rows) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinrisk.functions.scalars import household_id
+from kinrisk.operators.frames import broadcast_if_small
 from kinrisk.operators.person_years import count_months
 
 HOUSEHOLD_YEAR = ["efamid", "year"]
@@ -22,6 +23,13 @@ def with_household_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("efamid", household_id())
 
 
+def restrict_to_households(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """The rows of everybody who shares a household with one of ``people``, a saved table."""
+    households = people.select(household_id().alias("wanted_efamid"))
+    chosen = broadcast_if_small(households, count_rows=True)
+    return rows.join(chosen, household_id() == F.col("wanted_efamid"), "left_semi")
+
+
 def of_earlier_members(months: Column) -> Column:
     """The union of a mask over the household's lower person ids."""
     return _union(months, _members().rangeBetween(Window.unboundedPreceding, -1))

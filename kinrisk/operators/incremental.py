@@ -6,7 +6,7 @@ delivery together with the new rows, so applying a delivery again changes nothin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,73 +14,104 @@ from pyspark.sql import functions as F
 
 from kinrisk.config import Calendar
 from kinrisk.functions.scalars import positive
+from kinrisk.operators.codes import code_digest
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_years
+from kinrisk.operators.frames import broadcast_if_small
 from kinrisk.operators.intervals import merge_condensed
 from kinrisk.operators.person_years import mask, person_months
-from kinrisk.sources.scratch import cached, materialize
-from kinrisk.sources.yearly_table import YearlyTable
+from kinrisk.sources.delivery_table import DeliveryTable, by_year
+from kinrisk.sources.scratch import materialize
+
+
+def pending_deliveries(
+    table: DeliveryTable, rows: DataFrame, together_through: int | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Name and rows of each delivery of ``rows`` that ``table`` lacks, in order.
+
+    A ``year`` is delivered whole, and is pending from when it has rows until it is applied. Pending
+    years up to ``together_through``, or all if that is not given, form one delivery.
+    """
+    applied = [int(year) for name in table.deliveries() for year in name.split()]
+    unseen = rows.select("year").where(~F.col("year").isin(applied)).distinct().collect()
+    years = sorted(year for (year,) in unseen)
+    first = [year for year in years if together_through is None or year <= together_through]
+    for group in filter(None, [first, *([year] for year in years[len(first) :])]):
+        yield " ".join(map(str, group)), rows.where(F.col("year").isin(group))
 
 
 def merge_summaries(
-    table: YearlyTable, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    table: DeliveryTable, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Fold ``rows`` into a table of summaries. ``combine`` merges the summaries of equal keys."""
     if delivery in table.deliveries():
         return
-    if not table.years():
+    if not table.parts():
         table.commit([delivery], combine(rows))
         return
-    years = table.years_of(rows)
+    years = table.parts_of(rows)
     table.commit([delivery], combine(table.read(years).unionByName(rows)), replaces=years)
 
 
 def extend_periods(
-    table: YearlyTable, delivery: str, periods: DataFrame, keys: Sequence[str], gap_days: int = 0
+    table: DeliveryTable, delivery: str, periods: DataFrame, keys: Sequence[str], gap_days: int = 0
 ) -> None:
     """Merge condensed ``periods`` into a :func:`period_table`. Periods that they unite disappear.
 
-    A stored period can only change if it ends near or after the earliest new start, so the years
-    before that are left alone.
+    Only the stored periods that lie near the new ones of their own key are merged again, and only
+    the years that held such periods are rewritten.
     """
     if delivery in table.deliveries():
         return
-    if not table.years():
+    if not table.parts():
         table.commit([delivery], merge_condensed(periods, keys, gap_days))
         return
-    with cached(periods) as arrived:
-        (reach,) = arrived.agg(F.year(F.date_sub(F.min("dtstart"), gap_days + 1))).first()
-        years = {year for year in table.years() if reach is not None and year >= reach}
-        merged = merge_condensed(table.read(years).unionByName(arrived), keys, gap_days)
-        table.commit([delivery], merged, replaces=years)
+    arrived = materialize(periods)
+    since, until = F.date_sub(F.min("dtstart"), gap_days + 1), F.date_add(
+        F.max("dtend"), gap_days + 1
+    )
+    reach = arrived.groupBy(*keys).agg(since.alias("since"), until.alias("until"))
+    reach = broadcast_if_small(reach.alias("arrived"), count_rows=True)
+    near = [*_same_key(keys), F.expr("dtend >= since AND dtstart <= until")]
+
+    (first_year,) = arrived.agg(F.year(since)).first()
+    candidates = table.read({year for year in table.parts() if first_year and year >= first_year})
+    touched = candidates.alias("stored").join(reach, near, "left_semi")
+    years = table.parts_of(touched)
+    kept = table.read(years).alias("stored").join(reach, near, "left_anti")
+    merged = merge_condensed(touched.unionByName(arrived), keys, gap_days)
+    table.commit([delivery], kept.unionByName(merged), replaces=years)
 
 
-def upsert(table: YearlyTable, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
+def upsert(table: DeliveryTable, delivery: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert ``rows``, replacing stored rows with equal keys. ``rows`` is read several times."""
-    years = table.years_of(rows)
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"arrived.{key}")) for key in keys]
-    kept = table.read(years).alias("stored").join(rows.alias("arrived"), same_key, "left_anti")
-    table.commit([delivery], kept.unionByName(rows.select(*table.columns)), replaces=years)
+    parts = table.parts_of(rows)
+    stored = table.read(parts).alias("stored")
+    kept = stored.join(rows.alias("arrived"), _same_key(keys), "left_anti")
+    table.commit([delivery], kept.unionByName(rows.select(*table.columns)), replaces=parts)
 
 
 def period_table(
     spark: SparkSession, folder: str, keys: Sequence[str], gap_days: int = 0
-) -> YearlyTable:
+) -> DeliveryTable:
     """A table of merged periods per 64-bit key, filed by the year in which they end."""
     columns = [*(f"{key} bigint" for key in keys), "dtstart date", "dtend date", "n_records bigint"]
     settings = {"gap_days": gap_days}
-    return YearlyTable(spark, folder, ", ".join(columns), year="year(dtend)", settings=settings)
+    return DeliveryTable(
+        spark, folder, ", ".join(columns), by_year("year(dtend)"), settings=settings
+    )
 
 
-def fill_month_table(spark: SparkSession, folder: str) -> YearlyTable:
-    """A table of fills per person and month of service."""
+def fill_month_table(spark: SparkSession, folder: str, codes: DataFrame) -> DeliveryTable:
+    """A table of the fills of the drugs in ``codes`` per person and month of service."""
     schema = (
         "enrolid bigint, service_month date, n_fills bigint, days_supply bigint, "
         "last_svcdate date, first_year int, last_year int"
     )
-    return YearlyTable(spark, folder, schema, year="year(service_month)")
+    settings = {"codes": code_digest(codes)}
+    return DeliveryTable(spark, folder, schema, by_year("year(service_month)"), settings=settings)
 
 
-def merge_fills(table: YearlyTable, delivery: str, fills: DataFrame) -> None:
+def merge_fills(table: DeliveryTable, delivery: str, fills: DataFrame) -> None:
     """Add a delivery's fills, however late, to a :func:`fill_month_table`."""
     rules = {
         "n_fills": (F.sum, F.lit(1)),
@@ -102,36 +133,59 @@ def merge_fills(table: YearlyTable, delivery: str, fills: DataFrame) -> None:
     merge_summaries(table, delivery, single_fills, combine)
 
 
-def exposure_table(spark: SparkSession, folder: str, calendar: Calendar, days: int) -> YearlyTable:
+def exposure_table(
+    spark: SparkSession, folder: str, calendar: Calendar, days: int
+) -> DeliveryTable:
     """A table of every person-month's ``own`` and ``fam`` exposure flag, held as person-years."""
     schema = "enrolid bigint, year int, enrolled_months int, own_months int, fam_months int"
-    return YearlyTable(spark, folder, schema, "year", settings={"days": days, **asdict(calendar)})
+    settings = {"days": days, **asdict(calendar)}
+    return DeliveryTable(spark, folder, schema, by_year("year"), settings=settings)
+
+
+def exposure_change_table(spark: SparkSession, folder: str) -> DeliveryTable:
+    """A table of the person-months whose flags each delivery of :func:`add_exposure` raised."""
+    schema = (
+        "delivery string, enrolid bigint, first_date date, "
+        "old_own int, old_fam int, new_own int, new_fam int"
+    )
+    return DeliveryTable(spark, folder, schema, by_year("year(first_date)"))
 
 
 def add_exposure(
-    table: YearlyTable, delivery: str, fills: DataFrame, calendar: Calendar, days: int
+    table: DeliveryTable,
+    report: DeliveryTable,
+    delivery: str,
+    fills: DataFrame,
+    calendar: Calendar,
+    days: int,
 ) -> DataFrame:
     """Raise the flags of an :func:`exposure_table` for further fills; return the changed months.
 
-    Flags only rise, so neither enrollment nor the earlier fills are needed.
+    Flags only rise, so neither enrollment nor the earlier fills are needed. The changes go into
+    ``report`` before they are made, so a rerun or a restart returns them again.
     """
 
     def raised(flag: str, by: str) -> Column:
         return mask(flag).bitwiseOR(mask(by).bitwiseAND(mask("enrolled")))
 
-    stored = table.read().withColumnsRenamed(
-        {"own_months": "old_own_months", "fam_months": "old_fam_months"}
-    )
-    own, fam = raised("old_own", by=OWN), raised("old_fam", by=HOUSEHOLD)
-    changed = own.bitwiseXOR(mask("old_own")).bitwiseOR(fam.bitwiseXOR(mask("old_fam")))
-    changes = materialize(
-        attach_exposure(stored, fill_years(fills, calendar, days), how="inner")
-        .withColumns({"own_months": own, "fam_months": fam, "changed_months": changed})
-        .select(*table.columns, *map(mask, ("old_own", "old_fam", "changed")))
-        .where(mask("changed") != 0)
-    )
-    if not changes.isEmpty():
+    if delivery not in table.deliveries():
+        stored = table.read().withColumnsRenamed(
+            {"own_months": "old_own_months", "fam_months": "old_fam_months"}
+        )
+        own, fam = raised("old_own", by=OWN), raised("old_fam", by=HOUSEHOLD)
+        changed = own.bitwiseXOR(mask("old_own")).bitwiseOR(fam.bitwiseXOR(mask("old_fam")))
+        changes = materialize(
+            attach_exposure(stored, fill_years(fills, calendar, days), how="inner")
+            .withColumns({"own_months": own, "fam_months": fam, "changed_months": changed})
+            .select(*table.columns, *map(mask, ("old_own", "old_fam", "changed")))
+            .where(mask("changed") != 0)
+        )
+        if delivery not in report.deliveries():
+            tagged = {"delivery": F.lit(delivery), "new_own": F.col("own"), "new_fam": F.col("fam")}
+            report.commit([delivery], person_months(changes, within="changed").withColumns(tagged))
         upsert(table, delivery, changes, keys=["enrolid", "year"])
-    return person_months(changes, within="changed").selectExpr(
-        "enrolid", "first_date", "old_own", "old_fam", "own AS new_own", "fam AS new_fam"
-    )
+    return report.read().where(F.col("delivery") == delivery).drop("delivery")
+
+
+def _same_key(keys: Sequence[str]) -> list[Column]:
+    return [F.col(f"stored.{key}").eqNullSafe(F.col(f"arrived.{key}")) for key in keys]

@@ -72,6 +72,27 @@ def household_years(
     return with_age(unpack_years(packed.withColumns(context)))
 
 
+def extend_years(
+    years: DataFrame, parts: Iterable[DataFrame], housemate_flags: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add to saved :func:`household_years` the masks of those ``parts`` that they lack.
+
+    People who are not enrolled take part only for their housemates' flags.
+    """
+    new = [part for part in parts if not set(mask_columns(part)) <= set(years.columns)]
+    if not new:
+        return years
+    merged = merge_masks(stack(new)).drop(*mask_columns(years))
+    names = mask_columns(merged)
+    any_month = reduce(Column.bitwiseOR, map(F.col, names))
+    unpacked = unpack_years(merged.withColumn("any_months", any_month), "any")
+    added = unpacked.select("enrolid", "year", *names)
+    joined = with_household_id(years.join(added, ["enrolid", "year"], "full")).fillna(0, names)
+    flags = (housemate_flags or {}).items()
+    context = {name + MASK: of_housemates(mask(flag)) for name, flag in flags}
+    return joined.withColumns(context).where(mask("enrolled").isNotNull())
+
+
 def _reconcile_split_rows(packed: DataFrame, by_area: bool) -> DataFrame:
     """Give each row of a person all of their flags, and each month to only one of their areas.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from kinrisk.functions.scalars import flag, is_blank, small_integer
 from kinrisk.operators.frames import is_small
 from kinrisk.sources.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 # Codes used by the enrollment tables, for ``sex`` and for ``emprel``.
 MALE, FEMALE = 1, 2
 DEPENDENT_CHILD = 3
@@ -28,9 +32,12 @@ def cohort_members(cohort: DataFrame) -> DataFrame:
     return cohort.select("enrolid").distinct()
 
 
-def restrict_to_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The rows of people who occur in ``cohort``. Repeats in the cohort multiply nothing."""
-    return _match_cohort(rows, cohort, "left_semi")
+def restrict_to_cohort(rows: DataFrame, cohort: DataFrame, shrink: Step | None = None) -> DataFrame:
+    """The rows of people who occur in ``cohort``. Repeats in the cohort multiply nothing.
+
+    If the rows must be shuffled for that, they first pass through the aggregation ``shrink``.
+    """
+    return _match_cohort(rows, cohort, "left_semi", shrink)
 
 
 def exclude_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -38,10 +45,14 @@ def exclude_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return _match_cohort(rows, cohort, "left_anti")
 
 
-def _match_cohort(rows: DataFrame, cohort: DataFrame, how: str) -> DataFrame:
+def _match_cohort(
+    rows: DataFrame, cohort: DataFrame, how: str, shrink: Step | None = None
+) -> DataFrame:
     ids = cohort.select("enrolid")
     if is_small(ids, count_rows=True):
         return rows.join(F.broadcast(ids), "enrolid", how)
+    if shrink:
+        return shrink(rows).join(cohort_members(cohort), "enrolid", how)
     # Adaptive execution splits a hot person's rows only if no aggregation stands between a shuffle
     # and the join. The distinct members are therefore saved first.
     return rows.join(materialize(cohort_members(cohort)), "enrolid", how)

@@ -14,6 +14,8 @@ PER_PERSON_MONTHS = 100_000.0
 # The normal quantile of a two-sided 95% interval.
 Z_95 = 1.96
 
+TWO_BY_TWO = ("months_exposed", "cases_exposed", "months_unexposed", "cases_unexposed")
+
 
 def count_person_time(panel: DataFrame, *by: Column | str) -> DataFrame:
     """Person-months ``n_enroll`` and cases ``n_overdose`` per group of a panel."""
@@ -82,6 +84,16 @@ def count_two_by_two(panel: DataFrame, exposure: str, by: Sequence[str]) -> Data
     return panel.groupBy(*by).agg(*counts)
 
 
+def split_person_time(counts: DataFrame, exposure: str, *by: str) -> DataFrame:
+    """:func:`count_two_by_two` for rows that are already counted."""
+    sums = (
+        F.sum(F.col(count) * (F.col(exposure) == value).cast("int")).alias(f"{name}_{side}")
+        for side, value in (("exposed", 1), ("unexposed", 0))
+        for name, count in (("months", "n_enroll"), ("cases", "n_overdose"))
+    )
+    return counts.groupBy(*by).agg(*sums)
+
+
 def crude_ratio() -> Column:
     """The rate ratio of the counts of :func:`two_by_two`; null where a divisor is zero."""
     return F.try_divide(
@@ -92,20 +104,32 @@ def crude_ratio() -> Column:
 
 def mantel_haenszel(panel: DataFrame, exposure: str, strata: Sequence[str]) -> DataFrame:
     """One row with the crude rate ratio and the Mantel-Haenszel ratio over ``strata``."""
+    n_overdose = F.coalesce(F.col("cases_exposed") + F.col("cases_unexposed"), F.lit(0))
+    pooled = pool_strata(count_two_by_two(panel, exposure, strata))
+    return pooled.select("n_strata", n_overdose.alias("n_overdose"), "crude_irr", "adjusted_irr")
+
+
+def pool_strata(tables: DataFrame, *by: str) -> DataFrame:
+    """Add up one two-by-two table per stratum, with the crude and the Mantel-Haenszel ratio."""
     exposed, unexposed = F.col("months_exposed"), F.col("months_unexposed")
     months = exposed + unexposed
-    totals = count_two_by_two(panel, exposure, strata).agg(
-        *(F.sum(name).alias(name) for name in two_by_two(exposure)),
-        F.count_if((exposed > 0) & (unexposed > 0)).alias("n_strata"),
-        F.sum(F.col("cases_exposed") * (unexposed / months)).alias("numerator"),
-        F.sum(F.col("cases_unexposed") * (exposed / months)).alias("denominator"),
+    adjusted = F.try_divide(
+        F.sum(F.col("cases_exposed") * (unexposed / months)),
+        F.sum(F.col("cases_unexposed") * (exposed / months)),
     )
-    return totals.select(
-        "n_strata",
-        F.coalesce(F.col("cases_exposed") + F.col("cases_unexposed"), F.lit(0)).alias("n_overdose"),
-        crude_ratio().alias("crude_irr"),
-        F.try_divide("numerator", "denominator").alias("adjusted_irr"),
+    totals = tables.groupBy(*by).agg(
+        *(F.sum(name).alias(name) for name in TWO_BY_TWO),
+        F.count_if((exposed > 0) & (unexposed > 0)).alias("n_strata"),
+        adjusted.alias("adjusted_irr"),
     )
+    return totals.withColumn("crude_irr", crude_ratio())
+
+
+def with_crude_interval(totals: DataFrame) -> DataFrame:
+    """Add ``crude_low`` and ``crude_high``, the 95% interval of ``crude_irr``."""
+    variance = sum(F.try_divide(F.lit(1.0), name) for name in ("cases_exposed", "cases_unexposed"))
+    ratio, factor = F.col("crude_irr"), F.exp(Z_95 * F.sqrt(variance))
+    return totals.withColumns({"crude_low": ratio / factor, "crude_high": ratio * factor})
 
 
 def standardized_rates(panel: DataFrame, by: Sequence[str], strata: Sequence[str]) -> DataFrame:

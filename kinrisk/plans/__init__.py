@@ -2,4 +2,5 @@
 
 Every job takes a session and the folder of the input tables, and returns a DataFrame. Jobs that
 write take an ``output`` folder; without one they use a new folder under ``spark.checkpoint.dir``.
+In place of the input folder, any job takes a :class:`kinrisk.Catalog` that also names a store.
 """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrisk.conditions import COMEDICATIONS, RISK_FACTOR_WEIGHTS
@@ -20,6 +20,7 @@ from kinrisk.operators.people import FEMALE
 from kinrisk.operators.person_years import mask
 from kinrisk.plans.inputs import Inputs, with_known_demographics
 from kinrisk.plans.study import arm_panels
+from kinrisk.sources.catalog import Folder
 from kinrisk.sources.scratch import materialize
 
 DEMOGRAPHICS = ("age", "sex", "year")
@@ -41,7 +42,7 @@ def main_terms() -> dict[str, Column]:
 
 
 def adjusted_rate_ratios(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Fit own, household and joint exposure to both arms, adjusted for age, sex, year and month."""
     own, household = F.col(OWN), F.col(HOUSEHOLD)
@@ -58,7 +59,7 @@ def adjusted_rate_ratios(
 
 
 def age_interaction_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Estimate how the effects of own and household exposure change with age."""
     terms = main_terms()
@@ -69,7 +70,7 @@ def age_interaction_model(
 
 
 def potency_quantity_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Estimate the effects of doubling the potency and the number of housemates' units."""
     mme, units = F.col("fam_mme"), F.col("fam_units")
@@ -89,7 +90,7 @@ def potency_quantity_model(
 
 
 def dose_response_curve(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Trace the adjusted overdose rate against the MME dispensed to housemates, with 95% bands.
 
@@ -111,7 +112,7 @@ def dose_response_curve(
 
 
 def risk_factor_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Adjust the ratios for comorbidity, mental health, substance use, other drugs and area."""
     inputs = Inputs(spark, folder, config)
@@ -136,7 +137,7 @@ def risk_factor_model(
 
 
 def household_clustered_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Fit the adjusted exposure ratios with errors that allow for dependence within households."""
     inputs, terms = Inputs(spark, folder, config), main_terms()
@@ -151,7 +152,7 @@ def household_clustered_model(
 
 
 def index_overdose_hazard_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Estimate hazard ratios of a first overdose on calendar time, with monthly exposure."""
     inputs, calendar = Inputs(spark, folder, config), config.calendar
@@ -166,8 +167,27 @@ def index_overdose_hazard_model(
     return coefficient_table(spark, terms, fit, ratio="hazard_ratio")
 
 
+def self_controlled_rate_ratio(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Compare each patient's own months, which removes all confounders that never change."""
+    inputs = Inputs(spark, folder, config)
+    cases = mask("overdose_case").bitwiseAND(mask("analysis"))
+    is_patient = F.bit_or(cases).over(Window.partitionBy("efamid", "enrolid")) != 0
+    years = inputs.analysis_years(inputs.own_exposure()).withColumn("is_patient", is_patient)
+    panel = inputs.analysis_panel(years.where("is_patient"))
+    cells = count_cells(panel, "efamid", "enrolid", OWN, HOUSEHOLD, "year")
+    terms = {name: main_terms()[name] for name in ("own", "household", "year")}
+    fit = regression.fit_conditional_poisson(cells, "enrolid", terms)
+    sizes = cells.agg(
+        F.count_distinct("enrolid").alias("n_people"), F.sum("n_overdose").alias("n_overdose")
+    )
+    used = {name: F.lit(n or 0).cast("long") for name, n in sizes.first().asDict().items()}
+    return coefficient_table(spark, terms, fit).withColumns(used)
+
+
 def exposure_propensity(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Give each person-month its probability of household exposure and its balancing weight."""
     inputs = Inputs(spark, folder, config)
@@ -179,7 +199,7 @@ def exposure_propensity(
 
 
 def weighted_rate_ratio(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Estimate the household exposure ratio after weighting person-months by inverse propensity."""
     inputs = Inputs(spark, folder, config)

@@ -9,12 +9,15 @@ from kinrisk.operators.frames import stack, union_sources
 from kinrisk.operators.hierarchy import hierarchy_rollup
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
+from kinrisk.sources.catalog import Folder
 from kinrisk.sources.code_tables import read_code_table
 from kinrisk.sources.stages import CSV, Stages
 from kinrisk.sources.tables import SCHEMAS
 
 
-def reconcile_code_lists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def reconcile_code_lists(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """Report the drugs that only one of the two opioid lists has, in one CSV file per list."""
     inputs, stages = Inputs(spark, folder), Stages(spark, folder, output)
     lists, dictionary = inputs.table("opioid_code_lists"), inputs.table("drug_dictionary")
@@ -30,7 +33,7 @@ def reconcile_code_lists(spark: SparkSession, folder: str, output: str | None =
 
 
 def load_opioid_dictionary(
-    spark: SparkSession, folder: str, vendor_csv: str, output: str | None = None
+    spark: SparkSession, folder: Folder, vendor_csv: str, output: str | None = None
 ) -> DataFrame:
     """Read the vendor's drug dictionary from CSV and store the rows of the listed opioids."""
 
@@ -43,13 +46,13 @@ def load_opioid_dictionary(
     return stages.checkpoint("opioid_dictionary", build, ["opioid_code_lists"], settings)
 
 
-def code_list_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def code_list_overlap(spark: SparkSession, folder: Folder) -> DataFrame:
     """Show which opioid list has each code, and how many claims and people depend on it."""
     tables = map(Inputs(spark, folder).table, ("opioid_code_lists", "rx_claims", "drug_dictionary"))
     return audits.code_list_overlap(*tables)
 
 
-def unlisted_opioid_products(spark: SparkSession, folder: str) -> DataFrame:
+def unlisted_opioid_products(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find equivalents of listed opioids that both lists miss, and the people missed with them."""
     inputs = Inputs(spark, folder)
     return audits.unlisted_equivalents(
@@ -57,7 +60,7 @@ def unlisted_opioid_products(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def diagnosis_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def diagnosis_hierarchy_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the codes, diagnoses and people that a code set rooted at each node would capture."""
     inputs = Inputs(spark, folder)
     visits = map(inputs.table, ("inpatient_visits", "outpatient_visits"))

@@ -10,23 +10,25 @@ from pyspark.sql import functions as F
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import audits, claims
 from kinrisk.operators.calendar import count_by_month, month_calendar
-from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.frames import stack
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.people import validate_enrollees
 from kinrisk.operators.person_years import person_months, person_years
-from kinrisk.plans.inputs import Inputs
+from kinrisk.plans.inputs import FILL_TABLES, Inputs
+from kinrisk.sources.catalog import Folder
 from kinrisk.sources.stages import Stages
-from kinrisk.sources.tables import read_claims, table_path
+from kinrisk.sources.tables import select_claims
 
 
-def claims_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+def claims_quality_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count each delivery's repeated, incomplete, malformed, late and uninsured claims."""
     tables = map(Inputs(spark, folder).table, ("rx_claims", "spells", "drug_dictionary"))
     return audits.claims_quality_audit(*tables)
 
 
-def monthly_volume(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def monthly_volume(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Count enrollees, claims and diagnoses in every study month, to reveal gaps in deliveries."""
     inputs = Inputs(spark, folder, config)
     series = {
@@ -38,14 +40,16 @@ def monthly_volume(spark: SparkSession, folder: str, config: StudyConfig = PROTO
     return count_by_month(month_calendar(spark, config.calendar), series)
 
 
-def misfiled_fills(spark: SparkSession, folder: str) -> DataFrame:
+def misfiled_fills(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count the opioid fills that a lookup in the database of their own year would miss."""
     fills = claims.with_shard_keys(Inputs(spark, folder).opioid_fills).where("service_year != year")
     keys = ("source", "year", "service_year", "service_month", "service_shard")
     return fills.groupBy(*keys).agg(F.count("*").alias("n_fills"))
 
 
-def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def normalize_enrollees(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
     """Type the enrollee files, and quarantine the rows whose birth year or sex cannot be used."""
     checked = validate_enrollees(Inputs(spark, folder).table("enrollees"))
     typed = ("new_enrolid", "year", "source", "sex", "dobyr")
@@ -59,25 +63,34 @@ def normalize_enrollees(spark: SparkSession, folder: str, output: str | None = N
 
 def trial_extract(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     n_fills: int = 25,
     years: Sequence[int] | None = None,
     sources: Sequence[str] | None = None,
 ) -> DataFrame:
     """Take a repeatable sample of opioid fills from every year and source, to try a job on."""
-    delivered = read_claims(spark, table_path(folder, "rx_claims"), years, sources)
-    fills = filter_by_codes(delivered, "ndcnum", Inputs(spark, folder).opioid_codes)
+    fills = select_claims(Inputs(spark, folder).opioid_fills, years, sources)
     return claims.limit_per_shard(fills, n_fills)
 
 
-def nest_household_fills(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store opioid fills as one record per household and month, and also unpacked again."""
-    stages, tables = Stages(spark, folder, output), ["rx_claims", "opioid_code_lists"]
+def nest_household_fills(
+    spark: SparkSession, folder: Folder, output: str | None = None, n_parts: int | None = None
+) -> DataFrame:
+    """Store opioid fills as one record per household and month, and also unpacked again.
+
+    With ``n_parts``, records are split by a hash of each fill and their key includes ``part``.
+    """
+    stages, settings = Stages(spark, folder, output), {"n_parts": n_parts}
 
     def pack() -> DataFrame:
         fills = Inputs(spark, folder).opioid_fills.dropna(subset="enrolid").drop("source")
-        return claims.nest_by_period(with_household_id(fills), ["efamid", "year", "month"])
-
-    nested = stages.checkpoint("nested_fills", pack, tables)
-    stages.checkpoint("unpacked_fills", lambda: claims.flatten_periods(nested), tables)
+        keys = ["efamid", "year", "month"]
+        if n_parts:
+            fills, keys = claims.with_record_part(fills, n_parts), [*keys, "part"]
+        return claims.nest_by_period(with_household_id(fills), keys)
+
+    nested = stages.checkpoint("nested_fills", pack, FILL_TABLES, settings)
+    stages.checkpoint(
+        "unpacked_fills", lambda: claims.flatten_periods(nested), FILL_TABLES, settings
+    )
     return nested

@@ -16,29 +16,34 @@ from kinrisk.operators.covariates import with_area
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, fill_masks
 from kinrisk.plans.adjusted import DEMOGRAPHICS, main_terms
 from kinrisk.plans.inputs import Inputs, with_known_demographics
+from kinrisk.sources.catalog import Folder
 from kinrisk.sources.scratch import materialize
 
+_CLASSES = {f"class_{number}": number for number in dose.DEA_CLASSES}
+
 
 def final_study_model(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Choose by BIC among dose, duration, indication, drug class, region and age interactions.
 
     Own and household exposure, age, sex and year are always in the model. The terms of dose,
     duration, indication and class describe housemates' fills, so each multiplies the household
-    ratio. An interaction can enter only after its main effect.
+    ratio. Every drug class that occurs is a candidate of its own, and so is a fill of unknown dose.
+    An interaction can enter only after its main effect.
     """
     cells = _cells(Inputs(spark, folder, config))
     base = main_terms()
     age, band = base["age"], F.col("dose_band")
     features = {
         "dose": {"dose_middle": flag(band == 2), "dose_high": flag(band == 3)},
+        "unknown_dose": {"unknown_dose": base["household"] * flag(band == 0)},
         "duration": {
             "run_31_60": F.col("housemate_over_30") - F.col("housemate_over_60"),
             "run_over_60": F.col("housemate_over_60"),
         },
         "indication": _housemate_terms("acute_indication", "chronic_indication"),
-        "drug_class": _housemate_terms("class_2", "class_3"),
+        **{f"drug_{name}": _housemate_terms(name) for name in _occurring_classes(cells)},
         "region": _region_terms(cells),
     }
     candidates = {
@@ -67,7 +72,7 @@ def _cells(inputs: Inputs) -> DataFrame:
         classed.select("enrolid", "svcdate", "daysupp", "dea_class", "units", "total_mme")
     )
     days = inputs.with_indication(supply.with_run_days(supply.fill_days(fills)))
-    of_fill = {f"class_{number}": F.col("dea_class") == number for number in (2, 3)}
+    of_fill = {name: F.col("dea_class") == number for name, number in _CLASSES.items()}
     of_day = {
         **{f"over_{limit}": F.col("run_days") > limit for limit in (30, 60)},
         **{f"{kind}_indication": F.col("indication") == kind for kind in ("acute", "chronic")},
@@ -92,6 +97,11 @@ def _housemate_terms(*names: str) -> dict[str, Column]:
     return {name: F.col(f"housemate_{name}") for name in names}
 
 
+def _occurring_classes(cells: DataFrame) -> list[str]:
+    seen = cells.agg(*(F.max(f"housemate_{name}") for name in _CLASSES)).first()
+    return [name for name, occurs in zip(_CLASSES, seen, strict=True) if occurs]
+
+
 def _region_terms(cells: DataFrame) -> dict[str, Column]:
     """An indicator for every region but the one with the most person-time."""
     sizes = cells.groupBy("region").agg(F.sum("n_enroll").alias("n_enroll")).collect()

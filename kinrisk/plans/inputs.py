@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +15,28 @@ from kinrisk.operators import covariates, dose, enrollment, events, exposure, pa
 from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes, union_code_lists
 from kinrisk.operators.frames import lookup, stack, union_sources
 from kinrisk.operators.person_years import person_months
-from kinrisk.sources.tables import read_table
+from kinrisk.sources.catalog import Catalog, Folder
+from kinrisk.sources.stages import Stages
+
+FILL_TABLES = ("rx_claims", "opioid_code_lists")
+OUTCOME_TABLES = ("crosswalk", "inpatient_visits", "outpatient_visits", "dx_vocabulary")
+PANEL_TABLES = (*FILL_TABLES, *OUTCOME_TABLES, "spells")
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy views of the tables in ``folder`` under the settings in ``config``."""
+    """Lazy views of the tables in ``folder`` under the settings in ``config``.
+
+    Where ``folder`` is a catalog with a store, saved fills and a saved panel take their place.
+    """
 
     spark: SparkSession
-    folder: str
+    folder: Folder
     config: StudyConfig = PROTOCOL
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self.folder, name)
+        return Catalog.of(self.folder).table(self.spark, name)
 
     @cached_property
     def opioid_codes(self) -> DataFrame:
@@ -38,6 +46,8 @@ class Inputs:
     @cached_property
     def opioid_fills(self) -> DataFrame:
         """The pharmacy claims of listed opioids."""
+        if (saved := self._saved("fills", FILL_TABLES)) is not None:
+            return saved
         return filter_by_codes(self.table("rx_claims"), "ndcnum", self.opioid_codes)
 
     def dosed_fills(self) -> DataFrame:
@@ -60,6 +70,11 @@ class Inputs:
         """The dated diagnoses of both care settings."""
         return events.unify_encounters(*map(self.table, ("inpatient_visits", "outpatient_visits")))
 
+    @cached_property
+    def outcome_encounters(self) -> DataFrame:
+        """The encounters in the care settings in which outcomes count."""
+        return events.in_care_settings(self.encounters, self.config.care_settings)
+
     def overdose_codes(self) -> DataFrame:
         """The code set of opioid overdose."""
         return build_code_set(self.vocabulary, conditions.OPIOID_OVERDOSE)
@@ -67,7 +82,7 @@ class Inputs:
     def overdose_encounters(self, codes: DataFrame | None = None) -> DataFrame:
         """The encounters with an overdose code, or with a code of the given set."""
         codes = self.overdose_codes() if codes is None else codes
-        return filter_by_codes(self.encounters, "dx", codes.select("code"))
+        return filter_by_codes(self.outcome_encounters, "dx", codes.select("code"))
 
     def overdoses(self, codes: DataFrame | None = None) -> DataFrame:
         """The distinct events among :meth:`overdose_encounters`, with their gaps."""
@@ -84,7 +99,7 @@ class Inputs:
             name: build_code_set(self.vocabulary, rule) for name, rule in definitions.items()
         }
         codes = union_sources(code_sets, "definition").selectExpr("definition", "code AS dx")
-        matched = lookup(self.encounters, codes, ["dx"])
+        matched = lookup(self.outcome_encounters, codes, ["dx"])
         stays = events.distinct_events(matched, self.table("crosswalk"), by=["definition"])
         return events.event_gaps(stays, by=["definition"])
 
@@ -128,9 +143,11 @@ class Inputs:
             diagnoses, self.table("crosswalk"), self.config.calendar, weights, days
         )
 
-    def comedication(self, with_opioids: bool = False) -> DataFrame:
-        """The masks of the covariate drug classes; on request of own opioids too, in one scan."""
-        drugs, classes = self.table("drug_dictionary"), conditions.COMEDICATIONS
+    def comedication(
+        self, with_opioids: bool = False, classes: Collection[str] = conditions.COMEDICATIONS
+    ) -> DataFrame:
+        """The masks of some drug classes; on request of own opioids too, in one scan."""
+        drugs = self.table("drug_dictionary")
         if with_opioids:
             opioids = union_code_lists(self.opioid_codes).withColumn("thercls", F.lit(exposure.OWN))
             drugs, classes = stack([drugs, opioids]), (*classes, exposure.OWN)
@@ -158,17 +175,43 @@ class Inputs:
             with_area: Include the monthly ``msa``.
         """
         if outcomes is None:
+            if not with_area and self._saved_panel is not None:
+                return panel.extend_years(self._saved_panel, masks, housemate_flags)
             outcomes = self.new_event_masks(self.overdoses())
         parts = [self.coverage(), *masks, outcomes]
         years = panel.household_years(parts, housemate_flags, with_area=with_area)
         return years.withColumn("analysis_months", panel.analysis_months())
 
+    def dated_years(self) -> DataFrame:
+        """:meth:`analysis_years` with opioid exposure and the day of each case."""
+        if self._saved_panel is not None:
+            return self._saved_panel
+        outcomes = events.with_case_days(self.new_event_masks(self.overdoses(), keep=("admdate",)))
+        return self.analysis_years(self.own_exposure(), outcomes=outcomes)
+
+    def save_panel(self, output: str | None) -> DataFrame:
+        """Save :meth:`dated_years`, for all jobs that get ``output`` as their store."""
+        stages, settings = Stages(self.spark, self.folder, output), asdict(self.config)
+        return stages.checkpoint("analysis_years", self.dated_years, PANEL_TABLES, settings)
+
     def analysis_panel(self, years: DataFrame | None = None) -> DataFrame:
         """The months at risk in households of two or more; by default with opioid exposure."""
         if years is None:
             years = self.analysis_years(self.own_exposure())
         return person_months(years, within="analysis")
 
+    @cached_property
+    def _saved_panel(self) -> DataFrame | None:
+        return self._saved("analysis_years", PANEL_TABLES, asdict(self.config))
+
+    def _saved(
+        self, stage: str, tables: Collection[str], settings: Mapping | None = None
+    ) -> DataFrame | None:
+        store = Catalog.of(self.folder).store
+        if not store:
+            return None
+        return Stages(self.spark, self.folder, store).find(stage, tables, settings)
+
 
 def with_known_demographics(rows: DataFrame) -> DataFrame:
     """The rows that have both an age and a sex."""

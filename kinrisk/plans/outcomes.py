@@ -15,11 +15,14 @@ from kinrisk.operators.enrollment import enrolled_throughout
 from kinrisk.operators.households import with_household_id
 from kinrisk.operators.intervals import merge_periods
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources.catalog import Folder
 
 _EVENT = (*events.STAY, "days_since", "is_first", "incident")
 
 
-def overdose_events(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def overdose_events(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List overdose events with the gap since the previous one and whether they are incident."""
     inputs = Inputs(spark, folder, config)
     overdoses = with_household_id(inputs.with_incident(inputs.overdoses()))
@@ -28,7 +31,7 @@ def overdose_events(spark: SparkSession, folder: str, config: StudyConfig = PROT
 
 def outcomes_by_definition(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     definitions: Mapping[str, Condition] = OUTCOME_DEFINITIONS,
 ) -> DataFrame:
@@ -39,26 +42,28 @@ def outcomes_by_definition(
 
 
 def washout_sensitivity(
-    spark: SparkSession, folder: str, washouts: Sequence[int] = (30, 90, 180, 365, 730)
+    spark: SparkSession, folder: Folder, washouts: Sequence[int] = (30, 90, 180, 365, 730)
 ) -> DataFrame:
     """Show how yearly overdose counts depend on the washout and on counting a zero gap as new."""
     return events.washout_counts(Inputs(spark, folder).overdoses(), washouts)
 
 
-def index_events(spark: SparkSession, folder: str) -> DataFrame:
+def index_events(spark: SparkSession, folder: Folder) -> DataFrame:
     """Find each person's first overdose treated in an emergency room or as an inpatient."""
     inputs = Inputs(spark, folder)
     return events.index_events(inputs.overdose_encounters(), inputs.table("crosswalk"))
 
 
-def classify_fatality(spark: SparkSession, folder: str, fatal_within_days: int = 30) -> DataFrame:
+def classify_fatality(
+    spark: SparkSession, folder: Folder, fatal_within_days: int = 30
+) -> DataFrame:
     """Class overdoses as fatal or nonfatal from death records, and add those that left no claim."""
     inputs = Inputs(spark, folder)
     return events.classify_fatality(inputs.overdoses(), inputs.overdose_deaths(), fatal_within_days)
 
 
 def event_anchored_exposure(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Measure exposure before each incident overdose, beside that before the start of its month."""
     inputs = Inputs(spark, folder, config)
@@ -67,7 +72,7 @@ def event_anchored_exposure(
 
 
 def case_crossover(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL, shift_days: int = 90
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL, shift_days: int = 90
 ) -> DataFrame:
     """Compare each patient's exposure before the index overdose and three months earlier."""
     inputs, index_date = Inputs(spark, folder, config), F.col("index_date")

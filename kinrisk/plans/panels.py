@@ -12,34 +12,38 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.scalars import flag
 from kinrisk.operators import covariates
 from kinrisk.operators.dose import with_opioid_type
-from kinrisk.operators.events import case_date, with_case_days
+from kinrisk.operators.events import case_date
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_years
 from kinrisk.operators.panel import count_people_and_households, household_years
 from kinrisk.operators.people import FEMALE
 from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources.catalog import Folder
 
 PERSON_MONTH = ("enrolid", "first_date")
 _PANEL = (*PERSON_MONTH, "year", "efamid", "fam_size", "age", "sex", "dependent", OWN, HOUSEHOLD)
 
 
-def exposure_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def exposure_panel(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List every fully enrolled month with household size, demographics and opioid exposure."""
     inputs = Inputs(spark, folder, config)
     years = household_years([inputs.coverage(), inputs.own_exposure()])
     return person_months(years).select(*_PANEL)
 
 
-def analysis_panel(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def analysis_panel(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List the months at risk in households of two or more, each with at most one new overdose."""
     inputs = Inputs(spark, folder, config)
-    outcomes = with_case_days(inputs.new_event_masks(inputs.overdoses(), keep=("admdate",)))
-    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes))
+    panel = inputs.analysis_panel(inputs.dated_years())
     return panel.select(*_PANEL, "overdose_case", case_date().alias("overdose_date"))
 
 
 def monthly_exposure_counts(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Count people and households per month by drug benefit and own and household exposure."""
     inputs = Inputs(spark, folder, config)
@@ -48,7 +52,7 @@ def monthly_exposure_counts(
 
 
 def exposure_by_opioid_type(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Flag own and household exposure per person-month for each type of opioid in the household."""
     inputs = Inputs(spark, folder, config)
@@ -61,7 +65,7 @@ def exposure_by_opioid_type(
 
 def history_covariates(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     weights: Mapping[str, int] = RISK_FACTOR_WEIGHTS,
     history_days: int = 365,
@@ -74,7 +78,7 @@ def history_covariates(
 
 
 def comedication_covariates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Flag recent benzodiazepine, stimulant and antidepressant fills for each person-month."""
     inputs = Inputs(spark, folder, config)
@@ -82,7 +86,9 @@ def comedication_covariates(
     return months.select(*PERSON_MONTH, *COMEDICATIONS)
 
 
-def area_covariates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def area_covariates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Attach the area of residence, its region, urbanity and median income to each person-month."""
     inputs = Inputs(spark, folder, config)
     years = household_years([inputs.coverage()], with_area=True)
@@ -91,7 +97,7 @@ def area_covariates(spark: SparkSession, folder: str, config: StudyConfig = PROT
 
 
 def regional_prevalence(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Measure each region's share of person-months with a recent opioid fill, and class it."""
     inputs = Inputs(spark, folder, config)
@@ -100,7 +106,7 @@ def regional_prevalence(
 
 
 def baseline_characteristics(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Compare household-exposed and unexposed person-time on every covariate."""
     inputs = Inputs(spark, folder, config)

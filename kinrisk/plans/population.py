@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import enrollment, households, panel, people
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources.catalog import Folder
 
 
-def continuous_enrollment(spark: SparkSession, folder: str, gap_days: int = 0) -> DataFrame:
+def continuous_enrollment(spark: SparkSession, folder: Folder, gap_days: int = 0) -> DataFrame:
     """Collapse plan periods into stretches of continuous medical coverage and of drug benefit."""
     return enrollment.continuous_enrollment(Inputs(spark, folder).table("spells"), gap_days)
 
 
-def resolve_demographics(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_demographics(spark: SparkSession, folder: Folder) -> DataFrame:
     """Settle one birth year, sex and dependent flag per person, and show whose records conflict."""
     inputs = Inputs(spark, folder)
     spells = people.with_dependent(inputs.table("spells"))
@@ -27,14 +28,14 @@ def resolve_demographics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def household_cohort(spark: SparkSession, folder: str, min_size: int = 2) -> DataFrame:
+def household_cohort(spark: SparkSession, folder: Folder, min_size: int = 2) -> DataFrame:
     """Widen overdose patients to their households, and keep the households of two or more."""
     inputs = Inputs(spark, folder)
     return households.household_cohort(inputs.table("spells"), inputs.first_overdoses(), min_size)
 
 
 def study_attrition(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL, last_study_year: int = 2017
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL, last_study_year: int = 2017
 ) -> DataFrame:
     """Report the people, households and person-months left after each inclusion rule."""
     return panel.attrition(Inputs(spark, folder, config).coverage(), last_study_year)

@@ -10,38 +10,40 @@ from pyspark.sql import functions as F
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.categories import DOSE_DECIMALS
 from kinrisk.models import clusters
-from kinrisk.operators import dose, sketches, supply
+from kinrisk.operators import dose, supply
 from kinrisk.operators.frames import fan_out
 from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.operators.quantiles import approximate_quantiles, quantile_bands
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources.catalog import Folder
 from kinrisk.sources.scratch import materialize
-from kinrisk.sources.stages import Stages
 
 _FILL = ("enrolid", "ndcnum", "svcdate")
 
 
-def daily_dose(spark: SparkSession, folder: str) -> DataFrame:
+def daily_dose(spark: SparkSession, folder: Folder) -> DataFrame:
     """Compute the prescribed daily dose and the MME per day of every opioid fill."""
     inputs = Inputs(spark, folder)
     doses = dose.daily_dose(inputs.opioid_fills, inputs.table("drug_dictionary"))
     return doses.select(*_FILL, "daysupp", "metqty", "daily_dose", "mme_per_day")
 
 
-def unit_potency(spark: SparkSession, folder: str) -> DataFrame:
+def unit_potency(spark: SparkSession, folder: Folder) -> DataFrame:
     """Measure every opioid fill by MME per pill, patch or ml and by the units dispensed."""
     fills = Inputs(spark, folder).dosed_fills()
     return fills.select(*_FILL, "dose_unit", "mme_per_unit", "units", "total_mme")
 
 
-def household_dose(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def household_dose(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Sum the MME and units dispensed to each person and their housemates before each month."""
     inputs = Inputs(spark, folder, config)
     months = person_months(inputs.with_doses(person_years([inputs.coverage()])))
     return months.select("enrolid", "first_date", "own_mme", "own_units", "fam_mme", "fam_units")
 
 
-def dose_terciles(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def dose_terciles(spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Cut the own and the household doses of all exposed person-months into exact terciles."""
     value, n = F.col("value"), F.col("n")
     scopes = {"own": "own_mme", "household": "fam_mme"}
@@ -68,7 +70,7 @@ def dose_terciles(spark: SparkSession, folder: str, config: StudyConfig = PROTOC
 
 
 def approx_dose_quantiles(
-    spark: SparkSession, folder: str, percents: Sequence[int] = (10, 33, 50, 67, 90, 99)
+    spark: SparkSession, folder: Folder, percents: Sequence[int] = (10, 33, 50, 67, 90, 99)
 ) -> DataFrame:
     """Estimate percentiles of MME per fill, by delivery year and overall, to choose dose bands."""
     fills = Inputs(spark, folder).dosed_fills().selectExpr("year", "total_mme AS mme").dropna()
@@ -76,43 +78,31 @@ def approx_dose_quantiles(
     return quantiles.selectExpr("year", "percent", "n AS n_fills", "mme")
 
 
-def approx_exposed_population(
-    spark: SparkSession, folder: str, output: str | None = None
-) -> DataFrame:
-    """Estimate people and households with an opioid fill, per year and so far, from sketches."""
-    summaries = Stages(spark, folder, output).checkpoint(
-        "population_summaries",
-        lambda: sketches.summarize_population(Inputs(spark, folder).opioid_fills),
-        ["rx_claims", "opioid_code_lists"],
-    )
-    return sketches.estimate_population(summaries)
-
-
 def fill_episodes(
-    spark: SparkSession, folder: str, gap_days: int = 30, chronic_after_days: int = 30
+    spark: SparkSession, folder: Folder, gap_days: int = 30, chronic_after_days: int = 30
 ) -> DataFrame:
     """Join each person's opioid fills into acute or chronic episodes of continuous supply."""
     return supply.fill_episodes(Inputs(spark, folder).opioid_fills, gap_days, chronic_after_days)
 
 
-def usage_pattern_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def usage_pattern_clusters(spark: SparkSession, folder: Folder) -> DataFrame:
     """Learn acute and chronic use from the episodes themselves, beside the fixed 30-day cutoff."""
     episodes = materialize(fill_episodes(spark, folder).drop("episode_end"))
     return clusters.usage_pattern_clusters(episodes)
 
 
-def classify_indication(spark: SparkSession, folder: str) -> DataFrame:
+def classify_indication(spark: SparkSession, folder: Folder) -> DataFrame:
     """Class each opioid fill day by the latest surgery, kidney stone or cancer before it."""
     inputs = Inputs(spark, folder)
     days = inputs.with_indication(supply.fill_days(inputs.opioid_fills))
     return days.select("enrolid", "svcdate", "diagnosis_date", "condition_group", "indication")
 
 
-def oversupply(spark: SparkSession, folder: str) -> DataFrame:
+def oversupply(spark: SparkSession, folder: Folder) -> DataFrame:
     """Measure the opioid supply left at each next fill, and that remainder less the next supply."""
     return supply.oversupply(Inputs(spark, folder).opioid_fills)
 
 
-def stockpile_balance(spark: SparkSession, folder: str) -> DataFrame:
+def stockpile_balance(spark: SparkSession, folder: Folder) -> DataFrame:
     """Track each person's opioid stock over their whole history, carrying unused supply forward."""
     return supply.stockpile_balance(Inputs(spark, folder).opioid_fills)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinrisk.conditions import OUTCOME_DEFINITIONS
@@ -20,16 +21,18 @@ from kinrisk.operators.person_years import mask, person_months
 from kinrisk.operators.rates import count_person_time, pool_person_time, with_rate_ratios
 from kinrisk.plans.inputs import Inputs, with_known_demographics
 from kinrisk.plans.study import arm_panels
+from kinrisk.sources.catalog import Folder
+from kinrisk.sources.tables import literal_table
 
 
-def rate_table(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def rate_table(spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Pool both study arms into rates and rate ratios by exposure, with 95% intervals."""
     counts = count_person_time(arm_panels(spark, folder, config), _exposure())
     return rates.with_wald_interval(with_rate_ratios(counts, _unexposed()), _unexposed())
 
 
 def age_specific_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Give rates, rate ratios and rate differences by exposure within each age band."""
     cells = count_person_time(Inputs(spark, folder, config).analysis_panel(), "age", OWN, HOUSEHOLD)
@@ -38,7 +41,7 @@ def age_specific_rates(
 
 
 def standardized_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Follow yearly rates with and without household exposure, standardized for age and sex."""
     inputs = Inputs(spark, folder, config)
@@ -48,15 +51,57 @@ def standardized_rates(
 
 
 def stratified_rate_ratio(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Estimate the Mantel-Haenszel ratio of household exposure over year, sex, age and own use."""
     panel = Inputs(spark, folder, config).analysis_panel()
     return rates.mantel_haenszel(panel, HOUSEHOLD, strata=["year", "sex", "age", OWN])
 
 
+def negative_control_rates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL, control: str = "antibiotic"
+) -> DataFrame:
+    """Set the household ratio of a harmless drug class beside that of opioids, to show confounding.
+
+    ``control`` is a ``thercls`` of the drug dictionary.
+    """
+    if control == "opioid":
+        raise ValueError("opioids cannot be their own control")
+    inputs, strata = Inputs(spark, folder, config), ["year", "sex", "age", OWN]
+    drugs = inputs.comedication(with_opioids=True, classes=[control])
+    years = inputs.analysis_years(drugs, housemate_flags={"control_exposed": control})
+    flags = {"opioid": HOUSEHOLD, control: "control_exposed"}
+    by_class = fan_out({"drug_class": F.lit(name), "exposed": F.col(flags[name])} for name in flags)
+    cells = count_person_time(inputs.analysis_panel(years), *strata, *flags.values())
+    tables = rates.split_person_time(cells.select("*", by_class), "exposed", "drug_class", *strata)
+    pooled = rates.with_crude_interval(rates.pool_strata(tables, "drug_class"))
+    both = literal_table(spark, zip(flags), "drug_class string").join(pooled, "drug_class", "left")
+    ratios = "crude_irr", "crude_low", "crude_high", "adjusted_irr"
+    return both.fillna(0, rates.TWO_BY_TWO).select("drug_class", *rates.TWO_BY_TWO, *ratios)
+
+
+def emergency_inpatient_rates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Give rates by exposure if only overdoses treated in an emergency room or hospital count."""
+    if config.care_settings == "any":
+        config = replace(config, care_settings="emergency_or_inpatient")
+    inputs = Inputs(spark, folder, config)
+    admitted = F.max("inpatient").over(Window.partitionBy("enrolid", "admdate")) == 1
+    cases = inputs.new_event_masks(inputs.overdoses().withColumn("stay", admitted), keep=("stay",))
+    outcomes = cases.withColumn("admitted_months", F.when(F.col("stay"), mask("overdose_case")))
+    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes))
+    counts = panel.groupBy(_exposure()).agg(
+        F.count("*").alias("n_enroll"),
+        F.sum("overdose_case").alias("n_overdose"),
+        F.sum("admitted").alias("n_inpatient"),
+        F.sum(F.col("overdose_case") - F.col("admitted")).alias("n_emergency"),
+    )
+    return with_rate_ratios(counts, _unexposed())
+
+
 def regional_rate_ratios(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Compare the household exposure ratio between regions, and between high and low prevalence."""
     inputs = Inputs(spark, folder, config)
@@ -75,7 +120,7 @@ def regional_rate_ratios(
 
 def lookback_sensitivity(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     lookbacks: Sequence[int] = (7, 30, 60, 90),
 ) -> DataFrame:
@@ -99,15 +144,17 @@ def lookback_sensitivity(
 
 
 def fatality_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL, fatal_within_days: int = 30
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL, fatal_within_days: int = 30
 ) -> DataFrame:
     """Give rates and rate ratios by exposure separately for fatal and nonfatal overdoses."""
     inputs = Inputs(spark, folder, config)
     overdoses = inputs.overdoses().join(inputs.overdose_deaths(), "enrolid", "left")
     classed = overdoses.withColumn("died", is_fatal(fatal_within_days))
     cases = inputs.new_event_masks(classed, keep=("died",))
-    outcomes = cases.withColumn("fatal_months", F.when(F.col("died"), mask("overdose_case")))
-    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), outcomes=outcomes))
+    fatal = cases.where("died").select(
+        "enrolid", "year", mask("overdose_case").alias("fatal_months")
+    )
+    panel = inputs.analysis_panel(inputs.analysis_years(inputs.own_exposure(), fatal))
     kinds = fan_out(
         {"outcome": F.lit(outcome), "n_overdose": F.col("n_overdose") * share}
         for outcome, share in {"fatal": F.col("fatal"), "nonfatal": 1 - F.col("fatal")}.items()
@@ -119,7 +166,7 @@ def fatality_rates(
 
 def outcome_definition_rates(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     definitions: Mapping[str, Condition] = OUTCOME_DEFINITIONS,
 ) -> DataFrame:
@@ -159,7 +206,7 @@ def outcome_definition_rates(
 
 def bootstrap_rate_ratio(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     resamples: int = 200,
     seed: int = 0,
@@ -171,7 +218,7 @@ def bootstrap_rate_ratio(
 
 def risk_set_sample(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     config: StudyConfig = PROTOCOL,
     n_controls: int = 4,
     seed: int = 0,

@@ -13,12 +13,13 @@ from kinrisk.operators.exposure import HOUSEHOLD, fill_masks
 from kinrisk.operators.frames import fan_out
 from kinrisk.operators.rates import count_person_time, pool_person_time, with_rate_ratios
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources.catalog import Folder
 
 NONE = "none"
 
 
 def dose_response_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Give rates by bands of the MME dispensed to the person and to the rest of their household."""
     inputs = Inputs(spark, folder, config)
@@ -31,7 +32,7 @@ def dose_response_rates(
 
 
 def potency_quantity_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Give rates by the potency and the number of housemates' pills, patches or ml."""
     inputs, units = Inputs(spark, folder, config), F.col("fam_units")
@@ -53,7 +54,7 @@ def potency_quantity_rates(
 
 
 def duration_response_rates(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Give rates by how long a housemate's prescription has run without a break."""
     inputs = Inputs(spark, folder, config)
@@ -61,21 +62,27 @@ def duration_response_rates(
     return _rates_by_housemate_level(inputs, days, "duration", supply.duration_levels())
 
 
-def indication_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def indication_rates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give rates by whether housemates got their opioids for an acute or a chronic condition."""
     inputs = Inputs(spark, folder, config)
     days = inputs.with_indication(supply.fill_days(inputs.opioid_fills))
     return _rates_by_housemate_level(inputs, days, "indication", supply.indication_levels())
 
 
-def oversupply_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def oversupply_rates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give rates by how much supply a housemate still had when they refilled."""
     inputs = Inputs(spark, folder, config)
     days = supply.with_leftover(supply.fill_days(inputs.opioid_fills))
     return _rates_by_housemate_level(inputs, days, "supply_state", supply.leftover_levels())
 
 
-def dea_class_rates(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def dea_class_rates(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Give rates by the controlled substance class of own and housemates' opioids; 0 is none."""
     inputs = Inputs(spark, folder, config)
     fills = dose.with_dea_class(inputs.opioid_fills, inputs.table("drug_dictionary"))

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import arms, claims, codes, enrollment, people
-from kinrisk.plans.inputs import Inputs
+from kinrisk.plans.inputs import FILL_TABLES, OUTCOME_TABLES, Inputs
 from kinrisk.session import concurrently
+from kinrisk.sources.catalog import Catalog, Folder
 from kinrisk.sources.stages import CLAIMS_BY_YEAR, CSV, PARQUET, Layout, Stages
-from kinrisk.sources.tables import check_tables
 
-_FILL_TABLES = ("rx_claims", "opioid_code_lists")
 _COHORT_TABLES = ("crosswalk", "enrollment_detail", "enrollees")
-_BACKGROUND_TABLES = (*_FILL_TABLES, *_COHORT_TABLES, "spells")
-_CASE_TABLES = (*_BACKGROUND_TABLES, "inpatient_visits", "outpatient_visits", "dx_vocabulary")
+_BACKGROUND_TABLES = (*FILL_TABLES, *_COHORT_TABLES, "spells")
+CASE_TABLES = (*_BACKGROUND_TABLES, *OUTCOME_TABLES)
 _ALL_SETTINGS = tuple(field.name for field in fields(StudyConfig))
 
 Build = Callable[["Study"], DataFrame]
@@ -30,13 +29,17 @@ class ArmsOverlapError(RuntimeError):
 
 def _stage(
     tables: Collection[str], settings: Collection[str] = (), layout: Layout = PARQUET
-) -> Callable[[Build], Build]:
-    """Make a method of :class:`Study` a stage that depends on these input tables and settings."""
+) -> Callable[[Build], Callable[..., DataFrame]]:
+    """Make a method of :class:`Study` a stage that depends on these input tables and settings.
 
-    def decorate(build: Build) -> Build:
+    A caller that has a cheaper way than a stage that stays lazy can name it as ``unless_saved``.
+    """
+
+    def decorate(build: Build) -> Callable[..., DataFrame]:
         @wraps(build)
-        def stage(study: Study) -> DataFrame:
-            return study._result(build, tables, settings, layout)
+        def stage(study: Study, unless_saved: Build = build) -> DataFrame:
+            saved = study._saved(build, tables, settings, layout)
+            return unless_saved(study) if saved is None else saved
 
         return stage
 
@@ -54,13 +57,13 @@ class Study:
         folder: The folder of the input tables.
         output: The folder in which each stage gets a folder of its own.
         config: The study's settings.
-        save: The stages to save; the others stay lazy. By default all are saved.
+        save: The stages to write if they are missing; the others then stay lazy. By default all.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: Folder,
         output: str | None = None,
         config: StudyConfig = PROTOCOL,
         save: Collection[str] | None = None,
@@ -69,14 +72,14 @@ class Study:
         self._stages = Stages(spark, folder, output)
         self._config = config
         self._save = save
-        self._built: dict[str, DataFrame] = {}
+        self._found: dict[str, DataFrame | None] = {}
 
     @_stage(["dx_vocabulary"], layout=CSV)
     def outcome_code_set(self) -> DataFrame:
         """The overdose diagnosis codes, published as CSV."""
         return self._inputs.overdose_codes()
 
-    @_stage(_FILL_TABLES, layout=CLAIMS_BY_YEAR)
+    @_stage(FILL_TABLES, layout=CLAIMS_BY_YEAR)
     def fills(self) -> DataFrame:
         """Every opioid fill, stored by year."""
         return self._inputs.opioid_fills
@@ -93,88 +96,97 @@ class Study:
         tables = map(self._inputs.table, ("enrollment_detail", "enrollees", "crosswalk"))
         return enrollment.cohort_enrollment(*tables, gap_days=self._config.spell_gap_days)
 
-    @_stage([*_FILL_TABLES, *_COHORT_TABLES])
+    @_stage([*FILL_TABLES, *_COHORT_TABLES])
     def cohort_claims(self) -> DataFrame:
         """The opioid fills of the case cohort."""
         return claims.cohort_claims(self.fills(), self.cohort_enrollment())
 
+    @_stage([*_COHORT_TABLES, "spells"])
+    def background_spells(self) -> DataFrame:
+        """The plan periods of everybody outside the case cohort."""
+        return people.exclude_cohort(self._inputs.table("spells"), self.cohort_enrollment())
+
     def background_panel(self) -> DataFrame:
         """The person-months outside the case cohort. They are too many to be worth saving."""
-        spells = self._outside_cohort(self._inputs.table("spells"))
-        return arms.background_panel(spells, self.fills(), self._config)
+        return arms.background_panel(self.background_spells(), self.fills(), self._config)
 
     @_stage(_BACKGROUND_TABLES, _ALL_SETTINGS)
     def background_counts(self) -> DataFrame:
         """Monthly members outside the case cohort, per stratum."""
         return arms.denominator_counts(self.background_panel())
 
-    @_stage(_CASE_TABLES, _ALL_SETTINGS)
+    @_stage(CASE_TABLES, _ALL_SETTINGS)
     def case_years(self) -> DataFrame:
         """The case arm's panel before demographics, in its compact form."""
         events = self._inputs.overdoses(self.outcome_code_set())
-        return arms.case_years(self.cohort_enrollment(), self.cohort_claims(), events, self._config)
+        fills = self.cohort_claims(unless_saved=Study.fills)
+        return arms.case_years(self.cohort_enrollment(), fills, events, self._config)
 
-    @_stage(_CASE_TABLES, _ALL_SETTINGS)
+    @_stage(CASE_TABLES, _ALL_SETTINGS)
     def case_panel(self) -> DataFrame:
         """The case arm's person-months at risk."""
         spells = self._inputs.table("spells")
         return arms.case_panel(self.case_years(), self.cohort_enrollment(), spells, self._config)
 
-    @_stage(_CASE_TABLES, _ALL_SETTINGS)
+    @_stage(CASE_TABLES, _ALL_SETTINGS)
     def case_counts(self) -> DataFrame:
         """The case arm's overdoses and person-months, per stratum."""
         return arms.outcome_counts(self.case_panel())
 
-    @_stage(_CASE_TABLES, _ALL_SETTINGS)
+    @_stage(CASE_TABLES, _ALL_SETTINGS)
     def pooled_counts(self) -> DataFrame:
         """Overdoses and person-months of both arms together, once they are known to be disjoint."""
         self.verify_disjoint_arms()
         return arms.pool_arms(self.background_counts(), self.case_counts())
 
+    def run(self) -> DataFrame:
+        """Check the inputs, then build :meth:`pooled_counts`, independent stages side by side."""
+        spark, tables = self._inputs.spark, {*CASE_TABLES, "drug_dictionary"}
+        if self._stages.find("fills", FILL_TABLES) is not None:
+            tables.remove("rx_claims")
+        Catalog.of(self._inputs.folder).check(spark, sorted(tables))
+        first = self.outcome_code_set, self.fill_dictionary, self.fills, self.cohort_enrollment
+        concurrently(spark, *first)
+        concurrently(spark, self.background_counts, self.case_counts)
+        return self.pooled_counts()
+
     def verify_disjoint_arms(self) -> None:
-        """Raise :class:`ArmsOverlapError` if somebody in the case panel has background time too."""
-        background = self._outside_cohort(people.cohort_members(self._inputs.table("spells")))
+        """Raise :class:`ArmsOverlapError` if the saved stages of both arms have a person in common.
+
+        They may come from different runs, so it is these that are compared and not their recipes.
+        """
+        background = people.cohort_members(self.background_spells())
         n_shared = background.join(people.cohort_members(self.case_years()), "enrolid").count()
         if n_shared:
             raise ArmsOverlapError(f"{n_shared} people are in both study arms")
 
-    def _outside_cohort(self, rows: DataFrame) -> DataFrame:
-        return people.exclude_cohort(rows, self.cohort_enrollment())
-
-    def _result(
+    def _saved(
         self, build: Build, tables: Collection[str], settings: Collection[str], layout: Layout
-    ) -> DataFrame:
-        name = build.__name__
-        if name in self._built:
-            return self._built[name]
+    ) -> DataFrame | None:
+        name, values = build.__name__, {key: getattr(self._config, key) for key in settings}
+        if name in self._found:
+            return self._found[name]
         if self._save is None or name in self._save:
-            values = {setting: getattr(self._config, setting) for setting in settings}
             rows = self._stages.checkpoint(name, lambda: build(self), tables, values, layout)
         else:
-            rows = build(self)
-        self._built[name] = rows
+            rows = self._stages.find(name, tables, values, layout)
+        self._found[name] = rows
         return rows
 
 
 def study_run(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Check the inputs, run or resume every stage, and pool both arms into one table of strata."""
-    check_tables(spark, folder, (*_CASE_TABLES, "drug_dictionary"))
-    study = Study(spark, folder, output, config)
-    concurrently(
-        spark, study.outcome_code_set, study.fill_dictionary, study.fills, study.cohort_enrollment
-    )
-    concurrently(spark, study.background_counts, study.case_counts)
-    return study.pooled_counts()
+    return Study(spark, folder, output, config).run()
 
 
-def outcome_code_set(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def outcome_code_set(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Build the opioid overdose diagnosis codes of both ICD versions and publish them as CSV."""
     return Study(spark, folder, output).outcome_code_set()
 
 
-def extract_fills(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def extract_fills(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Store every claim of a listed opioid by year, beside the dictionary rows of those drugs."""
     study = Study(spark, folder, output)
     fills, _ = concurrently(spark, study.fills, study.fill_dictionary)
@@ -182,27 +194,28 @@ def extract_fills(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def cohort_enrollment(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Collapse the case cohort's monthly records into spells, with demographics and household."""
     return Study(spark, folder, output, config).cohort_enrollment()
 
 
-def cohort_claims(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def cohort_claims(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Store the opioid fills, of all years, of everybody who has a cohort spell."""
     return Study(spark, folder, output, save=["cohort_enrollment", "cohort_claims"]).cohort_claims()
 
 
 def background_counts(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Count monthly enrollees outside the cohort by household size, demographics and exposure."""
-    save = ["cohort_enrollment", "background_counts"]
+    # A later run on the same output needs to know whom these counts are of.
+    save = ["cohort_enrollment", "background_counts", *(["background_spells"] if output else [])]
     return Study(spark, folder, output, config, save).background_counts()
 
 
 def case_panel(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Build the case cohort's person-months at risk, with incident overdoses and exposure."""
     save = ["cohort_enrollment", "case_years", "case_panel"]
@@ -210,25 +223,25 @@ def case_panel(
 
 
 def case_counts(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Count the case cohort's overdoses and person-months per month and stratum."""
     return Study(spark, folder, output, config, ["cohort_enrollment", "case_counts"]).case_counts()
 
 
-def arm_panels(spark: SparkSession, folder: str, config: StudyConfig) -> DataFrame:
+def arm_panels(spark: SparkSession, folder: Folder, config: StudyConfig) -> DataFrame:
     """The person-months of both arms, for counting by any grouping without the full strata."""
     study = Study(spark, folder, config=config, save=["cohort_enrollment"])
     return arms.stack_panels(study.background_panel(), study.case_panel())
 
 
-def arm_strata(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def arm_strata(spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL) -> DataFrame:
     """Count overdoses and person-months per study arm and stratum."""
     return arms.outcome_counts(arm_panels(spark, folder, config), "arm")
 
 
 def corrected_study_counts(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Recount both arms without the five counting rules that bias them, as a sensitivity run."""
     return arm_strata(spark, folder, config.corrected())

@@ -2,81 +2,95 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinrisk.config import PROTOCOL, StudyConfig
-from kinrisk.operators import incremental
-from kinrisk.operators.codes import code_differences, code_list, filter_by_codes
+from kinrisk.operators import incremental, sketches
+from kinrisk.operators.codes import code_differences, code_digest, code_list, filter_by_codes
 from kinrisk.operators.enrollment import PLACE
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
 from kinrisk.operators.intervals import condense_whole_months
 from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import mask
 from kinrisk.plans.inputs import Inputs
+from kinrisk.sources import files
+from kinrisk.sources.catalog import Catalog, Folder
+from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.sources.scratch import output_folder
-from kinrisk.sources.yearly_table import YearlyTable
-
-# The last year of each delivery. The first delivery holds all earlier years too.
-DELIVERY_YEARS = (2018, 2019, 2020)
+from kinrisk.sources.stages import Stages
 
 
 def merge_late_claims(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    delivery_years: Sequence[int] = DELIVERY_YEARS,
+    spark: SparkSession, folder: Folder, output: str | None = None, history_through: int = 2018
 ) -> DataFrame:
-    """Keep opioid fills per person-month current, merging late claims into stored months."""
-    table = incremental.fill_month_table(spark, f"{output_folder(spark, output)}/fill_months")
-    for name, fills in _pending(table, Inputs(spark, folder).opioid_fills, delivery_years):
+    """Keep opioid fills per person-month current, merging late claims into stored months.
+
+    Every delivery year that has rows and is not stored yet is applied: those up to
+    ``history_through`` in one step, and each later one in a step of its own.
+    """
+    inputs, store = Inputs(spark, folder), f"{output_folder(spark, output)}/fill_months"
+    table = incremental.fill_month_table(spark, store, inputs.opioid_codes)
+    for name, fills in incremental.pending_deliveries(table, inputs.opioid_fills, history_through):
         incremental.merge_fills(table, name, fills)
     return table.read()
 
 
 def extend_enrollment_spells(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    delivery_years: Sequence[int] = DELIVERY_YEARS,
+    spark: SparkSession, folder: Folder, output: str | None = None, history_through: int = 2018
 ) -> DataFrame:
-    """Extend stored enrollment spells with each delivery, whose late records may bridge gaps."""
+    """Extend stored enrollment spells with each delivery, whose late records may bridge gaps.
+
+    The deliveries are found and grouped as in :func:`merge_late_claims`.
+    """
     keys = ["new_enrolid", *PLACE]
     table = incremental.period_table(spark, f"{output_folder(spark, output)}/spells", keys)
     detail = Inputs(spark, folder).table("enrollment_detail")
-    for name, records in _pending(table, detail, delivery_years):
+    for name, records in incremental.pending_deliveries(table, detail, history_through):
         incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
     return table.read()
 
 
+def approx_exposed_population(
+    spark: SparkSession, folder: Folder, output: str | None = None
+) -> DataFrame:
+    """Estimate people and households with an opioid fill, per year and so far, from sketches.
+
+    Each delivery year is summarized once. Later runs read only the claims of new years.
+    """
+    inputs, output = Inputs(spark, folder), output_folder(spark, output)
+    store, settings = f"{output}/population_summaries", {"codes": code_digest(inputs.opioid_codes)}
+    table = DeliveryTable(spark, store, sketches.SUMMARY_SCHEMA, by_year("year"), settings=settings)
+    for name, fills in incremental.pending_deliveries(table, inputs.opioid_fills):
+        table.commit([name], sketches.summarize_population(fills), rebalance=False)
+    return Stages(spark, folder, output).checkpoint(
+        "population_estimates",
+        lambda: sketches.estimate_population(table.read()),
+        tables=[],
+        settings={"deliveries": table.deliveries()},
+    )
+
+
 def backfill_added_codes(
-    spark: SparkSession, folder: str, output: str | None = None, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, output: str | None = None, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Store exposure flags under opioid list A, add list B's codes, and report what changed."""
     inputs, calendar, days = Inputs(spark, folder, config), config.calendar, config.lookback_days
     claims, lists = inputs.table("rx_claims"), inputs.table("opioid_code_lists")
-    store = f"{output_folder(spark, output)}/exposure_flags"
-    table = incremental.exposure_table(spark, store, calendar, days)
-    original = code_list(lists, "A")
+    output, original = output_folder(spark, output), code_list(lists, "A")
+    table = incremental.exposure_table(spark, f"{output}/exposure_flags", calendar, days)
+    sources = [Catalog.of(folder).signature(spark, name) for name in ("rx_claims", "spells")]
+    basis = f"list A {files.digest([code_digest(original), *sources])}"
     if not table.deliveries():
         exposed = own_exposure(filter_by_codes(claims, "ndcnum", original), calendar, days)
         flags = {
             "own_months": mask(OWN).bitwiseAND(mask("enrolled")),
             "fam_months": mask(HOUSEHOLD).bitwiseAND(mask("enrolled")),
         }
-        table.commit(["list A"], household_years([inputs.coverage(), exposed]).withColumns(flags))
-    added = filter_by_codes(claims, "ndcnum", code_differences(code_list(lists, "B"), original))
-    return incremental.add_exposure(table, "list B", added, calendar, days)
-
+        table.commit([basis], household_years([inputs.coverage(), exposed]).withColumns(flags))
+    elif basis not in table.deliveries():
+        raise ValueError(f"{output} was built with other claims, spells or codes in list A")
 
-def _pending(
-    table: YearlyTable, rows: DataFrame, last_years: Sequence[int]
-) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of the deliveries that ``table`` lacks, each named after its last year."""
-    applied = max(map(int, table.deliveries()), default=0)
-    for last_year in sorted(last_years):
-        if last_year > applied:
-            yield str(last_year), rows.where(F.col("year").between(applied + 1, last_year))
-            applied = last_year
+    added = code_differences(code_list(lists, "B"), original)
+    report = incremental.exposure_change_table(spark, f"{output}/exposure_changes")
+    delivery, fills = f"list B {code_digest(added)}", filter_by_codes(claims, "ndcnum", added)
+    return incremental.add_exposure(table, report, delivery, fills, calendar, days)

@@ -12,29 +12,34 @@ from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import person_months, person_years
 from kinrisk.plans.inputs import Inputs
 from kinrisk.plans.study import Study
+from kinrisk.sources.catalog import Folder
 
 
 def collapse_enrollment(
-    spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
     """Merge all monthly enrollment records into spells per person and place."""
     detail = Inputs(spark, folder).table("enrollment_detail")
     return enrollment.collapse_enrollment(detail, gap_days=config.spell_gap_days)
 
 
-def household_sizes(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def household_sizes(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List every fully enrolled person-month with its household's size and its drug benefit."""
     months = person_months(household_years([Inputs(spark, folder, config).coverage()]))
     return months.select("enrolid", "first_date", "efamid", "fam_size", "drug_benefit")
 
 
-def own_exposure(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def own_exposure(spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List the months that follow each person's own opioid fills, whether enrolled or not."""
     exposed = person_years([Inputs(spark, folder, config).own_exposure()], within=exposure.OWN)
     return person_months(exposed, within=exposure.OWN).select("enrolid", "first_date")
 
 
-def household_fills(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def household_fills(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List, per household and month, who filled an opioid on which day of the lookback."""
     days = exposure.household_fills(Inputs(spark, folder).opioid_fills)
     reached = exposure.with_months_reached(days, "fill_date", config.lookback_days)
@@ -42,7 +47,7 @@ def household_fills(spark: SparkSession, folder: str, config: StudyConfig = PROT
     return in_study.select("efamid", "first_date", "filler_enrolid", "fill_date")
 
 
-def monthly_cases(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def monthly_cases(spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL) -> DataFrame:
     """List each person-month's earliest incident overdose, once per care setting that saw it."""
     inputs = Inputs(spark, folder, config)
     cases = events.with_monthly_cases(inputs.with_incident(inputs.overdoses())).where("is_case")
@@ -50,14 +55,18 @@ def monthly_cases(spark: SparkSession, folder: str, config: StudyConfig = PROTOC
     return with_household_id(cases).selectExpr("enrolid", "efamid", *columns).distinct()
 
 
-def exclusion_months(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def exclusion_months(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """List the person-months during and just after an overdose, which count only as cases."""
     inputs = Inputs(spark, folder, config)
     excluded = person_years([inputs.new_event_masks(inputs.overdoses())], within="excluded")
     return person_months(excluded, within="excluded").select("enrolid", "first_date")
 
 
-def case_attrition(spark: SparkSession, folder: str, config: StudyConfig = PROTOCOL) -> DataFrame:
+def case_attrition(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
     """Count, per year, the months with an incident overdose that the case arm keeps or loses."""
     cases = monthly_cases(spark, folder, config).select("enrolid", "first_date").distinct()
     cohort = Study(spark, folder, config=config).cohort_enrollment()

@@ -1,9 +1,9 @@
-"""A Parquet table by year that takes each delivery exactly once."""
+"""A partitioned Parquet table that takes each delivery exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +13,36 @@ from kinrisk.sources import files
 from kinrisk.sources.tables import literal_table
 
 
-class YearlyTable:
-    """Year partitions plus a numbered log of which partitions and deliveries are current.
+class Filing(NamedTuple):
+    """What the parts of a table are called, and the SQL for a row's part: a number, never null."""
+
+    name: str
+    expression: str
+
+
+def by_year(year: str) -> Filing:
+    """One part per value of the SQL expression ``year``."""
+    return Filing("filed_year", year)
+
+
+def by_bucket(key: str, n_buckets: int) -> Filing:
+    """Parts that each hold all rows of some keys, for updates that need a key's whole history."""
+    return Filing("bucket", f"pmod(hash({key}), {n_buckets})")
+
+
+class DeliveryTable:
+    """Partitions plus a numbered log of which partitions and deliveries are current.
 
     A change writes new partitions beside the old ones and then publishes one log entry. A stop at
-    any point therefore leaves the previous table readable, and years that a delivery does not touch
+    any point therefore leaves the previous table readable, and parts that a delivery does not touch
     are neither read nor rewritten. One job at a time may write.
 
     Args:
         spark: The session that reads the table.
         folder: Where the table lies.
         schema: The columns, as DDL.
-        year: A SQL expression for the year that a row is filed under. It must not be null.
-        then_by: Further partition columns inside each year.
+        filing: The part that each row is filed under.
+        then_by: Further partition columns inside each part.
         settings: The parameters that the rows depend on. A table stored under others is refused.
     """
 
@@ -34,15 +51,15 @@ class YearlyTable:
         spark: SparkSession,
         folder: str,
         schema: str,
-        year: str,
+        filing: Filing,
         then_by: Sequence[str] = (),
         settings: Mapping[str, Any] | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = schema
-        self._year = F.expr(year).alias("filed_year")
-        self._partitions = ["filed_year", *then_by]
+        self._filing = filing
+        self._partitions = [filing.name, *then_by]
         self.columns = StructType.fromDDL(schema).names
 
         wanted = dict(settings or {})
@@ -57,25 +74,25 @@ class YearlyTable:
         """The names of the deliveries applied so far, in order."""
         return self._current()["deliveries"]
 
-    def years(self) -> set[int]:
-        """The years that hold rows."""
-        return {_filed_year(partition) for partition in self._current()["partitions"]}
+    def parts(self) -> set[int]:
+        """The parts that hold rows."""
+        return {_part(partition) for partition in self._current()["partitions"]}
 
-    def years_of(self, rows: DataFrame) -> set[int]:
-        """The years that ``rows`` would be filed under."""
-        return {row.filed_year for row in rows.select(self._year).distinct().collect()}
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` would be filed under."""
+        return {part for (part,) in rows.selectExpr(self._filing.expression).distinct().collect()}
 
-    def read(self, years: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all years or only some. Later changes do not affect the result."""
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all parts or only some. Later changes do not affect the result."""
         paths = [
             f"{self._folder}/data/{partition}"
             for partition in self._current()["partitions"]
-            if years is None or _filed_year(partition) in years
+            if parts is None or _part(partition) in parts
         ]
         if not paths:
             return literal_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(f"{self._schema}, write_id string, filed_year int")
-        reader = reader.option("basePath", f"{self._folder}/data")
+        schema = f"{self._schema}, write_id string, {self._filing.name} int"
+        reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/data")
         return reader.parquet(*paths).select(*self.columns)
 
     def commit(
@@ -85,19 +102,19 @@ class YearlyTable:
         replaces: Collection[int] = (),
         rebalance: bool = True,
     ) -> None:
-        """In one step, retire the years in ``replaces``, add ``rows`` and record ``deliveries``.
+        """In one step, retire the parts in ``replaces``, add ``rows`` and record ``deliveries``.
 
         ``rebalance`` shuffles the rows into files of even size. Rows that are already grouped by
-        year do not need it.
+        part do not need it.
         """
         current = self._current()
         write = f"write_id={files.unique_name()}"
-        filed = rows.select(*self.columns, self._year)
+        filed = rows.select(*self.columns, F.expr(self._filing.expression).alias(self._filing.name))
         if rebalance:
             filed = filed.hint("rebalance", *self._partitions)
         filed.write.partitionBy(*self._partitions).parquet(f"{self._folder}/data/{write}")
 
-        kept = [name for name in current["partitions"] if _filed_year(name) not in replaces]
+        kept = [name for name in current["partitions"] if _part(name) not in replaces]
         entry = current | {
             "version": current["version"] + 1,
             "deliveries": [*current["deliveries"], *deliveries],
@@ -113,7 +130,7 @@ class YearlyTable:
 
     def _partitions_of(self, write: str) -> list[str]:
         names = files.list_names(self._spark, f"{self._folder}/data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith("filed_year=")]
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self._filing.name}=")]
 
     def _log_path(self, version: int) -> str:
         return f"{self._folder}/log/{version:010}.json"
@@ -125,5 +142,5 @@ class YearlyTable:
         return entry
 
 
-def _filed_year(partition: str) -> int:
+def _part(partition: str) -> int:
     return int(partition.rpartition("=")[2])

@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from typing import Any
+from collections.abc import Iterator
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    """A file or folder with its size in bytes and its time of modification in milliseconds."""
+
+    path: str
+    size: int
+    modified: int
+
+
+def digest(value: Any) -> str:
+    """A short name that only equal JSON values share."""
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]
+
+
 def unique_name() -> str:
     """A name for a file or folder that no other run will choose."""
     return uuid.uuid4().hex[:16]
@@ -29,16 +44,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
-def signature(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Place, size, file count and modification time: enough to notice a changed input."""
+def describe(spark: SparkSession, path: str) -> FileInfo | None:
+    """The file or folder at ``path`` itself, if there is one."""
+    system, target = _locate(spark, path)
+    return _info(system.getFileStatus(target)) if system.exists(target) else None
+
+
+def leaf_files(spark: SparkSession, path: str) -> list[FileInfo]:
+    """All files at or below ``path``, which must exist, in order of their paths."""
     system, target = _locate(spark, path)
-    status, summary = system.getFileStatus(target), system.getContentSummary(target)
-    return {
-        "path": status.getPath().toString(),
-        "bytes": summary.getLength(),
-        "files": summary.getFileCount(),
-        "modified": status.getModificationTime(),
-    }
+
+    def walk(place: JavaObject) -> Iterator[FileInfo]:
+        for status in system.listStatus(place):
+            yield from walk(status.getPath()) if status.isDirectory() else [_info(status)]
+
+    return sorted(walk(target))
+
+
+def signature(spark: SparkSession, path: str) -> str | None:
+    """A digest of the place, size and time of every file at or below ``path``, if that exists."""
+    return digest(leaf_files(spark, path)) if exists(spark, path) else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -73,6 +98,10 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def _info(status: JavaObject) -> FileInfo:
+    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -11,6 +11,7 @@ import sqlite3
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.sources.tables import SCHEMAS, InputError, literal_table, normalize_claims
-from kinrisk.sources.yearly_table import YearlyTable
 
-DATABASE_SUFFIXES = (".db", ".sqlite")
+DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
 # The input tables that can be loaded, with the start of their tables' names in a database.
 PREFIXES = {
@@ -37,9 +38,10 @@ _ROWS_PER_BATCH = 20_000
 
 
 class _Slice(NamedTuple):
-    """A range of row ids in one table of one file."""
+    """A range of row ids in one table of one file, whose size is that seen at planning."""
 
     path: str
+    size: int
     table: str
     source: str
     year: int
@@ -47,7 +49,9 @@ class _Slice(NamedTuple):
     last_row: int
 
 
-_SLICE_SCHEMA = "path string, table string, source string, year int, first_row long, last_row long"
+_SLICE_SCHEMA = (
+    "path string, size long, table string, source string, year int, first_row long, last_row long"
+)
 
 
 def ingest_shards(
@@ -60,24 +64,44 @@ def ingest_shards(
 ) -> DataFrame:
     """Load ``table`` from the database files in ``deliveries`` into one table by year and source.
 
-    Files are recorded by name together with their rows. A restart, or a later run with more files,
-    loads only those that are not recorded yet. Returns the whole stored table.
+    Files are recorded by name, size and time together with their rows. A restart, or a later run
+    with more files, loads only those that are not recorded yet; a recorded file that has changed is
+    refused. Returns the whole stored table.
     """
-    then_by = [name for name in StructType.fromDDL(SCHEMAS[table]).names if name == "source"]
-    stored = YearlyTable(spark, output, SCHEMAS[table], "year", then_by, settings={"table": table})
-    loaded = set(stored.deliveries())
-    pending = [
-        path
-        for path in sorted(mounted_path(deliveries).iterdir())
-        if path.suffix in DATABASE_SUFFIXES and path.name not in loaded
-    ]
+    stored, present = loaded_table(spark, output, table), _database_files(deliveries)
+    pending = [record for record in present if record not in stored.deliveries()]
+    known = {record.partition("/")[0] for record in stored.deliveries()}
+    if changed := known.intersection(present[record].name for record in pending):
+        raise InputError(f"changed since they were loaded into {output}: {sorted(changed)}")
+    if not present and not known:
+        stored.commit([], stored.read())
     for start in range(0, len(pending), files_per_commit):
-        paths = pending[start : start + files_per_commit]
-        rows = read_shards(spark, paths, table, rows_per_task)
-        stored.commit([path.name for path in paths], rows, rebalance=False)
+        records = pending[start : start + files_per_commit]
+        rows = read_shards(spark, [present[record] for record in records], table, rows_per_task)
+        stored.commit(records, rows, rebalance=False)
     return stored.read()
 
 
+def mirror_shards(
+    spark: SparkSession, deliveries: str, output: str, table: str = "rx_claims"
+) -> str:
+    """The folder, inside ``output``, of a loaded table that holds exactly the present files.
+
+    An earlier load is continued if all its files are still there unchanged. Else a new one begins.
+    """
+    present = _database_files(deliveries).keys()
+    loads = (f"{output}/load-{number}" for number in count(1))
+    folder = next(f for f in loads if present >= set(loaded_table(spark, f, table).deliveries()))
+    ingest_shards(spark, deliveries, folder, table)
+    return folder
+
+
+def loaded_table(spark: SparkSession, output: str, table: str) -> DeliveryTable:
+    """The table that :func:`ingest_shards` keeps in ``output``."""
+    then_by = [name for name in StructType.fromDDL(SCHEMAS[table]).names if name == "source"]
+    return DeliveryTable(spark, output, SCHEMAS[table], by_year("year"), then_by, {"table": table})
+
+
 def read_shards(
     spark: SparkSession, paths: Sequence[Path], table: str, rows_per_task: int
 ) -> DataFrame:
@@ -111,24 +135,37 @@ def mounted_path(folder: str) -> Path:
     return Path(location.path if location.scheme else folder).resolve()
 
 
+def _database_files(deliveries: str) -> dict[str, Path]:
+    """The database files in a folder, each under its record: name, size and time."""
+    folder = mounted_path(deliveries)
+    if not folder.is_dir():
+        raise InputError(f"there is no folder of databases at {deliveries}")
+    paths = (path for path in sorted(folder.iterdir()) if path.suffix.lower() in DATABASE_SUFFIXES)
+    return {f"{path.name}/{path.stat().st_size}/{path.stat().st_mtime_ns}": path for path in paths}
+
+
 def _open(path: Path) -> closing[sqlite3.Connection]:
     return closing(sqlite3.connect(f"{path.as_uri()}?mode=ro", uri=True))
 
 
 def _slices(path: Path, prefix: str, columns: pa.Schema, rows_per_task: int) -> Iterator[_Slice]:
     """Check a file's tables and divide them, using only its catalog and its index of row ids."""
-    with _open(path) as database:
-        tables = database.execute("SELECT name FROM sqlite_master WHERE type = 'table'").fetchall()
-        for (table,) in tables:
-            shard = re.fullmatch(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})", table)
-            if not shard:
-                continue
-            found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
-            missing = [name for name in columns.names if name not in found]
-            if missing:
-                raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
-            for rows in _row_ranges(database, table, rows_per_task):
-                yield _Slice(str(path), table, shard["source"], 2000 + int(shard["year"]), *rows)
+    pattern = re.compile(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})")
+    catalog = "SELECT name, type FROM sqlite_master WHERE type IN ('table', 'view') AND name LIKE ?"
+    try:
+        with _open(path) as database:
+            for table, kind in database.execute(catalog, (f"%{prefix}%",)).fetchall():
+                shard = pattern.fullmatch(table.lower())
+                if not shard or kind != "table":
+                    raise InputError(f"{kind} {table} in {path} is no table {prefix}_SOURCE_YY")
+                found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
+                if missing := [name for name in columns.names if name not in found]:
+                    raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
+                tags = table, shard["source"], 2000 + int(shard["year"])
+                for rows in _row_ranges(database, table, rows_per_task):
+                    yield _Slice(str(path), path.stat().st_size, *tags, *rows)
+    except sqlite3.DatabaseError as error:
+        raise InputError(f"{path} cannot be loaded: {error}") from error
 
 
 def _row_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterator[tuple[int, int]]:
@@ -149,7 +186,10 @@ def _read_slices(columns: pa.Schema, work: Iterator[pa.RecordBatch]) -> Iterator
 
 def _read_slice(columns: pa.Schema, part: _Slice) -> Iterator[pa.RecordBatch]:
     query = f"SELECT {', '.join(columns.names)} FROM {part.table} WHERE rowid BETWEEN ? AND ?"
-    with _open(Path(part.path)) as database:
+    path = Path(part.path)
+    if not path.is_file() or path.stat().st_size != part.size:
+        raise InputError(f"this executor sees another or no {path}; mount its volume everywhere")
+    with _open(path) as database:
         cursor = database.execute(query, (part.first_row, part.last_row))
         while rows := cursor.fetchmany(_ROWS_PER_BATCH):
             values = pa.array(rows, pa.struct(columns)).flatten()

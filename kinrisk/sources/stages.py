@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
+import time
 from collections.abc import Callable, Collection, Mapping
 from functools import cache
 from typing import Any, NamedTuple
@@ -13,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinrisk.sources import files
+from kinrisk.sources.catalog import Catalog, Folder
 from kinrisk.sources.code_tables import read_code_table, write_code_table
 from kinrisk.sources.scratch import output_folder
-from kinrisk.sources.tables import table_path
 
 LOG = logging.getLogger(__name__)
 
+# Raw tables that may be archived, each with the stage that keeps what later jobs need of it.
+EXTRACTS = {"rx_claims": "fills"}
+
 
 class Layout(NamedTuple):
     """How a stage is written and read back."""
@@ -28,11 +30,12 @@ class Layout(NamedTuple):
 
 
 def write_claims(claims: DataFrame, path: str) -> None:
-    """Store claims by year, sorted so that lookups by person and drug skip most pages.
+    """Store claims by year, in files that each hold one sorted range of people and drugs.
 
-    Rebalancing splits a large year over many tasks and keeps a small one in a single file.
+    A lookup thus skips most files. The day is part of the range, so a hot person is split too.
     """
-    arranged = claims.hint("rebalance", "year").sortWithinPartitions("year", "enrolid", "ndcnum")
+    order = ("year", "enrolid", "ndcnum", "svcdate")
+    arranged = claims.repartitionByRange(*order).sortWithinPartitions(*order)
     arranged.write.partitionBy("year").parquet(path)
 
 
@@ -57,10 +60,29 @@ class Stages:
     of other parameters are never mixed up, and nothing is ever overwritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: Folder, output: str | None = None) -> None:
         self._spark = spark
+        self._catalog = Catalog.of(folder)
         self._output = output_folder(spark, output)
-        self._signature = cache(lambda table: files.signature(spark, table_path(folder, table)))
+        self._places = [place for place in (self._output, self._catalog.store) if place]
+        self._signature = cache(self._table_signature)
+
+    def find(
+        self,
+        name: str,
+        tables: Collection[str],
+        settings: Mapping[str, Any] | None = None,
+        layout: Layout = PARQUET,
+    ) -> DataFrame | None:
+        """The stage's rows, if the output or the store has them for these tables and settings."""
+        for folder in self._folders(name):
+            marker = f"{folder}/{files.digest(self._parameters(tables, settings))}.json"
+            if files.exists(self._spark, marker):
+                saved = files.read_json(self._spark, marker)
+                path = f"{folder}/{saved['data']}"
+                LOG.info("reusing %s from %s", name, path)
+                return layout.read(self._spark, path, StructType.fromJson(saved["schema"]))
+        return None
 
     def checkpoint(
         self,
@@ -71,19 +93,36 @@ class Stages:
         layout: Layout = PARQUET,
     ) -> DataFrame:
         """The stage's saved rows, built first if the input ``tables`` or ``settings`` are new."""
-        spark, folder = self._spark, f"{self._output}/{name}"
+        found = self.find(name, tables, settings, layout)
+        if found is not None:
+            return found
+        folder, parameters = f"{self._output}/{name}", self._parameters(tables, settings)
+        rows, version = build(), files.digest(parameters)
+        attempt = f"{version}-{files.unique_name()}"
+        layout.write(rows, f"{folder}/{attempt}")
+        saved = {"data": attempt, "schema": rows.schema.jsonValue(), "saved_at": time.time()}
+        files.publish_json(self._spark, f"{folder}/{version}.json", saved | parameters)
+        LOG.info("saved %s in %s/%s", name, folder, attempt)
+        return layout.read(self._spark, f"{folder}/{attempt}", rows.schema)
+
+    def _parameters(self, tables: Collection[str], settings: Mapping[str, Any] | None) -> dict:
         inputs = {table: self._signature(table) for table in tables}
-        parameters = {"inputs": inputs, "settings": settings or {}}
-        version = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()[:16]
-        marker = f"{folder}/{version}.json"
-        if files.exists(spark, marker):
-            saved = files.read_json(spark, marker)
-            LOG.info("reusing %s from %s/%s", name, folder, saved["data"])
-        else:
-            rows = build()
-            attempt = f"{version}-{files.unique_name()}"
-            layout.write(rows, f"{folder}/{attempt}")
-            saved = {"data": attempt, "schema": rows.schema.jsonValue(), **parameters}
-            files.publish_json(spark, marker, saved)
-            LOG.info("saved %s in %s/%s", name, folder, attempt)
-        return layout.read(spark, f"{folder}/{saved['data']}", StructType.fromJson(saved["schema"]))
+        return {"inputs": inputs, "settings": settings or {}}
+
+    def _folders(self, name: str) -> list[str]:
+        folders = (f"{place}/{name}" for place in self._places)
+        return [folder for folder in folders if files.exists(self._spark, folder)]
+
+    def _table_signature(self, table: str) -> str | None:
+        """An archived table counts as unchanged since its latest extract."""
+        signature = self._catalog.signature(self._spark, table)
+        if signature is not None or table not in EXTRACTS:
+            return signature
+        extracts = [
+            files.read_json(self._spark, f"{folder}/{name}")
+            for folder in self._folders(EXTRACTS[table])
+            for name in files.list_names(self._spark, folder)
+            if name.endswith(".json")
+        ]
+        latest = max(extracts, key=lambda saved: saved.get("saved_at", 0), default=None)
+        return latest and latest["inputs"][table]

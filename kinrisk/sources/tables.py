@@ -44,6 +44,9 @@ SCHEMAS = {
     "areas": "msa bigint, egeoloc bigint, region_name string, urban boolean, median_income int",
 }
 
+# The tables whose columns this process has found in order, as they were at that time.
+_CHECKED: set[files.FileInfo] = set()
+
 
 class InputError(ValueError):
     """An input is absent or does not have the declared columns."""
@@ -59,24 +62,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_claims(
-    spark: SparkSession,
-    path: str,
+def select_claims(
+    claims: DataFrame,
     years: Sequence[int] | None = None,
     sources: Sequence[str] | None = None,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read pharmacy claims, optionally only some deliveries and columns.
+    """Pharmacy claims, optionally only some deliveries and columns.
 
     The choices reach the scan, so a table partitioned by year and source skips whole folders.
     """
-    schema = StructType.fromDDL(SCHEMAS["rx_claims"])
-    claims = spark.read.schema(schema).parquet(path)
     if years is not None:
         claims = claims.where(F.col("year").isin(list(years)))
     if sources is not None:
         claims = claims.where(F.col("source").isin(list(sources)))
-    return claims.select(*(columns or schema.names))
+    return claims.select(*(columns or StructType.fromDDL(SCHEMAS["rx_claims"]).names))
+
+
+def read_claims(spark: SparkSession, path: str, **choices: Sequence | None) -> DataFrame:
+    """:func:`select_claims` of the Parquet table at ``path``."""
+    return select_claims(spark.read.schema(SCHEMAS["rx_claims"]).parquet(path), **choices)
 
 
 def normalize_claims(claims: DataFrame, schema: str) -> DataFrame:
@@ -98,20 +103,18 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def present_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the input tables that ``folder`` has."""
-    return [name for name in SCHEMAS if files.exists(spark, table_path(folder, name))]
-
-
 def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
     """Raise one :class:`InputError` that lists every absent table, absent column and wrong type.
 
     Reading under a declared schema would fill an absent column with nulls without complaint.
     """
-    findings = concurrently(spark, *(partial(_problems, spark, folder, name) for name in names))
+    states = {name: files.describe(spark, table_path(folder, name)) for name in names}
+    unseen = (name for name, state in states.items() if state not in _CHECKED)
+    findings = concurrently(spark, *(partial(_problems, spark, folder, name) for name in unseen))
     problems = [problem for found in findings for problem in found]
     if problems:
         raise InputError(f"unusable input in {folder}: " + "; ".join(problems))
+    _CHECKED.update(states.values())
 
 
 def _problems(spark: SparkSession, folder: str, name: str) -> list[str]:

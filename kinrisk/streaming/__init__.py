@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep study tables current as claims and visits arrive.
 
 A claim can be years late and must still count, so there is no watermark. Without one, operator
-state would grow for ever on the executors. History therefore lives in the stored tables,
-partitioned by year, and every micro-batch is merged into just the years that it can affect.
+state would grow for ever on the executors. History therefore lives in the stored tables, and
+every micro-batch is merged with the history of its own people only.
 """

@@ -11,7 +11,7 @@ from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.dose import unit_potency
 from kinrisk.operators.exposure import with_months_reached
 from kinrisk.operators.intervals import condense_by_start
-from kinrisk.sources.yearly_table import YearlyTable
+from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery, resumable_writer
 
 _HOUSEHOLD_MONTHS = (
@@ -48,9 +48,8 @@ def stream_household_exposure(
     distinct fill days, so repeated and late claims merge exactly. There are at most ``days + 1`` of
     them for each of the household's 100 ids.
     """
-    table = YearlyTable(
-        claims.sparkSession, folder, _HOUSEHOLD_MONTHS, "year(first_date)", settings={"days": days}
-    )
+    spark, filing = claims.sparkSession, by_year("year(first_date)")
+    table = DeliveryTable(spark, folder, _HOUSEHOLD_MONTHS, filing, settings={"days": days})
     fills = filter_by_codes(claims, "ndcnum", codes).select("enrolid", "svcdate").dropna()
 
     def apply(delivery: str, batch: DataFrame) -> None:

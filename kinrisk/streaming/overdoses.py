@@ -9,10 +9,11 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import events, incremental
 from kinrisk.operators.exposure import fills_in_lookback
 from kinrisk.operators.frames import stack
-from kinrisk.operators.people import remap_ids
+from kinrisk.operators.households import restrict_to_households
+from kinrisk.operators.people import remap_ids, restrict_to_cohort
 from kinrisk.session import concurrently
-from kinrisk.sources.scratch import cached
-from kinrisk.sources.yearly_table import YearlyTable
+from kinrisk.sources.delivery_table import DeliveryTable, by_bucket, by_year
+from kinrisk.sources.scratch import cached, materialize
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery
 
 _EVENTS = (
@@ -30,27 +31,31 @@ def stream_incident_events(
     folder: str,
     config: StudyConfig = PROTOCOL,
     every: str | None = None,
+    n_buckets: int = 32,
 ) -> LiveTable:
     """Keep the incident events of a stream of outcome ``encounters`` current.
 
     A late visit can break the washout of a stored case or change its gap. The table therefore holds
-    every event with its ``incident`` flag. Each batch recomputes the histories of its own people
-    and upserts the events that are new or changed.
+    every event with its ``incident`` flag. It is filed in ``n_buckets`` by person. Each batch reads
+    the buckets of its own people, recomputes their histories and upserts what is new or changed.
     """
     rule = {
         "washout_days": config.washout_days,
         "zero_gap_is_incident": config.zero_gap_is_incident,
     }
-    table = YearlyTable(encounters.sparkSession, folder, _EVENTS, "year(admdate)", settings=rule)
+    settings = {**rule, "n_buckets": n_buckets, "care_settings": config.care_settings}
+    filing = by_bucket("enrolid", n_buckets)
+    table = DeliveryTable(encounters.sparkSession, folder, _EVENTS, filing, settings=settings)
     key = ["enrolid", *events.STAY]
     incident = events.is_incident(**rule)
 
     def apply(delivery: str, batch: DataFrame) -> None:
         if delivery in table.deliveries():
             return
-        arrived = events.distinct_events(batch, crosswalk)
+        arrived = materialize(events.distinct_events(batch, crosswalk))
+        earlier = restrict_to_cohort(table.read(table.parts_of(arrived)), arrived)
         histories = (
-            stack([table.read().join(arrived, "enrolid", "left_semi"), arrived])
+            stack([earlier, arrived])
             .groupBy(*key)
             .agg(F.max("days_since").alias("stored_gap"), F.max("incident").alias("was_incident"))
         )
@@ -59,7 +64,8 @@ def stream_incident_events(
         with cached(revised.select(*table.columns)) as changes:
             incremental.upsert(table, delivery, changes, key)
 
-    query = for_each_delivery(encounters, folder, every, apply)
+    counted = events.in_care_settings(encounters, config.care_settings)
+    query = for_each_delivery(counted, folder, every, apply)
     return LiveTable(query, lambda: table.read().where("incident").drop("incident"))
 
 
@@ -73,51 +79,60 @@ def stream_exposed_overdoses(
 ) -> LiveTable:
     """Append, exactly once, each pair of an overdose and a housemate's fill up to ``days`` before.
 
-    The days of fills and of overdoses are first appended to two histories, tagged with their batch.
-    A pair is reported by the first batch that completes it, whichever half came first.
+    The days of fills and of overdoses that are not known yet are first appended to two histories,
+    tagged with their batch. Only those are joined: new fills with all overdoses of their households
+    and new overdoses with the older fills of theirs.
     """
-    spark = fills.sparkSession
-    fill_days = YearlyTable(spark, f"{folder}/fill_days", _DAYS, "year(day)")
-    overdose_days = YearlyTable(spark, f"{folder}/overdose_days", _DAYS, "year(day)")
-    pairs = YearlyTable(
-        spark, f"{folder}/pairs", _PAIRS, "year(fill_date)", settings={"days": days}
+    spark, filing = fills.sparkSession, by_year("year(day)")
+    fill_days = DeliveryTable(spark, f"{folder}/fill_days", _DAYS, filing)
+    overdose_days = DeliveryTable(spark, f"{folder}/overdose_days", _DAYS, filing)
+    pairs = DeliveryTable(
+        spark, f"{folder}/pairs", _PAIRS, by_year("year(fill_date)"), settings={"days": days}
     )
 
     def apply(delivery: str, batch: DataFrame) -> None:
         if delivery in pairs.deliveries():
             return
-        visited = batch.select("new_enrolid", "day").dropna().distinct()
+        visited = remap_ids(batch.select("new_enrolid", "day").dropna().distinct(), crosswalk)
         filled = batch.select("enrolid", "day").dropna().distinct()
-        touched, *_ = concurrently(
+        new_fills, new_overdoses = concurrently(
             batch.sparkSession,
-            lambda: fill_days.years_of(batch),
             lambda: _remember(fill_days, delivery, filled),
-            lambda: _remember(overdose_days, delivery, remap_ids(visited, crosswalk)),
+            lambda: _remember(overdose_days, delivery, visited),
         )
-        reach = days // 365 + 1
-        years = {year + shift for year in touched for shift in range(-reach, reach + 1)}
-        histories = overdose_days.read(years), fill_days.read(years)
-        pairs.commit([delivery], _completed_pairs(*histories, delivery, days))
+        all_overdoses = _history_around(overdose_days, new_fills, days)
+        old_fills = _history_around(fill_days, new_overdoses, -days)
+        completed = [
+            _pairs(all_overdoses, new_fills, days),
+            _pairs(new_overdoses, old_fills.where(F.col("delivery") != delivery), days),
+        ]
+        pairs.commit([delivery], stack(completed))
 
     claims = fills.selectExpr("enrolid", "svcdate AS day").dropna()
     both = stack([claims, encounters.selectExpr("new_enrolid", "admdate AS day")])
     return LiveTable(for_each_delivery(both, folder, every, apply), pairs.read)
 
 
-def _remember(history: YearlyTable, delivery: str, days: DataFrame) -> None:
+def _remember(history: DeliveryTable, delivery: str, days: DataFrame) -> DataFrame:
+    """Store those ``days`` that are new, and return them, also when the delivery is replayed."""
+    arrived = materialize(days.select("enrolid", "day"))
+    years = history.parts_of(arrived)
     if delivery not in history.deliveries():
-        history.commit([delivery], days.withColumn("delivery", F.lit(delivery)))
-
-
-def _completed_pairs(overdoses: DataFrame, fills: DataFrame, delivery: str, days: int) -> DataFrame:
-    """The pairs that cannot be formed without the rows of ``delivery``, the latest one."""
-    anchors = overdoses.toDF("enrolid", "overdose_date", "overdose_delivery")
-    filled = fills.toDF("filler_enrolid", "fill_date", "fill_delivery")
-    is_new = (F.col("overdose_delivery") == delivery) | (F.col("fill_delivery") == delivery)
-    return (
-        fills_in_lookback(anchors, "overdose_date", filled, days)
-        .where("enrolid != filler_enrolid")
-        .groupBy("enrolid", "overdose_date", "filler_enrolid", "fill_date", "days_before")
-        .agg(F.bool_and(is_new).alias("is_new"))
-        .where("is_new")
-    )
+        known = restrict_to_cohort(history.read(years), arrived)
+        new = arrived.join(known, ["enrolid", "day"], "left_anti")
+        history.commit([delivery], new.withColumn("delivery", F.lit(delivery)))
+    return history.read(years).where(F.col("delivery") == delivery)
+
+
+def _history_around(history: DeliveryTable, arrived: DataFrame, days: int) -> DataFrame:
+    """The days of the households of ``arrived``, in the years within ``days`` of theirs."""
+    reached = F.explode(F.sequence(F.year("day"), F.year(F.date_add("day", days))))
+    years = {year for (year,) in arrived.select(reached).distinct().collect()}
+    return restrict_to_households(history.read(years), arrived)
+
+
+def _pairs(overdoses: DataFrame, fills: DataFrame, days: int) -> DataFrame:
+    anchors = overdoses.selectExpr("enrolid", "day AS overdose_date")
+    filled = fills.selectExpr("enrolid AS filler_enrolid", "day AS fill_date")
+    paired = fills_in_lookback(anchors, "overdose_date", filled, days)
+    return paired.where("enrolid != filler_enrolid")
