@@ -28,13 +28,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The smallest set of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
     """Sample tables with enough overdoses for statistics."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,9 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

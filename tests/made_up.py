@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import sqlite3
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -22,6 +24,7 @@ Tables = dict[str, list[Record]]
 
 OPIOID = "00000000001"
 OVERDOSE_CODES = ("9650", "96500", "96501", "E8500", "E8501", "T401X1A", "T402X1A", "T402X5A")
+CLAIM_COLUMNS = "enrolid ndcnum svcdate month daysupp qty metqty refill pddate".split()
 
 day = date.fromisoformat
 
@@ -40,6 +43,17 @@ def write_tables(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def write_database(
+    path: Path, tables: dict[str, Sequence], columns: Sequence[str] = CLAIM_COLUMNS
+) -> None:
+    """Add tables of rows to a SQLite file."""
+    slots = ", ".join("?" * len(columns))
+    with closing(sqlite3.connect(path)) as database, database:
+        for table, rows in tables.items():
+            database.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+            database.executemany(f"INSERT INTO {table} VALUES ({slots})", rows)
+
+
 def fill(enrolid: int | None, svcdate: str, **fields: Any) -> Record:
     """An ordinary claim of the listed opioid."""
     filled = day(svcdate)

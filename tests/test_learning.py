@@ -1,6 +1,8 @@
 """Clustering, the dose curve and model selection recover what is planted in made-up data."""
 
 import itertools
+import random
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from kinrisk.plans.final_model import final_study_model
 from kinrisk.plans.sql import definition
 from kinrisk.sources.tables import literal_table
 from tests.comparison import assert_matches_sql
+from tests.made_up import day, fill, write_tables
 
 
 def squared_distances(points, group):
@@ -68,6 +71,7 @@ def test_the_curve_recovers_a_planted_shape_despite_confounding(spark, log_ratio
     counted, everyone = spark.createDataFrame(cells), F.lit(True)
     curve = dose_response_curve(counted, "dose", covariates, standard=everyone).toPandas()
     undosed, dosed = curve.iloc[0], curve.iloc[1:]
+    assert (dosed.dose.min(), dosed.dose.max()) == (doses[1], doses[-1])
     np.testing.assert_allclose(dosed.rate_ratio, np.exp(log_ratio(np.log2(dosed.dose))), rtol=0.04)
     assert ((dosed.rate_ratio_low < dosed.rate_ratio) & (dosed.rate < dosed.rate_high)).all()
     assert (undosed.dose, undosed.rate_ratio, undosed.n_knots == 0) == (0, 1, is_straight)
@@ -111,13 +115,35 @@ def test_the_curve_job_spans_the_observed_doses(spark, larger_sample):
 
 def test_the_final_model_weighs_every_family_of_terms(spark, larger_sample):
     table = final_study_model(spark, larger_sample).toPandas()
-    families = {"dose", "duration", "indication", "drug_class", "region"}
+    families = {"dose", "unknown_dose", "duration", "indication", "region"}
+    families |= {f"drug_class_{number}" for number in (2, 3, 4, 8)}
     assert families <= set(table.dropna(subset="bic_change").term_group)
     assert {f"{family}_x_age" for family in families} <= set(table.term_group)
     assert (table.rate_ratio.notna() == table.selected).all() and table.term.is_unique
     assert (table.bic_change.lt(0) == table.step.gt(0)).all()
 
 
+def test_the_final_model_finds_an_effect_planted_in_a_rarer_drug_class(spark, tmp_path):
+    chance, tables = random.Random(0), defaultdict(list)
+    for number in (2, 3, 4):
+        tables["opioid_code_lists"].append({"ndcnum": str(number), "list_name": "A"})
+        tables["drug_dictionary"].append({"ndcnum": str(number), "dea_class": number})
+    for household in range(1, 900):
+        patient, filler, number = 100 * household, 100 * household + 1, chance.choice("22334")
+        period = {"dtstart": day("2010-01-01"), "dtend": day("2011-06-30")}
+        for person in (patient, filler):
+            traits = {"dobyr": chance.randrange(1950, 2000, 10), "sex": chance.randint(1, 2)}
+            tables["spells"].append({"enrolid": person, **period, **traits})
+            tables["crosswalk"].append({"new_enrolid": person, "enrolid": person})
+            harmed = person == patient and number == "4" and chance.random() < 0.5
+            seen = day(f"2010-{6 if harmed else chance.randint(1, 12):02}-10")
+            visit = {"new_enrolid": person, "dx": "E8500", "svcdate": seen}
+            tables["outpatient_visits"] += [visit] * (harmed or chance.random() < 0.3)
+        tables["rx_claims"].append(fill(filler, "2010-05-20", ndcnum=number))
+    table = final_study_model(spark, write_tables(tmp_path, tables)).toPandas().set_index("term")
+    assert table.step["class_4"] == 1 and table.rate_ratio_low["class_4"] > 5
+
+
 def test_nothing_is_learned_without_cases(spark, empty):
     assert adjusted.dose_response_curve(spark, empty).isEmpty()
     assert final_study_model(spark, empty).where("rate_ratio IS NOT NULL").isEmpty()

@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
-from kinrisk.models.regression import fit_poisson, standard_errors
+from kinrisk.models import newton
+from kinrisk.models.regression import coefficient_table, fit_poisson, standard_errors
 from kinrisk.plans import adjusted
 from kinrisk.plans.sql import definition
 from kinrisk.sources.tables import literal_table
@@ -169,6 +170,32 @@ def test_a_constant_term_and_a_group_without_cases_do_not_break_the_fit(spark):
     cells = literal_table(spark, [(0, 0.0, 1000, 10), (1, 0.0, 100, 0)], CELLS)
     fit = fit_poisson(cells, {"intercept": F.lit(1), "x": F.col("x"), "z": F.col("z")})
     assert np.exp(fit.coefficients[:2]) == pytest.approx([0.01, 0], abs=1e-9)
+    assert fit.identified.tolist() == [True, False, False]
+
+
+def test_terms_without_data_and_fits_without_an_end_are_null(spark, monkeypatch):
+    cells = literal_table(spark, [(0, 0.0, 1000, 10), (1, 0.0, 100, 5)], CELLS)
+    terms = {"intercept": F.lit(1), "x": F.col("x"), "twin": 2 * F.col("x"), "z": F.col("z")}
+    intercept, *others = coefficient_table(spark, terms, fit_poisson(cells, terms)).collect()
+    assert intercept.rate_ratio == pytest.approx(0.01)
+    assert [row[1:] for row in others] == [(None, None)] * 3
+
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        assert not fit_poisson(cells, terms).is_defined
+
+
+def test_self_controlled_ratio_equals_a_model_with_a_term_per_person(spark, larger_sample, empty):
+    rows = run_sql(larger_sample, definition("analysis_panel")).to_pandas()
+    rows = rows[rows.groupby("enrolid").overdose_case.transform("sum") > 0]
+    design = main_design(rows)[["own", "household", "year"]]
+    with_people = design.join(pd.get_dummies(rows.enrolid))
+    coefficients, covariance, _ = reweighted_least_squares(with_people, rows.overdose_case)
+    result = adjusted.self_controlled_rate_ratio(spark, larger_sample)
+    found = assert_estimates(result, design, coefficients[:3], covariance[:3, :3])
+    used = rows.enrolid.nunique(), rows.overdose_case.sum()
+    assert set(zip(found.n_people, found.n_overdose)) == {used}
+    assert adjusted.self_controlled_rate_ratio(spark, empty).first()[1:] == (None, None, 0, 0)
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,6 @@
 """The properties of physical plans on which running at scale depends."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -13,6 +12,7 @@ from kinrisk.operators.people import exclude_cohort, restrict_to_cohort
 from kinrisk.operators.person_years import merge_masks
 from kinrisk.plans.study import Study
 from kinrisk.sources.scratch import materialize
+from tests.plans import plan_of, session_settings
 
 PANEL_JOBS = [
     "exposure_panel",
@@ -31,25 +31,12 @@ RATE_JOBS = [
     "dea_class_rates",
     "event_anchored_exposure",
     "bootstrap_rate_ratio",
+    "emergency_inpatient_rates",
+    "negative_control_rates",
+    "dose_timeline",
 ]
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture(autouse=True)
 def as_if_tables_were_large(spark):
     settings = {
@@ -85,6 +72,13 @@ def test_neither_arm_passes_through_a_single_task(spark, sample):
         assert "SinglePartition" not in plan_of(counts)
 
 
+@pytest.mark.parametrize("name", ["event_anchored_exposure", "case_crossover"])
+def test_only_the_fills_of_case_households_are_shuffled(spark, sample, name):
+    plan = plan_of(jobs()[name](spark, sample))
+    below_first_shuffle = plan[plan.rindex("Exchange hash", 0, plan.index("rx_claims")) :]
+    assert re.search(r"BroadcastHashJoin .*wanted_efamid.*LeftSemi", below_first_shuffle)
+
+
 def test_only_a_table_of_small_known_size_is_broadcast(spark):
     def plan_with(size):
         return plan_of(spark.range(10).join(frames.broadcast_if_small(spark.range(size)), "id"))

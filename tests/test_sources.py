@@ -9,32 +9,22 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from kinrisk.operators.claims import flatten_periods, nest_by_period
+from kinrisk.operators.claims import flatten_periods, nest_by_period, with_record_part
 from kinrisk.plans import deliveries
 from kinrisk.plans.code_sets import load_opioid_dictionary
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
 from kinrisk.sources.code_tables import read_code_table, write_code_table
 from kinrisk.sources.scratch import materialize, shared_folder
-from kinrisk.sources.sqlite_shards import ingest_shards
+from kinrisk.sources.sqlite_shards import ingest_shards, mirror_shards, read_shards
 from kinrisk.sources.stages import write_claims
 from kinrisk.sources.tables import InputError, literal_table, read_claims, read_table
 from tests.faults import Stop, stop_before_publishing
-from tests.made_up import OPIOID
+from tests.made_up import CLAIM_COLUMNS, OPIOID, write_database
 
 # Made-up claims as they lie in a delivered database.
 FULL_CLAIM = (2**62 + 1, "00012 ", 11354, 2, 30, 1.5, -60.0, 0, -1)
 NULL_CLAIM = (None,) * 9
-CLAIM_COLUMNS = "enrolid ndcnum svcdate month daysupp qty metqty refill pddate".split()
-
-
-def write_database(path, tables, columns=CLAIM_COLUMNS):
-    with closing(sqlite3.connect(path)) as database, database:
-        for table, rows in tables.items():
-            database.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
-            database.executemany(
-                f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", rows
-            )
 
 
 def numbered_claims(count):
@@ -122,6 +112,44 @@ def test_a_table_without_a_required_column_is_refused(spark, tmp_path):
         ingest_shards(spark, str(tmp_path), str(tmp_path / "claims"))
 
 
+def test_table_names_match_in_any_case(spark, tmp_path):
+    write_database(tmp_path / "A.DB", {"RX_CORE_CCAE_09": [FULL_CLAIM]})
+    (row,) = ingest_shards(spark, str(tmp_path), str(tmp_path / "claims")).collect()
+    assert (row.source, row.year) == ("ccae", 2009)
+
+
+@pytest.mark.parametrize("name", ["rx_core_ccae_2009", "rx_core_09", "old_rx_core_ccae_09"])
+def test_a_table_with_a_nearly_right_name_is_refused(spark, tmp_path, name):
+    write_database(tmp_path / "a.db", {name: [FULL_CLAIM]})
+    with pytest.raises(InputError, match=f"{name} in .* is no table rx_core_SOURCE_YY"):
+        ingest_shards(spark, str(tmp_path), str(tmp_path / "claims"))
+
+
+def test_a_changed_database_is_refused_by_its_load_and_starts_a_new_mirror(spark, tmp_path):
+    write_database(tmp_path / "a.db", {"rx_core_ccae_01": [FULL_CLAIM]})
+    first = mirror_shards(spark, str(tmp_path), str(tmp_path / "loads"))
+    assert mirror_shards(spark, str(tmp_path), str(tmp_path / "loads")) == first
+    write_database(tmp_path / "a.db", {"rx_core_mdcr_01": [FULL_CLAIM]})
+    with pytest.raises(InputError, match="changed since"):
+        ingest_shards(spark, str(tmp_path), first)
+    second = mirror_shards(spark, str(tmp_path), str(tmp_path / "loads"))
+    assert ingest_shards(spark, str(tmp_path), second).count() == 2
+
+
+def test_an_executor_that_sees_another_file_says_so(spark, tmp_path):
+    write_database(tmp_path / "a.db", {"rx_core_ccae_01": [FULL_CLAIM]})
+    planned = read_shards(spark, [tmp_path / "a.db"], "rx_claims", rows_per_task=10)
+    (tmp_path / "a.db").write_bytes(b"")
+    with pytest.raises(Exception, match="mount its volume everywhere"):
+        planned.collect()
+
+
+def test_a_missing_column_stops_any_job(spark, tmp_path):
+    spark.range(1).toDF("enrolid").write.parquet(str(tmp_path / "rx_claims.parquet"))
+    with pytest.raises(InputError, match="rx_claims lacks column svcdate"):
+        deliveries.misfiled_fills(spark, str(tmp_path))
+
+
 def test_chosen_years_are_read_from_their_folders_only(spark, awkward, tmp_path):
     claims, store = read_table(spark, awkward, "rx_claims"), str(tmp_path / "claims")
     write_claims(claims, store)
@@ -137,12 +165,18 @@ def test_nested_fills_unpack_without_loss(spark, awkward):
     assert Counter(unpacked.select(fills.columns).collect()) == Counter(fills.collect())
 
 
-def test_a_key_with_too_many_fills_is_spread_over_several_records(spark):
-    rows = [(1, None, 30)] * 1000 + [(1, 2, days) for days in range(100)]
-    fills = literal_table(spark, rows, "efamid bigint, month int, daysupp int")
-    nested = nest_by_period(fills, ["efamid", "month"], max_fills=100)
-    assert Counter(row.month for row in nested.collect()) == {None: 10, 2: 1}
-    assert Counter(flatten_periods(nested).collect()) == Counter(rows)
+@pytest.mark.parametrize("split", [False, True])
+def test_a_hot_key_nests_alike_under_any_partitioning(spark, split):
+    columns = "IF(id % 3 = 0, 7, id % 500) AS efamid", "int(NULL) AS month", "id % 1000 AS daysupp"
+    fills, keys = spark.range(60_000).selectExpr(*columns), ["efamid", "month"]
+    if split:
+        fills, keys = with_record_part(fills, 4), [*keys, "part"]
+    nested, other = (nest_by_period(fills.repartition(n), keys).sort(*keys) for n in (2, 7))
+    records = nested.collect()
+    assert records == other.collect() and len({row[: len(keys)] for row in records}) == len(records)
+    assert sum(row.efamid == 7 for row in records) == (4 if split else 1)
+    unpacked = flatten_periods(nested).select(fills.columns)
+    assert Counter(unpacked.collect()) == Counter(fills.collect())
 
 
 def test_quarantined_enrollees_keep_their_raw_text(spark, awkward, tmp_path):

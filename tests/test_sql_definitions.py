@@ -14,6 +14,7 @@ from tests.made_up import awkward_tables, day, write_tables
 RESULTS = {
     "study_run": "pooled_counts",
     "extract_fills": "opioid_fills",
+    "results_from_store": "reported_rates",
     "merge_late_claims": "fill_months",
     "collapse_enrollment": "enrollment_spells",
     "extend_enrollment_spells": "enrollment_spells",
@@ -34,6 +35,9 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "monthly_volume",
     "merge_late_claims",
     "backfill_added_codes",
+    "negative_control_rates",
+    "net_reversed_fills",
+    "repair_drug_codes",
 ]
 CASES = [(name, tables) for name in DEFINED for tables in ("sample", "awkward")]
 CASES += [(name, "empty") for name in SENSITIVE_TO_EMPTY_INPUT]

@@ -6,8 +6,10 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinrisk.operators import events, incremental
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.events import unify_encounters
 from kinrisk.plans import outcomes, prescriptions
@@ -154,6 +156,39 @@ def test_a_late_visit_withdraws_the_case_whose_washout_it_breaks(feed):
         assert [row.admdate for row in feed.incident_events().result().collect()] == [seen]
 
 
+@pytest.mark.parametrize(
+    ("job", "module", "step", "table"),
+    [
+        (Feed.episodes, incremental, "merge_condensed", "rx_claims"),
+        (Feed.incident_events, events, "event_gaps", "outpatient_visits"),
+        (Feed.exposed_overdoses, overdoses, "_pairs", "rx_claims"),
+    ],
+)
+def test_one_late_row_brings_up_only_its_own_household(feed, monkeypatch, job, module, step, table):
+    def records(people, date):
+        visit = {"dx": "E8500", "svcdate": day(date)}
+        return {
+            "rx_claims": [fill(person.enrolid, date) for person in people],
+            "outpatient_visits": [visit | {"new_enrolid": person.new_enrolid} for person in people],
+        }
+
+    everybody = feed.inputs.table("crosswalk").collect()
+    feed.deliver(**records(everybody, "2010-03-20"))
+    job(feed).result()
+
+    households, real = set(), getattr(module, step)
+
+    def watched(*arguments):
+        for rows in filter(lambda argument: isinstance(argument, DataFrame), arguments):
+            households.update(row.enrolid // 100 for row in rows.collect())
+        return real(*arguments)
+
+    monkeypatch.setattr(module, step, watched)
+    feed.deliver(**{table: records(everybody[:1], "2010-03-01")[table]})
+    job(feed).result()
+    assert households == {everybody[0].enrolid // 100}
+
+
 def test_a_stream_with_an_interval_keeps_running_and_stays_readable(feed):
     live = feed.household_exposure(every="100 milliseconds")
     try:

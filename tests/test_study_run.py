@@ -1,20 +1,33 @@
 """Saving, resuming and checking a whole study run."""
 
 import json
+import os
+from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from kinrisk.config import PROTOCOL
-from kinrisk.operators import arms, people
-from kinrisk.plans import study
+from kinrisk.operators import people
+from kinrisk.plans import publication, rates, study
 from kinrisk.plans.sql import definition
+from kinrisk.plans.worksheets import case_attrition
 from kinrisk.sources import files
+from kinrisk.sources.catalog import Catalog
 from kinrisk.sources.tables import InputError
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.faults import Stop, stop_before_publishing
-from tests.made_up import OPIOID, fill, write_records, write_tables
+from tests.made_up import (
+    CLAIM_COLUMNS,
+    OPIOID,
+    awkward_tables,
+    day,
+    fill,
+    write_database,
+    write_records,
+    write_tables,
+)
 
 
 def attempts(output):
@@ -35,7 +48,7 @@ def test_a_stopped_run_reuses_finished_stages_and_redoes_the_rest(spark, awkward
     assert_matches_sql(resumed, awkward, definition("pooled_counts"))
     made = attempts(tmp_path)
     assert made.pop("case_panel") == 2
-    assert set(made.values()) == {1} and len(made) == 9
+    assert set(made.values()) == {1} and len(made) == 10
 
 
 def test_other_settings_redo_only_the_stages_that_depend_on_them(spark, awkward, tmp_path):
@@ -43,7 +56,9 @@ def test_other_settings_redo_only_the_stages_that_depend_on_them(spark, awkward,
     runs = [study.background_counts(spark, awkward, str(tmp_path), c) for c in (PROTOCOL, longer)]
     exposed = [sum(row.n for row in run.where("prior_opioid = 1").collect()) for run in runs]
     assert exposed[0] < exposed[1]
-    assert attempts(tmp_path) == {"cohort_enrollment": 1, "background_counts": 2}
+    assert attempts(tmp_path) == {
+        "cohort_enrollment": 1, "background_spells": 1, "background_counts": 2
+    }
 
 
 def test_a_rerun_stores_no_fill_twice_and_notices_new_claims(spark, tmp_path):
@@ -97,8 +112,67 @@ def test_an_absent_table_is_named(spark, tmp_path):
         study.study_run(spark, str(tmp_path))
 
 
-def test_overlapping_arms_are_not_pooled(spark, awkward, monkeypatch):
-    monkeypatch.setattr(people, "exclude_cohort", lambda spells, cohort: spells)
-    monkeypatch.setattr(arms, "pool_arms", pytest.fail)
+def test_a_background_saved_with_cohort_members_is_not_pooled(
+    spark, awkward, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as faulty:
+        faulty.setattr(people, "exclude_cohort", lambda spells, cohort: spells)
+        study.background_counts(spark, awkward, str(tmp_path))
     with pytest.raises(study.ArmsOverlapError):
-        study.Study(spark, awkward, save=["cohort_enrollment"]).pooled_counts()
+        study.Study(spark, awkward, str(tmp_path)).pooled_counts()
+
+
+def test_a_replaced_partition_file_of_equal_size_is_noticed(spark, tmp_path):
+    write_records(tmp_path / "opioid_code_lists.parquet", "opioid_code_lists", [{"ndcnum": OPIOID}])
+    part = tmp_path / "rx_claims.parquet/year=2010/part.parquet"
+    for person in (101, 102):
+        write_records(part, "rx_claims", [fill(person, "2010-01-05")])
+        os.utime(part, (person, person))
+        fills = study.Study(spark, str(tmp_path), str(tmp_path / "out")).fills()
+        assert [row.enrolid for row in fills.collect()] == [person]
+
+
+def test_later_jobs_work_from_the_store_once_the_claims_are_archived(spark, awkward, tmp_path):
+    folder, store = write_tables(tmp_path / "in", awkward_tables()), str(tmp_path / "store")
+    study.extract_fills(spark, folder, store)
+    (tmp_path / "in/rx_claims.parquet").unlink()
+
+    results = publication.results_from_store(spark, folder, store)
+    assert_matches_sql(results, awkward, definition("reported_rates"))
+    assert_matches_sql(study.case_counts(spark, folder, store), awkward, definition("case_counts"))
+    ratio = rates.stratified_rate_ratio(spark, Catalog(folder, store))
+    assert_matches_sql(ratio, awkward, definition("stratified_rate_ratio"))
+    assert all("store/analysis_years" in path for path in ratio.inputFiles())
+
+    other = rates.stratified_rate_ratio(
+        spark, Catalog(folder, store), replace(PROTOCOL, washout_days=9)
+    )
+    assert not any("analysis_years" in path for path in other.inputFiles())
+
+
+def test_a_study_runs_from_databases_across_a_stop(spark, awkward, tmp_path):
+    tables, shards = awkward_tables(), defaultdict(list)
+    for claim in tables.pop("rx_claims"):
+        days = {n: (claim[n] - day("1970-01-01")).days for n in ("svcdate", "pddate") if claim[n]}
+        name = f"rx_core_{claim['source']}_{claim['year'] % 100:02}"
+        shards[name].append([(claim | days)[column] for column in CLAIM_COLUMNS])
+    folder, output = write_tables(tmp_path, tables), tmp_path / "out"
+    (tmp_path / "databases").mkdir()
+    for name, rows in shards.items():
+        write_database(tmp_path / f"databases/{name[-2:]}.db", {name: rows})
+
+    with stop_before_publishing("pooled_counts"), pytest.raises(Stop):
+        publication.study_from_databases(spark, folder, str(output))
+    report = publication.study_from_databases(spark, folder, str(output))
+    assert_matches_sql(report, awkward, definition("yearly_report"))
+    strata = pq.read_table(saved_data(output / "pooled_counts"))
+    assert_same_table(strata, run_sql(awkward, definition("pooled_counts")))
+    assert [name for name, n in attempts(output).items() if n > 1] == ["pooled_counts"]
+
+
+def test_attrition_accounts_for_cases_in_too_small_households(spark, awkward):
+    config = replace(PROTOCOL, min_household_size=2)
+    fates = case_attrition(spark, awkward, config).groupBy("fate").sum("n_case_months").collect()
+    cases = study.case_panel(spark, awkward, config=config).where("overdose_case = 1")
+    assert dict(fates)["counted"] == cases.select("enrolid", "first_date").distinct().count()
+    assert dict(fates)["household_too_small"] > 0

@@ -6,10 +6,11 @@ from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import incremental
 from kinrisk.operators.person_years import person_months
 from kinrisk.plans import updates
+from kinrisk.plans.inputs import Inputs
 from kinrisk.plans.sql import definition
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.faults import Stop, stop_before_publishing
-from tests.made_up import OPIOID, day, fill, write_tables
+from tests.made_up import OPIOID, awkward_tables, day, fill, write_tables
 
 JOBS = {
     "fill_months": updates.merge_late_claims,
@@ -17,42 +18,55 @@ JOBS = {
 }
 
 
+def delivered(folder, *years):
+    """The made-up tables with only these delivery years. Those of 2011 stand in for 2021."""
+    tables = awkward_tables(n_households=25)
+    for name in ("rx_claims", "enrollment_detail"):
+        rows = (row | {"year": 2021} if row["year"] == 2011 else row for row in tables[name])
+        tables[name] = [row for row in rows if row["year"] in years]
+    return write_tables(folder / "-".join(map(str, years)), tables)
+
+
 @pytest.mark.parametrize("table", JOBS)
-def test_a_stopped_merge_leaves_the_old_table_and_finishes_on_restart(
-    spark, awkward, tmp_path, table
-):
+def test_each_arriving_year_is_applied_once_across_stops(spark, tmp_path, table):
     def run(*years):
-        return JOBS[table](spark, awkward, str(tmp_path), delivery_years=years)
+        folder = delivered(tmp_path, *range(2001, 2010), *range(2012, 2019), *years)
+        stored = JOBS[table](spark, folder, str(tmp_path / "out"))
+        assert_matches_sql(stored, folder, definition(table))
+        return set(stored.inputFiles())
 
-    before = run(2010).toArrow()
+    before = run()
     with stop_before_publishing("0000000002"), pytest.raises(Stop):
-        run(2010, 2020)
-    assert_same_table(run(2010).toArrow(), before)
-
-    finished = run(2010, 2020)
-    assert_matches_sql(finished, awkward, definition(table))
-    assert set(run(2010, 2020).inputFiles()) == set(finished.inputFiles())
+        run(2019)
+    assert run() == before
+    run(2019)
+    run(2019, 2020, 2021)
+    assert run(2019, 2020, 2021, 2010) == run(2019, 2020, 2021, 2010)
 
 
 def test_a_late_claim_rewrites_only_its_own_year(spark, tmp_path):
     claims = [fill(101, "2005-03-01"), fill(101, "2018-12-01"), fill(101, "2018-12-20", year=2019)]
-    tables = {"rx_claims": claims, "opioid_code_lists": [{"ndcnum": OPIOID, "list_name": "A"}]}
-    folder, output = write_tables(tmp_path / "in", tables), str(tmp_path / "out")
-    before = updates.merge_late_claims(spark, folder, output, delivery_years=[2018])
-    after = updates.merge_late_claims(spark, folder, output)
+    lists, output = [{"ndcnum": OPIOID, "list_name": "A"}], str(tmp_path / "out")
+    folders = [
+        write_tables(tmp_path / str(n), {"rx_claims": claims[:n], "opioid_code_lists": lists})
+        for n in (2, 3)
+    ]
+    before, after = (updates.merge_late_claims(spark, folder, output) for folder in folders)
     (untouched,) = set(before.inputFiles()) & set(after.inputFiles())
-    (unused,) = incremental.fill_month_table(spark, f"{output}/fill_months").unused_folders()
+    codes = Inputs(spark, folders[0]).opioid_codes
+    (unused,) = incremental.fill_month_table(spark, f"{output}/fill_months", codes).unused_folders()
     assert "year=2005" in untouched and unused.endswith("year=2018")
     assert not any(unused in path for path in after.inputFiles())
     assert max(after.collect()) == (101, day("2018-12-01"), 2, 20, day("2018-12-20"), 2018, 2019)
 
 
-def test_regrouping_the_years_of_applied_deliveries_counts_nothing_twice(spark, awkward, tmp_path):
-    updates.merge_late_claims(spark, awkward, str(tmp_path), delivery_years=[2010, 2017])
-    regrouped = updates.merge_late_claims(
-        spark, awkward, str(tmp_path), delivery_years=[2012, 2020]
-    )
-    assert_matches_sql(regrouped, awkward, definition("fill_months"))
+def test_population_sketches_are_extended_from_one_new_delivery(spark, tmp_path):
+    output, earlier = str(tmp_path / "out"), range(2001, 2020)
+    updates.approx_exposed_population(spark, delivered(tmp_path, *earlier), output)
+    extended = updates.approx_exposed_population(spark, delivered(tmp_path, 2020), output)
+    at_once = updates.approx_exposed_population(spark, delivered(tmp_path, *earlier, 2020))
+    assert_same_table(extended.toArrow(), at_once.toArrow())
+    assert all(output in path for path in extended.inputFiles())
 
 
 def test_a_late_record_unites_spells_that_ended_in_different_years(spark, tmp_path):
@@ -68,7 +82,10 @@ def test_a_late_record_unites_spells_that_ended_in_different_years(spark, tmp_pa
 
 
 def test_the_backfilled_store_equals_a_fresh_build_and_stays_as_it_is(spark, awkward, tmp_path):
-    assert not updates.backfill_added_codes(spark, awkward, str(tmp_path)).isEmpty()
+    with stop_before_publishing("exposure_flags/log/0000000002"), pytest.raises(Stop):
+        updates.backfill_added_codes(spark, awkward, str(tmp_path))
+    report = updates.backfill_added_codes(spark, awkward, str(tmp_path))
+    assert_matches_sql(report, awkward, definition("backfill_added_codes"))
     table = incremental.exposure_table(spark, f"{tmp_path}/exposure_flags", PROTOCOL.calendar, 30)
     stored = table.read()
     flags = "enrolid, first_date, prior_opioid AS own, prior_opioid_fam_expose AS fam"
@@ -77,7 +94,8 @@ def test_the_backfilled_store_equals_a_fresh_build_and_stays_as_it_is(spark, awk
         person_months(stored).select("enrolid", "first_date", "own", "fam"), awkward, fresh
     )
 
-    assert updates.backfill_added_codes(spark, awkward, str(tmp_path)).isEmpty()
+    again = updates.backfill_added_codes(spark, awkward, str(tmp_path))
+    assert not again.isEmpty() and sorted(again.collect()) == sorted(report.collect())
     assert set(table.read().inputFiles()) == set(stored.inputFiles())
 
 
