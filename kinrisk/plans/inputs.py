@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from kinrisk import conditions
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import covariates, dose, enrollment, events, exposure, panel, supply
-from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes, union_code_lists
+from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes
 from kinrisk.operators.frames import lookup, stack, union_sources
 from kinrisk.operators.person_years import person_months
 from kinrisk.sources.catalog import Catalog, Folder
@@ -149,7 +149,7 @@ class Inputs:
         """The masks of some drug classes; on request of own opioids too, in one scan."""
         drugs = self.table("drug_dictionary")
         if with_opioids:
-            opioids = union_code_lists(self.opioid_codes).withColumn("thercls", F.lit(exposure.OWN))
+            opioids = self.opioid_codes.withColumn("thercls", F.lit(exposure.OWN))
             drugs, classes = stack([drugs, opioids]), (*classes, exposure.OWN)
         calendar, days = self.config.calendar, self.config.lookback_days
         return covariates.drug_class_masks(self.table("rx_claims"), drugs, calendar, classes, days)
