@@ -7,6 +7,8 @@ empty tables have the results that the stage's operator documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from kinrisk.llm.mixing import mix_sources
 from kinrisk.llm.packing import pack_documents
 from kinrisk.llm.privacy import sanitize
 from kinrisk.llm.queries import read_corpus
-from kinrisk.sources.scratch import materialize
+from kinrisk.sources.stages import Stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each is saved as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is written as Parquet and reread by the next.
+
+    The stages lie in ``output``, by default a new folder under ``spark.checkpoint.dir``. Another
+    run on the same output and unchanged documents resumes after the last finished stage.
+    """
+    docs, saved, done = read_corpus(spark, sf_dir), Stages(spark, sf_dir, output), []
+    for name, stage in STAGES:
+        build = partial(stage, spark, docs, sf_dir)
+        docs = saved.checkpoint(name, build, ["documents"], {"after": done})
+        done = [*done, name]
     return docs
