@@ -44,8 +44,10 @@ def test_planted_cases_meet_their_stage(spark, sample):
     assert_passes_through(kept["mixing"])
 
 
-def test_an_empty_corpus_runs_through(spark, sample, tmp_path):
+def test_an_empty_corpus_runs_through_and_a_rerun_repeats_no_stage(spark, sample, tmp_path):
     read_corpus(spark, sample).where(F.lit(False)).write.parquet(
         str(tmp_path / "documents.parquet")
     )
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+    assert len(list(tmp_path.glob("out/*/*/_SUCCESS"))) == len(corpus_pipeline.STAGES)
