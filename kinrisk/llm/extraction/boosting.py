@@ -45,8 +45,8 @@ class BoostedTrees:
 def fit_boosted_trees(
     features: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 60,
-    depth: int = 5,
+    n_trees: int = 80,
+    depth: int = 6,
     learning_rate: float = 0.4,
     rows_per_tree: int = 8000,
 ) -> BoostedTrees:

@@ -47,6 +47,7 @@ class _Page:
         self._habit = chance.choice(["semantic", "semantic", "named", "anonymous"])
         self._typical_words = chance.choice([3, 10, 30, 30, 60])
         self._paragraph_tag = chance.choice(["p"] * 8 + ["div", ""])
+        self._variety = chance.choice([0, 0.15, 0.15, 0.8])
 
     def compose(self) -> str:
         if self._happens(0.05):
@@ -57,8 +58,9 @@ class _Page:
         columns = [self._maybe_part("column", column), self._some(0.5, self._sidebar)]
         self._chance.shuffle(columns)
         middle = self._maybe_part("wrapper", "".join(columns))
-        if self._happens(0.05):
-            middle = f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        if self._happens(0.08):
+            rows = self._links(1), "<td>".join(columns), self._blurb(12)
+            return f"<table><tr><td>{'<tr><td>'.join(rows[: self._chance.randint(2, 3)])}</table>"
         top = self._some(0.65, self._masthead, self._menu) + self._some(
             0.3, self._notice, self._advert
         )
@@ -69,12 +71,14 @@ class _Page:
     def _article(self) -> str:
         title = self._some(0.85, self._title) + self._some(0.15, self._byline)
         head = self._part("heading", title) if self._happens(0.2) else title
-        body = self._part("body", self._body()) if self._happens(0.3) else self._body()
+        marked_body = self._happens(0.35)
+        body = self._part("body", self._body()) if marked_body else self._body()
         extras = self._some(0.08, self._related, self._byline, self._form, self._comments)
-        return self._part("article", head + body + extras)
+        whole = "wrapper" if marked_body and self._happens(0.3) else "article"
+        return self._part(whole, head + body + extras)
 
     def _title(self) -> str:
-        return self._content("h1", 7)
+        return self._content("h1" if self._happens(0.9) else "h2", 7)
 
     def _body(self) -> str:
         def section() -> str:
@@ -87,30 +91,35 @@ class _Page:
 
     def _block(self) -> str:
         def row() -> str:
-            return f"<tr>{self._content('td', 2)}{self._content('td', 2)}</tr>"
+            return f"<tr>{self._repeat(2, lambda: self._content('td', 5))}</tr>"
 
+        box = self._chance.choice(["blockquote", "section", "div"])
         specials = [
             lambda: self._content(self._chance.choice(["h2", "h3"]), 5),
-            lambda: self._content(self._chance.choice(["blockquote", "pre"]), 20),
-            lambda: f"<blockquote>{self._content('p', 20)}</blockquote>",
-            lambda: f"<ul>{self._repeat(3, lambda: self._content('li', 8))}</ul>",
-            lambda: f"<table>{self._repeat(2, row)}</table>",
+            lambda: self._content("pre", 20),
+            lambda: f"<{box}>{self._content('p', 20)}</{box}>",
+            lambda: self._content(box, 20),
+            lambda: f"<ul>{self._repeat(2, lambda: self._content('li', 10))}</ul>",
+            lambda: f"<table>{self._repeat(1, row)}</table>",
             lambda: f"<figure><img>{self._content('figcaption', 8)}</figure>",
         ]
-        paragraph = self._content(self._paragraph_tag, self._typical_words)
-        special = self._some(0.15, self._chance.choice(specials))
-        return paragraph + special + self._some(
-            0.015, self._advert, self._related, self._hidden, self._notice, self._form
-        )
+        if self._happens(self._variety):
+            block = self._chance.choice(specials)()
+        else:
+            block = self._content(self._paragraph_tag, self._typical_words)
+        inserts = self._advert, self._related, self._hidden, self._notice, self._form
+        return block + self._some(0.015, *inserts)
 
     def _content(self, tag: str, typical_words: int) -> str:
         words = self._text(typical_words).split()
         self.main_text.append(" ".join(words))
-        if len(words) > 3 and self._happens(0.3):
-            inline, at = self._chance.choice(["a", "a", "b", "em"]), self._chance.randrange(
-                len(words) - 2
+        if self._happens(0.3):
+            inline, first = self._chance.choice("aabi"), self._chance.randrange(len(words))
+            first, last = (0, -1) if self._happens(0.25) else (
+                first, min(first + 2, len(words) - 1)
             )
-            words[at : at + 2] = [f"<{inline}>{words[at]}", f"{words[at + 1]}</{inline}>"]
+            words[first] = f"<{inline}>{words[first]}"
+            words[last] += f"</{inline}>"
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
 
     def _menu(self) -> str:

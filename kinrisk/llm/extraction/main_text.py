@@ -20,7 +20,7 @@ _PAGES_AT_ONCE = 128
 
 
 def fit_extractor(
-    examples: Iterable[tuple[str, str]] | None = None, max_pages: int = 1500
+    examples: Iterable[tuple[str, str]] | None = None, max_pages: int = 2500
 ) -> BoostedTrees:
     """Learn whether a node holds main text from at most ``max_pages`` labelled pages.
 
