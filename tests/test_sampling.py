@@ -8,7 +8,7 @@ import pytest
 from kinrisk.operators import sampling, sketches
 from kinrisk.operators.claims import limit_per_shard
 from kinrisk.operators.quantiles import exact_quantiles
-from kinrisk.plans import deliveries, prescriptions, rates
+from kinrisk.plans import deliveries, prescriptions, rates, updates
 from kinrisk.plans.sql import definition
 from kinrisk.sources.tables import literal_table
 from tests.comparison import run_sql
@@ -136,7 +136,7 @@ def test_approximate_quantiles_are_real_doses_of_nearly_the_right_rank(spark, re
 
 def test_population_estimates_are_close_to_exact_counts(spark, larger_sample):
     fills = table(larger_sample, "opioid_fills").dropna(subset="enrolid")
-    rows = prescriptions.approx_exposed_population(spark, larger_sample).collect()
+    rows = updates.approx_exposed_population(spark, larger_sample).collect()
     assert {row.year: row.n_fills for row in rows} == fills.year.value_counts().to_dict()
     for row in rows:
         people = fills.enrolid[fills.year == row.year], fills.enrolid[fills.year <= row.year]
