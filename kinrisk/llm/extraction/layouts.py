@@ -41,6 +41,8 @@ def composed_pages(n_pages: int, seed: int = 0) -> Iterator[tuple[str, str]]:
 
 
 class _Page:
+    """Composes one page, and notes each block of the article as it writes it."""
+
     def __init__(self, chance: random.Random, words: list[str]) -> None:
         self.main_text: list[str] = []
         self._chance, self._words = chance, words
@@ -61,9 +63,8 @@ class _Page:
         if self._happens(0.08):
             rows = self._links(1), "<td>".join(columns), self._blurb(12)
             return f"<table><tr><td>{'<tr><td>'.join(rows[: self._chance.randint(2, 3)])}</table>"
-        top = self._some(0.65, self._masthead, self._menu) + self._some(
-            0.3, self._notice, self._advert
-        )
+        top = self._some(0.65, self._masthead, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._related, self._comments, self._advert, self._notice)
         page = self._maybe_part("wrapper", top + middle + bottom + self._some(0.85, self._footer))
         return f"<form>{page}</form>" if self._happens(0.02) else page
@@ -115,9 +116,9 @@ class _Page:
         self.main_text.append(" ".join(words))
         if self._happens(0.3):
             inline, first = self._chance.choice("aabi"), self._chance.randrange(len(words))
-            first, last = (0, -1) if self._happens(0.25) else (
-                first, min(first + 2, len(words) - 1)
-            )
+            last = min(first + 2, len(words) - 1)
+            if self._happens(0.25):
+                first, last = 0, -1
             words[first] = f"<{inline}>{words[first]}"
             words[last] += f"</{inline}>"
         return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
@@ -135,10 +136,8 @@ class _Page:
         return self._part("masthead", name.format(self._text(2)) + extras)
 
     def _footer(self) -> str:
-        return self._part(
-            "footer",
-            self._blurb(12) + self._some(0.4, lambda: self._links(2), lambda: self._blurb(25)),
-        )
+        notes = self._blurb(12) + self._some(0.4, lambda: self._links(2), lambda: self._blurb(25))
+        return self._part("footer", notes)
 
     def _sidebar(self) -> str:
         widgets = self._some(0.4, self._related, self._advert, self._form, lambda: self._blurb(30))
@@ -176,10 +175,8 @@ class _Page:
             return self._part("comment", author.format(self._text(2)) + said) if boxed else said
 
         boxed = self._habit == "anonymous" or self._happens(0.8)
-        thread = self._some(0.7, self._label) + self._repeat(3, comment) + self._some(
-            0.3, self._form
-        )
-        return self._part("comments", thread)
+        thread = self._some(0.7, self._label) + self._repeat(3, comment)
+        return self._part("comments", thread + self._some(0.3, self._form))
 
     def _byline(self) -> str:
         return self._part(
@@ -222,9 +219,8 @@ class _Page:
         return "".join(make() for _ in range(self._count(typical, 10)))
 
     def _text(self, typical_words: int) -> str:
-        return " ".join(
-            self._chance.choices(self._words, k=self._count(typical_words, 8 * typical_words))
-        )
+        n_words = self._count(typical_words, 8 * typical_words)
+        return " ".join(self._chance.choices(self._words, k=n_words))
 
     def _count(self, typical: int, most: int) -> int:
         return min(most, max(1, round(typical * self._chance.lognormvariate(0, 0.9))))

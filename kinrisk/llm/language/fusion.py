@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.llm.common.columns import bind, constant
+from kinrisk.llm.common.columns import bind, constant, named
 from kinrisk.llm.common.tables import attach, lookup_table, spare_name, with_fields
 from kinrisk.llm.language.model import UNKNOWN, LanguageModel
 from kinrisk.llm.language.origins import COUNTRY_SUFFIXES, domain_of, suffix_of
@@ -81,14 +81,13 @@ def _with_verdict(
     hosts = _count_hosts(scored, F.col(scores), declared, len(model.classes), evidence)
     claims, true_claims = hosts.agg(F.sum("claims"), F.sum("true_claims")).fillna(0).first()
     trust = (true_claims + DECLARED_SHARE * evidence.smoothing) / (claims + evidence.smoothing)
+    mistake = (1 - trust) / max(len(model.languages), 1)
     priors = _host_priors(hosts, model, evidence.smoothing)
     origins = lookup_table(priors.select("host", F.struct("counts", "base").alias(origin)))
 
     def posterior(own: Column) -> Column:
         def log_joint(prior: Column, at: Column) -> Column:
-            claim = F.when(declared == at, trust).otherwise(
-                (1 - trust) / max(len(model.languages), 1)
-            )
+            claim = F.when(declared == at, trust).otherwise(mistake)
             return F.get(own, at) + F.log(prior * claim)
 
         host = F.col(origin)
@@ -110,11 +109,8 @@ def _count_hosts(
     scored: DataFrame, scores: Column, declared: Column, n_classes: int, evidence: Evidence
 ) -> DataFrame:
     """Per host, the expected documents in each class and the true declarations, by text alone."""
-    rows = scored.select(
-        F.col(evidence.host).alias("host"), _softmax(scores).alias("counts"), declared.alias(
-            "claim"
-        )
-    )
+    facts = {"host": F.col(evidence.host), "counts": _softmax(scores), "claim": declared}
+    rows = scored.select(*named(facts))
     truth = F.get("counts", F.col("claim"))
     sums = _summed(n_classes), F.count(truth).alias("claims"), F.sum(truth).alias("true_claims")
     return materialize(rows.groupBy("host").agg(*sums))

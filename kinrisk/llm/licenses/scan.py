@@ -54,6 +54,7 @@ def scan_licenses(
 
     def finding(paragraph: Column, number: Column) -> Column:
         def judge(words: Column) -> Column:
+            # Without a cue word no feature is set, and the bias alone says unknown.
             has_features = F.exists(words, lambda word: word.isin(model.cue_words))
             return F.when(has_features, bind(_ngrams(words), lambda grams: classify(words, grams)))
 

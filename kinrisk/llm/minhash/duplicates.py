@@ -24,7 +24,9 @@ def find_near_duplicates(
     2. Each is posted under every pair of coordinate and value of its signature.
     3. The prefix lists are merged and the longest are skipped.
     4. Collisions are counted, and pairs that reach the match threshold are retained.
-    5. Those are confirmed on the full sets; only their texts are ever shuffled.
+    5. Their texts are fetched, and the links are confirmed on the full sets.
+
+    A group too crowded for one task skips step 4; it is thinned out exactly and confirmed in tiles.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of
     the class) and ``kept``. Other input columns are ignored.
@@ -52,9 +54,8 @@ def find_near_duplicates(
     originals = broadcast_if_few(distinct.where("n > 1").selectExpr("digest", "doc_id AS root"))
     copies = sketches.join(originals, "digest").select("doc_id", "root")
 
-    links = confirmed_links(
-        _candidates(rows, distinct, similarity, block_rows), similarity, block_rows
-    )
+    candidates = _candidates(rows, distinct, similarity, block_rows)
+    links = confirmed_links(candidates, similarity, block_rows)
     classes = connected_components(links.unionByName(copies)).toDF("doc_id", "component_id")
     return sketches.join(classes, "doc_id", "left").select(
         "doc_id",
@@ -71,11 +72,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
     special = lookup_table(verdicts.where("NOT kept OR count > 1"))
-    repeated = docs.join(special.where("kept"), "doc_id", "left_semi")
-    turn = spare_name(docs, "turn")
-    numbered = repeated.withColumn(
-        turn, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    )
+    repeated = docs.join(lookup_table(special.where("kept")), "doc_id", "left_semi")
+    turn, same_id = spare_name(docs, "turn"), Window.partitionBy("doc_id").orderBy("text")
+    numbered = repeated.withColumn(turn, F.row_number().over(same_id))
     single = docs.join(special, docs["doc_id"] == special["doc_id"], "left_anti")
     return single.unionByName(numbered.where(F.col(turn) == 1).drop(turn))
 
@@ -92,9 +91,8 @@ def _candidates(
     small = lookup_table(groups.join(crowded, "group", "left_anti"))
     retained = colliding(distinct.select("key", "signature").join(small, "key"), similarity)
     members = materialize(retained.distinct())
-    crowd = groups.join(crowded, "group").groupBy("key", "size").agg(
-        F.min("smallest").alias("smallest")
-    )
+    in_crowds = groups.join(crowded, "group")
+    crowd = in_crowds.groupBy("key", "size").agg(F.min("smallest").alias("smallest"))
     wanted = lookup_table(members.select("key").union(crowd.select("key")))
     texts = materialize(rows.join(wanted, "key", "left_semi").distinct())
     if not crowded.isEmpty():
