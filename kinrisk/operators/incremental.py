@@ -66,9 +66,8 @@ def extend_periods(
         table.commit([delivery], merge_condensed(periods, keys, gap_days))
         return
     arrived = materialize(periods)
-    since, until = F.date_sub(F.min("dtstart"), gap_days + 1), F.date_add(
-        F.max("dtend"), gap_days + 1
-    )
+    since = F.date_sub(F.min("dtstart"), gap_days + 1)
+    until = F.date_add(F.max("dtend"), gap_days + 1)
     reach = arrived.groupBy(*keys).agg(since.alias("since"), until.alias("until"))
     reach = broadcast_if_small(reach.alias("arrived"), count_rows=True)
     near = [*_same_key(keys), F.expr("dtend >= since AND dtstart <= until")]

@@ -93,7 +93,6 @@ def results_from_store(
         names = (job.__name__ for job in RATE_TABLES)
         return union_sources(dict(zip(names, tables, strict=True)), tag="analysis")
 
-    stages, used = Stages(spark, catalog, output or store), (
-        *CASE_TABLES, "deaths", "drug_dictionary"
-    )
+    used = (*CASE_TABLES, "deaths", "drug_dictionary")
+    stages = Stages(spark, catalog, output or store)
     return stages.checkpoint("results", results, used, asdict(config))

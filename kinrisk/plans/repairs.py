@@ -45,9 +45,9 @@ def net_reversed_fills(
 def repair_drug_codes(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Store all claims with repaired drug codes; count the opioids that exact matching misses."""
     inputs = Inputs(spark, folder)
-    repaired = Stages(spark, folder, output).checkpoint(
-        "repaired_claims", lambda: repairs.with_repaired_code(inputs.table("rx_claims")), [
-            "rx_claims"
-        ]
-    )
+
+    def repair() -> DataFrame:
+        return repairs.with_repaired_code(inputs.table("rx_claims"))
+
+    repaired = Stages(spark, folder, output).checkpoint("repaired_claims", repair, ["rx_claims"])
     return repairs.count_missed_claims(repaired, inputs.opioid_codes)
