@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.llm.common.tables import lookup_table
 from kinrisk.sources.scratch import materialize
 
 
@@ -30,8 +29,10 @@ def neighbourhoods(rows: DataFrame, tokens: Column, needed: Column) -> DataFrame
     """
     postings = rows.select("key", "size", needed.alias("needed"), F.explode(tokens).alias("token"))
     lengths = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
+    # The lists outnumber the documents, so they are never broadcast. Joining with saved tables lets
+    # adaptive execution split the partition of a hot token.
     ranked = (
-        postings.join(lookup_table(lengths), "token")
+        postings.join(materialize(lengths), "token")
         .groupBy("key", "size", "needed")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "token")))["token"].alias("shared"),
@@ -44,5 +45,5 @@ def neighbourhoods(rows: DataFrame, tokens: Column, needed: Column) -> DataFrame
     )
     leader = F.max(F.struct("centrality", "key"))["key"].alias("group")
     lists = posted.groupBy("token").agg(leader, F.count("*").alias("length")).where("length > 1")
-    merged = posted.join(lookup_table(lists), "token").select("group", "key", "size")
+    merged = posted.join(materialize(lists), "token").select("group", "key", "size")
     return materialize(merged.distinct())
