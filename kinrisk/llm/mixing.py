@@ -112,4 +112,4 @@ def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
     crossed = F.floor(offset + (n_before + 1) * fraction) - F.floor(offset + n_before * fraction)
     copies = (F.floor(rate) + crossed).alias("copies")
     drawn = attach(lined_up, targets, {"source": F.col("source")})
-    return lookup_table(drawn.select(*identity, "size", "source_size", "target", copies))
+    return materialize(drawn.select(*identity, "size", "source_size", "target", copies))
