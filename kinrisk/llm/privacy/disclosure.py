@@ -76,7 +76,7 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePoli
     pairs = materialize(_cooccurrences(holders, policy.min_contexts))
     terms = texts.select(F.explode(distinct_terms(F.col("text"))).alias("term"))
     frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    paired = frequencies.join(lookup_table(pairs.select("term").distinct()), "term", "left_semi")
+    paired = frequencies.join(pairs.select("term").distinct(), "term")
 
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
