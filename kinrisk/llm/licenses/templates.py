@@ -163,7 +163,7 @@ GRANTS = (
 
 # Made-up sentences that use the vocabulary of licences without granting one.
 LOOKALIKES = (
-    "She lost her driver's license under the seat.",
+    "She lost her boating license under the seat.",
     "Researchers at MIT released a new study.",
     "The report was published under the name of a professor at MIT.",
     "The Apache helicopter was released under heavy fire.",
