@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinrisk.cli import jobs, main
+from tests.made_up import OPIOID, fill, write_database, write_records
 
 
 def test_help_describes_every_job(capsys):
@@ -50,3 +51,21 @@ def test_a_broken_table_ends_the_run_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["study_attrition", str(tmp_path)])
     assert "spells lacks column dtstart" in capsys.readouterr().err
+
+
+def test_a_stream_job_catches_up_on_each_run(awkward, tmp_path, capsys):
+    for number, (date, kind) in enumerate([("2010-01-01", "acute"), ("2010-02-01", "chronic")]):
+        write_records(tmp_path / f"rx_claims/{number}.parquet", "rx_claims", [fill(101, date)])
+        options = ["--output", str(tmp_path / "out"), "--set", f"landing={tmp_path}"]
+        main(["stream_fill_episodes", awkward, *options])
+        assert kind in capsys.readouterr().out
+
+
+def test_a_job_reads_claims_from_where_their_databases_were_loaded(awkward, tmp_path, capsys):
+    claim = (424242, OPIOID, 14610, 1, 10, 1.0, 20.0, 0, 14610)
+    write_database(tmp_path / "a.db", {"rx_core_ccae_10": [claim]})
+    options = ["--output", str(tmp_path), "--set", f"databases={tmp_path}"]
+    main(["ingest_claim_shards", awkward, *options])
+    capsys.readouterr()
+    main(["fill_episodes", awkward, "--loaded", f"rx_claims={tmp_path}/rx_claims"])
+    assert "424242" in capsys.readouterr().out
