@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 from kinrisk.llm.common.batches import list_array, matrix
 from kinrisk.llm.common.components import local_components, smallest_per_label
 from kinrisk.llm.common.tables import with_position
+from kinrisk.sources.scratch import materialize
 
 HASH_BITS = 64
+# Further hashes that stand in for a vector until it has a likely partner.
+SKETCH_HASHES = 4
 # Real vectors split less evenly than by halves, so a window is this many bits further away.
 SLACK_BITS = 2
 WINDOWS_PER_BLOCK = 4
@@ -48,9 +52,20 @@ class Search:
         if n_vectors <= self.window + 1:
             return 1
         bits = math.log2(n_vectors / self.window) + SLACK_BITS
-        found = (1 - math.acos(self.min_cosine) / math.pi) ** bits
+        found = (1 - self._flip_chance) ** bits
         return math.ceil(math.log(self.miss_rate) / math.log1p(-found))
 
+    @property
+    def max_flips(self) -> int:
+        """The sketch bits in which a linked pair may differ, but for 1% of the miss rate."""
+        n, p = SKETCH_HASHES * HASH_BITS, self._flip_chance
+        at_least = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n, 0, -1))
+        return sum(chance > self.miss_rate / 100 for chance in at_least)
+
+    @property
+    def _flip_chance(self) -> float:
+        return math.acos(self.min_cosine) / math.pi
+
 
 def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The cosine, in double precision, of each of some finite non-zero vectors with each other."""
@@ -63,8 +78,9 @@ def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 def window_links(vectors: DataFrame, search: Search) -> DataFrame:
     """Links that connect what the verified pairs of all passes connect.
 
-    The sort moves only hashes. Its order is cut into blocks that overlap by one window, and each
-    block returns at most one link per vector.
+    The sort moves only hashes. Its order is cut into blocks that overlap by one window. A block
+    first compares sketches, and fetches a vector only if that shows a likely partner in its window.
+    It verifies those by their cosine and returns at most one link per vector.
 
     Args:
         vectors: A saved table of distinct vectors: ``key``, ``vec_id``, ``label``, ``embedding``.
@@ -72,39 +88,56 @@ def window_links(vectors: DataFrame, search: Search) -> DataFrame:
     """
     comparable = vectors.withColumn("length", F.size("embedding"))
     (largest,) = comparable.groupBy("label", "length").count().agg(F.max("count")).first()
-    hashes = F.posexplode(_hashes(search.n_passes(largest or 0), search.seed)).alias("pass", "hash")
-    hashed = comparable.select("key", "label", "length", hashes)
-    ordered = with_position(hashed, "pass", "label", "length", "hash", "key").drop("hash")
+    n_passes, max_flips = search.n_passes(largest or 0), search.max_flips
+    hashed = comparable.withColumn("hashes", _hashes(SKETCH_HASHES + n_passes, search.seed))
+    entries = materialize(hashed.select("key", "label", "length", "hashes")).select(
+        "key",
+        "label",
+        "length",
+        F.slice("hashes", 1, SKETCH_HASHES).alias("sketch"),
+        F.posexplode(F.slice("hashes", SKETCH_HASHES + 1, n_passes)).alias("pass", "hash"),
+    )
+    ordered = with_position(entries, "pass", "label", "length", "hash", "key").drop("hash")
+
+    def in_window(block: pa.Table) -> np.ndarray:
+        places = block["position"].to_numpy()
+        apart = np.abs(places[:, None] - places)
+        return (apart > 0) & (apart <= search.window)
+
+    def screen(block: pa.Table) -> pa.Table:
+        signs = np.unpackbits(matrix(block["sketch"]).view(np.uint8), axis=1) * np.float32(2) - 1
+        flips = (signs.shape[1] - signs @ signs.T) / 2
+        likely = block.filter(((flips <= max_flips) & in_window(block)).any(axis=1))
+        start = np.full(len(likely), block["position"].to_numpy().min())
+        return pa.table({"start": start, "position": likely["position"], "key": likely["key"]})
 
     def verify(block: pa.Table) -> pa.Table:
-        values, places = matrix(block["embedding"]), block["position"].to_numpy()
-        close = cosines(values, values) >= search.min_cosine
-        close &= np.abs(places[:, None] - places) <= search.window
-        np.fill_diagonal(close, False)
-        rows = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
-        ids, close = block["vec_id"].to_numpy()[rows], close[np.ix_(rows, rows)]
-        labels = local_components(len(rows), lambda row, others: others[close[row, others]])
+        ids, values = block["vec_id"].to_numpy(), matrix(block["embedding"])
+        close = (cosines(values, values) >= search.min_cosine) & in_window(block)
+        labels = local_components(len(ids), lambda row, others: others[close[row, others]])
         return pa.table({"vec_id": ids, "root": smallest_per_label(ids, labels)})
 
     size, position = WINDOWS_PER_BLOCK * search.window, F.col("position")
     blocks = F.sequence(F.floor((position - search.window) / size), F.floor(position / size))
-    placed = ordered.join(vectors.drop("label"), "key").withColumn("block", F.explode(blocks))
-    by_block = placed.where("block >= 0").groupBy("pass", "label", "length", "block")
-    return by_block.applyInArrow(verify, "vec_id long, root long")
+    placed = ordered.withColumn("block", F.explode(blocks)).where("block >= 0")
+    by_block = placed.groupBy("pass", "label", "length", "block")
+    likely = by_block.applyInArrow(screen, "start long, position long, key long")
+    fetched = likely.join(vectors.select("key", "vec_id", "embedding"), "key")
+    return fetched.groupBy("start").applyInArrow(verify, "vec_id long, root long")
 
 
-def _hashes(n_passes: int, seed: int) -> Column:
-    """Per pass, one number whose bits say on which side of random hyperplanes a vector lies."""
+def _hashes(n_hashes: int, seed: int) -> Column:
+    """Numbers whose bits say on which side of random hyperplanes a vector lies."""
 
     @F.arrow_udf("array<bigint>")
     def sides(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        hashes = np.empty((len(embeddings), n_passes), np.int64)
+        hashes = np.empty((len(embeddings), n_hashes), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             values = _rescaled(matrix(embeddings.take(rows)))
             generator = np.random.default_rng(seed)
-            for number in range(n_passes):
+            for number in range(n_hashes):
                 above = values @ generator.standard_normal((length, HASH_BITS)) > 0
                 hashes[rows, number] = np.packbits(above, axis=1).view(">i8")[:, 0]
         return list_array(list(hashes), np.int64)
