@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable
-from functools import cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
 import numpy as np
-import tiktoken
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How the byte-level pre-tokenizer splits a text.
-BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How the byte-level pre-tokenizer splits a text, but for one rule: the last blank of a run goes
+# with the next word. Cutting there beforehand spares the pattern a look-ahead, which is slow.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_BLANK_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 
 def read_definition(path: str | None = None) -> str:
@@ -26,35 +29,24 @@ def read_definition(path: str | None = None) -> str:
 def build_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids. It adds no special token and reads none out of a text.
 
-    Plain byte-level BPE runs on ``tiktoken``, which gives the same ids six times as fast.
+    Plain byte-level BPE runs on ``tiktoken``, which gives the same ids five times as fast.
     """
-
-    @cache
-    def tokenizer() -> Tokenizer:
-        loaded = Tokenizer.from_str(definition)
-        loaded.encode_special_tokens = True
-        loaded.no_truncation()
-        loaded.no_padding()
-        return loaded
-
-    def encode(text: str) -> np.ndarray:
-        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, np.uint32)
-
     ranks = _byte_ranks(json.loads(definition))
     if ranks is None:
-        return encode
-    fast = tiktoken.Encoding(
-        "own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda text: np.uint32(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    bpe = Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode_fast(text: str) -> np.ndarray:
-        try:
-            return fast.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            # Its pattern matcher gives up on a run of about a million blanks.
-            return encode(text)
+    def encode(text: str) -> np.ndarray:
+        cuts = (run.end() - 1 for run in _BLANK_RUN.finditer(text) if run.end() < len(text))
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
-    return encode_fast
+    return encode
 
 
 def _byte_ranks(settings: dict[str, Any]) -> dict[bytes, int] | None:

@@ -16,6 +16,8 @@ from kinrisk.llm.packing.bins import BestFitBins
 from kinrisk.llm.packing.tokens import build_encoder, read_definition
 from tests.llm.corpus import documents, prose, with_clashes
 
+AWKWARD_PIECES = ["'s", "  ", "\n", "\x1c", "\x85", "\u3000", " 12", "<|endoftext|>"]
+
 
 def plain_encoder(path=None):
     tokenizer = Tokenizer.from_str(read_definition(path))
@@ -46,14 +48,12 @@ def test_bins_choose_as_a_search_through_a_list_does(lengths, max_open):
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.text() | st.sampled_from(["'s", "  ", "\n", " 12", "<|endoftext|>"])).map("".join)
-)
+@given(st.lists(st.text() | st.sampled_from(AWKWARD_PIECES)).map("".join))
 def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoders, text):
     assert encoders[0](text).tolist() == encoders[1](text)
 
 
-def test_endless_blanks_and_other_tokenizers_take_the_slow_path(encoders):
+def test_endless_blanks_and_other_kinds_of_tokenizer(encoders):
     blanks = " " * 1_100_000 + "x"
     assert encoders[0](blanks).tolist() == encoders[1](blanks)
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Two Words"
