@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from kinrisk.llm.common.batches import each_text, list_array
 from kinrisk.llm.common.columns import named, or_empty
@@ -21,6 +21,9 @@ from kinrisk.sources.scratch import materialize
 # or symbols may stand between them. It takes the white space along.
 SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s,;]{0,4}\s+)")
 
+# Whether a code point is white space. The last entry stands for all higher ones.
+_IS_BLANK = np.array([chr(code).isspace() for code in range(0x3002)])
+
 _SPANS = "array<struct<hash: bigint, check: int, start: int, end: int, echo: boolean>>"
 _SPAN = np.dtype([("hash", "i8"), ("check", "i4"), ("start", "i4"), ("end", "i4"), ("echo", "?")])
 _CUT = "struct<clean_text: string, removed_spans: array<struct<start: int, end: int>>>"
@@ -34,15 +37,20 @@ class SpanRule:
         sentences: A span has this many sentences,
         min_words: and more until it has so many words, since short ones repeat by chance,
         enough_words: or fewer if they already have so many words.
+        certain_words: A repeat of this length is found wherever it begins and ends. Where the
+            sentences are too long for it to hold a whole span, half of its words stand in for one.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    certain_words: int = 51
 
     def __post_init__(self) -> None:
         if not (self.sentences >= 1 and 1 <= self.min_words <= self.enough_words):
             raise ValueError("need sentences >= 1 and 1 <= min_words <= enough_words")
+        if self.certain_words < 2 * self.enough_words:
+            raise ValueError("certain_words must be at least twice enough_words")
 
 
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -52,6 +60,9 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     white space. Its first occurrence, by ``doc_id`` and then by place, stays. Only hashes and
     offsets take part in the join, and a span that is everywhere is counted before it is shuffled.
 
+    No verbatim repeat of ``rule.certain_words`` words stays whole, even if it begins in
+    mid-sentence or has no punctuation. A sentence that it only partly covers keeps its own words.
+
     Adds ``clean_text``, ``removed_spans`` (``start`` and exclusive ``end`` in code points of the
     original, merged and in order) and ``n_removed_chars``.
 
@@ -95,21 +106,32 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
 def _spans(text: str, rule: SpanRule) -> np.ndarray:
     """The hashed spans of one text, in order. An ``echo`` repeats an earlier span of this text."""
     bounds = [0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)]
-    split = ((start, end, text[start:end].lower().split()) for start, end in pairwise(bounds))
-    sentences = [(start, end, len(words), " ".join(words)) for start, end, words in split if words]
-    if not sentences:
+    sentences = [text[start:end].lower().split() for start, end in pairwise(bounds)]
+    words = list(chain.from_iterable(sentences))
+    if len(words) < rule.min_words:
         return np.empty(0, _SPAN)
-    starts, ends, sizes, wordings = zip(*sentences)
-    firsts, stops = _runs(np.cumsum([0, *sizes]), rule)
+    words_before = np.cumsum([0, *filter(None, map(len, sentences))])
+    whole = words_before.take(_runs(words_before, rule))
+    ranges = np.hstack([whole, _stand_ins(words, *whole, rule.certain_words)])
+    firsts, stops = _distinct_ranges(*ranges, len(words) + 1)
     runs = zip(firsts.tolist(), stops.tolist())
-    digests = b"".join([xxh3_128_digest(" ".join(wordings[a:b]).encode()) for a, b in runs])
+    digests = b"".join([xxh3_128_digest(" ".join(words[a:b]).encode()) for a, b in runs])
     spans = np.ones(len(firsts), _SPAN)
     spans["hash"], spans["check"] = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-    spans["start"], spans["end"] = np.take(starts, firsts), np.take(ends, stops - 1)
+    spans["start"], spans["end"] = _word_offsets(text, bounds).take([firsts, stops])
     spans["echo"][np.unique(spans["hash"], return_index=True)[1]] = False
     return spans
 
 
+def _word_offsets(text: str, sentence_bounds: list[int]) -> np.ndarray:
+    """Where each word starts and, last, where the text ends."""
+    blank = _IS_BLANK.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+    after_gap = np.concatenate([[True], blank])
+    after_gap[sentence_bounds] = True
+    after_gap[:-1] &= ~blank
+    return np.flatnonzero(after_gap)
+
+
 def _runs(words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
     """The shortest span from every sentence on, and the shortest up to it, as index ranges.
 
@@ -130,8 +152,38 @@ def _runs(words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndar
     first = np.maximum(
         np.minimum(at - rule.sentences, back(rule.min_words)), back(rule.enough_words)
     )
-    codes = np.sort(np.concatenate([(at * n + stop)[stop < n], (first * n + at)[first >= 0]]))
-    return np.divmod(codes[np.diff(codes, prepend=-1) > 0], n)
+    firsts, stops = np.concatenate([at, first]), np.concatenate([stop, at])
+    inside = (firsts >= 0) & (stops < n)
+    return _distinct_ranges(firsts[inside], stops[inside], n)
+
+
+def _stand_ins(words: list[str], firsts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
+    """A range of words for every window of ``width`` words that has no span strictly inside it.
+
+    The range is half a window long and starts at the word with the lowest hash. That choice depends
+    on the window alone, so all its copies make it, and neighbouring windows mostly share it. This
+    is the winnowing of Schleimer, Wilkerson and Aiken (2003).
+    """
+    windows = np.arange(len(words) - width + 1)
+    earliest_stop = np.minimum.accumulate(np.append(stops, len(words))[::-1])[::-1]
+    bare = windows[earliest_stop[firsts.searchsorted(windows, side="right")] >= windows + width]
+    if not len(bare):
+        return np.empty((2, 0), np.int64)
+    length = width // 2 + 1
+    hashes = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.int64, len(words))
+    lowest, reach = hashes * len(words) + np.arange(len(words)), 1
+    while step := min(reach, width - length + 1 - reach):
+        lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
+    starts = lowest[bare] % len(words)
+    return np.array([starts, starts + length])
+
+
+def _distinct_ranges(
+    firsts: np.ndarray, stops: np.ndarray, n: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of numbers below ``n``, sorted and each once."""
+    codes = np.sort(firsts * n + stops)
+    return np.divmod(np.concatenate([codes[:1], codes[1:][codes[1:] != codes[:-1]]]), n)
 
 
 def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, list[dict[str, int]]]:

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from kinrisk.llm import queries
-from kinrisk.llm.passages import remove_repeated_passages
+from kinrisk.llm.passages import SpanRule, remove_repeated_passages
 from tests.llm.corpus import WORDS, assert_passes_through, documents, prose, with_clashes
 
 
@@ -36,6 +38,33 @@ def test_removal_equals_a_search_through_all_runs(spark):
         assert len(gone) == row.n_removed_chars
 
 
+def test_no_long_repeat_stays_wherever_it_begins_and_ends(spark):
+    chance, rows, passages = random.Random(1), [], {}
+
+    def words(name, n, sentence_words):
+        return [f"{name}w{at}" + "." * (chance.random() < 1 / sentence_words) for at in range(n)]
+
+    for case in range(300):
+        sentence_words = chance.choice([4, 12, 30, 10**9])
+        passage = words(f"p{case}", chance.choice([51, 51, 60, 400]), sentence_words)
+        for doc_id in (2 * case, 2 * case + 1):
+            before, after = (words(f"{x}{doc_id}", chance.randrange(70), 20) for x in "ab")
+            rows.append((doc_id, " ".join(before + passage + after)))
+            passages[doc_id] = passage
+    for row in remove_repeated_passages(documents(spark, rows)).collect():
+        passage, lost = passages[row.doc_id], set(WORDS(row.text)) - set(WORDS(row.clean_text))
+        if row.doc_id % 2:
+            assert set(passage[50:-50]) <= lost <= set(passage)
+            assert all(lost & set(passage[at : at + 51]) for at in range(len(passage) - 50))
+        else:
+            assert row.clean_text == row.text
+
+
+def test_a_stand_in_may_not_be_shorter_than_a_span():
+    with pytest.raises(ValueError, match="certain_words"):
+        SpanRule(enough_words=30)
+
+
 def test_odd_rows_have_defined_results(spark):
     passage, long = prose(1, 56), prose(2, 40_000)
     expected = [
