@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest, xxh32_intdigest
+from xxhash import xxh3_128_digest
 
 from kinrisk.llm.common.batches import each_text, list_array
 from kinrisk.llm.common.columns import named, or_empty
@@ -23,6 +23,7 @@ SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s,;
 
 # Whether a code point is white space. The last entry stands for all higher ones.
 _IS_BLANK = np.array([chr(code).isspace() for code in range(0x3002)])
+_ODD = np.uint32(0x9E3779B1)
 
 _SPANS = "array<struct<hash: bigint, check: int, start: int, end: int, echo: boolean>>"
 _SPAN = np.dtype([("hash", "i8"), ("check", "i4"), ("start", "i4"), ("end", "i4"), ("echo", "?")])
@@ -53,6 +54,22 @@ class SpanRule:
             raise ValueError("certain_words must be at least twice enough_words")
 
 
+class _Words(NamedTuple):
+    """The words of a text. Each list of starts has one more entry, for the end.
+
+    Attributes:
+        letters: The code points in lower case, without white space.
+        in_letters: Where each word starts among the letters.
+        in_text: Where it starts in the text.
+        sentences: The word at which each sentence starts.
+    """
+
+    letters: np.ndarray
+    in_letters: np.ndarray
+    in_text: np.ndarray
+    sentences: np.ndarray
+
+
 def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Remove from every ``text`` the sentences that lie in a span that occurred before.
 
@@ -105,31 +122,31 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
 
 def _spans(text: str, rule: SpanRule) -> np.ndarray:
     """The hashed spans of one text, in order. An ``echo`` repeats an earlier span of this text."""
-    bounds = [0, *(match.end() for match in SENTENCE_END.finditer(text)), len(text)]
-    sentences = [text[start:end].lower().split() for start, end in pairwise(bounds)]
-    words = list(chain.from_iterable(sentences))
-    if len(words) < rule.min_words:
-        return np.empty(0, _SPAN)
-    words_before = np.cumsum([0, *filter(None, map(len, sentences))])
-    whole = words_before.take(_runs(words_before, rule))
-    ranges = np.hstack([whole, _stand_ins(words, *whole, rule.certain_words)])
-    firsts, stops = _distinct_ranges(*ranges, len(words) + 1)
-    runs = zip(firsts.tolist(), stops.tolist())
-    digests = b"".join([xxh3_128_digest(" ".join(words[a:b]).encode()) for a, b in runs])
-    spans = np.ones(len(firsts), _SPAN)
-    spans["hash"], spans["check"] = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-    spans["start"], spans["end"] = _word_offsets(text, bounds).take([firsts, stops])
+    words = _split(text)
+    whole = words.sentences.take(_runs(words.sentences, rule))
+    firsts, stops = np.hstack([whole, _stand_ins(words, *whole, rule.certain_words)])
+    n = len(words.in_text)
+    ranges = np.divmod(_distinct(firsts * n + stops), n)
+    letters, stretches = memoryview(words.letters), zip(*words.in_letters.take(ranges).tolist())
+    digests = [xxh3_128_digest(letters[start:end]) for start, end in stretches]
+    spans = np.ones(len(digests), _SPAN)
+    spans["hash"], spans["check"] = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+    spans["start"], spans["end"] = words.in_text.take(ranges)
     spans["echo"][np.unique(spans["hash"], return_index=True)[1]] = False
     return spans
 
 
-def _word_offsets(text: str, sentence_bounds: list[int]) -> np.ndarray:
-    """Where each word starts and, last, where the text ends."""
-    blank = _IS_BLANK.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+def _split(text: str) -> _Words:
+    # Only the dotted capital grows in lower case. The added mark is the entry for the end.
+    codes = np.frombuffer(f"{text.replace('İ', 'i').lower()}.".encode("utf-32-le"), np.uint32)
+    blank = _IS_BLANK.take(codes, mode="clip")
+    bounds = np.array([0, *map(re.Match.end, SENTENCE_END.finditer(text)), len(text)])
     after_gap = np.concatenate([[True], blank])
-    after_gap[sentence_bounds] = True
-    after_gap[:-1] &= ~blank
-    return np.flatnonzero(after_gap)
+    after_gap[bounds] = True
+    places = np.flatnonzero(~blank)
+    in_letters = np.flatnonzero(after_gap.take(places))
+    in_text = places.take(in_letters)
+    return _Words(codes.take(places), in_letters, in_text, _distinct(in_text.searchsorted(bounds)))
 
 
 def _runs(words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
@@ -152,38 +169,35 @@ def _runs(words_before: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndar
     first = np.maximum(
         np.minimum(at - rule.sentences, back(rule.min_words)), back(rule.enough_words)
     )
-    firsts, stops = np.concatenate([at, first]), np.concatenate([stop, at])
-    inside = (firsts >= 0) & (stops < n)
-    return _distinct_ranges(firsts[inside], stops[inside], n)
+    codes = np.concatenate([(at * n + stop)[stop < n], (first * n + at)[first >= 0]])
+    return np.divmod(_distinct(codes), n)
 
 
-def _stand_ins(words: list[str], firsts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
+def _stand_ins(words: _Words, firsts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
     """A range of words for every window of ``width`` words that has no span strictly inside it.
 
     The range is half a window long and starts at the word with the lowest hash. That choice depends
     on the window alone, so all its copies make it, and neighbouring windows mostly share it. This
     is the winnowing of Schleimer, Wilkerson and Aiken (2003).
     """
-    windows = np.arange(len(words) - width + 1)
-    earliest_stop = np.minimum.accumulate(np.append(stops, len(words))[::-1])[::-1]
+    n = len(words.in_text)
+    windows = np.arange(n - width)
+    earliest_stop = np.minimum.accumulate(np.append(stops, n)[::-1])[::-1]
     bare = windows[earliest_stop[firsts.searchsorted(windows, side="right")] >= windows + width]
     if not len(bare):
         return np.empty((2, 0), np.int64)
     length = width // 2 + 1
-    hashes = np.fromiter(map(xxh32_intdigest, map(str.encode, words)), np.int64, len(words))
-    lowest, reach = hashes * len(words) + np.arange(len(words)), 1
+    hashes = np.add.reduceat(words.letters**2, words.in_letters, dtype=np.uint32) * _ODD
+    lowest, reach = hashes.astype(np.int64) * n + np.arange(n), 1
     while step := min(reach, width - length + 1 - reach):
         lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-    starts = lowest[bare] % len(words)
+    starts = lowest[bare] % n
     return np.array([starts, starts + length])
 
 
-def _distinct_ranges(
-    firsts: np.ndarray, stops: np.ndarray, n: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges of numbers below ``n``, sorted and each once."""
-    codes = np.sort(firsts * n + stops)
-    return np.divmod(np.concatenate([codes[:1], codes[1:][codes[1:] != codes[:-1]]]), n)
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
 def _cut(text: str, spans: list[dict[str, int]]) -> tuple[str, list[dict[str, int]]]:
