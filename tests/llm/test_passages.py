@@ -60,6 +60,19 @@ def test_no_long_repeat_stays_wherever_it_begins_and_ends(spark):
             assert row.clean_text == row.text
 
 
+def test_cuts_fall_in_place_in_any_script(spark):
+    passage = prose(3, 56)
+    unspaced = "".join(f"{chr(0x4E00 + n) * 3}。" for n in range(30))
+    expected = [
+        (1, f"{passage} {unspaced}", f"{passage} {unspaced}"),
+        (2, f"İİİ İstanbul. {passage} Son.", "İİİ İstanbul. Son."),
+        (3, "Début.\xa0" + passage.replace(" ", "\u3000") + "\u2003Fin.", "Début.\xa0Fin."),
+        (4, f"前。{unspaced}後。", "前。後。"),
+    ]
+    found = remove_repeated_passages(documents(spark, [row[:2] for row in expected]))
+    assert sorted(found.select("doc_id", "text", "clean_text").collect()) == expected
+
+
 def test_a_stand_in_may_not_be_shorter_than_a_span():
     with pytest.raises(ValueError, match="certain_words"):
         SpanRule(enough_words=30)
