@@ -42,7 +42,7 @@ class DisclosurePolicy:
     remove_at: float = 0.98
     generalize_shape_at: float = 0.5
     min_contexts: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
 
 def shape_of(term: Column) -> Column:

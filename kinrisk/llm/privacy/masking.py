@@ -25,7 +25,8 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """Mask the identifiers in every ``text``, and the terms from which they could be inferred.
 
     A surname or a street that the corpus mostly shows beside one e-mail address still names that
-    person once the address is gone. Such terms are found from co-occurrence in all of ``docs``.
+    person once the address is gone. Such terms are found from co-occurrence in all of ``docs``,
+    and by default masked wherever they stand, also in documents without an identifier.
 
     Adds two columns:
 

@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kinrisk.llm import queries
 from kinrisk.llm.privacy import DisclosurePolicy, sanitize
 from tests.llm.corpus import assert_native, assert_passes_through, documents, prose, with_clashes
@@ -82,6 +84,20 @@ def test_terms_are_masked_by_how_much_they_disclose(spark, everywhere):
     ]
 
 
+def test_query_and_pipeline_mask_terms_in_documents_without_identifiers(spark, tmp_path):
+    # The person, the place and the keys are made up for this test.
+    texts = [f"{prose(n, 4)} ann@example.org of Quarnbek, token K{n:07}" for n in range(6)]
+    texts += ["Back in Quarnbek", 'token = "Z7654321"']
+    texts += [f"{prose(n, 9)} token" for n in range(8, 100)]
+    docs, folder = documents(spark, enumerate(texts)), str(tmp_path)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    expected = ["Back in [NAME]", 'token = "[NUMBER]"', *texts[8:]]
+    staged = corpus_pipeline.mask_personal_data(spark, docs, folder)
+    for result in queries.personal_data(spark, folder), staged:
+        assert [row.text for row in result.sort("doc_id").collect()][6:] == expected
+
+
 def test_an_empty_table_has_nothing_to_mask(spark):
     assert sanitize(documents(spark, [])).isEmpty()
 
