@@ -33,8 +33,8 @@ class DisclosurePolicy:
         generalize_at: From this disclosure on, a term is replaced by its broad class.
         remove_at: From this disclosure on, not even its class is left.
         generalize_shape_at: From this disclosure on, all codes of a shape are generalized.
-        min_contexts: A term must accompany the entity in so many differently worded mentions. A
-            word that is rare by chance, in one document and its copies, is no evidence.
+        min_contexts: A term must accompany the entity in so many different texts. A word that is
+            rare by chance, in one document and its exact copies, is no evidence.
         everywhere: Also sanitize documents that hold no identifier themselves.
     """
 
@@ -70,7 +70,8 @@ def revealing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePoli
 
     Args:
         texts: The ``text`` of every document.
-        holders: A saved table of the documents with identifiers: ``mentions`` and other ``terms``.
+        holders: A saved table of the documents with identifiers: the ``digest`` of the text, its
+            ``entities`` and its other ``terms``.
         policy: The thresholds.
     """
     pairs = materialize(_cooccurrences(holders, policy.min_contexts))
@@ -92,15 +93,15 @@ def _is_shape() -> Column:
 
 def _cooccurrences(holders: DataFrame, min_contexts: int) -> DataFrame:
     """Per ``term`` and entity, the documents with both (``n_together``) and with the entity."""
-    counts = F.count("*").alias("n_together"), F.count_distinct("context").alias("n_contexts")
+    counts = F.count("*").alias("n_together"), F.count_distinct("digest").alias("n_contexts")
     attested = F.col("n_contexts") >= min_contexts
-    mentions = holders.select("terms", F.inline("mentions"))
+    mentions = holders.select("digest", "terms", F.explode("entities").alias("entity"))
     # No term has more contexts than its entity, so the rare entities need not be paired at all.
     entities = mentions.groupBy("entity").agg(*counts).where(attested)
     entities = lookup_table(entities.selectExpr("entity", "n_together AS n_entity"))
     with_one = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
     with_any = holders.select(
-        F.col("mentions")[0]["context"].alias("context"),
+        "digest",
         F.lit(holders.count()).alias("n_entity"),
         F.explode("terms").alias("term"),
     )

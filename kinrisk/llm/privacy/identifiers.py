@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from kinrisk.llm.common.columns import bind, total
 from kinrisk.llm.privacy.spans import locate
 
-CONTEXT_CHARS = 24
-
 
 class Identifier(NamedTuple):
     """How to find one kind of identifier.
@@ -70,8 +68,7 @@ IDENTIFIERS = {
 def find_identifiers(text: Column) -> Column:
     """All identifiers in a text, kind by kind; those of different kinds may overlap.
 
-    Each has its ``kind``, ``start`` and ``end``, a hash of the ``entity`` that it names, and a
-    hash of its ``context``, the characters on either side.
+    Each has its ``kind``, ``start`` and ``end``, and a hash of the ``entity`` that it names.
     """
 
     def search(has_digit: Column) -> Column:
@@ -86,14 +83,11 @@ def find_identifiers(text: Column) -> Column:
 
 def _mentions(text: Column, kind: str, rule: Identifier) -> Column:
     def mention(match: Column) -> Column:
-        width = F.lit(CONTEXT_CHARS)
-        around = F.right(match["before"], width), F.left(match["after"], width)
         return F.struct(
             F.lit(kind).alias("kind"),
             match["start"].alias("start"),
             match["end"].alias("end"),
             F.xxhash64(F.lit(kind), rule.canonical(match["value"])).alias("entity"),
-            F.xxhash64(*around).alias("context"),
         )
 
     valid = F.filter(locate(text, rule.pattern), lambda match: rule.is_valid(match["value"]))

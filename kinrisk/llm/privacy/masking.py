@@ -61,24 +61,15 @@ def _digest(text: Column) -> Column:
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """The documents with identifiers: the first mention of each entity, and all other terms."""
+    """The documents with identifiers: the entities that they name, and all other terms."""
     text, found = F.col("text"), F.col("found")
 
-    def one_per_entity(ordered: Column) -> Column:
-        def is_first(mention: Column, at: Column) -> Column:
-            return ~mention["entity"].eqNullSafe(F.get(ordered, at - 1)["entity"])
-
-        return F.filter(ordered, is_first)
-
-    def by_entity(mention: Column) -> Column:
-        return F.struct(*(mention[name].alias(name) for name in ("entity", "start", "context")))
-
     # A generator that yields no row filters without the second search that `where` would cause.
     nonempty = F.filter(F.array(find_identifiers(text)), lambda mentions: F.size(mentions) > 0)
-    mentions = bind(F.sort_array(F.transform(found, by_entity)), one_per_entity)
+    entities = F.array_distinct(found["entity"])
     rest = replace(text, F.sort_array(F.transform(found, _identifier_span)), lambda _: F.lit(" "))
     holding = texts.select("text", F.explode(nonempty).alias("found"))
-    columns = _digest(text), mentions.alias("mentions"), distinct_terms(rest).alias("terms")
+    columns = _digest(text), entities.alias("entities"), distinct_terms(rest).alias("terms")
     return materialize(holding.select(*columns))
 
 

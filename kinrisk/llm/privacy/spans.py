@@ -11,10 +11,10 @@ from kinrisk.llm.common.columns import accumulate, bind, find_all
 
 
 def locate(text: Column, pattern: str) -> Column:
-    """The matches of ``pattern``: ``start``, ``end``, ``value``, and the text around each.
+    """The matches of ``pattern``: ``start``, ``end`` and ``value``.
 
-    ``before`` and ``after`` reach to the neighbouring matches. Spark reports no positions of
-    matches, so they are summed up from the lengths of the matches and of the gaps between them.
+    Spark reports no positions of matches, so they are summed up from the lengths of the matches
+    and of the gaps between them.
     """
 
     def with_offsets(values: Column, gaps: Column) -> Column:
@@ -23,8 +23,6 @@ def locate(text: Column, pattern: str) -> Column:
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
-                gaps[at].alias("before"),
-                gaps[at + 1].alias("after"),
             )
 
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))

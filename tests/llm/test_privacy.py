@@ -98,6 +98,22 @@ def test_query_and_pipeline_mask_terms_in_documents_without_identifiers(spark, t
         assert [row.text for row in result.sort("doc_id").collect()][6:] == expected
 
 
+def test_a_signature_counts_in_different_documents_but_not_in_copies(spark):
+    # Both signatures are made up for this test.
+    line = "{}, {}, desk {}. You can always write to me at {} and I will answer within a day."
+    shared = line.format("Zwielicht", "Quarnbek", "K0000001", "ann@example.org")
+    copied = line.format("Nebelung", "Ostrum", "A", "bob@example.org")
+    texts = [*(f"{prose(n, 20)} {shared}" for n in range(3)), *[copied] * 5]
+    texts += [f"{prose(n, 9)} {line}" for n in range(8, 60)]
+    found = sanitize(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    masked = line.format(*["[REMOVED]"] * 3, "[EMAIL]")
+    assert [row.clean_text for row in found] == [
+        *(f"{prose(n, 20)} {masked}" for n in range(3)),
+        *[copied.replace("bob@example.org", "[EMAIL]")] * 5,
+        *texts[8:],
+    ]
+
+
 def test_an_empty_table_has_nothing_to_mask(spark):
     assert sanitize(documents(spark, [])).isEmpty()
 
