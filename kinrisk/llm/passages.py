@@ -23,6 +23,19 @@ SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=[。！？\n])\s*|[^\w\s,;
 
 # Whether a code point is white space. The last entry stands for all higher ones.
 _IS_BLANK = np.array([chr(code).isspace() for code in range(0x3002)])
+# Chinese and Japanese set no blanks between words, so each Han or kana character starts one.
+_UNSPACED = np.r_[
+    0x3005:0x3008,
+    0x3041:0x3097,
+    0x30A1:0x30FB,
+    0x31F0:0x3200,
+    0x3400:0x4DC0,
+    0x4E00:0xA000,
+    0xF900:0xFB00,
+    0xFF66:0xFF9E,
+    0x20000:0x40000,
+]
+_STARTS_WORD = np.isin(np.arange(_UNSPACED[-1] + 2), _UNSPACED)
 _ODD = np.uint32(0x9E3779B1)
 
 _SPANS = "array<struct<hash: bigint, check: int, start: int, end: int, echo: boolean>>"
@@ -34,6 +47,8 @@ _CUT = "struct<clean_text: string, removed_spans: array<struct<start: int, end:
 class SpanRule:
     """Which runs of sentences are long enough to count as a passage.
 
+    Each Chinese or Japanese character counts as a word.
+
     Attributes:
         sentences: A span has this many sentences,
         min_words: and more until it has so many words, since short ones repeat by chance,
@@ -143,6 +158,8 @@ def _split(text: str) -> _Words:
     bounds = np.array([0, *map(re.Match.end, SENTENCE_END.finditer(text)), len(text)])
     after_gap = np.concatenate([[True], blank])
     after_gap[bounds] = True
+    if not text.isascii():
+        after_gap[:-1] |= _STARTS_WORD.take(codes, mode="clip")
     places = np.flatnonzero(~blank)
     in_letters = np.flatnonzero(after_gap.take(places))
     in_text = places.take(in_letters)

@@ -73,6 +73,22 @@ def test_cuts_fall_in_place_in_any_script(spark):
     assert sorted(found.select("doc_id", "text", "clean_text").collect()) == expected
 
 
+def test_a_few_sentences_without_blanks_are_a_passage(spark):
+    def unspaced(first, n_sentences, width):
+        starts = range(first, first + n_sentences * width, width)
+        return "".join("".join(map(chr, range(at, at + width))) + "。" for at in starts)
+
+    # Made-up sentences of consecutive Han, hiragana, katakana and rare Han characters.
+    passages = [unspaced(*x) for x in [(0x4E00, 3, 9), (0x3041, 4, 12), (0x30A1, 5, 7)]]
+    passages.append(unspaced(0x20000, 3, 30))
+    expected = [("是。不。也许。好。",) * 2] * 2
+    for passage in passages:
+        expected += [(passage, passage), (f"前。{passage}後。", "前。後。"), (passage, "")]
+    docs = documents(spark, enumerate(text for text, _ in expected))
+    found = remove_repeated_passages(docs).sort("doc_id")
+    assert found.select("text", "clean_text").collect() == expected
+
+
 def test_a_stand_in_may_not_be_shorter_than_a_span():
     with pytest.raises(ValueError, match="certain_words"):
         SpanRule(enough_words=30)
