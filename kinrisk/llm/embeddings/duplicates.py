@@ -14,7 +14,14 @@ from kinrisk.llm.common.columns import bind
 from kinrisk.llm.common.components import connected_components
 from kinrisk.llm.common.tables import attach, lookup_table
 from kinrisk.llm.common.tiles import tiles
-from kinrisk.llm.embeddings.passes import WINDOWS_PER_BLOCK, Search, cosines, window_links
+from kinrisk.llm.embeddings.crowds import unite_crowds
+from kinrisk.llm.embeddings.passes import (
+    WINDOWS_PER_BLOCK,
+    Search,
+    cosines,
+    hash_passes,
+    window_links,
+)
 from kinrisk.sources.scratch import materialize
 
 
@@ -22,7 +29,8 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     """Class the vectors of each ``label`` that are linked, directly or not, by a high cosine.
 
     Equal vectors collapse into one. Several passes sort the rest by a random hash and verify each
-    against its next neighbours, and the verified pairs of all passes are united into classes. A
+    against its next neighbours, and the verified pairs of all passes are united into classes. Where
+    more vectors share a hash prefix than a window spans, they are compared exactly, in tiles. A
     window cannot hold a large class, so the links inside every class are then counted exactly.
 
     Adds ``n_links``, ``component_id`` (the smallest ``vec_id`` of the class) and ``kept``.
@@ -37,7 +45,9 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     firsts = copies.agg(F.min("vec_id").cast("long").alias("vec_id"), F.count("*").alias("copies"))
     vectors = materialize(firsts.withColumns(identity))
 
-    classes = connected_components(window_links(vectors, search)).toDF("vec_id", "group")
+    entries = hash_passes(vectors, search)
+    neighbours = connected_components(window_links(entries, vectors, search))
+    classes = unite_crowds(neighbours, entries, vectors, search).toDF("vec_id", "group")
     everybody = classes.unionByName(classes.selectExpr("group AS vec_id", "group").distinct())
     classed = vectors.join(lookup_table(everybody), "vec_id", "left")
     members = classed.where("group IS NOT NULL").select("group", "key", "copies", "embedding")

@@ -47,7 +47,7 @@ class Search:
     def n_passes(self, n_vectors: int) -> int:
         """The passes that keep the miss rate when ``n_vectors`` are sorted together.
 
-        A pair shares a window if it agrees on the bits that narrow all vectors down to one window.
+        A pair is compared if it agrees on the bits that narrow evenly spread vectors to a window.
         """
         if n_vectors <= self.window + 1:
             return 1
@@ -55,6 +55,11 @@ class Search:
         found = (1 - self._flip_chance) ** bits
         return math.ceil(math.log(self.miss_rate) / math.log1p(-found))
 
+    def prefix_bits(self, n_passes: int) -> int:
+        """The longest hash prefix that a linked pair shares in some pass, but for the miss rate."""
+        needed = 1 - self.miss_rate ** (1 / n_passes)
+        return min(HASH_BITS, math.floor(math.log(needed) / math.log1p(-self._flip_chance)))
+
     @property
     def max_flips(self) -> int:
         """The sketch bits in which a linked pair may differ, but for 1% of the miss rate."""
@@ -75,20 +80,15 @@ def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     )
 
 
-def window_links(vectors: DataFrame, search: Search) -> DataFrame:
-    """Links that connect what the verified pairs of all passes connect.
-
-    The sort moves only hashes. Its order is cut into blocks that overlap by one window. A block
-    first compares sketches, and fetches a vector only if that shows a likely partner in its window.
-    It verifies those by their cosine and returns at most one link per vector.
+def hash_passes(vectors: DataFrame, search: Search) -> DataFrame:
+    """An entry per vector and ``pass``, with its ``hash``, its ``sketch`` and its ``run``.
 
-    Args:
-        vectors: A saved table of distinct vectors: ``key``, ``vec_id``, ``label``, ``embedding``.
-        search: What makes a link.
+    A run is the comparable vectors that share a hash prefix in a pass. Comparing all pairs of every
+    run keeps the miss rate however the vectors are spread.
     """
     comparable = vectors.withColumn("length", F.size("embedding"))
     (largest,) = comparable.groupBy("label", "length").count().agg(F.max("count")).first()
-    n_passes, max_flips = search.n_passes(largest or 0), search.max_flips
+    n_passes = search.n_passes(largest or 0)
     hashed = comparable.withColumn("hashes", _hashes(SKETCH_HASHES + n_passes, search.seed))
     entries = materialize(hashed.select("key", "label", "length", "hashes")).select(
         "key",
@@ -97,7 +97,26 @@ def window_links(vectors: DataFrame, search: Search) -> DataFrame:
         F.slice("hashes", 1, SKETCH_HASHES).alias("sketch"),
         F.posexplode(F.slice("hashes", SKETCH_HASHES + 1, n_passes)).alias("pass", "hash"),
     )
-    ordered = with_position(entries, "pass", "label", "length", "hash", "key").drop("hash")
+    bits = search.prefix_bits(n_passes)
+    prefix = F.shiftright("hash", HASH_BITS - bits) if bits else F.lit(0)
+    return entries.withColumn("run", F.xxhash64("label", "length", "pass", prefix))
+
+
+def window_links(entries: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
+    """Links that connect what the verified pairs of all passes connect.
+
+    The sort moves only hashes. Its order is cut into blocks that overlap by one window. A block
+    first compares sketches, and fetches a vector only if that shows a likely partner in its window.
+    It verifies those by their cosine and returns at most one link per vector.
+
+    Args:
+        entries: The result of :func:`hash_passes`.
+        vectors: A saved table of distinct vectors: ``key``, ``vec_id``, ``label``, ``embedding``.
+        search: What makes a link.
+    """
+    max_flips = search.max_flips
+    order = "pass", "label", "length", "hash", "key"
+    ordered = with_position(entries.drop("run"), *order).drop("hash")
 
     def in_window(block: pa.Table) -> np.ndarray:
         places = block["position"].to_numpy()

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from kinrisk.llm import queries
 from kinrisk.llm.embeddings import Search, find_similar_vectors
@@ -48,6 +49,28 @@ def test_small_windows_still_find_every_link(spark):
     assert sorted(found.select(*RESULT).collect()) == expected
 
 
+def test_a_large_label_with_a_shared_direction_loses_no_link(spark):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def turned(vectors, cosine):
+        noise = chance.normal(size=vectors.shape)
+        across = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
+        return cosine * vectors + math.sqrt(1 - cosine**2) * across
+
+    chance = np.random.default_rng(0)
+    cluster = turned(unit(np.ones((19_000, 64))), math.sqrt(0.9))
+    vectors = np.vstack([cluster, turned(cluster[:1000], 0.981)])
+    ids = np.arange(len(vectors))
+    parts = np.split(ids, 40)
+    links = np.vstack([np.argwhere(vectors[at] @ vectors.T >= 0.98) + [at[0], 0] for at in parts])
+    classes, reached = smallest_reachable(ids.tolist(), links.tolist()), np.bincount(links[:, 0])
+    table = pa.table({"vec_id": ids, "embedding": list(vectors), "label": np.zeros_like(ids)})
+    found = sorted(find_similar_vectors(spark.createDataFrame(table)).select(*RESULT).collect())
+    assert sum(row.n_links for row in found) == len(links) - len(ids)
+    assert found == [(n, reached[n] - 1, classes[n], classes[n] == n) for n in ids.tolist()]
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable)]
