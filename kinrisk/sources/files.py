@@ -20,6 +20,21 @@ class FileInfo(NamedTuple):
     modified: int
 
 
+class TemporaryFolder:
+    """A new folder inside ``parent`` that lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/kinrisk-{unique_name()}"
+        self._system, self._target = _locate(spark, self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        """Remove the folder and all in it. Doing so again changes nothing."""
+        self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)
+
+
 def digest(value: Any) -> str:
     """A short name that only equal JSON values share."""
     return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:16]
@@ -89,15 +104,6 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"{path} was published by another run")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside ``parent`` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/kinrisk-{unique_name()}"
-    system, target = _locate(spark, path)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return path
-
-
 def _info(status: JavaObject) -> FileInfo:
     return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
 

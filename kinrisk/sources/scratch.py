@@ -1,14 +1,21 @@
-"""Intermediate results that outlive the loss of an executor."""
+"""Intermediate results that outlive the loss of an executor, but not the work that needs them."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinrisk.sources import files
+from kinrisk.sources.files import TemporaryFolder, unique_name
+
+# The folders made so far in the innermost scope, and the folder behind each temporary table.
+_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,21 +29,47 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path)
     return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """Where a job writes: ``output`` if the caller chose one, else a new shared folder."""
-    return str(output or f"{shared_folder(spark)}/output-{files.unique_name()}").rstrip("/")
+    return str(output or f"{shared_folder(spark)}/output-{unique_name()}").rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a temporary shared table, which also cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a temporary shared table, which also cuts their lineage.
+
+    The table lasts until it is released, or its :func:`scratch_scope` or the application ends.
+    """
+    return _save(_SCOPE.get(), rows)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned, once nothing will read it again."""
+    _FOLDERS.pop(table).remove()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all tables that are materialized inside, however the block is left.
+
+    This keeps the disk of a stream or a loop from filling up with the tables of finished steps.
+    Scopes nest, and reach into steps that run concurrently. The block gets a function that
+    materializes its result in the surrounding scope instead::
+
+        with scratch_scope() as keep:
+            result = keep(step(materialize(rows)))
+    """
+    surrounding, made = _SCOPE.get(), []
+    token = _SCOPE.set(made)
+    try:
+        yield partial(_save, surrounding)
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 @contextmanager
@@ -47,3 +80,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _save(scope: list[TemporaryFolder] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[table] = folder
+    return table

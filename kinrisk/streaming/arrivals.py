@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kinrisk.sources.scratch import scratch_scope
 from kinrisk.sources.tables import SCHEMAS
 
 
@@ -46,9 +47,13 @@ def resumable_writer(stream: DataFrame, folder: str, every: str | None) -> DataS
 def for_each_delivery(
     stream: DataFrame, folder: str, every: str | None, apply: Callable[[str, DataFrame], None]
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``apply``, under a name that stays the same when it is replayed."""
+    """Pass each micro-batch to ``apply``, under a name that stays the same when it is replayed.
+
+    The temporary tables of a batch are removed when it ends.
+    """
 
     def deliver(batch: DataFrame, number: int) -> None:
-        apply(f"batch {number}", batch)
+        with scratch_scope():
+            apply(f"batch {number}", batch)
 
     return resumable_writer(stream, folder, every).foreachBatch(deliver).start()
