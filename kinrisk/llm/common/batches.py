@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,3 +30,17 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays, of which there is at least one, as a matrix."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def each_group(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The runs of rows with equal ``keys``, which are numbers, across the batches of a task."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        values = np.column_stack([batch[key].to_numpy() for key in keys])
+        changes = 1 + np.flatnonzero((values[1:] != values[:-1]).any(axis=1))
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tuple(values[start]), batch.slice(start, end - start)
+
+    parts = (part for batch in batches if len(batch) for part in runs(batch))
+    for _, group in groupby(parts, key=itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in group])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.llm.common.tables import broadcast_if_few, lookup_table
-from kinrisk.sources.scratch import materialize
+from kinrisk.sources.scratch import materialize, release, scratch_scope
 
 
 def local_components(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -41,14 +41,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every link points from a node to a smaller parent. In each step a node moves on to the lowest
     parent of its lowest parent, and takes its other parents along. Chains halve, the number of
-    links never grows, and the steps end when only stars are left. Each step is saved.
+    links never grows, and the steps end when only stars are left. Only the latest step is stored.
     """
     ends = links.dropna().toDF("one", "other").where("one != other")
     edges = materialize(
         ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct()
     )
     while True:
-        edges = materialize(_contract(edges))
+        with scratch_scope() as keep:
+            previous, edges = edges, keep(_contract(edges))
+        release(previous)
         if edges.where("moved").isEmpty():
             return broadcast_if_few(edges.selectExpr("node", "parent AS component_id"))
 

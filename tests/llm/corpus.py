@@ -54,12 +54,13 @@ def assert_native(result: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan)
 
 
-def assert_matches_statement(result: DataFrame, folder: str, table: str, name: str) -> None:
-    """The result equals that of the named DuckDB statement over one table of ``folder``."""
-    path = Path(table_path(folder, table))
+def assert_matches_statement(result: DataFrame, folder: str, tables: str, name: str) -> None:
+    """The result equals that of the named DuckDB statement over some tables of ``folder``."""
     with duckdb.connect() as database:
-        files = path / "*.parquet" if path.is_dir() else path
-        database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for table in tables.split():
+            path = Path(table_path(folder, table))
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         assert_same_table(result.toArrow(), database.sql(statement(name)).to_arrow_table())
 
 
