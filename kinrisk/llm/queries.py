@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from kinrisk.llm.passages import remove_repeated_passages
 from kinrisk.llm.privacy import sanitize
 from kinrisk.llm.privacy.identifiers import IDENTIFIERS
 from kinrisk.llm.quality import clean_lines
+from kinrisk.llm.search import build_index, rank_documents
+from kinrisk.llm.secrets import scan_secrets
+from kinrisk.llm.secrets.patterns import KNOWN_FORMS
 from kinrisk.operators.frames import stack
 from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import table_path
 
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """The Parquet table ``documents``, ``pages`` or ``embeddings`` of ``folder``."""
+    """A Parquet table of ``folder``, such as ``documents``, ``pages`` or ``embeddings``."""
     return spark.read.parquet(table_path(folder, table))
 
 
@@ -45,21 +50,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the identifiers by kind, a digest of their places, and all masked spans."""
-
-    def of_kind(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
-
-    def listed(spans: Column) -> Column:
-        items = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-        return F.array_join(items, ",")
-
-    return sanitize(read_corpus(spark, folder)).select(
-        "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIERS),
-        F.sha2(listed(of_kind(*IDENTIFIERS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-        F.col("clean_text").alias("text"),
-    )
+    return _span_report(sanitize(read_corpus(spark, folder)), IDENTIFIERS)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +106,31 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select(
         "doc_id", "page_id", "host", "declared", "language", "confidence", "kept"
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25."""
+    index = build_index(read_corpus(spark, folder))
+    return rank_documents(index, read_corpus(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the secrets of each known form, a digest of their places, and all spans."""
+    return _span_report(scan_secrets(read_corpus(spark, folder)), KNOWN_FORMS)
+
+
+def _span_report(docs: DataFrame, base_kinds: Collection[str]) -> DataFrame:
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(items, ",")
+
+    return docs.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("clean_text").alias("text"),
+    )
