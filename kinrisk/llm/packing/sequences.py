@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,13 +17,15 @@ from kinrisk.llm.packing.bins import BestFitBins
 from kinrisk.llm.packing.tokens import build_encoder, read_definition
 
 PIECES = (
-    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+    "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, "
+    "copy_id long"
 )
-_SEQUENCES_PER_PARTITION = 1 << 36
+_NUMBERS_PER_PARTITION = 1 << 36
 
 
 class _Piece(NamedTuple):
     row: int
+    repeat: int
     number: int
     start: int
     length: int
@@ -35,17 +38,21 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 2,
     open_bins: int = 1024,
+    escape_special: bool = False,
 ) -> DataFrame:
     """Tokenize every ``text`` and place its pieces in sequences of at most ``capacity`` tokens.
 
     A document is its ids followed by ``end_id``. Only one that is too long for a sequence is cut:
     its first piece takes the remainder and all others are full. Every partition is packed in one
     pass by :class:`BestFitBins`, so nothing is shuffled. Documents arrive ``open_bins`` at a time,
-    and their pieces are offered longest first. Partitions should not be clustered by length.
+    and their pieces are offered longest first: those of first copies, then those of second copies,
+    and so on, which keeps the copies of a document apart. Partitions should not be clustered by
+    length.
 
     Returns one row per piece: ``doc_id``, its number ``piece``, the ``start`` in its document,
-    ``length``, ``ids`` as little-endian unsigned 32-bit numbers, ``sequence_id``, and the
-    ``offset`` in that sequence. Other input columns are ignored.
+    ``length``, ``ids`` as little-endian unsigned 32-bit numbers, ``sequence_id``, the ``offset`` in
+    that sequence, and ``copy_id``, a number for each input row that with ``piece`` is a key. Other
+    input columns are ignored.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one
     without an id. An empty table gives no pieces. The order of arrival is a hash of the id, so a
@@ -57,22 +64,24 @@ def pack_documents(
         capacity: The most tokens in a sequence.
         end_id: The id that closes every document.
         open_bins: The most sequences that a task keeps open.
+        escape_special: Encode a special token that a text spells out as ordinary characters.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
     definition = read_definition(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = build_encoder(definition), BestFitBins(capacity, open_bins)
+        encode, bins = build_encoder(definition, escape_special), BestFitBins(capacity, open_bins)
+        base, n_rows = TaskContext.get().partitionId() * _NUMBERS_PER_PARTITION, 0
         for batch in batches:
             for first in range(0, len(batch), open_bins):
-                arrived = batch.slice(first, open_bins)
-                pieces = [
-                    piece
-                    for row, text in enumerate(each_text(arrived["text"]))
-                    for piece in _cut(row, np.append(encode(text), end_id), capacity)
-                ]
-                yield _placed(arrived["doc_id"], pieces, bins)
+                arrived, seen, pieces = batch.slice(first, open_bins), Counter(), []
+                texts = zip(arrived["doc_id"].to_pylist(), each_text(arrived["text"]), strict=True)
+                for row, (doc_id, text) in enumerate(texts):
+                    pieces += _cut(row, seen[doc_id], np.append(encode(text), end_id), capacity)
+                    seen[doc_id] += doc_id is not None
+                yield _placed(arrived["doc_id"], pieces, bins, base, n_rows)
+                n_rows += len(arrived)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.sortWithinPartitions(F.xxhash64("doc_id"), "text").mapInArrow(pack, PIECES)
@@ -92,15 +101,19 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut(row: int, ids: np.ndarray, capacity: int) -> Iterator[_Piece]:
+def _cut(row: int, repeat: int, ids: np.ndarray, capacity: int) -> Iterator[_Piece]:
     ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
     for number, end in enumerate(ends):
         start = max(end - capacity, 0)
-        yield _Piece(row, number, start, end - start, ids[start:end].astype("<u4").tobytes())
+        packed = ids[start:end].astype("<u4").tobytes()
+        yield _Piece(row, repeat, number, start, end - start, packed)
 
 
-def _placed(doc_ids: pa.Array, pieces: list[_Piece], bins: BestFitBins) -> pa.RecordBatch:
-    rows, numbers, starts, lengths, ids = zip(*sorted(pieces, key=lambda piece: -piece.length))
+def _placed(
+    doc_ids: pa.Array, pieces: list[_Piece], bins: BestFitBins, base: int, n_earlier_rows: int
+) -> pa.RecordBatch:
+    offered = sorted(pieces, key=lambda piece: (piece.repeat, -piece.length))
+    rows, _, numbers, starts, lengths, ids = zip(*offered)
     sequences, offsets = np.array([bins.place(length) for length in lengths]).T
     columns = {
         "doc_id": doc_ids.take(pa.array(rows)),
@@ -108,7 +121,8 @@ def _placed(doc_ids: pa.Array, pieces: list[_Piece], bins: BestFitBins) -> pa.Re
         "start": pa.array(starts),
         "length": pa.array(lengths),
         "ids": pa.array(ids),
-        "sequence_id": TaskContext.get().partitionId() * _SEQUENCES_PER_PARTITION + sequences,
+        "sequence_id": base + sequences,
         "offset": offsets,
+        "copy_id": base + n_earlier_rows + np.array(rows),
     }
     return pa.record_batch(columns)

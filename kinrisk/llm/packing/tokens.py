@@ -26,38 +26,55 @@ def read_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
 
 
-def build_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids. It adds no special token and reads none out of a text.
+def build_encoder(definition: str, escape_special: bool = False) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, with no special token added around them.
 
-    Plain byte-level BPE runs on ``tiktoken``, which gives the same ids five times as fast.
+    A special token that a text spells out gets its own id, as the file defines. With
+    ``escape_special`` it is encoded like any other characters. Plain byte-level BPE runs on
+    ``tiktoken``, which gives the same ids five times as fast.
     """
-    ranks = _byte_ranks(json.loads(definition))
+    settings = json.loads(definition)
+    ranks = _byte_ranks(settings)
     if ranks is None:
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = escape_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return lambda text: np.uint32(tokenizer.encode(text, add_special_tokens=False).ids)
 
     bpe = Encoding("own", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = {token["content"]: token["id"] for token in settings.get("added_tokens", [])}
 
-    def encode(text: str) -> np.ndarray:
+    def encode_plain(text: str) -> np.ndarray:
         cuts = (run.end() - 1 for run in _BLANK_RUN.finditer(text) if run.end() < len(text))
         parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
         return np.concatenate([bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
+    if escape_special or not special:
+        return encode_plain
+    longest_first = map(re.escape, sorted(special, key=len, reverse=True))
+    spelt_out = re.compile(f"({'|'.join(longest_first)})")
+
+    def encode(text: str) -> np.ndarray:
+        parts = enumerate(spelt_out.split(text))
+        ids = [np.uint32([special[part]]) if at % 2 else encode_plain(part) for at, part in parts]
+        return np.concatenate(ids)
+
     return encode
 
 
 def _byte_ranks(settings: dict[str, Any]) -> dict[bytes, int] | None:
     """The id of each token's bytes, if this is byte-level BPE whose ids are its merge order."""
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    added = settings.get("added_tokens", [])
     plain = (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or settings.get("normalizer"))
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(token["special"] for token in settings.get("added_tokens", []))
+        and all(token["special"] for token in added)
+        and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        and len({token["normalized"] for token in added}) <= 1
     )
     if not plain:
         return None

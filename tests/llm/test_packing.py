@@ -13,21 +13,26 @@ from tokenizers import Tokenizer
 from kinrisk.llm import queries
 from kinrisk.llm.packing import assemble_sequences, pack_documents
 from kinrisk.llm.packing.bins import BestFitBins
-from kinrisk.llm.packing.tokens import build_encoder, read_definition
+from kinrisk.llm.packing.tokens import DEFAULT_FILE, build_encoder, read_definition
 from tests.llm.corpus import documents, prose, with_clashes
 
 AWKWARD_PIECES = ["'s", "  ", "\n", "\x1c", "\x85", "\u3000", " 12", "<|endoftext|>"]
 
 
-def plain_encoder(path=None):
+def plain_encoder(path=None, escape_special=False):
     tokenizer = Tokenizer.from_str(read_definition(path))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = escape_special
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.fixture(scope="module")
 def encoders():
-    return build_encoder(read_definition()), plain_encoder()
+    untouched = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+
+    def plain(text):
+        return untouched.encode(text or "", add_special_tokens=False).ids
+
+    return build_encoder(read_definition()), plain
 
 
 @settings(deadline=None)
@@ -60,6 +65,20 @@ def test_endless_blanks_and_other_kinds_of_tokenizer(encoders):
     assert build_encoder(read_definition(path))(text).tolist() == plain_encoder(path)(text)
 
 
+def test_a_spelt_out_special_token_has_its_own_id_unless_it_is_escaped(encoders):
+    text = "a <|endoftext|> b"
+    assert encoders[0](text).tolist() == [64, 220, 50256, 275]
+    escaped = build_encoder(read_definition(), escape_special=True)(text).tolist()
+    assert escaped == plain_encoder(escape_special=True)(text) and 50256 not in escaped
+
+
+def test_copies_are_told_apart_and_seldom_share_a_sequence(spark):
+    rows = [(n, prose(n, 5 + 7 * n % 150)) for n in range(400) for _ in range(2)]
+    pieces = pack_documents(documents(spark, rows).coalesce(1)).collect()
+    assert len({(piece.copy_id, piece.piece) for piece in pieces}) == len(pieces) == 800
+    assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) >= 796
+
+
 def test_sequences_unpack_to_every_document(spark, encoders):
     texts = [None, "", "x" + " x" * 30, "x" + " x" * 31, "x" + " x" * 62, prose(0, 9000)]
     rows = [*enumerate([*texts, *(prose(n, n % 23) for n in range(200))]), (None, "no id")]
