@@ -6,38 +6,66 @@ Everything happens inside the row, in Spark's own functions, so the job is one s
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.llm.common.columns import WORD, bind, count_matches, find_all, or_empty, total
+from kinrisk.llm.common.columns import (
+    WORD,
+    accumulate,
+    bind,
+    count_matches,
+    find_all,
+    or_empty,
+    total,
+)
 from kinrisk.llm.common.tables import with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 MENU_SEPARATOR = r"\s[|>»›•·]\s"
 REPEATED_MARK = r"[!?]{2,}"
-SENTENCE_END = r"""[.!?…。！？][\"'”’»)\]]*"""
-
-# Phrases of consent banners, legal footers and widgets, in lower case.
-BOILERPLATE = (
-    "accept cookies",
-    "all rights reserved",
-    "click here",
-    "cookie policy",
-    "enable javascript",
-    "follow us on",
-    "lorem ipsum",
-    "privacy policy",
-    "share this article",
-    "skip to content",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
+
+# The marks that end a sentence in Latin, East Asian, Indic, Arabic, Ethiopic, Armenian, Greek,
+# Burmese, Khmer and Tibetan writing, any letter of Thai and Lao, which have none, and closing marks.
+SENTENCE_END = (
+    r"[.!?…。！？．।॥؟۔።፧։\u037E။។།\u0E01-\u0EDF]"
+    r"""(?:[\x20\xA0\u202F]?[\"'”“’»«)\]」』）])*+"""
 )
 
+# Phrases of consent banners, legal footers and widgets, in lower case, by language.
+BOILERPLATE = {
+    "en": (
+        "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
+        "follow us on", "lorem ipsum", "privacy policy", "share this article", "skip to content",
+        "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
+        "uses cookies",
+    ),
+    "de": (
+        "alle rechte vorbehalten", "artikel teilen", "cookie-richtlinie", "cookies akzeptieren",
+        "datenschutzerklärung", "folgen sie uns", "hier klicken", "javascript aktivieren",
+        "klicken sie hier", "newsletter abonnieren", "nutzt cookies", "nutzungsbedingungen",
+        "verwenden cookies", "verwendet cookies", "zum inhalt springen",
+    ),
+    "es": (
+        "aceptar cookies", "activa javascript", "aviso legal", "clic aquí", "comparte este artículo",
+        "derechos reservados", "política de cookies", "política de privacidad",
+        "saltar al contenido", "síguenos en", "suscríbete a nuestro", "términos de uso",
+        "usa cookies", "utiliza cookies", "utilizamos cookies",
+    ),
+    "fr": (
+        "abonnez-vous à notre", "accepter les cookies", "activer javascript", "aller au contenu",
+        "cliquez ici", "conditions d'utilisation", "mentions légales", "partager cet article",
+        "politique de confidentialité", "politique de cookies", "suivez-nous sur",
+        "tous droits réservés", "utilise des cookies", "utilisons des cookies",
+    ),
+}
+
+# A window's start takes the low bits of a number, under a hash of its words.
+_START_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -45,20 +73,22 @@ class QualityRules:
 
     Attributes:
         short_line_chars: Up to this length a line must end like a sentence and may be boilerplate.
+        min_wrap_chars: From this length on, a line may be full and continue on the next.
         chars_per_separator: A line with a menu separator per so many characters is navigation.
         chars_per_symbol: A line with a symbol per so many characters is noise.
         chars_per_repeated_mark: Likewise for runs such as ``!!``.
-        boilerplate: The phrases that make a short line boilerplate.
+        boilerplate: The phrases that make a short line boilerplate; by default all languages'.
         max_lost_percent: A document that loses more of its characters is rejected.
         min_words: So is one with fewer words.
         max_repeat_percent: So is one with more of its words in repeated three-word windows.
     """
 
     short_line_chars: int = 200
+    min_wrap_chars: int = 30
     chars_per_separator: int = 40
     chars_per_symbol: int = 10
     chars_per_repeated_mark: int = 25
-    boilerplate: tuple[str, ...] = BOILERPLATE
+    boilerplate: tuple[str, ...] = tuple(chain(*BOILERPLATE.values()))
     max_lost_percent: int = 40
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -67,6 +97,9 @@ class QualityRules:
 def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Remove the failing lines of every ``text`` and decide whether the document stays.
 
+    A line fails as navigation, as symbols, as boilerplate, or for its punctuation. Prose that is
+    wrapped at a fixed width needs to end like a sentence only on the last line of its paragraph.
+
     Adds these columns:
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``: measures of
@@ -81,10 +114,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     exactly at a document limit passes. An empty table gives an empty result.
     """
     text = or_empty("text")
-    lines = F.transform(
-        F.split(text, "\n"),
-        lambda line: F.struct(line.alias("text"), broken_rule(line, rules).alias("rule")),
-    )
+    lines = bind(F.split(text, "\n"), lambda texts: _judged_lines(texts, rules))
     measured = with_fields(docs, bind(find_all(text, WORD), _word_measures))
     cleaned = with_fields(measured, bind(lines, _line_measures))
     n_words = F.col("n_words")
@@ -99,30 +129,64 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     )
 
 
-def broken_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
-    """The first rule that a line breaks, or null."""
+def broken_rule(
+    line: Column, rules: QualityRules = QualityRules(), ends_well: Column | None = None
+) -> Column:
+    """The first rule that a line breaks, or null. It ``ends_well`` by itself unless that is given."""
+    ends_well = _ends_well(line, rules) if ends_well is None else ends_well
 
     def judge(length: Column) -> Column:
         def dense(pattern: str, chars_per_match: int) -> Column:
             return count_matches(line, pattern) * chars_per_match >= length
 
-        short = length <= rules.short_line_chars
-        phrase = F.lower(line).rlike("|".join(map(re.escape, rules.boilerplate)) or "(?!)")
-        # A long paragraph that was merely cut off still has sentences inside.
-        ends_well = F.when(short, line.rlike(rf"{SENTENCE_END}\s*$")).otherwise(
-            line.rlike(rf"{SENTENCE_END}(\s|$)")
-        )
+        phrase = F.lower(line).rlike(_any_phrase(rules.boilerplate))
         return (
             F.when(~line.rlike(WORD), None)
             .when(dense(MENU_SEPARATOR, rules.chars_per_separator), "navigation")
             .when(dense(SYMBOL, rules.chars_per_symbol), "symbols")
-            .when(short & phrase, "boilerplate")
+            .when((length <= rules.short_line_chars) & phrase, "boilerplate")
             .when(~ends_well | dense(REPEATED_MARK, rules.chars_per_repeated_mark), "punctuation")
         )
 
     return bind(F.length(line), judge)
 
 
+def _any_phrase(phrases: Iterable[str]) -> str:
+    """Phrases begin with a word, so the search need not try them at other places."""
+    spelt = (re.escape(phrase).replace("'", "['’]") for phrase in phrases)
+    return f"(?<![a-z])(?:{'|'.join(spelt) or '(?!)'})"
+
+
+def _ends_well(line: Column, rules: QualityRules) -> Column:
+    """A long paragraph that was merely cut off still has sentences inside."""
+    at_end, inside = (line.rlike(SENTENCE_END + after) for after in (r"\s*$", r"(\s|$)"))
+    return F.when(F.length(line) <= rules.short_line_chars, at_end).otherwise(inside)
+
+
+def _judged_lines(lines: Column, rules: QualityRules) -> Column:
+    """Each line's ``text`` and broken ``rule``. A wrapped line ends as the line after it does."""
+
+    def ending(line: Column, at: Column) -> Column:
+        following, length = F.get(lines, at + 1), F.length(line)
+        # Wrapping breaks a line only where the next word would make it longer than all others.
+        is_full = length + 1 + F.length(F.substring_index(following, " ", 1)) > F.length(following)
+        may_wrap = length.between(rules.min_wrap_chars, rules.short_line_chars)
+        # The nearest line that does not wrap has the highest number, and its verdict as last bit.
+        nearness = 2 * (F.size(lines) - at)
+        return (
+            F.when(_ends_well(line, rules), nearness + 1)
+            .when(may_wrap & following.rlike(WORD) & is_full, 0)
+            .otherwise(nearness)
+        )
+
+    def with_rule(line: Column, number: Column) -> Column:
+        rule = broken_rule(line, rules, ends_well=number % 2 == 1)
+        return F.struct(line.alias("text"), rule.alias("rule"))
+
+    endings = F.reverse(accumulate(F.reverse(F.transform(lines, ending)), F.greatest))
+    return F.zip_with(lines, endings, with_rule)
+
+
 def _word_measures(words: Column) -> Column:
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
@@ -147,18 +211,19 @@ def _line_measures(lines: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count what they cover."""
+    """Sort the three-word windows, so that equal ones are neighbours, and count what they cover.
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+    All are sorted as numbers, by a hash. Only those with an equal neighbour are then spelt out.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1)["text"], F.get(windows, at + 1)["text"]
-            return (one["text"] == before) | (one["text"] == after)
+    def hashed(start: Column) -> Column:
+        code = F.hash(words[start], words[start + 1], words[start + 2]).cast("long")
+        return F.shiftleft(code, _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         # A window adds three words, less those that it shares with the window before it.
@@ -166,5 +231,19 @@ def _n_repeat_words(words: Column) -> Column:
             F.transform(starts, lambda x, at: F.least(F.lit(3), x - F.get(starts, at - 1)))
         )
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return bind(bind(windows, repeated_starts), covered)
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelt), lambda window: window["text"])
+    return bind(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, by which they sort first, with another."""
+
+    def paired(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(values), paired)

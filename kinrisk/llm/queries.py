@@ -61,10 +61,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's measures of quality, what the line rules removed, and whether it stays."""
+    """Each document's measures of quality, whether it stays, and the lines that pass."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     verdict = "base_failed", "kept", "n_removed_lines", "lost_share", "broken_rules"
-    return clean_lines(read_corpus(spark, folder)).select("doc_id", *measures, *verdict)
+    cleaned = clean_lines(read_corpus(spark, folder))
+    return cleaned.select("doc_id", *measures, *verdict, "clean_text")
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

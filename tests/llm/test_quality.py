@@ -2,12 +2,13 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from kinrisk.llm import queries
-from kinrisk.llm.quality import broken_rule, clean_lines
+from kinrisk.llm.quality import QualityRules, broken_rule, clean_lines
 from tests.llm.corpus import (
     WORDS,
     assert_native,
@@ -28,6 +29,12 @@ LINES = {
     "Home | News | Sport | Contact.": "navigation",
     "buy### now$$$ cheap***.": "symbols",
     "This site uses cookies.": "boilerplate",
+    "Diese Website verwendet Cookies.": "boilerplate",
+    "Lisez nos conditions d’utilisation.": "boilerplate",
+    "Todos los derechos reservados.": "boilerplate",
+    "They sell house cookies.": None,
+    "यह एक वाक्य है।": None,
+    "Il a dit : « Non ! »": None,
     "A heading without an end": "punctuation",
     "BUY!! NOW!! CHEAP!!": "punctuation",
 }
@@ -49,6 +56,52 @@ def measures(text):
     }
 
 
+def passing_lines(text):
+    """The line rules for ASCII text, one line at a time from the last."""
+    passed, following, next_ends_well = [], "", False
+    for line in reversed(text.split("\n")):
+
+        def dense(pattern, chars):
+            return len(re.findall(pattern, line)) * chars >= len(line)
+
+        short, next_word = len(line) <= 200, following.split(" ")[0]
+        is_full = 30 <= len(line) <= 200 and len(f"{line} {next_word}") > len(following)
+        ends_well = bool(re.search(r"[.!?]\s*$" if short else r"[.!?](\s|$)", line))
+        ends_well |= is_full and next_ends_well
+        is_junk = dense(r"\s[|>]\s", 40) or dense("[#*$%&|<>]", 10) or dense("[!?]{2,}", 25)
+        if not WORDS(line) or ends_well and not (is_junk or short and "click here" in line):
+            passed.insert(0, line)
+        following, next_ends_well = line, ends_well
+    return passed
+
+
+def test_cleaned_texts_and_verdicts_equal_a_plain_pass_over_the_lines(spark):
+    def line():
+        words = WORDS(prose(chance.random(), chance.choice([2, 7, 9, 11, 50])).replace(".", ""))
+        words += chance.choices(["|", "###", "click here", "no!!", "end."], k=chance.randrange(3))
+        return " ".join(chance.sample(words, len(words))) + chance.choice(["", ".", ".", ".\n"])
+
+    chance = random.Random(1)
+    texts = ["\n".join(line() for _ in range(chance.randint(1, 12))) for _ in range(300)]
+    found = clean_lines(documents(spark, enumerate(texts))).collect()
+    for row in found:
+        passed, size = passing_lines(row.text), len(row.text.replace("\n", ""))
+        keeps_enough = 100 * (size - sum(map(len, passed))) <= 40 * size
+        assert row.clean_text == "\n".join(passed)
+        assert row.kept == (keeps_enough and not measures(row.text)["base_failed"])
+    assert {row.kept for row in found} == {True, False}
+
+
+def test_wrapped_prose_stays_whole_and_a_loss_at_the_limit_passes(spark):
+    paragraphs = [prose(n, 90) for n in range(3)]
+    wrapped = ["\n\n".join(textwrap.fill(text, n) for text in paragraphs) for n in (40, 72)]
+    found = clean_lines(documents(spark, enumerate(wrapped))).sort("doc_id").collect()
+    assert [(row.clean_text, row.kept) for row in found] == [(text, True) for text in wrapped]
+    losses = documents(spark, enumerate(["Menu\nIt is.", "Menus\nIt is."]))
+    verdicts = clean_lines(losses, QualityRules(min_words=1)).sort("doc_id").collect()
+    assert [(row.lost_share == 0.4, row.kept) for row in verdicts] == [(True, True), (False, False)]
+
+
 def test_each_line_breaks_its_rule(spark):
     found = documents(spark, enumerate(LINES)).select("text", broken_rule(F.col("text"))).collect()
     assert dict(found) == LINES
