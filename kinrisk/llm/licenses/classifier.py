@@ -1,31 +1,31 @@
-"""Sparse multinomial logistic regression on the word unigrams and bigrams of a paragraph."""
+"""Sparse logistic regression on the word unigrams and bigrams of a paragraph.
+
+A paragraph may invoke several licences, so each family has a regression of its own. One more gives
+the probability of the unknown class: that the paragraph invokes none of them.
+"""
 
 from __future__ import annotations
 
-import random
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from itertools import islice, pairwise, product
+from itertools import islice, product
 
 import numpy as np
 
-from kinrisk.llm.licenses.templates import FAMILIES, GRANTS, LOOKALIKES
+from kinrisk.llm.licenses.examples import varied_notices
+from kinrisk.llm.licenses.words import STOP_WORDS, ngrams, tokens
 
 UNKNOWN = "unknown"
-TOKEN = "[a-zà-ÿ][a-zà-ÿ0-9]*"
-# Words too common to be a feature, alone or with each other.
-STOP_WORDS = frozenset(
-    "a an and any are as at be been by for from has if in into is it los no not of on one or that"
-    " the this to v was with you".split()
-)
 HELD_OUT_EVERY = 5
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated scores per class: a ``bias``, plus the ``weights`` of each n-gram present."""
+    """Calibrated log odds per class: a ``bias``, plus the ``weights`` of each n-gram present.
+
+    The unknown class comes first.
+    """
 
     classes: tuple[str, ...]
     bias: list[float]
@@ -33,29 +33,20 @@ class LicenseModel:
 
     @property
     def cue_words(self) -> list[str]:
-        """Words of which every weighted n-gram has one. A text without them scores the bias."""
-        return sorted({word for gram in self.weights for word in gram.split()} - STOP_WORDS)
-
-
-def tokens(text: str) -> list[str]:
-    """The words of a text in lower case, without numbers and in one spelling of "license"."""
-    return re.findall(TOKEN, text.lower().replace("licence", "license"))
-
-
-def ngrams(words: Sequence[str]) -> list[str]:
-    """The distinct words and pairs of neighbouring words."""
-    return list(dict.fromkeys([*words, *map(" ".join, pairwise(words))]))
+        """Words of which every n-gram that speaks for a family has one."""
+        grams = (gram for gram, weights in self.weights.items() if max(weights[1:]) > 0)
+        return sorted({word for gram in grams for word in gram.split()} - STOP_WORDS)
 
 
 def train_license_model(
-    examples: Iterable[tuple[str, str]] | None = None,
-    max_examples: int = 4000,
-    sparsity: float = 5e-5,
+    examples: Iterable[tuple[str, Collection[str]]] | None = None,
+    max_examples: int = 10_000,
+    sparsity: float = 2e-5,
 ) -> LicenseModel:
-    """Fit on at most ``max_examples`` pairs of a paragraph and its family or ``unknown``.
+    """Fit on at most ``max_examples`` pairs of a paragraph and its families, which may be none.
 
-    Every fifth example is held out to calibrate the probabilities: a temperature for all classes
-    and a shift for the unknown one. By default the examples are :func:`varied_notices`.
+    Every fifth example is held out to calibrate the probabilities, with one temperature and shift
+    for the unknown class and one for the families. By default the examples are composed notices.
 
     Args:
         examples: The labelled paragraphs, in random order.
@@ -63,95 +54,49 @@ def train_license_model(
         sparsity: The L1 penalty, which takes the useless n-grams out of the model.
     """
     sample = list(islice(varied_notices() if examples is None else examples, max_examples))
-    classes = (UNKNOWN, *sorted({family for _, family in sample} - {UNKNOWN}))
+    families = sorted({family for _, own in sample for family in own})
     grams = [ngrams(tokens(text or "")) for text, _ in sample]
     counts = Counter(gram for own in grams for gram in own)
-    useful = (gram for gram, n in counts.items() if n > 3 and not STOP_WORDS >= set(gram.split()))
+    enough = max(3, len(sample) // 1000)
+    useful = (g for g, n in counts.items() if n > enough and not STOP_WORDS >= set(g.split()))
     column = {gram: at for at, gram in enumerate(useful, start=1)}
     features = np.zeros((len(sample), len(column) + 1), np.float32)
     for row, own in enumerate(grams):
         features[row, [0, *(column[gram] for gram in own if gram in column)]] = 1
-    labels = np.array([classes.index(family) for _, family in sample])
+    labels = np.float32([[not own, *(name in own for name in families)] for _, own in sample])
 
     held_out = np.arange(len(sample)) % HELD_OUT_EVERY == 0
-    weights = _fit(
-        features[~held_out], np.eye(len(classes), dtype=np.float32)[labels[~held_out]], sparsity
-    )
-    scale, shift = _calibrate(features[held_out] @ weights, labels[held_out])
-    weights = scale * weights.astype(float)
-    weights[0, 0] += shift
+    weights = _fit(features[~held_out], labels[~held_out], sparsity).astype(float)
+    scores = features[held_out] @ weights
+    for classes in slice(0, 1), slice(1, None):
+        scale, shift = _calibrate(scores[:, classes], labels[held_out, classes])
+        weights[:, classes] *= scale
+        weights[0, classes] += shift
     rows = weights.round(3).tolist()
-    return LicenseModel(
-        classes, rows[0], {gram: rows[at] for gram, at in column.items() if any(rows[at])}
-    )
-
-
-def varied_notices(seed: int = 0) -> Iterator[tuple[str, str]]:
-    """Endless labelled paragraphs: notices reworded and damaged, and texts that only look alike."""
-    chance = random.Random(seed)
-    sentences = [*LOOKALIKES, *(text for family in FAMILIES.values() for text in family.notices)]
-    names = {word for family in FAMILIES.values() for name in family.names for word in tokens(name)}
-    prose = sorted({word for text in sentences for word in tokens(text)} - names)
-
-    def scattered(words: Sequence[str], n: int) -> str:
-        return " and ".join(chance.choices(words, k=n))
-
-    def grant(name: str) -> str:
-        subject = chance.choice(
-            ["", "", "This work is", "This file is", "The software is", "Text is"]
-        )
-        reserved = chance.choice([""] * 7 + ["Copyright. All rights reserved."])
-        tail = chance.choice(
-            ["", "", "license", "version 2", "or any later version", "4.0 International"]
-        )
-        verb, article = chance.choice(GRANTS), chance.choice(["the", "a", ""])
-        return f"{reserved} {subject} {verb} {article} {name} {tail}"
-
-    def damaged(text: str) -> str:
-        words = text.split()
-        return " ".join(word for word in words if len(words) < 10 or chance.random() > 0.1)
-
-    negatives = [
-        lambda: damaged(chance.choice(LOOKALIKES)),
-        lambda: grant(
-            f"x{chance.getrandbits(30)} {chance.choice(['', 'License', 'Public License'])}"
-        ),
-        lambda: scattered(sorted(names), chance.randint(0, 2)),
-        lambda: scattered(prose, chance.randint(1, 40)),
-    ]
-    while True:
-        name, family = chance.choice(list(FAMILIES.items()))
-        if chance.random() < 0.4:
-            name, text = UNKNOWN, chance.choice(negatives)()
-        elif family.names and (not family.notices or chance.random() < 0.7):
-            text = grant(chance.choice(family.names))
-        else:
-            text = damaged(chance.choice(family.notices))
-        yield f"{scattered(prose, chance.choice([0, 0, 2, 8]))} and {text}", name
-
-
-def _probabilities(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    kept = {gram: rows[at] for gram, at in column.items() if any(rows[at])}
+    return LicenseModel((UNKNOWN, *families), rows[0], kept)
 
 
 def _fit(features: np.ndarray, targets: np.ndarray, sparsity: float) -> np.ndarray:
-    """Accelerated proximal gradient descent. Row 0 is the bias, which is not penalized."""
-    steps, step_size = 200, 4.0
-    weights = ahead = np.zeros((features.shape[1], targets.shape[1]), np.float32)
-    for step in range(steps):
-        errors = (_probabilities(features @ ahead) - targets) / len(targets)
-        moved = ahead - step_size * (features.T @ errors)
-        moved[1:] -= moved[1:].clip(-step_size * sparsity, step_size * sparsity)
-        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    """Proximal AdaGrad on small batches. Row 0 is the bias, which is not penalized."""
+    epochs, batch_rows, rate = 25, 250, 1.0
+    weights = np.zeros((features.shape[1], targets.shape[1]), np.float32)
+    share = (targets.sum(axis=0) + 1) / (len(targets) + 2)
+    weights[0], squares = np.log(share / (1 - share)), np.full_like(weights, 1e-5)
+    for _, start in product(range(epochs), range(0, len(targets), batch_rows)):
+        rows, wanted = features[start : start + batch_rows], targets[start : start + batch_rows]
+        slopes = rows.T @ ((1 + np.tanh(rows @ weights / 2)) / 2 - wanted) / batch_rows
+        squares += slopes**2
+        steps = rate / np.sqrt(squares)
+        weights -= steps * slopes
+        weights[1:] -= weights[1:].clip(-sparsity * steps[1:], sparsity * steps[1:])
     return weights
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The factor on all scores and the shift of the unknown one that fit the labels best."""
+    """The factor and the shift under which the scores fit the labels best."""
 
     def loss(choice: tuple[float, float]) -> float:
-        adjusted = choice[0] * scores + choice[1] * (np.arange(scores.shape[1]) == 0)
-        return -np.log(_probabilities(adjusted)[np.arange(len(labels)), labels] + 1e-12).mean()
+        return np.logaddexp(0, (1 - 2 * labels) * (choice[0] * scores + choice[1])).mean()
 
     return min(product(np.geomspace(0.5, 2, 13), np.linspace(-2, 2, 17)), key=loss)

@@ -9,35 +9,32 @@ from pyspark.sql import functions as F
 
 from kinrisk.llm.common.columns import bind, constant, find_all, or_empty
 from kinrisk.llm.common.tables import with_fields
-from kinrisk.llm.licenses.classifier import (
-    TOKEN,
-    UNKNOWN,
-    LicenseModel,
-    ngrams,
-    tokens,
-    train_license_model,
-)
-from kinrisk.llm.licenses.templates import FAMILIES, GRANTS
+from kinrisk.llm.licenses.classifier import UNKNOWN, LicenseModel, train_license_model
+from kinrisk.llm.licenses.confirmation import granted_families, notice_share, reservation_share
+from kinrisk.llm.licenses.templates import FAMILIES, PROPRIETARY
+from kinrisk.llm.licenses.words import TOKEN
 
 # A line break ends a paragraph, unless it only wraps a sentence.
 PARAGRAPH_BREAK = r"\r?\n(?:\s*\n|(?<![\p{L},]\r?\n))"
-_BUCKETS = 128
+_BUCKETS = 256
 
 
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel | None = None,
-    min_probability: float = 0.5,
+    min_probability: float = 0.25,
     min_similarity: float = 0.75,
 ) -> DataFrame:
     """Classify every paragraph of every ``text``, and confirm each prediction against templates.
 
     Adds these columns:
 
-    - ``findings``: per paragraph that the classifier gives to a family, its number ``paragraph``,
-      the ``family``, the calibrated ``probability``, the ``similarity`` to that family's nearest
-      template, and whether that has ``confirmed`` it.
-    - ``licenses``: the confirmed families, sorted.
+    - ``findings``: for each family that the classifier sees in a paragraph, the number of the
+      ``paragraph``, the ``family``, its calibrated ``probability`` and that of the ``unknown``
+      class, the ``similarity`` to the family's nearest template, whether that has ``confirmed`` it,
+      and whether the paragraph ``only_reserves`` all rights. A denied grant confirms nothing.
+    - ``licenses``: the confirmed families, sorted. A bare "All rights reserved" counts only in a
+      text without any other licence, since many open ones begin with it.
     - ``license``, ``terms``: the most probable of those and what it allows, or ``unknown``.
 
     A null or empty text has no findings. Texts of any length are scanned whole. A tie between
@@ -47,39 +44,29 @@ def scan_licenses(
     Args:
         docs: Rows with ``text``.
         model: A result of :func:`train_license_model`; by default one is trained now.
-        min_probability: Below this a paragraph stays unknown.
+        min_probability: A less probable family is no finding.
         min_similarity: The share of a template's n-grams that a paragraph must have to confirm it.
     """
     model = model or train_license_model()
 
-    def finding(paragraph: Column, number: Column) -> Column:
+    def findings(paragraph: Column, number: Column) -> Column:
         def judge(words: Column) -> Column:
-            # Without a cue word no feature is set, and the bias alone says unknown.
+            # Without a cue word nothing speaks for any family.
             has_features = F.exists(words, lambda word: word.isin(model.cue_words))
-            return F.when(has_features, bind(_ngrams(words), lambda grams: classify(words, grams)))
+            return F.when(has_features, bind(_ngrams(words), classify))
 
-        def classify(words: Column, grams: Column) -> Column:
-            def confirm(best: Column) -> Column:
-                known = (best["family"] != UNKNOWN) & (best["probability"] >= min_probability)
-                similarity = _similarity(words, grams, best["family"])
-                return F.when(known, bind(similarity, lambda share: record(best, share)))
+        def classify(grams: Column) -> Column:
+            def compared(guess: Column) -> Column:
+                return _confirm(guess.withField("paragraph", number), spelled, grams, min_similarity)
 
-            return bind(_predict(grams, model), confirm)
-
-        def record(best: Column, similarity: Column) -> Column:
-            return F.struct(
-                number.alias("paragraph"),
-                best["family"].alias("family"),
-                best["probability"].alias("probability"),
-                similarity.alias("similarity"),
-                (similarity >= min_similarity).alias("confirmed"),
-            )
+            return F.transform(_predict(grams, model, min_probability), compared)
 
         spelled = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
         return bind(find_all(spelled, TOKEN), judge)
 
     paragraphs = F.split(or_empty("text"), PARAGRAPH_BREAK)
-    return with_fields(docs, bind(F.array_compact(F.transform(paragraphs, finding)), _summary))
+    found = F.flatten(F.array_compact(F.transform(paragraphs, findings)))
+    return with_fields(docs, bind(found, _summary))
 
 
 def _ngrams(words: Column) -> Column:
@@ -87,8 +74,8 @@ def _ngrams(words: Column) -> Column:
     return F.array_union(words, pairs)
 
 
-def _predict(grams: Column, model: LicenseModel) -> Column:
-    """The most probable class as ``family``, and its ``probability``."""
+def _predict(grams: Column, model: LicenseModel, min_probability: float) -> Column:
+    """Each likely enough ``family``, with its ``probability`` and that of the ``unknown`` class."""
     # Spark searches a map from end to end, so the weights are dealt into many small ones.
     buckets: list[dict[str, list[float]]] = [{} for _ in range(_BUCKETS)]
     for gram, weights in model.weights.items():
@@ -98,52 +85,51 @@ def _predict(grams: Column, model: LicenseModel) -> Column:
     def weights_of(gram: Column) -> Column:
         return table[(F.crc32(gram.cast("binary")) % _BUCKETS).cast("int")][gram]
 
-    def best_of(scores: Column) -> Column:
-        top = F.array_max(scores)
-        odds = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + F.exp(score - top))
-        family = F.element_at(F.lit(list(model.classes)), F.array_position(scores, top).cast("int"))
-        return F.struct(family.alias("family"), (1 / odds).alias("probability"))
+    def likely(scores: Column) -> Column:
+        def guess(family: Column, at: Column) -> Column:
+            own, unknown = (1 / (1 + F.exp(-score)) for score in (scores[at + 1], scores[0]))
+            return F.struct(family.alias("family"), own.alias("probability"), unknown.alias(UNKNOWN))
+
+        guesses = F.transform(constant(model.classes[1:], "array<string>"), guess)
+        return F.filter(guesses, lambda one: one["probability"] >= min_probability)
 
     return F.aggregate(
         F.filter(F.transform(grams, weights_of), lambda weights: weights.isNotNull()),
         constant(model.bias, "array<double>"),
         lambda scores, weights: F.zip_with(scores, weights, lambda x, y: x + y),
-        best_of,
+        likely,
     )
 
 
-def _similarity(words: Column, grams: Column, family: Column) -> Column:
-    """The largest share of one of the family's notices that is here; 1 for a grant of its name."""
-    notices = {
-        name: [ngrams(tokens(text)) for text in own.notices] for name, own in FAMILIES.items()
-    }
-    shares = F.transform(
-        constant(notices, "map<string, array<array<string>>>")[family],
-        lambda template: F.size(F.array_intersect(template, grams)) / F.size(template),
-    )
-    patterns = {
-        name: rf"\b{_any_of(GRANTS)} (?:\S+ ){{0,3}}{_any_of(own.names)}\b"
-        for name, own in FAMILIES.items()
-        if own.names
-    }
-    granted = F.regexp(F.array_join(words, " "), constant(patterns, "map<string, string>")[family])
-    return F.greatest(F.array_max(shares), granted.cast("double"), F.lit(0.0))
+def _confirm(guess: Column, paragraph: Column, grams: Column, min_similarity: float) -> Column:
+    """Add the verdict of the templates to a guess. A grant of the family's name is a full match."""
+    family = guess["family"]
+    granted = F.array_contains(granted_families(paragraph), family).cast("double")
+    reserved = F.when(family == PROPRIETARY, reservation_share(grams)).otherwise(0.0)
 
+    def with_verdict(shares: Column) -> Column:
+        stated, similarity = shares[0], F.array_max(shares)
+        return (
+            guess.withField("similarity", similarity)
+            .withField("confirmed", similarity >= min_similarity)
+            .withField("only_reserves", (stated < min_similarity) & (similarity >= min_similarity))
+        )
 
-def _any_of(phrases: tuple[str, ...]) -> str:
-    return f"(?:{'|'.join(' '.join(tokens(phrase)) for phrase in phrases)})"
+    return bind(F.array(F.greatest(notice_share(grams, family), granted), reserved), with_verdict)
 
 
 def _summary(findings: Column) -> Column:
     confirmed = F.filter(findings, lambda finding: finding["confirmed"])
+    stated = F.filter(confirmed, lambda finding: ~finding["only_reserves"])
+    counted = F.when(F.size(stated) > 0, stated).otherwise(confirmed)
     ranked = F.transform(
-        confirmed, lambda one: F.struct(-one["probability"], one["family"].alias("family"))
+        counted, lambda one: F.struct(-one["probability"], one["family"].alias("family"))
     )
     best = F.array_min(ranked)["family"]
     terms = constant({name: own.terms for name, own in FAMILIES.items()}, "map<string, string>")
     return F.struct(
         F.coalesce(best, F.lit(UNKNOWN)).alias("license"),
         F.coalesce(terms[best], F.lit(UNKNOWN)).alias("terms"),
-        F.sort_array(F.array_distinct(confirmed["family"])).alias("licenses"),
+        F.sort_array(F.array_distinct(counted["family"])).alias("licenses"),
         findings.alias("findings"),
     )

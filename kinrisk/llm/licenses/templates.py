@@ -13,17 +13,32 @@ class Family(NamedTuple):
     notices: tuple[str, ...] = ()
 
 
+def _in_words_of(name: str, *sentences: str) -> tuple[str, ...]:
+    return tuple(sentence.format(name) for sentence in sentences)
+
+
 _FREE_SOFTWARE = (
     "is free software: you can redistribute it and/or modify it under the terms of the {} as"
     " published by the Free Software Foundation"
 )
+_COPYLEFT = "The {} is a free, copyleft license for software and other kinds of works"
+_RECEIVED = "You should have received a copy of the {} along with this program."
+
+PROPRIETARY = "proprietary"
 
 # Public licences, with the names and the sentences by which documents invoke them.
 FAMILIES = {
     "AGPL": Family(
         "copyleft",
-        ("GNU Affero General Public License", "Affero GPL", "GNU AGPL", "AGPL", "AGPLv3"),
-        (_FREE_SOFTWARE.format("GNU Affero General Public License"),),
+        (
+            "GNU Affero General Public License",
+            "Affero General Public License",
+            "Affero GPL",
+            "GNU AGPL",
+            "AGPL",
+            "AGPLv3",
+        ),
+        _in_words_of("GNU Affero General Public License", _FREE_SOFTWARE, _COPYLEFT, _RECEIVED),
     ),
     "Apache": Family(
         "permissive",
@@ -31,6 +46,8 @@ FAMILIES = {
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this'
             " file except in compliance with the License.",
+            '"License" shall mean the terms and conditions for use, reproduction, and distribution'
+            " as defined by Sections 1 through 9 of this document.",
             "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
         ),
     ),
@@ -83,7 +100,7 @@ FAMILIES = {
             "GPLv2",
             "GPLv3",
         ),
-        (_FREE_SOFTWARE.format("GNU General Public License"),),
+        _in_words_of("GNU General Public License", _FREE_SOFTWARE, _COPYLEFT, _RECEIVED),
     ),
     "ISC": Family(
         "permissive",
@@ -98,11 +115,12 @@ FAMILIES = {
         (
             "GNU Lesser General Public License",
             "GNU Library General Public License",
+            "Lesser General Public License",
             "GNU LGPL",
             "LGPL",
             "LGPLv3",
         ),
-        (_FREE_SOFTWARE.format("GNU Lesser General Public License"),),
+        _in_words_of("GNU Lesser General Public License", _FREE_SOFTWARE, _RECEIVED),
     ),
     "MIT": Family(
         "permissive",
@@ -123,14 +141,10 @@ FAMILIES = {
             "If a copy of the MPL was not distributed with this file, You can obtain one at",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         "reserved",
         (),
         (
-            "All rights reserved.",
-            "Alle Rechte vorbehalten.",
-            "Todos los derechos reservados.",
-            "Tous droits réservés.",
             "No part of this publication may be reproduced without prior written permission.",
             "Unauthorized copying of this file is strictly prohibited.",
         ),
@@ -146,9 +160,18 @@ FAMILIES = {
     ),
 }
 
+# The formula that reserves all rights, with which open licences often begin too.
+RESERVATIONS = (
+    "All rights reserved.",
+    "Alle Rechte vorbehalten.",
+    "Todos los derechos reservados.",
+    "Tous droits réservés.",
+)
+
 # The words that turn the name of a licence after them into a grant.
 GRANTS = (
     "available under",
+    "covered by",
     "distributed under",
     "governed by",
     "licensed under",
@@ -157,9 +180,26 @@ GRANTS = (
     "released under",
     "subject to the terms of",
     "under the terms of",
-    "SPDX-License-Identifier:",
-    "License:",
+    "lizenziert unter",
+    "steht unter",
+    "unter der Lizenz",
+    "veröffentlicht unter",
+    "selon les termes de",
+    "sous la licence",
+    "sous licence",
+    "bajo la licencia",
+    "bajo licencia",
+    "bajo una licencia",
 )
+# Those that do so before a colon or an equals sign, and those that follow the name.
+LABELS = ("SPDX-License-Identifier", "License", "Lizenz", "Licencia")
+GRANTS_AFTER = ("licensed", "lizenziert")
+# Those that deny a grant just after them, and those that may stand between the names of a list.
+DENIALS = ("not", "no longer", "never", "isn't", "aren't", "nicht", "pas", "no está", "no se")
+LIST_WORDS = (
+    "a and any clause either international later license only or the v version"
+    " der oder und et la ou o y"
+).split()
 
 # Made-up sentences that use the vocabulary of licences without granting one.
 LOOKALIKES = (

@@ -1,5 +1,6 @@
 """The licence classifier on wordings that it was not trained on."""
 
+import random
 from itertools import islice
 
 import numpy as np
@@ -7,7 +8,10 @@ import pytest
 
 from kinrisk.llm import queries
 from kinrisk.llm.licenses import UNKNOWN, scan_licenses, train_license_model
-from kinrisk.llm.licenses.classifier import ngrams, tokens, varied_notices
+from kinrisk.llm.licenses.classifier import LicenseModel
+from kinrisk.llm.licenses.examples import varied_notices
+from kinrisk.llm.licenses.templates import FAMILIES
+from kinrisk.llm.licenses.words import ngrams, tokens
 from tests.llm.corpus import assert_native, assert_passes_through, documents, prose, with_clashes
 from tests.plans import plan_of
 
@@ -32,6 +36,41 @@ HELD_OUT = {
     "Human rights are not reserved for all who ask.": UNKNOWN,
 }
 
+# Whole notices, by made-up authors, with all their licences.
+NOTICES = {
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nEveryone is permitted to copy and"
+    " distribute verbatim copies of this license document, but changing it is not allowed.": "GPL",
+    "The GNU General Public License is a free, copyleft license for software and other kinds of"
+    " works. The licenses for most software are designed to take away your freedom.": "GPL",
+    "   Apache License\n   Version 2.0, January 2004": "Apache",
+    "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999": "LGPL",
+    "This project is MIT licensed.": "MIT",
+    "A small BSD-licensed parser.": "BSD",
+    "License: GPL": "GPL",
+    '"license": "ISC",': "ISC",
+    "Dieses Werk ist lizenziert unter CC BY-NC 4.0.": "CC-BY-NC",
+    "Der Text steht unter der Lizenz CC BY-SA 3.0.": "CC-BY-SA",
+    "Ce logiciel est distribué sous licence MPL 2.0.": "MPL",
+    "Las fotos se publican bajo licencia CC BY-ND.": "CC-BY-ND",
+    "SPDX-License-Identifier: MIT OR GPL-3.0-only": "GPL MIT",
+    "SPDX-License-Identifier: (LGPL-2.1-or-later AND BSD-3-Clause)": "BSD LGPL",
+    "Dual licensed under the Apache License, Version 2.0 or the MIT license.": "Apache MIT",
+    "This code is not licensed under the GPL.": "",
+    "The fonts are no longer available under the Apache License.": "",
+    "Dieses Bild ist nicht lizenziert unter CC BY.": "",
+    "It is not MIT licensed.": "",
+    "It is not released under the GPL. It is released under the MIT License.": "MIT",
+    "The GPL and the BSD license were compared in a seminar.": "",
+    "The taxi is licensed under city law. MIT is two stops away.": "",
+    "Copyright (c) 2019 Ann Example. All rights reserved.\n\nRedistribution and use in source and"
+    " binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met:": "BSD",
+    "Copyright Example Corp. All rights reserved. Licensed under the MIT License.": "MIT",
+    "Unauthorized copying of this file is strictly prohibited.\nIcons are licensed under CC BY.": (
+        "CC-BY proprietary"
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -40,8 +79,7 @@ def model():
 
 def probabilities(model, text):
     present = [model.weights[gram] for gram in ngrams(tokens(text)) if gram in model.weights]
-    odds = np.exp(np.sum([model.bias, *present], axis=0))
-    return odds / odds.sum()
+    return 1 / (1 + np.exp(-np.sum([model.bias, *present], axis=0)))
 
 
 def test_new_wordings_are_found_and_lookalikes_are_not(spark, model):
@@ -51,16 +89,53 @@ def test_new_wordings_are_found_and_lookalikes_are_not(spark, model):
     for text, row in zip(HELD_OUT, found):
         for finding in row.findings:
             assert finding.paragraph == 1
-            assert finding.probability == pytest.approx(probabilities(model, text).max())
+            own = probabilities(model, text)[[model.classes.index(finding.family), 0]]
+            assert (finding.probability, finding.unknown) == pytest.approx(tuple(own))
+
+
+def test_ordinary_notices_give_exactly_their_licenses(spark, model):
+    found = scan_licenses(documents(spark, enumerate(NOTICES)), model).collect()
+    assert {row.text: " ".join(row.licenses) for row in found} == NOTICES
+
+
+def test_paragraphs_and_similarities_equal_a_plain_comparison(spark, model):
+    def paragraphs(text):
+        found = []
+        for block in text.split("\n\n"):
+            for at, line in enumerate(block.split("\n")):
+                wraps = at and (found[-1][-1].isalpha() or found[-1][-1] == ",")
+                found.append(f"{found.pop()} {line}" if wraps else line)
+        return [set(ngrams(tokens(paragraph))) for paragraph in found]
+
+    def damaged(sentence):
+        kept = [word for word in sentence.split() if chance.random() > 0.12]
+        return "".join(word + chance.choices([" ", "\n", "\n\n"], [40, 5, 1])[0] for word in kept)
+
+    chance, families = random.Random(0), ("BSD", "ISC", "MIT")
+    sentences = [sentence for name in families for sentence in FAMILIES[name].notices]
+    texts = ["".join(map(damaged, chance.sample(sentences, 3))).strip() for _ in range(40)]
+    verdicts = set()
+    for row in scan_licenses(documents(spark, enumerate(texts)), model).collect():
+        for finding in (one for one in row.findings if one.family in families):
+            grams = paragraphs(row.text)[finding.paragraph]
+            templates = (set(ngrams(tokens(text))) for text in FAMILIES[finding.family].notices)
+            assert finding.similarity == max(len(own & grams) / len(own) for own in templates)
+            verdicts.add((finding.confirmed, finding.similarity >= 0.75))
+    assert verdicts == {(True, True), (False, False)}
+
+
+def test_equally_probable_families_go_by_name(spark):
+    even = LicenseModel((UNKNOWN, "MIT", "ISC"), [3.0, -3.0, -3.0], {"licensed": [-6.0, 6.0, 6.0]})
+    (row,) = scan_licenses(documents(spark, [(1, "Licensed under MIT or ISC.")]), even).collect()
+    assert (row.license, row.licenses) == ("ISC", ["ISC", "MIT"])
 
 
 def test_the_model_is_accurate_and_calibrated_on_fresh_examples(model):
     examples = list(islice(varied_notices(seed=99), 2000))
     predicted = np.array([probabilities(model, text) for text, _ in examples])
-    labels = np.array([model.classes.index(family) for _, family in examples])
-    accuracy = (predicted.argmax(axis=1) == labels).mean()
-    assert accuracy > 0.96 and predicted.max(axis=1).mean() == pytest.approx(accuracy, abs=0.02)
-    assert predicted[:, 0].mean() == pytest.approx((labels == 0).mean(), abs=0.02)
+    labels = np.array([[name in (own or [UNKNOWN]) for name in model.classes] for _, own in examples])
+    assert ((predicted >= 0.5) == labels)[:, 1:].all(axis=1).mean() > 0.96
+    assert predicted.mean(axis=0) == pytest.approx(labels.mean(axis=0), abs=0.02)
     assert probabilities(model, "").argmax() == model.classes.index(UNKNOWN)
 
 
