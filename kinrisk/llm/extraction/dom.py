@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable
+from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 
@@ -13,16 +16,16 @@ from kinrisk.llm.extraction.markup import (
     CLOSES,
     CONTROLS,
     HINT,
-    INLINE,
     ROLE,
     ROLE_OF_TAG,
+    UNMARKED,
     UNRENDERED,
-    attribute_hints,
+    element_hints,
 )
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _MARKUP = re.compile(
-    rf"<(?:({'|'.join(UNRENDERED)})(?:\s[^<>]*)?(?<!/)>.*?(?:</\1\s*>|\Z)"
+    rf"<(?:({'|'.join(UNRENDERED)})(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\s*>|\Z))"
     rf"|(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?"
     r"|!--.*?(?:-->|\Z)|[!?][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -37,16 +40,18 @@ class Forest:
         parent: The node's parent. The root of a page is its own.
         end: The node after the last descendant, so that a subtree is a range of nodes.
         role: A value of :data:`ROLE`.
-        hints: Bits of :data:`HINT`. A text has those of an inline element around all of it.
-        chars, link_chars, inline_tags, controls: What a text holds; 0 for elements.
-        texts: The decoded text of the text nodes, by node.
+        hints: Bits of :data:`HINT`. A fragment has those of all inline elements around it.
+        chars, link_chars, inline_tags, controls: What a text or fragment holds; 0 for elements.
+        texts: The decoded text of the text nodes, by node, with that of their fragments.
+        parts: For each text node that has fragments, its stretches with the node that owns each.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
         nodes: list[list[int]] = []
         self.texts: dict[int, str] = {}
+        self.parts: dict[int, list[tuple[int, str]]] = {}
         for page, html in enumerate(pages):
-            _Reader(page, nodes, self.texts).read(html)
+            _Reader(page, nodes, self).read(html)
         columns = np.array(nodes, np.int64).reshape(-1, 9).T.copy()
         self.page, self.parent, self.end, self.role, self.hints = columns[:5]
         self.chars, self.link_chars, self.inline_tags, self.controls = columns[5:]
@@ -54,6 +59,12 @@ class Forest:
     def __len__(self) -> int:
         return len(self.page)
 
+    def text_of(self, node: int, kept: Container[int]) -> str:
+        """The text of a text node, without those of its fragments that are not ``kept``."""
+        if node not in self.parts:
+            return self.texts[node]
+        return _spaced(text for owner, text in self.parts[node] if owner == node or owner in kept)
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of ``values`` over itself and its descendants."""
         sums = np.concatenate([[0], np.cumsum(values)])
@@ -64,31 +75,42 @@ class Forest:
         return np.cumsum(values - np.bincount(self.end, values, len(self) + 1)[:-1])
 
 
+@dataclass
+class _Mark:
+    """An open inline element with hints, inside ``depth`` blocks and around others of its tag."""
+
+    tag: str
+    hints: int
+    depth: int
+    n_nested: int = 0
+
+
 class _Reader:
     """Appends the nodes of one page. Missing and stray end tags are forgiven, as in a browser."""
 
-    def __init__(self, page: int, nodes: list[list[int]], texts: dict[int, str]) -> None:
-        self._page, self._nodes, self._texts = page, nodes, texts
+    def __init__(self, page: int, nodes: list[list[int]], forest: Forest) -> None:
+        self._page, self._nodes, self._forest = page, nodes, forest
         self._open: list[tuple[str, int]] = [("", len(nodes))]
         self._n_open: Counter[str] = Counter()
+        self._marks: list[_Mark] = []
         self._link_depth = 0
         self._start_text()
         self._add(ROLE["box"], 0)
 
     def read(self, html: str) -> None:
         parts = _MARKUP.split(html.lstrip("\ufeff"))
-        self._pieces.append(parts[0])
+        self._pieces.append((0, parts[0]))
         for closing, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
-            if tag and (tag := tag.lower()) in INLINE:
-                self._inline(tag, bool(closing), attributes)
-            elif tag:
+            if tag and (tag := tag.lower()) in ROLE_OF_TAG:
                 self._block(tag, bool(closing), attributes)
+            elif tag:
+                self._inline(tag, bool(closing), attributes)
             if text:
-                self._pieces.append(text)
+                hints = self._marked()
+                self._pieces.append((hints, text))
                 if not text.isspace():
                     self._after_break = False
-                    self._link_chars += len(text) if self._link_depth else 0
-                    self._text_hints &= self._inline_hints
+                    self._link_chars[hints] += len(text) if self._link_depth else 0
         self._end_text()
         while self._open:
             self._pop()
@@ -100,15 +122,30 @@ class _Reader:
             # One line break is white space inside a block, and two in a row end it.
             if self._after_break:
                 self._end_text()
-            self._pieces.append(" ")
+            self._pieces.append((0, " "))
             self._after_break = True
-        if not closing:
-            self._inline_tags += 1
-            self._controls += tag in CONTROLS
-            if attributes and not self._inline_hints and tag not in ("img", "input", "meta"):
-                self._hinted_tag, self._inline_hints = tag, attribute_hints(attributes)
-        elif tag == self._hinted_tag:
-            self._inline_hints = 0
+        if closing:
+            self._unmark(tag)
+            return
+        self._inline_tags += 1
+        self._controls += tag in CONTROLS
+        if tag in UNMARKED or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
+            return
+        if hints := element_hints(tag, attributes) & ~(HINT["content"] | HINT["anchor"]):
+            self._marks.append(_Mark(tag, hints | self._marked(), len(self._open)))
+        elif self._marks and self._marks[-1].tag == tag:
+            self._marks[-1].n_nested += 1
+
+    def _unmark(self, tag: str) -> None:
+        if self._marks and self._marks[-1].tag == tag:
+            self._marks[-1].n_nested -= 1
+            if self._marks[-1].n_nested < 0:
+                self._marks.pop()
+
+    def _marked(self) -> int:
+        """The hints of the inline elements that are open directly in the current block."""
+        is_here = self._marks and self._marks[-1].depth == len(self._open)
+        return self._marks[-1].hints if is_here else 0
 
     def _block(self, tag: str, closing: bool, attributes: str) -> None:
         if self._pieces or self._inline_tags:
@@ -120,9 +157,7 @@ class _Reader:
         while self._open[-1][0] == "p" or self._open[-1][0] in CLOSES.get(tag, ()):
             self._pop()
         if tag != "hr":
-            self._add(
-                ROLE_OF_TAG.get(tag, ROLE["box"]), attribute_hints(attributes) if attributes else 0
-            )
+            self._add(ROLE_OF_TAG[tag], element_hints(tag, attributes) | self._marked())
             self._open.append((tag, len(self._nodes) - 1))
             self._n_open[tag] += 1
 
@@ -132,6 +167,8 @@ class _Reader:
         self._nodes[node][2] = len(self._nodes)
         if self._link_depth > len(self._open):
             self._link_depth = 0
+        while self._marks and self._marks[-1].depth > len(self._open):
+            self._marks.pop()
         return tag
 
     def _add(self, role: int, hints: int, content: tuple[int, ...] = (0, 0, 0, 0)) -> None:
@@ -140,19 +177,40 @@ class _Reader:
         )
 
     def _start_text(self) -> None:
-        self._pieces: list[str] = []
-        self._link_chars = self._inline_tags = self._controls = self._inline_hints = 0
-        self._text_hints, self._hinted_tag, self._after_break = ~HINT["content"], "", False
+        self._pieces: list[tuple[int, str]] = []
+        self._link_chars: defaultdict[int, int] = defaultdict(int)
+        self._inline_tags = self._controls = 0
+        self._after_break = False
 
     def _end_text(self) -> None:
-        text = " ".join("".join(map(_decoded, self._pieces)).split())
-        if text:
-            self._texts[len(self._nodes)] = text
-        if text or self._controls:
-            content = len(text), min(self._link_chars, len(text)), self._inline_tags, self._controls
-            self._add(ROLE["text"], self._text_hints if text else 0, content)
+        runs = groupby(self._pieces, key=itemgetter(0))
+        parts = [(hints, "".join(_decoded(text) for _, text in run)) for hints, run in runs]
+        node, whole = len(self._nodes), _spaced(text for _, text in parts)
+        if whole:
+            self._forest.texts[node] = whole
+        if whole or self._controls:
+            marked = [(hints, text) for hints, text in parts if hints and not text.isspace()]
+            size = len(_spaced(text for hints, text in parts if not hints) if marked else whole)
+            content = size, min(self._link_chars[0], size), self._inline_tags, self._controls
+            self._add(ROLE["text"], 0, content)
+            if marked:
+                self._add_fragments(node, parts)
         self._start_text()
 
+    def _add_fragments(self, node: int, parts: list[tuple[int, str]]) -> None:
+        self._open.append(("", node))
+        owned = self._forest.parts[node] = []
+        for hints, text in parts:
+            size = len(text.strip()) if hints else 0
+            owned.append((len(self._nodes) if size else node, text))
+            if size:
+                self._add(ROLE["fragment"], hints, (size, min(self._link_chars[hints], size), 0, 0))
+        self._nodes[self._open.pop()[1]][2] = len(self._nodes)
+
+
+def _spaced(parts: Iterable[str]) -> str:
+    return " ".join("".join(parts).split())
+
 
 def _decoded(text: str) -> str:
     try:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from kinrisk.llm.extraction.dom import Forest
-from kinrisk.llm.extraction.markup import HINT, ROLE
+from kinrisk.llm.extraction.markup import FURNITURE, HINT, ROLE
 
 
 def node_features(forest: Forest) -> np.ndarray:
@@ -38,8 +38,8 @@ def _has_hint(forest: Forest, *names: str) -> np.ndarray:
 
 
 def _is_set_aside(forest: Forest) -> np.ndarray:
-    """Whether an element is marked as furniture, and is not a wrapper like ``has-sidebar``."""
-    hinted = _has_hint(forest, *HINT.keys() - {"content", "header"}) | _has_role(forest, "form")
+    """Whether an element is marked as furniture, and does not wrap the article all the same."""
+    hinted = _has_hint(forest, *FURNITURE) | _has_role(forest, "form")
     wraps = forest.below(_has_role(forest, "title", "main")) > 0
     wraps |= (forest.below(_has_role(forest, "article")) > 0) & _holds_all(forest, "article")
     wraps &= forest.below(_has_role(forest, "paragraph", "main", "article")) > 1
@@ -90,6 +90,9 @@ def _siblings(forest: Forest, size: np.ndarray) -> Iterator[np.ndarray]:
         yield values
         yield values[forest.parent]
     yield forest.above(np.ones(len(forest)))
+    # The sections of an article all have anchors, even if one of them reads like furniture.
+    anchors = np.bincount(kinds, _has_hint(forest, "anchor"))[kinds]
+    yield forest.above(anchors * (forest.role == ROLE["box"]))
 
 
 def _place(forest: Forest, plain: np.ndarray) -> Iterator[np.ndarray]:

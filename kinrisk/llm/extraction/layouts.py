@@ -30,6 +30,17 @@ PARTS = {
     "wrapper": ("", "page wrapper container row layout has-sidebar"),
 }
 
+# Names that any element may have, though they hold a word for furniture.
+UTILITIES = "pad-top sticky-bottom no-ads with-comments overflow-hidden tag-social u-side".split()
+# Names by which some furniture is only vaguely known.
+OBSCURE = "js-share-thing x-notice-1 more-from-us my-search".split()
+# Ids made from the headings of an article.
+ANCHORS = "history methods first-steps legal-status top-speed cookie-recipes discussion".split()
+# Inline elements in a paragraph that are no part of it, and some that are.
+INSERTS = ('span class="ad"', 'ins class="adsbygoogle"', 'a class="promo"', "button", "span hidden")
+INSERTS += ('small style="display:none"', "x-advert", 'a class="share"', 'i class="subscribe"')
+STYLES = ('span class="pad-top"', 'a class="no-ads"', 'b class="top"', "x-term", "x-side-note")
+
 
 def composed_pages(n_pages: int, seed: int = 0) -> Iterator[tuple[str, str]]:
     """``n_pages`` pairs of markup and main text, the same for the same ``seed``."""
@@ -50,6 +61,7 @@ class _Page:
         self._typical_words = chance.choice([3, 10, 30, 30, 60])
         self._paragraph_tag = chance.choice(["p"] * 8 + ["div", ""])
         self._variety = chance.choice([0, 0.15, 0.15, 0.8])
+        self._styling = chance.choice([0, 0, 0.15, 0.5])
 
     def compose(self) -> str:
         if self._happens(0.05):
@@ -85,10 +97,14 @@ class _Page:
         def section() -> str:
             return "".join(self._block() for _ in range(self._count(5, 40)))
 
-        if self._happens(0.85):
+        def headed() -> str:
+            anchor = f" id={self._chance.choice(ANCHORS)}" if self._happens(anchored) else ""
+            return f"<{tag}{anchor}{self._style()}>{self._content('h2', 5)}{section()}</{tag}>"
+
+        if self._happens(0.75):
             return section()
-        tag = self._chance.choice(["section", "div"])
-        return self._repeat(2, lambda: f"<{tag}>{self._content('h2', 5)}{section()}</{tag}>")
+        tag, anchored = self._chance.choice(["section", "div"]), self._chance.choice([0, 0.5, 1])
+        return self._some(0.5, section) + self._repeat(2, headed) + self._some(0.2, section)
 
     def _block(self) -> str:
         def row() -> str:
@@ -109,19 +125,29 @@ class _Page:
         else:
             block = self._content(self._paragraph_tag, self._typical_words)
         inserts = self._advert, self._related, self._hidden, self._notice, self._form
-        return block + self._some(0.015, *inserts)
+        return block + self._some(0.015, *inserts, self._foreign_paragraph)
+
+    def _foreign_paragraph(self) -> str:
+        _, names = PARTS[self._chance.choice(["footer", "notice", "advert", "byline", "related"])]
+        return f'<p class="{self._chance.choice(names.split())}">{self._text(15)}</p>'
 
     def _content(self, tag: str, typical_words: int) -> str:
         words = self._text(typical_words).split()
         self.main_text.append(" ".join(words))
         if self._happens(0.3):
-            inline, first = self._chance.choice("aabi"), self._chance.randrange(len(words))
+            inline = self._chance.choice(STYLES if self._happens(self._styling) else "aabi")
+            first = self._chance.randrange(len(words))
             last = min(first + 2, len(words) - 1)
             if self._happens(0.25):
                 first, last = 0, -1
             words[first] = f"<{inline}>{words[first]}"
-            words[last] += f"</{inline}>"
-        return f"<{tag}>{' '.join(words)}</{tag}>" if tag else f"{' '.join(words)}<br><br>"
+            words[last] += f"</{inline.split()[0]}>"
+        if self._happens(0.04):
+            insert = self._chance.choice(INSERTS)
+            foreign = f"<{insert}>{self._text(4)}</{insert.split()[0]}>"
+            words.insert(self._chance.randint(0, len(words)), foreign)
+        text = " ".join(words)
+        return f"<{tag}{self._style()}>{text}</{tag}>" if tag else f"{text}<br><br>"
 
     def _menu(self) -> str:
         return self._part("menu", self._links(1))
@@ -203,11 +229,19 @@ class _Page:
     def _part(self, part: str, inner: str) -> str:
         tags, names = (options.split() for options in PARTS[part])
         if self._habit == "anonymous":
-            return f"<div>{inner}</div>"
+            return f"<div{self._style()}>{inner}</div>"
         is_semantic = tags and self._habit == "semantic" and self._happens(0.8)
         tag = self._chance.choice(tags) if is_semantic else "div"
         name = self._chance.choice(names) if self._happens(0.95 if tag == "div" else 0.3) else ""
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        if part in ("related", "notice", "form", "sidebar") and self._happens(0.05):
+            name = self._chance.choice(OBSCURE)
+        if name and "<" not in inner and self._happens(0.5):
+            tag = self._chance.choice(["p", "span"])
+        naming = f" id={name}" if name and self._happens(0.2) else f' class="{name}"'
+        return f"<{tag}{naming}{self._style()}>{inner}</{tag}>"
+
+    def _style(self) -> str:
+        return f" class={self._chance.choice(UTILITIES)}" if self._happens(self._styling) else ""
 
     def _maybe_part(self, part: str, inner: str) -> str:
         return self._part(part, inner) if self._happens(0.45) else inner

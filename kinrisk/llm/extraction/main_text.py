@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from itertools import islice
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from kinrisk.llm.extraction.features import node_features
 from kinrisk.llm.extraction.layouts import composed_pages
 
 _PAGES_AT_ONCE = 128
+_MAX_TRIED_FRAGMENTS = 6
 
 
 def fit_extractor(
@@ -31,10 +32,10 @@ def fit_extractor(
     if not pages:
         raise ValueError("there are no pages to learn from")
     forest = Forest(html or "" for html, _ in pages)
-    wanted = [set((text or "").split("\n")) for _, text in pages]
+    wanted = [set((text or "").split("\n")) - {""} for _, text in pages]
     is_main = np.zeros(len(forest))
-    for node, text in forest.texts.items():
-        is_main[node] = text in wanted[forest.page[node]]
+    for node in forest.texts:
+        is_main[_main_nodes(forest, node, wanted[forest.page[node]])] = 1
     return fit_boosted_trees(node_features(forest), forest.below(is_main) > 0)
 
 
@@ -42,7 +43,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """Add the main ``text`` of every ``html``: the article, without the site around it.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
-    are joined by line breaks in page order. Pages are scored inside the scan, with no shuffle.
+    are joined by line breaks in page order. Marked inline elements, such as an advert or a button in
+    a paragraph, are decided on their own. Pages are scored inside the scan, with no shuffle.
 
     Null or empty markup gives the empty text, as does a page of nothing but furniture. Pages of any
     length or depth are read whole, and broken markup is forgiven. A node whose evidence is exactly
@@ -66,10 +68,11 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 def main_texts(pages: Iterable[str], model: BoostedTrees) -> list[str]:
     """The main text of each of a few pages."""
     forest = Forest(pages)
-    kept = decode(forest.parent, model.log_odds(node_features(forest)))
+    chosen = decode(forest.parent, model.log_odds(node_features(forest)))
+    kept = {node for node, is_kept in enumerate(chosen) if is_kept}
     blocks: dict[int, list[str]] = {page: [] for page in forest.page.tolist()}
-    for node, text in forest.texts.items():
-        if kept[node]:
+    for node in forest.texts:
+        if node in kept and (text := forest.text_of(node, kept)):
             blocks[forest.page[node]].append(text)
     return ["\n".join(texts) for texts in blocks.values()]
 
@@ -89,3 +92,12 @@ def decode(parents: np.ndarray, log_odds: np.ndarray) -> list[bool]:
     for node, above in enumerate(parent):
         kept[node] = kept[node] and kept[above]
     return kept
+
+
+def _main_nodes(forest: Forest, node: int, wanted: set[str]) -> list[int]:
+    """A text node and those of its fragments with which it is a wanted block; else nothing."""
+    fragments = [owner for owner, _ in forest.parts.get(node, ()) if owner != node]
+    n = len(fragments)
+    sizes = range(n + 1) if n <= _MAX_TRIED_FRAGMENTS else (0, n)
+    choices = (choice for size in sizes for choice in combinations(fragments, size))
+    return next(([node, *kept] for kept in choices if forest.text_of(node, kept) in wanted), [])

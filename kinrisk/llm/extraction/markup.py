@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-# Block elements by the part that they play. Any other block element is a "box".
+# Block elements by the part that they play. As in a browser, any other element is inline. A
+# "fragment" is the text of an inline element that is marked, and so may not belong to its block.
 ROLES = {
-    "box": "",
+    "box": "address center details div fieldset hgroup hr legend search section summary",
     "text": "",
+    "fragment": "",
     "paragraph": "blockquote p pre",
     "title": "h1",
     "heading": "h2 h3 h4 h5 h6",
@@ -23,15 +25,15 @@ ROLES = {
 ROLE = {name: number for number, name in enumerate(ROLES)}
 ROLE_OF_TAG = {tag: ROLE[name] for name, tags in ROLES.items() for tag in tags.split()}
 
-# Elements that do not interrupt a block of text.
-INLINE = frozenset(
-    "a abbr acronym area b base bdi bdo big body br button cite code col data del dfn em embed font"
-    " head html i img input ins kbd label link mark meta nobr param picture q rp rt ruby s samp"
-    " small source span strike strong sub sup time track tt u var wbr".split()
+# Inline elements that mark no text: they have none, or that of the whole page.
+UNMARKED = frozenset(
+    "area base body br col embed head html img input link meta param source track wbr".split()
 )
 CONTROLS = frozenset({"button", "input", "label"})
 # Elements whose content is never shown as text of the page.
-UNRENDERED = "iframe noembed noscript script select style svg template textarea title".split()
+UNRENDERED = (
+    "audio canvas iframe noembed noscript script select style svg template textarea title video"
+).split()
 # The open elements that a start tag closes, besides a paragraph.
 CLOSES = {
     "li": ("li",),
@@ -55,21 +57,52 @@ HINTS = {
     "comments": "comment comments discussion disqus replies reply respond responses",
     "hidden": "hidden",
 }
-HINT = {name: 1 << number for number, name in enumerate(HINTS)}
+# Such a token is only "vague" in a name that does not say what the element is: a utility class like
+# "border-top", a state like "has-sidebar", or an id made from a heading, like "side-effects". An
+# "anchor" is an element with an id of unknown words.
+HINT = {name: 1 << number for number, name in enumerate([*HINTS, "control", "vague", "anchor"])}
+FURNITURE = HINT.keys() - {"content", "header", "vague", "anchor"}
+
+# Tokens that are everyday words too, words of layout that change no meaning, and words of state.
+_EVERYDAY = frozenset(
+    "alert bottom consent dialog discussion foot head hero hidden legal meta more notice popular rail"
+    " reply responses search share sharing side social tags top".split()
+)
+_LAYOUT = frozenset(
+    "area articles bar block box btn button buttons col column container form global icons inline"
+    " inner item items label left link links list outer page panel posts primary right secondary"
+    " section site slot stories unit visually wrap wrapper".split()
+)
+_STATES = frozenset("active category enabled free has is no open tag with without".split())
 _HINT_OF_TOKEN = {token: HINT[name] for name, tokens in HINTS.items() for token in tokens.split()}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def attribute_hints(attributes: str) -> int:
-    """The bits of :data:`HINT` that the attributes of one start tag set."""
-    hints = 0
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value):
-                hints |= _HINT_OF_TOKEN.get(token.lower(), 0)
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+def element_hints(tag: str, attributes: str) -> int:
+    """The bits of :data:`HINT` that one start tag sets."""
+    hints = _name_hints(tag) if "-" in tag else HINT["control"] * (tag in CONTROLS)
+    for key, quoted in _ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), quoted.strip("\"'")
+        if key == "id" and ROLE_OF_TAG.get(tag) in (ROLE["title"], ROLE["heading"]):
+            continue
+        if key in ("class", "id", "role", "itemprop"):
+            for name in value.split():
+                hints |= _name_hints(name, is_id=key == "id")
+        elif key == "hidden" or key == "style" and _INVISIBLE.search(value):
             hints |= HINT["hidden"]
     return hints
+
+
+def _name_hints(name: str, is_id: bool = False) -> int:
+    words = {word.lower() for word in _TOKEN.findall(name)}
+    is_known = _LAYOUT.issuperset(words - _HINT_OF_TOKEN.keys())
+    hints = HINT["anchor"] * (is_id and not is_known)
+    for word in words & _HINT_OF_TOKEN.keys():
+        if is_known or not (is_id or word in _EVERYDAY or words & _STATES):
+            hints |= _HINT_OF_TOKEN[word]
+        elif _HINT_OF_TOKEN[word] != HINT["content"]:
+            hints |= HINT["vague"]
+    return hints

@@ -13,8 +13,10 @@ from kinrisk.llm import queries
 from kinrisk.llm.extraction import extract_main_text, fit_extractor
 from kinrisk.llm.extraction.boosting import fit_boosted_trees
 from kinrisk.llm.extraction.dom import Forest
+from kinrisk.llm.extraction.features import node_features
 from kinrisk.llm.extraction.layouts import composed_pages
 from kinrisk.llm.extraction.main_text import decode, main_texts
+from kinrisk.llm.extraction.markup import HINT
 from kinrisk.sources.tables import literal_table
 from tests.llm.corpus import assert_passes_through, prose, with_clashes
 
@@ -41,6 +43,57 @@ LAYOUTS = {
     "bare": f"<html><head><title>Tab</title></head><body>{TITLE}{BODY}",
 }
 
+FIRST, REST = f"<p>{BLOCKS[1]}</p>", "".join(f"<p>{text}</p>" for text in BLOCKS[2:])
+HEAD, TAIL = BLOCKS[1].split(" ", 1)
+
+# Names on the article's own parts that hold a word for furniture.
+for naming in (
+    "class='article-body margin-bottom'",
+    "class=border-bottom",
+    "class='entry-content has-sidebar'",
+    "class='rte ad-free'",
+    "class='copy hidden-print'",
+):
+    LAYOUTS[naming] = f"<nav>{LINKS}</nav><article>{TITLE}<div {naming}>{BODY}</div></article>"
+for anchor in ("side-effects", "legal-background", "ad-hoc-networks", "comments-on-the-law"):
+    LAYOUTS[anchor] = f"<article>{TITLE}{FIRST}<section id={anchor}>{REST}</section></article>"
+
+# What stands inside a paragraph, and has to go or to stay.
+for inside in (
+    f"{HEAD} <span class=ad>Buy <span>this</span> now</span>",
+    f"{HEAD} <ins class=adsbygoogle>{OTHER}</ins>",
+    f"{HEAD} <button>Share</button>",
+    f"{HEAD} <span hidden>unseen</span>",
+    f"{HEAD} <em style='VISIBILITY: hidden'>{OTHER}</em>",
+    f"{HEAD} <amp-ad>Sale</amp-ad>",
+    f"{HEAD} <script data-x='a<b'>run()</script>",
+    f"<glossary-term>{HEAD}</glossary-term>",
+    f"<span class=align-top>{HEAD}</span>",
+):
+    LAYOUTS[inside] = f"<article>{TITLE}<p>{inside} {TAIL}</p>{REST}</article>"
+
+LAYOUTS |= {
+    "anchored heading": f"<article>{TITLE}{FIRST}<h2 id=social-impact>{BLOCKS[2]}</h2>"
+    f"<p>{BLOCKS[3]}<p>{BLOCKS[4]}</article>",
+    "custom elements": f"<site-nav>{LINKS}</site-nav><news-item>{TITLE}{BODY}</news-item>"
+    f"<user-comments>{TALK}</user-comments><site-footer><p>{OTHER}</p></site-footer>",
+    "linked advert": f"<main>{TITLE}{FIRST}<a class=dfp-ad-tile><div>{OTHER}</div></a>{REST}</main>",
+    "blocks and modifiers": f"<div class=c-masthead__nav>{LINKS}</div><div class=c-feature>{TITLE}"
+    f"<div class=c-feature__copy>{BODY}</div></div><div class=c-promo--wide>{OTHER}</div>",
+    "utilities only": f"<div class='flex gap-2'>{LINKS}</div><div class='mx-auto pt-4'>{TITLE}{BODY}"
+    f"</div><div class='mt-8 small'>{OTHER}</div>",
+    "generated names": f"<header class=css-1x2y>{LINKS}</header><main class=css-9k>{TITLE}"
+    f"<div class=sc-bdVaJa>{BODY}</div></main><footer class=css-77>{OTHER}</footer>",
+    "German names": f"<div id=kopf>{LINKS}</div><div id=inhalt>{TITLE}{BODY}</div>"
+    f"<div id=rand><h3>Mehr</h3>{LINKS}</div><div id=fuss>{OTHER}</div>",
+    "wiki": f"<div id=mw-panel>{LINKS}</div><div class=mw-body>{TITLE}"
+    f"<div class=mw-parser-output>{BODY}</div></div><div id=catlinks>{LINKS}</div>",
+    "manual": f"<div class=toctree role=navigation>{LINKS}</div><div class=document role=main>"
+    f"<section id=top-level-search>{TITLE}{BODY}</section></div>",
+    "blog": f"<div class='hentry category-advertisement tag-cookies'>{TITLE}{BODY}</div>"
+    f"<ol class=commentlist id=comments>{TALK}</ol><div class=colophon>{OTHER}</div>",
+}
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -85,6 +138,33 @@ def test_decoding_finds_the_best_consistent_choice(nodes):
     assert (kept <= kept[parents]).all() and kept @ scores == (consistent @ scores).max()
 
 
+def test_subtree_features_equal_a_walk_over_the_parents():
+    forest = Forest(page for page, _ in composed_pages(12, seed=3))
+    nodes, parents = range(len(forest)), forest.parent.tolist()
+
+    def path(node):
+        return [node] if parents[node] == node else [node, *path(parents[node])]
+
+    size, links = np.zeros((2, len(forest)))
+    for node in nodes:
+        size[path(node)] += forest.chars[node]
+        links[path(node)] += forest.link_chars[node]
+    expected = [
+        size,
+        size[parents],
+        links / np.maximum(size, 1),
+        [len(path(node)) for node in nodes],
+        [parents.count(parents[node]) for node in nodes],
+        [np.count_nonzero(forest.hints[path(node)] & HINT["side"]) for node in nodes],
+    ]
+    features = node_features(forest)
+    assert all(np.isclose(features, values).all(axis=1).any() for values in expected)
+
+
+def test_a_node_with_balanced_evidence_is_dropped():
+    assert decode(np.array([0, 0, 0, 2]), np.array([1.0, 0, -2, 2])) == [True, False, False, False]
+
+
 def test_boosting_learns_a_shape_that_no_line_separates():
     features = np.random.default_rng(0).normal(size=(4, 6000)).astype(np.float32)
     labels = features[0] ** 2 + features[1] ** 2 < 1
