@@ -6,7 +6,8 @@ their pointwise mutual information. The quotient is the term's *disclosure*: 0 f
 independent of the entity, 1 for a term that occurs nowhere else.
 
 A code, such as an account number, seldom occurs twice, so it has no counts of its own to speak of.
-It is therefore also judged by its *shape*, against the entity "somebody's identifier".
+It is therefore also judged by its *shape*: the word before it, its length, and whether it has
+letters. A shape is measured against the entity "somebody's identifier".
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 
 from kinrisk.llm.common.columns import bind, find_all
 from kinrisk.llm.common.tables import lookup_table
-from kinrisk.operators.frames import stack
 from kinrisk.sources.scratch import materialize
 
-TERM = r"[\p{L}\p{M}\p{N}]{3,}"
+TERM = r"[\p{L}\p{M}\p{N}]+"
+# A shorter number, such as a year or a price, has too few values to single anybody out.
+MIN_CODE_LENGTH = 6
+
 _SHAPE_MARK = "#"
+_PER_BLOCK = 512
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -33,6 +38,8 @@ class DisclosurePolicy:
         generalize_at: From this disclosure on, a term is replaced by its broad class.
         remove_at: From this disclosure on, not even its class is left.
         generalize_shape_at: From this disclosure on, all codes of a shape are generalized.
+        shape_sigmas: A shape reaches that only if it does so with this many standard errors to
+            spare, since it also masks codes that were never seen beside an identifier.
         min_contexts: A term must accompany the entity in so many different texts. A word that is
             rare by chance, in one document and its exact copies, is no evidence.
         everywhere: Also sanitize documents that hold no identifier themselves.
@@ -41,69 +48,121 @@ class DisclosurePolicy:
     generalize_at: float = 0.9
     remove_at: float = 0.98
     generalize_shape_at: float = 0.5
+    shape_sigmas: float = 2.0
     min_contexts: int = 3
     everywhere: bool = True
 
 
-def shape_of(term: Column) -> Column:
-    """For a term with a digit, its length and whether it has letters too; else null."""
+def shape_of(term: Column, previous: Column) -> Column:
+    """The shape of a code, which is a long term with a digit, after the term ``previous``."""
     kind = F.when(term.rlike("[^0-9]"), "mixed").otherwise("digits")
-    return F.when(term.rlike("[0-9]"), F.concat(F.lit(_SHAPE_MARK), kind, F.length(term)))
+    shape = F.concat_ws(" ", F.lit(_SHAPE_MARK), F.lower(previous), kind, F.length(term))
+    return F.when((F.length(term) >= MIN_CODE_LENGTH) & term.rlike("[0-9]"), shape)
 
 
 def distinct_terms(text: Column) -> Column:
     """The terms of a text in lower case and the shapes of its codes, each once."""
 
-    def of(whole: Column) -> Column:
-        terms = F.transform(find_all(whole, TERM), lambda term: F.lower(term))
-        coded = find_all(F.when(whole.rlike("[0-9]"), whole).otherwise(""), TERM)
-        return F.array_union(terms, F.array_compact(F.transform(coded, shape_of)))
+    def of(whole: Column, words: Column) -> Column:
+        terms = F.transform(F.array_distinct(words), lambda word: F.lower(word))
+        coded = F.when(whole.rlike("[0-9]"), words).otherwise(F.array())
+        shapes = F.transform(coded, lambda word, at: shape_of(word, F.get(words, at - 1)))
+        return F.array_union(terms, F.array_compact(shapes))
 
-    return bind(text, of)
+    return bind(text, lambda whole: bind(find_all(whole, TERM), lambda words: of(whole, words)))
 
 
-def revealing_terms(texts: DataFrame, holders: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Every ``term`` or shape that is to be generalized at least, with its highest ``disclosure``.
 
     Probabilities are shares of all documents. Every count is aggregated before it is shuffled, so
     an entity or a term may be in a third of the corpus.
 
     Args:
-        texts: The ``text`` of every document.
-        holders: A saved table of the documents with identifiers: the ``digest`` of the text, its
-            ``entities`` and its other ``terms``.
+        corpus: A saved table of all documents: the ``digest`` of the text, the ``entities`` that
+            its identifiers name, and its other ``terms``.
         policy: The thresholds.
     """
-    pairs = materialize(_cooccurrences(holders, policy.min_contexts))
-    terms = texts.select(F.explode(distinct_terms(F.col("text"))).alias("term"))
-    frequencies = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-    paired = frequencies.join(pairs.select("term").distinct(), "term")
-
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
-    disclosure = F.max(F.try_divide(mutual_information, information)).alias("disclosure")
-    scored = pairs.join(lookup_table(paired), "term").groupBy("term").agg(disclosure)
-    threshold = F.when(_is_shape(), policy.generalize_shape_at).otherwise(policy.generalize_at)
-    return scored.where(F.col("disclosure") >= threshold)
-
-
-def _is_shape() -> Column:
-    return F.col("term").startswith(_SHAPE_MARK)
-
-
-def _cooccurrences(holders: DataFrame, min_contexts: int) -> DataFrame:
-    """Per ``term`` and entity, the documents with both (``n_together``) and with the entity."""
-    counts = F.count("*").alias("n_together"), F.count_distinct("digest").alias("n_contexts")
-    attested = F.col("n_contexts") >= min_contexts
-    mentions = holders.select("digest", "terms", F.explode("entities").alias("entity"))
-    # No term has more contexts than its entity, so the rare entities need not be paired at all.
-    entities = mentions.groupBy("entity").agg(*counts).where(attested)
-    entities = lookup_table(entities.selectExpr("entity", "n_together AS n_entity"))
-    with_one = mentions.join(entities, "entity").withColumn("term", F.explode("terms"))
-    with_any = holders.select(
-        "digest",
-        F.lit(holders.count()).alias("n_entity"),
-        F.explode("terms").alias("term"),
+    holds = F.size("entities") > 0
+    n_docs, n_holders = corpus.agg(F.count("*"), F.count_if(holds)).first()
+    distinct = corpus.where(holds).groupBy(*corpus.columns)
+    holders = materialize(distinct.agg(F.count("*").alias("copies")))
+    frequencies = corpus.select(F.explode("terms").alias("value")).groupBy("value").count()
+    terms = _attested(holders, "terms", policy).join(frequencies.toDF("value", "n_term"), "value")
+    terms, is_shape = materialize(terms), F.col("value").startswith(_SHAPE_MARK)
+
+    def disclosure(share: Column, n_entity: Column | int) -> Column:
+        information = F.log(F.try_divide(F.lit(n_docs), F.lit(n_entity)))
+        return F.try_divide(information + F.log(share), information)
+
+    def could_reveal(n_together: Column, n_entity: Column | int) -> Column:
+        best = disclosure(n_together / F.col("n_term"), n_entity)
+        return best >= policy.generalize_at - _ROUNDING
+
+    share = F.col("n_holders") / F.col("n_term")
+    cautious = _lower_bound(share, F.col("n_contexts") / share, policy.shape_sigmas)
+    shapes = terms.where(is_shape & (disclosure(cautious, n_holders) >= policy.generalize_shape_at))
+
+    words = terms.where(~is_shape & could_reveal(F.col("n_holders"), policy.min_contexts))
+    n_entity = F.col("n_entity")
+    meetings = _meetings(holders, words, policy).where(could_reveal(n_entity, n_entity))
+    closest = (
+        meetings.groupBy("company", "entity_company", n_entity)
+        .agg(F.sum("copies").alias("n_together"), F.count("*").alias("n_contexts"))
+        .where(F.col("n_contexts") >= policy.min_contexts)
+        .groupBy("company", n_entity)
+        .agg(F.max("n_together").alias("n_together"))
+    )
+    highest = F.max(disclosure(F.col("n_together") / F.col("n_term"), n_entity))
+    scored = words.join(closest, "company").groupBy("value").agg(highest.alias("disclosure"))
+    revealing = scored.where(F.col("disclosure") >= policy.generalize_at)
+    both = revealing.union(shapes.select("value", disclosure(share, n_holders)))
+    return both.withColumnRenamed("value", "term")
+
+
+def _lower_bound(share: Column, n_trials: Column, sigmas: float) -> Column:
+    """The lower end of Wilson's interval for a share."""
+    weight = sigmas**2 / n_trials
+    margin = F.sqrt(weight * share * (1 - share) + weight**2 / 4)
+    return (share + weight / 2 - margin) / (1 + weight)
+
+
+def _attested(holders: DataFrame, values: str, policy: DisclosurePolicy) -> DataFrame:
+    """Each ``value`` in enough different holders. Those in the very same ones share a ``company``."""
+    return (
+        holders.select("digest", "copies", F.explode(values).alias("value"))
+        .groupBy("value")
+        .agg(
+            F.sum("copies").alias("n_holders"),
+            F.count("*").alias("n_contexts"),
+            F.bit_xor("digest").alias("company"),
+        )
+        .where(F.col("n_contexts") >= policy.min_contexts)
+    )
+
+
+def _meetings(holders: DataFrame, words: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """A row for each holder in which a company of ``words`` meets a company of entities.
+
+    One member stands for a company, so a list of addresses that several documents repeat is one
+    meeting in each. A document that still has many of both is dealt to tasks in blocks.
+    """
+
+    def blocks(values: str, companies: DataFrame) -> DataFrame:
+        chosen = holders.select(
+            "digest", "copies", F.size(values).alias("n"), F.explode(values).alias("value")
+        ).join(lookup_table(companies), "value")
+        block = F.pmod(F.xxhash64("value"), F.ceil(F.col("n") / _PER_BLOCK))
+        members = F.collect_list(F.struct(*companies.drop("value").columns)).alias(values)
+        return chosen.groupBy("digest", "copies", block.alias(f"block_of_{values}")).agg(members)
+
+    entities = _attested(holders, "entities", policy).groupBy(
+        F.col("company").alias("entity_company"), F.col("n_holders").alias("n_entity")
     )
-    together = stack([with_one.where(~_is_shape()), with_any.where(_is_shape())])
-    return together.groupBy("entity", "n_entity", "term").agg(*counts).where(attested)
+    member = F.min("value").alias("value")
+    left = blocks("entities", entities.agg(member))
+    right = blocks("terms", words.groupBy("company").agg(member, F.min("n_term").alias("n_term")))
+    tiles = left.join(right, ["digest", "copies"])
+    n_tasks = int(holders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = tiles.repartition(n_tasks, "digest", "block_of_entities", "block_of_terms")
+    return dealt.select("copies", "terms", F.inline("entities")).select("*", F.inline("terms"))

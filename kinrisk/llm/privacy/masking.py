@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.llm.common.columns import bind, or_empty
-from kinrisk.llm.common.tables import attach, lookup_table, spare_name, with_fields
+from kinrisk.llm.common.tables import (
+    attach,
+    broadcast_if_few,
+    lookup_table,
+    spare_name,
+    with_fields,
+)
 from kinrisk.llm.privacy.disclosure import (
     TERM,
     DisclosurePolicy,
@@ -15,10 +21,11 @@ from kinrisk.llm.privacy.disclosure import (
     shape_of,
 )
 from kinrisk.llm.privacy.identifiers import IDENTIFIERS, find_identifiers
-from kinrisk.llm.privacy.spans import locate, replace, with_reach
-from kinrisk.sources.scratch import materialize
+from kinrisk.llm.privacy.spans import locate, replace
+from kinrisk.sources.scratch import materialize, scratch_scope
 
 KINDS = (*IDENTIFIERS, "generalized", "removed")
+_SHELVES = 128
 
 
 def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -40,11 +47,11 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     disclosure exactly at a threshold reaches it. An empty table gives an empty result.
     """
     text = or_empty("text")
-    texts = docs.select(text.alias("text"))
-    holders = _holders(texts)
-    revealing = lookup_table(revealing_terms(texts, holders, policy))
-    everybody = texts.select(_digest(text), distinct_terms(text).alias("terms"))
-    risks = _risks(everybody if policy.everywhere else holders, revealing, policy)
+    with scratch_scope() as keep:
+        corpus = materialize(_survey(docs.select(text.alias("text"))))
+        revealing = lookup_table(revealing_terms(corpus, policy))
+        exposed = corpus if policy.everywhere else corpus.where(F.size("entities") > 0)
+        risks = broadcast_if_few(keep(_risks(exposed, revealing, policy)))
 
     name = spare_name(docs, "risks")
     at_risk = attach(docs, risks.withColumnRenamed("risks", name), {"digest": _digest(text)})
@@ -60,46 +67,60 @@ def _digest(text: Column) -> Column:
     return F.xxhash64(text).alias("digest")
 
 
-def _holders(texts: DataFrame) -> DataFrame:
-    """The documents with identifiers: the entities that they name, and all other terms."""
+def _survey(texts: DataFrame) -> DataFrame:
+    """The entities that each text names, and its other terms. Texts are not split again to count."""
     text, found = F.col("text"), F.col("found")
-
-    # A generator that yields no row filters without the second search that `where` would cause.
-    nonempty = F.filter(F.array(find_identifiers(text)), lambda mentions: F.size(mentions) > 0)
+    terms = distinct_terms(_without(text, F.transform(found, _identifier_span)))
+    # A generator keeps Spark from repeating the search wherever its result is used.
+    searched = texts.select(text, F.explode(F.array(find_identifiers(text))).alias("found"))
     entities = F.array_distinct(found["entity"])
-    rest = replace(text, F.sort_array(F.transform(found, _identifier_span)), lambda _: F.lit(" "))
-    holding = texts.select("text", F.explode(nonempty).alias("found"))
-    columns = _digest(text), entities.alias("entities"), distinct_terms(rest).alias("terms")
-    return materialize(holding.select(*columns))
+    return searched.select(_digest(text), entities.alias("entities"), terms.alias("terms"))
+
+
+def _without(text: Column, identifiers: Column) -> Column:
+    """The text with a blank for every character of an identifier."""
+
+    def blanks(span: Column) -> Column:
+        return F.repeat(F.lit(" "), span["end"] - F.greatest(span["start"], span["reach"]))
+
+    return replace(text, F.sort_array(identifiers), blanks)
 
 
 def _risks(documents: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each distinct text that has revealing terms, those to generalize and those to remove."""
+    """For each distinct text that has revealing terms, the treatment of each, by :func:`_shelf`."""
     found = documents.select("digest", F.explode("terms").alias("term")).join(revealing, "term")
-    severe = F.col("disclosure") >= policy.remove_at
-    risks = F.struct(
-        F.collect_list(F.when(~severe, F.col("term"))).alias("generalized"),
-        F.collect_list(F.when(severe, F.col("term"))).alias("removed"),
+    kind = F.when(F.col("disclosure") >= policy.remove_at, "removed").otherwise("generalized")
+    shelves = found.groupBy("digest", _shelf(F.col("term")).alias("shelf")).agg(
+        F.map_from_entries(F.collect_set(F.struct("term", kind))).alias("kinds")
     )
-    return lookup_table(found.distinct().groupBy("digest").agg(risks.alias("risks")))
+    risks = F.map_from_entries(F.collect_list(F.struct("shelf", "kinds")))
+    return shelves.groupBy("digest").agg(risks.alias("risks"))
+
+
+def _shelf(term: Column) -> Column:
+    """Spark searches a map from end to end, so the terms of a long list go into many small ones."""
+    return F.pmod(F.hash(term), _SHELVES)
 
 
 def _all_spans(text: Column, risks: Column) -> Column:
-    def term_span(match: Column) -> Column:
-        def treatment(readings: Column) -> Column:
-            removed = F.when(F.arrays_overlap(risks["removed"], readings), "removed")
-            return removed.when(F.arrays_overlap(risks["generalized"], readings), "generalized")
+    def treatment(reading: Column) -> Column:
+        return F.try_element_at(F.try_element_at(risks, _shelf(reading)), reading)
+
+    def revealing(matches: Column) -> Column:
+        def term_span(match: Column, at: Column) -> Column:
+            term, previous = match["value"], F.get(matches, at - 1)["value"]
+            readings = F.array(F.lower(term), shape_of(term, previous))
+            # Of two treatments, the harsher one sorts last.
+            return _span(match, F.array_max(F.transform(readings, treatment)), term)
 
-        term = match["value"]
-        return _span(match, bind(F.array(F.lower(term), shape_of(term)), treatment), term)
+        return F.filter(F.transform(matches, term_span), lambda span: span["kind"].isNotNull())
 
-    def stands_alone(span: Column) -> Column:
-        return span["kind"].isin(*IDENTIFIERS) | (span["end"] > span["reach"])
+    def with_terms(identifiers: Column) -> Column:
+        rest = F.when(risks.isNotNull(), _without(text, identifiers)).otherwise("")
+        terms = bind(bind(rest, lambda whole: locate(whole, TERM)), revealing)
+        return F.sort_array(F.concat(identifiers, terms))
 
-    terms = F.transform(locate(F.when(risks.isNotNull(), text).otherwise(""), TERM), term_span)
-    revealing = F.filter(terms, lambda span: span["kind"].isNotNull())
-    identifiers = F.transform(find_identifiers(text), _identifier_span)
-    return F.filter(with_reach(F.sort_array(F.concat(identifiers, revealing))), stands_alone)
+    return bind(F.transform(find_identifiers(text), _identifier_span), with_terms)
 
 
 def _identifier_span(mention: Column) -> Column:

@@ -4,14 +4,22 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinrisk.llm import queries
-from kinrisk.llm.privacy import DisclosurePolicy, sanitize
-from tests.llm.corpus import assert_native, assert_passes_through, documents, prose, with_clashes
+from kinrisk.llm.privacy import DisclosurePolicy, disclosure, sanitize
+from tests.llm.corpus import (
+    WORDS,
+    assert_native,
+    assert_passes_through,
+    documents,
+    prose,
+    with_clashes,
+)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,7 +79,7 @@ def test_terms_are_masked_by_how_much_they_disclose(spark, everywhere):
     about = "{} ann@example.org Zwielicht lives in Quarnbek, code K{:07}, common words"
     texts = [about.format(prose(n, 4), n) for n in range(6)]
     texts += ["Quarnbek has common words", *["copied rarity 10.0.0.1"] * 5]
-    texts += [f"{prose(n, 9)} lives code common words" for n in range(10, 98)]
+    texts += [f"{prose(n, 9)} lives in code common words" for n in range(10, 98)]
     assert 0.9 < 1 + math.log(6 / 7) / math.log(100 / 6) < 0.98
     policy = DisclosurePolicy(everywhere=everywhere)
     found = sanitize(documents(spark, enumerate(texts)), policy).sort("doc_id").collect()
@@ -114,6 +122,88 @@ def test_a_signature_counts_in_different_documents_but_not_in_copies(spark):
     ]
 
 
+def plain_term_spans(texts, policy):
+    """The spans of revealing terms in each text, from scoring every term against every entity."""
+
+    def readings(text):
+        for _, start, end in plain_spans(text):
+            text = text[:start] + " " * (end - start) + text[end:]
+        matches = list(re.finditer(r"[^\W_]+", text))
+        for previous, match in zip([None, *matches], matches):
+            yield match.span(), match[0].lower()
+            if len(match[0]) >= 6 and re.search("[0-9]", match[0]):
+                before = previous and previous[0].lower()
+                yield match.span(), (before, match[0].isdigit(), len(match[0]))
+
+    def disclosed(share, holders):
+        return 1 + math.log(share) / math.log(len(texts) / len(holders))
+
+    with_term, with_entity, scores = defaultdict(set), defaultdict(set), defaultdict(float)
+    for n, text in enumerate(texts):
+        for _, term in readings(text):
+            with_term[term].add(n)
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]].add(n)
+    anybody = set().union(*with_entity.values())
+    for term, docs in with_term.items():
+        for holders in with_entity.values() if isinstance(term, str) else [anybody]:
+            share, contexts = len(docs & holders) / len(docs), {texts[n] for n in docs & holders}
+            if len(contexts) < policy.min_contexts:
+                continue
+            z, trials = policy.shape_sigmas, len(contexts) / share
+            spread = z * math.sqrt(share * (1 - share) / trials + (z / trials / 2) ** 2)
+            lowest = (share + z**2 / trials / 2 - spread) / (1 + z**2 / trials)
+            if isinstance(term, str):
+                reveals = disclosed(share, holders) >= policy.generalize_at
+            else:
+                reveals = disclosed(lowest, holders) >= policy.generalize_shape_at
+            scores[term] = max(scores[term], reveals * disclosed(share, holders))
+    for text in texts:
+        best = defaultdict(float)
+        for span, term in readings(text):
+            best[span] = max(best[span], scores[term])
+        kinds = {True: "removed", False: "generalized"}
+        yield [(kinds[score >= policy.remove_at], *span) for span, score in best.items() if score]
+
+
+@pytest.mark.parametrize("policy", [DisclosurePolicy(0.8, 0.95), DisclosurePolicy(1.0, 1.0)])
+def test_masked_terms_equal_those_of_scoring_all_pairs(spark, policy):
+    chance, names, texts = random.Random(3), ["Li", "Wu", "Ö", "Quarn", "Zwiel", "77"], []
+    for n in range(240):
+        words = WORDS(prose(n % 40, 5))
+        for person in chance.sample(range(6), chance.choice([0, 0, 0, 0, 1, 1, 2])):
+            words += [f"p{person}@example.org"] * (chance.random() > person / 12)
+            words += [names[person], f"key {chance.getrandbits(40):012x}"][: chance.randint(1, 2)]
+        words += [f"order {chance.randrange(10**6, 10**7)}"] * (n % 3 == 0)
+        texts.append(" ".join(chance.sample(words, len(words))))
+    texts += texts[:30]
+    found = sanitize(documents(spark, enumerate(texts)), policy).sort("doc_id").collect()
+    added = [[span for span in row.spans if span.kind not in PATTERNS] for row in found]
+    assert added == list(plain_term_spans(texts, policy))
+    assert not any("Li" in row.clean_text for row in found) and any("Li" in text for text in texts)
+
+
+def test_years_beside_identifiers_do_not_make_other_years_suspect(spark):
+    texts = [f"Write to p{n}@example.org, who joined in {2001 + n}." for n in range(10)]
+    texts += ["The war ended in 1945."]
+    texts += [f"{prose(n, 9)} write to who joined in" for n in range(207)]
+    found = sanitize(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert [row.clean_text for row in found[10:]] == texts[10:]
+
+
+def test_a_long_list_in_three_documents_is_one_meeting_in_each(spark, monkeypatch):
+    def counted(*arguments):
+        n_meetings.append(real(*arguments).count())
+        return real(*arguments)
+
+    n_meetings, real = [], disclosure._meetings
+    monkeypatch.setattr(disclosure, "_meetings", counted)
+    listing = "".join(f"N{n} p{n}@example.org\n" for n in range(5000))
+    texts = [*(listing + "." * n for n in range(3)), *(prose(n, 9) for n in range(50))]
+    found = sanitize(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert n_meetings == [3] and found[0].clean_text == "[REMOVED] [EMAIL]\n" * 5000
+
+
 def test_an_empty_table_has_nothing_to_mask(spark):
     assert sanitize(documents(spark, [])).isEmpty()
 
