@@ -18,16 +18,16 @@ WINDOWS_PER_TILE = 16
 
 
 def unite_crowds(
-    classes: DataFrame, entries: DataFrame, vectors: DataFrame, search: Search
+    classes: DataFrame, crowded: DataFrame, vectors: DataFrame, search: Search
 ) -> DataFrame:
     """Unite the ``classes`` that have a link inside a run that is too long for a window.
 
-    Vectors that share a direction agree in most bits, so partners among them can sort far apart.
+    This takes quadratic time where many unlinked vectors are alike, so it is done only on request.
     The largest class of a crowd is not compared with itself, which keeps one family linear.
 
     Args:
         classes: The connected components of the links found so far.
-        entries: The ``run`` of each vector in each pass.
+        crowded: The entries of those runs.
         vectors: A saved table of distinct vectors: ``key``, ``vec_id``, ``embedding``.
         search: What makes a link.
     """
@@ -45,13 +45,9 @@ def unite_crowds(
         moved = known != known[united]
         return pa.table({"node": known[moved], "component_id": known[united[moved]]})
 
-    long_runs = entries.groupBy("run").count().where(F.col("count") > search.window + 1)
-    crowded = lookup_table(long_runs.select("run"))
-    if crowded.isEmpty():
-        return classes
     classed = vectors.join(classes.toDF("vec_id", "root"), "vec_id", "left")
     roots = classed.select("key", F.coalesce("root", "vec_id").alias("root"))
-    groups = _cheaper_groups(entries.join(crowded, "run").join(roots, "key"))
+    groups = _cheaper_groups(crowded.join(roots, "key"))
     members = materialize(groups.join(vectors.select("key", "embedding"), "key"))
     load = F.lit(1 / (WINDOWS_PER_TILE * search.window))
     tiled = tiles(members, "key", F.col("outsider"), load)

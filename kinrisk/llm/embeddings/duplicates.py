@@ -10,19 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.llm.common.batches import matrix
-from kinrisk.llm.common.columns import bind
 from kinrisk.llm.common.components import connected_components
 from kinrisk.llm.common.tables import attach, lookup_table
 from kinrisk.llm.common.tiles import tiles
 from kinrisk.llm.embeddings.crowds import unite_crowds
+from kinrisk.llm.embeddings.geometry import centres, direction, dot, unit
 from kinrisk.llm.embeddings.passes import (
     WINDOWS_PER_BLOCK,
     Search,
     cosines,
+    crowded_entries,
     hash_passes,
     window_links,
 )
-from kinrisk.sources.scratch import materialize
+from kinrisk.sources.scratch import materialize, scratch_scope
+from kinrisk.sources.tables import literal_table
 
 
 def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -30,8 +32,8 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
 
     Equal vectors collapse into one. Several passes sort the rest by a random hash and verify each
     against its next neighbours, and the verified pairs of all passes are united into classes. Where
-    more vectors share a hash prefix than a window spans, they are compared exactly, in tiles. A
-    window cannot hold a large class, so the links inside every class are then counted exactly.
+    more vectors share a hash prefix than a window spans, those alone are sorted in further passes.
+    A window cannot hold a large class, so the links inside every class are then counted exactly.
 
     Adds ``n_links``, ``component_id`` (the smallest ``vec_id`` of the class) and ``kept``.
 
@@ -45,9 +47,7 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     firsts = copies.agg(F.min("vec_id").cast("long").alias("vec_id"), F.count("*").alias("copies"))
     vectors = materialize(firsts.withColumns(identity))
 
-    entries = hash_passes(vectors, search)
-    neighbours = connected_components(window_links(entries, vectors, search))
-    classes = unite_crowds(neighbours, entries, vectors, search).toDF("vec_id", "group")
+    classes = _find_classes(vectors, search).toDF("vec_id", "group")
     everybody = classes.unionByName(classes.selectExpr("group AS vec_id", "group").distinct())
     classed = vectors.join(lookup_table(everybody), "vec_id", "left")
     members = classed.where("group IS NOT NULL").select("group", "key", "copies", "embedding")
@@ -68,6 +68,26 @@ def find_similar_vectors(embeddings: DataFrame, search: Search = Search()) -> Da
     )
 
 
+def _find_classes(vectors: DataFrame, search: Search) -> DataFrame:
+    """The components of all links that the windows find, sweep after sweep.
+
+    A class of ``n`` vectors has ``n - 1`` rows, so their number tells whether a sweep joined any.
+    """
+    classes = literal_table(vectors.sparkSession, [], "node long, component_id long")
+    remaining, n_passes = vectors, 0
+    for sweep in range(1, search.max_sweeps + 1):
+        with scratch_scope() as keep:
+            entries, n_passes = hash_passes(remaining, search, n_passes)
+            united = connected_components(window_links(entries, remaining, search).union(classes))
+            crowded = crowded_entries(entries, search)
+            is_spent = sweep > 1 and united.count() == classes.count()
+            if crowded is None or is_spent or sweep == search.max_sweeps:
+                if crowded is not None and search.exact_crowds:
+                    united = unite_crowds(united, crowded, vectors, search)
+                return keep(united)
+            classes, remaining = keep(united), keep(remaining.join(crowded, "key", "left_semi"))
+
+
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     nonzero = F.exists("embedding", lambda x: x != 0)
@@ -103,25 +123,8 @@ def _count_links(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _with_core(members: DataFrame, min_cosine: float) -> DataFrame:
-    direction = _unit(F.col("embedding").cast("array<double>"))
-    parts = members.select("group", F.posexplode(direction).alias("axis", "value"))
-    sums = parts.groupBy("group", "axis").agg(F.sum("value").alias("value"))
-    centre = _unit(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"])
-    centres = lookup_table(sums.groupBy("group").agg(centre.alias("centre")))
+    axes = centres(members, "group").select("group", unit(F.col("centre")).alias("axis"))
     # The margin leaves every pair that rounding could decide to the exact comparison.
-    near = _dot(direction, F.col("centre")) >= math.sqrt((1 + min_cosine) / 2) + 1e-9
-    marked = members.join(centres, "group").withColumn("core", F.coalesce(near, F.lit(False)))
-    return marked.drop("centre")
-
-
-def _dot(one: Column, other: Column) -> Column:
-    products = F.zip_with(one, other, lambda x, y: x * y)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
-
-
-def _unit(vector: Column) -> Column:
-    def divided(values: Column, divisor: Column) -> Column:
-        return bind(divisor, lambda by: F.transform(values, lambda x: F.try_divide(x, by)))
-
-    small = bind(vector, lambda v: divided(v, F.greatest(F.array_max(v), -F.array_min(v))))
-    return bind(small, lambda v: divided(v, F.sqrt(_dot(v, v))))
+    near = dot(direction(), F.col("axis")) >= math.sqrt((1 + min_cosine) / 2) + 1e-9
+    marked = members.join(lookup_table(axes), "group")
+    return marked.withColumn("core", F.coalesce(near, F.lit(False))).drop("axis")

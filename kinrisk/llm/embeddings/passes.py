@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kinrisk.llm.common.batches import list_array, matrix
 from kinrisk.llm.common.components import local_components, smallest_per_label
-from kinrisk.llm.common.tables import with_position
+from kinrisk.llm.common.tables import lookup_table, with_position
+from kinrisk.llm.embeddings.geometry import centres, dot
 from kinrisk.sources.scratch import materialize
 
 HASH_BITS = 64
@@ -32,17 +33,24 @@ class Search:
         min_cosine: The least cosine of a link.
         window: How many following vectors each is compared with in a pass.
         miss_rate: The accepted chance that no pass finds a pair exactly at ``min_cosine``.
+        max_sweeps: Where windows are too crowded for that, the passes are repeated with new hashes
+            until they join no more classes, but at most so often in all.
+        exact_crowds: Compare all pairs of what is still crowded then, in quadratic time.
         seed: Chooses the hyperplanes.
     """
 
     min_cosine: float = 0.98
     window: int = 128
     miss_rate: float = 1e-4
+    max_sweeps: int = 12
+    exact_crowds: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (0 < self.min_cosine < 1 and self.window >= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("min_cosine and miss_rate lie between 0 and 1; window is positive")
+        if not (0 < self.min_cosine < 1 and 0 < self.miss_rate < 1):
+            raise ValueError("min_cosine and miss_rate lie between 0 and 1")
+        if min(self.window, self.max_sweeps) < 1:
+            raise ValueError("window and max_sweeps are positive")
 
     def n_passes(self, n_vectors: int) -> int:
         """The passes that keep the miss rate when ``n_vectors`` are sorted together.
@@ -55,10 +63,16 @@ class Search:
         found = (1 - self._flip_chance) ** bits
         return math.ceil(math.log(self.miss_rate) / math.log1p(-found))
 
-    def prefix_bits(self, n_passes: int) -> int:
-        """The longest hash prefix that a linked pair shares in some pass, but for the miss rate."""
+    def prefix_bits(self, n_passes: int, spread: Column) -> Column:
+        """The longest hash prefix that a linked pair shares in some pass, but for the miss rate.
+
+        The nearer unit vectors lie to their centre, at a distance of ``spread``, the wider is the
+        angle under which it sees a pair, and the more bits tell the two apart.
+        """
         needed = 1 - self.miss_rate ** (1 / n_passes)
-        return min(HASH_BITS, math.floor(math.log(needed) / math.log1p(-self._flip_chance)))
+        half_link = math.sqrt((1 - self.min_cosine) / 2)
+        flip_chance = 2 / math.pi * F.asin(half_link / F.greatest(spread, F.lit(2 * half_link)))
+        return F.least(F.lit(HASH_BITS), F.floor(math.log(needed) / F.log1p(-flip_chance)))
 
     @property
     def max_flips(self) -> int:
@@ -80,26 +94,40 @@ def cosines(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     )
 
 
-def hash_passes(vectors: DataFrame, search: Search) -> DataFrame:
+def hash_passes(vectors: DataFrame, search: Search, n_done: int = 0) -> tuple[DataFrame, int]:
     """An entry per vector and ``pass``, with its ``hash``, its ``sketch`` and its ``run``.
 
-    A run is the comparable vectors that share a hash prefix in a pass. Comparing all pairs of every
-    run keeps the miss rate however the vectors are spread.
+    The hyperplanes of the hashes go through the centre of a label, so they halve it even if all its
+    vectors share a direction. A run is the comparable vectors that share a hash prefix in a pass.
+    If no run is longer than a window, the miss rate is kept however the vectors are spread.
+
+    These passes follow ``n_done`` earlier ones. Their total number is returned too.
     """
+    kind = "label", "length"
     comparable = vectors.withColumn("length", F.size("embedding"))
-    (largest,) = comparable.groupBy("label", "length").count().agg(F.max("count")).first()
-    n_passes = search.n_passes(largest or 0)
-    hashed = comparable.withColumn("hashes", _hashes(SKETCH_HASHES + n_passes, search.seed))
-    entries = materialize(hashed.select("key", "label", "length", "hashes")).select(
-        "key",
-        "label",
-        "length",
+    middles = lookup_table(centres(comparable, *kind))
+    (largest,) = middles.agg(F.max("n_vectors")).first()
+    passes = range(n_done, n_done + search.n_passes(largest or 0))
+
+    spread = F.sqrt(F.greatest(F.lit(0.0), 1 - dot(F.col("centre"), F.col("centre"))))
+    bits = search.prefix_bits(passes.stop, spread).cast("int")
+    hashed = comparable.join(middles.withColumn("bits", bits), list(kind)).select(
+        "key", *kind, "bits", _hashes(passes, search.seed).alias("hashes")
+    )
+    entries = materialize(hashed).select(
+        *("key", *kind, "bits"),
         F.slice("hashes", 1, SKETCH_HASHES).alias("sketch"),
-        F.posexplode(F.slice("hashes", SKETCH_HASHES + 1, n_passes)).alias("pass", "hash"),
+        F.posexplode(F.slice("hashes", SKETCH_HASHES + 1, len(passes))).alias("pass", "hash"),
     )
-    bits = search.prefix_bits(n_passes)
-    prefix = F.shiftright("hash", HASH_BITS - bits) if bits else F.lit(0)
-    return entries.withColumn("run", F.xxhash64("label", "length", "pass", prefix))
+    prefix = F.expr(f"IF(bits > 0, shiftright(hash, {HASH_BITS} - bits), 0)")
+    return entries.withColumn("run", F.xxhash64(*kind, "pass", prefix)).drop("bits"), passes.stop
+
+
+def crowded_entries(entries: DataFrame, search: Search) -> DataFrame | None:
+    """The entries in runs that are longer than a window, if there are any."""
+    long_runs = entries.groupBy("run").count().where(F.col("count") > search.window + 1)
+    crowded = lookup_table(long_runs.select("run"))
+    return None if crowded.isEmpty() else entries.join(crowded, "run")
 
 
 def window_links(entries: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
@@ -110,7 +138,7 @@ def window_links(entries: DataFrame, vectors: DataFrame, search: Search) -> Data
     It verifies those by their cosine and returns at most one link per vector.
 
     Args:
-        entries: The result of :func:`hash_passes`.
+        entries: Those of :func:`hash_passes`.
         vectors: A saved table of distinct vectors: ``key``, ``vec_id``, ``label``, ``embedding``.
         search: What makes a link.
     """
@@ -145,23 +173,29 @@ def window_links(entries: DataFrame, vectors: DataFrame, search: Search) -> Data
     return fetched.groupBy("start").applyInArrow(verify, "vec_id long, root long")
 
 
-def _hashes(n_hashes: int, seed: int) -> Column:
-    """Numbers whose bits say on which side of random hyperplanes a vector lies."""
+def _hashes(passes: range, seed: int) -> Column:
+    """Numbers whose bits say on which side of random hyperplanes a vector lies.
+
+    Those of the sketch come first. They measure angles, so their hyperplanes meet in the origin.
+    """
+    numbers = [*range(SKETCH_HASHES), *(SKETCH_HASHES + number for number in passes)]
 
     @F.arrow_udf("array<bigint>")
-    def sides(embeddings: pa.Array) -> pa.Array:
+    def sides(embeddings: pa.Array, middles: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        hashes = np.empty((len(embeddings), n_hashes), np.int64)
+        hashes = np.empty((len(embeddings), len(numbers)), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             values = _rescaled(matrix(embeddings.take(rows)))
-            generator = np.random.default_rng(seed)
-            for number in range(n_hashes):
-                above = values @ generator.standard_normal((length, HASH_BITS)) > 0
-                hashes[rows, number] = np.packbits(above, axis=1).view(">i8")[:, 0]
+            units = values / np.linalg.norm(values, axis=1, keepdims=True)
+            centred = units - matrix(middles.take(rows))
+            for at, number in enumerate(numbers):
+                normals = np.random.default_rng([seed, number]).standard_normal((length, HASH_BITS))
+                above = (units if at < SKETCH_HASHES else centred) @ normals > 0
+                hashes[rows, at] = np.packbits(above, axis=1).view(">i8")[:, 0]
         return list_array(list(hashes), np.int64)
 
-    return sides("embedding")
+    return sides("embedding", "centre")
 
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from kinrisk.llm import queries
-from kinrisk.llm.embeddings import Search, find_similar_vectors
+from kinrisk.llm.embeddings import Search, duplicates, find_similar_vectors
 from kinrisk.sources.tables import literal_table
 from tests.llm.corpus import (
     assert_matches_statement,
@@ -49,18 +50,39 @@ def test_small_windows_still_find_every_link(spark):
     assert sorted(found.select(*RESULT).collect()) == expected
 
 
-def test_a_large_label_with_a_shared_direction_loses_no_link(spark):
-    def unit(vectors):
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(chance, vectors, cosine):
+    noise = chance.normal(size=vectors.shape)
+    across = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
+    return cosine * vectors + math.sqrt(1 - cosine**2) * across
+
 
-    def turned(vectors, cosine):
-        noise = chance.normal(size=vectors.shape)
-        across = unit(noise - vectors * (noise * vectors).sum(axis=1, keepdims=True))
-        return cosine * vectors + math.sqrt(1 - cosine**2) * across
+@pytest.mark.parametrize("options", [{}, {"max_sweeps": 1, "exact_crowds": True}])
+def test_pairs_are_found_in_several_crowds_of_one_label(spark, monkeypatch, options):
+    if not options:
+        monkeypatch.delattr(duplicates, "unite_crowds")
+    chance = np.random.default_rng(1)
+    crowds = turned(chance, np.tile(unit(chance.normal(size=(3, 64))), (800, 1)), math.sqrt(0.9))
+    vectors = np.vstack([crowds, turned(chance, crowds[:300], 0.981)])
+    table = literal_table(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    found = find_similar_vectors(table, Search(window=8, **options)).where("NOT kept").collect()
+    assert all(row.vec_id - row.component_id == 2400 for row in found)
+    assert len(found) >= (300 if options else 297)
 
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.001], 0)]
+    found = find_similar_vectors(literal_table(spark, rows, SCHEMA), Search(min_cosine=0.8))
+    assert sorted(found.select("vec_id", "n_links").collect()) == [(1, 1), (2, 1), (3, 0)]
+
+
+def test_a_large_label_with_a_shared_direction_loses_no_link(spark):
     chance = np.random.default_rng(0)
-    cluster = turned(unit(np.ones((19_000, 64))), math.sqrt(0.9))
-    vectors = np.vstack([cluster, turned(cluster[:1000], 0.981)])
+    cluster = turned(chance, unit(np.ones((19_000, 64))), math.sqrt(0.9))
+    vectors = np.vstack([cluster, turned(chance, cluster[:1000], 0.981)])
     ids = np.arange(len(vectors))
     parts = np.split(ids, 40)
     links = np.vstack([np.argwhere(vectors[at] @ vectors.T >= 0.98) + [at[0], 0] for at in parts])
