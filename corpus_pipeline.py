@@ -1,53 +1,83 @@
 """From raw documents to packed training sequences, in five saved stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. Nulls, empty and long texts, repeated rows and
-empty tables have the results that the stage's operator documents.
+the last return the columns that they were given, whatever those are called. Each reads texts of any
+length whole, and gives an empty result for an empty table.
 """
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrisk.llm.language import keep_languages, train_language_model
-from kinrisk.llm.minhash import drop_near_duplicates
-from kinrisk.llm.mixing import mix_sources
+from kinrisk.llm.minhash import Similarity, drop_near_duplicates
+from kinrisk.llm.mixing import Recipe, mix_sources
 from kinrisk.llm.packing import pack_documents
-from kinrisk.llm.privacy import sanitize
+from kinrisk.llm.packing.tokens import read_definition
+from kinrisk.llm.privacy import DisclosurePolicy, sanitize
 from kinrisk.llm.queries import read_corpus
+from kinrisk.sources.files import digest
 from kinrisk.sources.stages import Stages
 
+SIMILARITY = Similarity(shingle_words=5, percent=80)
+DISCLOSURE = DisclosurePolicy()
+RECIPE = Recipe()
+SEQUENCE_TOKENS = 1024
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not surely in one of the languages labelled in ``sf_dir``."""
+    """Drop documents that are not surely in one of the languages labelled in ``sf_dir``.
+
+    A null or empty text has no language and goes. Repeated rows stay or go together.
+    """
     return keep_languages(docs, train_language_model(read_corpus(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class that is 80% similar in five-word shingles."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each class that is 80% similar in five-word shingles.
+
+    That is the one with the smallest id, and only one of its repeated rows. A null or empty text is
+    like no other and stays.
+    """
+    return drop_near_duplicates(docs, SIMILARITY)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the sanitized text, and its length, in place of each text that has personal data."""
-    rows = sanitize(docs.select(F.struct("*").alias("row"), "text"))
-    row, text = F.col("row"), F.col("clean_text")
-    masked = row.withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    """Put the sanitized text in place of each text that has personal data.
+
+    Its ``n_chars`` follows, if there is such a column. All other rows are unchanged, null texts
+    included, and repeated rows stay repeated.
+    """
+    rows = sanitize(docs.select(F.struct("*").alias("row"), "text"), DISCLOSURE)
+    row, text, types = F.col("row"), F.col("clean_text"), dict(docs.dtypes)
+    masked = row.withField("text", text)
+    if "n_chars" in types:
+        masked = masked.withField("n_chars", F.length(text).cast(types["n_chars"]))
     chosen = F.when(F.size("spans") > 0, masked).otherwise(row)
     return rows.select(chosen.alias("row")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. A repeat keeps its ``doc_id``."""
-    return mix_sources(docs)
+    """Drop or repeat documents until each source has its share. A repeat keeps its ``doc_id``.
+
+    A null or empty text is drawn like any other of its source, and null is a source too. Equally
+    long documents are ordered by a hash, and repeated rows are drawn together.
+    """
+    return mix_sources(docs, RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return each piece with its ids, their checksum and its place in a sequence."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Tokenize, and return each piece with its ids, their checksum and its place in a sequence.
+
+    A null or empty text is the end token alone. Each repeat of a document has its own ``copy_id``,
+    and is offered to the sequences after the others. Equally long pieces are ordered by a hash.
+    """
+    return pack_documents(docs, capacity=SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -63,11 +93,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``. Each is written as Parquet and reread by the next.
 
     The stages lie in ``output``, by default a new folder under ``spark.checkpoint.dir``. Another
-    run on the same output and unchanged documents resumes after the last finished stage.
+    run on the same output reuses the finished stages, up to the first whose documents, settings or
+    tokenizer have changed.
     """
-    docs, saved, done = read_corpus(spark, sf_dir), Stages(spark, sf_dir, output), []
+    docs, saved, settings = read_corpus(spark, sf_dir), Stages(spark, sf_dir, output), _settings()
+    so_far = []
     for name, stage in STAGES:
+        so_far.append({name: settings.get(name)})
         build = partial(stage, spark, docs, sf_dir)
-        docs = saved.checkpoint(name, build, ["documents"], {"after": done})
-        done = [*done, name]
+        docs = saved.checkpoint(name, build, ["documents"], {"stages": so_far})
     return docs
+
+
+def _settings() -> dict[str, Any]:
+    return {
+        "near_dedup": asdict(SIMILARITY),
+        "pii": asdict(DISCLOSURE),
+        "mixing": repr(RECIPE),
+        "packing": {"capacity": SEQUENCE_TOKENS, "tokenizer": digest(read_definition())},
+    }

@@ -46,10 +46,11 @@ def draw_copies(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Adds ``size`` and ``source_size`` in words, the source's ``target``, and ``copies``.
 
-    A null text has size 0, and null is a source like any other. A source without words gets no
-    copies. Rows that agree in id, source and text all count, and are drawn together. Ties in size
-    are broken by a seeded hash, so the result never depends on the partitioning. An empty table
-    gives an empty result.
+    A null text has size 0, a text of any length is counted whole, and null is a source like any
+    other. A source without words gets no copies. Rows that agree in id, source and text all count
+    and are drawn together, so such a group can add its own words to the miss. Ties in size are
+    broken by a seeded hash, so the result never depends on the partitioning. An empty table gives
+    an empty result.
     """
     return attach(docs, _draws(docs, recipe), _identity())
 

@@ -1,14 +1,18 @@
 """Every stage of the corpus pipeline acts on what the stage before it kept."""
 
+import os
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kinrisk.llm.packing.tokens import DEFAULT_FILE
 from kinrisk.llm.queries import read_corpus
 from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import literal_table
-from tests.llm.corpus import WORDS, assert_passes_through, with_clashes
+from tests.llm.corpus import WORDS, assert_passes_through, documents, with_clashes
 
 
 def test_planted_cases_meet_their_stage(spark, sample):
@@ -44,10 +48,50 @@ def test_planted_cases_meet_their_stage(spark, sample):
     assert_passes_through(kept["mixing"])
 
 
-def test_an_empty_corpus_runs_through_and_a_rerun_repeats_no_stage(spark, sample, tmp_path):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_has_defined_results_for_odd_rows(spark, sample, name, stage):
+    english = read_corpus(spark, sample).where("lang = 'en'").collect()
+    plain = {row.text for row in english if not any(c.isdigit() or c == "@" for c in row.text)}
+    *_, one, other, third = sorted(plain, key=lambda text: (len(set(WORDS(text))), text))[::5]
+    # The address is made up.
+    long, masked = (f"{one}\n" * 60 + ending for ending in ("a@b.org", "[EMAIL]"))
+    rows = [(1, None, "s"), (2, "", "s"), (3, long, "s"), (4, other, "s"), (5, other, None)]
+    rows += [(6, third, "s")] * 2
+    docs = with_clashes(documents(spark, rows, ", source string"))
+    result = stage(spark, docs, sample)
+    found = result.collect()
+    kept = Counter(row[:3] for row in found)
+
+    if name == "packing":
+        copies = {(row.doc_id, row.copy_id) for row in found}
+        assert sorted(doc_id for doc_id, _ in copies) == [1, 2, 3, 4, 5, 6, 6]
+        assert {row.length for row in found if row.doc_id < 3} == {1}
+        return
+    assert result.dtypes == docs.dtypes
+    assert_passes_through(found)
+    if name == "mixing":
+        assert kept.keys() == set(rows) and all(kept[row] <= 2 * rows.count(row) for row in rows)
+        return
+    expected = {
+        "language_id": rows[2:],
+        "near_dedup": [*rows[:4], rows[5]],
+        "pii": [*rows[:2], (3, masked, "s"), *rows[3:]],
+    }
+    assert kept == Counter(expected[name])
+
+
+def test_an_empty_corpus_runs_through_and_only_a_changed_stage_is_redone(
+    spark, sample, tmp_path, monkeypatch
+):
     read_corpus(spark, sample).where(F.lit(False)).write.parquet(
         str(tmp_path / "documents.parquet")
     )
     for _ in range(2):
         assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
     assert len(list(tmp_path.glob("out/*/*/_SUCCESS"))) == len(corpus_pipeline.STAGES)
+
+    (tmp_path / DEFAULT_FILE).symlink_to(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    attempts = Counter(path.parts[-3] for path in tmp_path.glob("out/*/*/_SUCCESS"))
+    assert [name for name, n in attempts.items() if n > 1] == ["packing"]
