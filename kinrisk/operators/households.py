@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinrisk.functions.scalars import household_id
-from kinrisk.operators.frames import broadcast_if_small
+from kinrisk.operators.membership import keep_members
 from kinrisk.operators.person_years import count_months
 
 HOUSEHOLD_YEAR = ["efamid", "year"]
@@ -25,9 +25,7 @@ def with_household_id(rows: DataFrame) -> DataFrame:
 
 def restrict_to_households(rows: DataFrame, people: DataFrame) -> DataFrame:
     """The rows of everybody who shares a household with one of ``people``, a saved table."""
-    households = people.select(household_id().alias("wanted_efamid"))
-    chosen = broadcast_if_small(households, count_rows=True)
-    return rows.join(chosen, household_id() == F.col("wanted_efamid"), "left_semi")
+    return keep_members(rows, household_id(), people.select(household_id()))
 
 
 def of_earlier_members(months: Column) -> Column:

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.functions.categories import first_match
 from kinrisk.functions.scalars import flag, is_blank, small_integer
-from kinrisk.operators.frames import is_small
-from kinrisk.sources.scratch import materialize
-
-Step = Callable[[DataFrame], DataFrame]
+from kinrisk.operators.membership import Step, drop_members, keep_members
 
 # Codes used by the enrollment tables, for ``sex`` and for ``emprel``.
 MALE, FEMALE = 1, 2
@@ -37,25 +32,12 @@ def restrict_to_cohort(rows: DataFrame, cohort: DataFrame, shrink: Step | None =
 
     If the rows must be shuffled for that, they first pass through the aggregation ``shrink``.
     """
-    return _match_cohort(rows, cohort, "left_semi", shrink)
+    return keep_members(rows, F.col("enrolid"), cohort.select("enrolid"), shrink)
 
 
 def exclude_cohort(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows of people who do not occur in ``cohort``."""
-    return _match_cohort(rows, cohort, "left_anti")
-
-
-def _match_cohort(
-    rows: DataFrame, cohort: DataFrame, how: str, shrink: Step | None = None
-) -> DataFrame:
-    ids = cohort.select("enrolid")
-    if is_small(ids, count_rows=True):
-        return rows.join(F.broadcast(ids), "enrolid", how)
-    if shrink:
-        return shrink(rows).join(cohort_members(cohort), "enrolid", how)
-    # Adaptive execution splits a hot person's rows only if no aggregation stands between a shuffle
-    # and the join. The distinct members are therefore saved first.
-    return rows.join(materialize(cohort_members(cohort)), "enrolid", how)
+    return drop_members(rows, F.col("enrolid"), cohort.select("enrolid"))
 
 
 def flag_membership(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:

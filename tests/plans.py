@@ -14,6 +14,19 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_of(rows: DataFrame, node: str, metric: str) -> int:
+    """Run a plan as it stands, and add up a metric over the nodes whose names start with ``node``."""
+
+    def total(plan: Any) -> int:
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(total(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = rows.select("*")
+        fresh.toArrow()
+    return total(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Change settings of the session for a while."""
