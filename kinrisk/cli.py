@@ -52,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("kinrisk").setLevel(logging.INFO)
     spark = build_session()
-    catalog = Catalog(options.folder, options.store or options.output, dict(options.loaded))
+    store = options.store or options.output
+    catalog = Catalog(options.folder, store, dict(options.loaded), options.fills)
     try:
         offered = {"config": config, "output": options.output}
         result = job(spark, catalog, **{k: v for k, v in offered.items() if k in accepted})
@@ -86,6 +87,7 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("folder", help="the folder of the input tables")
     parser.add_argument("--output", help="the folder to write to; else the first rows are shown")
     parser.add_argument("--store", help="the output of earlier jobs to build on; default: --output")
+    parser.add_argument("--fills", help="a fill store to read in place of the opioid claims")
     parser.add_argument(
         "--loaded",
         type=_parameter,

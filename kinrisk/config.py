@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 # Where an overdose must have been treated to count, from the widest choice to the narrowest.
 CARE_SETTINGS = ("any", "emergency_or_inpatient", "inpatient")
@@ -82,6 +83,16 @@ class StudyConfig:
             return self.calendar
         return replace(self.calendar, last_month=self.calendar.last_month - 1)
 
+    @property
+    def first_and_last_day(self) -> tuple[date, date]:
+        """The ends of :attr:`calendar`."""
+        return date(self.first_year, 1, 1), date(self.last_year, 12, 31)
+
+    def for_years(self, first_year: int, last_year: int) -> StudyConfig:
+        """Some of the study's years, counted exactly as they are in the whole study."""
+        whole = self.include_final_month or last_year < self.last_year
+        return replace(self, first_year=first_year, last_year=last_year, include_final_month=whole)
+
     def corrected(self) -> StudyConfig:
         """The same study without the five counting rules that bias it."""
         return replace(

@@ -21,10 +21,21 @@ def total(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.
     vectors of the tasks, so only one is collected however many tasks there are.
     """
 
+    def of_matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return statistic(np.column_stack([column.to_numpy() for column in batch.columns]))
+
+    return total_of_batches(rows, of_matrix)
+
+
+def total_of_batches(
+    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]
+) -> np.ndarray | None:
+    """:func:`total` for a statistic that takes Arrow batches with columns of any type."""
+
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         result = None
         for batch in batches:
-            value = statistic(np.column_stack([column.to_numpy() for column in batch.columns]))
+            value = statistic(batch)
             result = value if result is None else result + value
         if result is not None:
             yield pa.record_batch({"at": np.arange(len(result)), "value": result})

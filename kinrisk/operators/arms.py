@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.config import StudyConfig
+from kinrisk.config import Calendar, StudyConfig
 from kinrisk.functions.categories import first_match
-from kinrisk.functions.months import month_index
+from kinrisk.functions.months import MonthSpan, month_index
 from kinrisk.operators.enrollment import enrolled_masks
 from kinrisk.operators.events import is_incident, outcome_masks, with_monthly_cases
 from kinrisk.operators.exposure import HOUSEHOLD, OWN, own_exposure
@@ -15,13 +17,14 @@ from kinrisk.operators.frames import union_sources
 from kinrisk.operators.panel import household_years, months_at_risk
 from kinrisk.operators.people import (
     DEPENDENT_CHILD,
+    cohort_members,
     flag_membership,
     resolve_demographics,
     restrict_to_cohort,
     with_age,
     with_dependent,
 )
-from kinrisk.operators.person_years import mask, merge_masks, person_months
+from kinrisk.operators.person_years import flag_masks, mask, merge_masks, person_months, without
 from kinrisk.operators.rates import count_person_time, pool_person_time
 
 _MONTH = (
@@ -32,14 +35,31 @@ _MONTH = (
 )
 STRATUM = ("year", "month", "fam_size", "sex", "age", "dependent", OWN, HOUSEHOLD)
 
+# Kinds of fills, each with its condition, whose exposure a panel shows beside that of all fills.
+Kinds = Mapping[str, Column] | None
+_KIND_PREFIXES = ("own_by_", "fam_by_")
+
+
+def flags_of(kind: str) -> tuple[str, ...]:
+    """The names of the flags of own and of household exposure to one kind of fills."""
+    return tuple(prefix + kind for prefix in _KIND_PREFIXES)
+
+
+def kind_flags(rows: DataFrame) -> list[str]:
+    """The columns that hold such flags, or their masks."""
+    return [name for name in rows.columns if name.startswith(_KIND_PREFIXES)]
 
-def background_panel(spells: DataFrame, fills: DataFrame, config: StudyConfig) -> DataFrame:
+
+def background_panel(
+    spells: DataFrame, fills: DataFrame, config: StudyConfig, kinds: Kinds = None
+) -> DataFrame:
     """The person-months of the ``spells`` outside the cohort. Anybody's fills can expose them."""
+    own, household = _own_and_household(kinds)
     enrolled = enrolled_masks(with_dependent(spells), config.arm_calendar)
     exposed = own_exposure(
-        fills, config.arm_calendar, config.lookback_days, config.background_crosses_year
+        fills, config.arm_calendar, config.lookback_days, config.background_crosses_year, own
     )
-    years = household_years([enrolled, exposed], split_by=_member_traits(config))
+    years = household_years([enrolled, exposed], household, _member_traits(config))
     return _counted_months(years, "enrolled", config).withColumn("overdose_case", F.lit(0))
 
 
@@ -51,7 +71,7 @@ def denominator_counts(panel: DataFrame) -> DataFrame:
 
 
 def case_years(
-    cohort: DataFrame, fills: DataFrame, events: DataFrame, config: StudyConfig
+    cohort: DataFrame, fills: DataFrame, events: DataFrame, config: StudyConfig, kinds: Kinds = None
 ) -> DataFrame:
     """The case arm's panel before demographics, as person-years.
 
@@ -60,18 +80,20 @@ def case_years(
         fills: The fills of the cohort or of everybody; only the cohort's count.
         events: Outcome events with their gaps.
         config: The study's settings.
+        kinds: Kinds of fills that get flags of their own.
     """
-    calendar = config.arm_calendar
+    calendar, (own, household) = config.arm_calendar, _own_and_household(kinds)
     incident = is_incident(config.washout_days, config.zero_gap_is_incident)
     cases = with_monthly_cases(events.withColumn("incident", incident))
-    exposed = own_exposure(fills, calendar, config.lookback_days)
+    exposed = own_exposure(fills, calendar, config.lookback_days, further=own)
     parts = [
         enrolled_masks(cohort, calendar),
         restrict_to_cohort(exposed, cohort, shrink=merge_masks),
         outcome_masks(cases, calendar, config.exclusion_days),
     ]
     second_case = F.lit(0) if config.one_case_per_month else mask("second_case")
-    return household_years(parts, split_by=_member_traits(config)).select(
+    years = household_years(parts, household, _member_traits(config))
+    return years.select(
         "enrolid",
         "efamid",
         "year",
@@ -79,6 +101,7 @@ def case_years(
         "fam_size_counts",
         mask(OWN),
         mask(HOUSEHOLD),
+        *kind_flags(years),
         mask("overdose_case"),
         second_case.alias("second_case_months"),
         months_at_risk(mask("overdose_case"), mask("excluded")).alias("at_risk_months"),
@@ -93,14 +116,12 @@ def case_panel(
     people = flag_membership(resolve_demographics(cohort), dependents, "dependent")
     # Saved person-years compress so well that Spark would otherwise take them for the small side.
     described = with_age(years.join(people.hint("shuffle_hash"), "enrolid"))
-    return (
-        _counted_months(described, "at_risk", config)
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), "second_case")))
-        .selectExpr(
-            *_MONTH,
-            *("enrolid", "efamid", "fam_size", OWN, HOUSEHOLD, "overdose_case"),
-            *("dobyr", "sex", "age", "dependent"),
-        )
+    months = _counted_months(described, "at_risk", config)
+    return months.withColumn("copy", F.explode(F.sequence(F.lit(0), "second_case"))).selectExpr(
+        *_MONTH,
+        *("enrolid", "efamid", "fam_size", OWN, HOUSEHOLD, "overdose_case"),
+        *("dobyr", "sex", "age", "dependent"),
+        *kind_flags(months),
     )
 
 
@@ -136,7 +157,7 @@ def case_attrition(
 def stack_panels(background: DataFrame, case: DataFrame) -> DataFrame:
     """The person-months of both arms, told apart by ``arm``."""
     both = union_sources({"background": background, "case": case}, tag="arm")
-    return both.select("arm", "enrolid", *STRATUM, "overdose_case")
+    return both.select("arm", "enrolid", *STRATUM, "overdose_case", *kind_flags(both))
 
 
 def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame:
@@ -147,6 +168,57 @@ def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame
     return pooled.select(*case_counts.columns)
 
 
+def split_households(parts: Iterable[DataFrame], cohort: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per year and arm, the person-months in which a housemate is enrolled in the other arm.
+
+    ``parts`` are everybody's enrollment and own exposure. Beside ``n_split``, the result counts the
+    split months without a housemate of the same arm (``n_seen_alone``), and the months of household
+    exposure that only fills in the other arm cause (``n_exposed_across``).
+
+    Being in the cohort is one more mask, so the arms are told apart without a join. Months are
+    counted as bits and never become rows.
+    """
+    always = MonthSpan(F.lit(calendar.first_month), F.lit(calendar.last_month))
+    members = flag_masks(cohort_members(cohort), always, calendar, {"in_cohort": F.lit(True)})
+    sides = {"case": mask("in_cohort"), "background": F.bitwise_not(mask("in_cohort"))}
+    by_arm = {
+        f"{flag}_{arm}": mask(flag).bitwiseAND(side)
+        for flag in ("enrolled", OWN)
+        for arm, side in sides.items()
+    }
+    is_case = mask("in_cohort") != 0
+
+    def housemates(flag: str, same_arm: bool) -> Column:
+        case, background = (mask(f"{flag}_{arm}") for arm in sides)
+        return F.when(is_case == same_arm, case).otherwise(background)
+
+    split = housemates("enrolled", same_arm=False)
+    months = {
+        "n_person_months": mask("enrolled"),
+        "n_split": split,
+        "n_seen_alone": without(split, housemates("enrolled", same_arm=True)),
+        "n_exposed": mask(HOUSEHOLD),
+        "n_exposed_across": without(mask(HOUSEHOLD), housemates(OWN, same_arm=True)),
+    }
+    counts = {name: F.bit_count(bits.bitwiseAND(mask("enrolled"))) for name, bits in months.items()}
+    sums = [F.sum(name).alias(name) for name in counts]
+    return (
+        household_years([*parts, members], by_arm)
+        .withColumns({"arm": F.when(is_case, "case").otherwise("background"), **counts})
+        .groupBy("efamid", "year", "arm")
+        .agg(*sums)
+        .groupBy("year", "arm")
+        .agg(*sums[:2], F.count_if(F.col("n_split") > 0).alias("n_split_households"), *sums[2:])
+    )
+
+
+def _own_and_household(kinds: Kinds) -> tuple[dict[str, Column], dict[str, str]]:
+    """The condition of each kind's own flag, and the own flag behind each household flag."""
+    names = {kind: flags_of(kind) for kind in kinds or {}}
+    own = {own: kinds[kind] for kind, (own, _) in names.items()}
+    return own, {household: own for own, household in names.values()}
+
+
 def _counted_months(years: DataFrame, within: str, config: StudyConfig) -> DataFrame:
     months = person_months(years, within)
     if config.min_household_size <= 1:

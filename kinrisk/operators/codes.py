@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.operators.frames import lookup, stack
-from kinrisk.sources.tables import literal_table
+from kinrisk.sources.tables import InputError, literal_table
+
+# More than there are drug packages on the market.
+MAX_LISTED_CODES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,14 @@ def union_code_lists(*lists: DataFrame) -> DataFrame:
     return stack(codes.toDF("ndcnum") for codes in lists).dropna().distinct()
 
 
+def listed_codes(codes: DataFrame) -> list[str]:
+    """The distinct known codes of a list as values, for conditions that a source can test itself."""
+    found = union_code_lists(codes).limit(MAX_LISTED_CODES + 1).collect()
+    if len(found) > MAX_LISTED_CODES:
+        raise InputError(f"a code list may hold at most {MAX_LISTED_CODES} different codes")
+    return sorted(code for (code,) in found)
+
+
 def code_digest(codes: DataFrame) -> int:
     """A number that stands for a set of codes, whatever their order and repeats."""
     return union_code_lists(codes).agg(F.bit_xor(F.xxhash64("ndcnum"))).first()[0] or 0

@@ -34,15 +34,24 @@ def fill_masks(
 
 
 def own_exposure(
-    fills: DataFrame, calendar: Calendar, days: int, crosses_year: bool = True
+    fills: DataFrame,
+    calendar: Calendar,
+    days: int,
+    crosses_year: bool = True,
+    further: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """The ``prior_opioid`` mask. Unless it ``crosses_year``, a fill acts in its ``year`` only."""
+    """The ``prior_opioid`` mask, and a ``further`` mask for the fills that meet each condition.
+
+    Unless it ``crosses_year``, a fill acts in its delivery's ``year`` only.
+    """
+    flags = {OWN: F.lit(True), **(further or {})}
     if crosses_year:
-        return fill_masks(fills, calendar, days, {OWN: F.lit(True)})
+        return fill_masks(fills, calendar, days, flags)
     delivered = fills.dropna(subset="enrolid").withColumnRenamed("year", "delivery_year")
     in_year = F.col("months").bitwiseAND(months_of("delivery_year"))
+    masks = (F.when(test, in_year).alias(name + MASK) for name, test in flags.items())
     packed = month_masks(delivered, months_following("svcdate", days), calendar)
-    return packed.select("enrolid", "year", in_year.alias(OWN + MASK))
+    return packed.select("enrolid", "year", *masks)
 
 
 def with_months_reached(fills: DataFrame, day: str, days: int) -> DataFrame:
@@ -83,7 +92,9 @@ def attach_exposure(
         months = F.aggregate(records, F.lit(0), lambda seen, record: seen.bitwiseOR(record.months))
         return F.coalesce(months, F.lit(0))
 
-    joined = with_household_id(years).join(household_records(filled, by), HOUSEHOLD_YEAR, how)
+    # A stored ``efamid`` must stay as it is, or Spark forgets that the rows lie in its buckets.
+    keyed = years if "efamid" in years.columns else with_household_id(years)
+    joined = keyed.join(household_records(filled, by), HOUSEHOLD_YEAR, how)
     return joined.withColumns(
         {OWN + MASK: union(own_records()), HOUSEHOLD + MASK: union(housemate_records())}
     )

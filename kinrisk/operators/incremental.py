@@ -6,7 +6,7 @@ delivery together with the new rows, so applying a delivery again changes nothin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,41 +19,41 @@ from kinrisk.operators.exposure import HOUSEHOLD, OWN, attach_exposure, fill_yea
 from kinrisk.operators.frames import broadcast_if_small
 from kinrisk.operators.intervals import merge_condensed
 from kinrisk.operators.person_years import mask, person_months
-from kinrisk.sources.delivery_table import DeliveryTable, by_year
+from kinrisk.sources.delivery_table import Delivery, DeliveryTable, by_year
 from kinrisk.sources.scratch import materialize
 
 
-def pending_deliveries(
-    table: DeliveryTable, rows: DataFrame, together_through: int | None = None
-) -> Iterator[tuple[str, DataFrame]]:
-    """Name and rows of each delivery of ``rows`` that ``table`` lacks, in order.
-
-    A ``year`` is delivered whole, and is pending from when it has rows until it is applied. Pending
-    years up to ``together_through``, or all if that is not given, form one delivery.
-    """
-    applied = [int(year) for name in table.deliveries() for year in name.split()]
-    unseen = rows.select("year").where(~F.col("year").isin(applied)).distinct().collect()
-    years = sorted(year for (year,) in unseen)
-    first = [year for year in years if together_through is None or year <= together_through]
-    for group in filter(None, [first, *([year] for year in years[len(first) :])]):
-        yield " ".join(map(str, group)), rows.where(F.col("year").isin(group))
-
-
 def merge_summaries(
-    table: DeliveryTable, delivery: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    table: DeliveryTable,
+    delivery: Delivery,
+    rows: DataFrame,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Fold ``rows`` into a table of summaries. ``combine`` merges the summaries of equal keys."""
+    """Fold ``rows`` into a table of summaries. ``combine`` merges the summaries of equal ``keys``.
+
+    Only the stored summaries of the arrived keys are merged again.
+    """
     if delivery in table.deliveries():
         return
     if not table.parts():
         table.commit([delivery], combine(rows))
         return
-    years = table.parts_of(rows)
-    table.commit([delivery], combine(table.read(years).unionByName(rows)), replaces=years)
+    arrived = materialize(combine(rows))
+    years = table.parts_of(arrived)
+    stored = table.read(years).alias("stored")
+    arrived_keys = broadcast_if_small(arrived.select(*keys).alias("arrived"), count_rows=True)
+    touched, kept = (stored.join(arrived_keys, _same_key(keys), how) for how in ("semi", "anti"))
+    merged = combine(touched.unionByName(arrived))
+    table.commit([delivery], kept.unionByName(merged), replaces=years)
 
 
 def extend_periods(
-    table: DeliveryTable, delivery: str, periods: DataFrame, keys: Sequence[str], gap_days: int = 0
+    table: DeliveryTable,
+    delivery: Delivery,
+    periods: DataFrame,
+    keys: Sequence[str],
+    gap_days: int = 0,
 ) -> None:
     """Merge condensed ``periods`` into a :func:`period_table`. Periods that they unite disappear.
 
@@ -110,7 +110,7 @@ def fill_month_table(spark: SparkSession, folder: str, codes: DataFrame) -> Deli
     return DeliveryTable(spark, folder, schema, by_year("year(service_month)"), settings=settings)
 
 
-def merge_fills(table: DeliveryTable, delivery: str, fills: DataFrame) -> None:
+def merge_fills(table: DeliveryTable, delivery: Delivery, fills: DataFrame) -> None:
     """Add a delivery's fills, however late, to a :func:`fill_month_table`."""
     rules = {
         "n_fills": (F.sum, F.lit(1)),
@@ -129,7 +129,7 @@ def merge_fills(table: DeliveryTable, delivery: str, fills: DataFrame) -> None:
         F.trunc("svcdate", "month").alias("service_month"),
         *(value.alias(name) for name, (_, value) in rules.items()),
     )
-    merge_summaries(table, delivery, single_fills, combine)
+    merge_summaries(table, delivery, single_fills, ["enrolid", "service_month"], combine)
 
 
 def exposure_table(

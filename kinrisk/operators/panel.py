@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kinrisk.operators.exposure import HOUSEHOLD, OWN
 from kinrisk.operators.frames import fan_out, stack
 from kinrisk.operators.households import (
+    HOUSEHOLD_YEAR,
     household_size,
     of_earlier_members,
     of_housemates,
@@ -31,7 +32,7 @@ from kinrisk.operators.person_years import (
 
 def household_years(
     parts: Iterable[DataFrame],
-    housemate_flags: Mapping[str, str] | None = None,
+    housemate_flags: Mapping[str, Column | str] | None = None,
     split_by: Sequence[str] = (),
     with_area: bool = False,
 ) -> DataFrame:
@@ -39,7 +40,7 @@ def household_years(
 
     Args:
         parts: Tables of packed rows: enrollment, and any other masks.
-        housemate_flags: Flags to derive, each from the housemates' flag that it maps to.
+        housemate_flags: Flags to derive, each from the housemates' flag or mask that it maps to.
             ``has_housemate`` is always derived, and household exposure if own exposure is given.
         split_by: Traits whose conflicting values make a person count as several members. The other
             traits are settled over all of the person's records.
@@ -67,7 +68,8 @@ def household_years(
     derived = {"has_housemate": "enrolled", **(housemate_flags or {})}
     if OWN + MASK in rows.columns:
         derived[HOUSEHOLD] = OWN
-    context = {name + MASK: of_housemates(mask(flag)) for name, flag in derived.items()}
+    masks = {name: mask(flag) if isinstance(flag, str) else flag for name, flag in derived.items()}
+    context = {name + MASK: of_housemates(months) for name, months in masks.items()}
     context["fam_size_counts"] = household_size()
     return with_age(unpack_years(packed.withColumns(context)))
 
@@ -77,7 +79,8 @@ def extend_years(
 ) -> DataFrame:
     """Add to saved :func:`household_years` the masks of those ``parts`` that they lack.
 
-    People who are not enrolled take part only for their housemates' flags.
+    People who are not enrolled take part only for their housemates' flags. The new masks are
+    gathered per household and year, so ``years`` that lie in such buckets are joined where they are.
     """
     new = [part for part in parts if not set(mask_columns(part)) <= set(years.columns)]
     if not new:
@@ -86,11 +89,20 @@ def extend_years(
     names = mask_columns(merged)
     any_month = reduce(Column.bitwiseOR, map(F.col, names))
     unpacked = unpack_years(merged.withColumn("any_months", any_month), "any")
-    added = unpacked.select("enrolid", "year", *names)
-    joined = with_household_id(years.join(added, ["enrolid", "year"], "full")).fillna(0, names)
-    flags = (housemate_flags or {}).items()
-    context = {name + MASK: of_housemates(mask(flag)) for name, flag in flags}
-    return joined.withColumns(context).where(mask("enrolled").isNotNull())
+    flags = {name + MASK: flag for name, flag in (housemate_flags or {}).items()}
+    members = with_household_id(unpacked).withColumns(
+        {name: of_housemates(mask(flag)) for name, flag in flags.items()}
+    )
+    entries = F.collect_list(F.struct("enrolid", F.struct(*names, *flags)))
+    households = members.groupBy(*HOUSEHOLD_YEAR).agg(
+        F.map_from_entries(entries).alias("members"),
+        *(F.bit_or(mask(flag)).alias(name) for name, flag in flags.items()),
+    )
+    # To somebody without masks of their own, all who have some are housemates.
+    own = F.try_element_at("members", "enrolid")
+    added = {name: F.coalesce(own[name], F.lit(0)) for name in names}
+    added |= {name: F.coalesce(own[name], name, F.lit(0)) for name in flags}
+    return years.join(households, HOUSEHOLD_YEAR, "left").withColumns(added).drop("members")
 
 
 def _reconcile_split_rows(packed: DataFrame, by_area: bool) -> DataFrame:

@@ -60,10 +60,10 @@ def with_interval(table: DataFrame, log_error: Column) -> DataFrame:
     return table.withColumns({"irr_low": irr * F.exp(-margin), "irr_high": irr * F.exp(margin)})
 
 
-def with_wald_interval(rates: DataFrame, baseline: Column) -> DataFrame:
+def with_wald_interval(rates: DataFrame, baseline: Column, within: Sequence[str] = ()) -> DataFrame:
     """Add the interval that holds for independent Poisson counts; null on the baseline row."""
     variance = F.try_divide(F.lit(1.0), "n_overdose") + F.try_divide(F.lit(1.0), "baseline")
-    compared = with_baseline(rates, "n_overdose", baseline)
+    compared = with_baseline(rates, "n_overdose", baseline, within)
     return with_interval(compared, F.when(~baseline, F.sqrt(variance))).drop("baseline")
 
 

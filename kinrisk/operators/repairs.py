@@ -13,12 +13,16 @@ from kinrisk.sources.tables import literal_table
 # The digits of a drug code: labeler, product and package.
 NDC_SEGMENTS = (5, 4, 2)
 
+# Claims as they came, with drug codes repaired, and with reversals netted as well.
+STAGES = ("delivered", "repaired", "cleaned")
+
 
 def with_reversal_fate(claims: DataFrame) -> DataFrame:
     """Add ``fate`` to the claims that have a person and a day, pairing reversals with fills.
 
     A fill is 'standing' or 'cancelled', and a reversal 'matched' or 'unmatched'. A pair agrees in
-    person, drug and day and has opposite amounts. Only such claims ever meet in one group.
+    person, drug and day and has opposite amounts. Only such claims ever meet in one group. Of
+    several fills that match, those of the latest delivery year are cancelled first.
     """
     is_reversal = F.coalesce(F.expr("daysupp < 0 OR metqty < 0"), F.lit(False))
     sign = F.when(is_reversal, -1).otherwise(1)
@@ -26,7 +30,7 @@ def with_reversal_fate(claims: DataFrame) -> DataFrame:
     alike = Window.partitionBy("enrolid", "ndcnum", "svcdate", *amounts)
     n_reversals, n_fills = (F.count_if(kind).over(alike) for kind in (is_reversal, ~is_reversal))
     # Fills come first, in an order that makes a retried task cancel the same ones.
-    place = F.row_number().over(alike.orderBy(is_reversal, *claims.columns))
+    place = F.row_number().over(alike.orderBy(is_reversal, F.desc("year"), *claims.columns))
     fates = {
         "standing": ~is_reversal & (place > n_reversals),
         "cancelled": ~is_reversal,
@@ -55,13 +59,28 @@ def with_repaired_code(rows: DataFrame) -> DataFrame:
     )
 
 
+def fills_by_stage(claims: DataFrame, codes: DataFrame) -> DataFrame:
+    """Person, day and year of the claims of listed drugs, and whether each of ``STAGES`` has them.
+
+    The lists are repaired like the claims, and reversals pair by the repaired code.
+    """
+    listed = lookup(with_repaired_code(claims), _listed_spellings(codes), ["repaired_ndcnum"])
+    fills = listed.select(
+        *("enrolid", "svcdate", "year", "daysupp", "metqty"),
+        F.col("repaired_ndcnum").alias("ndcnum"),
+        F.array_contains("spellings", F.col("ndcnum")).alias("delivered"),
+    )
+    return with_reversal_fate(fills).selectExpr(
+        *("enrolid", "svcdate", "year"),
+        *("delivered", "true AS repaired", "fate = 'standing' AS cleaned"),
+    )
+
+
 def count_missed_claims(claims: DataFrame, codes: DataFrame) -> DataFrame:
     """Per ``year``, and for all under a null year, what exact matching with ``codes`` misses.
 
     ``claims`` comes from :func:`with_repaired_code`.
     """
-    spellings = with_repaired_code(union_code_lists(codes)).groupBy("repaired_ndcnum")
-    listed = spellings.agg(F.collect_set("ndcnum").alias("spellings"))
     is_exact = F.array_contains("spellings", F.col("ndcnum"))
     kinds = {
         "n_claims": F.lit(True),
@@ -72,7 +91,7 @@ def count_missed_claims(claims: DataFrame, codes: DataFrame) -> DataFrame:
     }
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds]
     people = (
-        lookup(claims, listed, ["repaired_ndcnum"], "left")
+        lookup(claims, _listed_spellings(codes), ["repaired_ndcnum"], "left")
         .groupBy("year", "enrolid")
         .agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
         .withColumn("year", F.explode(F.array("year", F.lit(None))))
@@ -86,3 +105,9 @@ def count_missed_claims(claims: DataFrame, codes: DataFrame) -> DataFrame:
         F.count_if(affected).alias("n_affected_people"),
         F.count_if(affected & (F.col("n_exact") == 0)).alias("n_missed_people"),
     )
+
+
+def _listed_spellings(codes: DataFrame) -> DataFrame:
+    """Each listed code after repair, with the ``spellings`` in which the lists have it."""
+    repaired = with_repaired_code(union_code_lists(codes))
+    return repaired.groupBy("repaired_ndcnum").agg(F.collect_set("ndcnum").alias("spellings"))

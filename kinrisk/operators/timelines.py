@@ -11,9 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinrisk.functions.categories import exposure_group
 from kinrisk.functions.scalars import flag, household_id
+from kinrisk.operators.exposure import event_anchored_exposure
 from kinrisk.operators.frames import fan_out, stack
 from kinrisk.operators.intervals import merge_periods
+from kinrisk.operators.people import restrict_to_cohort
 
 _STATE = ("covered", "own_exposed", "fam_exposed")
 _BLOCK_DAYS = 32
@@ -63,6 +66,24 @@ def exposure_intervals(
     )
 
 
+def exposure_under_anchors(
+    overdoses: DataFrame, fills: DataFrame, spells: DataFrame, days: int
+) -> DataFrame:
+    """The exposure of each covered day of the saved ``overdoses``, by its ``day`` and its ``month``.
+
+    The latter is null unless one spell covers the whole month.
+    """
+    day = F.col("overdose_date")
+    covers_month = (F.col("dtstart") <= F.trunc(day, "month")) & (F.col("dtend") >= F.last_day(day))
+    return (
+        event_anchored_exposure(overdoses, fills, days)
+        .join(restrict_to_cohort(spells, overdoses), "enrolid")
+        .where(day.between(F.col("dtstart"), F.col("dtend")))
+        .groupBy("enrolid", day, exposure_group("own_at_event", "fam_at_event").alias("day"))
+        .agg(F.max(F.when(covers_month, exposure_group())).alias("month"))
+    )
+
+
 def dose_timeline(doses: DataFrame) -> DataFrame:
     """The runs of days with the same active fills, with their number and total ``mme_per_day``.
 

@@ -9,7 +9,7 @@ from kinrisk.conditions import COMEDICATIONS, RISK_FACTOR_WEIGHTS
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.functions.months import month_index
 from kinrisk.functions.scalars import flag
-from kinrisk.models import dose_curve, regression
+from kinrisk.models import dose_curve, frailty, regression
 from kinrisk.models.propensity import PropensityModel, fit_propensity
 from kinrisk.models.regression import Terms, coefficient_table, count_cells, fit_poisson
 from kinrisk.operators import rates
@@ -151,6 +151,30 @@ def household_clustered_model(
     return coefficient_table(spark, terms, fit, robust_error=regression.standard_errors(robust))
 
 
+def household_frailty_model(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Estimate how much risk varies between households, and the ratios within like households."""
+    terms = main_terms()
+    model = frailty.fit_frailty(_household_cells(Inputs(spark, folder, config)), "efamid", terms)
+    return coefficient_table(spark, terms, model.fit).withColumns(
+        {
+            "household_variance": F.lit(regression.reported(model.variance)).cast("double"),
+            "n_households": F.lit(model.n_clusters).cast("long"),
+            "n_overdose": F.lit(model.n_cases).cast("long"),
+        }
+    )
+
+
+def household_frailties(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Estimate each household's own risk factor, beyond what exposure, age, sex and year explain."""
+    cells, terms = materialize(_household_cells(Inputs(spark, folder, config))), main_terms()
+    model = frailty.fit_frailty(cells, "efamid", terms)
+    return frailty.cluster_frailties(cells, "efamid", terms, model)
+
+
 def index_overdose_hazard_model(
     spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -174,7 +198,7 @@ def self_controlled_rate_ratio(
     inputs = Inputs(spark, folder, config)
     cases = mask("overdose_case").bitwiseAND(mask("analysis"))
     is_patient = F.bit_or(cases).over(Window.partitionBy("efamid", "enrolid")) != 0
-    years = inputs.analysis_years(inputs.own_exposure()).withColumn("is_patient", is_patient)
+    years = inputs.patient_household_years().withColumn("is_patient", is_patient)
     panel = inputs.analysis_panel(years.where("is_patient"))
     cells = count_cells(panel, "efamid", "enrolid", OWN, HOUSEHOLD, "year")
     terms = {name: main_terms()[name] for name in ("own", "household", "year")}
@@ -211,6 +235,12 @@ def _poisson_table(cells: DataFrame, terms: Terms) -> DataFrame:
     return coefficient_table(cells.sparkSession, terms, fit_poisson(cells, terms))
 
 
+def _household_cells(inputs: Inputs) -> DataFrame:
+    """A freshly built panel already lies by household, so counting it this way moves no row."""
+    panel = with_known_demographics(inputs.analysis_panel())
+    return rates.count_person_time(panel, "efamid", OWN, HOUSEHOLD, *DEMOGRAPHICS)
+
+
 def _dosed_panel(inputs: Inputs) -> DataFrame:
     years = with_known_demographics(inputs.analysis_years())
     return inputs.analysis_panel(inputs.with_doses(years))

@@ -11,7 +11,8 @@ from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
 from kinrisk.sources.catalog import Folder
 from kinrisk.sources.code_tables import read_code_table
-from kinrisk.sources.stages import CSV, Stages
+from kinrisk.sources.layouts import CSV
+from kinrisk.sources.stages import Stages
 from kinrisk.sources.tables import SCHEMAS
 
 

@@ -1,7 +1,7 @@
 """Jobs that take in whatever has arrived since their last run on the same output, and then stop.
 
-Claims and visits arrive as Parquet files in ``<landing>/<table>/``, by default with ``landing`` in
-the input folder. Code lists and the crosswalk come from the input folder itself.
+Rows arrive as Parquet files in ``<landing>/<table>/``, by default with ``landing`` in the input
+folder. Code lists and the crosswalk come from the input folder itself.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators.codes import filter_by_codes
+from kinrisk.operators.enrollment import PLACE
 from kinrisk.operators.events import in_care_settings, unify_encounters
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.catalog import Catalog, Folder
@@ -17,6 +18,7 @@ from kinrisk.sources.scratch import output_folder
 from kinrisk.sources.sqlite_shards import ingest_shards
 from kinrisk.streaming import fills, overdoses
 from kinrisk.streaming.arrivals import read_arrivals
+from kinrisk.streaming.periods import stream_periods
 
 
 def ingest_claim_shards(
@@ -66,6 +68,19 @@ def stream_fill_episodes(
     return fills.stream_fill_episodes(claims, inputs.opioid_codes, store, gap_days).result()
 
 
+def stream_enrollment_spells(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    landing: str | None = None,
+    gap_days: int = 0,
+) -> DataFrame:
+    """Bring the enrollment spells up to date with the arrived files of monthly records."""
+    records = _arriving(Inputs(spark, folder), landing, "enrollment_detail")
+    store = f"{output_folder(spark, output)}/live_spells"
+    return stream_periods(records, ["new_enrolid", *PLACE], store, gap_days).result()
+
+
 def stream_incident_events(
     spark: SparkSession,
     folder: Folder,

@@ -13,15 +13,23 @@ from kinrisk import conditions
 from kinrisk.config import PROTOCOL, StudyConfig
 from kinrisk.operators import covariates, dose, enrollment, events, exposure, panel, supply
 from kinrisk.operators.codes import Condition, build_code_set, filter_by_codes
+from kinrisk.operators.fill_store import FillStore
 from kinrisk.operators.frames import lookup, stack, union_sources
-from kinrisk.operators.person_years import person_months
+from kinrisk.operators.households import HOUSEHOLD_YEAR, restrict_to_households
+from kinrisk.operators.person_years import mask, person_months
 from kinrisk.sources.catalog import Catalog, Folder
+from kinrisk.sources.layouts import PARQUET, Layout, bucketed
+from kinrisk.sources.scratch import materialize
 from kinrisk.sources.stages import Stages
+from kinrisk.sources.tables import InputError
 
 FILL_TABLES = ("rx_claims", "opioid_code_lists")
 OUTCOME_TABLES = ("crosswalk", "inpatient_visits", "outpatient_visits", "dx_vocabulary")
 PANEL_TABLES = (*FILL_TABLES, *OUTCOME_TABLES, "spells")
 
+# Doses and further flags join the panel by household and year, so it is saved that way.
+PANEL_LAYOUT = bucketed(*HOUSEHOLD_YEAR)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -46,6 +54,11 @@ class Inputs:
     @cached_property
     def opioid_fills(self) -> DataFrame:
         """The pharmacy claims of listed opioids."""
+        if place := Catalog.of(self.folder).fills:
+            store = FillStore(self.spark, place, self.opioid_codes)
+            if not store.n_deliveries():
+                raise InputError(f"no fills have been stored in {place}")
+            return store.read()
         if (saved := self._saved("fills", FILL_TABLES)) is not None:
             return saved
         return filter_by_codes(self.table("rx_claims"), "ndcnum", self.opioid_codes)
@@ -182,6 +195,19 @@ class Inputs:
         years = panel.household_years(parts, housemate_flags, with_area=with_area)
         return years.withColumn("analysis_months", panel.analysis_months())
 
+    def patient_household_years(self) -> DataFrame:
+        """:meth:`analysis_years` with opioid exposure, of the households with an overdose.
+
+        Few households have one, so the spells and fills of all others go before the first shuffle.
+        """
+        if self._saved_panel is not None:
+            cases = self._saved_panel.where(mask("overdose_case") != 0).select("enrolid")
+            return restrict_to_households(self._saved_panel, materialize(cases))
+        overdoses = materialize(self.overdoses())
+        masks = restrict_to_households(stack([self.coverage(), self.own_exposure()]), overdoses)
+        years = panel.household_years([masks, self.new_event_masks(overdoses)])
+        return years.withColumn("analysis_months", panel.analysis_months())
+
     def dated_years(self) -> DataFrame:
         """:meth:`analysis_years` with opioid exposure and the day of each case."""
         if self._saved_panel is not None:
@@ -192,7 +218,8 @@ class Inputs:
     def save_panel(self, output: str | None) -> DataFrame:
         """Save :meth:`dated_years`, for all jobs that get ``output`` as their store."""
         stages, settings = Stages(self.spark, self.folder, output), asdict(self.config)
-        return stages.checkpoint("analysis_years", self.dated_years, PANEL_TABLES, settings)
+        build = self.dated_years
+        return stages.checkpoint("analysis_years", build, PANEL_TABLES, settings, PANEL_LAYOUT)
 
     def analysis_panel(self, years: DataFrame | None = None) -> DataFrame:
         """The months at risk in households of two or more; by default with opioid exposure."""
@@ -202,15 +229,19 @@ class Inputs:
 
     @cached_property
     def _saved_panel(self) -> DataFrame | None:
-        return self._saved("analysis_years", PANEL_TABLES, asdict(self.config))
+        return self._saved("analysis_years", PANEL_TABLES, asdict(self.config), PANEL_LAYOUT)
 
     def _saved(
-        self, stage: str, tables: Collection[str], settings: Mapping | None = None
+        self,
+        stage: str,
+        tables: Collection[str],
+        settings: Mapping | None = None,
+        layout: Layout = PARQUET,
     ) -> DataFrame | None:
         store = Catalog.of(self.folder).store
         if not store:
             return None
-        return Stages(self.spark, self.folder, store).find(stage, tables, settings)
+        return Stages(self.spark, self.folder, store).find(stage, tables, settings, layout)
 
 
 def with_known_demographics(rows: DataFrame) -> DataFrame:

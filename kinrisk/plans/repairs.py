@@ -13,7 +13,8 @@ from kinrisk.operators.panel import household_years
 from kinrisk.operators.person_years import person_months
 from kinrisk.plans.inputs import FILL_TABLES, Inputs
 from kinrisk.sources.catalog import Folder
-from kinrisk.sources.stages import CLAIMS_BY_YEAR, Stages
+from kinrisk.sources.layouts import CLAIMS_BY_YEAR
+from kinrisk.sources.stages import Stages
 
 
 def net_reversed_fills(

@@ -13,7 +13,8 @@ from kinrisk.operators import arms, claims, codes, enrollment, people
 from kinrisk.plans.inputs import FILL_TABLES, OUTCOME_TABLES, Inputs
 from kinrisk.session import concurrently
 from kinrisk.sources.catalog import Catalog, Folder
-from kinrisk.sources.stages import CLAIMS_BY_YEAR, CSV, PARQUET, Layout, Stages
+from kinrisk.sources.layouts import CLAIMS_BY_YEAR, CSV, PARQUET, Layout
+from kinrisk.sources.stages import Stages
 
 _COHORT_TABLES = ("crosswalk", "enrollment_detail", "enrollees")
 _BACKGROUND_TABLES = (*FILL_TABLES, *_COHORT_TABLES, "spells")
@@ -73,6 +74,8 @@ class Study:
         self._config = config
         self._save = save
         self._found: dict[str, DataFrame | None] = {}
+        if Catalog.of(folder).fills:
+            self._found["fills"] = self._inputs.opioid_fills
 
     @_stage(["dx_vocabulary"], layout=CSV)
     def outcome_code_set(self) -> DataFrame:
@@ -142,9 +145,10 @@ class Study:
     def run(self) -> DataFrame:
         """Check the inputs, then build :meth:`pooled_counts`, independent stages side by side."""
         spark, tables = self._inputs.spark, {*CASE_TABLES, "drug_dictionary"}
-        if self._stages.find("fills", FILL_TABLES) is not None:
+        catalog = Catalog.of(self._inputs.folder)
+        if catalog.fills or self._stages.find("fills", FILL_TABLES) is not None:
             tables.remove("rx_claims")
-        Catalog.of(self._inputs.folder).check(spark, sorted(tables))
+        catalog.check(spark, sorted(tables))
         first = self.outcome_code_set, self.fill_dictionary, self.fills, self.cohort_enrollment
         concurrently(spark, *first)
         concurrently(spark, self.background_counts, self.case_counts)

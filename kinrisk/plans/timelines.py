@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrisk.config import PROTOCOL, StudyConfig
-from kinrisk.operators import dose, timelines
+from kinrisk.operators import dose, survival, timelines
 from kinrisk.operators.events import is_incident
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.catalog import Folder
@@ -19,7 +17,7 @@ def exposure_intervals(
     """Split everybody's enrollment wherever own or household exposure changes, with its cases."""
     inputs = Inputs(spark, folder, config)
     new = inputs.overdoses().where(is_incident(config.washout_days, zero_gap_is_incident=False))
-    first, last = date(config.first_year, 1, 1), date(config.last_year, 12, 31)
+    first, last = config.first_and_last_day
     return timelines.exposure_intervals(
         inputs.table("spells"), inputs.opioid_fills, new, first, last, config.lookback_days
     )
@@ -30,3 +28,18 @@ def dose_timeline(spark: SparkSession, folder: Folder) -> DataFrame:
     inputs = Inputs(spark, folder)
     doses = dose.daily_dose(inputs.opioid_fills, inputs.table("drug_dictionary"))
     return timelines.dose_timeline(doses)
+
+
+def overdose_risk_curves(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL, baseline_days: int = 365
+) -> DataFrame:
+    """Give the risk of a first overdose since a household's first fill, for fillers and housemates.
+
+    Only members who were covered throughout the ``baseline_days`` before that fill are followed.
+    """
+    inputs, (_, last_day) = Inputs(spark, folder, config), config.first_and_last_day
+    spells, overdoses = inputs.table("spells"), inputs.first_overdoses()
+    followed = survival.follow_from_first_fill(
+        spells, inputs.opioid_fills, overdoses, last_day, baseline_days
+    )
+    return survival.cumulative_risk(followed, ["role"])

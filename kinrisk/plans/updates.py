@@ -16,7 +16,8 @@ from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
 from kinrisk.sources.catalog import Catalog, Folder
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
-from kinrisk.sources.scratch import output_folder
+from kinrisk.sources.ledger import pending_deliveries
+from kinrisk.sources.scratch import output_folder, scratch_scope
 from kinrisk.sources.stages import Stages
 
 
@@ -25,13 +26,14 @@ def merge_late_claims(
 ) -> DataFrame:
     """Keep opioid fills per person-month current, merging late claims into stored months.
 
-    Every delivery year that has rows and is not stored yet is applied: those up to
-    ``history_through`` in one step, and each later one in a step of its own.
+    The claims of every file, year and source that the table's ledger lacks are applied: those up to
+    ``history_through`` in one step, and each later year in a step of its own.
     """
     inputs, store = Inputs(spark, folder), f"{output_folder(spark, output)}/fill_months"
     table = incremental.fill_month_table(spark, store, inputs.opioid_codes)
-    for name, fills in incremental.pending_deliveries(table, inputs.opioid_fills, history_through):
-        incremental.merge_fills(table, name, fills)
+    for delivery, fills in pending_deliveries(table, inputs.opioid_fills, history_through):
+        with scratch_scope():
+            incremental.merge_fills(table, delivery, fills)
     return table.read()
 
 
@@ -45,8 +47,9 @@ def extend_enrollment_spells(
     keys = ["new_enrolid", *PLACE]
     table = incremental.period_table(spark, f"{output_folder(spark, output)}/spells", keys)
     detail = Inputs(spark, folder).table("enrollment_detail")
-    for name, records in incremental.pending_deliveries(table, detail, history_through):
-        incremental.extend_periods(table, name, condense_whole_months(records, keys), keys)
+    for delivery, records in pending_deliveries(table, detail, history_through):
+        with scratch_scope():
+            incremental.extend_periods(table, delivery, condense_whole_months(records, keys), keys)
     return table.read()
 
 
@@ -55,18 +58,18 @@ def approx_exposed_population(
 ) -> DataFrame:
     """Estimate people and households with an opioid fill, per year and so far, from sketches.
 
-    Each delivery year is summarized once. Later runs read only the claims of new years.
+    Each delivery is summarized once. Later runs read only the claims of new files.
     """
     inputs, output = Inputs(spark, folder), output_folder(spark, output)
     store, settings = f"{output}/population_summaries", {"codes": code_digest(inputs.opioid_codes)}
     table = DeliveryTable(spark, store, sketches.SUMMARY_SCHEMA, by_year("year"), settings=settings)
-    for name, fills in incremental.pending_deliveries(table, inputs.opioid_fills):
-        table.commit([name], sketches.summarize_population(fills), rebalance=False)
+    for delivery, fills in pending_deliveries(table, inputs.opioid_fills):
+        table.commit([delivery], sketches.summarize_population(fills), rebalance=False)
     return Stages(spark, folder, output).checkpoint(
         "population_estimates",
         lambda: sketches.estimate_population(table.read()),
         tables=[],
-        settings={"deliveries": table.deliveries()},
+        settings={"deliveries": files.digest(table.deliveries())},
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +22,13 @@ class Catalog:
             from the same inputs and settings, are read instead of being built again. With saved
             fills, ``rx_claims`` may be absent.
         loaded: Input tables that lie elsewhere, each with the ``output`` of its ``ingest_shards``.
+        fills: A fill store, whose fills take the place of the opioid claims in ``rx_claims``.
     """
 
     folder: str
     store: str | None = None
     loaded: Mapping[str, str] = field(default_factory=dict)
+    fills: str | None = None
 
     @classmethod
     def of(cls, folder: Folder) -> Catalog:
@@ -48,6 +50,9 @@ class Catalog:
 
     def signature(self, spark: SparkSession, name: str) -> str | None:
         """A digest that changes whenever the table does; ``None`` if the table is absent."""
+        if name == "rx_claims" and self.fills:
+            claims = replace(self, fills=None).signature(spark, name)
+            return files.digest([claims, files.signature(spark, f"{self.fills}/log")])
         if name in self.loaded:
             return files.signature(spark, f"{self.loaded[name]}/log")
         return files.signature(spark, table_path(self.folder, name))

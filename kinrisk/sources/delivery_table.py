@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinrisk.sources import files
-from kinrisk.sources.tables import literal_table
+
+# What a table remembers of a delivery: its name, or a JSON record that describes it.
+Delivery = str | dict[str, Any]
 
 
 class Filing(NamedTuple):
@@ -44,6 +46,7 @@ class DeliveryTable:
         filing: The part that each row is filed under.
         then_by: Further partition columns inside each part.
         settings: The parameters that the rows depend on. A table stored under others is refused.
+        writer: Arranges rows into files, given them and the partition columns.
     """
 
     def __init__(
@@ -54,8 +57,10 @@ class DeliveryTable:
         filing: Filing,
         then_by: Sequence[str] = (),
         settings: Mapping[str, Any] | None = None,
+        writer: Callable[..., DataFrameWriter] = lambda rows, *by: rows.write.partitionBy(*by),
     ) -> None:
         self._spark = spark
+        self._writer = writer
         self._folder = folder
         self._schema = schema
         self._filing = filing
@@ -70,8 +75,8 @@ class DeliveryTable:
         if self._entry["settings"] != wanted:
             raise ValueError(f"{folder} was built with {self._entry['settings']}, not {wanted}")
 
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries applied so far, in order."""
+    def deliveries(self) -> list[Delivery]:
+        """The deliveries applied so far, in order."""
         return self._current()["deliveries"]
 
     def parts(self) -> set[int]:
@@ -90,14 +95,14 @@ class DeliveryTable:
             if parts is None or _part(partition) in parts
         ]
         if not paths:
-            return literal_table(self._spark, [], self._schema)
+            return self._spark.read.schema(self._schema).parquet()
         schema = f"{self._schema}, write_id string, {self._filing.name} int"
         reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/data")
         return reader.parquet(*paths).select(*self.columns)
 
     def commit(
         self,
-        deliveries: Iterable[str],
+        deliveries: Iterable[Delivery],
         rows: DataFrame,
         replaces: Collection[int] = (),
         rebalance: bool = True,
@@ -112,15 +117,14 @@ class DeliveryTable:
         filed = rows.select(*self.columns, F.expr(self._filing.expression).alias(self._filing.name))
         if rebalance:
             filed = filed.hint("rebalance", *self._partitions)
-        filed.write.partitionBy(*self._partitions).parquet(f"{self._folder}/data/{write}")
-
+        self._writer(filed, *self._partitions).parquet(f"{self._folder}/data/{write}")
         kept = [name for name in current["partitions"] if _part(name) not in replaces]
-        entry = current | {
-            "version": current["version"] + 1,
-            "deliveries": [*current["deliveries"], *deliveries],
-            "partitions": kept + self._partitions_of(write),
-        }
-        files.publish_json(self._spark, self._log_path(entry["version"]), entry)
+        self._publish(current, deliveries, kept + self._partitions_of(write))
+
+    def record(self, deliveries: Iterable[Delivery]) -> None:
+        """Record ``deliveries`` that change no row."""
+        current = self._current()
+        self._publish(current, deliveries, current["partitions"])
 
     def unused_folders(self) -> list[str]:
         """Retired and half-written partitions, which may be removed while no job uses the table."""
@@ -128,6 +132,14 @@ class DeliveryTable:
         writes = map(self._partitions_of, files.list_names(self._spark, data))
         return [f"{data}/{name}" for names in writes for name in names if name not in current]
 
+    def _publish(self, before: dict, deliveries: Iterable[Delivery], partitions: list[str]) -> None:
+        entry = before | {
+            "version": before["version"] + 1,
+            "deliveries": [*before["deliveries"], *deliveries],
+            "partitions": partitions,
+        }
+        files.publish_json(self._spark, self._log_path(entry["version"]), entry)
+
     def _partitions_of(self, write: str) -> list[str]:
         names = files.list_names(self._spark, f"{self._folder}/data/{write}")
         return [f"{write}/{name}" for name in names if name.startswith(f"{self._filing.name}=")]

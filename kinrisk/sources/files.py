@@ -51,6 +51,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and made absolute."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, target = _locate(spark, folder)
@@ -104,6 +110,14 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"{path} was published by another run")
 
 
+def pin_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Publish ``value`` the first time, and from then on refuse any other."""
+    if not exists(spark, path):
+        publish_json(spark, path, value)
+    elif (pinned := read_json(spark, path)) != value:
+        raise ValueError(f"{path.rpartition('/')[0]} was built with {pinned}, not {value}")
+
+
 def _info(status: JavaObject) -> FileInfo:
     return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
 

@@ -1,57 +1,20 @@
-"""Parallel loading of the yearly SQLite databases in which claims and enrollment are delivered.
-
-A database holds one table per source and year, named like ``rx_core_ccae_09``. Source and year are
-not columns there, and dates are whole days since 1970-01-01.
-"""
+"""Loading the yearly SQLite databases in which claims and enrollment are delivered, each once."""
 
 from __future__ import annotations
 
-import re
-import sqlite3
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from functools import partial
+from collections.abc import Collection, Iterator
 from itertools import count
 from pathlib import Path
-from typing import NamedTuple
-from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
-from kinrisk.sources.tables import SCHEMAS, InputError, literal_table, normalize_claims
-
-DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
-
-# The input tables that can be loaded, with the start of their tables' names in a database.
-PREFIXES = {
-    "rx_claims": "rx_core",
-    "enrollees": "enrollees",
-    "enrollment_detail": "enrollment_detail",
-}
-
-_SHARD_COLUMNS = pa.schema({"source": pa.string(), "year": pa.int32()})
-_ROWS_PER_BATCH = 20_000
-
+from kinrisk.sources.sqlite_files import find_databases, recorded_name
+from kinrisk.sources.sqlite_source import ROWS_PER_TASK, read_shards
+from kinrisk.sources.tables import SCHEMAS, InputError
 
-class _Slice(NamedTuple):
-    """A range of row ids in one table of one file, whose size is that seen at planning."""
-
-    path: str
-    size: int
-    table: str
-    source: str
-    year: int
-    first_row: int
-    last_row: int
-
-
-_SLICE_SCHEMA = (
-    "path string, size long, table string, source string, year int, first_row long, last_row long"
-)
+FILES_PER_COMMIT = 256
 
 
 def ingest_shards(
@@ -59,8 +22,8 @@ def ingest_shards(
     deliveries: str,
     output: str,
     table: str = "rx_claims",
-    rows_per_task: int = 2_000_000,
-    files_per_commit: int = 256,
+    rows_per_task: int = ROWS_PER_TASK,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> DataFrame:
     """Load ``table`` from the database files in ``deliveries`` into one table by year and source.
 
@@ -68,20 +31,35 @@ def ingest_shards(
     with more files, loads only those that are not recorded yet; a recorded file that has changed is
     refused. Returns the whole stored table.
     """
-    stored, present = loaded_table(spark, output, table), _database_files(deliveries)
-    pending = [record for record in present if record not in stored.deliveries()]
-    known = {record.partition("/")[0] for record in stored.deliveries()}
-    if changed := known.intersection(present[record].name for record in pending):
-        raise InputError(f"changed since they were loaded into {output}: {sorted(changed)}")
-    if not present and not known:
-        stored.commit([], stored.read())
-    for start in range(0, len(pending), files_per_commit):
-        records = pending[start : start + files_per_commit]
-        rows = read_shards(spark, [present[record] for record in records], table, rows_per_task)
-        stored.commit(records, rows, rebalance=False)
+    stored = loaded_table(spark, output, table)
+    for group in unloaded_databases(deliveries, stored.deliveries(), files_per_commit):
+        rows = read_shards(spark, list(group.values()), table, rows_per_task)
+        stored.commit(group, rows, rebalance=False)
+    if not stored.deliveries():
+        stored.record([])
     return stored.read()
 
 
+def unloaded_databases(
+    deliveries: str, loaded: Collection[str], group_size: int = FILES_PER_COMMIT
+) -> Iterator[dict[str, Path]]:
+    """Groups of the databases, each under its record, whose records are not among ``loaded``.
+
+    A file with the size and time of a loaded one that is gone has only been renamed.
+    """
+
+    def state(record: str) -> str:
+        return record.removeprefix(recorded_name(record))
+
+    loaded, present = set(loaded), find_databases(deliveries)
+    gone = set(map(state, loaded - present.keys()))
+    pending = [record for record in present if record not in loaded and state(record) not in gone]
+    if changed := set(map(recorded_name, loaded)).intersection(map(recorded_name, pending)):
+        raise InputError(f"changed since they were loaded from {deliveries}: {sorted(changed)}")
+    for start in range(0, len(pending), group_size):
+        yield {record: present[record] for record in pending[start : start + group_size]}
+
+
 def mirror_shards(
     spark: SparkSession, deliveries: str, output: str, table: str = "rx_claims"
 ) -> str:
@@ -89,7 +67,7 @@ def mirror_shards(
 
     An earlier load is continued if all its files are still there unchanged. Else a new one begins.
     """
-    present = _database_files(deliveries).keys()
+    present = find_databases(deliveries).keys()
     loads = (f"{output}/load-{number}" for number in count(1))
     folder = next(f for f in loads if present >= set(loaded_table(spark, f, table).deliveries()))
     ingest_shards(spark, deliveries, folder, table)
@@ -100,98 +78,3 @@ def loaded_table(spark: SparkSession, output: str, table: str) -> DeliveryTable:
     """The table that :func:`ingest_shards` keeps in ``output``."""
     then_by = [name for name in StructType.fromDDL(SCHEMAS[table]).names if name == "source"]
     return DeliveryTable(spark, output, SCHEMAS[table], by_year("year"), then_by, {"table": table})
-
-
-def read_shards(
-    spark: SparkSession, paths: Sequence[Path], table: str, rows_per_task: int
-) -> DataFrame:
-    """The rows of ``table`` in the given files. Large shards are split into ranges of row ids."""
-    columns = delivered_columns(table)
-    slices = [
-        part for path in paths for part in _slices(path, PREFIXES[table], columns, rows_per_task)
-    ]
-    n_rows = sum(part.last_row - part.first_row + 1 for part in slices)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // rows_per_task)
-    work = literal_table(spark, slices, _SLICE_SCHEMA).repartition(n_tasks)
-    tagged = from_arrow_schema(pa.schema([*columns, *_SHARD_COLUMNS]))
-    delivered = work.mapInArrow(partial(_read_slices, columns), tagged)
-    return normalize_claims(delivered.selectExpr("*", "enrolid AS new_enrolid"), SCHEMAS[table])
-
-
-def delivered_columns(table: str) -> pa.Schema:
-    """The columns of an input table in a database, which calls both kinds of id ``enrolid``."""
-    return pa.schema(
-        (field.name.removeprefix("new_"), pa.int32() if field.type == pa.date32() else field.type)
-        for field in to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-        if field.name not in _SHARD_COLUMNS.names
-    )
-
-
-def mounted_path(folder: str) -> Path:
-    """``folder`` as a path of the operating system, which SQLite needs for random access."""
-    location = urlparse(folder)
-    if location.scheme not in ("", "file"):
-        raise InputError(f"SQLite files must be on a volume mounted on all executors: {folder}")
-    return Path(location.path if location.scheme else folder).resolve()
-
-
-def _database_files(deliveries: str) -> dict[str, Path]:
-    """The database files in a folder, each under its record: name, size and time."""
-    folder = mounted_path(deliveries)
-    if not folder.is_dir():
-        raise InputError(f"there is no folder of databases at {deliveries}")
-    paths = (path for path in sorted(folder.iterdir()) if path.suffix.lower() in DATABASE_SUFFIXES)
-    return {f"{path.name}/{path.stat().st_size}/{path.stat().st_mtime_ns}": path for path in paths}
-
-
-def _open(path: Path) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(f"{path.as_uri()}?mode=ro", uri=True))
-
-
-def _slices(path: Path, prefix: str, columns: pa.Schema, rows_per_task: int) -> Iterator[_Slice]:
-    """Check a file's tables and divide them, using only its catalog and its index of row ids."""
-    pattern = re.compile(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})")
-    catalog = "SELECT name, type FROM sqlite_master WHERE type IN ('table', 'view') AND name LIKE ?"
-    try:
-        with _open(path) as database:
-            for table, kind in database.execute(catalog, (f"%{prefix}%",)).fetchall():
-                shard = pattern.fullmatch(table.lower())
-                if not shard or kind != "table":
-                    raise InputError(f"{kind} {table} in {path} is no table {prefix}_SOURCE_YY")
-                found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
-                if missing := [name for name in columns.names if name not in found]:
-                    raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
-                tags = table, shard["source"], 2000 + int(shard["year"])
-                for rows in _row_ranges(database, table, rows_per_task):
-                    yield _Slice(str(path), path.stat().st_size, *tags, *rows)
-    except sqlite3.DatabaseError as error:
-        raise InputError(f"{path} cannot be loaded: {error}") from error
-
-
-def _row_ranges(database: sqlite3.Connection, table: str, size: int) -> Iterator[tuple[int, int]]:
-    (first,) = database.execute(f"SELECT min(rowid) FROM {table}").fetchone()
-    (final,) = database.execute(f"SELECT max(rowid) FROM {table}").fetchone()
-    while first is not None:
-        last = min(first + size - 1, final)
-        yield first, last
-        following = database.execute(f"SELECT min(rowid) FROM {table} WHERE rowid > ?", (last,))
-        (first,) = following.fetchone()
-
-
-def _read_slices(columns: pa.Schema, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in work:
-        for row in batch.to_pylist():
-            yield from _read_slice(columns, _Slice(**row))
-
-
-def _read_slice(columns: pa.Schema, part: _Slice) -> Iterator[pa.RecordBatch]:
-    query = f"SELECT {', '.join(columns.names)} FROM {part.table} WHERE rowid BETWEEN ? AND ?"
-    path = Path(part.path)
-    if not path.is_file() or path.stat().st_size != part.size:
-        raise InputError(f"this executor sees another or no {path}; mount its volume everywhere")
-    with _open(path) as database:
-        cursor = database.execute(query, (part.first_row, part.last_row))
-        while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-            values = pa.array(rows, pa.struct(columns)).flatten()
-            shard = [pa.repeat(tag, len(rows)) for tag in (part.source, part.year)]
-            yield pa.record_batch([*values, *shard], schema=pa.schema([*columns, *_SHARD_COLUMNS]))

@@ -6,14 +6,14 @@ import logging
 import time
 from collections.abc import Callable, Collection, Mapping
 from functools import cache
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinrisk.sources import files
 from kinrisk.sources.catalog import Catalog, Folder
-from kinrisk.sources.code_tables import read_code_table, write_code_table
+from kinrisk.sources.layouts import PARQUET, Layout
 from kinrisk.sources.scratch import output_folder
 
 LOG = logging.getLogger(__name__)
@@ -22,36 +22,6 @@ LOG = logging.getLogger(__name__)
 EXTRACTS = {"rx_claims": "fills"}
 
 
-class Layout(NamedTuple):
-    """How a stage is written and read back."""
-
-    write: Callable[[DataFrame, str], None]
-    read: Callable[[SparkSession, str, StructType], DataFrame]
-
-
-def write_claims(claims: DataFrame, path: str) -> None:
-    """Store claims by year, in files that each hold one sorted range of people and drugs.
-
-    A lookup thus skips most files. The day is part of the range, so a hot person is split too.
-    """
-    order = ("year", "enrolid", "ndcnum", "svcdate")
-    arranged = claims.repartitionByRange(*order).sortWithinPartitions(*order)
-    arranged.write.partitionBy("year").parquet(path)
-
-
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
-
-
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-PARQUET = Layout(_write_parquet, _read_parquet)
-CLAIMS_BY_YEAR = Layout(write_claims, _read_parquet)
-CSV = Layout(write_code_table, read_code_table)
-
-
 class Stages:
     """The saved results of jobs on the tables in ``folder``, each in its own folder of ``output``.
 

@@ -10,9 +10,9 @@ from kinrisk.operators import incremental, supply
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.dose import unit_potency
 from kinrisk.operators.exposure import with_months_reached
-from kinrisk.operators.intervals import condense_by_start
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.streaming.arrivals import LiveTable, for_each_delivery, resumable_writer
+from kinrisk.streaming.periods import stream_periods
 
 _HOUSEHOLD_MONTHS = (
     "efamid bigint, first_date date, fill_days array<int>, fillers array<bigint>, last_svcdate date"
@@ -53,7 +53,8 @@ def stream_household_exposure(
     fills = filter_by_codes(claims, "ndcnum", codes).select("enrolid", "svcdate").dropna()
 
     def apply(delivery: str, batch: DataFrame) -> None:
-        incremental.merge_summaries(table, delivery, _household_months(batch, days), _combine)
+        months = _household_months(batch, days)
+        incremental.merge_summaries(table, delivery, months, ["efamid", "first_date"], _combine)
 
     def read() -> DataFrame:
         return table.read().select(
@@ -72,15 +73,9 @@ def stream_fill_episodes(
     claims: DataFrame, codes: DataFrame, folder: str, gap_days: int = 30, every: str | None = None
 ) -> LiveTable:
     """Keep episodes of continuous prescription current. A late fill can unite stored episodes."""
-    table = incremental.period_table(claims.sparkSession, folder, ["enrolid"], gap_days)
-
-    def apply(delivery: str, periods: DataFrame) -> None:
-        condensed = condense_by_start(periods, ["enrolid"])
-        incremental.extend_periods(table, delivery, condensed, ["enrolid"], gap_days)
-
     periods = supply.supply_periods(filter_by_codes(claims, "ndcnum", codes))
-    query = for_each_delivery(periods, folder, every, apply)
-    return LiveTable(query, lambda: supply.describe_episodes(table.read()).drop("n_days"))
+    runs = stream_periods(periods, ["enrolid"], folder, gap_days, every)
+    return LiveTable(runs.query, lambda: supply.describe_episodes(runs.read()).drop("n_days"))
 
 
 def _household_months(fills: DataFrame, days: int) -> DataFrame:

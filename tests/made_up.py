@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import sqlite3
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from datetime import date, timedelta
@@ -54,6 +55,19 @@ def write_database(
             database.executemany(f"INSERT INTO {table} VALUES ({slots})", rows)
 
 
+def write_claim_databases(folder: Path, claims: Sequence[Record], suffix: str = ".db") -> None:
+    """Write claims as they are delivered: one database per year, with one table per source."""
+    shards = defaultdict(list)
+    for claim in claims:
+        dated = [name for name in ("svcdate", "pddate") if claim.get(name)]
+        days = {name: (claim[name] - day("1970-01-01")).days for name in dated}
+        table = f"rx_core_{claim['source']}_{claim['year'] % 100:02}"
+        shards[table].append([(claim | days).get(column) for column in CLAIM_COLUMNS])
+    folder.mkdir(parents=True, exist_ok=True)
+    for table, rows in shards.items():
+        write_database(folder / f"{table[-2:]}{suffix}", {table: rows})
+
+
 def fill(enrolid: int | None, svcdate: str, **fields: Any) -> Record:
     """An ordinary claim of the listed opioid."""
     filled = day(svcdate)

@@ -6,13 +6,16 @@ import pytest
 
 from kinrisk.cli import jobs
 from kinrisk.config import PROTOCOL
-from kinrisk.operators import frames
+from kinrisk.operators import frames, membership
 from kinrisk.operators.exposure import own_exposure
 from kinrisk.operators.people import exclude_cohort, restrict_to_cohort
 from kinrisk.operators.person_years import merge_masks
+from kinrisk.plans.inputs import Inputs
 from kinrisk.plans.study import Study
+from kinrisk.sources.catalog import Catalog
 from kinrisk.sources.scratch import materialize
-from tests.plans import plan_of, session_settings
+from tests.comparison import assert_same_table
+from tests.plans import metric_of, plan_of, session_settings
 
 PANEL_JOBS = [
     "exposure_panel",
@@ -76,7 +79,39 @@ def test_neither_arm_passes_through_a_single_task(spark, sample):
 def test_only_the_fills_of_case_households_are_shuffled(spark, sample, name):
     plan = plan_of(jobs()[name](spark, sample))
     below_first_shuffle = plan[plan.rindex("Exchange hash", 0, plan.index("rx_claims")) :]
-    assert re.search(r"BroadcastHashJoin .*wanted_efamid.*LeftSemi", below_first_shuffle)
+    assert re.search(r"BroadcastHashJoin .*member_id.*LeftSemi", below_first_shuffle)
+
+
+def test_self_controls_drop_other_households_before_the_first_shuffle(spark, sample):
+    plan = plan_of(Inputs(spark, sample).patient_household_years())
+    first_shuffle = plan.rindex("Exchange hash", 0, plan.index("spells.parquet"))
+    below = plan[first_shuffle : plan.index("rx_claims.parquet")].splitlines()[1:]
+    assert not any("Exchange hash" in line for line in below)
+    assert sum(bool(re.search("member_id.*LeftSemi", line)) for line in below) == 2
+
+
+def test_jobs_join_the_saved_panel_where_it_lies(spark, sample, tmp_path):
+    Inputs(spark, sample).save_panel(str(tmp_path))
+    for name in ("dose_response_rates", "dea_class_rates", "fatality_rates", "oversupply_rates"):
+        plan = plan_of(jobs()[name](spark, Catalog(sample, store=str(tmp_path))))
+        above_panel = plan[: plan.index("analysis_years")]
+        assert "Exchange" not in above_panel[above_panel.rindex("Join") :]
+    assert not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize(("match", "how"), [(restrict_to_cohort, "semi"), (exclude_cohort, "anti")])
+@pytest.mark.parametrize("max_bytes", [membership.MAX_FILTER_BYTES, 512])
+def test_a_large_cohort_draws_little_more_than_its_own_rows_into_the_shuffle(
+    spark, monkeypatch, match, how, max_bytes
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(membership, "MAX_FILTER_BYTES", max_bytes)
+    claims = spark.range(100_000).selectExpr("nullif(id div 2 - 500, 0) AS enrolid", "id AS claim")
+    cohort = spark.range(2000).selectExpr("nullif(id % 1000 * 50 - 500, 0) AS enrolid")
+    matched = match(claims, cohort)
+    assert_same_table(matched.toArrow(), claims.join(cohort, "enrolid", how).toArrow())
+    n_strangers = metric_of(matched, "Exchange", "shuffleRecordsWritten") - 3 * 999
+    assert 0 <= n_strangers < (1000 if max_bytes > 512 else 20_000)
 
 
 def test_only_a_table_of_small_known_size_is_broadcast(spark):
@@ -89,7 +124,9 @@ def test_only_a_table_of_small_known_size_is_broadcast(spark):
 
 def test_a_cohort_of_many_rows_in_small_files_is_not_broadcast(spark):
     repeats = materialize(spark.range(frames.MAX_BROADCAST_ROWS + 1).selectExpr("7L AS enrolid"))
-    assert "Broadcast" not in plan_of(restrict_to_cohort(spark.range(9).toDF("enrolid"), repeats))
+    plan = plan_of(restrict_to_cohort(spark.range(9).toDF("enrolid"), repeats))
+    (broadcast,) = re.findall("BroadcastHashJoin.*", plan)
+    assert "filter_page" in broadcast and re.search("SortMergeJoin.*member_id", plan)
 
 
 def test_a_hot_person_shrinks_before_the_first_shuffle(spark):

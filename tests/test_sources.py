@@ -15,10 +15,17 @@ from kinrisk.plans.code_sets import load_opioid_dictionary
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources import files
 from kinrisk.sources.code_tables import read_code_table, write_code_table
+from kinrisk.sources.layouts import write_claims
 from kinrisk.sources.scratch import materialize, shared_folder
-from kinrisk.sources.sqlite_shards import ingest_shards, mirror_shards, read_shards
-from kinrisk.sources.stages import write_claims
-from kinrisk.sources.tables import InputError, literal_table, read_claims, read_table
+from kinrisk.sources.sqlite_shards import ingest_shards, mirror_shards
+from kinrisk.sources.sqlite_source import read_shards
+from kinrisk.sources.tables import (
+    InputError,
+    literal_table,
+    normalize_claims,
+    read_claims,
+    read_table,
+)
 from tests.faults import Stop, stop_before_publishing
 from tests.made_up import CLAIM_COLUMNS, OPIOID, write_database
 
@@ -144,6 +151,12 @@ def test_an_executor_that_sees_another_file_says_so(spark, tmp_path):
         planned.collect()
 
 
+def test_day_numbers_and_text_take_their_declared_types(spark):
+    delivered = literal_table(spark, [("7", 11354, "x")], "enrolid string, svcdate long, more string")
+    typed = normalize_claims(delivered, "enrolid bigint, svcdate date")
+    assert typed.collect() == [(7, date(2001, 2, 1))]
+
+
 def test_a_missing_column_stops_any_job(spark, tmp_path):
     spark.range(1).toDF("enrolid").write.parquet(str(tmp_path / "rx_claims.parquet"))
     with pytest.raises(InputError, match="rx_claims lacks column svcdate"):

@@ -38,6 +38,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "negative_control_rates",
     "net_reversed_fills",
     "repair_drug_codes",
+    "trace_drug_exposure",
 ]
 CASES = [(name, tables) for name in DEFINED for tables in ("sample", "awkward")]
 CASES += [(name, "empty") for name in SENSITIVE_TO_EMPTY_INPUT]

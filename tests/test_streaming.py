@@ -9,16 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.operators import events, incremental
+from kinrisk.operators import events
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.events import unify_encounters
-from kinrisk.plans import outcomes, prescriptions
+from kinrisk.operators.households import with_household_id
+from kinrisk.plans import feeds, outcomes, prescriptions, worksheets
 from kinrisk.plans.inputs import Inputs
 from kinrisk.streaming import fills, overdoses
 from kinrisk.streaming.arrivals import read_arrivals
 from tests.comparison import assert_same_table
 from tests.faults import stop_before_publishing
-from tests.made_up import awkward_tables, day, fill, write_records
+from tests.made_up import awkward_tables, day, fill, write_records, write_tables
 
 ARRIVING = ("rx_claims", "inpatient_visits", "outpatient_visits")
 
@@ -52,9 +53,9 @@ class Feed:
         claims, codes = self.stream("rx_claims"), self.inputs.opioid_codes
         return fills.stream_household_exposure(claims, codes, self.output, **options)
 
-    def episodes(self):
+    def episodes(self, **options):
         claims, codes = self.stream("rx_claims"), self.inputs.opioid_codes
-        return fills.stream_fill_episodes(claims, codes, self.output)
+        return fills.stream_fill_episodes(claims, codes, self.output, **options)
 
     def incident_events(self):
         crosswalk = self.inputs.table("crosswalk")
@@ -117,11 +118,49 @@ def test_household_exposure_equals_a_count_of_single_days(feed):
 
 
 def test_episodes_equal_the_batch_job(spark, awkward, feed):
-    stored = feed.replay_awkward_tables(feed.episodes, stop_at="0000000003")
+    stored = feed.replay_awkward_tables(feed.episodes)
     expected = prescriptions.fill_episodes(spark, awkward).drop("n_days")
     assert_same_table(stored.toArrow(), expected.toArrow())
 
 
+def test_changes_that_a_stopped_batch_left_behind_are_not_counted(feed):
+    for filled in ("2010-01-01", "2010-01-20"):
+        feed.deliver(rx_claims=[fill(101, filled)])
+    feed.episodes().result()
+    # As if the second batch had written its files and state, and been killed before any log entry.
+    for log in ("checkpoint/commits", "changes/_spark_metadata"):
+        for entry in ("1", ".1.crc"):
+            (feed.folder / "output" / log / entry).unlink()
+    assert [row.n_fills for row in feed.episodes().result().collect()] == [2]
+
+
+def test_streamed_spells_equal_the_batch_job_with_nulls_and_long_ids_in_their_keys(spark, tmp_path):
+    records = awkward_tables()["enrollment_detail"]
+    records += [records[0] | {"new_enrolid": 2**62 + n, "msa": None} for n in range(2)]
+    random.Random(2).shuffle(records)
+    folder = write_tables(tmp_path, {"enrollment_detail": records})
+    for part in range(2):
+        arriving = tmp_path / f"landing/enrollment_detail/{part}.parquet"
+        write_records(arriving, "enrollment_detail", records[part::2])
+        stored = feeds.stream_enrollment_spells(spark, folder, str(tmp_path / "out"))
+    assert_same_table(stored.toArrow(), worksheets.collapse_enrollment(spark, folder).toArrow())
+
+
+def test_a_late_fill_updates_one_key_and_appends_three_rows(spark, feed):
+    dates = "2009-12-01", "2010-02-19"
+    feed.deliver(rx_claims=[fill(person, date) for person in range(100, 150) for date in dates])
+    before = set(feed.episodes().result().inputFiles())
+    feed.deliver(rx_claims=[fill(101, "2010-01-10")] * 30_000)
+    live = feed.episodes()
+    after = set(live.result().inputFiles())
+    (state,) = live.query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal) == (1, 50) and before < after
+    appended = spark.read.parquet(*after - before).select("change", "n_records").collect()
+    assert sorted(appended) == [(-1, 1), (-1, 1), (1, 30_002)]
+    with pytest.raises(ValueError, match="was built with"):
+        feed.episodes(gap_days=7)
+
+
 def test_incident_events_equal_the_batch_job(spark, awkward, feed):
     stored = feed.replay_awkward_tables(feed.incident_events, stop_at="0000000002")
     expected = outcomes.overdose_events(spark, awkward).where("incident").select(stored.columns)
@@ -159,7 +198,7 @@ def test_a_late_visit_withdraws_the_case_whose_washout_it_breaks(feed):
 @pytest.mark.parametrize(
     ("job", "module", "step", "table"),
     [
-        (Feed.episodes, incremental, "merge_condensed", "rx_claims"),
+        (Feed.household_exposure, fills, "_combine", "rx_claims"),
         (Feed.incident_events, events, "event_gaps", "outpatient_visits"),
         (Feed.exposed_overdoses, overdoses, "_pairs", "rx_claims"),
     ],
@@ -180,7 +219,8 @@ def test_one_late_row_brings_up_only_its_own_household(feed, monkeypatch, job, m
 
     def watched(*arguments):
         for rows in filter(lambda argument: isinstance(argument, DataFrame), arguments):
-            households.update(row.enrolid // 100 for row in rows.collect())
+            named = rows if "efamid" in rows.columns else with_household_id(rows)
+            households.update(row.efamid for row in named.collect())
         return real(*arguments)
 
     monkeypatch.setattr(module, step, watched)

@@ -2,7 +2,6 @@
 
 import json
 import os
-from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -19,12 +18,10 @@ from kinrisk.sources.tables import InputError
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.faults import Stop, stop_before_publishing
 from tests.made_up import (
-    CLAIM_COLUMNS,
     OPIOID,
     awkward_tables,
-    day,
     fill,
-    write_database,
+    write_claim_databases,
     write_records,
     write_tables,
 )
@@ -81,7 +78,7 @@ def test_fills_lie_by_year_in_lookup_order_beside_their_dictionary(spark, awkwar
     assert len(parts) > 1
     for part in parts:
         keys = pq.ParquetFile(part).read(["enrolid", "ndcnum"]).drop_null()
-        assert keys.equals(keys.sort_by([("enrolid", "ascending"), ("ndcnum", "ascending")]))
+        assert keys.equals(keys.sort_by([("ndcnum", "ascending"), ("enrolid", "ascending")]))
     listed = "FROM drug_dictionary WHERE ndcnum IN (SELECT ndcnum FROM opioid_code_lists)"
     stored = pq.read_table(saved_data(tmp_path / "fill_dictionary"))
     assert_same_table(stored, run_sql(awkward, listed))
@@ -151,15 +148,9 @@ def test_later_jobs_work_from_the_store_once_the_claims_are_archived(spark, awkw
 
 
 def test_a_study_runs_from_databases_across_a_stop(spark, awkward, tmp_path):
-    tables, shards = awkward_tables(), defaultdict(list)
-    for claim in tables.pop("rx_claims"):
-        days = {n: (claim[n] - day("1970-01-01")).days for n in ("svcdate", "pddate") if claim[n]}
-        name = f"rx_core_{claim['source']}_{claim['year'] % 100:02}"
-        shards[name].append([(claim | days)[column] for column in CLAIM_COLUMNS])
+    tables = awkward_tables()
+    write_claim_databases(tmp_path / "databases", tables.pop("rx_claims"))
     folder, output = write_tables(tmp_path, tables), tmp_path / "out"
-    (tmp_path / "databases").mkdir()
-    for name, rows in shards.items():
-        write_database(tmp_path / f"databases/{name[-2:]}.db", {name: rows})
 
     with stop_before_publishing("pooled_counts"), pytest.raises(Stop):
         publication.study_from_databases(spark, folder, str(output))

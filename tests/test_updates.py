@@ -44,6 +44,16 @@ def test_each_arriving_year_is_applied_once_across_stops(spark, tmp_path, table)
     assert run(2019, 2020, 2021, 2010) == run(2019, 2020, 2021, 2010)
 
 
+def test_a_source_that_joins_an_applied_year_is_merged_once(spark, tmp_path):
+    tables, output = awkward_tables(n_households=25), str(tmp_path / "out")
+    on_time = [row for row in tables["rx_claims"] if (row["year"], row["source"]) != (2010, "mdcr")]
+    assert len(on_time) < len(tables["rx_claims"])
+    for claims in (on_time, tables["rx_claims"], tables["rx_claims"]):
+        folder = write_tables(tmp_path / "in", tables | {"rx_claims": claims})
+        stored = updates.merge_late_claims(spark, folder, output, history_through=2020)
+        assert_matches_sql(stored, folder, definition("fill_months"))
+
+
 def test_a_late_claim_rewrites_only_its_own_year(spark, tmp_path):
     claims = [fill(101, "2005-03-01"), fill(101, "2018-12-01"), fill(101, "2018-12-20", year=2019)]
     lists, output = [{"ndcnum": OPIOID, "list_name": "A"}], str(tmp_path / "out")
