@@ -5,8 +5,8 @@ and variance ``v``, so it integrates out. A cluster with ``Y`` cases where ``M``
 
     sum(log rate of each case) + sum(log(1 + j v) for j < Y) - (Y + 1 / v) log(1 + v M)
 
-to the log-likelihood. Clusters are gathered once, into one saved row each. Every Newton step is then
-a scan without a shuffle, from which only a gradient and an information matrix return.
+to the log-likelihood. Clusters are gathered once, into one saved row each. Every Newton step is
+then a scan without a shuffle, from which only a gradient and an information matrix return.
 """
 
 from __future__ import annotations
@@ -191,7 +191,7 @@ def _curvature(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The function of ``_NEAR_ZERO``, and its derivative."""
     value = (np.log1p(z) - z / (1 + z)) / z**2
     slope, is_small = ((1 + z) ** -2 - 2 * value) / z, z < _SERIES_BELOW
-    return np.where(is_small, _NEAR_ZERO(z), value), np.where(is_small, _NEAR_ZERO.deriv()(z), slope)
+    return tuple(np.where(is_small, (_NEAR_ZERO(z), _NEAR_ZERO.deriv()(z)), (value, slope)))
 
 
 def _by_log_variance(by_variance: Derivatives, variance: float) -> Derivatives:

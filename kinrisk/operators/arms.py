@@ -168,7 +168,9 @@ def pool_arms(background_counts: DataFrame, case_counts: DataFrame) -> DataFrame
     return pooled.select(*case_counts.columns)
 
 
-def split_households(parts: Iterable[DataFrame], cohort: DataFrame, calendar: Calendar) -> DataFrame:
+def split_households(
+    parts: Iterable[DataFrame], cohort: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Per year and arm, the person-months in which a housemate is enrolled in the other arm.
 
     ``parts`` are everybody's enrollment and own exposure. Beside ``n_split``, the result counts the

@@ -88,7 +88,7 @@ def union_code_lists(*lists: DataFrame) -> DataFrame:
 
 
 def listed_codes(codes: DataFrame) -> list[str]:
-    """The distinct known codes of a list as values, for conditions that a source can test itself."""
+    """The distinct known codes of a list as values, for a condition that a source tests."""
     found = union_code_lists(codes).limit(MAX_LISTED_CODES + 1).collect()
     if len(found) > MAX_LISTED_CODES:
         raise InputError(f"a code list may hold at most {MAX_LISTED_CODES} different codes")

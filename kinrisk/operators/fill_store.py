@@ -109,7 +109,7 @@ class FillStore:
 
 
 def account_for_shards(fills: DataFrame, years: range, sources: Collection[str]) -> DataFrame:
-    """Per year and source, the fills, their distinct people and drugs, and their first and last day.
+    """Per year and source, the fills, their distinct people and drugs, and first and last day.
 
     Every expected shard has a row, and so has any other that holds fills.
     """

@@ -105,7 +105,7 @@ def _saved_distinct(ids: DataFrame) -> DataFrame:
 def _address(key: Column, n_pages: int) -> tuple[Column, Column, Column]:
     """The page of an id, its word there and its bits in that word, from separate bits of a hash."""
     code = F.xxhash64(key.cast("long"))
-    places = (F.shiftrightunsigned(code, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_SET))
+    places = (F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_SET))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     rest = F.shiftrightunsigned(code, 6 * _BITS_SET)
     word = (rest % _WORDS_PER_PAGE).cast("int")

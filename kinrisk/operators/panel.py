@@ -80,7 +80,7 @@ def extend_years(
     """Add to saved :func:`household_years` the masks of those ``parts`` that they lack.
 
     People who are not enrolled take part only for their housemates' flags. The new masks are
-    gathered per household and year, so ``years`` that lie in such buckets are joined where they are.
+    gathered per household and year, so ``years`` in such buckets are joined where they lie.
     """
     new = [part for part in parts if not set(mask_columns(part)) <= set(years.columns)]
     if not new:

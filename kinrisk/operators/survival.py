@@ -20,8 +20,8 @@ def follow_from_first_fill(
 
     A member enters if unbroken coverage spans that day and the ``baseline_days`` before it, and
     their ``index_date`` in ``overdoses``, if any, comes later. The ``role`` of those with a fill on
-    that very day is 'filler', and that of all others 'housemate'. Follow-up ends on ``day``, counted
-    from 0, ``by_overdose`` or else with the coverage or on ``last_day``.
+    that very day is 'filler', and that of all others 'housemate'. Follow-up ends on ``day``,
+    counted from 0, ``by_overdose`` or else with the coverage or on ``last_day``.
     """
     dated = stack([fills.selectExpr("enrolid", "svcdate AS first_fill").dropna(), overdoses])
     firsts = dated.groupBy("enrolid").agg(

@@ -69,7 +69,7 @@ def exposure_intervals(
 def exposure_under_anchors(
     overdoses: DataFrame, fills: DataFrame, spells: DataFrame, days: int
 ) -> DataFrame:
-    """The exposure of each covered day of the saved ``overdoses``, by its ``day`` and its ``month``.
+    """The exposure of each covered day of the saved ``overdoses``, by ``day`` and by ``month``.
 
     The latter is null unless one spell covers the whole month.
     """

@@ -24,10 +24,10 @@ def people_reached(fills: DataFrame, spells: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_fills"))
     )
     covered = merge_periods(restrict_to_households(spells, days), ["enrolid"])
-    reaches = [household_id("filler") == household_id(), F.expr("svcdate BETWEEN dtstart AND dtend")]
+    same_household = household_id("filler") == household_id()
     return (
         days.withColumnRenamed("enrolid", "filler")
-        .join(covered, reaches)
+        .join(covered, [same_household, F.expr("svcdate BETWEEN dtstart AND dtend")])
         .groupBy("ndcnum", "enrolid")
         .agg(
             F.expr("sum(IF(filler = enrolid, n_fills, 0)) AS n_own_fills"),

@@ -169,7 +169,7 @@ def household_frailty_model(
 def household_frailties(
     spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Estimate each household's own risk factor, beyond what exposure, age, sex and year explain."""
+    """Estimate each household's own risk, beyond what exposure, age, sex and year explain."""
     cells, terms = materialize(_household_cells(Inputs(spark, folder, config))), main_terms()
     model = frailty.fit_frailty(cells, "efamid", terms)
     return frailty.cluster_frailties(cells, "efamid", terms, model)

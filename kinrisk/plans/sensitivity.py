@@ -1,4 +1,4 @@
-"""Jobs that measure what the study's shortcuts cost: dirty claims, month starts, split households."""
+"""Jobs that show what the study's shortcuts cost: dirty claims, month starts, split households."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def cleaned_claims_rates(
         arms.case_panel(years, cohort, inputs.table("spells"), config),
     )
     labels = (
-        {"stage": F.lit(stage), "exposure": exposure_group(*arms.flags_of(stage))} for stage in kinds
+        {"stage": F.lit(name), "exposure": exposure_group(*arms.flags_of(name))} for name in kinds
     )
     cells = rates.count_person_time(panel, *arms.kind_flags(panel))
     by_stage = cells.select("n_enroll", "n_overdose", fan_out(labels))
@@ -65,8 +65,8 @@ def interval_rate_ratios(
         lambda: materialize(new.where(F.col("admdate").between(*span))),
     )
 
-    intervals = timelines.exposure_intervals(spells, fills, overdoses, *span, days)
-    by_day = intervals.select(*_under("day", exposure_group("own_exposed", "fam_exposed")), "n_days")
+    runs = timelines.exposure_intervals(spells, fills, overdoses, *span, days)
+    by_day = runs.select(*_under("day", exposure_group("own_exposed", "fam_exposed")), "n_days")
     years = household_years([inputs.coverage(), own_exposure(fills, config.calendar, days)])
     length = F.day(F.last_day("first_date")).alias("n_days")
     by_month = person_months(years).select(*_under("month", exposure_group()), length)
@@ -91,10 +91,11 @@ def interval_rate_ratios(
 def split_household_audit(
     spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
-    """Show how often the roster splits a household between the arms, and what exposure that hides."""
+    """Show how often the roster splits a household between the arms, and what that hides."""
     inputs = Inputs(spark, folder, config)
     cohort = Study(spark, folder, config=config, save=()).cohort_enrollment()
-    return arms.split_households([inputs.coverage(), inputs.own_exposure()], cohort, config.calendar)
+    masks = inputs.coverage(), inputs.own_exposure()
+    return arms.split_households(masks, cohort, config.calendar)
 
 
 def _under(anchor: str, exposure: Column) -> tuple[Column, Column]:

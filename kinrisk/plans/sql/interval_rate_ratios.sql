@@ -13,7 +13,8 @@ WITH periods AS (
     JOIN periods USING (enrolid) WHERE admdate BETWEEN start_date AND end_date
 ), counts AS (
     SELECT anchor, ['none', 'own', 'household', 'both'][1 + kind] AS exposure, n_days,
-           (SELECT count(*) FROM cases c WHERE c.anchor = p.anchor AND c.kind = p.kind) AS n_overdose,
+           (SELECT count(*) FROM cases c WHERE c.anchor = p.anchor AND c.kind = p.kind)
+           AS n_overdose,
            (SELECT count(*) FROM cases c WHERE c.anchor = p.anchor AND c.kind = p.kind AND moved)
            AS n_reclassified
     FROM (SELECT anchor, kind, sum(end_date - start_date + 1)::BIGINT AS n_days

@@ -10,8 +10,8 @@ WITH months AS (
                    AND f.enrolid <> m.enrolid AND f.is_case = m.is_case) AS exposed_in_arm
     FROM months m
 )
-SELECT year, CASE WHEN is_case THEN 'case' ELSE 'background' END AS arm, count(*) AS n_person_months,
-       count(*) FILTER (in_arm < fam_size) AS n_split,
+SELECT year, CASE WHEN is_case THEN 'case' ELSE 'background' END AS arm,
+       count(*) AS n_person_months, count(*) FILTER (in_arm < fam_size) AS n_split,
        count(DISTINCT efamid) FILTER (in_arm < fam_size) AS n_split_households,
        count(*) FILTER (in_arm < fam_size AND in_arm = 1) AS n_seen_alone,
        count(*) FILTER (prior_opioid_fam_expose = 1) AS n_exposed,

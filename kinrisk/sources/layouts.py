@@ -35,17 +35,21 @@ def lookup_writer(claims: DataFrame, year: str = "year") -> DataFrameWriter:
     """A writer that arranges claims by ``year`` for lookup by person as well as by drug.
 
     Each file holds one range of people, so a person's lookup opens about one file a year. Inside
-    the file claims lie by drug, so a drug's lookup reads only the row groups and pages of that drug.
+    the file claims lie by drug, so a drug's lookup reads only its own row groups and pages.
     Bloom filters rule out further row groups, wherever no dictionary lists all their values.
 
     The ranges include drug and day, which splits a hot person too. They come from a sample, so
     ``claims`` is read twice and should be a saved table.
     """
     ranges = claims.repartitionByRange(year, "enrolid", "ndcnum", "svcdate")
-    options = {f"parquet.bloom.filter.enabled#{key}": True for key in ("enrolid", "ndcnum")}
-    options |= {"parquet.bloom.filter.adaptive.enabled": True, "parquet.block.size": ROW_GROUP_BYTES}
-    # A filter starts at 1 MB and is halved up to this often, for as long as its values fit.
-    options["parquet.bloom.filter.candidates.number#enrolid"] = 11
+    options = {
+        "parquet.block.size": ROW_GROUP_BYTES,
+        "parquet.bloom.filter.enabled#enrolid": True,
+        "parquet.bloom.filter.enabled#ndcnum": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        # Sizes from 1 MB down to 1 KB, of which a row group gets the smallest that is enough.
+        "parquet.bloom.filter.candidates.number#enrolid": 11,
+    }
     arranged = ranges.sortWithinPartitions(year, "ndcnum", "enrolid", "svcdate")
     return arranged.write.partitionBy(year).options(**options)
 

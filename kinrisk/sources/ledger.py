@@ -1,7 +1,7 @@
 """Which rows of a growing input table are new to a stored one.
 
-Rows arrive in files, and a file holds a *part* of one or more shards, such as the ``mdcr`` claims of
-2019. A stored table lists the parts of each delivery in the log entry that makes the delivery's rows
+Rows arrive in files, and a file holds a *part* of one or more shards, such as the ``mdcr`` claims
+of 2019. A stored table lists the parts of each delivery in the log entry that makes its rows
 visible, so the list and the rows never disagree. Against that list, a part of an arriving file is
 
 *new*
@@ -38,7 +38,7 @@ class Part(NamedTuple):
         file: The file's size, time and path.
         n_parts: How many parts that file has.
         checksum: The sum of the rows' hashes, which depends on neither their order nor their files.
-        witnesses: The lowest and the highest of those hashes, by which the rows are found elsewhere.
+        witnesses: The lowest and highest of those hashes, by which the rows are found elsewhere.
     """
 
     file: str
@@ -137,7 +137,7 @@ def _refuse_replacements(
     if replaced:
         names = sorted({f"{part.source} {part.year} in {part.path}".strip() for part in replaced})
         advice = "deliver further rows in a file of their own, or start a new output"
-        raise InputError(f"applied rows have come again with changes ({'; '.join(names)}): {advice}")
+        raise InputError(f"applied rows came again with changes ({'; '.join(names)}): {advice}")
 
 
 def _rows_of(rows: DataFrame, parts: Collection[Part]) -> DataFrame:

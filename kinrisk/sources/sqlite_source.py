@@ -13,9 +13,11 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kinrisk.sources.files import unique_name
 from kinrisk.sources.sqlite_files import Slice, opened, slices
 from kinrisk.sources.tables import SCHEMAS, InputError
 
@@ -58,9 +60,6 @@ def read_shards(
 
     Comparisons, lists and null tests in ``where`` run inside SQLite, so the rows that they reject
     never leave it; those on ``year`` and ``source`` skip whole tables. Spark applies the rest.
-
-    Spark shares what it has pushed into a Python source among all uses of one DataFrame. A result
-    with ``where`` should therefore be written or saved before one query uses it twice.
     """
     schema = StructType.fromDDL(SCHEMAS[table])
     layout = PREFIXES[table], delivered_columns(schema).names, rows_per_task
@@ -75,7 +74,9 @@ def read_shards(
     if where is None:
         return rows
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return rows.where(where)
+    # Spark shares what it pushes into a Python source among all uses of one DataFrame. No filter
+    # passes an observation, so those that a caller adds for one use cannot thin out another.
+    return rows.where(where).observe(f"shards_{unique_name()}", F.count("*"))
 
 
 def delivered_columns(schema: StructType) -> pa.Schema:

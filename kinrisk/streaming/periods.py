@@ -1,8 +1,8 @@
 """Merged periods of a stream, such as episodes or spells, held in keyed state.
 
 The state of a key is its merged periods. A batch touches only the keys that it has rows for, and
-appends to a log what changed for them: a period that came, with ``change`` 1, or one that went, with
--1. A late row that unites two periods thus costs three rows, and no stored file is ever rewritten.
+appends to a log what changed for them: a period that came, with ``change`` 1, or one that went,
+with -1. A late row that unites two periods thus costs three rows, and no file is ever rewritten.
 
 No row is too late, so state never expires. It holds at most one period for every two days of a key,
 however many rows lie behind them.

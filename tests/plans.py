@@ -15,7 +15,7 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def metric_of(rows: DataFrame, node: str, metric: str) -> int:
-    """Run a plan as it stands, and add up a metric over the nodes whose names start with ``node``."""
+    """Run a plan, and add up a metric over the nodes whose names start with ``node``."""
 
     def total(plan: Any) -> int:
         own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0

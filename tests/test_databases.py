@@ -83,8 +83,9 @@ def test_spark_applies_what_sqlite_cannot(spark, awkward, databases):
     assert Counter(read_shards(spark, databases, where=condition).collect()) == Counter(expected)
 
 
-def test_an_unfiltered_read_can_be_used_under_several_filters(spark, awkward, databases):
-    rows = read_shards(spark, databases)
+@pytest.mark.parametrize("condition", [None, "year > 2000"])
+def test_one_read_can_be_used_under_several_filters(spark, awkward, databases, condition):
+    rows = read_shards(spark, databases, where=condition)
     both = rows.where("source = 'mdcr'").union(rows.where("source = 'ccae'"))
     assert both.count() == read_table(spark, awkward, "rx_claims").count()
 

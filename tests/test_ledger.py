@@ -50,7 +50,8 @@ def test_late_files_of_an_applied_year_are_new_and_applied_files_stay_closed(lan
     landing.deliver("b.parquet", 101, source="mdcr")
     landing.deliver("c.parquet", 101, 102)
     assert (landing.apply(), landing.apply()) == ([101, 101, 102], [])
-    listed = {(p.path[-9:], p.year, p.source, p.n_rows) for p in parts_in(landing.table.deliveries())}
+    parts = parts_in(landing.table.deliveries())
+    listed = {(os.path.basename(part.path), part.year, part.source, part.n_rows) for part in parts}
     assert {("a.parquet", 2001, "ccae", 2), ("b.parquet", 2001, "mdcr", 1)} < listed
 
 

@@ -33,7 +33,8 @@ def store(spark, tmp_path_factory):
 def test_rare_drugs_are_found_in_a_small_part_of_the_store(store, numbers):
     found = layouts.look_up_drugs(store, [f"{number:011}" for number in numbers])
     assert found.count() == store.where(F.col("ndcnum").cast("int").isin(numbers)).count()
-    assert metric_of(found, "Scan", "numOutputRows") < N_CLAIMS * (0.06 if len(numbers) < 2 else 0.12)
+    share_read = metric_of(found, "Scan", "numOutputRows") / N_CLAIMS
+    assert share_read < (0.06 if len(numbers) < 2 else 0.12)
 
 
 def test_a_person_is_found_in_a_few_row_groups(store):

@@ -152,7 +152,7 @@ def test_an_executor_that_sees_another_file_says_so(spark, tmp_path):
 
 
 def test_day_numbers_and_text_take_their_declared_types(spark):
-    delivered = literal_table(spark, [("7", 11354, "x")], "enrolid string, svcdate long, more string")
+    delivered = literal_table(spark, [("7", 11354, "x")], "enrolid string, svcdate long, x string")
     typed = normalize_claims(delivered, "enrolid bigint, svcdate date")
     assert typed.collect() == [(7, date(2001, 2, 1))]
 

@@ -1,11 +1,11 @@
 """Reports on one made-up family, with every figure worked out by hand.
 
-101 (a man of 40) and 102 (a girl of 15) are enrolled all of 2010 and on the cohort's roster. 201 and
-202 live in another region, are not on the roster and have no claims.
+101 (male, 40) and 102 (female, 15) are enrolled all of 2010 and on the cohort's roster. 201 and 202
+(male, 40) live in another region, are not on the roster and have no claims.
 
-101 has surgery on 25 February. He fills ten days' supply on 2 March and, with three days left, on
-9 March. That exposes April: his own month, and 102's through the household. 102 is admitted on
-10 April and leaves on 2 May, which takes May and June from her time at risk. 101 overdoses on
+101 has surgery on 25 February, and fills ten days' supply on 2 March and, with three days left, on
+9 March. That exposes April: 101's own month, and 102's through the household. 102 is admitted on
+10 April and leaves on 2 May, which takes May and June from the time at risk. 101 overdoses on
 5 October outside an emergency room, which takes November, and dies of it.
 
 The analysis panel thus has 45 months: one 'own', one 'household' with a case, and 43 with one case.
@@ -63,7 +63,10 @@ def family(tmp_path_factory):
         + [{"ndcnum": code, "list_name": "B"} for code in ("2", "3")],
         dx_vocabulary=[{"code": "S1", "icd_version": 9, "condition_group": "surgery"}],
         inpatient_visits=[stay(102, "2010-04-10", "2010-05-02")],
-        outpatient_visits=[visit(101, "2010-10-05", "E8501", False), visit(101, "2010-02-25", "S1")],
+        outpatient_visits=[
+            visit(101, "2010-02-25", "S1"),
+            visit(101, "2010-10-05", "E8501", emergency=False),
+        ],
         deaths=[{"enrolid": 101, **death}],
     )
 
@@ -94,7 +97,7 @@ def test_fatality_rates(spark, family):
 
 
 def test_standardized_rates(spark, family):
-    # The men have 35 unexposed months and one case; the girl weighs in with all her 10 months.
+    # The stratum of men has 35 unexposed months and one case; that of 102 weighs 10 months.
     found = table(rates.standardized_rates(spark, family).drop("year", "rate"))
     assert found == {(0, 44, 1, round(100_000 / 35 * 35 / 45, 6)), (1, 1, 1, 100_000)}
 
