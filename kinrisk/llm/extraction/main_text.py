@@ -43,8 +43,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     """Add the main ``text`` of every ``html``: the article, without the site around it.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
-    are joined by line breaks in page order. Marked inline elements, such as an advert or a button in
-    a paragraph, are decided on their own. Pages are scored inside the scan, with no shuffle.
+    are joined by line breaks in page order. Marked inline elements, such as an advert or a button
+    in a paragraph, are decided on their own. Pages are scored inside the scan, with no shuffle.
 
     Null or empty markup gives the empty text, as does a page of nothing but furniture. Pages of any
     length or depth are read whole, and broken markup is forgiven. A node whose evidence is exactly

@@ -65,8 +65,8 @@ FURNITURE = HINT.keys() - {"content", "header", "vague", "anchor"}
 
 # Tokens that are everyday words too, words of layout that change no meaning, and words of state.
 _EVERYDAY = frozenset(
-    "alert bottom consent dialog discussion foot head hero hidden legal meta more notice popular rail"
-    " reply responses search share sharing side social tags top".split()
+    "alert bottom consent dialog discussion foot head hero hidden legal meta more notice popular"
+    " rail reply responses search share sharing side social tags top".split()
 )
 _LAYOUT = frozenset(
     "area articles bar block box btn button buttons col column container form global icons inline"

@@ -1,4 +1,4 @@
-"""Comparing a paragraph with the templates of a family: its own sentences, and grants of its name."""
+"""Comparing a paragraph with a family's templates: its own sentences, and grants of its name."""
 
 from __future__ import annotations
 

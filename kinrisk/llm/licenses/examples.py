@@ -18,7 +18,8 @@ from kinrisk.llm.licenses.words import tokens
 
 _SUBJECTS = ("This work is", "This file is", "The software is", "Text is", "This project is")
 _SUBJECTS += ("Dieses Werk ist", "Ce contenu est", "Esta obra está", "", "", "")
-_VERSIONS = ("", "", "", "license", "version 2", "or any later version", "4.0 International", "only")
+_VERSIONS = ("", "", "", "license", "version 2", "or any later version", "4.0 International")
+_VERSIONS += ("only",)
 
 
 def varied_notices(seed: int = 0) -> Iterator[tuple[str, tuple[str, ...]]]:
@@ -59,7 +60,9 @@ def varied_notices(seed: int = 0) -> Iterator[tuple[str, tuple[str, ...]]]:
 
     lookalikes = [
         lambda: damaged(chance.choice(LOOKALIKES)),
-        lambda: grant(f"x{chance.getrandbits(30)} {chance.choice(['', 'License', 'Public License'])}"),
+        lambda: grant(
+            f"x{chance.getrandbits(30)} {chance.choice(['', 'License', 'Public License'])}"
+        ),
         lambda: scattered(sorted(names), chance.randint(0, 2)),
         lambda: scattered(prose, chance.randint(1, 40)),
     ]

@@ -7,7 +7,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.llm.common.columns import bind, constant, find_all, or_empty
+from kinrisk.llm.common.columns import bind, constant, find_all, named, or_empty
 from kinrisk.llm.common.tables import with_fields
 from kinrisk.llm.licenses.classifier import UNKNOWN, LicenseModel, train_license_model
 from kinrisk.llm.licenses.confirmation import granted_families, notice_share, reservation_share
@@ -57,7 +57,8 @@ def scan_licenses(
 
         def classify(grams: Column) -> Column:
             def compared(guess: Column) -> Column:
-                return _confirm(guess.withField("paragraph", number), spelled, grams, min_similarity)
+                placed = guess.withField("paragraph", number)
+                return _confirm(placed, spelled, grams, min_similarity)
 
             return F.transform(_predict(grams, model, min_probability), compared)
 
@@ -88,7 +89,7 @@ def _predict(grams: Column, model: LicenseModel, min_probability: float) -> Colu
     def likely(scores: Column) -> Column:
         def guess(family: Column, at: Column) -> Column:
             own, unknown = (1 / (1 + F.exp(-score)) for score in (scores[at + 1], scores[0]))
-            return F.struct(family.alias("family"), own.alias("probability"), unknown.alias(UNKNOWN))
+            return F.struct(*named({"family": family, "probability": own, UNKNOWN: unknown}))
 
         guesses = F.transform(constant(model.classes[1:], "array<string>"), guess)
         return F.filter(guesses, lambda one: one["probability"] >= min_probability)

@@ -10,8 +10,8 @@ TOKEN = "[a-zà-ÿ][a-zà-ÿ0-9]*"
 
 # Words too common, in English, German, French or Spanish, to be a feature alone or with each other.
 STOP_WORDS = frozenset(
-    "a an and any are as at be been but by can for from has have if in into is it no not of on one or"
-    " that the their this to v was with you your"
+    "a an and any are as at be been but by can for from has have if in into is it no not of on one"
+    " or that the their this to v was with you your"
     " das der die dieser dieses einer ist nicht oder und"
     " ce cette de est et la le n ou pas"
     " el esta este está los o una y".split()

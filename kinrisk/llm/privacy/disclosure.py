@@ -128,7 +128,7 @@ def _lower_bound(share: Column, n_trials: Column, sigmas: float) -> Column:
 
 
 def _attested(holders: DataFrame, values: str, policy: DisclosurePolicy) -> DataFrame:
-    """Each ``value`` in enough different holders. Those in the very same ones share a ``company``."""
+    """Each ``value`` in enough different holders. Those in the same ones share a ``company``."""
     return (
         holders.select("digest", "copies", F.explode(values).alias("value"))
         .groupBy("value")

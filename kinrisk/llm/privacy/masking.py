@@ -68,7 +68,7 @@ def _digest(text: Column) -> Column:
 
 
 def _survey(texts: DataFrame) -> DataFrame:
-    """The entities that each text names, and its other terms. Texts are not split again to count."""
+    """The entities that each text names, and its other terms."""
     text, found = F.col("text"), F.col("found")
     terms = distinct_terms(_without(text, F.transform(found, _identifier_span)))
     # A generator keeps Spark from repeating the search wherever its result is used.

@@ -29,7 +29,7 @@ MENU_SEPARATOR = r"\s[|>»›•·]\s"
 REPEATED_MARK = r"[!?]{2,}"
 
 # The marks that end a sentence in Latin, East Asian, Indic, Arabic, Ethiopic, Armenian, Greek,
-# Burmese, Khmer and Tibetan writing, any letter of Thai and Lao, which have none, and closing marks.
+# Burmese, Khmer and Tibetan writing, or a letter of Thai or Lao, which have none; then closers.
 SENTENCE_END = (
     r"[.!?…。！？．।॥؟۔።፧։\u037E။។།\u0E01-\u0EDF]"
     r"""(?:[\x20\xA0\u202F]?[\"'”“’»«)\]」』）])*+"""
@@ -50,10 +50,10 @@ BOILERPLATE = {
         "verwenden cookies", "verwendet cookies", "zum inhalt springen",
     ),
     "es": (
-        "aceptar cookies", "activa javascript", "aviso legal", "clic aquí", "comparte este artículo",
-        "derechos reservados", "política de cookies", "política de privacidad",
-        "saltar al contenido", "síguenos en", "suscríbete a nuestro", "términos de uso",
-        "usa cookies", "utiliza cookies", "utilizamos cookies",
+        "aceptar cookies", "activa javascript", "aviso legal", "clic aquí",
+        "comparte este artículo", "derechos reservados", "política de cookies",
+        "política de privacidad", "saltar al contenido", "síguenos en", "suscríbete a nuestro",
+        "términos de uso", "usa cookies", "utiliza cookies", "utilizamos cookies",
     ),
     "fr": (
         "abonnez-vous à notre", "accepter les cookies", "activer javascript", "aller au contenu",
@@ -132,7 +132,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
 def broken_rule(
     line: Column, rules: QualityRules = QualityRules(), ends_well: Column | None = None
 ) -> Column:
-    """The first rule that a line breaks, or null. It ``ends_well`` by itself unless that is given."""
+    """The first rule that a line breaks, or null. By default its own end is judged."""
     ends_well = _ends_well(line, rules) if ends_well is None else ends_well
 
     def judge(length: Column) -> Column:

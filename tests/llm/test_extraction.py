@@ -77,10 +77,10 @@ LAYOUTS |= {
     f"<p>{BLOCKS[3]}<p>{BLOCKS[4]}</article>",
     "custom elements": f"<site-nav>{LINKS}</site-nav><news-item>{TITLE}{BODY}</news-item>"
     f"<user-comments>{TALK}</user-comments><site-footer><p>{OTHER}</p></site-footer>",
-    "linked advert": f"<main>{TITLE}{FIRST}<a class=dfp-ad-tile><div>{OTHER}</div></a>{REST}</main>",
+    "linked ad": f"<main>{TITLE}{FIRST}<a class=dfp-ad-tile><div>{OTHER}</div></a>{REST}</main>",
     "blocks and modifiers": f"<div class=c-masthead__nav>{LINKS}</div><div class=c-feature>{TITLE}"
     f"<div class=c-feature__copy>{BODY}</div></div><div class=c-promo--wide>{OTHER}</div>",
-    "utilities only": f"<div class='flex gap-2'>{LINKS}</div><div class='mx-auto pt-4'>{TITLE}{BODY}"
+    "utilities": f"<div class='flex gap-2'>{LINKS}</div><div class='mx-auto pt-4'>{TITLE}{BODY}"
     f"</div><div class='mt-8 small'>{OTHER}</div>",
     "generated names": f"<header class=css-1x2y>{LINKS}</header><main class=css-9k>{TITLE}"
     f"<div class=sc-bdVaJa>{BODY}</div></main><footer class=css-77>{OTHER}</footer>",
@@ -92,6 +92,16 @@ LAYOUTS |= {
     f"<section id=top-level-search>{TITLE}{BODY}</section></div>",
     "blog": f"<div class='hentry category-advertisement tag-cookies'>{TITLE}{BODY}</div>"
     f"<ol class=commentlist id=comments>{TALK}</ol><div class=colophon>{OTHER}</div>",
+    "grid": f"<div class='navbar-expand fixed-top'>{LINKS}</div><div class=col-md-8>{TITLE}{BODY}"
+    f"</div><div class='col-md-4 blog-sidebar'><p>{OTHER}</p>{LINKS}</div>",
+    "paper": f"<article>{TITLE}<section id=results>{FIRST}</section><section id=responses>"
+    f"<h2>{BLOCKS[2]}</h2><p>{BLOCKS[3]}</section><section id=outlook><p>{BLOCKS[4]}</article>",
+    "recipe": f"<div id=onetrust class=otCookieSheet><p>{OTHER}</div><div class=wprm>{TITLE}"
+    f"<div id=cookie-dough>{BODY}</div></div>",
+    "microdata": f"<div role=banner>{OTHER}</div><div itemscope>{TITLE}<div itemprop=articleBody>"
+    f"{BODY}</div></div><div role=contentinfo><p>{OTHER}</div>",
+    "paywall": f"<main>{TITLE}{FIRST}<div class=piano-subscribe-offer><p>{OTHER}<a>Join</a></div>"
+    f"{REST}<p class=copyright>{OTHER}</main>",
 }
 
 

@@ -1,5 +1,8 @@
 """Language identification on held-out documents, and the weight of each kind of evidence."""
 
+from types import SimpleNamespace
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +46,48 @@ def test_surroundings_decide_a_short_text_but_not_a_long_one(spark, model):
     assert {row[1:4]: row.language for row in found.collect()} == probes
 
 
+# A model for texts that spell out their own log-likelihoods.
+GIVEN = SimpleNamespace(
+    languages=("de", "fr"),
+    classes=("de", "fr", UNKNOWN),
+    log_likelihoods=lambda text: F.from_json(text, "array<double>"),
+)
+
+
+def test_posteriors_equal_bayes_rule_applied_row_by_row(spark):
+    chance, names = np.random.default_rng(0), np.array(GIVEN.classes)
+    hosts = chance.choice(["a.x.com", "b.x.com", "c.y.com", "d.z.de", "e.w.de"], 60)
+    declared, scores = chance.choice(["de", "fr", None], 60), chance.normal(size=(60, 3))
+    by_text = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
+    claims = declared[:, None] == names
+    trust = (by_text[claims].sum() + 0.9 * 10) / (claims.sum() + 10)
+
+    def posterior(row):
+        prior = (by_text.sum(axis=0) + 1) / (60 + 3)
+        if hosts[row].endswith(".de"):
+            prior = 0.8 * (names == "de") + 0.2 * prior
+        endings = (hosts[row].split(".", n)[-1] for n in (2, 1, 0))
+        levels = [*(np.char.endswith(hosts, ending) for ending in endings), np.arange(60) == row]
+        for wider, narrower in zip(levels, levels[1:]):
+            others = wider & ~narrower
+            prior = (by_text[others].sum(axis=0) + 10 * prior) / (others.sum() + 10)
+        joint = prior * by_text[row] * np.where(claims[row], trust, (1 - trust) / 2)
+        return joint / joint.sum()
+
+    rows = zip(range(60), map(str, scores.tolist()), hosts.tolist(), declared)
+    docs = documents(spark, rows, ", host string, declared string")
+    for row in identify_languages(docs, GIVEN, Evidence("host", "declared")).collect():
+        shares = posterior(row.doc_id)
+        assert row.language == names[shares.argmax()]
+        assert row.confidence == pytest.approx(shares.max())
+
+
+def test_equally_probable_languages_go_by_name(spark):
+    docs = documents(spark, [(1, "[0, 0, -99]", "s")], ", source string")
+    (row,) = identify_languages(docs, GIVEN).collect()
+    assert (row.language, row.confidence, row.kept) == ("de", 0.5, True)
+
+
 def test_odd_rows_have_defined_results(spark, model):
     expected = [
         (1, None, "s", UNKNOWN),

@@ -133,7 +133,7 @@ def test_equally_probable_families_go_by_name(spark):
 def test_the_model_is_accurate_and_calibrated_on_fresh_examples(model):
     examples = list(islice(varied_notices(seed=99), 2000))
     predicted = np.array([probabilities(model, text) for text, _ in examples])
-    labels = np.array([[name in (own or [UNKNOWN]) for name in model.classes] for _, own in examples])
+    labels = np.array([np.isin(model.classes, own or UNKNOWN) for _, own in examples])
     assert ((predicted >= 0.5) == labels)[:, 1:].all(axis=1).mean() > 0.96
     assert predicted.mean(axis=0) == pytest.approx(labels.mean(axis=0), abs=0.02)
     assert probabilities(model, "").argmax() == model.classes.index(UNKNOWN)

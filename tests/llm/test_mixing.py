@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinrisk.llm import queries
 from kinrisk.llm.mixing import Recipe, draw_copies, mix_sources
@@ -64,6 +65,17 @@ def test_sources_come_within_one_document_of_their_targets_under_any_partitionin
     assert Counter(row[:3] for row in mixed.collect()) == expected
 
 
+def test_copies_are_the_whole_numbers_that_a_running_sum_crosses(spark, corpus):
+    seed = F.lit(Recipe().seed)
+    offset = F.shiftrightunsigned(F.xxhash64(seed, "source"), 32) / 2**32
+    drawn = draw_copies(documents(spark, corpus[:-1], SOURCE)).withColumn("offset", offset)
+    sums, tie_break = {}, F.xxhash64(seed, "doc_id", "source", F.xxhash64("text"))
+    for row in drawn.sort("size", tie_break).collect():
+        before = sums.get(row.source, row.offset)
+        sums[row.source] = before + row.target / max(row.source_size, 1)
+        assert row.copies == int(sums[row.source]) - int(before)
+
+
 def test_named_weights_leave_out_the_other_sources(spark):
     docs = documents(spark, [(n, "one two", ["a", None, "c"][n % 3]) for n in range(300)], SOURCE)
     mixed = mix_sources(docs, Recipe({"a": 4, None: 1}, volume=1, max_repeats=3))

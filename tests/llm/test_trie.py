@@ -53,7 +53,8 @@ def test_branches_at_every_depth_match_all_prefixes(spark, longest):
     chance, sequences = random.Random(longest), [["a"] * longest]
     for _ in range(150):
         stem = chance.choice(sequences)[: chance.randint(0, longest)]
-        sequences.append((stem + chance.choices(["a", "é", "bb"], k=chance.randint(0, 9)))[:longest])
+        branch = chance.choices(["a", "é", "bb"], k=chance.randint(0, 9))
+        sequences.append((stem + branch)[:longest])
     ids = chance.sample(range(-3000, 3000), len(sequences))
     rows = [
         (conv_id, 7 * at - 20, "user", text)
