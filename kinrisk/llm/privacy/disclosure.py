@@ -6,8 +6,8 @@ their pointwise mutual information. The quotient is the term's *disclosure*: 0 f
 independent of the entity, 1 for a term that occurs nowhere else.
 
 A code, such as an account number, seldom occurs twice, so it has no counts of its own to speak of.
-It is therefore also judged by its *shape*: the word before it, its length, and whether it has
-letters. A shape is measured against the entity "somebody's identifier".
+It is therefore also judged by its *shape*: its length, whether it has letters, and for a short code
+the word before it. A shape is measured against the entity "somebody's identifier".
 """
 
 from __future__ import annotations
@@ -24,9 +24,12 @@ from kinrisk.sources.scratch import materialize
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # A shorter number, such as a year or a price, has too few values to single anybody out.
 MIN_CODE_LENGTH = 6
+# From this length on, codes of one length are of one kind wherever they stand.
+LONG_CODE_LENGTH = 12
 
 _SHAPE_MARK = "#"
 _PER_BLOCK = 512
+_MIN_HASHES = 32
 _ROUNDING = 1e-9
 
 
@@ -42,6 +45,8 @@ class DisclosurePolicy:
             spare, since it also masks codes that were never seen beside an identifier.
         min_contexts: A term must accompany the entity in so many different texts. A word that is
             rare by chance, in one document and its exact copies, is no evidence.
+        copy_similarity: If two of an entity's texts share so much of their terms on average, they
+            are near copies. These are evidence only against terms that occur nowhere else.
         everywhere: Also sanitize documents that hold no identifier themselves.
     """
 
@@ -50,13 +55,15 @@ class DisclosurePolicy:
     generalize_shape_at: float = 0.5
     shape_sigmas: float = 2.0
     min_contexts: int = 3
+    copy_similarity: float = 0.65
     everywhere: bool = True
 
 
 def shape_of(term: Column, previous: Column) -> Column:
     """The shape of a code, which is a long term with a digit, after the term ``previous``."""
     kind = F.when(term.rlike("[^0-9]"), "mixed").otherwise("digits")
-    shape = F.concat_ws(" ", F.lit(_SHAPE_MARK), F.lower(previous), kind, F.length(term))
+    label = F.when(F.length(term) < LONG_CODE_LENGTH, F.lower(previous))
+    shape = F.concat_ws(" ", F.lit(_SHAPE_MARK), label, kind, F.length(term))
     return F.when((F.length(term) >= MIN_CODE_LENGTH) & term.rlike("[0-9]"), shape)
 
 
@@ -91,33 +98,49 @@ def revealing_terms(corpus: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     terms = _attested(holders, "terms", policy).join(frequencies.toDF("value", "n_term"), "value")
     terms, is_shape = materialize(terms), F.col("value").startswith(_SHAPE_MARK)
 
-    def disclosure(share: Column, n_entity: Column | int) -> Column:
-        information = F.log(F.try_divide(F.lit(n_docs), F.lit(n_entity)))
-        return F.try_divide(information + F.log(share), information)
-
-    def could_reveal(n_together: Column, n_entity: Column | int) -> Column:
-        best = disclosure(n_together / F.col("n_term"), n_entity)
-        return best >= policy.generalize_at - _ROUNDING
-
     share = F.col("n_holders") / F.col("n_term")
     cautious = _lower_bound(share, F.col("n_contexts") / share, policy.shape_sigmas)
-    shapes = terms.where(is_shape & (disclosure(cautious, n_holders) >= policy.generalize_shape_at))
+    is_sure = _disclosure(cautious, F.lit(n_holders), n_docs) >= policy.generalize_shape_at
+    shapes = terms.where(is_shape & is_sure).select(
+        "value", _disclosure(share, F.lit(n_holders), n_docs).alias("disclosure")
+    )
+    words = _revealing_words(holders, terms.where(~is_shape), n_docs, policy)
+    return words.unionByName(shapes).withColumnRenamed("value", "term")
+
+
+def _revealing_words(
+    holders: DataFrame, words: DataFrame, n_docs: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """A word is paired only with the entities whose frequency could bring it to the threshold."""
 
-    words = terms.where(~is_shape & could_reveal(F.col("n_holders"), policy.min_contexts))
-    n_entity = F.col("n_entity")
-    meetings = _meetings(holders, words, policy).where(could_reveal(n_entity, n_entity))
+    def could_reveal(n_together: Column, n_entity: Column) -> Column:
+        best = _disclosure(n_together / F.col("n_term"), n_entity, n_docs)
+        return best >= policy.generalize_at - _ROUNDING
+
+    n_entity, share = F.col("n_entity"), F.col("n_together") / F.col("n_term")
+    suspects = words.where(could_reveal(F.col("n_holders"), F.lit(policy.min_contexts)))
     closest = (
-        meetings.groupBy("company", "entity_company", n_entity)
+        _meetings(holders, suspects, policy)
+        .where(could_reveal(n_entity, n_entity))
+        .groupBy("company", "entity_company", n_entity, "is_copied")
         .agg(F.sum("copies").alias("n_together"), F.count("*").alias("n_contexts"))
         .where(F.col("n_contexts") >= policy.min_contexts)
-        .groupBy("company", n_entity)
+        .groupBy("company", n_entity, "is_copied")
         .agg(F.max("n_together").alias("n_together"))
     )
-    highest = F.max(disclosure(F.col("n_together") / F.col("n_term"), n_entity))
-    scored = words.join(closest, "company").groupBy("value").agg(highest.alias("disclosure"))
-    revealing = scored.where(F.col("disclosure") >= policy.generalize_at)
-    both = revealing.union(shapes.select("value", disclosure(share, n_holders)))
-    return both.withColumnRenamed("value", "term")
+    return (
+        suspects.join(closest, "company")
+        .where(~F.col("is_copied") | (share == 1))
+        .groupBy("value")
+        .agg(F.max(_disclosure(share, n_entity, n_docs)).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.generalize_at)
+    )
+
+
+def _disclosure(share: Column, n_entity: Column, n_docs: int) -> Column:
+    """That of a term of whose documents this ``share`` has the entity."""
+    information = F.log(F.try_divide(F.lit(n_docs), n_entity))
+    return F.try_divide(information + F.log(share), information)
 
 
 def _lower_bound(share: Column, n_trials: Column, sigmas: float) -> Column:
@@ -141,6 +164,28 @@ def _attested(holders: DataFrame, values: str, policy: DisclosurePolicy) -> Data
     )
 
 
+def _summed_similarity(holders: DataFrame) -> DataFrame:
+    """Per entity, the ``similarity`` of the terms of its texts, summed over all ordered pairs.
+
+    Two sets have the same lowest hash with a chance equal to their similarity. So it is enough to
+    count the texts under each lowest hash, and no pair is formed.
+    """
+
+    def lowest(seed: Column) -> Column:
+        return F.array_min(F.transform("terms", lambda term: F.xxhash64(seed, term)))
+
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), lowest)
+    n_texts = F.col("count").cast("double")
+    return (
+        holders.select("entities", F.posexplode(hashes).alias("seed", "lowest"))
+        .select(F.explode("entities").alias("value"), "seed", "lowest")
+        .groupBy("value", "seed", "lowest")
+        .count()
+        .groupBy("value")
+        .agg(F.sum(n_texts * (n_texts - 1) / _MIN_HASHES).alias("similarity"))
+    )
+
+
 def _meetings(holders: DataFrame, words: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row for each holder in which a company of ``words`` meets a company of entities.
 
@@ -156,8 +201,12 @@ def _meetings(holders: DataFrame, words: DataFrame, policy: DisclosurePolicy) ->
         members = F.collect_list(F.struct(*companies.drop("value").columns)).alias(values)
         return chosen.groupBy("digest", "copies", block.alias(f"block_of_{values}")).agg(members)
 
-    entities = _attested(holders, "entities", policy).groupBy(
-        F.col("company").alias("entity_company"), F.col("n_holders").alias("n_entity")
+    n_pairs = F.col("n_contexts").cast("double") * (F.col("n_contexts") - 1)
+    attested = _attested(holders, "entities", policy).join(_summed_similarity(holders), "value")
+    entities = attested.groupBy(
+        F.col("company").alias("entity_company"),
+        F.col("n_holders").alias("n_entity"),
+        (F.col("similarity") > policy.copy_similarity * n_pairs).alias("is_copied"),
     )
     member = F.min("value").alias("value")
     left = blocks("entities", entities.agg(member))

@@ -132,7 +132,7 @@ def plain_term_spans(texts, policy):
         for previous, match in zip([None, *matches], matches):
             yield match.span(), match[0].lower()
             if len(match[0]) >= 6 and re.search("[0-9]", match[0]):
-                before = previous and previous[0].lower()
+                before = len(match[0]) < 12 and previous and previous[0].lower()
                 yield match.span(), (before, match[0].isdigit(), len(match[0]))
 
     def disclosed(share, holders):
@@ -191,6 +191,15 @@ def test_years_beside_identifiers_do_not_make_other_years_suspect(spark):
     assert [row.clean_text for row in found[10:]] == texts[10:]
 
 
+def test_near_copies_of_a_letter_make_no_word_of_other_documents_suspect(spark):
+    letter = f"{prose(1, 40)} Ostrum ann@example.org"
+    texts = [*(f"{letter} {n}" for n in range(20)), "Back in Ostrum"]
+    texts += [prose(n, 9) for n in range(2, 80)]
+    found = sanitize(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert [row.clean_text for row in found[20:]] == texts[20:]
+    assert found[0].clean_text.endswith("[REMOVED]. Ostrum [EMAIL] 0")
+
+
 def test_a_long_list_in_three_documents_is_one_meeting_in_each(spark, monkeypatch):
     def counted(*arguments):
         n_meetings.append(real(*arguments).count())
