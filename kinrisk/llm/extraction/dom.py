@@ -30,6 +30,7 @@ _MARKUP = re.compile(
     r"|!--.*?(?:-->|\Z)|[!?][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+_HARMLESS = HINT["content"] | HINT["anchor"] | HINT["everyday"]
 
 
 class Forest:
@@ -131,7 +132,7 @@ class _Reader:
         self._controls += tag in CONTROLS
         if tag in UNMARKED or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        if hints := element_hints(tag, attributes) & ~(HINT["content"] | HINT["anchor"]):
+        if hints := element_hints(tag, attributes) & ~_HARMLESS:
             self._marks.append(_Mark(tag, hints | self._marked(), len(self._open)))
         elif self._marks and self._marks[-1].tag == tag:
             self._marks[-1].n_nested += 1

@@ -43,7 +43,15 @@ def _is_set_aside(forest: Forest) -> np.ndarray:
     wraps = forest.below(_has_role(forest, "title", "main")) > 0
     wraps |= (forest.below(_has_role(forest, "article")) > 0) & _holds_all(forest, "article")
     wraps &= forest.below(_has_role(forest, "paragraph", "main", "article")) > 1
-    return _has_role(forest, "furniture") | hinted & ~wraps
+    is_section = _has_hint(forest, "everyday") & _among_anchors(forest)
+    return _has_role(forest, "furniture") | hinted & ~wraps & ~is_section
+
+
+def _among_anchors(forest: Forest) -> np.ndarray:
+    """Whether a box stands beside one with an anchor but no title, as an article's sections do."""
+    is_part = _has_role(forest, "box") & (forest.below(_has_role(forest, "title")) == 0)
+    anchors = np.bincount(forest.parent, is_part & _has_hint(forest, "anchor"))
+    return is_part & (anchors[forest.parent] > 0)
 
 
 def _holds_all(forest: Forest, role: str) -> np.ndarray:
@@ -90,9 +98,7 @@ def _siblings(forest: Forest, size: np.ndarray) -> Iterator[np.ndarray]:
         yield values
         yield values[forest.parent]
     yield forest.above(np.ones(len(forest)))
-    # The sections of an article all have anchors, even if one of them reads like furniture.
-    anchors = np.bincount(kinds, _has_hint(forest, "anchor"))[kinds]
-    yield forest.above(anchors * (forest.role == ROLE["box"]))
+    yield forest.above(_among_anchors(forest))
 
 
 def _place(forest: Forest, plain: np.ndarray) -> Iterator[np.ndarray]:

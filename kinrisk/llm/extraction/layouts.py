@@ -35,7 +35,8 @@ UTILITIES = "pad-top sticky-bottom no-ads with-comments overflow-hidden tag-soci
 # Names by which some furniture is only vaguely known.
 OBSCURE = "js-share-thing x-notice-1 more-from-us my-search".split()
 # Ids made from the headings of an article.
-ANCHORS = "history methods first-steps legal-status top-speed cookie-recipes discussion".split()
+ANCHORS = "history methods first-steps legal-status top-speed cookie-recipes".split()
+ANCHORS += ["discussion", "sharing"]
 # Inline elements in a paragraph that are no part of it, and some that are.
 INSERTS = ('span class="ad"', 'ins class="adsbygoogle"', 'a class="promo"', "button", "span hidden")
 INSERTS += ('small style="display:none"', "x-advert", 'a class="share"', 'i class="subscribe"')

@@ -59,9 +59,10 @@ HINTS = {
 }
 # Such a token is only "vague" in a name that does not say what the element is: a utility class like
 # "border-top", a state like "has-sidebar", or an id made from a heading, like "side-effects". An
-# "anchor" is an element with an id of unknown words.
-HINT = {name: 1 << number for number, name in enumerate([*HINTS, "control", "vague", "anchor"])}
-FURNITURE = HINT.keys() - {"content", "header", "vague", "anchor"}
+# "anchor" is an element with an id of unknown words, and an "everyday" id could be either.
+_DOUBTS = ("vague", "anchor", "everyday")
+HINT = {name: 1 << number for number, name in enumerate([*HINTS, "control", *_DOUBTS])}
+FURNITURE = HINT.keys() - {"content", "header", *_DOUBTS}
 
 # Tokens that are everyday words too, words of layout that change no meaning, and words of state.
 _EVERYDAY = frozenset(
@@ -100,6 +101,7 @@ def _name_hints(name: str, is_id: bool = False) -> int:
     words = {word.lower() for word in _TOKEN.findall(name)}
     is_known = _LAYOUT.issuperset(words - _HINT_OF_TOKEN.keys())
     hints = HINT["anchor"] * (is_id and not is_known)
+    hints |= HINT["everyday"] * (is_id and words <= _EVERYDAY)
     for word in words & _HINT_OF_TOKEN.keys():
         if is_known or not (is_id or word in _EVERYDAY or words & _STATES):
             hints |= _HINT_OF_TOKEN[word]
