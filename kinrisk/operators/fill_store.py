@@ -52,14 +52,16 @@ class FillStore:
         is_listed = F.col("ndcnum").isin(listed_codes(self._codes))
         for group in unloaded_databases(databases, loaded, files_per_commit):
             fills = read_shards(self._spark, list(group.values()), where=is_listed)
-            self._add({"databases": list(group)}, fills)
+            with scratch_scope():
+                self._add({"databases": list(group)}, materialize(fills))
 
     def add_files(self, claims: DataFrame) -> None:
         """Add the fills that are new, by the rules of the ledger, in a scan of Parquet files."""
         self._refuse_after("databases")
         fills = filter_by_codes(claims, "ndcnum", self._codes)
-        for delivery, new in pending_deliveries(self._table, fills):
-            self._add(delivery, new)
+        with scratch_scope():
+            for delivery, new in pending_deliveries(self._table, fills, save=True):
+                self._add(delivery, new)
 
     def read(self, filled_between: tuple[date, date] | None = None) -> DataFrame:
         """All fills, or those of a period. Delivery years that have none of it are not opened."""
@@ -90,18 +92,16 @@ class FillStore:
         entries = self._table.deliveries()[since_delivery:]
         return [part for entry in entries for part in entry.get("contents", ())]
 
-    def _add(self, delivery: dict[str, Any], fills: DataFrame) -> None:
+    def _add(self, delivery: dict[str, Any], saved: DataFrame) -> None:
         # A day that Python cannot hold lies outside every study, like a missing one.
         day = F.when(F.year("svcdate").between(date.min.year, date.max.year), F.col("svcdate"))
-        with scratch_scope():
-            saved = materialize(fills)
-            contents = saved.groupBy("year", F.year(day).alias("filled_in")).agg(
-                F.count("*").alias("n_fills"),
-                F.min(day).cast("string").alias("first"),
-                F.max(day).cast("string").alias("last"),
-            )
-            entry = delivery | {"contents": [part.asDict() for part in contents.collect()]}
-            self._table.commit([entry], saved, rebalance=False)
+        contents = saved.groupBy("year", F.year(day).alias("filled_in")).agg(
+            F.count("*").alias("n_fills"),
+            F.min(day).cast("string").alias("first"),
+            F.max(day).cast("string").alias("last"),
+        )
+        entry = delivery | {"contents": [part.asDict() for part in contents.collect()]}
+        self._table.commit([entry], saved, rebalance=False)
 
     def _refuse_after(self, kind: str) -> None:
         if any(kind in entry for entry in self._table.deliveries()):

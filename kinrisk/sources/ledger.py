@@ -28,8 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrisk.sources.delivery_table import Delivery, DeliveryTable
+from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import InputError
 
+_FILE = "delivered_in"
+
 
 class Part(NamedTuple):
     """The rows of one year and source in one file.
@@ -56,7 +59,7 @@ class Part(NamedTuple):
 
 
 def pending_deliveries(
-    table: DeliveryTable, rows: DataFrame, together_through: int | None = None
+    table: DeliveryTable, rows: DataFrame, together_through: int | None = None, save: bool = False
 ) -> Iterator[tuple[Delivery, DataFrame]]:
     """Record and rows of each delivery that ``table`` lacks. The caller commits each in turn.
 
@@ -65,11 +68,15 @@ def pending_deliveries(
         rows: A scan of the arriving files, possibly filtered, with ``year`` and perhaps ``source``.
         together_through: New parts up to this year form one delivery, and those of each later year
             one of their own. By default all form one.
+        save: Read arriving files only once, into a temporary table. That pays if few rows remain.
     """
     applied, resent = parts_in(table.deliveries()), parts_in(table.deliveries(), "sent_again")
-    arrived = _unlisted_parts(rows, [*applied, *resent])
+    listed = [*applied, *resent]
+    unread = _unfinished_files(rows, listed)
+    unread = materialize(unread) if save else unread
+    arrived = sorted(set(_parts_of(unread)) - set(listed))
     new = _without_repeats(arrived, applied)
-    _refuse_replacements(rows, new, applied, resent)
+    _refuse_replacements(unread, new, listed, {urlparse(path).path for path in rows.inputFiles()})
     if repeats := sorted(set(arrived) - set(new)):
         table.record([{"sent_again": [part._asdict() for part in repeats]}])
 
@@ -77,7 +84,7 @@ def pending_deliveries(
     for part in new:
         steps[0 if together_through is None else max(part.year, together_through)].append(part)
     for _, parts in sorted(steps.items()):
-        yield {"parts": [part._asdict() for part in parts]}, _rows_of(rows, parts)
+        yield {"parts": [part._asdict() for part in parts]}, _rows_of(unread, parts)
 
 
 def parts_in(deliveries: Iterable[Delivery], kind: str = "parts") -> list[Part]:
@@ -86,13 +93,18 @@ def parts_in(deliveries: Iterable[Delivery], kind: str = "parts") -> list[Part]:
     return [Part(**fields | {"witnesses": tuple(fields["witnesses"])}) for fields in listed]
 
 
-def _unlisted_parts(rows: DataFrame, listed: Collection[Part]) -> list[Part]:
-    """Spark tests a condition on file metadata before it opens a file. One row per part returns."""
+def _unfinished_files(rows: DataFrame, listed: Collection[Part]) -> DataFrame:
+    """Their rows, each with its file. Spark tests a file's metadata before it opens the file."""
     n_listed = Counter(part.file for part in listed)
     finished = {part.file for part in listed if n_listed[part.file] == part.n_parts}
+    modified = F.unix_millis("_metadata.file_modification_time")
+    file = F.concat_ws(" ", "_metadata.file_size", modified, "_metadata.file_path")
+    return rows.withColumn(_FILE, file).where(~_is_among(F.col(_FILE), finished))
+
+
+def _parts_of(rows: DataFrame) -> list[Part]:
     found = (
-        rows.where(~_is_among(_file(), finished))
-        .select(_file().alias("file"), "year", _source(rows), _row_hash(rows).alias("hash"))
+        rows.select(F.col(_FILE).alias("file"), "year", _source(rows), _row_hash(rows))
         .groupBy("file", "year", "source")
         .agg(
             F.count("*"),
@@ -103,9 +115,8 @@ def _unlisted_parts(rows: DataFrame, listed: Collection[Part]) -> list[Part]:
     )
     if any(row.year is None or row.source is None for row in found):
         raise InputError("some arriving rows do not say which year and source they belong to")
-    n_parts, known = Counter(row.file for row in found), {part[:3] for part in listed}
-    parts = (Part(*row[:4], int(row[4]), tuple(row[5]), n_parts[row.file]) for row in found)
-    return sorted(part for part in parts if part[:3] not in known)
+    n_parts = Counter(row.file for row in found)
+    return [Part(*row[:4], int(row[4]), tuple(row[5]), n_parts[row.file]) for row in found]
 
 
 def _without_repeats(arrived: Iterable[Part], applied: Iterable[Part]) -> list[Part]:
@@ -119,18 +130,16 @@ def _without_repeats(arrived: Iterable[Part], applied: Iterable[Part]) -> list[P
 
 
 def _refuse_replacements(
-    rows: DataFrame, new: Iterable[Part], applied: Iterable[Part], resent: Iterable[Part]
+    rows: DataFrame, new: Iterable[Part], listed: Iterable[Part], present: Collection[str]
 ) -> None:
     """Raise if new parts lie where a listed one did, or hold the rows of one whose file is gone."""
     arriving = _by_shard(new)
     places = {(part.path, *shard) for shard, parts in arriving.items() for part in parts}
-    rivals = [part for part in (*applied, *resent) if (part.year, part.source) in arriving]
+    rivals = [part for part in listed if (part.year, part.source) in arriving]
     replaced = [part for part in rivals if (part.path, part.year, part.source) in places]
-
-    present = {urlparse(path).path for path in rows.inputFiles()} if rivals else set()
     if not replaced and (gone := [part for part in rivals if part.path not in present]):
         suspects = {part for old in gone for part in arriving[old.year, old.source]}
-        hashes = _rows_of(rows, suspects).select(_row_hash(rows).alias("hash"))
+        hashes = _rows_of(rows, suspects).select(_row_hash(rows))
         wanted = F.col("hash").isin([witness for part in gone for witness in part.witnesses])
         found = {row.hash for row in hashes.where(wanted).distinct().collect()}
         replaced = [part for part in gone if found.issuperset(part.witnesses)]
@@ -142,30 +151,26 @@ def _refuse_replacements(
 
 def _rows_of(rows: DataFrame, parts: Collection[Part]) -> DataFrame:
     """The first two conditions spare the scan other files and years; the last one is exact."""
-    part_name = F.concat_ws(" ", "year", _source(rows), _file())
+    part_name = F.concat_ws(" ", "year", _source(rows), _FILE)
     return rows.where(
-        _is_among(_file(), {part.file for part in parts})
+        _is_among(F.col(_FILE), {part.file for part in parts})
         & F.col("year").isin(sorted({part.year for part in parts}))
         & _is_among(part_name, {f"{part.year} {part.source} {part.file}" for part in parts})
-    )
+    ).drop(_FILE)
 
 
 def _is_among(text: Column, names: Collection[str]) -> Column:
     return text.isin(sorted(names)) if names else F.lit(False)
 
 
-def _file() -> Column:
-    modified = F.unix_millis("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_size", modified, "_metadata.file_path")
-
-
 def _source(rows: DataFrame) -> Column:
     return F.col("source") if "source" in rows.columns else F.lit("").alias("source")
 
 
 def _row_hash(rows: DataFrame) -> Column:
     """Hashing skips nulls, so their places are hashed too."""
-    return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    columns = [name for name in rows.columns if name != _FILE]
+    return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
 
 
 def _by_shard(parts: Iterable[Part]) -> dict[tuple[int, str], list[Part]]:
