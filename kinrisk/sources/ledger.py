@@ -7,9 +7,9 @@ visible, so the list and the rows never disagree. Against that list, a part of a
 *new*
     and is applied, even if other parts of its shard were applied long ago;
 *sent again*
-    if it has exactly the rows of an applied part, or if the arriving parts of a shard together have
-    exactly the rows of its applied ones. It is noted and not applied. Parts that arrive together
-    repeat each other only if their files also have the same name;
+    if, alone or with the other arriving parts of its shard, it has exactly the rows that the shard
+    got from one file, from one delivery or from all so far. It is noted and not applied. Parts that
+    arrive together repeat each other only if their files also have the same name;
 *refused*
     if it takes the place of an applied part and differs from it, since stored summaries cannot give
     back what they took in.
@@ -70,8 +70,8 @@ def pending_deliveries(
             one of their own. By default all form one.
         save: Read arriving files only once, into a temporary table. That pays if few rows remain.
     """
-    applied, resent = parts_in(table.deliveries()), parts_in(table.deliveries(), "sent_again")
-    listed = [*applied, *resent]
+    applied = table.deliveries()
+    listed = [*parts_in(applied), *parts_in(applied, "sent_again")]
     unread = _unfinished_files(rows, listed)
     unread = materialize(unread) if save else unread
     arrived = sorted(set(_parts_of(unread)) - set(listed))
@@ -119,13 +119,15 @@ def _parts_of(rows: DataFrame) -> list[Part]:
     return [Part(*row[:4], int(row[4]), tuple(row[5]), n_parts[row.file]) for row in found]
 
 
-def _without_repeats(arrived: Iterable[Part], applied: Iterable[Part]) -> list[Part]:
-    earlier, new = _by_shard(applied), []
+def _without_repeats(arrived: Iterable[Part], applied: Sequence[Delivery]) -> list[Part]:
+    seen, new = defaultdict(set), []
+    for deliveries in applied, *([delivery] for delivery in applied):
+        for shard, parts in _by_shard(parts_in(deliveries)).items():
+            seen[shard].update([_content(*parts), *map(_content, parts)])
     for shard, parts in _by_shard(arrived).items():
-        seen = {_content(part) for part in earlier[shard]}
         named = {(part.path.rpartition("/")[2], _content(part)): part for part in parts}
-        if _content(*named.values()) != _content(*earlier[shard]):
-            new += [part for part in named.values() if _content(part) not in seen]
+        if _content(*named.values()) not in seen[shard]:
+            new += [part for part in named.values() if _content(part) not in seen[shard]]
     return new
 
 

@@ -59,7 +59,8 @@ def test_rows_that_are_sent_again_are_known_in_any_file_and_order(landing):
     landing.deliver("a.parquet", 101, 102, 103)
     landing.apply()
     landing.deliver("again/renamed.parquet", 103, 102, 101, 201)
-    assert landing.apply() == [201]
+    landing.deliver("late.parquet", 104)
+    assert landing.apply() == [104, 201]
     landing.deliver("split-1.parquet", 101)
     landing.deliver("split-2.parquet", 102, 103)
     assert landing.apply() == []
