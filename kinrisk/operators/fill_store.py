@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 from itertools import product
 from typing import Any
@@ -11,22 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrisk.operators.codes import code_digest, filter_by_codes, listed_codes
-from kinrisk.operators.frames import stack
+from kinrisk.operators.frames import net_changes, stack
+from kinrisk.sources import files, ledger
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.sources.layouts import lookup_writer
-from kinrisk.sources.ledger import pending_deliveries
+from kinrisk.sources.ledger import Shard, in_shards
 from kinrisk.sources.scratch import materialize, scratch_scope
+from kinrisk.sources.sqlite_files import databases_by_shard, find_databases
 from kinrisk.sources.sqlite_shards import FILES_PER_COMMIT, unloaded_databases
-from kinrisk.sources.sqlite_source import read_shards
+from kinrisk.sources.sqlite_source import PREFIXES, read_shards
 from kinrisk.sources.tables import SCHEMAS, InputError, literal_table
 
 
 class FillStore:
     """Fills by delivery year, arranged for lookup by person and by drug.
 
-    Claims come from yearly databases or from Parquet files, each exactly once. The store only ever
-    gains files. For each delivery it notes how many fills it brought and when they were filled, so
-    that tables built from the store can tell what is out of date without reading a fill.
+    Claims come from yearly databases or from Parquet files, each exactly once. A *shard*, the
+    claims of one year and source, can later be corrected or withdrawn as a whole. For each delivery
+    the store notes how many fills came or went and when they were filled, so that tables built from
+    it can tell what is out of date without reading a fill.
 
     Args:
         spark: The session that reads the store.
@@ -60,9 +63,41 @@ class FillStore:
         self._refuse_after("databases")
         fills = filter_by_codes(claims, "ndcnum", self._codes)
         with scratch_scope():
-            for delivery, new in pending_deliveries(self._table, fills, save=True):
+            for delivery, new in ledger.pending_deliveries(self._table, fills, save=True):
                 self._add(delivery, new)
 
+    def correct_from_files(self, claims: DataFrame) -> None:
+        """Put the fills in a scan of Parquet files in the place of all stored ones of their shards.
+
+        The files must hold each of their shards whole. The same files correct a shard only once, so
+        that fills which are added afterwards survive another run on them.
+        """
+        self._refuse_after("databases")
+        if not (due := self._uncorrected(ledger.files_by_shard(claims))):
+            return
+        fills = filter_by_codes(claims.where(in_shards(due)), "ndcnum", self._codes)
+        with scratch_scope():
+            delivery, saved = ledger.whole_delivery(fills)
+            self._replace(due, saved, delivery | {"corrections": list(due.values())})
+
+    def correct_from_databases(self, databases: str) -> None:
+        """Like :meth:`correct_from_files`, for a folder of databases. A table may be empty."""
+        self._refuse_after("parts")
+        present = find_databases(databases)
+        holders = databases_by_shard(present, PREFIXES["rx_claims"])
+        if not (due := self._uncorrected(holders)):
+            return
+        needed = {record: present[record] for shard in due for record in holders[shard]}
+        wanted = in_shards(due) & F.col("ndcnum").isin(listed_codes(self._codes))
+        fills = read_shards(self._spark, list(needed.values()), where=wanted)
+        delivery = {"databases": list(needed), "corrections": list(due.values())}
+        with scratch_scope():
+            self._replace(due, materialize(fills), delivery)
+
+    def withdraw(self, shards: Collection[Shard]) -> None:
+        """Take all fills of some shards out. Only a correction brings the same ones back."""
+        self._replace(shards, self._table.read(parts=()), {})
+
     def read(self, filled_between: tuple[date, date] | None = None) -> DataFrame:
         """All fills, or those of a period. Delivery years that have none of it are not opened."""
         if filled_between is None:
@@ -80,7 +115,7 @@ class FillStore:
         return sum(part["n_fills"] for part in self._contents())
 
     def periods_filled(self, since_delivery: int = 0) -> set[tuple[date, date]]:
-        """Periods, each within a year, that hold all fills after the first ``since_delivery``."""
+        """Periods, each within a year, of all fills that came or went after ``since_delivery``."""
         return {(first, last) for _, first, last in self._periods(since_delivery)}
 
     def _periods(self, since_delivery: int = 0) -> Iterator[tuple[int, date, date]]:
@@ -93,16 +128,28 @@ class FillStore:
         return [part for entry in entries for part in entry.get("contents", ())]
 
     def _add(self, delivery: dict[str, Any], saved: DataFrame) -> None:
-        # A day that Python cannot hold lies outside every study, like a missing one.
-        day = F.when(F.year("svcdate").between(date.min.year, date.max.year), F.col("svcdate"))
-        contents = saved.groupBy("year", F.year(day).alias("filled_in")).agg(
-            F.count("*").alias("n_fills"),
-            F.min(day).cast("string").alias("first"),
-            F.max(day).cast("string").alias("last"),
-        )
-        entry = delivery | {"contents": [part.asDict() for part in contents.collect()]}
+        entry = delivery | {"contents": _summarize(saved.withColumn("change", F.lit(1)))}
         self._table.commit([entry], saved, rebalance=False)
 
+    def _uncorrected(self, holders: Mapping[Shard, list[str]]) -> dict[Shard, str]:
+        """The shards that these files have not corrected yet, each with a name for doing so."""
+        done = {name for entry in self._table.deliveries() for name in entry.get("corrections", ())}
+        names = {shard: files.digest([shard, held_in]) for shard, held_in in holders.items()}
+        return {shard: name for shard, name in names.items() if name not in done}
+
+    def _replace(
+        self, shards: Collection[Shard], saved: DataFrame, delivery: dict[str, Any]
+    ) -> None:
+        """Only the fills that differ count as contents, and only their years are rewritten."""
+        stored = self._table.read({year for year, _ in shards})
+        contents = _summarize(net_changes(stored.where(in_shards(shards)), saved))
+        entry = delivery | {"replaces": sorted(shards), "contents": contents}
+        if years := sorted({part["year"] for part in contents}):
+            rows = stack([stored.where(~in_shards(shards)), saved]).where(F.col("year").isin(years))
+            self._table.commit([entry], rows, replaces=years, rebalance=False)
+        else:
+            self._table.record([entry])
+
     def _refuse_after(self, kind: str) -> None:
         if any(kind in entry for entry in self._table.deliveries()):
             raise InputError("a fill store takes either databases or Parquet files, not both")
@@ -125,3 +172,15 @@ def account_for_shards(fills: DataFrame, years: range, sources: Collection[str])
             F.max("svcdate").alias("last_svcdate"),
         )
     )
+
+
+def _summarize(changes: DataFrame) -> list[dict[str, Any]]:
+    """Per year of delivery and of filling, the fills gained or lost and the days that they span."""
+    # A day that Python cannot hold lies outside every study, like a missing one.
+    day = F.when(F.year("svcdate").between(date.min.year, date.max.year), F.col("svcdate"))
+    contents = changes.groupBy("year", F.year(day).alias("filled_in")).agg(
+        F.sum("change").alias("n_fills"),
+        F.min(day).cast("string").alias("first"),
+        F.max(day).cast("string").alias("last"),
+    )
+    return [part.asDict() for part in contents.collect()]

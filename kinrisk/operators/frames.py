@@ -51,11 +51,21 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def union_sources(frames: Mapping[str, DataFrame], tag: str = "source") -> DataFrame:
+def union_sources(frames: Mapping[str | int, DataFrame], tag: str = "source") -> DataFrame:
     """Stack frames, repeats kept, with each one's name in the leading column ``tag``."""
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows whose number differs between two tables, with that ``change``.
+
+    Null equals null. Repeats are counted before the shuffle, so no row is too frequent.
+    """
+    signed = union_sources({-1: before, 1: after}, tag="change")
+    balance = signed.groupBy(*before.columns).agg(F.sum("change").alias("change"))
+    return balance.where("change != 0")
+
+
 def with_summary(
     report: DataFrame, summaries: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The study's strata, kept current while pharmacy claims arrive."""
+"""The study's strata, kept current while pharmacy claims arrive and are corrected."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
 from itertools import groupby
@@ -22,17 +22,19 @@ from kinrisk.session import concurrently
 from kinrisk.sources import files
 from kinrisk.sources.catalog import Catalog, Folder
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
+from kinrisk.sources.ledger import Shard
 from kinrisk.sources.scratch import output_folder, scratch_scope
 from kinrisk.sources.stages import Stages
-from kinrisk.sources.tables import SCHEMAS
+from kinrisk.sources.tables import SCHEMAS, InputError
 
 _STRATA = ", ".join([*(f"{name} int" for name in arms.STRATUM), "n_overdose long", "n_enroll long"])
+_MONTH_AND_EXPOSURE = ("year", "month", OWN, HOUSEHOLD)
 
 
 class LiveStudy:
     """A fill store, and the pooled strata of both study arms that follow it.
 
-    An update has two steps, each of which takes effect at once or not at all. New fills enter
+    An update has two steps, each of which takes effect at once or not at all. Fills enter or leave
     ``fills``; then :meth:`revise` recounts the years whose month starts they can expose. The strata
     note how many of the store's deliveries they reflect. A stop between or inside the steps thus
     leaves the previous strata readable, and the next revision catches up.
@@ -76,11 +78,24 @@ class LiveStudy:
 
     def monthly_counts(self) -> DataFrame:
         """:meth:`strata` by month and exposure, with the number of fills that they rest on."""
-        revisions, by = self._strata.deliveries(), ("year", "month", OWN, HOUSEHOLD)
+        revisions, by = self._strata.deliveries(), _MONTH_AND_EXPOSURE
         n_fills = F.lit(revisions[-1]["n_fills"] if revisions else 0).cast("long")
         counts = pool_person_time(self.strata(), *by)
         return counts.select(*by, "n_overdose", "n_enroll", n_fills.alias("n_stored_fills"))
 
+    def revisions(self) -> DataFrame:
+        """By how much each ``revision``, from 1, changed the counts of a month and exposure.
+
+        Counts that it left as they were have no row. The changes up to a revision add up to the
+        :meth:`monthly_counts` of that time.
+        """
+        changes = self._strata.changes().withColumnRenamed("version", "revision")
+        totals = changes.groupBy("revision", *_MONTH_AND_EXPOSURE).agg(
+            F.sum(F.col("change") * F.col("n_overdose")).alias("overdose_change"),
+            F.sum(F.col("change") * F.col("n_enroll")).alias("enroll_change"),
+        )
+        return totals.where("overdose_change != 0 OR enroll_change != 0")
+
     def _study_years(self) -> set[int]:
         return set(range(self._config.first_year, self._config.last_year + 1))
 
@@ -121,14 +136,53 @@ def refresh_study_counts(
     if databases:
         live.fills.add_databases(databases)
     elif landing:
-        reader = spark.read.schema(SCHEMAS["rx_claims"]).option("recursiveFileLookup", True)
-        live.fills.add_files(reader.parquet(f"{landing}/rx_claims"))
+        live.fills.add_files(_claims_below(spark, f"{landing}/rx_claims"))
     else:
         live.fills.add_files(Inputs(spark, folder).table("rx_claims"))
     live.revise()
     return live.monthly_counts()
 
 
+def correct_study_counts(
+    spark: SparkSession,
+    folder: Folder,
+    output: str | None = None,
+    config: StudyConfig = PROTOCOL,
+    corrections: str | None = None,
+    databases: str | None = None,
+    withdraw: Sequence[Shard] = (),
+) -> DataFrame:
+    """Replace or withdraw the claims of some years and sources, and recount what that changes.
+
+    ``output`` is that of :func:`refresh_study_counts`, and so is the form of the result. Each year
+    and source in the Parquet files below ``corrections``, or the SQLite files in ``databases``,
+    takes the place of the stored one. Those in ``withdraw``, such as ``[[2019, "mdcr"]]``, go.
+    Only years that the fills which really differ can reach are recounted.
+    """
+    withdrawn = {(int(year), source) for year, source in withdraw}
+    live = _refreshed_study(spark, folder, output, config)
+    if corrections:
+        live.fills.correct_from_files(_claims_below(spark, corrections))
+    if databases:
+        live.fills.correct_from_databases(databases)
+    # Withdrawing comes last, because a restart repeats it but not the corrections.
+    if withdrawn:
+        live.fills.withdraw(withdrawn)
+    live.revise()
+    return live.monthly_counts()
+
+
+def study_revisions(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """How each refresh or correction moved overdoses and person-months between exposures.
+
+    This explains why a published figure no longer holds. It reads only the strata in the catalog's
+    ``store``, which is the output of :func:`refresh_study_counts`.
+    """
+    return _refreshed_study(spark, folder, Catalog.of(folder).store, config).revisions()
+
+
 def years_reached(periods: Iterable[tuple[date, date]], days: int) -> set[int]:
     """The years with a month that starts 0 to ``days`` days after a day of one of the periods."""
     years = set()
@@ -139,6 +193,19 @@ def years_reached(periods: Iterable[tuple[date, date]], days: int) -> set[int]:
     return years
 
 
+def _refreshed_study(
+    spark: SparkSession, folder: Folder, output: str | None, config: StudyConfig
+) -> LiveStudy:
+    if not output or not files.exists(spark, f"{output}/strata"):
+        raise InputError(f"there is no output of refresh_study_counts at {output}")
+    return LiveStudy(spark, folder, output, config)
+
+
+def _claims_below(spark: SparkSession, folder: str) -> DataFrame:
+    reader = spark.read.schema(SCHEMAS["rx_claims"]).option("recursiveFileLookup", True)
+    return reader.parquet(folder)
+
+
 def _runs(years: Iterable[int]) -> Iterator[tuple[int, int]]:
     """The first and last of each run of consecutive years."""
     for _, run in groupby(enumerate(sorted(years)), lambda pair: pair[1] - pair[0]):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinrisk.sources import files
+from kinrisk.sources.tables import literal_table
 
 # What a table remembers of a delivery: its name, or a JSON record that describes it.
 Delivery = str | dict[str, Any]
@@ -89,16 +90,26 @@ class DeliveryTable:
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all parts or only some. Later changes do not affect the result."""
-        paths = [
-            f"{self._folder}/data/{partition}"
-            for partition in self._current()["partitions"]
-            if parts is None or _part(partition) in parts
-        ]
-        if not paths:
-            return self._spark.read.schema(self._schema).parquet()
-        schema = f"{self._schema}, write_id string, {self._filing.name} int"
-        reader = self._spark.read.schema(schema).option("basePath", f"{self._folder}/data")
-        return reader.parquet(*paths).select(*self.columns)
+        current = self._current()["partitions"]
+        chosen = [name for name in current if parts is None or _part(name) in parts]
+        return self._scan(chosen).select(*self.columns)
+
+    def changes(self) -> DataFrame:
+        """The rows that each ``version`` added, with ``change`` 1, and retired, with -1.
+
+        A row that a rewritten part kept has both. Every partition is read once, also the retired
+        ones, so this fails once the :meth:`unused_folders` are gone.
+        """
+        events, before = [], set()
+        for version in range(1, self._current()["version"] + 1):
+            after = set(files.read_json(self._spark, self._log_path(version))["partitions"])
+            events += [(name, version, 1 if name in after else -1) for name in before ^ after]
+            before = after
+        log = literal_table(self._spark, events, "filed_in string, version int, change int")
+        part = self._filing.name
+        name = F.format_string(f"write_id=%s/{part}=%d", "write_id", part).alias("filed_in")
+        rows = self._scan(sorted({event[0] for event in events})).select(name, *self.columns)
+        return rows.join(log, "filed_in").drop("filed_in")
 
     def commit(
         self,
@@ -132,6 +143,13 @@ class DeliveryTable:
         writes = map(self._partitions_of, files.list_names(self._spark, data))
         return [f"{data}/{name}" for names in writes for name in names if name not in current]
 
+    def _scan(self, partitions: Sequence[str]) -> DataFrame:
+        data, schema = f"{self._folder}/data", f"{self._schema}, write_id string"
+        reader = self._spark.read.schema(f"{schema}, {self._filing.name} int")
+        if partitions:
+            reader = reader.option("basePath", data)
+        return reader.parquet(*(f"{data}/{name}" for name in partitions))
+
     def _publish(self, before: dict, deliveries: Iterable[Delivery], partitions: list[str]) -> None:
         entry = before | {
             "version": before["version"] + 1,

@@ -14,6 +14,9 @@ visible, so the list and the rows never disagree. Against that list, a part of a
     if it takes the place of an applied part and differs from it, since stored summaries cannot give
     back what they took in.
 
+A table that keeps the rows themselves can: it may list a delivery that ``replaces`` whole shards.
+The replaced parts stay on the list, so that a stale copy of them never comes back in.
+
 A file whose parts are all on the list is never opened again, and may be archived.
 """
 
@@ -24,13 +27,16 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinrisk.sources.delivery_table import Delivery, DeliveryTable
 from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import InputError
 
+# A delivery year and a source.
+Shard = tuple[int, str]
+
 _FILE = "delivered_in"
 
 
@@ -93,13 +99,48 @@ def parts_in(deliveries: Iterable[Delivery], kind: str = "parts") -> list[Part]:
     return [Part(**fields | {"witnesses": tuple(fields["witnesses"])}) for fields in listed]
 
 
+def whole_delivery(rows: DataFrame) -> tuple[Delivery, DataFrame]:
+    """Record and saved rows of everything in a scan, whatever a table may have of it already."""
+    saved = materialize(_with_file(rows))
+    return {"parts": [part._asdict() for part in sorted(_parts_of(saved))]}, saved.drop(_FILE)
+
+
+def files_by_shard(rows: DataFrame) -> dict[Shard, list[str]]:
+    """Size, time and path of the files that hold each shard of a scan."""
+    found = _with_file(rows).select(_FILE, "year", _source(rows)).distinct().collect()
+    _require_shards(found)
+    holders = defaultdict(list)
+    for file, year, source in sorted(found):
+        holders[year, source].append(file)
+    return holders
+
+
+def in_shards(shards: Collection[Shard]) -> Column:
+    """Whether a row is in one of ``shards``. A scan can use the tests of year and source alone."""
+    names = {f"{year} {source}" for year, source in shards}
+    return (
+        F.col("year").isin(sorted({year for year, _ in shards}))
+        & _is_among(F.col("source"), {source for _, source in shards})
+        & _is_among(F.concat_ws(" ", "year", "source"), names)
+    )
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    modified = F.unix_millis("_metadata.file_modification_time")
+    file = F.concat_ws(" ", "_metadata.file_size", modified, "_metadata.file_path")
+    return rows.withColumn(_FILE, file)
+
+
+def _require_shards(found: Iterable[Row]) -> None:
+    if any(row.year is None or row.source is None for row in found):
+        raise InputError("some arriving rows do not say which year and source they belong to")
+
+
 def _unfinished_files(rows: DataFrame, listed: Collection[Part]) -> DataFrame:
     """Their rows, each with its file. Spark tests a file's metadata before it opens the file."""
     n_listed = Counter(part.file for part in listed)
     finished = {part.file for part in listed if n_listed[part.file] == part.n_parts}
-    modified = F.unix_millis("_metadata.file_modification_time")
-    file = F.concat_ws(" ", "_metadata.file_size", modified, "_metadata.file_path")
-    return rows.withColumn(_FILE, file).where(~_is_among(F.col(_FILE), finished))
+    return _with_file(rows).where(~_is_among(F.col(_FILE), finished))
 
 
 def _parts_of(rows: DataFrame) -> list[Part]:
@@ -113,17 +154,25 @@ def _parts_of(rows: DataFrame) -> list[Part]:
         )
         .collect()
     )
-    if any(row.year is None or row.source is None for row in found):
-        raise InputError("some arriving rows do not say which year and source they belong to")
+    _require_shards(found)
     n_parts = Counter(row.file for row in found)
     return [Part(*row[:4], int(row[4]), tuple(row[5]), n_parts[row.file]) for row in found]
 
 
+def _known_contents(applied: Iterable[Delivery]) -> dict[Shard, set[tuple[int, int]]]:
+    """What each shard got from one file or from one delivery, and all that it held after one."""
+    seen, held = defaultdict(set), defaultdict(list)
+    for delivery in applied:
+        for shard in delivery.get("replaces", ()):
+            held[tuple(shard)] = []
+        for shard, parts in _by_shard(parts_in([delivery])).items():
+            held[shard] += parts
+            seen[shard].update([_content(*held[shard]), _content(*parts), *map(_content, parts)])
+    return seen
+
+
 def _without_repeats(arrived: Iterable[Part], applied: Sequence[Delivery]) -> list[Part]:
-    seen, new = defaultdict(set), []
-    for deliveries in applied, *([delivery] for delivery in applied):
-        for shard, parts in _by_shard(parts_in(deliveries)).items():
-            seen[shard].update([_content(*parts), *map(_content, parts)])
+    seen, new = _known_contents(applied), []
     for shard, parts in _by_shard(arrived).items():
         named = {(part.path.rpartition("/")[2], _content(part)): part for part in parts}
         if _content(*named.values()) not in seen[shard]:
@@ -175,7 +224,7 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
 
 
-def _by_shard(parts: Iterable[Part]) -> dict[tuple[int, str], list[Part]]:
+def _by_shard(parts: Iterable[Part]) -> dict[Shard, list[Part]]:
     shards = defaultdict(list)
     for part in parts:
         shards[part.year, part.source].append(part)

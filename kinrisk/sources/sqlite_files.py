@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import re
 import sqlite3
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from fnmatch import fnmatch
 from pathlib import Path
@@ -91,19 +92,37 @@ def opened(path: Path) -> Iterator[sqlite3.Connection]:
 
 def slices(path: Path, prefix: str, columns: Sequence[str], max_rows: int) -> Iterator[Slice]:
     """Check a file's tables and divide them, using only its catalog and its index of row ids."""
-    pattern = re.compile(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})")
-    catalog = "SELECT name, type FROM sqlite_master WHERE type IN ('table', 'view') AND name LIKE ?"
     with opened(path) as database:
-        for table, kind in database.execute(catalog, (f"%{prefix}%",)).fetchall():
-            shard = pattern.fullmatch(table.lower())
-            if not shard or kind != "table":
-                raise InputError(f"{kind} {table} in {path} is no table {prefix}_SOURCE_YY")
+        for table, source, year in _shard_tables(database, path, prefix):
             found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
             if missing := [name for name in columns if name not in found]:
                 raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
-            tags = table, shard["source"], 2000 + int(shard["year"])
             for rows in _row_ranges(database, table, max_rows):
-                yield Slice(str(path), path.stat().st_size, *tags, *rows)
+                yield Slice(str(path), path.stat().st_size, table, source, year, *rows)
+
+
+def databases_by_shard(
+    databases: Mapping[str, Path], prefix: str
+) -> dict[tuple[int, str], list[str]]:
+    """Per year and source, the records of the databases that have its table, even if empty."""
+    holders = defaultdict(list)
+    for record, path in sorted(databases.items()):
+        with opened(path) as database:
+            for _, source, year in _shard_tables(database, path, prefix):
+                holders[year, source].append(record)
+    return holders
+
+
+def _shard_tables(
+    database: sqlite3.Connection, path: Path, prefix: str
+) -> Iterator[tuple[str, str, int]]:
+    pattern = re.compile(prefix + r"_(?P<source>[a-z]+)_(?P<year>[0-9]{2})")
+    catalog = "SELECT name, type FROM sqlite_master WHERE type IN ('table', 'view') AND name LIKE ?"
+    for table, kind in database.execute(catalog, (f"%{prefix}%",)).fetchall():
+        shard = pattern.fullmatch(table.lower())
+        if not shard or kind != "table":
+            raise InputError(f"{kind} {table} in {path} is no table {prefix}_SOURCE_YY")
+        yield table, shard["source"], 2000 + int(shard["year"])
 
 
 def _files_below(folder: Path) -> Iterator[Path]:
