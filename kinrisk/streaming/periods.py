@@ -3,6 +3,7 @@
 The state of a key is its merged periods. A batch touches only the keys that it has rows for, and
 appends to a log what changed for them: a period that came, with ``change`` 1, or one that went,
 with -1. A late row that unites two periods thus costs three rows, and no file is ever rewritten.
+Once the log has many files they are folded into a snapshot, so reads do not slow down with age.
 
 No row is too late, so state never expires. It holds at most one period for every two days of a key,
 however many rows lie behind them.
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kinrisk.sources import files
+from kinrisk.sources.delivery_table import by_year
 from kinrisk.streaming.arrivals import LiveTable, resumable_writer
+from kinrisk.streaming.change_log import ChangeLog
+
+FILES_PER_SNAPSHOT = 1000
 
 _PERIOD = ["first", "last", "n_records"]
 _PERIODS = "key string, first int, last int, n_records long"
@@ -36,13 +41,15 @@ def stream_periods(
     """Log the :func:`period_changes` of a stream in ``folder``, each exactly once.
 
     The table that is read has the ``keys``, ``dtstart``, ``dtend`` and ``n_records``. A stream
-    refuses to resume with other keys or another gap.
+    refuses to resume with other keys or another gap. When it resumes with ``FILES_PER_SNAPSHOT``
+    log files or more since the last snapshot, it first makes a new one.
     """
-    spark, log = periods.sparkSession, f"{folder}/changes"
+    spark = periods.sparkSession
     files.pin_json(spark, f"{folder}/settings.json", {"keys": list(keys), "gap_days": gap_days})
     changes = period_changes(periods, keys, gap_days)
-    query = resumable_writer(changes, folder, every).start(log, "parquet")
-    return LiveTable(query, lambda: current_periods(spark.read.schema(changes.schema).parquet(log)))
+    log = ChangeLog(spark, folder, changes.drop("change").schema, by_year("year(dtstart)"))
+    log.fold(FILES_PER_SNAPSHOT)
+    return LiveTable(resumable_writer(changes, folder, every).start(log.sink, "parquet"), log.read)
 
 
 def period_changes(periods: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:
@@ -76,13 +83,6 @@ def period_changes(periods: DataFrame, keys: Sequence[str], gap_days: int) -> Da
     )
 
 
-def current_periods(changes: DataFrame) -> DataFrame:
-    """The periods that came more often than they went. A filter on keys reaches the log's scan."""
-    columns = [name for name in changes.columns if name != "change"]
-    balance = changes.groupBy(*columns).agg(F.sum("change").alias("change"))
-    return balance.where("change > 0").drop("change")
-
-
 def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine periods of equal key and start before the shuffle, which shrinks a hot key."""
     while held := list(islice(batches, _BATCHES_PER_CONDENSING)):

@@ -15,10 +15,10 @@ from kinrisk.operators.events import unify_encounters
 from kinrisk.operators.households import with_household_id
 from kinrisk.plans import feeds, outcomes, prescriptions, worksheets
 from kinrisk.plans.inputs import Inputs
-from kinrisk.streaming import fills, overdoses
+from kinrisk.streaming import fills, overdoses, periods
 from kinrisk.streaming.arrivals import read_arrivals
 from tests.comparison import assert_same_table
-from tests.faults import stop_before_publishing
+from tests.faults import Stop, stop_before_publishing
 from tests.made_up import awkward_tables, day, fill, write_records, write_tables
 
 ARRIVING = ("rx_claims", "inpatient_visits", "outpatient_visits")
@@ -123,6 +123,19 @@ def test_episodes_equal_the_batch_job(spark, awkward, feed):
     assert_same_table(stored.toArrow(), expected.toArrow())
 
 
+def test_episodes_equal_the_batch_job_across_snapshots(spark, awkward, feed, monkeypatch):
+    monkeypatch.setattr(periods, "FILES_PER_SNAPSHOT", 1)
+    expected = prescriptions.fill_episodes(spark, awkward).drop("n_days").toArrow()
+    assert_same_table(feed.replay_awkward_tables(feed.episodes).toArrow(), expected)
+    with stop_before_publishing("/snapshot/"), pytest.raises(Stop):
+        feed.episodes()
+    folded = feed.episodes().result()
+    # Deliberately blanked: a read that still opened a folded file would fail.
+    for path in (feed.folder / "output/changes").glob("*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+    assert_same_table(folded.toArrow(), expected)
+
+
 def test_changes_that_a_stopped_batch_left_behind_are_not_counted(feed):
     for filled in ("2010-01-01", "2010-01-20"):
         feed.deliver(rx_claims=[fill(101, filled)])
@@ -134,7 +147,11 @@ def test_changes_that_a_stopped_batch_left_behind_are_not_counted(feed):
     assert [row.n_fills for row in feed.episodes().result().collect()] == [2]
 
 
-def test_streamed_spells_equal_the_batch_job_with_nulls_and_long_ids_in_their_keys(spark, tmp_path):
+@pytest.mark.parametrize("files_per_snapshot", [1, periods.FILES_PER_SNAPSHOT])
+def test_streamed_spells_equal_the_batch_job_with_nulls_and_long_ids_in_their_keys(
+    spark, tmp_path, monkeypatch, files_per_snapshot
+):
+    monkeypatch.setattr(periods, "FILES_PER_SNAPSHOT", files_per_snapshot)
     records = awkward_tables()["enrollment_detail"]
     records += [records[0] | {"new_enrolid": 2**62 + n, "msa": None} for n in range(2)]
     random.Random(2).shuffle(records)
