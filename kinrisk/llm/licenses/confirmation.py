@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from kinrisk.llm.licenses.templates import (
     LABELS,
     LIST_WORDS,
     RESERVATIONS,
+    Family,
 )
 from kinrisk.llm.licenses.words import TOKEN, ngrams, tokens
 
@@ -56,9 +57,18 @@ def granted_families(paragraph: Column) -> Column:
 
 
 def notice_share(grams: Column, family: Column) -> Column:
-    """The largest share of the n-grams of one of the family's own sentences that is present."""
-    notices = {name: _templates(own.notices) for name, own in FAMILIES.items()}
-    return _largest_share(grams, constant(notices, "map<string, array<array<string>>>")[family])
+    """The largest share of the n-grams of one of the family's own sentences that is present.
+
+    Related licences use the same sentences with another name. So a sentence that names its family
+    counts only if that name is present whole.
+    """
+    notices = {name: list(_notices(own)) for name, own in FAMILIES.items()}
+    schema = "map<string, array<struct<name: array<string>, grams: array<string>>>>"
+    named = F.filter(
+        constant(notices, schema)[family],
+        lambda notice: F.forall(notice["name"], lambda gram: F.array_contains(grams, gram)),
+    )
+    return _largest_share(grams, named["grams"])
 
 
 def reservation_share(grams: Column) -> Column:
@@ -66,6 +76,13 @@ def reservation_share(grams: Column) -> Column:
     return _largest_share(grams, constant(_templates(RESERVATIONS), "array<array<string>>"))
 
 
+def _notices(family: Family) -> Iterator[dict[str, list[str]]]:
+    """The n-grams of each sentence of a family, and those of its longest name in there."""
+    for grams in _templates(family.notices):
+        names = [name for name in _templates(family.names) if set(name) <= set(grams)]
+        yield {"name": max(names, key=len, default=[]), "grams": grams}
+
+
 def _templates(sentences: Iterable[str]) -> list[list[str]]:
     return [ngrams(tokens(sentence)) for sentence in sentences]
 

@@ -35,7 +35,8 @@ def scan_licenses(
       and whether the paragraph ``only_reserves`` all rights. A denied grant confirms nothing.
     - ``licenses``: the confirmed families, sorted. A bare "All rights reserved" counts only in a
       text without any other licence, since many open ones begin with it.
-    - ``license``, ``terms``: the most probable of those and what it allows, or ``unknown``.
+    - ``license``, ``terms``: the one of those whose probabilities add up highest over its
+      paragraphs, and what it allows; or ``unknown``. A licence thus outweighs one that it mentions.
 
     A null or empty text has no findings. Texts of any length are scanned whole. A tie between
     families goes to the first in sort order. Rows are handled one by one, so ids may be null and
@@ -119,14 +120,20 @@ def _confirm(guess: Column, paragraph: Column, grams: Column, min_similarity: fl
     return bind(F.array(F.greatest(notice_share(grams, family), granted), reserved), with_verdict)
 
 
+def _leading_family(findings: Column) -> Column:
+    def ranked(family: Column) -> Column:
+        own = F.filter(findings, lambda finding: finding["family"] == family)["probability"]
+        evidence = F.aggregate(own, F.lit(0.0), lambda so_far, probability: so_far + probability)
+        return F.struct((-evidence).alias("rank"), family.alias("family"))
+
+    return F.array_min(F.transform(F.array_distinct(findings["family"]), ranked))["family"]
+
+
 def _summary(findings: Column) -> Column:
     confirmed = F.filter(findings, lambda finding: finding["confirmed"])
     stated = F.filter(confirmed, lambda finding: ~finding["only_reserves"])
     counted = F.when(F.size(stated) > 0, stated).otherwise(confirmed)
-    ranked = F.transform(
-        counted, lambda one: F.struct(-one["probability"], one["family"].alias("family"))
-    )
-    best = F.array_min(ranked)["family"]
+    best = bind(counted, _leading_family)
     terms = constant({name: own.terms for name, own in FAMILIES.items()}, "map<string, string>")
     return F.struct(
         F.coalesce(best, F.lit(UNKNOWN)).alias("license"),

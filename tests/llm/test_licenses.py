@@ -124,6 +124,22 @@ def test_paragraphs_and_similarities_equal_a_plain_comparison(spark, model):
     assert verdicts == {(True, True), (False, False)}
 
 
+def test_a_shared_sentence_confirms_only_the_family_that_it_names(spark, model):
+    headers = {" ".join(FAMILIES[name].notices): [name] for name in ("AGPL", "GPL", "LGPL")}
+    # A made-up notice that borrows a sentence of the Apache header.
+    headers["You may obtain a copy of the License at http://www.example.org/licenses/LICENSE"] = []
+    found = scan_licenses(documents(spark, enumerate(headers)), model, min_probability=0).collect()
+    assert {row.text: row.licenses for row in found} == headers
+
+
+def test_a_license_outweighs_a_surer_one_that_it_mentions_once(spark):
+    weights = {"licensed": [-6.0, 4.0, 9.0]}
+    model = LicenseModel((UNKNOWN, "GPL", "AGPL"), [3.0, -3.0, -3.0], weights)
+    text = "Licensed under the GPL.\n" * 2 + "It may be linked with works licensed under the AGPL."
+    (row,) = scan_licenses(documents(spark, [(1, text)]), model).collect()
+    assert (row.license, row.licenses) == ("GPL", ["AGPL", "GPL"])
+
+
 def test_equally_probable_families_go_by_name(spark):
     even = LicenseModel((UNKNOWN, "MIT", "ISC"), [3.0, -3.0, -3.0], {"licensed": [-6.0, 6.0, 6.0]})
     (row,) = scan_licenses(documents(spark, [(1, "Licensed under MIT or ISC.")]), even).collect()
