@@ -35,6 +35,15 @@ _KINDS = (digits, ascii_lowercase, ascii_uppercase)
 _VOWELS = ("aeiouAEIOU",)
 _TOKENS_AT_ONCE = 8192
 
+# English letters by falling frequency, and the frequencies of a to z that those ranks suggest.
+_LETTER_RANKS = "etaoinshrdlcumwfgypbvkjxqz"
+_LETTER_WEIGHTS = np.log([27 / (1 + _LETTER_RANKS.index(letter)) for letter in ascii_lowercase])
+ENGLISH_SHARES = _LETTER_WEIGHTS / _LETTER_WEIGHTS.sum()
+# Rough shares in names and paths: of capitals among letters, of each digit and of each mark.
+_CAPITAL_SHARE, _DIGIT_SHARE, _MARK_SHARE = 0.2, 0.02, 0.05
+# Most tokens that are not random are text, so the one test that aims at text counts more.
+_TREND_WEIGHT = 3
+
 
 class Verdicts(NamedTuple):
     """Per token, the number of its encoding and the chance that random ones look as orderly."""
@@ -67,9 +76,7 @@ def run_battery(tokens: Sequence[str]) -> Verdicts:
         alike = np.flatnonzero(encodings == encoding)
         for rows in np.array_split(alike, -(-len(alike) // _TOKENS_AT_ONCE)):
             tests = single_tests([tokens[row] for row in rows], ALPHABETS[ENCODINGS[encoding]])
-            surprise = -np.log(np.clip(list(tests.values()), 1e-300, 1)).sum(axis=0)
-            series = sum(surprise**order / math.factorial(order) for order in range(len(tests)))
-            p_values[rows] = np.exp(-surprise) * series
+            p_values[rows] = combine(tests)
     return Verdicts(encodings, p_values)
 
 
@@ -82,7 +89,8 @@ def infer_encoding(token: str) -> int:
 def single_tests(tokens: Sequence[str], alphabet: str) -> dict[str, np.ndarray]:
     """The p-value of each test for some tokens of one alphabet.
 
-    Runs are those of digits, small letters and capitals, or else of vowels and consonants.
+    Runs are those of digits, small letters and capitals, or else of vowels and consonants. Where
+    the alphabet can spell words, uniformity is also tested against a ``trend`` towards them.
     """
     places = np.zeros(256, np.int64)
     places[list(alphabet.encode())] = range(len(alphabet))
@@ -90,12 +98,29 @@ def single_tests(tokens: Sequence[str], alphabet: str) -> dict[str, np.ndarray]:
     symbols = places[np.frombuffer("".join(tokens).encode(), np.uint8)]
     sample = _Sample(symbols, np.repeat(np.arange(len(tokens)), lengths), lengths)
     kinds = _cells(alphabet, _KINDS)
-    return {
+    tests = {
         "uniformity": _chi_squared(sample, np.arange(len(alphabet))),
         "pooled_uniformity": _chi_squared(sample, _cells(alphabet, _POOLS)),
         "runs": _runs(sample, kinds if kinds.any() else _cells(alphabet, _VOWELS)),
         "serial_correlation": _serial_correlation(sample, len(alphabet)),
     }
+    return tests | {"trend": _trend(sample, alphabet)} if "z" in alphabet.lower() else tests
+
+
+def combine(tests: dict[str, np.ndarray]) -> np.ndarray:
+    """Fisher's combination of p-values, with the ``trend`` weighted as by Good (1955).
+
+    It is exact for independent tests. Those of uniformity overlap, so the result only ranks tokens,
+    and error rates come from decoys.
+    """
+    surprises = {name: -np.log(np.clip(p_values, 1e-300, 1)) for name, p_values in tests.items()}
+    trend = surprises.pop("trend", None)
+    if trend is None:
+        return _gamma_tail(sum(surprises.values()), len(surprises))
+    total = sum(surprises.values()) + _TREND_WEIGHT * trend
+    n, rest = len(surprises), 1 - 1 / _TREND_WEIGHT
+    by_trend = np.exp(-total / _TREND_WEIGHT) * (1 - _gamma_tail(total * rest, n)) / rest**n
+    return _gamma_tail(total, n) + by_trend
 
 
 def _cells(alphabet: str, pools: Sequence[str]) -> np.ndarray:
@@ -124,6 +149,25 @@ def _chi_squared(sample: _Sample, cells: np.ndarray) -> np.ndarray:
     return _normal_tail((np.cbrt(scaled) - 1 + 2 / (9 * freedom)) / np.sqrt(2 / (9 * freedom)))
 
 
+def _trend(sample: _Sample, alphabet: str) -> np.ndarray:
+    """The signed component of Pearson's statistic that points from even shares to those of text.
+
+    The whole statistic also counts against a key for being even less like text than most keys are.
+    """
+
+    def share(symbol: str) -> float:
+        if not symbol.isalpha():
+            return _DIGIT_SHARE if symbol.isdigit() else _MARK_SHARE
+        case = _CAPITAL_SHARE if symbol.isupper() else 1 - _CAPITAL_SHARE
+        letter = ENGLISH_SHARES[ascii_lowercase.index(symbol.lower())]
+        return letter * case if symbol.swapcase() in alphabet else letter
+
+    scores = np.log([share(symbol) for symbol in alphabet])
+    standard = (scores - scores.mean()) / scores.std()
+    sums = np.bincount(sample.owners, standard[sample.symbols], len(sample.lengths))
+    return _normal_tail(sums / np.sqrt(sample.lengths))
+
+
 def _runs(sample: _Sample, cells: np.ndarray) -> np.ndarray:
     shares, n, kinds = np.bincount(cells) / len(cells), sample.lengths, cells[sample.symbols]
     two_alike, three_alike = (shares**2).sum(), (shares**3).sum()
@@ -138,5 +182,10 @@ def _serial_correlation(sample: _Sample, size: int) -> np.ndarray:
     return 2 * _normal_tail(np.abs(products) / np.sqrt(sample.lengths - 1))
 
 
+def _gamma_tail(sums: np.ndarray, n: int) -> np.ndarray:
+    """The chance that ``n`` standard exponential variables add up to more."""
+    return np.exp(-sums) * sum(sums**order / math.factorial(order) for order in range(n))
+
+
 def _normal_tail(scores: np.ndarray) -> np.ndarray:
     return np.fromiter(map(math.erfc, (scores / math.sqrt(2)).tolist()), float, len(scores)) / 2

@@ -5,6 +5,10 @@ encoding and a band of lengths, is decided apart. Decoys, which are ordinary str
 encoding and length spelt with the corpus's own letters, show how often ordinary text does as well
 as a candidate. The procedure of Benjamini and Hochberg turns that into a q-value, given all
 distinct candidates of the stratum in the corpus.
+
+Among many candidates a key needs a tiny p-value, and no p-value is smaller than one in the number
+of decoys. So decoys are drawn sequentially (Besag and Clifford, 1991): a stratum gets more for as
+long as their number is all that holds a candidate back.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from string import ascii_lowercase
 
 import numpy as np
 
-from kinrisk.llm.secrets.battery import ALPHABETS, ENCODINGS, run_battery
+from kinrisk.llm.secrets.battery import ALPHABETS, ENCODINGS, ENGLISH_SHARES, run_battery
 from kinrisk.llm.secrets.patterns import MIN_TOKEN_LENGTH
 
 # The shortest length of each band.
@@ -25,8 +29,7 @@ GRADES_PER_DECADE = 20
 FAILED = 3 * GRADES_PER_DECADE
 GRID = (len(ENCODINGS), len(BANDS), FAILED + 1)
 
-# English letters by falling frequency, for a corpus with too little prose of its own.
-_LETTER_RANKS = "etaoinshrdlcumwfgypbvkjxqz"
+# So many letters of English stand in for a corpus with too little prose of its own.
 _PRIOR_LETTERS = 1000
 _WORD_LENGTH = 5
 _NUMBER_SHARE = 0.15
@@ -39,18 +42,22 @@ class DiscoveryPolicy:
     Attributes:
         false_discovery_rate: The expected share of ordinary strings among the distinct tokens
             reported in a stratum. A q-value exactly at this rate is reported.
-        n_decoys: The decoys per stratum. A lone key stands out among at most
-            ``n_decoys * false_discovery_rate`` candidates of its stratum.
+        n_decoys: The decoys that a stratum gets at first.
         seed: Chooses the decoys.
+        decoys_per_candidate: A stratum that has so many gets no more. A lone key needs from
+            ``1 / false_discovery_rate`` up to that times the number of strata, in any corpus.
     """
 
     false_discovery_rate: float = 0.05
     n_decoys: int = 20_000
     seed: int = 0
+    decoys_per_candidate: int = 200
 
     def __post_init__(self) -> None:
-        if not (0 < self.false_discovery_rate < 1 and self.n_decoys > 0):
-            raise ValueError("false_discovery_rate lies between 0 and 1; n_decoys is positive")
+        if not 0 < self.false_discovery_rate < 1:
+            raise ValueError("false_discovery_rate lies between 0 and 1")
+        if min(self.n_decoys, self.decoys_per_candidate) < 1:
+            raise ValueError("n_decoys and decoys_per_candidate are positive")
 
 
 def grade(tokens: Sequence[str]) -> np.ndarray:
@@ -63,8 +70,7 @@ def grade(tokens: Sequence[str]) -> np.ndarray:
 
 def letter_shares(counts: np.ndarray) -> np.ndarray:
     """The frequencies of a to z from their counts, smoothed towards those of English."""
-    prior = np.log([27 / (1 + _LETTER_RANKS.index(letter)) for letter in ascii_lowercase])
-    return (counts + _PRIOR_LETTERS * prior / prior.sum()) / (counts.sum() + _PRIOR_LETTERS)
+    return (counts + _PRIOR_LETTERS * ENGLISH_SHARES) / (counts.sum() + _PRIOR_LETTERS)
 
 
 def make_decoys(
@@ -99,7 +105,36 @@ def q_values(candidates: np.ndarray, decoys: np.ndarray) -> np.ndarray:
 
     Both arguments count tokens per cell, with grades on the last axis. Failing tokens get 1.
     """
-    p_values = (1 + decoys.cumsum(axis=-1)) / (1 + decoys.sum(axis=-1, keepdims=True))
+    as_good = decoys.cumsum(axis=-1)
+    return _step_up(candidates, (1 + as_good) / (1 + as_good[..., -1:]))
+
+
+def across_strata(candidates: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Raise the q-values ``within`` each stratum for the number of strata that had their chance.
+
+    Of many strata without any key, some would report a word by luck. So strata are selected by
+    their best q-value, and each gets only the selected share of the rate (Benjamini and Bogomolov,
+    2014).
+    """
+    best = np.sort(np.where(candidates > 0, within, 1).min(axis=-1)[candidates.any(axis=-1)])
+    selected_share = np.arange(1, len(best) + 1) / len(best)
+    return (np.maximum(within[..., None], best) / selected_share).min(axis=-1, initial=1)
+
+
+def lacks_decoys(candidates: np.ndarray, decoys: np.ndarray, policy: DiscoveryPolicy) -> np.ndarray:
+    """Per stratum, whether more decoys like those so far would get another candidate reported."""
+    as_good, n_decoys = decoys.cumsum(axis=-1), decoys.sum(axis=-1)
+    eventual = _step_up(candidates, as_good / np.maximum(n_decoys, 1)[..., None])
+    now, then = (
+        across_strata(candidates, within) <= policy.false_discovery_rate
+        for within in (q_values(candidates, decoys), eventual)
+    )
+    waiting = (candidates > 0) & then & ~now
+    has_room = n_decoys < policy.decoys_per_candidate * candidates.sum(axis=-1)
+    return waiting[..., :FAILED].any(axis=-1) & has_room
+
+
+def _step_up(candidates: np.ndarray, p_values: np.ndarray) -> np.ndarray:
     reported = np.maximum(candidates.cumsum(axis=-1), 1)
     rates = p_values * reported[..., -1:] / reported
     return np.minimum.accumulate(rates[..., ::-1], axis=-1)[..., ::-1]

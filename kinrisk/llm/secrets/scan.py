@@ -19,7 +19,7 @@ from kinrisk.llm.common.batches import each_text, list_array
 from kinrisk.llm.common.tables import with_fields
 from kinrisk.llm.secrets import discovery, patterns
 from kinrisk.llm.secrets.battery import ENCODINGS
-from kinrisk.llm.secrets.discovery import BANDS, FAILED, GRID, DiscoveryPolicy, grade
+from kinrisk.llm.secrets.discovery import BANDS, GRID, DiscoveryPolicy, grade
 from kinrisk.sources.scratch import materialize, scratch_scope
 
 KINDS = (*patterns.KNOWN_FORMS, "random")
@@ -72,8 +72,7 @@ def scan_secrets(docs: DataFrame, policy: DiscoveryPolicy = DiscoveryPolicy()) -
         tokens = survey.select(F.inline("candidates")).distinct()
         candidates = _dense(tokens.groupBy("cell").count(), GRID)
         letters = _dense(_summed(survey, "letters"), (len(ascii_lowercase),))
-    decoys = _grade_decoys(docs.sparkSession, candidates, discovery.letter_shares(letters), policy)
-    q_values = discovery.q_values(candidates, decoys).ravel()
+    q_values = _calibrate(docs.sparkSession, candidates, discovery.letter_shares(letters), policy)
     found = with_fields(docs, _findings(q_values, policy.false_discovery_rate))
     return found.withColumn("clean_text", F.coalesce("clean_text", "text", F.lit("")))
 
@@ -103,18 +102,31 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["letters", "candidates"])
 
 
-def _grade_decoys(
+def _calibrate(
     spark: SparkSession, candidates: np.ndarray, shares: np.ndarray, policy: DiscoveryPolicy
 ) -> np.ndarray:
-    """Count decoys per cell, in the strata where a candidate passes the battery."""
-    strata = np.argwhere(candidates[..., :FAILED].any(axis=-1))
-    n_lots = math.ceil(policy.n_decoys / _DECOYS_AT_ONCE)
+    """The q-value of every cell. The decoys of a stratum are doubled while it lacks some."""
+    decoys, lots = np.zeros_like(candidates), range(math.ceil(policy.n_decoys / _DECOYS_AT_ONCE))
+    while len(strata := np.argwhere(discovery.lacks_decoys(candidates, decoys, policy))):
+        decoys += _grade_decoys(spark, strata, lots, shares, policy)
+        lots = range(lots.stop, 2 * lots.stop)
+    return discovery.across_strata(candidates, discovery.q_values(candidates, decoys)).ravel()
+
+
+def _grade_decoys(
+    spark: SparkSession,
+    strata: np.ndarray,
+    lots: range,
+    shares: np.ndarray,
+    policy: DiscoveryPolicy,
+) -> np.ndarray:
+    """Count per cell the decoys of some numbered lots. A lot that is drawn again is the same."""
+    n_lots, size = len(lots), min(policy.n_decoys, _DECOYS_AT_ONCE)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            (encoding, band), lot = strata[number // n_lots], number % n_lots
+            (encoding, band), lot = strata[number // n_lots], lots[number % n_lots]
             chance = np.random.default_rng([policy.seed, encoding, band, lot])
-            size = math.ceil(policy.n_decoys / n_lots)
             drawn = discovery.make_decoys(ENCODINGS[encoding], BANDS[band], size, shares, chance)
             cells, counts = np.unique(grade(drawn), return_counts=True)
             fitting = np.unravel_index(cells, GRID)[0] == encoding

@@ -14,8 +14,8 @@ import pytest
 
 from kinrisk.llm import queries
 from kinrisk.llm.secrets import DiscoveryPolicy, scan_secrets
-from kinrisk.llm.secrets.battery import ALPHABETS, ENCODINGS, run_battery, single_tests
-from kinrisk.llm.secrets.discovery import q_values
+from kinrisk.llm.secrets.battery import ALPHABETS, ENCODINGS, combine, run_battery, single_tests
+from kinrisk.llm.secrets.discovery import FAILED, across_strata, lacks_decoys, q_values
 from kinrisk.sources.tables import table_path
 from tests.llm.corpus import assert_passes_through, documents, with_clashes
 
@@ -81,6 +81,27 @@ def test_each_test_rejects_random_tokens_at_about_its_level(encoding, length):
         assert 0.015 < np.mean(p_values < 0.05) < 0.09, name
 
 
+@pytest.mark.parametrize("encoding", ["upper_hex", "lower", "base32", "base62"])
+def test_hardly_any_random_token_fails_the_whole_battery(encoding):
+    chance = random.Random(0)
+    p_values = run_battery([key(chance, encoding, 40) for _ in range(4000)]).p_values
+    assert np.mean(p_values < 1e-3) < 0.01
+
+
+@pytest.mark.parametrize("last", ["another", "trend"])
+def test_independent_p_values_combine_to_uniform_ones(last):
+    tests = dict(zip([*"abcd", last], np.random.default_rng(0).random((5, 400_000))))
+    p_values, levels = combine(tests), [0.01, 0.1, 0.5, 0.9]
+    assert [np.mean(p_values < level) for level in levels] == pytest.approx(levels, rel=0.05)
+
+
+def test_the_trend_counts_only_against_tokens_that_lean_towards_text():
+    tokens = ["thereisnosecretinthisone", "ZQXJKVBWzqxjZQXJKVBWYGFP"]
+    tests = single_tests(tokens, ALPHABETS["letters"])
+    assert max(tests["pooled_uniformity"]) < 1e-3
+    assert tests["trend"] == pytest.approx([0, 1], abs=1e-3)
+
+
 @pytest.mark.parametrize(
     ("test", "token"),
     [
@@ -112,6 +133,37 @@ def test_q_values_make_the_discoveries_of_the_step_up_rule():
         assert (q_values(candidates, decoys)[grades] <= rate).sum() == max(passing, default=0)
 
 
+def test_strata_are_selected_first_and_then_share_the_rate():
+    chance = np.random.default_rng(1)
+    candidates, within = chance.integers(0, 2, (30, 3)), np.sort(chance.random((30, 3)) ** 4)
+    best = sorted(own[counts > 0].min() for counts, own in zip(candidates, within) if counts.any())
+    for rate in (0.001, 0.05, 0.3):
+        levels = [rate * n / len(best) for n in range(1, len(best) + 1)]
+        level = max((level for q, level in zip(best, levels) if q <= level), default=0)
+        assert ((across_strata(candidates, within) <= rate) == (within <= level)).all()
+
+
+@pytest.mark.parametrize(
+    ("n_passing", "n_as_good", "n_failing_decoys", "lacking"),
+    [
+        (1, 0, 0, True),
+        (0, 0, 0, False),
+        (1, 0, 20_000, True),
+        (1, 1, 20_000, False),
+        (500, 0, 20_000, False),
+        (1, 0, 210_000, False),
+        (1, 2, 410_000, False),
+    ],
+)
+def test_more_decoys_are_drawn_only_where_they_can_decide(
+    n_passing, n_as_good, n_failing_decoys, lacking
+):
+    candidates, decoys = np.zeros((2, FAILED + 1), np.int64)
+    candidates[[0, FAILED]] = n_passing, 10_000
+    decoys[[0, FAILED]] = n_as_good, n_failing_decoys
+    assert lacks_decoys(candidates, decoys, DiscoveryPolicy(decoys_per_candidate=40)) == lacking
+
+
 def test_planted_keys_are_found_among_ordinary_strings_with_few_false_alarms(spark):
     chance = random.Random(1)
     shapes = [("upper_hex", 32), ("base32", 32), ("base36", 25), ("base62", 24), ("base64", 40)]
@@ -124,6 +176,16 @@ def test_planted_keys_are_found_among_ordinary_strings_with_few_false_alarms(spa
     assert sum(token not in keys for token, _ in reported) <= 0.05 * len(reported)
 
 
+@pytest.mark.parametrize("n_names", [100, 60_000])
+def test_a_few_keys_are_found_however_many_names_look_like_them(spark, n_names):
+    chance = random.Random(4)
+    keys = [key(chance, "letters", 64) for _ in range(5)]
+    names = ["".join(map(str.title, chance.choices(WORDS, k=15))) for _ in range(n_names)]
+    texts = [*keys, *(" ".join(names[start::100]) for start in range(100))]
+    rows = scan_secrets(documents(spark, enumerate(texts))).collect()
+    assert sorted(token for row in rows for token in random_tokens(row)) == sorted(keys)
+
+
 def test_odd_rows_and_keys_inside_longer_tokens(spark):
     chance = random.Random(2)
     short, long = key(chance, "base62", 36), key(chance, "base64", 200_000)
