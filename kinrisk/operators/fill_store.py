@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from datetime import date
 from itertools import product
 from typing import Any
@@ -16,9 +16,8 @@ from kinrisk.sources import files, ledger
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
 from kinrisk.sources.layouts import lookup_writer
 from kinrisk.sources.ledger import Shard, in_shards
-from kinrisk.sources.scratch import materialize, scratch_scope
+from kinrisk.sources.scratch import scratch_scope
 from kinrisk.sources.sqlite_files import databases_by_shard, find_databases
-from kinrisk.sources.sqlite_shards import FILES_PER_COMMIT, unloaded_databases
 from kinrisk.sources.sqlite_source import PREFIXES, read_shards
 from kinrisk.sources.tables import SCHEMAS, InputError, literal_table
 
@@ -26,10 +25,10 @@ from kinrisk.sources.tables import SCHEMAS, InputError, literal_table
 class FillStore:
     """Fills by delivery year, arranged for lookup by person and by drug.
 
-    Claims come from yearly databases or from Parquet files, each exactly once. A *shard*, the
-    claims of one year and source, can later be corrected or withdrawn as a whole. For each delivery
-    the store notes how many fills came or went and when they were filled, so that tables built from
-    it can tell what is out of date without reading a fill.
+    Claims come from yearly databases, Parquet files or both, and one ledger sees to it that each
+    is stored once. A *shard*, the claims of one year and source, can later be corrected or
+    withdrawn as a whole. For each delivery the store notes how many fills came or went and when
+    they were filled, so that tables built from it can tell what is out of date without reading one.
 
     Args:
         spark: The session that reads the store.
@@ -48,20 +47,17 @@ class FillStore:
             writer=lookup_writer,
         )
 
-    def add_databases(self, databases: str, files_per_commit: int = FILES_PER_COMMIT) -> None:
-        """Add the fills of all databases that are new. Other claims never leave the databases."""
-        self._refuse_after("parts")
-        loaded = [name for entry in self._table.deliveries() for name in entry.get("databases", ())]
+    def add_databases(self, databases: str) -> None:
+        """Add the fills that are new in a folder of databases, which no other claim leaves."""
         is_listed = F.col("ndcnum").isin(listed_codes(self._codes))
-        for group in unloaded_databases(databases, loaded, files_per_commit):
-            fills = read_shards(self._spark, list(group.values()), where=is_listed)
-            with scratch_scope():
-                self._add({"databases": list(group)}, materialize(fills))
+        with scratch_scope():
+            pending = ledger.pending_databases(self._spark, self._table, databases, where=is_listed)
+            for delivery, new in pending:
+                self._add(delivery, new)
 
     def add_files(self, claims: DataFrame) -> None:
-        """Add the fills that are new, by the rules of the ledger, in a scan of Parquet files."""
-        self._refuse_after("databases")
-        fills = filter_by_codes(claims, "ndcnum", self._codes)
+        """Add the fills that are new in a scan of Parquet files."""
+        fills = filter_by_codes(claims, "ndcnum", self._codes).select(*self._table.columns)
         with scratch_scope():
             for delivery, new in ledger.pending_deliveries(self._table, fills, save=True):
                 self._add(delivery, new)
@@ -72,27 +68,25 @@ class FillStore:
         The files must hold each of their shards whole. The same files correct a shard only once, so
         that fills which are added afterwards survive another run on them.
         """
-        self._refuse_after("databases")
         if not (due := self._uncorrected(ledger.files_by_shard(claims))):
             return
         fills = filter_by_codes(claims.where(in_shards(due)), "ndcnum", self._codes)
         with scratch_scope():
-            delivery, saved = ledger.whole_delivery(fills)
+            delivery, saved = ledger.whole_delivery(fills.select(*self._table.columns))
             self._replace(due, saved, delivery | {"corrections": list(due.values())})
 
     def correct_from_databases(self, databases: str) -> None:
         """Like :meth:`correct_from_files`, for a folder of databases. A table may be empty."""
-        self._refuse_after("parts")
         present = find_databases(databases)
         holders = databases_by_shard(present, PREFIXES["rx_claims"])
         if not (due := self._uncorrected(holders)):
             return
         needed = {record: present[record] for shard in due for record in holders[shard]}
         wanted = in_shards(due) & F.col("ndcnum").isin(listed_codes(self._codes))
-        fills = read_shards(self._spark, list(needed.values()), where=wanted)
-        delivery = {"databases": list(needed), "corrections": list(due.values())}
+        fills = read_shards(self._spark, list(needed.values()), where=wanted, with_file=True)
         with scratch_scope():
-            self._replace(due, materialize(fills), delivery)
+            delivery, saved = ledger.whole_delivery(fills)
+            self._replace(due, saved, delivery | {"corrections": list(due.values())})
 
     def withdraw(self, shards: Collection[Shard]) -> None:
         """Take all fills of some shards out. Only a correction brings the same ones back."""
@@ -112,7 +106,11 @@ class FillStore:
 
     def n_fills(self) -> int:
         """How many fills it holds."""
-        return sum(part["n_fills"] for part in self._contents())
+        return sum(shard.n_rows for shard in ledger.balances(self._table.deliveries()).values())
+
+    def audit(self, expected: Iterable[Shard]) -> DataFrame:
+        """Each shard's status, and whether its stored fills are exactly the delivered ones."""
+        return ledger.reconcile(self._table, expected)
 
     def periods_filled(self, since_delivery: int = 0) -> set[tuple[date, date]]:
         """Periods, each within a year, of all fills that came or went after ``since_delivery``."""
@@ -128,6 +126,7 @@ class FillStore:
         return [part for entry in entries for part in entry.get("contents", ())]
 
     def _add(self, delivery: dict[str, Any], saved: DataFrame) -> None:
+        self._refuse_reissues(delivery, saved)
         entry = delivery | {"contents": _summarize(saved.withColumn("change", F.lit(1)))}
         self._table.commit([entry], saved, rebalance=False)
 
@@ -150,9 +149,26 @@ class FillStore:
         else:
             self._table.record([entry])
 
-    def _refuse_after(self, kind: str) -> None:
-        if any(kind in entry for entry in self._table.deliveries()):
-            raise InputError("a fill store takes either databases or Parquet files, not both")
+    def _refuse_reissues(self, delivery: dict[str, Any], saved: DataFrame) -> None:
+        """Raise if a shard gets all its stored fills again among others, as from a grown copy.
+
+        Only a shard that more than doubles is compared, so this reads no more than has arrived.
+        One that holds a single claim is not, since single claims do repeat.
+        """
+        held = ledger.balances(self._table.deliveries())
+        suspects = {
+            shard
+            for shard, arrived in ledger.balances([delivery]).items()
+            if arrived.n_rows > held[shard].n_rows
+            if len({row for part in held[shard].parts for row in part.witnesses}) > 1
+        }
+        if not suspects:
+            return
+        stored = self._table.read({year for year, _ in suspects})
+        absent = net_changes(stored, saved).where(in_shards(suspects) & (F.col("change") < 0))
+        if reissued := suspects - set(absent.select("year", "source").distinct().collect()):
+            names = ", ".join(f"{source} {year}" for year, source in sorted(reissued))
+            raise InputError(f"all fills of {names} came again with others: send a correction")
 
 
 def account_for_shards(fills: DataFrame, years: range, sources: Collection[str]) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Jobs that fill the store of opioid fills straight from the databases, and look drugs up in it."""
+"""Jobs that fill the store of opioid fills from the databases, audit it, and look drugs up."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kinrisk.sources.catalog import Catalog, Folder
 from kinrisk.sources.layouts import look_up_drugs
 from kinrisk.sources.scratch import output_folder
 from kinrisk.sources.stages import Stages
+from kinrisk.sources.tables import InputError
 
 # Claims of commercial plans, and of retirees' plans.
 SOURCES = ("ccae", "mdcr")
@@ -35,7 +37,7 @@ def extract_from_databases(
 
     ``databases`` is the folder of the SQLite files, by default ``databases`` in the input folder.
     The fills go to ``<output>/fill_store``, beside the dictionary rows of their drugs. A later run
-    adds only those of new databases. Other jobs read the store as the ``fills`` of their catalog.
+    adds only the fills that are new. Other jobs read the store as the ``fills`` of their catalog.
     """
     catalog, output = Catalog.of(folder), output_folder(spark, output)
     catalog = replace(catalog, fills=f"{output}/fill_store")
@@ -51,6 +53,27 @@ def extract_from_databases(
     return stages.checkpoint("shard_account", account, ["rx_claims"], settings)
 
 
+def audit_fill_store(
+    spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
+) -> DataFrame:
+    """Show which years and sources the fill store lacks, and check the rest against its ledger.
+
+    A missing shard makes exposed people look unexposed, so this belongs before any publication.
+    The store is the catalog's ``fills``, or else the one in its ``store``. No claim is read.
+
+    Per year and source, ``status`` is ``missing``, ``loaded``, ``corrected``, ``withdrawn`` or
+    ``damaged``; a correction mends a damaged shard. ``n_listed`` fills should be stored and
+    ``n_stored`` are, while ``n_sent_again`` were skipped as repeats of earlier deliveries.
+    """
+    catalog = Catalog.of(folder)
+    place = catalog.fills or f"{catalog.store or catalog.folder}/fill_store"
+    store = FillStore(spark, place, Inputs(spark, folder).opioid_codes)
+    if not store.n_deliveries():
+        raise InputError(f"no fills have been stored in {place}")
+    expected = product(range(config.first_year, config.last_year + 1), SOURCES)
+    return store.audit(expected).sort("year", "source")
+
+
 def trace_drug_exposure(
     spark: SparkSession,
     folder: Folder,

@@ -17,28 +17,30 @@ visible, so the list and the rows never disagree. Against that list, a part of a
 A table that keeps the rows themselves can: it may list a delivery that ``replaces`` whole shards.
 The replaced parts stay on the list, so that a stale copy of them never comes back in.
 
-A file whose parts are all on the list is never opened again, and may be archived.
+A file whose parts are all on the list is never opened again, and may be archived. Parts are known
+by their rows, so it makes no difference whether a file is Parquet or a SQLite database.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinrisk.sources.delivery_table import Delivery, DeliveryTable
 from kinrisk.sources.scratch import materialize
-from kinrisk.sources.tables import InputError
+from kinrisk.sources.sqlite_files import find_databases, refuse_copies, stamp
+from kinrisk.sources.sqlite_source import FILE_COLUMN, PREFIXES, read_shards
+from kinrisk.sources.tables import InputError, literal_table
 
 # A delivery year and a source.
 Shard = tuple[int, str]
 
-_FILE = "delivered_in"
-
 
 class Part(NamedTuple):
     """The rows of one year and source in one file.
@@ -64,6 +66,27 @@ class Part(NamedTuple):
         return urlparse(self.file.split(" ", 2)[2]).path
 
 
+@dataclass
+class Balance:
+    """Where a shard stands after all deliveries.
+
+    Attributes:
+        status: ``missing`` until it gets rows, then ``loaded``; or else ``corrected`` or
+            ``withdrawn``, if that was the last thing to change it.
+        parts: The parts whose rows it holds.
+        n_sent_again: How many rows were skipped because they had come before.
+    """
+
+    status: str = "missing"
+    parts: list[Part] = field(default_factory=list)
+    n_sent_again: int = 0
+
+    @property
+    def n_rows(self) -> int:
+        """How many rows it holds."""
+        return sum(part.n_rows for part in self.parts)
+
+
 def pending_deliveries(
     table: DeliveryTable, rows: DataFrame, together_through: int | None = None, save: bool = False
 ) -> Iterator[tuple[Delivery, DataFrame]]:
@@ -76,21 +99,77 @@ def pending_deliveries(
             one of their own. By default all form one.
         save: Read arriving files only once, into a temporary table. That pays if few rows remain.
     """
-    applied = table.deliveries()
-    listed = [*parts_in(applied), *parts_in(applied, "sent_again")]
-    unread = _unfinished_files(rows, listed)
+    # Spark tests a file's metadata before it opens the file.
+    unread = _with_file(rows).where(~_is_among(F.col(FILE_COLUMN), _finished_files(table)))
     unread = materialize(unread) if save else unread
-    arrived = sorted(set(_parts_of(unread)) - set(listed))
-    new = _without_repeats(arrived, applied)
-    _refuse_replacements(unread, new, listed, {urlparse(path).path for path in rows.inputFiles()})
-    if repeats := sorted(set(arrived) - set(new)):
-        table.record([{"sent_again": [part._asdict() for part in repeats]}])
-
     steps = defaultdict(list)
-    for part in new:
+    for part in _new_parts(table, unread, rows.inputFiles()):
         steps[0 if together_through is None else max(part.year, together_through)].append(part)
     for _, parts in sorted(steps.items()):
-        yield {"parts": [part._asdict() for part in parts]}, _rows_of(unread, parts)
+        yield _record(parts), _rows_of(unread, parts)
+
+
+def pending_databases(
+    spark: SparkSession,
+    table: DeliveryTable,
+    folder: str,
+    name: str = "rx_claims",
+    where: Column | None = None,
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """Like :func:`pending_deliveries`, for the input table ``name`` in a folder of databases.
+
+    Each new or changed database is read once, and only the rows that pass ``where`` leave it. So a
+    yearly database that has gained a late source's table brings just that table.
+    """
+    present, finished = find_databases(folder), _finished_files(table)
+    due = {record: path for record, path in present.items() if stamp(path) not in finished}
+    if not due:
+        return
+    refuse_copies(due, PREFIXES[name])
+    opened = list(map(stamp, due.values()))
+    unread = materialize(read_shards(spark, list(due.values()), name, where=where, with_file=True))
+    if parts := _new_parts(table, unread, [path.as_uri() for path in present.values()], opened):
+        yield _record(parts), _rows_of(unread, parts)
+
+
+def balances(deliveries: Iterable[Delivery]) -> dict[Shard, Balance]:
+    """The balance of every shard, also of those that the deliveries never mention."""
+    found = defaultdict(Balance)
+    for delivery in deliveries:
+        status = "corrected" if "corrections" in delivery else None
+        for shard in map(tuple, delivery.get("replaces", ())):
+            found[shard].status, found[shard].parts = status or "withdrawn", []
+        for shard, parts in _by_shard(parts_in([delivery])).items():
+            found[shard].status = status or "loaded"
+            found[shard].parts += parts
+        for part in parts_in([delivery], "sent_again"):
+            found[part.year, part.source].n_sent_again += part.n_rows
+    return found
+
+
+def reconcile(table: DeliveryTable, expected: Iterable[Shard]) -> DataFrame:
+    """Hold a table that keeps the delivered rows themselves against its ledger, shard by shard.
+
+    Every ``expected`` shard has a row, and so has any other that is listed or stored. Its
+    ``status`` is that of its :class:`Balance`, or ``damaged`` if the stored rows differ from the
+    listed ones in number or checksum. This is one scan, and only a row per shard is shuffled.
+    """
+    listed, rows = balances(table.deliveries()), table.read()
+    entries = []
+    for shard in {*expected, *listed}:
+        balance = listed[shard]
+        n_rows, checksum = _content(*balance.parts)
+        entries.append((*shard, balance.status, n_rows, str(checksum), balance.n_sent_again))
+    schema = "year int, source string, status string, n_listed long, due string, n_sent_again long"
+    stored = rows.select("year", _source(rows), _row_hash(rows)).groupBy("year", "source")
+    is_intact = F.expr("n_stored = n_listed AND coalesce(checksum, 0) = CAST(due AS decimal(38))")
+    return (
+        stored.agg(F.count("*").alias("n_stored"), _checksum())
+        .join(literal_table(rows.sparkSession, entries, schema), ["year", "source"], "full")
+        .fillna(0, ["n_listed", "n_stored", "n_sent_again"])
+        .withColumn("status", F.when(is_intact, F.col("status")).otherwise("damaged"))
+        .select("year", "source", "status", "n_listed", "n_stored", "n_sent_again")
+    )
 
 
 def parts_in(deliveries: Iterable[Delivery], kind: str = "parts") -> list[Part]:
@@ -102,12 +181,12 @@ def parts_in(deliveries: Iterable[Delivery], kind: str = "parts") -> list[Part]:
 def whole_delivery(rows: DataFrame) -> tuple[Delivery, DataFrame]:
     """Record and saved rows of everything in a scan, whatever a table may have of it already."""
     saved = materialize(_with_file(rows))
-    return {"parts": [part._asdict() for part in sorted(_parts_of(saved))]}, saved.drop(_FILE)
+    return _record(_parts_of(saved)), saved.drop(FILE_COLUMN)
 
 
 def files_by_shard(rows: DataFrame) -> dict[Shard, list[str]]:
     """Size, time and path of the files that hold each shard of a scan."""
-    found = _with_file(rows).select(_FILE, "year", _source(rows)).distinct().collect()
+    found = _with_file(rows).select(FILE_COLUMN, "year", _source(rows)).distinct().collect()
     _require_shards(found)
     holders = defaultdict(list)
     for file, year, source in sorted(found):
@@ -126,9 +205,12 @@ def in_shards(shards: Collection[Shard]) -> Column:
 
 
 def _with_file(rows: DataFrame) -> DataFrame:
+    """A scan of databases names its files itself."""
+    if FILE_COLUMN in rows.columns:
+        return rows
     modified = F.unix_millis("_metadata.file_modification_time")
     file = F.concat_ws(" ", "_metadata.file_size", modified, "_metadata.file_path")
-    return rows.withColumn(_FILE, file)
+    return rows.withColumn(FILE_COLUMN, file)
 
 
 def _require_shards(found: Iterable[Row]) -> None:
@@ -136,22 +218,42 @@ def _require_shards(found: Iterable[Row]) -> None:
         raise InputError("some arriving rows do not say which year and source they belong to")
 
 
-def _unfinished_files(rows: DataFrame, listed: Collection[Part]) -> DataFrame:
-    """Their rows, each with its file. Spark tests a file's metadata before it opens the file."""
+def _listed(deliveries: Sequence[Delivery]) -> list[Part]:
+    return [*parts_in(deliveries), *parts_in(deliveries, "sent_again")]
+
+
+def _record(parts: Iterable[Part], kind: str = "parts") -> Delivery:
+    return {kind: [part._asdict() for part in sorted(parts)]}
+
+
+def _finished_files(table: DeliveryTable) -> set[str]:
+    applied = table.deliveries()
+    listed = _listed(applied)
     n_listed = Counter(part.file for part in listed)
-    finished = {part.file for part in listed if n_listed[part.file] == part.n_parts}
-    return _with_file(rows).where(~_is_among(F.col(_FILE), finished))
+    barren = {file for delivery in applied for file in delivery.get("without_rows", ())}
+    return barren | {part.file for part in listed if n_listed[part.file] == part.n_parts}
+
+
+def _new_parts(
+    table: DeliveryTable, unread: DataFrame, present: Iterable[str], opened: Iterable[str] = ()
+) -> list[Part]:
+    """Those to apply. The others are noted, and so are the ``opened`` files that have none."""
+    applied = table.deliveries()
+    listed, found = _listed(applied), _parts_of(unread)
+    arrived = sorted(set(found) - set(listed))
+    new = _without_repeats(arrived, applied)
+    _refuse_replacements(unread, new, listed, {urlparse(path).path for path in present})
+    repeats, barren = set(arrived) - set(new), set(opened) - {part.file for part in found}
+    if repeats or barren:
+        table.record([_record(repeats, "sent_again") | {"without_rows": sorted(barren)}])
+    return new
 
 
 def _parts_of(rows: DataFrame) -> list[Part]:
     found = (
-        rows.select(F.col(_FILE).alias("file"), "year", _source(rows), _row_hash(rows))
+        rows.select(F.col(FILE_COLUMN).alias("file"), "year", _source(rows), _row_hash(rows))
         .groupBy("file", "year", "source")
-        .agg(
-            F.count("*"),
-            F.sum(F.col("hash").cast("decimal(20, 0)")),
-            F.array(F.min("hash"), F.max("hash")),
-        )
+        .agg(F.count("*"), _checksum(), F.array(F.min("hash"), F.max("hash")))
         .collect()
     )
     _require_shards(found)
@@ -202,12 +304,12 @@ def _refuse_replacements(
 
 def _rows_of(rows: DataFrame, parts: Collection[Part]) -> DataFrame:
     """The first two conditions spare the scan other files and years; the last one is exact."""
-    part_name = F.concat_ws(" ", "year", _source(rows), _FILE)
+    part_name = F.concat_ws(" ", "year", _source(rows), FILE_COLUMN)
     return rows.where(
-        _is_among(F.col(_FILE), {part.file for part in parts})
+        _is_among(F.col(FILE_COLUMN), {part.file for part in parts})
         & F.col("year").isin(sorted({part.year for part in parts}))
         & _is_among(part_name, {f"{part.year} {part.source} {part.file}" for part in parts})
-    ).drop(_FILE)
+    ).drop(FILE_COLUMN)
 
 
 def _is_among(text: Column, names: Collection[str]) -> Column:
@@ -220,10 +322,14 @@ def _source(rows: DataFrame) -> Column:
 
 def _row_hash(rows: DataFrame) -> Column:
     """Hashing skips nulls, so their places are hashed too."""
-    columns = [name for name in rows.columns if name != _FILE]
+    columns = [name for name in rows.columns if name != FILE_COLUMN]
     return F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash")
 
 
+def _checksum() -> Column:
+    return F.sum(F.col("hash").cast("decimal(28, 0)")).alias("checksum")
+
+
 def _by_shard(parts: Iterable[Part]) -> dict[Shard, list[Part]]:
     shards = defaultdict(list)
     for part in parts:

@@ -6,13 +6,15 @@ not columns there, and dates are whole days since 1970-01-01.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import sqlite3
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from fnmatch import fnmatch
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urlparse
@@ -29,12 +31,16 @@ COMPANIONS += ("*.csv", "*.json", "*.parquet")
 # SQLite keeps changes that have not reached a database yet in a file with one of these endings.
 _JOURNALS = ("-journal", "-wal")
 
+# The ends of a database hold its catalog, its count of changes, and its oldest and newest rows.
+_END_BYTES = 1 << 16
+
 
 class Slice(NamedTuple):
     """A range of row ids in one table of one file, whose size is that seen at planning."""
 
     path: str
     size: int
+    delivered_in: str
     table: str
     source: str
     year: int
@@ -51,7 +57,7 @@ def mounted_path(folder: str) -> Path:
 
 
 def find_databases(folder: str) -> dict[str, Path]:
-    """The databases in and below ``folder``, each under its record: name, size and time.
+    """The databases in and below ``folder``, each under its record: name, fingerprint and time.
 
     A database is known by its header, whatever it is called. Any other file must be one of the
     ``COMPANIONS``, so that a damaged, packed or unfinished database is never passed over.
@@ -65,7 +71,7 @@ def find_databases(folder: str) -> dict[str, Path]:
         with path.open("rb") as file:
             header = file.read(len(HEADER))
         if header == HEADER:
-            found[f"{name}/{state.st_size}/{state.st_mtime_ns}"] = path
+            found[f"{name}/{_fingerprint(path)}/{state.st_mtime_ns}"] = path
         elif name.endswith(_JOURNALS):
             problems += [f"{name} holds unfinished changes"] if header else []
         elif not any(fnmatch(path.name.lower(), pattern) for pattern in COMPANIONS):
@@ -80,6 +86,26 @@ def recorded_name(record: str) -> str:
     return record.rsplit("/", 2)[0]
 
 
+def stamp(path: Path) -> str:
+    """A file's size, time and place, by which a ledger knows it."""
+    state = path.stat()
+    return f"{state.st_size} {state.st_mtime_ns} {path.as_uri()}"
+
+
+def refuse_copies(arriving: Mapping[str, Path], prefix: str, loaded: Iterable[str] = ()) -> None:
+    """Raise if a database has the fingerprint of another arriving one, or of a ``loaded`` record.
+
+    A backup has the header of its original and would double its rows. A database with at most one
+    row passes, since single claims do repeat.
+    """
+    originals = {record.split("/")[-2]: record for record in loaded}
+    for record, path in arriving.items():
+        original = originals.setdefault(record.split("/")[-2], record)
+        if original != record and any(islice(slices(path, prefix, (), max_rows=1), 1, 2)):
+            problem = f"{recorded_name(record)} looks like a copy of {recorded_name(original)}"
+            raise InputError(f"{problem}; take it out of the folder, or its rows would count twice")
+
+
 @contextmanager
 def opened(path: Path) -> Iterator[sqlite3.Connection]:
     """A read-only connection, whose errors name the file."""
@@ -92,13 +118,14 @@ def opened(path: Path) -> Iterator[sqlite3.Connection]:
 
 def slices(path: Path, prefix: str, columns: Sequence[str], max_rows: int) -> Iterator[Slice]:
     """Check a file's tables and divide them, using only its catalog and its index of row ids."""
+    file = str(path), path.stat().st_size, stamp(path)
     with opened(path) as database:
         for table, source, year in _shard_tables(database, path, prefix):
             found = {row[1].lower() for row in database.execute(f"PRAGMA table_info({table})")}
             if missing := [name for name in columns if name not in found]:
                 raise InputError(f"table {table} in {path} lacks {', '.join(missing)}")
             for rows in _row_ranges(database, table, max_rows):
-                yield Slice(str(path), path.stat().st_size, table, source, year, *rows)
+                yield Slice(*file, table, source, year, *rows)
 
 
 def databases_by_shard(
@@ -125,6 +152,15 @@ def _shard_tables(
         yield table, shard["source"], 2000 + int(shard["year"])
 
 
+def _fingerprint(path: Path) -> str:
+    size = path.stat().st_size
+    with path.open("rb") as file:
+        ends = hashlib.sha256(file.read(_END_BYTES))
+        file.seek(max(size - _END_BYTES, 0))
+        ends.update(file.read(_END_BYTES))
+    return f"{size}-{ends.hexdigest()[:16]}"
+
+
 def _files_below(folder: Path) -> Iterator[Path]:
     """Unlike a glob, this follows links and fails on a folder that it may not read."""
     for name in os.listdir(folder):

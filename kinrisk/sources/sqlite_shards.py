@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinrisk.sources.delivery_table import DeliveryTable, by_year
-from kinrisk.sources.sqlite_files import find_databases, recorded_name
-from kinrisk.sources.sqlite_source import ROWS_PER_TASK, read_shards
+from kinrisk.sources.sqlite_files import find_databases, recorded_name, refuse_copies
+from kinrisk.sources.sqlite_source import PREFIXES, ROWS_PER_TASK, read_shards
 from kinrisk.sources.tables import SCHEMAS, InputError
 
 FILES_PER_COMMIT = 256
@@ -29,10 +29,10 @@ def ingest_shards(
 
     Files are recorded by name, size and time together with their rows. A restart, or a later run
     with more files, loads only those that are not recorded yet; a recorded file that has changed is
-    refused. Returns the whole stored table.
+    refused, and so is a copy of another file. Returns the whole stored table.
     """
     stored = loaded_table(spark, output, table)
-    for group in unloaded_databases(deliveries, stored.deliveries(), files_per_commit):
+    for group in unloaded_databases(deliveries, stored.deliveries(), files_per_commit, table):
         rows = read_shards(spark, list(group.values()), table, rows_per_task)
         stored.commit(group, rows, rebalance=False)
     if not stored.deliveries():
@@ -41,11 +41,14 @@ def ingest_shards(
 
 
 def unloaded_databases(
-    deliveries: str, loaded: Collection[str], group_size: int = FILES_PER_COMMIT
+    deliveries: str,
+    loaded: Collection[str],
+    group_size: int = FILES_PER_COMMIT,
+    table: str = "rx_claims",
 ) -> Iterator[dict[str, Path]]:
     """Groups of the databases, each under its record, whose records are not among ``loaded``.
 
-    A file with the size and time of a loaded one that is gone has only been renamed.
+    A file with the fingerprint and time of a loaded one that is gone has only been renamed.
     """
 
     def state(record: str) -> str:
@@ -56,6 +59,7 @@ def unloaded_databases(
     pending = [record for record in present if record not in loaded and state(record) not in gone]
     if changed := set(map(recorded_name, loaded)).intersection(map(recorded_name, pending)):
         raise InputError(f"changed since they were loaded from {deliveries}: {sorted(changed)}")
+    refuse_copies({record: present[record] for record in pending}, PREFIXES[table], loaded)
     for start in range(0, len(pending), group_size):
         yield {record: present[record] for record in pending[start : start + group_size]}
 

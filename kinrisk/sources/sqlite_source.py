@@ -30,7 +30,9 @@ PREFIXES = {
 
 ROWS_PER_TASK = 2_000_000
 
-_SHARD_COLUMNS = ("source", "year")
+FILE_COLUMN = "delivered_in"
+
+_SHARD_COLUMNS = ("source", "year", FILE_COLUMN)
 _ROWS_PER_BATCH = 20_000
 _EQUALITIES = {ds.EqualTo: "=", ds.EqualNullSafe: "IS"}
 _ORDERINGS = {
@@ -55,13 +57,17 @@ def read_shards(
     table: str = "rx_claims",
     rows_per_task: int = ROWS_PER_TASK,
     where: Column | str | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """The rows of ``table`` in the given databases. Large shards are read by several tasks.
 
     Comparisons, lists and null tests in ``where`` run inside SQLite, so the rows that they reject
     never leave it; those on ``year`` and ``source`` skip whole tables. Spark applies the rest.
+    ``with_file`` adds ``delivered_in``: the size, time and place of each row's database.
     """
     schema = StructType.fromDDL(SCHEMAS[table])
+    if with_file:
+        schema = schema.add(FILE_COLUMN, "string")
     layout = PREFIXES[table], delivered_columns(schema).names, rows_per_task
     spark.dataSource.register(ShardSource)
     rows = spark.read.schema(schema).load(
@@ -132,10 +138,11 @@ class ShardReader(ds.DataSourceReader):
                     yield self._batch(part, rows)
 
     def _is_wanted(self, part: Slice) -> bool:
-        query = "SELECT {} FROM (SELECT ? AS source, ? AS year)"
+        names = ", ".join(f"? AS {name}" for name in _SHARD_COLUMNS)
+        known = [getattr(part, name) for name in _SHARD_COLUMNS]
         with closing(sqlite3.connect(":memory:")) as database:
             answers = (
-                database.execute(query.format(test.sql), (*test.values, part.source, part.year))
+                database.execute(f"SELECT {test.sql} FROM (SELECT {names})", (*test.values, *known))
                 for test in self._on_shards
             )
             return all(answer.fetchone()[0] for answer in answers)

@@ -135,9 +135,10 @@ def test_databases_correct_their_tables_and_may_then_replace_the_loaded_ones(sto
     store.add_databases(str(loaded))
     for _ in range(2):
         store.correct_from_databases(str(corrected))
+    assert (people_in(store), store.n_deliveries()) == ([102, 103, 301], 2)
     shutil.copytree(corrected, loaded, dirs_exist_ok=True)
     store.add_databases(str(loaded))
-    assert (people_in(store), store.n_deliveries()) == ([102, 103, 301], 2)
+    assert people_in(store) == [102, 103, 301] and not store.periods_filled(since_delivery=2)
 
 
 def test_corrected_strata_equal_a_whole_run_and_their_revisions_add_up(spark, awkward, tmp_path):
