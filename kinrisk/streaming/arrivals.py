@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kinrisk.sources.scratch import scratch_scope
 from kinrisk.sources.tables import SCHEMAS
 
+UPKEEP_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -18,10 +20,16 @@ class LiveTable:
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    upkeep: Callable[[], None] | None = None
 
     def result(self) -> DataFrame:
-        """Wait until the stream ends, and return the table. A failed stream raises its error."""
-        self.query.awaitTermination()
+        """Wait until the stream ends, and return the table. A failed stream raises its error.
+
+        Meanwhile the table's ``upkeep`` runs every ``UPKEEP_SECONDS``.
+        """
+        while not self.query.awaitTermination(UPKEEP_SECONDS):
+            if self.upkeep:
+                self.upkeep()
         return self.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def stream_fill_episodes(
     """Keep episodes of continuous prescription current. A late fill can unite stored episodes."""
     periods = supply.supply_periods(filter_by_codes(claims, "ndcnum", codes))
     runs = stream_periods(periods, ["enrolid"], folder, gap_days, every)
-    return LiveTable(runs.query, lambda: supply.describe_episodes(runs.read()).drop("n_days"))
+    return replace(runs, read=lambda: supply.describe_episodes(runs.read()).drop("n_days"))
 
 
 def _household_months(fills: DataFrame, days: int) -> DataFrame:

@@ -41,15 +41,17 @@ def stream_periods(
     """Log the :func:`period_changes` of a stream in ``folder``, each exactly once.
 
     The table that is read has the ``keys``, ``dtstart``, ``dtend`` and ``n_records``. A stream
-    refuses to resume with other keys or another gap. When it resumes with ``FILES_PER_SNAPSHOT``
-    log files or more since the last snapshot, it first makes a new one.
+    refuses to resume with other keys or another gap. When it resumes, and while its result is
+    awaited, it makes a new snapshot once there are ``FILES_PER_SNAPSHOT`` further log files.
     """
     spark = periods.sparkSession
     files.pin_json(spark, f"{folder}/settings.json", {"keys": list(keys), "gap_days": gap_days})
     changes = period_changes(periods, keys, gap_days)
     log = ChangeLog(spark, folder, changes.drop("change").schema, by_year("year(dtstart)"))
-    log.fold(FILES_PER_SNAPSHOT)
-    return LiveTable(resumable_writer(changes, folder, every).start(log.sink, "parquet"), log.read)
+    fold = partial(log.fold, FILES_PER_SNAPSHOT)
+    fold()
+    query = resumable_writer(changes, folder, every).start(log.sink, "parquet")
+    return LiveTable(query, log.read, upkeep=fold)
 
 
 def period_changes(periods: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:

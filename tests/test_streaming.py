@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -15,7 +16,7 @@ from kinrisk.operators.events import unify_encounters
 from kinrisk.operators.households import with_household_id
 from kinrisk.plans import feeds, outcomes, prescriptions, worksheets
 from kinrisk.plans.inputs import Inputs
-from kinrisk.streaming import fills, overdoses, periods
+from kinrisk.streaming import arrivals, fills, overdoses, periods
 from kinrisk.streaming.arrivals import read_arrivals
 from tests.comparison import assert_same_table
 from tests.faults import Stop, stop_before_publishing
@@ -136,6 +137,26 @@ def test_episodes_equal_the_batch_job_across_snapshots(spark, awkward, feed, mon
     assert_same_table(folded.toArrow(), expected)
 
 
+def test_a_stream_that_keeps_running_makes_snapshots_while_it_is_awaited(feed, monkeypatch):
+    monkeypatch.setattr(periods, "FILES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(arrivals, "UPKEEP_SECONDS", 1)
+    live, dates = feed.episodes(every="100 milliseconds"), ["2010-01-01", "2010-01-20"]
+
+    def deliver_and_fold():
+        feed.deliver(rx_claims=[fill(101, dates.pop())])
+        live.query.processAllAvailable()
+        live.upkeep()
+        if not dates:
+            live.query.stop()
+
+    try:
+        stored = replace(live, upkeep=deliver_and_fold).result()
+    finally:
+        live.query.stop()
+    assert [row.n_fills for row in stored.collect()] == [2]
+    assert len(list(feed.folder.glob("output/snapshot/log/*.json"))) == 2
+
+
 def test_changes_that_a_stopped_batch_left_behind_are_not_counted(feed):
     for filled in ("2010-01-01", "2010-01-20"):
         feed.deliver(rx_claims=[fill(101, filled)])
