@@ -60,8 +60,9 @@ class BloomFilter:
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         page, word, bits = _address(key, self.n_pages)
-        has_bits = F.col("filter_words")[word].bitwiseAND(bits) == bits
-        return rows.join(F.broadcast(self.pages), [page == F.col("filter_page"), has_bits], how)
+        pages = F.broadcast(self.pages.toDF(*self.pages.columns))
+        has_bits = pages["filter_words"][word].bitwiseAND(bits) == bits
+        return rows.join(pages, [page == pages["filter_page"], has_bits], how)
 
 
 def keep_members(
@@ -74,11 +75,11 @@ def keep_members(
     """
     members = ids.toDF("member_id")
     if is_small(members, count_rows=True):
-        return rows.join(F.broadcast(members), key == F.col("member_id"), "left_semi")
+        return rows.join(F.broadcast(members), key == members["member_id"], "left_semi")
     members = _saved_distinct(members)
     candidates = BloomFilter.of(members).possible_members(rows, key)
     candidates = shrink(candidates) if shrink else candidates
-    return candidates.join(members, key == F.col("member_id"), "left_semi")
+    return candidates.join(members, key == members["member_id"], "left_semi")
 
 
 def drop_members(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
@@ -89,11 +90,11 @@ def drop_members(rows: DataFrame, key: Column, ids: DataFrame) -> DataFrame:
     """
     members = ids.toDF("member_id")
     if is_small(members, count_rows=True):
-        return rows.join(F.broadcast(members), key == F.col("member_id"), "left_anti")
+        return rows.join(F.broadcast(members), key == members["member_id"], "left_anti")
     members = _saved_distinct(members)
     summary = BloomFilter.of(members)
     candidates = summary.possible_members(rows, key)
-    cleared = candidates.join(members, key == F.col("member_id"), "left_anti")
+    cleared = candidates.join(members, key == members["member_id"], "left_anti")
     return summary.certain_strangers(rows, key).unionByName(cleared)
 
 
