@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from kinrisk.llm.common.columns import constant, named
 from kinrisk.operators.frames import is_small
+from kinrisk.operators.membership import BloomFilter
 from kinrisk.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_few(saved: DataFrame) -> bool:
+    """Whether both the bytes and the rows of a saved table are few enough to broadcast."""
+    return is_small(saved) and saved.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(saved: DataFrame) -> DataFrame:
-    """Mark a saved table for broadcast if both its bytes and its rows are few.
+    """Mark a saved table for broadcast if it :func:`is_few`.
 
     Otherwise a join with it shuffles both sides afresh, which is the shape in which adaptive
     execution splits the partitions of a hot key.
     """
-    few = is_small(saved) and saved.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(saved) if few else saved
+    return F.broadcast(saved) if is_few(saved) else saved
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -57,6 +62,27 @@ def attach(rows: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> DataF
     return _unpack(keyed.join(packed, same_key, "left").drop(own, key), found)
 
 
+def attach_sparse(rows: DataFrame, saved: DataFrame, on: Mapping[str, Column]) -> DataFrame:
+    """:func:`attach` a saved table, of any size, in which most of the ``rows`` have no match.
+
+    ``rows`` is scanned twice. Those that a Bloom filter of the keys denies get their nulls where
+    they lie, so only the texts of the others are shuffled.
+    """
+    summary = BloomFilter.of(saved.select(F.xxhash64(*on).alias("key")))
+    key = F.xxhash64(*(value.cast(saved.schema[name].dataType) for name, value in on.items()))
+    nulls = {one.name: F.lit(None).cast(one.dataType) for one in saved.schema if one.name not in on}
+    unmatched = summary.certain_strangers(rows, key).withColumns(nulls)
+    return attach(summary.possible_members(rows, key), saved, on).union(unmatched)
+
+
+def join_sparse(rows: DataFrame, saved: DataFrame, on: str) -> DataFrame:
+    """The inner join with a saved table, which shuffles hardly any row without a match."""
+    if is_few(saved):
+        return rows.join(F.broadcast(saved), on)
+    summary = BloomFilter.of(saved.select(F.xxhash64(on).alias("key")))
+    return summary.possible_members(rows, F.xxhash64(on)).join(saved, on)
+
+
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's ``position``, from 0, in a total order.
 

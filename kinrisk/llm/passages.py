@@ -14,7 +14,7 @@ from xxhash import xxh3_128_digest
 
 from kinrisk.llm.common.batches import each_text, list_array
 from kinrisk.llm.common.columns import named, or_empty
-from kinrisk.llm.common.tables import attach, with_fields
+from kinrisk.llm.common.tables import attach_sparse, with_fields
 from kinrisk.sources.scratch import materialize
 
 # A sentence ends at a line break, or at a closing mark before white space. A few quotes, brackets
@@ -91,6 +91,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     A span slides over the sentences of each document and is hashed to 96 bits, ignoring case and
     white space. Its first occurrence, by ``doc_id`` and then by place, stays. Only hashes and
     offsets take part in the join, and a span that is everywhere is counted before it is shuffled.
+    A text is shuffled only to meet its cuts, so nearly all that have none stay where they are.
 
     No verbatim repeat of ``rule.certain_words`` words stays whole, even if it begins in
     mid-sentence or has no punctuation. A sentence that it only partly covers keeps its own words.
@@ -120,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> Da
     hashed = materialize(docs.select(*named(identity), spans_of("text").alias("spans")))
     later = _later_occurrences(hashed.select(*identity, F.inline("spans")))
     places = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans")
-    marked = attach(docs, materialize(later.groupBy(*identity).agg(places)), identity)
+    marked = attach_sparse(docs, materialize(later.groupBy(*identity).agg(places)), identity)
     n_removed = F.length(or_empty("text")) - F.length("clean_text")
     cut = with_fields(marked, cut_out("text", "removed_spans"))
     return cut.withColumn("n_removed_chars", n_removed.cast("long"))

@@ -20,7 +20,7 @@ WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 # Names that the operators use on the way, and one that needs quoting.
 CLASHING = (
     "key key_ found record digest position range size group copies turn scores origin verdict host"
-    " risks spans hash check n count first row words kept a.b"
+    " risks spans hash check n count first row words kept member_id filter_page filter_words a.b"
 ).split()
 
 

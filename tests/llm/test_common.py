@@ -12,9 +12,10 @@ from kinrisk.llm.common import tables
 from kinrisk.llm.common.columns import accumulate
 from kinrisk.llm.common.components import connected_components
 from kinrisk.llm.common.tiles import tiles
+from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import literal_table
-from tests.llm.corpus import smallest_reachable
-from tests.plans import plan_of, session_settings
+from tests.llm.corpus import smallest_reachable, with_clashes
+from tests.plans import metric_of, plan_of, session_settings
 
 
 def test_running_sums_and_maxima_of_every_length(spark):
@@ -72,3 +73,18 @@ def test_a_hot_key_is_split_when_the_attached_table_is_too_large_to_broadcast(sp
         attached = tables.attach(rows, hosts, {"host": F.col("host")})
         assert attached.toArrow()["rank"].to_pylist().count(0) == 100_000
     assert "skew=true" in plan_of(attached)
+
+
+def test_rows_without_a_match_stay_out_of_the_shuffle_of_a_sparse_join(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 10)
+    rows = with_clashes(spark.range(20_000).selectExpr("int(nullif(id div 2, 0)) AS id"))
+    saved = materialize(spark.range(100).selectExpr("nullif(id, 0) AS id", "array(id) AS spans"))
+    on = {"id": F.col("id")}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        attached = tables.attach_sparse(rows, saved, on)
+        joined = tables.join_sparse(spark.range(20_000), saved, "id")
+        for result in (attached, joined):
+            assert metric_of(result, "Exchange", "shuffleRecordsWritten") < 600
+    expected = tables.attach(rows, saved, on)
+    assert Counter(map(str, attached.collect())) == Counter(map(str, expected.collect()))
+    assert sorted(joined.collect()) == [(n, [n]) for n in range(1, 100)]
