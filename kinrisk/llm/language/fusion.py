@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from kinrisk.llm.common.columns import bind, constant, named
 from kinrisk.llm.common.tables import attach, lookup_table, spare_name, with_fields
 from kinrisk.llm.language.model import UNKNOWN, LanguageModel
 from kinrisk.llm.language.origins import COUNTRY_SUFFIXES, domain_of, suffix_of
-from kinrisk.sources.scratch import materialize
+from kinrisk.operators.membership import drop_members
+from kinrisk.sources.scratch import materialize, scratch_scope
 
 # Before any page is seen: the share of a country's pages in its usual languages, and the share of
 # declarations that are true. The corpus overrides both.
@@ -30,6 +31,7 @@ class Evidence:
         smoothing: How many documents the next wider level is worth in a prior.
         min_confidence: The least posterior probability of a kept document.
         languages: The languages to keep; by default all that the model knows.
+        scores: The column with the model's log-likelihoods, if they are saved in place of the text.
     """
 
     host: str = "source"
@@ -37,6 +39,7 @@ class Evidence:
     smoothing: float = 10.0
     min_confidence: float = 0.5
     languages: Collection[str] | None = None
+    scores: str | None = None
 
 
 def identify_languages(
@@ -50,8 +53,8 @@ def identify_languages(
     the whole corpus. How far declarations can be trusted is measured on the corpus too. So a long
     text speaks for itself, and its surroundings decide a short one.
 
-    The texts are read twice, to count per host and to decide. Only counts are grouped, so one host
-    may hold any share of the rows.
+    The texts, or their saved scores, are read twice: to count per host and to decide. Only counts
+    are grouped, so one host may hold any share of the rows.
 
     A null text or one without letters is ``und`` with confidence 0. ``und`` is also the class of
     unknown languages and is not kept, unless the model knows no language at all. Texts of any
@@ -66,9 +69,20 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, model: LanguageModel, evidence: Evidence = Evidence()
 ) -> DataFrame:
-    """The rows that :func:`identify_languages` keeps, with their columns unchanged."""
-    rows, verdict = _with_verdict(docs, model, evidence)
-    return rows.where(F.col(verdict)["kept"]).drop(verdict)
+    """The rows that :func:`identify_languages` keeps, with their columns unchanged.
+
+    Each text is scored once, and only its scores meet the priors of its host. The rejected rows are
+    then found again by a hash of their evidence.
+    """
+    declared = F.col(evidence.declared) if evidence.declared else F.lit(None).cast("string")
+    text, clues = F.col("text"), {"host": F.col(evidence.host), "declared": declared}
+    key = F.xxhash64(*map(F.xxhash64, [text, *clues.values()]))
+    saved = replace(evidence, host="host", declared="declared", scores="scores")
+    with scratch_scope() as keep:
+        scored = docs.select(*named({"key": key, "scores": model.log_likelihoods(text), **clues}))
+        decided = identify_languages(materialize(scored), model, saved)
+        rejected = keep(decided.where("NOT kept").select("key").distinct())
+    return drop_members(docs, key, rejected)
 
 
 def _with_verdict(
@@ -76,7 +90,8 @@ def _with_verdict(
 ) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the result columns, and that column's name."""
     scores, origin, verdict = (spare_name(docs, name) for name in ("scores", "origin", "verdict"))
-    scored = docs.withColumn(scores, model.log_likelihoods(F.col("text")))
+    by_text = F.col(evidence.scores) if evidence.scores else model.log_likelihoods(F.col("text"))
+    scored = docs.withColumn(scores, by_text)
     declared = _declared_class(model, evidence)
     hosts = _count_hosts(scored, F.col(scores), declared, len(model.classes), evidence)
     claims, true_claims = hosts.agg(F.sum("claims"), F.sum("true_claims")).fillna(0).first()

@@ -102,8 +102,10 @@ def corpus_languages(spark: SparkSession, folder: str) -> DataFrame:
         language.declared_language(F.col("html")).alias("declared"),
     )
     texts = stack([docs.selectExpr("doc_id", "text", "source AS host"), materialize(pages)])
-    evidence = language.Evidence(host="host", declared="declared")
-    identified = language.identify_languages(texts, language.train_language_model(docs), evidence)
+    model = language.train_language_model(docs)
+    scored = texts.withColumn("scores", model.log_likelihoods(F.col("text"))).drop("text")
+    evidence = language.Evidence(host="host", declared="declared", scores="scores")
+    identified = language.identify_languages(materialize(scored), model, evidence)
     return identified.select(
         "doc_id", "page_id", "host", "declared", "language", "confidence", "kept"
     )
