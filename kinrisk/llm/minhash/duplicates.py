@@ -10,6 +10,7 @@ from kinrisk.llm.common.tables import broadcast_if_few, lookup_table, spare_name
 from kinrisk.llm.minhash.matching import colliding, confirmed_links
 from kinrisk.llm.minhash.postings import neighbourhoods
 from kinrisk.llm.minhash.sketches import Similarity, shingles, sketch
+from kinrisk.operators.membership import drop_members, keep_members
 from kinrisk.sources.scratch import materialize
 
 BLOCK_ROWS = 256
@@ -71,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that share a kept id, the one with the first text in sort order stays.
     """
     verdicts = find_near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
-    special = lookup_table(verdicts.where("NOT kept OR count > 1"))
-    repeated = docs.join(lookup_table(special.where("kept")), "doc_id", "left_semi")
+    special, doc_id = materialize(verdicts.where("NOT kept OR count > 1")), F.col("doc_id")
+    repeated = keep_members(docs, doc_id, materialize(special.where("kept").select(doc_id)))
     turn, same_id = spare_name(docs, "turn"), Window.partitionBy("doc_id").orderBy("text")
     numbered = repeated.withColumn(turn, F.row_number().over(same_id))
-    single = docs.join(special, docs["doc_id"] == special["doc_id"], "left_anti")
+    single = drop_members(docs, doc_id, special.select(doc_id))
     return single.unionByName(numbered.where(F.col(turn) == 1).drop(turn))
 
 
@@ -93,8 +94,8 @@ def _candidates(
     members = materialize(retained.distinct())
     in_crowds = groups.join(crowded, "group")
     crowd = in_crowds.groupBy("key", "size").agg(F.min("smallest").alias("smallest"))
-    wanted = lookup_table(members.select("key").union(crowd.select("key")))
-    texts = materialize(rows.join(wanted, "key", "left_semi").distinct())
+    wanted = materialize(members.select("key").union(crowd.select("key")))
+    texts = materialize(keep_members(rows, F.col("key"), wanted).distinct())
     if not crowded.isEmpty():
         refined = _refine(texts.join(crowd, "key"), similarity).drop("size")
         members = materialize(members.unionByName(refined).distinct())

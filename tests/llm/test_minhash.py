@@ -8,6 +8,7 @@ import pytest
 from kinrisk.llm import queries
 from kinrisk.llm.common import tables
 from kinrisk.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates
+from kinrisk.operators import frames
 from tests.llm.corpus import (
     WORDS,
     assert_matches_statement,
@@ -59,7 +60,8 @@ def awkward_texts():
 
 @pytest.mark.parametrize(("block_rows", "broadcast_rows"), [(256, 1000), (6, -1)])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, block_rows, broadcast_rows):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", broadcast_rows)
+    for module in (tables, frames):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", broadcast_rows)
     texts = awkward_texts()
     found = find_near_duplicates(documents(spark, enumerate(texts)), Similarity(3, 85), block_rows)
     assert sorted(found.collect()) == plain_classes(texts, 3, 85)
