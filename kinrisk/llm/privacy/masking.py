@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kinrisk.llm.common.columns import bind, or_empty
 from kinrisk.llm.common.tables import (
     attach,
-    broadcast_if_few,
-    lookup_table,
+    attach_sparse,
+    is_few,
+    join_sparse,
     spare_name,
     with_fields,
 )
@@ -49,12 +50,16 @@ def sanitize(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     text = or_empty("text")
     with scratch_scope() as keep:
         corpus = materialize(_survey(docs.select(text.alias("text"))))
-        revealing = lookup_table(revealing_terms(corpus, policy))
+        revealing = materialize(revealing_terms(corpus, policy))
         exposed = corpus if policy.everywhere else corpus.where(F.size("entities") > 0)
-        risks = broadcast_if_few(keep(_risks(exposed, revealing, policy)))
+        risks = keep(_risks(exposed, revealing, policy))
 
     name = spare_name(docs, "risks")
-    at_risk = attach(docs, risks.withColumnRenamed("risks", name), {"digest": _digest(text)})
+    risks, on = risks.withColumnRenamed("risks", name), {"digest": _digest(text)}
+    if is_few(risks):
+        at_risk = attach(docs, F.broadcast(risks), on)
+    else:
+        at_risk = attach_sparse(docs, risks, on)
 
     def sanitized(spans: Column) -> Column:
         return F.struct(spans.alias("spans"), replace(text, spans, _mask).alias("clean_text"))
@@ -88,7 +93,8 @@ def _without(text: Column, identifiers: Column) -> Column:
 
 def _risks(documents: DataFrame, revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each distinct text that has revealing terms, the treatment of each, by :func:`_shelf`."""
-    found = documents.select("digest", F.explode("terms").alias("term")).join(revealing, "term")
+    terms = documents.select("digest", F.explode("terms").alias("term"))
+    found = join_sparse(terms, revealing, "term")
     kind = F.when(F.col("disclosure") >= policy.remove_at, "removed").otherwise("generalized")
     shelves = found.groupBy("digest", _shelf(F.col("term")).alias("shelf")).agg(
         F.map_from_entries(F.collect_set(F.struct("term", kind))).alias("kinds")

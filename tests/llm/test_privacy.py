@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kinrisk.llm import queries
+from kinrisk.llm.common import tables
 from kinrisk.llm.privacy import DisclosurePolicy, disclosure, sanitize
 from tests.llm.corpus import (
     WORDS,
@@ -228,3 +229,14 @@ def test_the_query_digests_the_identifiers_of_the_sample(spark, larger_sample):
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PATTERNS)
         assert set(listed) <= set(row.spans.split(",")) and not plain_spans(row.text)
     assert not texts
+
+
+def test_terms_are_masked_alike_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    # A made-up person.
+    signed = [f"{prose(n, 30)} Quixley ann@example.org" for n in range(4)]
+    clean = [*(prose(n, 30) for n in range(4, 60)), None]
+    found = sanitize(with_clashes(documents(spark, enumerate(signed + clean)))).collect()
+    masked = [text.replace("Quixley ann@example.org", "[REMOVED] [EMAIL]") for text in signed]
+    assert [row.clean_text for row in sorted(found)] == [*masked, *clean[:-1], ""]
+    assert_passes_through(found, "spans")
