@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(small, [same_hash, *same_values], how).drop(*found.values())
 
 
+def spread(rows: DataFrame, key: str, n_tasks: float) -> DataFrame:
+    """Partition ``rows`` by ``key``, for steps that need ``n_tasks`` to keep each task small.
+
+    Adaptive execution sizes a task by the compressed bytes that it reads, of which sorts and
+    fan-outs hold many times as much. So it chooses only while a task for every core is enough.
+    """
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_tasks <= min(n_partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(key)
+    return rows.repartition(ceil(n_tasks), key)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from kinrisk.functions.categories import exposure_group
 from kinrisk.functions.scalars import flag, household_id
 from kinrisk.operators.exposure import event_anchored_exposure
-from kinrisk.operators.frames import fan_out, stack
-from kinrisk.operators.intervals import merge_periods
+from kinrisk.operators.frames import fan_out, spread, stack
+from kinrisk.operators.households import with_household_id
+from kinrisk.operators.intervals import condense_by_start, merge_condensed
 from kinrisk.operators.people import restrict_to_cohort
 
+# How many spells and fills one task sweeps.
+PERIODS_PER_TASK = 200_000
+
 _STATE = ("covered", "own_exposed", "fam_exposed")
 _BLOCK_DAYS = 32
 
@@ -28,22 +32,25 @@ def exposure_intervals(
     """Split coverage from ``first`` through ``last`` wherever own or household exposure changes.
 
     A fill exposes its own day and the ``days`` after it. Each run counts the distinct ``admdate``
-    of the ``overdoses`` in it, which neither split nor end it.
+    of the ``overdoses`` in it, which neither split nor end it. ``spells`` and ``fills`` are counted
+    first, to size the tasks, and so should be saved tables.
     """
+    n_tasks = (spells.count() + fills.count()) / PERIODS_PER_TASK
     covered = spells.where("dtstart <= dtend").select(
         "enrolid",
         F.greatest("dtstart", F.lit(first)).alias("dtstart"),
         F.least("dtend", F.lit(last)).alias("dtend"),
     )
-    covered = merge_periods(covered, ["enrolid"])
+    covered = _merge_in_households(covered, n_tasks)
     reach = fills.select(
         "enrolid", F.col("svcdate").alias("dtstart"), F.date_add("svcdate", days).alias("dtend")
     )
-    own = merge_periods(reach.dropna(), ["enrolid"])
+    own = _merge_in_households(reach.dropna(), n_tasks)
     periods = dict(zip(_STATE, (covered, own, _of_housemates(covered, own)), strict=True))
     events = overdoses.selectExpr("enrolid", "admdate AS day", "1 AS n_overdose")
+    switches = stack([*(_switches(rows, name) for name, rows in periods.items()), events])
     changes = (
-        stack([*(_switches(rows, name) for name, rows in periods.items()), events])
+        spread(switches, "enrolid", n_tasks)
         .groupBy("enrolid", "day")
         .agg(*(F.sum(name).alias(name) for name in _STATE), F.max("n_overdose").alias("n_overdose"))
     )
@@ -127,6 +134,12 @@ def dose_timeline(doses: DataFrame) -> DataFrame:
     )
 
 
+def _merge_in_households(periods: DataFrame, n_tasks: float) -> DataFrame:
+    """Each person's merged periods, lying so that housemates meet without another shuffle."""
+    condensed = with_household_id(condense_by_start(periods, ["enrolid"]))
+    return merge_condensed(spread(condensed, "efamid", n_tasks), ["efamid", "enrolid"])
+
+
 def _switches(periods: DataFrame, name: str) -> DataFrame:
     """A 1 in the column ``name`` on the first day of each period, and a -1 on the day after it."""
     ends = {1: F.col("dtstart"), -1: F.date_add("dtend", 1)}
@@ -137,7 +150,9 @@ def _switches(periods: DataFrame, name: str) -> DataFrame:
 
 def _of_housemates(covered: DataFrame, own: DataFrame) -> DataFrame:
     """The merged exposure periods of others that overlap a person's merged coverage."""
-    members = covered.selectExpr("enrolid AS member", "dtstart AS since", "dtend AS until")
+    members = covered.selectExpr(
+        "efamid AS home", "enrolid AS member", "dtstart AS since", "dtend AS until"
+    )
     overlaps = F.expr("member != enrolid AND dtstart <= until AND dtend >= since")
-    shared = members.join(own, [household_id("member") == household_id(), overlaps])
+    shared = members.join(own.hint("merge"), [F.col("home") == F.col("efamid"), overlaps])
     return shared.selectExpr("member AS enrolid", "dtstart", "dtend")

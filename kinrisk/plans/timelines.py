@@ -9,6 +9,7 @@ from kinrisk.operators import dose, survival, timelines
 from kinrisk.operators.events import is_incident
 from kinrisk.plans.inputs import Inputs
 from kinrisk.sources.catalog import Folder
+from kinrisk.sources.scratch import materialize
 
 
 def exposure_intervals(
@@ -18,8 +19,9 @@ def exposure_intervals(
     inputs = Inputs(spark, folder, config)
     new = inputs.overdoses().where(is_incident(config.washout_days, zero_gap_is_incident=False))
     first, last = config.first_and_last_day
+    fills = materialize(inputs.opioid_fills.select("enrolid", "svcdate").dropna())
     return timelines.exposure_intervals(
-        inputs.table("spells"), inputs.opioid_fills, new, first, last, config.lookback_days
+        inputs.table("spells"), fills, new, first, last, config.lookback_days
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
@@ -14,6 +15,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def fixed_tasks(rows: DataFrame, key: str) -> set[int]:
+    """The sizes of the shuffles by ``key`` whose tasks adaptive execution does not combine."""
+    shuffle = rf"hashpartitioning\({key}#\d+L?, (\d+)\), REPARTITION_BY_NUM"
+    return set(map(int, re.findall(shuffle, plan_of(rows))))
+
+
 def metric_of(rows: DataFrame, node: str, metric: str) -> int:
     """Run a plan, and add up a metric over the nodes whose names start with ``node``."""
 
