@@ -1,7 +1,8 @@
 """Merged periods of a stream, such as episodes or spells, held in keyed state.
 
-The state of a key is its merged periods. A batch touches only the keys that it has rows for, and
-appends to a log what changed for them: a period that came, with ``change`` 1, or one that went,
+The state of a key is its merged periods. Keys are hashed into groups that share a row of state,
+because a call into pandas costs far more than merging a key. A batch touches only the groups that
+it has rows for, and logs what changed: a period that came, with ``change`` 1, or one that went,
 with -1. A late row that unites two periods thus costs three rows, and no file is ever rewritten.
 Once the log has many files they are folded into a snapshot, so reads do not slow down with age.
 
@@ -29,24 +30,35 @@ from kinrisk.streaming.change_log import ChangeLog
 
 FILES_PER_SNAPSHOT = 1000
 
+# With 100 million periods, that is 200 KB of them in a row of state.
+KEY_GROUPS = 16_384
+
 _PERIOD = ["first", "last", "n_records"]
 _PERIODS = "key string, first int, last int, n_records long"
-_STATE = "firsts array<int>, lasts array<int>, n_records array<long>"
+_STATE = "keys array<string>, periods binary"
+_STORED_NUMBER = "<i8"
+_DAY_BITS = 32
 _BATCHES_PER_CONDENSING = 100
 
 
 def stream_periods(
-    periods: DataFrame, keys: Sequence[str], folder: str, gap_days: int, every: str | None = None
+    periods: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    gap_days: int,
+    every: str | None = None,
+    n_groups: int = KEY_GROUPS,
 ) -> LiveTable:
     """Log the :func:`period_changes` of a stream in ``folder``, each exactly once.
 
     The table that is read has the ``keys``, ``dtstart``, ``dtend`` and ``n_records``. A stream
-    refuses to resume with other keys or another gap. When it resumes, and while its result is
+    refuses to resume with other keys, gap or groups. When it resumes, and while its result is
     awaited, it makes a new snapshot once there are ``FILES_PER_SNAPSHOT`` further log files.
     """
     spark = periods.sparkSession
-    files.pin_json(spark, f"{folder}/settings.json", {"keys": list(keys), "gap_days": gap_days})
-    changes = period_changes(periods, keys, gap_days)
+    settings = {"keys": list(keys), "gap_days": gap_days, "n_groups": n_groups}
+    files.pin_json(spark, f"{folder}/settings.json", settings)
+    changes = period_changes(periods, keys, gap_days, n_groups)
     log = ChangeLog(spark, folder, changes.drop("change").schema, by_year("year(dtstart)"))
     fold = partial(log.fold, FILES_PER_SNAPSHOT)
     fold()
@@ -54,10 +66,13 @@ def stream_periods(
     return LiveTable(query, log.read, upkeep=fold)
 
 
-def period_changes(periods: DataFrame, keys: Sequence[str], gap_days: int) -> DataFrame:
+def period_changes(
+    periods: DataFrame, keys: Sequence[str], gap_days: int, n_groups: int = KEY_GROUPS
+) -> DataFrame:
     """The stream of changes to each key's periods, merged across gaps of up to ``gap_days``.
 
     Null is a key like any other, and periods with a missing or reversed date are ignored.
+    More ``n_groups`` make a small batch rewrite less state, and a large one call pandas more often.
     """
     # As text, a key passes through pandas with its nulls and all its 64 bits.
     numbered = periods.where("dtstart <= dtend").select(
@@ -67,7 +82,8 @@ def period_changes(periods: DataFrame, keys: Sequence[str], gap_days: int) -> Da
     )
     changes = (
         numbered.mapInArrow(_condense, _PERIODS)
-        .groupBy("key")
+        .withColumn("key_group", F.pmod(F.xxhash64("key"), n_groups))
+        .groupBy("key_group")
         .applyInPandasWithState(
             partial(_update, gap_days),
             f"{_PERIODS}, change int",
@@ -95,22 +111,43 @@ def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _update(
-    gap_days: int, key: tuple[str], batches: Iterable[pd.DataFrame], state: GroupState
+    gap_days: int, _group: tuple[int], batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    before = merged = np.array(state.get if state.exists else ([], [], []), np.int64).T
+    """Merge all keys of a group at once. A period names its key by its place in the state."""
+    known, stored = state.get if state.exists else ([], b"")
+    places = {key: place for place, key in enumerate(known)}
+    before = merged = np.frombuffer(stored, _STORED_NUMBER).reshape(-1, 1 + len(_PERIOD))
     for batch in batches:
-        arrived = np.column_stack([batch[name].to_numpy(np.int64) for name in _PERIOD])
+        keys = [places.setdefault(key, len(places)) for key in batch["key"].tolist()]
+        arrived = np.column_stack([keys, *(batch[name].to_numpy(np.int64) for name in _PERIOD)])
         merged = _merge(np.vstack([merged, arrived]), gap_days)
-    state.update(tuple(merged.T.tolist()))
-
-    old, new = (set(map(tuple, periods.tolist())) for periods in (before, merged))
-    changes = [(*key, *period, 1 if period in new else -1) for period in sorted(old ^ new)]
-    yield pd.DataFrame(changes, columns=["key", *_PERIOD, "change"])
+    state.update((list(places), merged.astype(_STORED_NUMBER).tobytes()))
+
+    # Each stored period now lies in the last merged one that starts no later.
+    holders = np.searchsorted(_starts(merged), _starts(before), side="right") - 1
+    stays = (merged[holders] == before).all(axis=1)
+    went, came = before[~stays], np.delete(merged, holders[stays], axis=0)
+    keys, *periods = np.vstack([went, came]).T
+    yield pd.DataFrame(
+        {
+            "key": np.array(list(places), object)[keys],
+            **dict(zip(_PERIOD, periods, strict=True)),
+            "change": np.repeat([-1, 1], [len(went), len(came)]),
+        }
+    )
 
 
 def _merge(periods: np.ndarray, gap_days: int) -> np.ndarray:
-    first, last, n_records = periods[np.argsort(periods[:, 0])].T
-    covered_until = np.maximum.accumulate(last)
-    starts = np.flatnonzero(np.append(True, first[1:] - covered_until[:-1] > gap_days + 1))
+    """Merge rows of a key's number, first day, last day and records; in order of key and day."""
+    key, first, last, n_records = periods[np.argsort(_starts(periods))].T
+    offset = key << _DAY_BITS
+    covered_until = np.maximum.accumulate(offset + last) - offset
+    breaks = (key[1:] != key[:-1]) | (first[1:] - covered_until[:-1] > gap_days + 1)
+    starts = np.flatnonzero(np.append(True, breaks))
     ends = np.maximum.reduceat(last, starts)
-    return np.column_stack([first[starts], ends, np.add.reduceat(n_records, starts)])
+    return np.column_stack([key[starts], first[starts], ends, np.add.reduceat(n_records, starts)])
+
+
+def _starts(periods: np.ndarray) -> np.ndarray:
+    """The first days on one axis, on which all days of a key follow those of the key before."""
+    return (periods[:, 0] << _DAY_BITS) + periods[:, 1]

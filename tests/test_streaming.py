@@ -14,6 +14,8 @@ from kinrisk.operators import events
 from kinrisk.operators.codes import filter_by_codes
 from kinrisk.operators.events import unify_encounters
 from kinrisk.operators.households import with_household_id
+from kinrisk.operators.intervals import merge_periods
+from kinrisk.operators.supply import supply_periods
 from kinrisk.plans import feeds, outcomes, prescriptions, worksheets
 from kinrisk.plans.inputs import Inputs
 from kinrisk.streaming import arrivals, fills, overdoses, periods
@@ -199,6 +201,24 @@ def test_a_late_fill_updates_one_key_and_appends_three_rows(spark, feed):
         feed.episodes(gap_days=7)
 
 
+def test_keys_that_share_a_row_of_state_keep_their_own_periods(spark, feed):
+    def start(n_groups=3):
+        supplied = supply_periods(feed.stream("rx_claims"))
+        return periods.stream_periods(supplied, ["enrolid"], feed.output, 30, n_groups=n_groups)
+
+    stored = feed.replay_awkward_tables(start)
+    expected = merge_periods(supply_periods(feed.inputs.table("rx_claims")), ["enrolid"], 30)
+    assert_same_table(stored.toArrow(), expected.toArrow())
+
+    feed.deliver(rx_claims=[fill(-7, "1969-12-25")])
+    live = start()
+    appended = spark.read.parquet(*set(live.result().inputFiles()) - set(stored.inputFiles()))
+    assert appended.select("enrolid", "dtstart", "change").collect() == [(-7, day("1969-12-25"), 1)]
+    assert live.query.lastProgress.stateOperators[0].numRowsTotal == 3
+    with pytest.raises(ValueError, match="was built with"):
+        start(n_groups=4)
+
+
 def test_incident_events_equal_the_batch_job(spark, awkward, feed):
     stored = feed.replay_awkward_tables(feed.incident_events, stop_at="0000000002")
     expected = outcomes.overdose_events(spark, awkward).where("incident").select(stored.columns)
