@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinrisk.operators.frames import lookup, stack
+from kinrisk.operators.frames import lookup, spread, stack
 from kinrisk.sources.scratch import materialize
 
+# How many diagnoses one task fans out to their ancestors.
+DIAGNOSES_PER_TASK = 200_000
+
 
 def ancestors(vocabulary: DataFrame) -> DataFrame:
     """Every ``code`` with each ``ancestor`` in its ICD version, itself included.
@@ -41,9 +44,11 @@ def hierarchy_rollup(diagnoses: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Diagnoses shrink to one row per person and code and are partitioned by person before they fan
     out to their ancestors. The exact count of people thus needs no shuffle of the fanned-out rows.
+    ``diagnoses`` is counted first, to size those partitions, and so should be a saved table.
     """
     links = ancestors(vocabulary).selectExpr("code AS dx", "ancestor AS code", "icd_version")
-    own_codes = diagnoses.groupBy("new_enrolid", "dx").count().repartition("new_enrolid")
+    n_tasks = diagnoses.count() / DIAGNOSES_PER_TASK
+    own_codes = spread(diagnoses.groupBy("new_enrolid", "dx").count(), "new_enrolid", n_tasks)
     per_person = (
         lookup(own_codes, links, ["dx"])
         .groupBy("new_enrolid", "code", "icd_version")
