@@ -47,6 +47,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(small, [same_hash, *same_values], how).drop(*found.values())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from, as far as Spark knows it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def spread(rows: DataFrame, key: str, n_tasks: float) -> DataFrame:
     """Partition ``rows`` by ``key``, for steps that need ``n_tasks`` to keep each task small.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrisk.operators.exposure import HOUSEHOLD, OWN
-from kinrisk.operators.frames import fan_out, stack
+from kinrisk.operators.frames import fan_out, input_bytes, spread, stack
 from kinrisk.operators.households import (
     HOUSEHOLD_YEAR,
     household_size,
@@ -29,6 +29,9 @@ from kinrisk.operators.person_years import (
     without,
 )
 
+# The enrollment behind one task's households. In Parquet, that is about 130,000 spells.
+ENROLLMENT_BYTES_PER_TASK = 1 << 20
+
 
 def household_years(
     parts: Iterable[DataFrame],
@@ -48,16 +51,19 @@ def household_years(
             is the smallest one that covers the person. Not possible together with ``split_by``.
 
     This takes two shuffles of packed rows however many parts there are. Everything after the second
-    one, including any grouping that names ``efamid``, stays within its partitions.
+    one, including any grouping that names ``efamid``, stays within its partitions, whose number
+    grows with the enrollment.
     """
     if split_by and with_area:
         raise ValueError("a person can be split by traits or by area, but not by both")
+    parts = list(parts)
+    n_tasks = sum(map(input_bytes, filter(_is_enrollment, parts))) / ENROLLMENT_BYTES_PER_TASK
     rows, splits = stack(parts), ["msa"] if with_area else split_by
     traits = [name for name in TRAITS if name in rows.columns and name not in splits]
     settled = {name: TRAITS[name](name) for name in traits}
     merged = merge_masks(rows, ["enrolid", *splits], (settled[name].alias(name) for name in traits))
 
-    packed = with_household_id(merged).repartition("efamid")
+    packed = spread(with_household_id(merged), "efamid", n_tasks)
     if splits:
         packed = _reconcile_split_rows(packed, with_area)
     person = Window.partitionBy("efamid", "enrolid")
@@ -105,6 +111,10 @@ def extend_years(
     return years.join(households, HOUSEHOLD_YEAR, "left").withColumns(added).drop("members")
 
 
+def _is_enrollment(part: DataFrame) -> bool:
+    return "enrolled_months" in part.columns
+
+
 def _reconcile_split_rows(packed: DataFrame, by_area: bool) -> DataFrame:
     """Give each row of a person all of their flags, and each month to only one of their areas.
 

@@ -1,23 +1,37 @@
 """Day-exact follow-up takes more tasks as its input grows, and not larger ones."""
 
 from math import ceil
+from pathlib import Path
 
 import pytest
 
-from kinrisk.operators import timelines
+from kinrisk.operators import panel, timelines
 from kinrisk.plans.inputs import Inputs
+from kinrisk.plans.sensitivity import interval_rate_ratios
 from kinrisk.plans.sql import definition
 from kinrisk.plans.timelines import exposure_intervals
 from tests.comparison import assert_matches_sql
 from tests.plans import fixed_tasks
 
 
+def n_periods(spark, folder):
+    inputs = Inputs(spark, folder)
+    fills = inputs.opioid_fills.dropna(subset=["enrolid", "svcdate"])
+    return inputs.table("spells").count() + fills.count()
+
+
 @pytest.mark.parametrize("n_tasks", [11, 22])
 def test_the_sweep_has_a_task_for_every_so_many_periods(spark, awkward, monkeypatch, n_tasks):
-    inputs = Inputs(spark, awkward)
-    fills = inputs.opioid_fills.dropna(subset=["enrolid", "svcdate"])
-    n_periods = inputs.table("spells").count() + fills.count()
-    monkeypatch.setattr(timelines, "PERIODS_PER_TASK", ceil(n_periods / n_tasks))
+    monkeypatch.setattr(timelines, "PERIODS_PER_TASK", ceil(n_periods(spark, awkward) / n_tasks))
     runs = exposure_intervals(spark, awkward)
     assert fixed_tasks(runs, "efamid") == fixed_tasks(runs, "enrolid") == {n_tasks}
     assert_matches_sql(runs, awkward, definition("exposure_intervals"))
+
+
+def test_both_anchors_take_their_tasks_from_the_size_of_the_input(spark, awkward, monkeypatch):
+    n_bytes = Path(awkward, "spells.parquet").stat().st_size
+    monkeypatch.setattr(panel, "ENROLLMENT_BYTES_PER_TASK", ceil(n_bytes / 9))
+    monkeypatch.setattr(timelines, "PERIODS_PER_TASK", ceil(n_periods(spark, awkward) / 11))
+    ratios = interval_rate_ratios(spark, awkward)
+    assert fixed_tasks(ratios, "efamid") == {9, 11}
+    assert_matches_sql(ratios, awkward, definition("interval_rate_ratios"))
