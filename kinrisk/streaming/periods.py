@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,7 +37,6 @@ _PERIODS = "key string, first int, last int, n_records long"
 _STATE = "keys array<string>, periods binary"
 _STORED_NUMBER = "<i8"
 _DAY_BITS = 32
-_BATCHES_PER_CONDENSING = 100
 
 
 def stream_periods(
@@ -81,7 +79,7 @@ def period_changes(
         F.unix_date("dtend").alias("last"),
     )
     changes = (
-        numbered.mapInArrow(_condense, _PERIODS)
+        numbered.mapInArrow(partial(_condense, gap_days), _PERIODS)
         .withColumn("key_group", F.pmod(F.xxhash64("key"), n_groups))
         .groupBy("key_group")
         .applyInPandasWithState(
@@ -101,13 +99,14 @@ def period_changes(
     )
 
 
-def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine periods of equal key and start before the shuffle, which shrinks a hot key."""
-    while held := list(islice(batches, _BATCHES_PER_CONDENSING)):
-        groups = pa.Table.from_batches(held).group_by(["key", "first"], use_threads=False)
-        combined = groups.aggregate([("last", "max"), ([], "count_all")])
-        ordered = combined.select(["key", "first", "last_max", "count_all"])
-        yield from ordered.rename_columns(["key", *_PERIOD]).to_batches()
+def _condense(gap_days: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the periods of one batch at a time before the shuffle, which shrinks a hot key."""
+    for batch in filter(len, batches):
+        keys = batch["key"].dictionary_encode()
+        arrived = [keys.indices, batch["first"], batch["last"], np.ones(len(batch), np.int64)]
+        key, first, last, n_records = _merge(np.column_stack(arrived), gap_days).T
+        days = first.astype(np.int32), last.astype(np.int32)
+        yield pa.record_batch([keys.dictionary.take(key), *days, n_records], ["key", *_PERIOD])
 
 
 def _update(

@@ -5,6 +5,7 @@ from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -219,6 +220,18 @@ def test_keys_that_share_a_row_of_state_keep_their_own_periods(spark, feed):
         start(n_groups=4)
 
 
+def test_records_are_merged_before_the_shuffle_without_holding_further_batches():
+    records = {"key": ["a", "b", "a", "a"], "first": [0, 31, 31, 60], "last": [30, 58, 58, 89]}
+    batches = iter([pa.record_batch(records)] * 3)
+    merged = next(periods._condense(0, batches))
+    assert len(list(batches)) == 2
+    assert [tuple(row.values()) for row in merged.to_pylist()] == [
+        ("a", 0, 58, 2),
+        ("a", 60, 89, 1),
+        ("b", 31, 58, 1),
+    ]
+
+
 def test_incident_events_equal_the_batch_job(spark, awkward, feed):
     stored = feed.replay_awkward_tables(feed.incident_events, stop_at="0000000002")
     expected = outcomes.overdose_events(spark, awkward).where("incident").select(stored.columns)
