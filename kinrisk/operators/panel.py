@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from kinrisk.operators.person_years import (
 # The enrollment behind one task's households. In Parquet, that is about 130,000 spells.
 ENROLLMENT_BYTES_PER_TASK = 1 << 20
 
+_MANY_MASKS = 12
+
 
 def household_years(
     parts: Iterable[DataFrame],
@@ -52,12 +55,16 @@ def household_years(
 
     This takes two shuffles of packed rows however many parts there are. Everything after the second
     one, including any grouping that names ``efamid``, stays within its partitions, whose number
-    grows with the enrollment.
+    grows with the enrollment. Beside many masks, a large enrollment is first dealt out as widely.
     """
     if split_by and with_area:
         raise ValueError("a person can be split by traits or by area, but not by both")
     parts = list(parts)
     n_tasks = sum(map(input_bytes, filter(_is_enrollment, parts))) / ENROLLMENT_BYTES_PER_TASK
+    if n_tasks > 1 and len({name for part in parts for name in mask_columns(part)}) > _MANY_MASKS:
+        # Spells hardly shrink when merged, and each takes room for every mask, so a whole file
+        # split of them is too much for one task. Dealing them out evenly splits a hot person too.
+        parts = [p.repartition(ceil(n_tasks)) if _is_enrollment(p) else p for p in parts]
     rows, splits = stack(parts), ["msa"] if with_area else split_by
     traits = [name for name in TRAITS if name in rows.columns and name not in splits]
     settled = {name: TRAITS[name](name) for name in traits}
