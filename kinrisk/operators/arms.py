@@ -56,6 +56,9 @@ def background_panel(
     """The person-months of the ``spells`` outside the cohort. Anybody's fills can expose them."""
     own, household = _own_and_household(kinds)
     enrolled = enrolled_masks(with_dependent(spells), config.arm_calendar)
+    if not config.resolve_demographics_first:
+        # Then all that a spell outside the calendar can do is to make its person a dependent.
+        enrolled = enrolled.where("year IS NOT NULL OR dependent = 1")
     exposed = own_exposure(
         fills, config.arm_calendar, config.lookback_days, config.background_crosses_year, own
     )
@@ -87,7 +90,7 @@ def case_years(
     cases = with_monthly_cases(events.withColumn("incident", incident))
     exposed = own_exposure(fills, calendar, config.lookback_days, further=own)
     parts = [
-        enrolled_masks(cohort, calendar),
+        enrolled_masks(cohort, calendar).where("year IS NOT NULL"),
         restrict_to_cohort(exposed, cohort, shrink=merge_masks),
         outcome_masks(cases, calendar, config.exclusion_days),
     ]
@@ -112,8 +115,17 @@ def case_panel(
     years: DataFrame, cohort: DataFrame, spells: DataFrame, config: StudyConfig
 ) -> DataFrame:
     """Add demographics to :func:`case_years` and expand them to one row per month at risk."""
+    return case_months(years, case_people(cohort, spells), config)
+
+
+def case_people(cohort: DataFrame, spells: DataFrame) -> DataFrame:
+    """One row per member of the cohort, with birth year, sex and ``dependent``."""
     dependents = spells.where(F.col("emprel") == DEPENDENT_CHILD)
-    people = flag_membership(resolve_demographics(cohort), dependents, "dependent")
+    return flag_membership(resolve_demographics(cohort), dependents, "dependent")
+
+
+def case_months(years: DataFrame, people: DataFrame, config: StudyConfig) -> DataFrame:
+    """:func:`case_panel`, given the :func:`case_people`."""
     # Saved person-years compress so well that Spark would otherwise take them for the small side.
     described = with_age(years.join(people.hint("shuffle_hash"), "enrolid"))
     months = _counted_months(described, "at_risk", config)

@@ -75,6 +75,8 @@ def household_years(
         packed = _reconcile_split_rows(packed, with_area)
     person = Window.partitionBy("efamid", "enrolid")
     packed = packed.withColumns({name: settled[name].over(person) for name in traits})
+    # Rows outside the calendar only served to settle the traits.
+    packed = packed.where("year IS NOT NULL")
     if splits:
         packed = packed.where("enrolled_months != 0 OR NOT is_enrolled")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ class LiveStudy:
     note how many of the store's deliveries they reflect. A stop between or inside the steps thus
     leaves the previous strata readable, and the next revision catches up.
 
-    Cohort spells, background spells and overdose events do not depend on claims and are saved once.
+    Spells, the cohort's people and overdose events do not depend on claims and are saved once.
     Under other settings, or after a change in another table, new strata are counted from the store.
     """
 
@@ -56,6 +57,12 @@ class LiveStudy:
         place = f"{output}/strata/{files.digest(basis)}"
         self._strata = DeliveryTable(spark, place, _STRATA, by_year("year"))
 
+    def prepare(self) -> list[DataFrame]:
+        """Save the tables that do not depend on claims, which can run while fills are added."""
+        spark, study = self._inputs.spark, self._study
+        first = concurrently(spark, study.cohort_enrollment, self._events)
+        return [*first, *concurrently(spark, study.background_spells, study.case_people)]
+
     def revise(self) -> list[int]:
         """Bring the strata up to date with the store, and return the years that were recounted."""
         revisions, years = self._strata.deliveries(), self._study_years()
@@ -100,15 +107,13 @@ class LiveStudy:
         return set(range(self._config.first_year, self._config.last_year + 1))
 
     def _count(self, years: set[int]) -> DataFrame:
-        spells, study = self._inputs.table("spells"), self._study
-        background, events = concurrently(self._inputs.spark, study.background_spells, self._events)
-        cohort, panels = study.cohort_enrollment(), []
+        (cohort, events, background, people), panels = self.prepare(), []
         for first, last in _runs(years):
             config = self._config.for_years(first, last)
             since = date(first, 1, 1) - timedelta(config.lookback_days)
             fills = self.fills.read(filled_between=(since, date(last, 12, 1)))
             case_years = arms.case_years(cohort, fills, events, config)
-            case_arm = arms.case_panel(case_years, cohort, spells, config)
+            case_arm = arms.case_months(case_years, people, config)
             background_arm = arms.background_panel(background, fills, config)
             panels.append(arms.stack_panels(background_arm, case_arm))
         return arms.outcome_counts(stack(panels))
@@ -134,11 +139,12 @@ def refresh_study_counts(
     """
     live = LiveStudy(spark, folder, output_folder(spark, output), config)
     if databases:
-        live.fills.add_databases(databases)
+        add = partial(live.fills.add_databases, databases)
     elif landing:
-        live.fills.add_files(_claims_below(spark, f"{landing}/rx_claims"))
+        add = partial(live.fills.add_files, _claims_below(spark, f"{landing}/rx_claims"))
     else:
-        live.fills.add_files(Inputs(spark, folder).table("rx_claims"))
+        add = partial(live.fills.add_files, Inputs(spark, folder).table("rx_claims"))
+    concurrently(spark, add, live.prepare)
     live.revise()
     return live.monthly_counts()
 

@@ -109,6 +109,11 @@ class Study:
         """The plan periods of everybody outside the case cohort."""
         return people.exclude_cohort(self._inputs.table("spells"), self.cohort_enrollment())
 
+    @_stage([*_COHORT_TABLES, "spells"])
+    def case_people(self) -> DataFrame:
+        """The cohort's members with their demographics, for jobs that count it again and again."""
+        return arms.case_people(self.cohort_enrollment(), self._inputs.table("spells"))
+
     def background_panel(self) -> DataFrame:
         """The person-months outside the case cohort. They are too many to be worth saving."""
         return arms.background_panel(self.background_spells(), self.fills(), self._config)

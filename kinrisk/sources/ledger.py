@@ -102,11 +102,12 @@ def pending_deliveries(
     # Spark tests a file's metadata before it opens the file.
     unread = _with_file(rows).where(~_is_among(F.col(FILE_COLUMN), _finished_files(table)))
     unread = materialize(unread) if save else unread
-    steps = defaultdict(list)
-    for part in _new_parts(table, unread, rows.inputFiles()):
+    found, steps = _parts_of(unread), defaultdict(list)
+    for part in _new_parts(table, unread, found, rows.inputFiles()):
         steps[0 if together_through is None else max(part.year, together_through)].append(part)
     for _, parts in sorted(steps.items()):
-        yield _record(parts), _rows_of(unread, parts)
+        takes_all = len(parts) == len(found)
+        yield _record(parts), unread.drop(FILE_COLUMN) if takes_all else _rows_of(unread, parts)
 
 
 def pending_databases(
@@ -128,7 +129,8 @@ def pending_databases(
     refuse_copies(due, PREFIXES[name])
     opened = list(map(stamp, due.values()))
     unread = materialize(read_shards(spark, list(due.values()), name, where=where, with_file=True))
-    if parts := _new_parts(table, unread, [path.as_uri() for path in present.values()], opened):
+    paths = [path.as_uri() for path in present.values()]
+    if parts := _new_parts(table, unread, _parts_of(unread), paths, opened):
         yield _record(parts), _rows_of(unread, parts)
 
 
@@ -235,11 +237,15 @@ def _finished_files(table: DeliveryTable) -> set[str]:
 
 
 def _new_parts(
-    table: DeliveryTable, unread: DataFrame, present: Iterable[str], opened: Iterable[str] = ()
+    table: DeliveryTable,
+    unread: DataFrame,
+    found: Collection[Part],
+    present: Iterable[str],
+    opened: Iterable[str] = (),
 ) -> list[Part]:
     """Those to apply. The others are noted, and so are the ``opened`` files that have none."""
     applied = table.deliveries()
-    listed, found = _listed(applied), _parts_of(unread)
+    listed = _listed(applied)
     arrived = sorted(set(found) - set(listed))
     new = _without_repeats(arrived, applied)
     _refuse_replacements(unread, new, listed, {urlparse(path).path for path in present})
@@ -327,7 +333,10 @@ def _row_hash(rows: DataFrame) -> Column:
 
 
 def _checksum() -> Column:
-    return F.sum(F.col("hash").cast("decimal(28, 0)")).alias("checksum")
+    """The exact sum of the hashes. Their thirds add up as integers, far faster than decimals."""
+    thirds = {0: "hash & 4194303", 22: "shiftright(hash, 22) & 4194303", 44: "shiftright(hash, 44)"}
+    sums = (f"CAST(sum({bits}) AS decimal(19)) * {1 << shift}BD" for shift, bits in thirds.items())
+    return F.expr(" + ".join(sums)).alias("checksum")
 
 
 def _by_shard(parts: Iterable[Part]) -> dict[Shard, list[Part]]:

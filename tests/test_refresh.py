@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from kinrisk.config import PROTOCOL
+from kinrisk.operators import arms
 from kinrisk.plans import study
 from kinrisk.plans.refresh import LiveStudy, refresh_study_counts, years_reached
 from kinrisk.plans.sql import definition
@@ -12,6 +13,7 @@ from kinrisk.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.faults import Stop, stop_before_publishing
 from tests.made_up import awkward_tables, day, fill, write_records, write_tables
+from tests.plans import metric_of
 
 
 def test_strata_follow_deliveries_in_any_order_and_across_stops(spark, awkward, tmp_path):
@@ -57,6 +59,20 @@ def test_only_the_years_that_new_fills_reach_are_recounted(spark, tmp_path):
     assert_same_table(live.strata().toArrow(), whole.toArrow())
 
 
+def test_a_recount_shuffles_spells_of_other_years_only_if_they_describe_a_dependent(spark, empty):
+    def spells(n_people, year, emprel):
+        period = f"DATE '{year}-01-01' AS dtstart", f"DATE '{year}-12-31' AS dtend"
+        traits = "1990 AS dobyr", "1 AS sex", f"{emprel} AS emprel"
+        return spark.range(n_people).selectExpr("id AS enrolid", *period, *traits)
+
+    enrolled = spells(1000, 2002, 1).union(spells(1, 2003, 3)).union(spells(2, 2019, 1))
+    no_fills = read_table(spark, empty, "rx_claims")
+    months = arms.background_panel(enrolled, no_fills, PROTOCOL.for_years(2019, 2019))
+    counts = months.groupBy("enrolid", "dependent", "fam_size").count()
+    assert sorted(counts.collect()) == [(0, 1, 2, 12), (1, 0, 2, 12)]
+    assert metric_of(months, "Exchange", "shuffleRecordsWritten") == 2 * 3
+
+
 @pytest.mark.parametrize(
     ("filled", "days", "years"),
     [
