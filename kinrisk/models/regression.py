@@ -9,14 +9,14 @@ those of the full panel. Each Newton step is one distributed pass over the cells
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrisk.models.newton import Derivatives, Fit, maximize
-from kinrisk.models.sums import numeric_rows, total
+from kinrisk.models.sums import numeric_rows, save_blocks, total, total_of_blocks
 from kinrisk.operators.rates import count_person_time
 from kinrisk.sources.scratch import materialize
 from kinrisk.sources.tables import literal_table
@@ -42,8 +42,8 @@ class PoissonModels:
 
     def derivatives(self, names: Sequence[str], coefficients: np.ndarray) -> Derivatives:
         """The likelihood and its derivatives for the named terms."""
-        needed = self._rows.select(*self._counts, *(self._terms[name] for name in names))
-        sums = total(needed, partial(_poisson_sums, coefficients))
+        needed = [*self._counts, *(self._terms[name] for name in names)]
+        sums = total_of_blocks(self._blocks, needed, partial(_poisson_sums, coefficients))
         return Derivatives.unpack(sums, len(names))
 
     def fit(self, names: Sequence[str], start: Sequence[float] = ()) -> Fit:
@@ -54,6 +54,10 @@ class PoissonModels:
         coefficients = np.pad(known, (0, len(names) - len(known)))
         return maximize(partial(self.derivatives, names), coefficients)
 
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return save_blocks(self._rows)
+
 
 def fit_poisson(cells: DataFrame, terms: Terms) -> Fit:
     """A Poisson model of ``n_overdose`` with log link and offset ``log(n_enroll)``."""

@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from kinrisk.sources.scratch import materialize
+
+_CODEC = "zstd"
+
 
 def numeric_rows(table: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """Non-null ``columns`` as doubles, for :func:`total`."""
@@ -27,6 +31,38 @@ def total(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.
     return total_of_batches(rows, of_matrix)
 
 
+def save_blocks(rows: DataFrame) -> DataFrame:
+    """Save :func:`numeric_rows` with one row per batch, in which each column is compressed bytes.
+
+    Handing single values to Python costs far more than summing them. In this form that is paid
+    once, and not in every pass.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy() for column in batch.columns]
+            packed = ([pa.compress(values, _CODEC, asbytes=True)] for values in columns)
+            yield pa.record_batch([[columns[0].nbytes], *packed], ["n_bytes", *batch.schema.names])
+
+    schema = ", ".join(["n_bytes long", *(f"{name} binary" for name in rows.columns)])
+    return materialize(rows.mapInArrow(pack, schema))
+
+
+def total_of_blocks(
+    blocks: DataFrame, columns: Sequence[str], statistic: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray | None:
+    """:func:`total` over some ``columns`` of a table from :func:`save_blocks`."""
+
+    def of_block(n_bytes: pa.Scalar, *packed: pa.Scalar) -> np.ndarray:
+        unpacked = (pa.decompress(column.as_buffer(), n_bytes.as_py(), _CODEC) for column in packed)
+        return statistic(np.array([np.frombuffer(values) for values in unpacked]).T)
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return sum(map(of_block, *batch.columns))
+
+    return total_of_batches(blocks.select("n_bytes", *columns), of_batch)
+
+
 def total_of_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray]
 ) -> np.ndarray | None:
