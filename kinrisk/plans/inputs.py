@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -102,6 +102,19 @@ class Inputs:
         stays = events.distinct_events(self.overdose_encounters(codes), self.table("crosswalk"))
         return events.event_gaps(stays)
 
+    def save_overdoses(self, output: str | None) -> DataFrame:
+        """Save :meth:`overdoses`, for the jobs that get ``output`` as their store."""
+        stages, settings = Stages(self.spark, self.folder, output), self._event_settings
+        return stages.checkpoint("overdose_events", self.overdoses, OUTCOME_TABLES, settings)
+
+    def stored_overdoses(self, codes: DataFrame | None = None) -> DataFrame:
+        """The store's overdoses if it has them, else :meth:`overdoses` from the visits.
+
+        ``codes`` may be a published copy of :meth:`overdose_codes`, but no other set.
+        """
+        saved = self._saved("overdose_events", OUTCOME_TABLES, self._event_settings)
+        return self.overdoses(codes) if saved is None else saved
+
     def first_overdoses(self) -> DataFrame:
         """The day of each person's first overdose."""
         return events.first_events(self.overdose_encounters(), self.table("crosswalk"))
@@ -212,8 +225,8 @@ class Inputs:
         """:meth:`analysis_years` with opioid exposure and the day of each case."""
         if self._saved_panel is not None:
             return self._saved_panel
-        outcomes = events.with_case_days(self.new_event_masks(self.overdoses(), keep=("admdate",)))
-        return self.analysis_years(self.own_exposure(), outcomes=outcomes)
+        cases = self.new_event_masks(self.stored_overdoses(), keep=("admdate",))
+        return self.analysis_years(self.own_exposure(), outcomes=events.with_case_days(cases))
 
     def save_panel(self, output: str | None) -> DataFrame:
         """Save :meth:`dated_years`, for all jobs that get ``output`` as their store."""
@@ -221,12 +234,25 @@ class Inputs:
         build = self.dated_years
         return stages.checkpoint("analysis_years", build, PANEL_TABLES, settings, PANEL_LAYOUT)
 
+    def save_counts(self, name: str, build: Callable[[], DataFrame], output: str | None) -> None:
+        """Save counts of the analysis panel, for the jobs that get ``output`` as their store."""
+        stages = Stages(self.spark, self.folder, output)
+        stages.checkpoint(name, build, PANEL_TABLES, asdict(self.config))
+
+    def saved_counts(self, name: str) -> DataFrame | None:
+        """What :meth:`save_counts` put in the store, if from the same inputs and settings."""
+        return self._saved(name, PANEL_TABLES, asdict(self.config))
+
     def analysis_panel(self, years: DataFrame | None = None) -> DataFrame:
         """The months at risk in households of two or more; by default with opioid exposure."""
         if years is None:
             years = self.analysis_years(self.own_exposure())
         return person_months(years, within="analysis")
 
+    @property
+    def _event_settings(self) -> dict[str, str]:
+        return {"care_settings": self.config.care_settings}
+
     @cached_property
     def _saved_panel(self) -> DataFrame | None:
         return self._saved("analysis_years", PANEL_TABLES, asdict(self.config), PANEL_LAYOUT)

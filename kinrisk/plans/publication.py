@@ -74,7 +74,8 @@ def results_from_store(
 ) -> DataFrame:
     """Save the fills and the analysis panel once, and write all rate tables from those as one.
 
-    Once the fills are saved, the raw claims are neither read nor needed.
+    Once the fills are saved, the raw claims are neither read nor needed. The overdoses and the
+    counts by housemates' prescriptions each serve several tables, and so are saved first too.
     """
     store = output_folder(spark, Catalog.of(folder).store or output)
     catalog = replace(Catalog.of(folder), store=store)
@@ -86,7 +87,9 @@ def results_from_store(
 
     def results() -> DataFrame:
         Study(spark, catalog, store).fills()
+        Inputs(spark, catalog, config).save_overdoses(store)
         Inputs(spark, catalog, config).save_panel(store)
+        responses.save_level_counts(Inputs(spark, catalog, config), store)
         tables = concurrently(
             spark, *(partial(table, job, *key) for job, key in RATE_TABLES.items())
         )

@@ -148,7 +148,7 @@ def fatality_rates(
 ) -> DataFrame:
     """Give rates and rate ratios by exposure separately for fatal and nonfatal overdoses."""
     inputs = Inputs(spark, folder, config)
-    overdoses = inputs.overdoses().join(inputs.overdose_deaths(), "enrolid", "left")
+    overdoses = inputs.stored_overdoses().join(inputs.overdose_deaths(), "enrolid", "left")
     classed = overdoses.withColumn("died", is_fatal(fatal_within_days))
     cases = inputs.new_event_masks(classed, keep=("died",))
     fatal = cases.where("died").select(

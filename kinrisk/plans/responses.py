@@ -17,6 +17,8 @@ from kinrisk.sources.catalog import Folder
 
 NONE = "none"
 
+_LEVEL_COUNTS = "housemate_level_counts"
+
 
 def dose_response_rates(
     spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
@@ -80,6 +82,24 @@ def oversupply_rates(
     return _rates_by_housemate_level(inputs, days, "supply_state", supply.leftover_levels())
 
 
+def save_level_counts(inputs: Inputs, output: str | None) -> None:
+    """Count person-time by duration, indication and supply state at once, and save that.
+
+    The three jobs then only add up a few rows if they get ``output`` as their store.
+    """
+
+    def count() -> DataFrame:
+        days = inputs.with_indication(supply.fill_days(inputs.opioid_fills))
+        scales = {
+            "duration": supply.duration_levels(),
+            "indication": supply.indication_levels(),
+            "supply_state": supply.leftover_levels(),
+        }
+        return _count_by_levels(inputs, supply.with_leftover(supply.with_run_days(days)), scales)
+
+    inputs.save_counts(_LEVEL_COUNTS, count, output)
+
+
 def dea_class_rates(
     spark: SparkSession, folder: Folder, config: StudyConfig = PROTOCOL
 ) -> DataFrame:
@@ -109,11 +129,26 @@ def _rates_by_housemate_level(
     inputs: Inputs, fills: DataFrame, name: str, levels: dict[str, Column]
 ) -> DataFrame:
     """Rates by the first of ``levels`` that a housemate's recent fill meets, against no fill."""
+    if (saved := inputs.saved_counts(_LEVEL_COUNTS)) is not None:
+        counts = pool_person_time(saved, name)
+    else:
+        counts = _count_by_levels(inputs, fills, {name: levels})
+    return with_rate_ratios(counts, F.col(name) == NONE)
+
+
+def _count_by_levels(
+    inputs: Inputs, fills: DataFrame, scales: dict[str, dict[str, Column]]
+) -> DataFrame:
+    """Person-time by the first level on each of ``scales`` that a housemate's recent fill meets."""
     config = inputs.config
+    own = {f"{name}_{level}": test for name in scales for level, test in scales[name].items()}
     years = inputs.analysis_years(
-        fill_masks(fills, config.calendar, config.lookback_days, levels),
-        housemate_flags={f"housemate_{level}": level for level in levels},
+        fill_masks(fills, config.calendar, config.lookback_days, own),
+        housemate_flags={f"housemate_{flag}": flag for flag in own},
     )
-    highest = first_match({level: F.col(f"housemate_{level}") == 1 for level in levels}, NONE)
-    counts = count_person_time(inputs.analysis_panel(years), highest.alias(name))
-    return with_rate_ratios(counts, F.col(name) == NONE)
+
+    def highest(name: str) -> Column:
+        met = {level: F.col(f"housemate_{name}_{level}") == 1 for level in scales[name]}
+        return first_match(met, NONE).alias(name)
+
+    return count_person_time(inputs.analysis_panel(years), *map(highest, scales))

@@ -126,7 +126,7 @@ class Study:
     @_stage(CASE_TABLES, _ALL_SETTINGS)
     def case_years(self) -> DataFrame:
         """The case arm's panel before demographics, in its compact form."""
-        events = self._inputs.overdoses(self.outcome_code_set())
+        events = self._inputs.stored_overdoses(self.outcome_code_set())
         fills = self.cohort_claims(unless_saved=Study.fills)
         return arms.case_years(self.cohort_enrollment(), fills, events, self._config)
 

@@ -9,7 +9,7 @@ import pytest
 
 from kinrisk.config import PROTOCOL
 from kinrisk.operators import people
-from kinrisk.plans import publication, rates, study
+from kinrisk.plans import publication, rates, responses, study
 from kinrisk.plans.sql import definition
 from kinrisk.plans.worksheets import case_attrition
 from kinrisk.sources import files
@@ -147,6 +147,35 @@ def test_later_jobs_work_from_the_store_once_the_claims_are_archived(spark, awkw
     assert not any("analysis_years" in path for path in other.inputFiles())
 
 
+def test_rate_tables_share_the_overdoses_and_one_count_of_the_panel(spark, tmp_path):
+    # Made-up claims and visits, each of them twice, and fills without a person, day or supply.
+    tables = awkward_tables(n_households=20)
+    gaps = ({"enrolid": None}, {"svcdate": None}, {"daysupp": None})
+    tables["rx_claims"] += [row | gap for row in tables["rx_claims"][::7] for gap in gaps]
+    for name in ("rx_claims", "inpatient_visits", "outpatient_visits"):
+        tables[name] *= 2
+    folder, store = write_tables(tmp_path / "in", tables), str(tmp_path / "store")
+    results = publication.results_from_store(spark, folder, store)
+    assert_matches_sql(results, folder, definition("reported_rates"))
+
+    def files_read(job, config=PROTOCOL):
+        return job(spark, Catalog(folder, store), config).inputFiles()
+
+    for job in (rates.rate_table, rates.fatality_rates):
+        assert not any("_visits" in path for path in files_read(job))
+    by_level = (
+        responses.duration_response_rates,
+        responses.indication_rates,
+        responses.oversupply_rates,
+    )
+    for job in by_level:
+        assert all("store/housemate_level_counts" in path for path in files_read(job))
+
+    inpatient = replace(PROTOCOL, care_settings="inpatient")
+    for job in (rates.fatality_rates, responses.oversupply_rates):
+        assert any("_visits" in path for path in files_read(job, inpatient))
+
+
 def test_a_study_runs_from_databases_across_a_stop(spark, awkward, tmp_path):
     tables = awkward_tables()
     write_claim_databases(tmp_path / "databases", tables.pop("rx_claims"))
