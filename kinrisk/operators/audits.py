claims_quality_audit: count claims in tasks of bounded size

Symptom: Each task held more claims in memory as the table grew, which ends in spilling to disk.
Evidence: On 6.6 million claims, grouping before the shuffle took 151 and 101 MB a task to remove only 1% and 5% of the rows, and the later steps ran in a fixed 12 tasks.
Fix: Shuffle first and count afterwards, in one task per 2 MB of claims, and join with enrollment in as many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 994 s, shuffle 4.51 -> 4.24 GB, spill 2.01 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 76 -> 22 s, peak JVM execution memory of a task 772 -> 839 MB; at 6 GB of input CPU 5004 -> 4335 s, shuffle 26.75 -> 27.76 GB, spill 11.87 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 63 -> 22 s, peak JVM execution memory of a task 772 -> 839 MB; with hot keys, at 1 GB of input CPU 1078 -> 880 s, shuffle 4.10 -> 3.88 GB, spill 1.98 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 54 -> 16 s, peak JVM execution memory of a task 772 -> 839 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +18,21 @@ from kinrisk.operators.codes import (
 )
 from kinrisk.operators.dose import with_product
 from kinrisk.operators.enrollment import outside_enrollment
-from kinrisk.operators.frames import lookup, stack
+from kinrisk.operators.frames import input_bytes, lookup, stack
 from kinrisk.operators.intervals import merge_periods
 
+# The claims that one task of an audit holds. In Parquet, that is about 280,000 of them.
+CLAIM_BYTES_PER_TASK = 2 << 20
+
 
 def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per delivery, the number of claims and of claims with each kind of defect."""
+    """Per delivery, the number of claims and of claims with each kind of defect.
+
+    Few claims are equal, so counting them before a shuffle would hold a whole file split in memory
+    and save almost nothing. They are counted after it, in tasks whose number grows with the claims.
+    """
+    n_partitions = int(claims.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, ceil(input_bytes(claims) / CLAIM_BYTES_PER_TASK))
     code, copies = F.col("ndcnum"), F.col("count")
     defects = {
         "n_incomplete": F.isnull("enrolid") | code.isNull() | F.isnull("svcdate"),
@@ -32,20 +43,23 @@ def claims_quality_audit(claims: DataFrame, spells: DataFrame, dictionary: DataF
         "n_paid_late": F.datediff("pddate", "svcdate") > 90,
     }
     counts = (F.sum(flag(test) * copies).alias(name) for name, test in defects.items())
-    distinct_claims = claims.groupBy(*claims.columns).count()
+    distinct_claims = claims.repartition(n_tasks, *claims.columns).groupBy(*claims.columns).count()
     findings = (
         with_product(distinct_claims, dictionary, F.lit(True).alias("in_dictionary"))
         .groupBy(*SHARD)
         .agg(F.sum(copies).alias("n_claims"), F.sum(copies - 1).alias("n_repeats"), *counts)
     )
-    unenrolled = _count_unenrolled(claims, spells)
+    unenrolled = _count_unenrolled(claims, spells, n_tasks)
     return findings.join(unenrolled, list(SHARD), "left").fillna(0, ["n_unenrolled"])
 
 
-def _count_unenrolled(claims: DataFrame, spells: DataFrame) -> DataFrame:
+def _count_unenrolled(claims: DataFrame, spells: DataFrame, n_tasks: int) -> DataFrame:
     """Both sides of the join are reduced to days first, so a hot person stays small on either."""
-    days = claims.groupBy(*SHARD, "enrolid", "svcdate").count().dropna()
-    uncovered = outside_enrollment(days, merge_periods(spells, ["enrolid"]), F.col("svcdate"))
+    day = [*SHARD, "enrolid", "svcdate"]
+    days = claims.select(*day).dropna().repartition(n_tasks, *day).groupBy(*day).count()
+    # The join takes its number of tasks from this side.
+    periods = merge_periods(spells, ["enrolid"]).repartition(n_tasks, "enrolid")
+    uncovered = outside_enrollment(days, periods, F.col("svcdate"))
     return uncovered.groupBy(*SHARD).agg(F.sum("count").alias("n_unenrolled"))
 
 
