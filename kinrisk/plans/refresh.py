@@ -28,8 +28,10 @@ from kinrisk.sources.scratch import output_folder, scratch_scope
 from kinrisk.sources.stages import Stages
 from kinrisk.sources.tables import SCHEMAS, InputError
 
-_STRATA = ", ".join([*(f"{name} int" for name in arms.STRATUM), "n_overdose long", "n_enroll long"])
 _MONTH_AND_EXPOSURE = ("year", "month", OWN, HOUSEHOLD)
+_COUNTS = ("n_overdose long", "n_enroll long")
+_STRATA = ", ".join([*(f"{name} int" for name in arms.STRATUM), *_COUNTS])
+_TOTALS = ", ".join([*(f"{name} int" for name in _MONTH_AND_EXPOSURE), *_COUNTS])
 
 
 class LiveStudy:
@@ -40,6 +42,9 @@ class LiveStudy:
     note how many of the store's deliveries they reflect. A stop between or inside the steps thus
     leaves the previous strata readable, and the next revision catches up.
 
+    The strata's totals by month and exposure are saved after them, for the recounted years only,
+    so that no update reads the strata of the other years.
+
     Spells, the cohort's people and overdose events do not depend on claims and are saved once.
     Under other settings, or after a change in another table, new strata are counted from the store.
     """
@@ -56,6 +61,7 @@ class LiveStudy:
         basis = [asdict(config), *(Catalog.of(folder).signature(spark, name) for name in fixed)]
         place = f"{output}/strata/{files.digest(basis)}"
         self._strata = DeliveryTable(spark, place, _STRATA, by_year("year"))
+        self._totals = DeliveryTable(spark, f"{place}/totals", _TOTALS, by_year("year"))
 
     def prepare(self) -> list[DataFrame]:
         """Save the tables that do not depend on claims, which can run while fills are added."""
@@ -65,19 +71,11 @@ class LiveStudy:
 
     def revise(self) -> list[int]:
         """Bring the strata up to date with the store, and return the years that were recounted."""
-        revisions, years = self._strata.deliveries(), self._study_years()
-        state = {"n_deliveries": self.fills.n_deliveries(), "n_fills": self.fills.n_fills()}
-        if revisions and revisions[-1] == state:
-            return []
-        if revisions:
-            periods = self.fills.periods_filled(since_delivery=revisions[-1]["n_deliveries"])
-            years &= years_reached(periods, self._config.lookback_days)
-        if not years:
-            self._strata.record([state])
-            return []
-        with scratch_scope():
-            self._strata.commit([state], self._count(years), replaces=years)
-        return sorted(years)
+        were_current = self._totals_are_current()
+        years = self._revise_strata()
+        if not self._totals_are_current():
+            self._revise_totals(set(years) if were_current else self._study_years())
+        return years
 
     def strata(self) -> DataFrame:
         """The strata of the last revision, as ``study_run`` gives them for the same claims."""
@@ -87,7 +85,8 @@ class LiveStudy:
         """:meth:`strata` by month and exposure, with the number of fills that they rest on."""
         revisions, by = self._strata.deliveries(), _MONTH_AND_EXPOSURE
         n_fills = F.lit(revisions[-1]["n_fills"] if revisions else 0).cast("long")
-        counts = pool_person_time(self.strata(), *by)
+        is_saved = self._totals_are_current()
+        counts = self._totals.read() if is_saved else pool_person_time(self.strata(), *by)
         return counts.select(*by, "n_overdose", "n_enroll", n_fills.alias("n_stored_fills"))
 
     def revisions(self) -> DataFrame:
@@ -103,6 +102,33 @@ class LiveStudy:
         )
         return totals.where("overdose_change != 0 OR enroll_change != 0")
 
+    def _revise_strata(self) -> list[int]:
+        revisions, years = self._strata.deliveries(), self._study_years()
+        state = {"n_deliveries": self.fills.n_deliveries(), "n_fills": self.fills.n_fills()}
+        if revisions and revisions[-1] == state:
+            return []
+        if revisions:
+            periods = self.fills.periods_filled(since_delivery=revisions[-1]["n_deliveries"])
+            years &= years_reached(periods, self._config.lookback_days)
+        if not years:
+            self._strata.record([state])
+            return []
+        with scratch_scope():
+            self._strata.commit([state], self._count(years), replaces=years)
+        return sorted(years)
+
+    def _revise_totals(self, years: set[int]) -> None:
+        latest = self._strata.deliveries()[-1:]
+        if years:
+            totals = pool_person_time(self._strata.read(years), *_MONTH_AND_EXPOSURE)
+            self._totals.commit(latest, totals, replaces=years, rebalance=False)
+        else:
+            self._totals.record(latest)
+
+    def _totals_are_current(self) -> bool:
+        """They lag behind the strata after a stop between the two."""
+        return self._totals.deliveries()[-1:] == self._strata.deliveries()[-1:]
+
     def _study_years(self) -> set[int]:
         return set(range(self._config.first_year, self._config.last_year + 1))
 

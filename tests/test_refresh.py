@@ -6,6 +6,7 @@ import pytest
 
 from kinrisk.config import PROTOCOL
 from kinrisk.operators import arms
+from kinrisk.operators.rates import pool_person_time
 from kinrisk.plans import study
 from kinrisk.plans.refresh import LiveStudy, refresh_study_counts, years_reached
 from kinrisk.plans.sql import definition
@@ -59,6 +60,43 @@ def test_only_the_years_that_new_fills_reach_are_recounted(spark, tmp_path):
     assert_same_table(live.strata().toArrow(), whole.toArrow())
 
 
+def test_monthly_counts_are_saved_by_year_and_catch_up_after_a_stop(spark, tmp_path):
+    def deliver(name, claims):
+        folder = write_tables(tmp_path / name, {"rx_claims": claims})
+        live.fills.add_files(read_table(spark, folder, "rx_claims"))
+        return live.revise()
+
+    def files_behind_counts():
+        counts = live.monthly_counts().drop("n_stored_fills")
+        summed = pool_person_time(live.strata(), *counts.columns[:4]).select(*counts.columns)
+        assert_same_table(counts.toArrow(), summed.toArrow())
+        return set(counts.inputFiles())
+
+    # Made-up claims: some twice, and some without a person or a day.
+    tables = awkward_tables(n_households=20)
+    gaps = ({}, {"enrolid": None}, {"svcdate": None})
+    odd = [row | gap for row in tables["rx_claims"][::7] for gap in gaps]
+    people = {spell["enrolid"] for spell in tables["spells"]}
+    config = replace(PROTOCOL, first_year=2009, last_year=2011)
+    live = LiveStudy(spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out"), config)
+    assert live.monthly_counts().isEmpty()
+    deliver("first", tables["rx_claims"] + odd)
+    first = files_behind_counts()
+    assert first and first.isdisjoint(live.strata().inputFiles())
+
+    assert deliver("second", [fill(person, "2010-05-20") for person in people]) == [2010]
+    second = files_behind_counts()
+    assert first != second and all("filed_year=2010" in path for path in first ^ second)
+    assert deliver("undated", [fill(101, "2010-05-20") | {"svcdate": None}]) == []
+    assert files_behind_counts() == second
+
+    with stop_before_publishing("/totals/"), pytest.raises(Stop):
+        deliver("third", [fill(person, "2009-05-20") for person in people])
+    assert files_behind_counts() == set(live.strata().inputFiles())
+    assert live.revise() == []
+    assert files_behind_counts().isdisjoint(live.strata().inputFiles())
+
+
 def test_a_recount_shuffles_spells_of_other_years_only_if_they_describe_a_dependent(spark, empty):
     def spells(n_people, year, emprel):
         period = f"DATE '{year}-01-01' AS dtstart", f"DATE '{year}-12-31' AS dtend"
